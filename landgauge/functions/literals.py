@@ -1,0 +1,46 @@
+"""SQL literals and small numeric idioms."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+
+def double(value: float) -> str:
+    """A double literal. Without the suffix, Spark reads a number with a point as a decimal."""
+    return f"({float(value)!r}D)"
+
+
+def literal(value: str | int | float) -> str:
+    """A string, integer or double literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return double(value) if isinstance(value, float) else str(value)
+
+
+def one_of(value: str, allowed: Iterable[str | int | float]) -> str:
+    """Whether the value is among the constants; false, not null, for a null value."""
+    constants = ", ".join(map(literal, allowed))
+    return f"({value} IS NOT NULL AND {value} IN ({constants}))" if constants else "false"
+
+
+def lookup(key: str, table: Mapping) -> str:
+    """The entry of a short constant table, or null for an unknown key."""
+    branches = " ".join(f"WHEN {literal(name)} THEN {literal(value)}" for name, value in table.items())
+    return f"(CASE {key} {branches} END)"
+
+
+def is_finite(value: str) -> str:
+    """False for NaN, which Spark sorts above infinity, and for both infinities."""
+    return f"({value} > double('-inf') AND {value} < double('inf'))"
+
+
+def clamp(value: str, low: str = "0D", high: str = "1D") -> str:
+    """The nearest number between the two limits. The value must not be null."""
+    return f"least(greatest({value}, {low}), {high})"
+
+
+def floor_div(index: str, size: int | str) -> str:
+    """Integer division that rounds down, also for negative indices, unlike ``div``."""
+    if isinstance(size, int) and size.bit_count() == 1:
+        return f"shiftright({index}, {size.bit_length() - 1})"
+    return f"((({index}) - pmod({index}, {size})) div {size})"
