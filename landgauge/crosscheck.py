@@ -2,6 +2,7 @@
 
 The ``sql`` folders beside the jobs hold one ``SELECT`` per file. A file may read the input tables and, by its
 name, any other file; ``sql/terms`` defines the notions that jobs share, such as valid zones or the mosaic.
+A line like ``-- reads request_shapes as shapes`` swaps one of these for another throughout the query.
 The statements favour the obvious over the fast and are meant for small tables.
 """
 
@@ -19,7 +20,9 @@ def has_crosscheck(name: str) -> bool:
 
 def crosscheck_sql(name: str) -> str:
     """One self-contained query for the named result, with all that it builds on as common table expressions."""
-    statements = _statements()
+    statements = dict(_statements())
+    for substitute, term in re.findall(r"^-- reads (\w+) as (\w+)$", statements[name], re.MULTILINE):
+        statements[term] = f"SELECT * FROM {substitute}\n"
     needed: dict[str, str] = {}
 
     def require(wanted: str) -> None:

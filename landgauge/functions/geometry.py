@@ -59,7 +59,7 @@ def centroid(polygons: str, axis: str, total_area: str) -> str:
     origin = f"{polygons}[0][0][0].{axis}"
     corners = " + ".join(f"(ring[{index}].{axis} - {origin})" for index in ("0", "i", "i + 1"))
     moment = f"signum({signed_area('ring')}) * {_sum_over_fan('ring', f'({corners})')} / 6D"
-    return f"({origin} + {_shells_minus_holes(polygons, moment)} / {total_area})"
+    return f"({origin} + try_divide({_shells_minus_holes(polygons, moment)}, {total_area}))"
 
 
 def _sum_over_fan(ring: str, factor: str) -> str:

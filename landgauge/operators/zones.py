@@ -19,16 +19,17 @@ def inspect_zones(zones: DataFrame) -> DataFrame:
     """Adds to rows with ``crs`` and ``polygons`` the ``reason`` why they are invalid, null if they are valid.
 
     Valid zones also get their ground ``area_m2`` and their envelope in degrees, as ``west``, ``south``,
-    ``east`` and ``north``.
+    ``east`` and ``north``. Malformed polygons become null, so that no later formula can trip over them, in
+    whatever order Catalyst evaluates it and the filter for valid zones.
     """
-    outline = geometry.vertices("if(fault IS NULL, polygons, NULL)")
-    flat = geometry.vertices("flat")
+    outline, flat = geometry.vertices("polygons"), geometry.vertices("flat")
     envelope_area = f"(array_max({flat}.x) - array_min({flat}.x)) * (array_max({flat}.y) - array_min({flat}.y))"
     return (
         zones.selectExpr("*", f"{geometry.structural_fault('polygons', 'crs')} AS fault")
+        .withColumn("polygons", F.expr("if(fault IS NULL, polygons, NULL)"))
         .selectExpr(
             "*",
-            f"if(fault IS NULL, {geometry.reproject('polygons', 'crs', EQUAL_AREA)}, NULL) AS flat",
+            f"{geometry.reproject('polygons', 'crs', EQUAL_AREA)} AS flat",
             *(f"array_{end}({outline}.{axis}) AS {axis}{end}" for axis in "xy" for end in ("min", "max")),
         )
         .selectExpr("*", f"{geometry.area('flat')} AS area_m2")
