@@ -26,6 +26,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """The size of the files of a table that has just been opened. Spark has listed them, so this is free."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to keep all cores busy, including those that a growing cluster has yet to get."""
     cores = spark.sparkContext.defaultParallelism

@@ -44,9 +44,9 @@ Y_LIMIT = {
 
 
 def _inverse_area_series(terms: int = 8) -> list[float]:
-    """Coefficients of sin(latitude) in odd powers of ``y / _Y_PER_SINE``, by reverting the forward series.
+    """Coefficients of sin(latitude) in odd powers of the equal-area y, by reverting the forward series.
 
-    Each term is about 150 times smaller than the one before, so eight reach double precision and the
+    Each term is over 100 times smaller than the one before, so eight reach double precision and the
     inverse projection needs no iteration.
     """
     t = Polynomial([0, 1])
@@ -54,7 +54,7 @@ def _inverse_area_series(terms: int = 8) -> list[float]:
     sine = t
     for _ in range(terms):
         sine = (t - excess(sine)).cutdeg(2 * terms - 1)
-    return list(sine.coef[1::2])
+    return list(sine(t / _Y_PER_SINE).coef[1::2])
 
 
 _INVERSE_AREA_SERIES = _inverse_area_series()
@@ -96,12 +96,11 @@ def _sine_of_latitude(y: str, crs: str) -> str:
     if crs == LON_LAT:
         return f"sin(radians({y}))"
     if crs == WEB_MERCATOR:
-        return f"tanh({y} / {double(SEMI_MAJOR_M)})"
-    t = f"({y} * {double(1 / _Y_PER_SINE)})"
+        return f"tanh({y} * {double(1 / SEMI_MAJOR_M)})"
     series = double(_INVERSE_AREA_SERIES[-1])
     for coefficient in reversed(_INVERSE_AREA_SERIES[:-1]):
-        series = f"({double(coefficient)} + {t} * {t} * {series})"
-    return f"if({y} IS NULL, NULL, {clamp(f'{t} * {series}', '-1D', '1D')})"
+        series = f"({double(coefficient)} + {y} * {y} * {series})"
+    return f"if({y} IS NULL, NULL, {clamp(f'{y} * {series}', '-1D', '1D')})"
 
 
 def _y_from_sine(sine: str, crs: str) -> str:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Mapping
 
 
 def double(value: float) -> str:
     """A double literal. Without the suffix, Spark reads a number with a point as a decimal."""
+    if abs(value) > sys.float_info.max:
+        return "double('inf')" if value > 0 else "double('-inf')"
     return f"({float(value)!r}D)"
 
 
@@ -44,3 +47,17 @@ def floor_div(index: str, size: int | str) -> str:
     if isinstance(size, int) and size.bit_count() == 1:
         return f"shiftright({index}, {size.bit_length() - 1})"
     return f"((({index}) - pmod({index}, {size})) div {size})"
+
+
+def count_up(count: str) -> str:
+    """A generator of the numbers 0 to ``count - 1``. It gives none for a count of 0, unlike ``sequence``."""
+    return f"explode(CASE WHEN {count} = 1 THEN array(0L) WHEN {count} > 1 THEN sequence(0L, {count} - 1) END)"
+
+
+def once(value: str) -> str:
+    """A generator of exactly one row, for a costly value that must be computed just where it is written.
+
+    Catalyst copies an ordinary column's formula into the filters that it pushes down, even into the body of
+    a lambda, where it then runs once per element. It never looks through a generator.
+    """
+    return f"explode(array({value}))"

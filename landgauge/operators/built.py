@@ -34,3 +34,9 @@ def stack_epochs(pixels: DataFrame, epochs: Sequence[int] = EPOCHS) -> DataFrame
         .groupBy("px", "py")
         .agg(*map(F.expr, bands))
     )
+
+
+def each_epoch(value: str, epochs: Sequence[int] = EPOCHS) -> str:
+    """A generator that turns a column per epoch back into rows of ``epoch_year`` and the named value."""
+    pairs = ", ".join(f"{epoch}, {band_name(epoch)}" for epoch in epochs)
+    return f"stack({len(epochs)}, {pairs}) AS (epoch_year, {value})"

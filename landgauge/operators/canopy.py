@@ -10,28 +10,45 @@ from pyspark.sql import functions as F
 
 from landgauge.functions.bands import has_height
 from landgauge.functions.grid import Grid
-from landgauge.functions.literals import double
-from landgauge.operators.raster import align, check_factor, with_cells
+from landgauge.functions.literals import double, floor_div
+from landgauge.operators.coverage import BLOCK_SIZE
+from landgauge.operators.raster import align, check_factor, max_per_pixel, with_cells
 
 # The height in metres from which vegetation counts as a tree, where a job isn't told otherwise.
 TREE_HEIGHT_M = 3
 
 
-def max_mosaic(
-    pixels: DataFrame, tiles: DataFrame, grids: DataFrame, grid: Grid, min_height: float | None = None
-) -> DataFrame:
-    """Per pixel of ``grid``, the greatest usable ``height_m`` and the ``tile_count`` of tiles that have one.
+def aligned_heights(pixels: DataFrame, tiles: DataFrame, grid: Grid, min_height: float | None = None) -> DataFrame:
+    """The usable heights of the tiles on ``grid``, still with a row for each tile and copy of a pixel.
 
-    With ``min_height`` only pixels at least that high are returned. A maximum reaches a threshold exactly
-    if one of its inputs does, so the threshold is applied in the scan.
+    A maximum reaches ``min_height`` exactly if one of its inputs does, so that limit is applied in the scan.
     """
     usable = pixels.where(has_height())
-    if min_height is not None:
-        usable = usable.where(f"height_m >= {double(min_height)}")
+    return align(usable if min_height is None else usable.where(f"height_m >= {double(min_height)}"), tiles, grid)
+
+
+def max_mosaic(heights: DataFrame) -> DataFrame:
+    """The greatest ``height_m`` per pixel."""
+    return max_per_pixel(heights, "height_m")
+
+
+def height_bitmaps(heights: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """The mosaic as bitmaps, with each pixel under the highest ``threshold`` that it reaches.
+
+    Bit ``i`` of ``bitmap`` stands for pixel ``(px, cy * 64 + i)``. Overlapping tiles merge by a bitwise or,
+    and 64 pixels cross the shuffle in one row.
+    """
+    bit = f"shiftleft(1L, int(py & {BLOCK_SIZE - 1}))"
+    reached, classes, taller = [], [], "0L"
+    for number, threshold in enumerate(sorted(set(thresholds), reverse=True)):
+        reached.append(F.expr(f"bit_or(if(height_m >= {double(threshold)}, {bit}, 0L)) AS reached_{number}"))
+        classes.append(f"struct({double(threshold)}, reached_{number} & ~{taller})")
+        taller = f"reached_{number}"
     return (
-        align(usable, tiles, grids, grid)
-        .groupBy("px", "py")
-        .agg(F.expr("max(height_m) AS height_m"), F.expr("count(DISTINCT image_id) AS tile_count"))
+        heights.groupBy("px", F.expr(f"{floor_div('py', BLOCK_SIZE)} AS cy"))
+        .agg(*reached)
+        .selectExpr("px", "cy", f"inline(array({', '.join(classes)})) AS (threshold, bitmap)")
+        .where("bitmap != 0")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError
-from landgauge.functions.literals import clamp, double, lookup, one_of
+from landgauge.functions.literals import double, lookup, one_of
 from landgauge.functions.seasons import Season, during, season_of, utc_date
 from landgauge.operators.rectangles import BOUNDS, join_rectangles
 from landgauge.operators.zones import bounding_boxes, envelope_in_degrees
@@ -60,11 +60,6 @@ def tiles(images: DataFrame) -> DataFrame:
     return images.where(one_of("collection_name", [TILE_COLLECTION]))
 
 
-def on_known_grids(images: DataFrame, grids: DataFrame) -> DataFrame:
-    """The images whose grid is defined; the others cannot be placed on the ground."""
-    return images.join(grids, "grid_id", "left_semi")
-
-
 def acquired_between(images: DataFrame, start: date, end: date) -> DataFrame:
     """The images acquired from ``start`` up to but excluding ``end``."""
     return images.where(during("acquired_at", start, end))
@@ -81,10 +76,10 @@ def is_late() -> str:
     return f"({DELAY_MICROS} > {REVISIT_DAYS * 24 * MICROS_PER_HOUR})"
 
 
-def with_footprints(images: DataFrame, grids: DataFrame) -> DataFrame:
-    """The images on known grids, with their grid's columns and their footprint's bounds in degrees."""
-    located = images.join(grids, "grid_id").selectExpr("*", *envelope_in_degrees())
-    return located.withColumns({side: F.expr(clamp(side, "-360D", "360D")) for side in ("west", "east")})
+def with_footprints(images: DataFrame) -> DataFrame:
+    """Adds to catalogued images the bounds of their footprints in degrees."""
+    bounds = f"inline(array(struct({', '.join(envelope_in_degrees())})))"
+    return images.selectExpr("*", bounds)
 
 
 def meeting_box(footprints: DataFrame, box: Box) -> DataFrame:

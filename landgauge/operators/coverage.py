@@ -26,7 +26,20 @@ from landgauge.operators.zones import zone_edges
 
 # A zone covers a pixel if it holds more than this share of it; less is rounding noise along a border.
 MIN_WEIGHT = double(1e-9)
-BLOCK_SIZE = 32
+
+# Blocks are as many pixels across as a bigint has bits.
+BLOCK_SIZE = 64
+
+# The share of a pixel's height, from `row` to `row + 1`, that lies south of a side running from `high` to `low`.
+_SHARE_SOUTH = """CASE
+    WHEN low <= row THEN 1D
+    WHEN high >= row + 1D THEN 0D
+    WHEN high >= row AND low <= row + 1D THEN row + 1D - (high + low) * 0.5D
+    ELSE (
+        greatest(row - high, 0D)
+        + (least(low, row + 1D) - greatest(high, row)) * (row + 1D - (least(low, row + 1D) + greatest(high, row)) * 0.5D)
+    ) / (low - high)
+END"""
 
 
 def pixel_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
@@ -41,8 +54,13 @@ def pixel_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_ke
 
 
 def join_coverage(coverage: DataFrame, pixels: DataFrame, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """Joins a ``pixel_coverage`` with a raster on its grid, and on further columns that both have."""
-    return _never_broadcast(coverage).join(pixels, ["px", "py", *on], how)
+    """Joins a ``pixel_coverage`` with a raster on its grid, and on further columns that both have.
+
+    The combined key sorts faster. It also gives an aggregated raster a shuffle of its own, without which
+    adaptive execution could not split the join at a pixel under very many zones.
+    """
+    coverage, pixels = (rows.selectExpr("*", "shiftleft(px, 32) ^ py AS pixel") for rows in (coverage, pixels))
+    return _never_broadcast(coverage).join(pixels, ["pixel", "px", "py", *on], how).drop("pixel")
 
 
 def block_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
@@ -77,25 +95,42 @@ def weight_terms(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
 
     Single rows may be negative. That is all a weighted sum needs, and it saves grouping by pixel.
     """
-    keep = [name for name in blocks.columns if name not in ("cx", "cy") and not name.startswith("side_")]
-    located = pixels.selectExpr("*", f"{floor_div('px', BLOCK_SIZE)} AS cx", f"{floor_div('py', BLOCK_SIZE)} AS cy")
-    column, row = f"double(px & {BLOCK_SIZE - 1})", f"double(py & {BLOCK_SIZE - 1})"
-    ends = ", ".join(f"side_y - {row} + side_slope * ({x} - side_west)" for x in ("x_from", "x_to"))
-    # The side passes from `high` to `low` across the pixel, whose own rows span 0 to 1.
-    share_south = """CASE
-        WHEN low <= 0D THEN 1D
-        WHEN high >= 1D THEN 0D
-        WHEN high = low THEN 1D - low
-        ELSE ((low_in - high_in) * (1D - (low_in + high_in) * 0.5D) + (high_in - high)) / (low - high)
-    END"""
-    return (
-        located.join(_never_broadcast(blocks), ["cx", "cy"])
-        .where(f"side_west < {column} + 1D AND side_east > {column}")
-        .selectExpr("*", f"greatest(side_west, {column}) AS x_from", f"least(side_east, {column} + 1D) AS x_to")
-        .selectExpr("*", f"least({ends}) AS high", f"greatest({ends}) AS low")
-        .selectExpr("*", "greatest(high, 0D) AS high_in", "least(low, 1D) AS low_in")
-        .selectExpr(*keep, *pixels.columns, f"side_sign * (x_to - x_from) * {share_south} AS weight")
+    crossings = _sides_over_columns(blocks, pixels.selectExpr("*", f"{floor_div('py', BLOCK_SIZE)} AS cy"))
+    return crossings.selectExpr("*", f"double(py & {BLOCK_SIZE - 1}) AS row").selectExpr(
+        *_zone_columns(blocks), *pixels.columns, f"width * {_SHARE_SOUTH} AS weight"
+    )
+
+
+def bitmap_terms(blocks: DataFrame, bitmaps: DataFrame, grid: Grid, by_centres: bool = False) -> DataFrame:
+    """Like ``weight_terms`` for a raster of 0 and 1 that is packed into one ``bitmap`` per ``px`` and block ``cy``.
+
+    All pixels wholly south of a side share one row, so ``weight`` counts pixels and ``pixel_m2`` is their mean
+    ground area. With ``by_centres`` a pixel counts fully or not at all, by where its centre lies.
+    """
+    last_row = BLOCK_SIZE - 1
+    first_m2, last_m2 = (grid.pixel_area(f"cy * {BLOCK_SIZE} + {row}") for row in (0, last_row))
+    sized = bitmaps.selectExpr("*", f"{first_m2} AS first_m2", f"({last_m2} - {first_m2}) / {last_row} AS m2_per_row")
+    crossings = _sides_over_columns(blocks, sized, at_centre=by_centres)
+
+    def from_row(row: str) -> str:
+        return f"if({row} > {last_row}, 0L, bitmap & shiftleft(-1L, int(greatest({row}, 0))))"
+
+    def terms(rows: DataFrame, pixels: str, mean_row: str) -> DataFrame:
+        columns = [*_zone_columns(blocks), *bitmaps.drop("px", "cy", "bitmap").columns]
+        return rows.selectExpr(*columns, f"width * {pixels} AS weight", f"first_m2 + m2_per_row * {mean_row} AS pixel_m2")
+
+    mean_row = f"{_sum_of_set_rows('whole')} / bit_count(whole)"
+    if by_centres:
+        counted = crossings.selectExpr("*", f"{from_row('ceil(low - 0.5D)')} AS whole")
+        return terms(counted, "bit_count(whole)", f"if(whole = 0, 0D, {mean_row})")
+    rows_crossed = f"if({from_row('floor(high)')} = whole, 0L, ceil(low) - floor(high))"
+    parts = (
+        crossings.selectExpr("*", f"{from_row('ceil(low)')} AS whole")
+        .selectExpr("*", f"explode(sequence(0L, {rows_crossed})) AS part")
+        .selectExpr("*", "ceil(low) - double(part) AS row")
+        .where(f"if(part = 0, whole != 0, row BETWEEN 0 AND {last_row} AND shiftright(bitmap, int(row)) & 1 = 1)")
     )
+    return terms(parts, f"if(part = 0, bit_count(whole), {_SHARE_SOUTH})", f"if(part = 0, {mean_row}, row)")
 
 
 def weigh_pixels(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -105,6 +140,40 @@ def weigh_pixels(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
     return terms.groupBy(*pair).agg(F.expr("least(sum(weight), 1D) AS weight")).where(f"weight > {MIN_WEIGHT}")
 
 
+def _zone_columns(blocks: DataFrame) -> list[str]:
+    return [name for name in blocks.columns if name not in ("cx", "cy") and not name.startswith("side_")]
+
+
+def _sides_over_columns(blocks: DataFrame, raster: DataFrame, at_centre: bool = False) -> DataFrame:
+    """Pairs rows that have ``px`` and ``cy`` with the sides in that block that cross their column of pixels.
+
+    There a side has a signed ``width`` and lies between ``high`` and ``low``, in rows from the block's north border.
+    """
+    column = f"double(px & {BLOCK_SIZE - 1})"
+    if at_centre:
+        x_from = x_to = f"({column} + 0.5D)"
+        crosses, width = f"side_west <= {x_from} AND side_east > {x_to}", "1D"
+    else:
+        x_from, x_to = f"greatest(side_west, {column})", f"least(side_east, {column} + 1D)"
+        crosses, width = f"side_west < {column} + 1D AND side_east > {column}", f"({x_to} - {x_from})"
+    ends = ", ".join(f"side_y + side_slope * ({x} - side_west)" for x in (x_from, x_to))
+    return (
+        raster.selectExpr("*", f"{floor_div('px', BLOCK_SIZE)} AS cx")
+        .join(_never_broadcast(blocks), ["cx", "cy"])
+        .where(crosses)
+        .selectExpr("*", f"side_sign * {width} AS width", f"least({ends}) AS high", f"greatest({ends}) AS low")
+    )
+
+
+def _sum_of_set_rows(bitmap: str) -> str:
+    """Adds up the positions of the set bits, one binary digit of the positions at a time."""
+    digits = []
+    for value in (2**digit for digit in range(BLOCK_SIZE.bit_length() - 1)):
+        without_digit = sum(1 << row for row in range(BLOCK_SIZE) if not row & value)
+        digits.append(f"{value}D * bit_count({bitmap} & ~{without_digit}L)")
+    return f"({' + '.join(digits)})"
+
+
 def _never_broadcast(coverage: DataFrame) -> DataFrame:
     """Catalyst takes exploded rows to be as small as the zones they came from and would broadcast them."""
     return coverage.hint("merge")

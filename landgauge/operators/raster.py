@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError
 from landgauge.execution import spread
-from landgauge.functions.crs import LON_LAT
+from landgauge.functions.crs import KNOWN_CRS, LON_LAT, convert_x
 from landgauge.functions.grid import Grid
-from landgauge.functions.literals import double, floor_div
+from landgauge.functions.literals import count_up, double, floor_div, lookup
 from landgauge.operators.rectangles import BOUNDS, join_points
 
 # A pixel is in a box if more than this share of it lies there.
 MIN_BOX_SHARE = double(1e-6)
+_RUN = 8
 
 
-def align(pixels: DataFrame, images: DataFrame, grids: DataFrame, target: Grid, keep: Sequence[str] = ()) -> DataFrame:
-    """Resamples images to the target grid: each of its pixels takes the stored pixel that holds its centre.
+def align(pixels: DataFrame, images: DataFrame, target: Grid, keep: Sequence[str] = ()) -> DataFrame:
+    """Resamples catalogued images to the target grid: a pixel there takes the stored pixel that holds its centre.
 
     The stored indices become ``source_px`` and ``source_py``, and the ``keep`` columns of the images are
     added. Pixels of other images are dropped. Each stored pixel works out the centres that it holds, so no
@@ -30,26 +31,53 @@ def align(pixels: DataFrame, images: DataFrame, grids: DataFrame, target: Grid,
     """
 
     def first_column(px: str) -> str:
-        return f"ceil({target.u(f'x0 + ({px}) * cell_size', 'crs')} - 0.5D)"
-
-    def first_row(py: str) -> str:
-        return f"ceil({target.v(f'y0 - ({py}) * cell_size', 'crs')} - 0.5D)"
-
+        return f"ceil((x_offset + ({px}) * x_step) / {double(target.cell_size)} - 0.5D)"
+
+    def first_row(y: str) -> str:
+        per_crs = (f"WHEN {number} THEN {target.v(y, crs)}" for number, crs in enumerate(KNOWN_CRS))
+        return f"ceil(CASE crs_no {' '.join(per_crs)} END - 0.5D)"
+
+    # Columns map linearly between all supported systems, so that part is worked out once per image.
+    placed = images.selectExpr(
+        "image_id",
+        *keep,
+        f"{lookup('crs', {crs: number for number, crs in enumerate(KNOWN_CRS)})} AS crs_no",
+        f"{convert_x('x0', 'crs', target.crs)} - {double(target.x0)} AS x_offset",
+        f"{convert_x('cell_size', 'crs', target.crs)} AS x_step",
+        "y0",
+        "cell_size",
+    )
     carried = [*(name for name in pixels.columns if name not in ("px", "py")), *keep]
     return (
-        pixels.join(images.select("image_id", "grid_id", *keep), "image_id")
-        .join(grids, "grid_id")
+        pixels.join(placed, "image_id")
+        .selectExpr("*", "y0 - py * cell_size AS y_top", "y0 - (py + 1D) * cell_size AS y_bottom")
         .selectExpr(
             *carried,
             "px AS source_px",
             "py AS source_py",
             f"{first_column('px')} AS px_from",
-            f"{first_column('px + 1')} AS px_until",
-            f"{first_row('py')} AS py_from",
-            f"{first_row('py + 1')} AS py_until",
+            f"{first_column('px + 1D')} AS px_until",
+            f"{first_row('y_top')} AS py_from",
+            f"{first_row('y_bottom')} AS py_until",
         )
-        .selectExpr("*", f"explode({_index_range('px_from', 'px_until')}) AS px")
-        .selectExpr(*carried, "source_px", "source_py", "px", f"explode({_index_range('py_from', 'py_until')}) AS py")
+        .transform(_each_pixel_in_ranges)
+    )
+
+
+def max_per_pixel(pixels: DataFrame, band: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per pixel and value of the ``by`` columns, with the greatest value of the band that isn't null.
+
+    Few rows share a pixel, so a plain aggregation would shuffle nearly all of them. Here a row of the shuffle
+    holds a run of eight neighbouring pixels, which share its key.
+    """
+    slots = [f"slot_{slot}" for slot in range(_RUN)]
+    maxima = (f"max(if(px & {_RUN - 1} = {slot}, {band}, NULL)) AS {name}" for slot, name in enumerate(slots))
+    return (
+        pixels.groupBy(*by, F.expr(f"{floor_div('px', _RUN)} AS run"), "py")
+        .agg(*map(F.expr, maxima))
+        .selectExpr(*by, "run", "py", f"posexplode(array({', '.join(slots)})) AS (slot, {band})")
+        .where(f"{band} IS NOT NULL")
+        .selectExpr(*by, f"run * {_RUN} + slot AS px", "py", band)
     )
 
 
@@ -143,8 +171,8 @@ def apportion(pixels: DataFrame, grid: Grid, target: Grid) -> DataFrame:
             f"{target.v(grid.y('py', grid.crs), grid.crs)} AS v_min",
             f"{target.v(grid.y('py + 1', grid.crs), grid.crs)} AS v_max",
         )
-        .selectExpr("*", f"explode({_index_range('floor(u_min)', 'ceil(u_max)')}) AS px")
-        .selectExpr("*", f"explode({_index_range('floor(v_min)', 'ceil(v_max)')}) AS py")
+        .selectExpr("*", "floor(u_min) px_from", "ceil(u_max) px_until", "floor(v_min) py_from", "ceil(v_max) py_until")
+        .transform(_each_pixel_in_ranges)
         .selectExpr(*bands, "px", "py", f"{_share_in_range('px', 'u')} * {_share_in_range('py', 'v')} AS weight")
     )
 
@@ -179,6 +207,12 @@ def _share_in_range(index: str, axis: str) -> str:
     return f"greatest(least({axis}_max, {index} + 1D) - greatest({axis}_min, double({index})), 0D)"
 
 
-def _index_range(start: str, until: str) -> str:
-    """The integers from ``start`` up to but excluding ``until``; ``sequence`` alone would count down."""
-    return f"if({start} < {until}, sequence({start}, {until} - 1), NULL)"
+def _each_pixel_in_ranges(rows: DataFrame) -> DataFrame:
+    """Repeats each row for every ``px`` from ``px_from`` up to but excluding ``px_until``, and ``py`` alike."""
+    ranges = ("px_from", "px_until", "py_from", "py_until")
+    width = "(px_until - px_from)"
+    return rows.selectExpr("*", f"{count_up(f'{width} * (py_until - py_from)')} AS nth").selectExpr(
+        *(name for name in rows.columns if name not in ranges),
+        f"px_from + nth % {width} AS px",
+        f"py_from + nth div {width} AS py",
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.execution import broadcast_if_small
-from landgauge.functions.literals import double
+from landgauge.functions.literals import double, is_finite
 
 BOUNDS = ("west", "south", "east", "north")
 FINEST_DEGREES = 1 / 256
@@ -72,7 +72,7 @@ def join_points(rectangles: DataFrame, points: DataFrame, x: str, y: str, finest
 def _with_lattice(rectangles: DataFrame, finest: float) -> DataFrame:
     cells_across = f"greatest(east - west, north - south) / {double(finest)}"
     level = f"ceil(log({_SPAN}, greatest({cells_across}, 2D))) - 1"
-    proper = rectangles.where("west <= east AND south <= north")
+    proper = rectangles.where(f"west <= east AND south <= north AND {is_finite(cells_across)}")
     return proper.selectExpr("*", f"{double(finest)} * pow({_SPAN}, {level}) AS lattice")
 
 

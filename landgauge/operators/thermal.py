@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landgauge.functions.bands import celsius, is_clear
 from landgauge.functions.grid import Grid
-from landgauge.operators.raster import align
+from landgauge.operators.raster import align, max_per_pixel
 
 
 def mask_clouds(pixels: DataFrame) -> DataFrame:
@@ -17,16 +17,19 @@ def mask_clouds(pixels: DataFrame) -> DataFrame:
     return pixels.withColumn("st_b10", F.expr(f"if({is_clear()}, st_b10, NULL)"))
 
 
-def clear_observations(
-    pixels: DataFrame, scenes: DataFrame, grids: DataFrame, grid: Grid, keep: Sequence[str] = ()
-) -> DataFrame:
+def clear_observations(pixels: DataFrame, scenes: DataFrame, grid: Grid, keep: Sequence[str] = ()) -> DataFrame:
     """One row per scene and pixel of ``grid`` that it saw free of clouds, with the scene's ``keep`` columns.
 
     The band stays the integer ``st_b10``: it is narrower to shuffle than degrees and adds up exactly, so
     composites don't depend on the order of rows.
     """
-    aligned = align(pixels.where(is_clear()), scenes, grids, grid, keep)
-    return aligned.select("image_id", *keep, "px", "py", "st_b10").distinct()
+    return max_per_pixel(align(pixels.where(is_clear()), scenes, grid, keep), "st_b10", by=["image_id", *keep])
+
+
+def all_observations(pixels: DataFrame, scenes: DataFrame, grid: Grid, keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``clear_observations``, but a pixel that is stored and not clear keeps its row, with a null band."""
+    aligned = align(mask_clouds(pixels).fillna({"st_b10": 0}), scenes, grid, keep)
+    return max_per_pixel(aligned, "st_b10", by=["image_id", *keep]).withColumn("st_b10", F.expr("nullif(st_b10, 0)"))
 
 
 def temporal_mean(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,13 +6,14 @@ The input is a raster joined with a coverage, so each row has a ``weight``. Zone
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.functions.bands import URBAN_SHARE
+from landgauge.functions.bands import EPOCHS, URBAN_SHARE
 from landgauge.functions.literals import double
+from landgauge.operators.built import band_name
 from landgauge.operators.coverage import MIN_WEIGHT
 
 # Keeps a zone that is built to exactly the urban share from failing by a rounding error.
@@ -39,22 +40,25 @@ def zonal_sum(weighted: DataFrame, band: str, name: str, by: Sequence[str] = ("z
     )
 
 
-def is_urbanized(built_area: str = "urbanized_area_m2", zone_area: str = "area_m2") -> str:
-    """Whether at least the urban share of a zone's whole area is built."""
-    return f"({built_area} / {zone_area} >= {double(URBAN_SHARE - _SHARE_TOLERANCE)})"
+def zonal_sums(weighted: DataFrame, bands: Iterable[str]) -> DataFrame:
+    """The weighted sum of each band under its own name; null, not 0, if the band is masked in all the zone."""
+    return weighted.groupBy("zone_key").agg(*(F.expr(f"sum(weight * {band}) AS {band}") for band in bands))
 
 
-def first_crossing(built_areas: DataFrame, *also: str) -> DataFrame:
-    """``urbanization_year``: the earliest epoch in which a zone was urbanized, whatever came later, or null.
+def first_crossing(epochs: Sequence[int] = EPOCHS) -> str:
+    """The earliest epoch in which the urban share of a zone's whole ``area_m2`` was built, whatever came later.
 
-    ``also`` lists further aggregates over the zone's epochs.
+    An expression over the ``zonal_sums`` of the epochs' bands.
     """
-    earliest = f"min(if({is_urbanized()}, epoch_year, NULL)) AS urbanization_year"
-    return built_areas.groupBy("zone_key").agg(*map(F.expr, [earliest, *also]))
+    share = double(URBAN_SHARE - _SHARE_TOLERANCE)
+    return f"CASE {' '.join(f'WHEN {band_name(epoch)} >= {share} * area_m2 THEN {epoch}' for epoch in sorted(epochs))} END"
 
 
 def attach(zones: DataFrame, *values: DataFrame, key: str = "zone_key") -> DataFrame:
-    """Adds per-zone values to the zones, by key and never by position. Zones without a value get null."""
+    """Adds per-zone aggregates to the zones, by key and never by position. Zones without a value get null.
+
+    Aggregates are already partitioned by the key, so merge joins add them all in a single stage.
+    """
     for table in values:
-        zones = zones.join(table, key, "left")
+        zones = zones.join(table.hint("merge"), key, "left")
     return zones

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landgauge.execution import materialize
 from landgauge.functions import geometry
 from landgauge.functions.crs import EQUAL_AREA, LON_LAT, convert_x, convert_y
+from landgauge.functions.literals import once
 
 # A hole that cancels its shell leaves rounding noise, which is below this share of the envelope's area.
 _AREA_NOISE = "1e-13D"
@@ -29,7 +30,7 @@ def inspect_zones(zones: DataFrame) -> DataFrame:
         .withColumn("polygons", F.expr("if(fault IS NULL, polygons, NULL)"))
         .selectExpr(
             "*",
-            f"{geometry.reproject('polygons', 'crs', EQUAL_AREA)} AS flat",
+            f"{once(geometry.reproject('polygons', 'crs', EQUAL_AREA))} AS flat",
             *(f"array_{end}({outline}.{axis}) AS {axis}{end}" for axis in "xy" for end in ("min", "max")),
         )
         .selectExpr("*", f"{geometry.area('flat')} AS area_m2")
@@ -43,7 +44,7 @@ def inspect_zones(zones: DataFrame) -> DataFrame:
 
 
 def envelope_in_degrees() -> list[str]:
-    """The columns ``west``, ``south``, ``east`` and ``north`` of a rectangle ``xmin`` .. ``ymax`` in ``crs``."""
+    """The columns ``west``, ``south``, ``east`` and ``north`` of a rectangle ``xmin`` to ``ymax`` in ``crs``."""
     return [
         f"{convert_x('xmin', 'crs', LON_LAT)} AS west",
         f"{convert_y('ymin', 'crs', LON_LAT)} AS south",
@@ -81,7 +82,7 @@ def bounding_boxes(zones: DataFrame, by: Sequence[str] = ("location_id",)) -> Da
 def with_centroids(zones: DataFrame) -> DataFrame:
     """Adds ``lon`` and ``lat`` of each valid zone's centre of mass on the equal-area plane."""
     return (
-        zones.selectExpr("*", f"{geometry.reproject('polygons', 'crs', EQUAL_AREA)} AS flat")
+        zones.selectExpr("*", f"{once(geometry.reproject('polygons', 'crs', EQUAL_AREA))} AS flat")
         .selectExpr("*", *(f"{geometry.centroid('flat', axis, 'area_m2')} AS centre_{axis}" for axis in "xy"))
         .selectExpr(
             *zones.columns,
@@ -113,11 +114,9 @@ def zone_edges(zones: DataFrame, x: str, y: str, keep: Sequence[str] = ("zone_ke
     Edges are turned so that, on that plane, shells have a positive signed area and holes a negative one:
     the zone lies on the side of greater y of every edge that runs towards greater x.
     """
-    forward = f"({geometry.signed_area('ring')} > 0) = (ring_no = 0)"
-    return (
-        zones.selectExpr(*keep, f"explode({geometry.map_vertices('polygons', x, y)}) AS part")
-        .selectExpr(*keep, "posexplode(part) AS (ring_no, ring)")
-        .selectExpr(*keep, f"explode(array(if({forward}, ring, reverse(ring)))) AS ring")
-        .selectExpr(*keep, "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)))) AS (a, b)")
-        .selectExpr(*keep, "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
-    )
+    turned = f"if(({geometry.signed_area('ring')} > 0) = (ring_no = 0), ring, reverse(ring))"
+    moved = geometry.map_vertices("polygons", x, y)
+    rings = f"flatten(transform({moved}, part -> transform(part, (ring, ring_no) -> {turned})))"
+    edge = "named_struct('x1', ring[i].x, 'y1', ring[i].y, 'x2', next.x, 'y2', next.y)"
+    edges = f"flatten(transform({rings}, ring -> transform(slice(ring, 2, size(ring)), (next, i) -> {edge})))"
+    return zones.selectExpr(*keep, f"inline({edges})")

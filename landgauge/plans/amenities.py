@@ -80,7 +80,7 @@ def amenities_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def amenities_in_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and category, the number and known capacity of the amenities whose radius reaches its centroid."""
     zones, amenities = _zones_and_amenities(spark, data_dir)
-    centroids = with_centroids(zones).select("zone_key", "lon", "lat")
+    centroids = materialize(with_centroids(zones).select("zone_key", "lon", "lat"))
     reached = totals_within(centroids, amenities.drop("amenity_id"), _SUPPLY, MAX_RADIUS_M)
     return (
         zones.selectExpr("zone_key", "zone_id", each_category())

@@ -16,8 +16,9 @@ from landgauge.execution import concurrently
 from landgauge.functions.bands import EPOCHS
 from landgauge.functions.seasons import SEASONS, season_label
 from landgauge.metrics import COLUMN_OF_METRIC, TEMPERATURE, TREE_COVERAGE, URBANIZATION_YEAR, URBANIZED_AREA
+from landgauge.operators.built import each_epoch
 from landgauge.operators.canopy import TREE_HEIGHT_M
-from landgauge.operators.catalog import count_footprints
+from landgauge.operators.catalog import count_footprints, with_footprints
 from landgauge.operators.zones import invalid_zones
 from landgauge.plans.study import Study
 from landgauge.sources.folders import list_names
@@ -105,7 +106,7 @@ def _slice_rows(study: Study, metric: str, names: list[str]) -> DataFrame:
     served = "true"
     if images is not None:
         key = ["location_id", "slice_name"]
-        footprints = study.imagery.footprints(images).selectExpr("*", f"{slice_name} AS slice_name")
+        footprints = with_footprints(images).selectExpr("*", f"{slice_name} AS slice_name")
         rows, served = rows.join(count_footprints(study.boxes(), footprints, key), key, "left"), "image_count > 0"
     return rows.selectExpr(
         "zone_id", "slice_name", f"if({served}, 'ok', 'no_imagery') AS status", f"if({served}, value, NULL) metric_value"
@@ -118,7 +119,9 @@ def _values_and_images(study: Study, metric: str, names: list[str]) -> tuple[Dat
         seasons = [season for season in SEASONS if season.label in names]
         return study.temperatures(seasons), study.imagery.seasonal_scenes(seasons), season_label()
     if metric == TREE_COVERAGE.name:
-        return study.with_trees(study.zones), study.imagery.tiles(), f"'{names[0]}'"
+        return study.with_trees(), study.imagery.tiles(), f"'{names[0]}'"
     if metric == URBANIZED_AREA.name:
-        return study.built_areas([int(name) for name in names]), None, "string(epoch_year)"
-    return study.urbanization_year(), None, f"'{names[0]}'"
+        epochs = [int(name) for name in names]
+        areas = study.built_areas(epochs).selectExpr("zone_key", each_epoch(URBANIZED_AREA.column, epochs))
+        return areas, None, "string(epoch_year)"
+    return study.with_urbanization_year(), None, f"'{names[0]}'"

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from landgauge.functions.literals import literal
 from landgauge.functions.seasons import SEASONS, season_columns, season_first_day, season_last_day
-from landgauge.operators.catalog import MAIN_MISSION, MISSIONS, SCENE_COLLECTIONS, acquired_between, count_footprints
+from landgauge.operators.catalog import (
+    MAIN_MISSION,
+    MISSIONS,
+    SCENE_COLLECTIONS,
+    acquired_between,
+    count_footprints,
+    with_footprints,
+)
 from landgauge.operators.rectangles import join_rectangles
 from landgauge.plans.imagery import Imagery
 from landgauge.plans.study import Study
@@ -25,7 +32,7 @@ def select_scenes(
 ) -> DataFrame:
     """Per location, the scenes of a mission from ``start`` up to but excluding ``end`` that meet its box."""
     imagery = Imagery.open(spark, data_dir)
-    footprints = imagery.footprints(acquired_between(imagery.scenes([mission]), start, end))
+    footprints = with_footprints(acquired_between(imagery.scenes([mission]), start, end))
     pairs = join_rectangles(Study.open(spark, data_dir).boxes(), footprints)
     return pairs.select("location_id", "image_id", "grid_id", "acquired_on")
 
@@ -35,7 +42,7 @@ def count_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     imagery = Imagery.open(spark, data_dir)
     boxes = Study.open(spark, data_dir).boxes()
     key = ["location_id", "collection_name", "season_no"]
-    counts = count_footprints(boxes, imagery.footprints(imagery.seasonal_scenes(SEASONS, MISSIONS)), by=key)
+    counts = count_footprints(boxes, with_footprints(imagery.seasonal_scenes(SEASONS, MISSIONS)), by=key)
     slots = (f"struct({literal(name)}, {season.number})" for name in SCENE_COLLECTIONS.values() for season in SEASONS)
     calendar = boxes.selectExpr("location_id", f"inline(array({', '.join(slots)})) AS (collection_name, season_no)")
     return calendar.join(counts, key, "left").selectExpr(
@@ -53,7 +60,7 @@ def first_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     imagery = Imagery.open(spark, data_dir)
     boxes = Study.open(spark, data_dir).boxes()
     tiles = (
-        join_rectangles(boxes, imagery.footprints(imagery.tiles()))
+        join_rectangles(boxes, with_footprints(imagery.tiles()))
         .groupBy("location_id")
         .agg(
             F.expr("count(*) AS tile_count"),

@@ -85,7 +85,7 @@ def urban_heat_island(
     """How much hotter the urban pixels in each location's box are than its rural ones."""
     study = Study.open(spark, data_dir)
     grid, imagery = study.archive.thermal_grid, study.imagery
-    classed = sample(imagery.composite(season), grid, imagery.built([epoch]), study.archive.built_grid)
+    classed = sample(imagery.composite(season), grid, imagery.built(epoch), study.archive.built_grid)
     contrast = (
         clip_to_boxes(classed.selectExpr("px", "py", "temperature_c", f"{is_urban()} AS urban"), study.boxes(), grid)
         .groupBy("location_id")
@@ -163,7 +163,7 @@ def planting_priority(
     study = Study.with_census(spark, data_dir, inhabited_only=True)
     rank = "row_number() OVER (PARTITION BY location_id ORDER BY round(temperature_c, 6) DESC, zone_ord, zone_id)"
     return (
-        study.with_trees(study.zones)
+        study.with_trees()
         .where(f"tree_share < {double(tree_share_limit)}")
         .join(study.temperature(season), "zone_key")
         .selectExpr("location_id", f"{rank} AS priority", "zone_id", "temperature_c", "tree_share", "residents")

@@ -7,13 +7,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landgauge.execution import size_in_bytes
 from landgauge.functions.bands import EPOCHS
 from landgauge.functions.crs import LON_LAT
 from landgauge.functions.literals import double, one_of
 from landgauge.functions.seasons import Season
 from landgauge.operators import catalog
-from landgauge.operators.built import usable_built
-from landgauge.operators.canopy import max_mosaic
+from landgauge.operators.built import stack_epochs, usable_built
+from landgauge.operators.canopy import aligned_heights, max_mosaic
 from landgauge.operators.catalog import MAIN_MISSION, MISSIONS, Box
 from landgauge.operators.thermal import clear_observations, temporal_mean
 from landgauge.sources.archive import Archive
@@ -21,16 +22,19 @@ from landgauge.sources.archive import Archive
 # The season that stands for current heat, where a job isn't told otherwise.
 HOT_SEASON = Season(2024, "summer")
 
+# A pixel table below this size is read faster than Spark could find out which parts of it to skip.
+MIN_PRUNED_BYTES = 128 * 2**20
+
 # Up to this many selected images are named in the pixel scan, which lets Parquet skip all other row groups.
 MAX_LISTED_IMAGES = 1000
 
 
 class Imagery:
-    """The rasters of an archive. Pixels outside the ``region``, if one is given, may be left unread."""
+    """The rasters of an archive. Given ``places``, rows with bounds, pixels far from all of them may stay unread."""
 
-    def __init__(self, archive: Archive, region: Box | None = None):
+    def __init__(self, archive: Archive, places: DataFrame | None = None):
         self.archive = archive
-        self.region = region
+        self.places = places
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Imagery:
@@ -38,13 +42,13 @@ class Imagery:
         return cls(Archive(spark, data_dir))
 
     @cached_property
-    def grids(self) -> DataFrame:
-        """The grids on which images are stored."""
-        return self.archive.table("grids")
+    def region(self) -> Box | None:
+        """The box around the places, if there are any."""
+        return None if self.places is None else Box.around(self.places)
 
     def scenes(self, missions: Sequence[int] = MISSIONS) -> DataFrame:
         """The catalog rows of the missions' scenes, of any or no date."""
-        return catalog.scenes(self.archive.table("images"), missions)
+        return catalog.scenes(self.archive.catalogued(), missions)
 
     def seasonal_scenes(self, seasons: Sequence[Season], missions: Sequence[int] = (MAIN_MISSION,)) -> DataFrame:
         """The catalog rows of the scenes that count for the seasons."""
@@ -52,30 +56,27 @@ class Imagery:
 
     def tiles(self) -> DataFrame:
         """The catalog rows of the canopy tiles."""
-        return catalog.tiles(self.archive.table("images"))
-
-    def footprints(self, images: DataFrame) -> DataFrame:
-        """The images on known grids, with their bounds in degrees."""
-        return catalog.with_footprints(images, self.grids)
+        return catalog.tiles(self.archive.catalogued())
 
     def pixels(self, table: str, images: DataFrame) -> DataFrame:
-        """A pixel table, narrowed to the images in the region if they are few. It may hold others."""
-        wanted = images if self.region is None else catalog.meeting_box(self.footprints(images), self.region)
-        ids = [row.image_id for row in wanted.select("image_id").limit(MAX_LISTED_IMAGES + 1).collect()]
+        """A pixel table that holds at least those of the images that lie in the region."""
         pixels = self.archive.table(table)
+        if size_in_bytes(pixels) < MIN_PRUNED_BYTES:
+            return pixels
+        wanted = images if self.region is None else catalog.meeting_box(catalog.with_footprints(images), self.region)
+        ids = [row.image_id for row in wanted.select("image_id").limit(MAX_LISTED_IMAGES + 1).collect()]
         return pixels if len(ids) > MAX_LISTED_IMAGES else pixels.where(one_of("image_id", ids))
 
     def observations(self, scenes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The clear observations of the scenes, with their ``keep`` columns."""
         pixels = self.pixels("scene_pixels", scenes)
-        return clear_observations(pixels, scenes, self.grids, self.archive.thermal_grid, keep)
+        return clear_observations(pixels, scenes, self.archive.thermal_grid, keep)
 
-    def dated_observations(self, *scene_columns: str) -> DataFrame:
-        """The clear observations of both missions that have a date, with expressions over their scenes."""
+    def dated_observations(self, *keep: str, **derived: str) -> DataFrame:
+        """The clear observations of both missions that have a date, with columns of or ``derived`` from their scenes."""
         scenes = self.scenes().where("acquired_at IS NOT NULL")
-        described = scenes.selectExpr("image_id", "grid_id", *scene_columns)
-        pixels = self.pixels("scene_pixels", scenes)
-        return clear_observations(pixels, described, self.grids, self.archive.thermal_grid, described.columns[2:])
+        described = scenes.selectExpr("*", *(f"{formula} AS {name}" for name, formula in derived.items()))
+        return self.observations(described, [*keep, *derived])
 
     def composite(self, season: Season = HOT_SEASON) -> DataFrame:
         """The temperature raster of a season."""
@@ -85,21 +86,31 @@ class Imagery:
         """The temperature rasters of several seasons, told apart by ``season_no``."""
         return temporal_mean(self.observations(self.seasonal_scenes(seasons), ["season_no"]), ["season_no"])
 
+    def heights(self, min_height: float | None = None, tiles: DataFrame | None = None) -> DataFrame:
+        """The aligned heights of the tiles, by default all, before they are merged."""
+        tiles = self.tiles() if tiles is None else tiles
+        return aligned_heights(self.pixels("canopy_pixels", tiles), tiles, self.archive.canopy_grid, min_height)
+
     def mosaic(self, min_height: float | None = None, tiles: DataFrame | None = None) -> DataFrame:
         """``px``, ``py``, ``height_m`` and ground ``pixel_m2`` of the mosaic, or of its pixels at least that high."""
-        tiles = self.tiles() if tiles is None else tiles
-        grid = self.archive.canopy_grid
-        merged = max_mosaic(self.pixels("canopy_pixels", tiles), tiles, self.grids, grid, min_height)
-        return merged.selectExpr("px", "py", "height_m", f"{grid.pixel_area()} AS pixel_m2")
+        area = f"{self.archive.canopy_grid.pixel_area()} AS pixel_m2"
+        return max_mosaic(self.heights(min_height, tiles)).selectExpr("*", area)
+
+    def built(self, epoch: int) -> DataFrame:
+        """The usable ``built_surface`` of an epoch."""
+        return usable_built(self._built_pixels(), [epoch]).drop("epoch_year")
+
+    def built_stack(self, epochs: Sequence[int] = EPOCHS) -> DataFrame:
+        """The built surface with a band per epoch."""
+        return stack_epochs(self._built_pixels(), epochs)
 
-    def built(self, epochs: Sequence[int] = EPOCHS) -> DataFrame:
-        """The usable built surface of the epochs."""
+    def _built_pixels(self) -> DataFrame:
         pixels = self.archive.table("built_pixels")
-        if self.region is not None:
+        if size_in_bytes(pixels) >= MIN_PRUNED_BYTES and self.region is not None:
             grid = self.archive.built_grid
             west, south, east, north = map(double, self.region)
             pixels = pixels.where(
                 f"px >= floor({grid.u(west, LON_LAT)}) - 1 AND px <= floor({grid.u(east, LON_LAT)}) + 1 AND "
                 f"py >= floor({grid.v(north, LON_LAT)}) - 1 AND py <= floor({grid.v(south, LON_LAT)}) + 1"
             )
-        return usable_built(pixels, epochs)
+        return pixels

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landgauge.functions.bands import EPOCHS
 from landgauge.metrics import METRICS
-from landgauge.operators.built import CURRENT_EPOCH
-from landgauge.operators.coverage import join_coverage, pixel_coverage
-from landgauge.operators.zonal import attach, first_crossing, weighted_mean, zonal_sum
+from landgauge.operators.built import CURRENT_EPOCH, band_name
+from landgauge.operators.zonal import attach, weighted_mean, zonal_sum
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
 from landgauge.sources.geojson import json_string, parse_document
@@ -28,7 +30,7 @@ HIERARCHY = ("layer", "region", "municipality")
 
 def zone_indicators(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Writes one wide table, with units, of each zone's summer heat, trees, built surface, age and residents."""
-    table = _profiles(spark, data_dir).selectExpr(
+    table = Study.with_census(spark, data_dir).indicators().select(
         "zone_id",
         "location_id",
         "area_m2",
@@ -36,7 +38,7 @@ def zone_indicators(spark: SparkSession, data_dir: str, *, output_dir: str | Non
         "tree_coverage_m2",
         "urbanized_area_m2",
         "tree_share",
-        "urbanized_area_m2 / area_m2 AS built_share",
+        "built_share",
         "urbanization_year",
         "residents",
     )
@@ -71,7 +73,8 @@ def indicator_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def urbanization_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new neighbourhoods compared: residents, trees and heat per location and urbanization year."""
     return (
-        _profiles(spark, data_dir)
+        Study.with_census(spark, data_dir)
+        .indicators()
         .groupBy("location_id", "urbanization_year")
         .agg(
             F.expr("count(*) AS zone_count"),
@@ -88,15 +91,10 @@ def zone_data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study.open(spark, data_dir)
     archive, imagery = study.archive, study.imagery
     thermal = zonal_sum(study.weigh_thermal(imagery.composite()), archive.thermal_grid.pixel_area(), "thermal_m2")
-    canopy = zonal_sum(study.canopy_terms(imagery.mosaic()), "pixel_m2", "canopy_m2")
-    built = (
-        join_coverage(pixel_coverage(study.zones, archive.built_grid), imagery.built())
-        .groupBy("zone_key")
-        .agg(
-            F.expr(f"sum(if(epoch_year = {CURRENT_EPOCH}, weight * {archive.built_grid.pixel_area()}, 0D)) AS built_m2"),
-            F.expr("count(DISTINCT epoch_year) AS epochs"),
-        )
-    )
+    canopy = zonal_sum(study.weigh_canopy([-math.inf]), "pixel_m2", "canopy_m2")
+    observed_m2 = f"if({band_name(CURRENT_EPOCH)} IS NULL, 0D, weight * {archive.built_grid.pixel_area()})"
+    epochs = " + ".join(f"least(count({band_name(epoch)}), 1)" for epoch in EPOCHS)
+    built = study.weigh_built().groupBy("zone_key").agg(F.expr(f"sum({observed_m2}) built_m2"), F.expr(f"{epochs} epochs"))
     return attach(study.zones, thermal, canopy, built).selectExpr(
         "zone_id",
         "coalesce(thermal_m2, 0D) / area_m2 AS thermal_share",
@@ -104,10 +102,3 @@ def zone_data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(built_m2, 0D) / area_m2 AS built_data_share",
         "coalesce(epochs, 0) AS epochs_observed",
     )
-
-
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid zones with all four metrics; one pass over the built surface serves two of them."""
-    study = Study.with_census(spark, data_dir)
-    current = f"max(if(epoch_year = {CURRENT_EPOCH}, urbanized_area_m2, NULL)) AS urbanized_area_m2"
-    return attach(study.with_trees(study.zones), study.temperature(), first_crossing(study.built_areas(), current))

@@ -92,8 +92,7 @@ def _with_reason(pixels: DataFrame, archive: Archive, delivery: Delivery) -> Dat
         WHEN NOT {one_of("collection_name", delivery.collections)} THEN 'wrong_collection'
     END"""
     return (
-        pixels.join(archive.table("images"), "image_id", "left")
-        .join(archive.table("grids"), "grid_id", "left")
+        pixels.join(archive.with_grids(archive.table("images")), "image_id", "left")
         .selectExpr(*pixels.columns, "grid_id", f"{utc_date('acquired_at')} AS acquired_on", f"{reason} AS reason")
         .selectExpr("*", "year(acquired_on) AS acquired_year")
     )

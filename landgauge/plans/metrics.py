@@ -120,7 +120,7 @@ def _measure(study: Study, metric: Metric, parameters: Mapping) -> DataFrame:
     if metric is TEMPERATURE:
         return attach(study.zones, study.temperature(Season(parameters["year"], parameters["season"])))
     if metric is TREE_COVERAGE:
-        return study.with_trees(study.zones, parameters["min_tree_height"])
+        return study.with_trees(parameters["min_tree_height"])
     if metric is URBANIZED_AREA:
-        return attach(study.zones, study.built_area(parameters["year"]))
-    return attach(study.zones, study.urbanization_year())
+        return attach(study.zones, study.built_areas([parameters["year"]]).toDF("zone_key", metric.column))
+    return study.with_urbanization_year()

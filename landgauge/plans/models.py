@@ -55,7 +55,7 @@ def annual_temperature_cycle(spark: SparkSession, data_dir: str, *, min_months:
     years = f"(unix_micros(acquired_at) - unix_micros(TIMESTAMP '2024-01-01 00:00:00Z')) / {micros_per_year}"
     observations = (
         Imagery.open(spark, data_dir)
-        .dated_observations(f"{years} AS t", "acquired_on")
+        .dated_observations("acquired_on", t=years)
         .selectExpr("*", "cos(2D * pi() * t) AS cosine", "sin(2D * pi() * t) AS sine", f"{celsius()} AS celsius")
     )
     # Sets of months and years as bit masks. Years would share a bit only if they were 64 apart.
@@ -151,7 +151,7 @@ def temperature_downscaling(
         .groupBy("px", "py")
         .agg(F.expr("least(sum(weight), 1D) AS tree_share"))
     )
-    built = imagery.built([CURRENT_EPOCH]).selectExpr("px", "py", f"built_surface / {double(FULLY_BUILT_M2)} built_share")
+    built = imagery.built(CURRENT_EPOCH).selectExpr("px", "py", f"built_surface / {double(FULLY_BUILT_M2)} built_share")
     covered = sample(subpixels, fine, built, archive.built_grid, "left").join(trees, ["px", "py"], "left")
     siblings = f"OVER (PARTITION BY {floor_div('px', factor)}, {floor_div('py', factor)})"
     pixels = materialize(

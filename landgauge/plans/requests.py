@@ -23,7 +23,8 @@ from landgauge.metrics import (
     URBANIZATION_YEAR,
     URBANIZED_AREA,
 )
-from landgauge.operators.catalog import Box
+from landgauge.operators.built import band_name
+from landgauge.operators.catalog import with_footprints
 from landgauge.operators.checks import require_none, verify_results
 from landgauge.operators.coverage import block_coverage, join_coverage, pixel_coverage, weight_terms
 from landgauge.operators.rectangles import BOUNDS, join_rectangles
@@ -38,7 +39,7 @@ from landgauge.operators.requests import (
     slice_name,
 )
 from landgauge.operators.thermal import temporal_mean
-from landgauge.operators.zonal import attach, first_crossing, zonal_mean, zonal_sum
+from landgauge.operators.zonal import attach, first_crossing, zonal_mean, zonal_sum, zonal_sums
 from landgauge.operators.zones import inspect_zones, prepare_zones
 from landgauge.plans.imagery import Imagery
 from landgauge.sources.archive import Archive
@@ -54,7 +55,7 @@ class RequestBatch:
         self.judged = materialize(judge_locations(self.features))
         imagery = Imagery(archive)
         self.scenes, self.tiles = imagery.seasonal_scenes(SEASONS), imagery.tiles()
-        self.footprints = imagery.footprints(
+        self.footprints = with_footprints(
             self.scenes.drop("mission", "acquired_on").unionByName(self.tiles.selectExpr("*", "0 AS season_no"))
         )
 
@@ -110,16 +111,13 @@ class RequestBatch:
         return zonal_sum(terms.where("height_m >= lowest"), "pixel_m2", "tree_coverage_m2")
 
     def _built_values(self, zones: DataFrame, runnable: DataFrame) -> DataFrame:
-        """Both metrics of the built surface in one join; a zone without a ``wanted_epoch`` needs them all."""
+        """Both metrics of the built surface, from one join."""
         from_built = F.col("metric").isin(URBANIZED_AREA.name, URBANIZATION_YEAR.name)
-        asking = zones.where(from_built).selectExpr("*", "try_cast(year AS int) AS wanted_epoch")
-        built = Imagery(self.archive, Box.around(runnable.where(from_built))).built(EPOCHS)
-        key = ["zone_key", "area_m2", "wanted_epoch"]
-        weighted = join_coverage(pixel_coverage(asking, self.archive.built_grid, key), built)
-        wanted = weighted.where("wanted_epoch IS NULL OR wanted_epoch = epoch_year")
-        areas = zonal_sum(wanted, "built_surface", "urbanized_area_m2", by=[*key, "epoch_year"])
-        both = first_crossing(areas, "max(if(wanted_epoch IS NULL, NULL, urbanized_area_m2)) AS built")
-        return both.selectExpr("zone_key", "coalesce(built, double(urbanization_year))")
+        stack = Imagery(self.archive, runnable.where(from_built)).built_stack()
+        weighted = join_coverage(pixel_coverage(zones.where(from_built), self.archive.built_grid), stack)
+        in_year = " ".join(f"WHEN '{epoch}' THEN {band_name(epoch)}" for epoch in EPOCHS)
+        areas = zonal_sums(weighted, map(band_name, EPOCHS)).join(self.features, "zone_key")
+        return areas.selectExpr("zone_key", f"CASE year {in_year} ELSE double({first_crossing()}) END")
 
 
 def run_metric_requests(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from landgauge.functions.bands import CLOUD_BITS, celsius, has_flag, has_thermal
 from landgauge.functions.literals import double, lookup
 from landgauge.functions.seasons import SEASONS, Season, season_columns
 from landgauge.operators import raster
-from landgauge.operators.catalog import MISSIONS, SCENE_COLLECTIONS, on_known_grids
-from landgauge.operators.thermal import mask_clouds, temporal_mean
+from landgauge.operators.catalog import MISSIONS, SCENE_COLLECTIONS
+from landgauge.operators.thermal import all_observations, mask_clouds, temporal_mean
 from landgauge.operators.tiles import with_neighbour_totals
 from landgauge.operators.wavefront import grow_from_seeds
 from landgauge.plans.imagery import HOT_SEASON, Imagery
@@ -26,7 +26,7 @@ def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis-ready scenes: every scene on the thermal grid and in Celsius, null where clouded or unmeasured."""
     imagery = Imagery.open(spark, data_dir)
     pixels = mask_clouds(imagery.archive.table("scene_pixels").distinct())
-    return raster.align(pixels, imagery.scenes(), imagery.grids, imagery.archive.thermal_grid).selectExpr(
+    return raster.align(pixels, imagery.scenes(), imagery.archive.thermal_grid).selectExpr(
         "image_id",
         "px",
         "py",
@@ -55,7 +55,7 @@ def scene_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"{celsius(f'avg(if({is_clear()}, st_b10, NULL))')} AS clear_mean_c"),
         )
     )
-    scenes = on_known_grids(imagery.scenes(), imagery.grids).select("image_id")
+    scenes = imagery.scenes().select("image_id")
     return scenes.join(report, "image_id", "left").fillna(0, list(counts))
 
 
@@ -134,9 +134,8 @@ def fill_composite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     imagery = Imagery.open(spark, data_dir)
     scenes = imagery.seasonal_scenes(SEASONS)
-    pixels = mask_clouds(imagery.pixels("scene_pixels", scenes))
-    imaged = raster.align(pixels, scenes, imagery.grids, imagery.archive.thermal_grid, ["season_no"])
-    with_gaps = temporal_mean(imaged.select("image_id", "season_no", "px", "py", "st_b10").distinct(), ["season_no"])
+    imaged = all_observations(imagery.pixels("scene_pixels", scenes), scenes, imagery.archive.thermal_grid, ["season_no"])
+    with_gaps = temporal_mean(imaged, ["season_no"])
     filled = grow_from_seeds(with_gaps, "temperature_c", by=["season_no"])
     return filled.selectExpr(*season_columns(), "px", "py", "temperature_c", "step AS fill_round")
 
@@ -145,7 +144,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """The 5th, 50th and 95th percentile of all clear observations per mission and month, from mergeable sketches."""
     return (
         Imagery.open(spark, data_dir)
-        .dated_observations("mission", "trunc(acquired_on, 'month') AS month_start")
+        .dated_observations("mission", month_start="trunc(acquired_on, 'month')")
         .groupBy("mission", "month_start")
         .agg(
             F.expr("count(*) AS clear_count"),
@@ -167,7 +166,7 @@ def approx_observed_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return (
         Imagery.open(spark, data_dir)
-        .dated_observations("trunc(acquired_on, 'month') AS month")
+        .dated_observations(month="trunc(acquired_on, 'month')")
         .groupBy("month")
         .agg(F.expr("count(*) AS seen"), F.expr(f"hll_sketch_agg(xxhash64(px, py), {_SKETCH_BITS}) AS sketch"))
         .selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')) period_name")

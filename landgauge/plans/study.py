@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landgauge.execution import spread
+from landgauge.execution import concurrently, spread
 from landgauge.functions.bands import EPOCHS
 from landgauge.functions.seasons import Season
-from landgauge.operators.built import CURRENT_EPOCH
-from landgauge.operators.canopy import TREE_HEIGHT_M
-from landgauge.operators.catalog import Box, count_footprints
-from landgauge.operators.coverage import block_coverage, join_coverage, pixel_coverage, weight_terms
-from landgauge.operators.zonal import attach, first_crossing, zonal_mean, zonal_sum
+from landgauge.operators.built import CURRENT_EPOCH, band_name
+from landgauge.operators.canopy import TREE_HEIGHT_M, height_bitmaps
+from landgauge.operators.catalog import count_footprints, with_footprints
+from landgauge.operators.coverage import bitmap_terms, block_coverage, join_coverage, pixel_coverage
+from landgauge.operators.zonal import attach, first_crossing, zonal_mean, zonal_sum, zonal_sums
 from landgauge.operators.zones import bounding_boxes, prepare_zones, valid_zones
 from landgauge.plans.imagery import HOT_SEASON, Imagery
 from landgauge.sources.archive import Archive
@@ -23,13 +22,14 @@ from landgauge.sources.archive import Archive
 class Study:
     """Validates the zones once, and offers the per-zone values that jobs combine.
 
-    Values are keyed by ``zone_key``. The ``with_`` methods add them to rows that have this key and ``area_m2``.
+    Values are keyed by ``zone_key``; ``attach`` adds them to the zones.
     """
 
     def __init__(self, archive: Archive, zones: DataFrame):
         self.archive = archive
         self.inspected = prepare_zones(spread(zones, "zone_id"))
         self.zones = valid_zones(self.inspected)
+        self.imagery = Imagery(archive, self.zones)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Study:
@@ -45,27 +45,29 @@ class Study:
         zones = archive.table("zones").drop("props_json").join(residents, "zone_id", "left")
         return cls(archive, zones.where("residents > 0") if inhabited_only else zones)
 
-    @cached_property
-    def imagery(self) -> Imagery:
-        """The rasters, read no further than the zones reach."""
-        return Imagery(self.archive, Box.around(self.zones))
-
     def boxes(self) -> DataFrame:
         """``location_id`` and bounds of each location that has a valid zone."""
         return bounding_boxes(self.zones).drop("zone_count")
 
     def locations_without(self, images: DataFrame) -> DataFrame:
         """The boxes that meet none of the images' footprints."""
-        served = count_footprints(self.boxes(), self.imagery.footprints(images), by=["location_id"])
+        served = count_footprints(self.boxes(), with_footprints(images), by=["location_id"])
         return self.boxes().join(served, "location_id", "left_anti")
 
     def weigh_thermal(self, pixels: DataFrame, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
         """One row per pixel of a raster on the thermal grid and zone that covers it, with the ``weight``."""
         return join_coverage(pixel_coverage(self.zones, self.archive.thermal_grid, keep), pixels)
 
-    def canopy_terms(self, pixels: DataFrame) -> DataFrame:
-        """The ``weight_terms`` of a raster on the canopy grid, for ``zonal_sum``."""
-        return weight_terms(block_coverage(self.zones, self.archive.canopy_grid), pixels)
+    def weigh_built(self, epochs: Sequence[int] = EPOCHS, zones: DataFrame | None = None) -> DataFrame:
+        """The same for the built surface, with a band per epoch; for all valid zones or the given ones."""
+        coverage = pixel_coverage(self.zones if zones is None else zones, self.archive.built_grid)
+        return join_coverage(coverage, self.imagery.built_stack(epochs))
+
+    def weigh_canopy(self, thresholds: Sequence[float], by_centres: bool = False) -> DataFrame:
+        """The ``bitmap_terms`` of the canopy that reaches one of the heights, under the highest such ``threshold``."""
+        grid = self.archive.canopy_grid
+        bitmaps = height_bitmaps(self.imagery.heights(min(thresholds)), thresholds)
+        return bitmap_terms(block_coverage(self.zones, grid), bitmaps, grid, by_centres)
 
     def temperature(self, season: Season = HOT_SEASON) -> DataFrame:
         """``temperature_c`` of the zones that have one: the mean over time first, then over the zone."""
@@ -78,31 +80,32 @@ class Study:
 
     def tree_area(self, min_height: float = TREE_HEIGHT_M) -> DataFrame:
         """``tree_coverage_m2`` of the zones that have tree pixels."""
-        return zonal_sum(self.canopy_terms(self.imagery.mosaic(min_height)), "pixel_m2", "tree_coverage_m2")
+        return zonal_sum(self.weigh_canopy([min_height]), "pixel_m2", "tree_coverage_m2")
 
     def built_areas(self, epochs: Sequence[int] = EPOCHS, zones: DataFrame | None = None) -> DataFrame:
-        """``urbanized_area_m2`` and ``area_m2`` for each zone and ``epoch_year`` in which it has usable pixels."""
-        zones = self.zones if zones is None else zones
-        coverage = pixel_coverage(zones, self.archive.built_grid, ["zone_key", "area_m2"])
-        weighted = join_coverage(coverage, self.imagery.built(epochs))
-        return zonal_sum(weighted, "built_surface", "urbanized_area_m2", by=["zone_key", "area_m2", "epoch_year"])
-
-    def built_area(self, epoch: int = CURRENT_EPOCH) -> DataFrame:
-        """``urbanized_area_m2`` of the zones that have usable pixels in the epoch."""
-        return self.built_areas([epoch]).select("zone_key", "urbanized_area_m2")
-
-    def urbanization_year(self, epochs: Sequence[int] = EPOCHS, zones: DataFrame | None = None) -> DataFrame:
-        """``urbanization_year``, possibly null, of the zones that have usable pixels."""
-        return first_crossing(self.built_areas(epochs, zones))
-
-    def with_trees(self, zones: DataFrame, min_height: float = TREE_HEIGHT_M) -> DataFrame:
-        """Adds ``tree_coverage_m2`` and ``tree_share``; masked canopy counts as treeless, so neither is null."""
-        measured = attach(zones, self.tree_area(min_height)).fillna({"tree_coverage_m2": 0.0})
-        return measured.selectExpr("*", "tree_coverage_m2 / area_m2 AS tree_share")
-
-    def indicators(
-        self, season: Season = HOT_SEASON, min_height: float = TREE_HEIGHT_M, epoch: int = CURRENT_EPOCH
-    ) -> DataFrame:
-        """The valid zones with their temperature, tree area, built area and both shares."""
-        measured = attach(self.with_trees(self.zones, min_height), self.temperature(season), self.built_area(epoch))
-        return measured.selectExpr("*", "urbanized_area_m2 / area_m2 AS built_share")
+        """The built area of the zones that cover stored pixels, in a column per epoch that is named like its band."""
+        return zonal_sums(self.weigh_built(epochs, zones), map(band_name, epochs))
+
+    def with_trees(self, min_height: float = TREE_HEIGHT_M) -> DataFrame:
+        """The valid zones with ``tree_coverage_m2`` and ``tree_share``."""
+        return _with_tree_share(attach(self.zones, self.tree_area(min_height)))
+
+    def with_urbanization_year(self, epochs: Sequence[int] = EPOCHS, zones: DataFrame | None = None) -> DataFrame:
+        """All valid zones, or the given ones, with their ``urbanization_year`` over the epochs."""
+        measured = attach(self.zones if zones is None else zones, self.built_areas(epochs, zones))
+        return measured.selectExpr("*", f"{first_crossing(epochs)} AS urbanization_year")
+
+    def indicators(self) -> DataFrame:
+        """The valid zones with all four metrics at their usual parameters, ``tree_share`` and ``built_share``."""
+        values = concurrently(self.archive.spark, self.temperature, self.tree_area, self.built_areas)
+        return _with_tree_share(attach(self.zones, *values)).selectExpr(
+            "*",
+            f"{band_name(CURRENT_EPOCH)} AS urbanized_area_m2",
+            f"{band_name(CURRENT_EPOCH)} / area_m2 AS built_share",
+            f"{first_crossing()} AS urbanization_year",
+        )
+
+
+def _with_tree_share(zones: DataFrame) -> DataFrame:
+    """Masked canopy counts as treeless, so a zone without tree pixels has 0 rather than null."""
+    return zones.fillna({"tree_coverage_m2": 0.0}).selectExpr("*", "tree_coverage_m2 / area_m2 AS tree_share")

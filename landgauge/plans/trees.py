@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landgauge.functions.literals import double
 from landgauge.operators import canopy
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.components import label_patches
-from landgauge.operators.coverage import block_coverage, weigh_pixels, weight_terms
+from landgauge.operators.coverage import block_coverage, weigh_pixels
 from landgauge.operators.ordering import with_running_total
-from landgauge.operators.raster import with_cells
+from landgauge.operators.raster import max_per_pixel
 from landgauge.operators.zonal import attach, zonal_sum
 from landgauge.plans.imagery import Imagery
 from landgauge.plans.study import Study
@@ -28,7 +28,11 @@ def max_mosaic(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     """Merges all canopy tiles into one raster by the pixelwise maximum, and writes it with its grid."""
     imagery = Imagery.open(spark, data_dir)
     grid = imagery.archive.canopy_grid
-    mosaic = canopy.max_mosaic(imagery.archive.table("canopy_pixels"), imagery.tiles(), imagery.grids, grid)
+    mosaic = (
+        max_per_pixel(imagery.heights(), "height_m", by=["image_id"])
+        .groupBy("px", "py")
+        .agg(F.expr("max(height_m) AS height_m"), F.expr("count(*) AS tile_count"))
+    )
     return OutputFolder(spark, output_dir).publish("mosaic", with_grid(with_units(mosaic, height_m="m"), grid))
 
 
@@ -58,15 +62,16 @@ def tree_coverage_by_height(
     A pixel is summed once, under the highest threshold that it reaches; lower thresholds add up those sums.
     """
     study = Study.open(spark, data_dir)
-    heights = sorted(set(heights), reverse=True)
-    reached = " ".join(f"WHEN height_m >= {height:d} THEN {height:d}" for height in heights)
-    classed = study.imagery.mosaic(heights[-1]).selectExpr("*", f"CASE {reached} END AS min_tree_height")
-    key = ["zone_key", "min_tree_height"]
-    from_tallest = "PARTITION BY zone_key ORDER BY min_tree_height DESC"
+    classes = zonal_sum(study.weigh_canopy(heights), "pixel_m2", "class_m2", by=["zone_key", "threshold"])
+    from_tallest = "PARTITION BY zone_key ORDER BY threshold DESC"
     return (
-        study.zones.withColumn("min_tree_height", F.explode(F.lit(heights)))
-        .join(zonal_sum(study.canopy_terms(classed), "pixel_m2", "class_m2", by=key), key, "left")
-        .selectExpr("zone_id", "min_tree_height", f"sum(coalesce(class_m2, 0D)) OVER ({from_tallest}) tree_coverage_m2")
+        study.zones.selectExpr("*", f"explode(array({', '.join(map(double, set(heights)))})) AS threshold")
+        .join(classes, ["zone_key", "threshold"], "left")
+        .selectExpr(
+            "zone_id",
+            "int(threshold) AS min_tree_height",
+            f"sum(coalesce(class_m2, 0D)) OVER ({from_tallest}) AS tree_coverage_m2",
+        )
     )
 
 
@@ -77,7 +82,7 @@ def tree_equity(spark: SparkSession, data_dir: str, *, min_tree_height: float =
     minus for each ranked higher. That gives the sum over all pairs of residents without forming any pair.
     """
     study = Study.with_census(spark, data_dir, inhabited_only=True)
-    zones = study.with_trees(study.zones, min_tree_height).selectExpr(
+    zones = study.with_trees(min_tree_height).selectExpr(
         "location_id", "zone_key", "residents", "tree_coverage_m2 AS trees", "tree_coverage_m2 / residents AS per_head"
     )
     gini = "try_divide(sum(trees * (2 * total_before + residents - group_total)), sum(trees) * sum(residents))"
@@ -108,21 +113,11 @@ def approx_tree_heights(spark: SparkSession, data_dir: str, *, min_tree_height:
     )
 
 
-def approx_tree_coverage(
-    spark: SparkSession, data_dir: str, *, min_tree_height: float = TREE_HEIGHT_M, band: float = 12.0
-) -> DataFrame:
-    """A quick estimate of tree area that can only err for trees within ``band`` map units of a zone's outline.
+def approx_tree_coverage(spark: SparkSession, data_dir: str, *, min_tree_height: float = TREE_HEIGHT_M) -> DataFrame:
+    """A quick estimate of tree area: the pixels whose centres lie in a zone, counted 64 at a time.
 
-    Trees are summed into cells whose diagonal fits in the band, and the cells are weighted instead.
+    It can only err for the trees that a zone's outline runs through.
     """
     study = Study.open(spark, data_dir)
-    grid = study.archive.canopy_grid
-    factor = max(int(band / math.sqrt(2) / grid.cell_size), 1)
-    cells = (
-        with_cells(study.imagery.mosaic(min_tree_height), factor)
-        .groupBy(F.expr("cell_x AS px"), F.expr("cell_y AS py"))
-        .agg(F.expr("sum(pixel_m2) AS cell_m2"))
-    )
-    terms = weight_terms(block_coverage(study.zones, grid.resized(grid.cell_size * factor)), cells)
-    estimates = attach(study.zones, zonal_sum(terms, "cell_m2", "estimate"))
-    return estimates.selectExpr("zone_id", "greatest(estimate, 0D) AS tree_estimate_m2")
+    estimates = zonal_sum(study.weigh_canopy([min_tree_height], by_centres=True), "pixel_m2", "estimate")
+    return attach(study.zones, estimates).selectExpr("zone_id", "coalesce(estimate, 0D) AS tree_estimate_m2")

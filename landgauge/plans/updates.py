@@ -16,7 +16,6 @@ from landgauge.incremental.latest_metrics import LatestMetrics
 from landgauge.incremental.temperatures import TemperatureLedger
 from landgauge.operators.catalog import is_late
 from landgauge.operators.coverage import join_coverage, pixel_coverage
-from landgauge.operators.zonal import attach
 from landgauge.plans.requests import RequestBatch
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
@@ -87,8 +86,8 @@ def append_epoch(
     If there is no table yet, it is first made from the earlier epochs. The merge itself reads the new epoch
     alone, and only for the zones that have no year, since a known year stands.
     """
-    if epoch not in EPOCHS:
-        raise ParameterError(f"epoch must be one of {EPOCHS}, not {epoch!r}.")
+    if epoch not in EPOCHS[1:]:
+        raise ParameterError(f"epoch must be one of {EPOCHS[1:]}, not {epoch!r}.")
     study = Study.open(spark, data_dir)
     columns = ["zone_id", "urbanization_year"]
     years = OutputFolder(spark, output_dir).table(
@@ -96,9 +95,9 @@ def append_epoch(
     )
     if not years.commits():
         earlier = EPOCHS[: EPOCHS.index(epoch)]
-        years.replace(attach(study.zones, study.urbanization_year(earlier)).select(columns), f"before-{epoch}")
+        years.replace(study.with_urbanization_year(earlier).select(columns), f"before-{epoch}")
     waiting = study.zones.join(years.read().where("urbanization_year IS NULL"), "zone_id", "left_semi")
-    crossed = waiting.join(study.urbanization_year([epoch], waiting).dropna(), "zone_key")
+    crossed = study.with_urbanization_year([epoch], waiting).where("urbanization_year IS NOT NULL")
     years.append(crossed.select(columns), f"epoch-{epoch}")
     return years.read().selectExpr(
         "zone_id",

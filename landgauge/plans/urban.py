@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from landgauge.operators.components import label_patches
 from landgauge.operators.coverage import join_coverage, pixel_coverage
 from landgauge.operators.tiles import with_neighbour_totals
 from landgauge.operators.wavefront import grow_from_seeds
+from landgauge.operators.zonal import attach
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
 
@@ -115,17 +117,13 @@ def distance_to_urban(spark: SparkSession, data_dir: str, *, epoch: int = CURREN
 def zonal_sum_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's built area in each epoch, as a share of the zone and as a multiple of the epoch before."""
     study = Study.open(spark, data_dir)
-    earlier = "lag(urbanized_area_m2) OVER (PARTITION BY zone_key ORDER BY epoch_year)"
-    return (
-        study.zones.withColumn("epoch_year", F.explode(F.lit(list(EPOCHS))))
-        .join(study.built_areas().drop("area_m2"), ["zone_key", "epoch_year"], "left")
-        .selectExpr(
-            "zone_id",
-            "epoch_year",
-            "urbanized_area_m2",
-            "urbanized_area_m2 / area_m2 AS built_share",
-            f"try_divide(urbanized_area_m2, {earlier}) AS growth_factor",
-        )
+    steps = attach(study.zones, study.built_areas()).selectExpr("zone_id", "area_m2", _each_step(EPOCHS))
+    return steps.selectExpr(
+        "zone_id",
+        "epoch_year",
+        "later AS urbanized_area_m2",
+        "later / area_m2 AS built_share",
+        "try_divide(later, earlier) AS growth_factor",
     )
 
 
@@ -134,7 +132,7 @@ def population_grid(spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_
     study = Study.with_census(spark, data_dir, inhabited_only=True)
     coverage = pixel_coverage(study.zones, study.archive.built_grid, ["zone_key", "residents"])
     parts = materialize(
-        join_coverage(coverage, study.imagery.built([epoch]), how="left").selectExpr(
+        join_coverage(coverage, study.imagery.built(epoch), how="left").selectExpr(
             *coverage.columns, "weight * coalesce(built_surface, 0D) AS built"
         )
     )
@@ -153,8 +151,11 @@ def _built_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _epoch_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pixel and ``epoch_year`` but the first, its surface then, ``later``, and one epoch ``earlier``."""
-    steps = (f"{epoch}, {band_name(before)}, {band_name(epoch)}" for before, epoch in pairwise(EPOCHS))
-    return stack_epochs(spark, data_dir).selectExpr(
-        "px", "py", f"stack({len(EPOCHS) - 1}, {', '.join(steps)}) AS (epoch_year, earlier, later)"
-    )
+    return stack_epochs(spark, data_dir).selectExpr("px", "py", _each_step(EPOCHS[1:]))
+
+
+def _each_step(epochs: Sequence[int]) -> str:
+    """Turns a column per epoch into rows: ``epoch_year``, the value then, ``later``, and one epoch ``earlier``."""
+    before = {epoch: band_name(previous) for previous, epoch in pairwise(EPOCHS)}
+    steps = ", ".join(f"{epoch}, {before.get(epoch, 'double(NULL)')}, {band_name(epoch)}" for epoch in epochs)
+    return f"stack({len(epochs)}, {steps}) AS (epoch_year, earlier, later)"

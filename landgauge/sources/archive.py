@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landgauge.errors import DataQualityError
 from landgauge.functions.crs import KNOWN_CRS
 from landgauge.functions.grid import Grid
-from landgauge.functions.literals import one_of
+from landgauge.functions.literals import literal, one_of
 from landgauge.sources.schemas import SCHEMAS
 
 # The grids on which temperature (30 m), canopy (1 m) and built surface (100 m) are analysed.
@@ -17,6 +17,8 @@ THERMAL_GRID = "ea30"
 CANOPY_GRID = "wm1"
 BUILT_GRID = "ea100"
 
+MAX_CONSTANT_GRIDS = 256
+
 
 class Archive:
     """A folder that holds each input table as a Parquet file or folder named ``<table>.parquet``."""
@@ -24,7 +26,6 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._grids: dict[str, Grid] = {}
 
     def table(self, name: str) -> DataFrame:
         """A whole table, with its declared schema."""
@@ -38,15 +39,32 @@ class Archive:
         # The file source insists on a folder unless the path is a pattern; this one matches a file too.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 
+    def with_grids(self, images: DataFrame) -> DataFrame:
+        """Adds the ``crs``, ``x0``, ``y0`` and ``cell_size`` of each image's grid, null if it isn't defined.
+
+        The few grids are looked up as constants. After a join, Catalyst would lose track of how small the
+        catalog is and shuffle the pixels to meet it.
+        """
+        if not 0 < len(self._grids) <= MAX_CONSTANT_GRIDS:
+            return images.join(self._supported_grids(), "grid_id", "left")
+        entries = ", ".join(
+            f"{literal(grid.grid_id)}, struct({', '.join(map(literal, (grid.crs, grid.x0, grid.y0, grid.cell_size)))})"
+            for grid in self._grids.values()
+        )
+        return images.selectExpr("*", f"inline(array(try_element_at(map({entries}), grid_id))) AS (crs, x0, y0, cell_size)")
+
+    def catalogued(self, images: DataFrame | None = None) -> DataFrame:
+        """The images, by default all, that can be placed on the ground, with the columns of their grids."""
+        return self.with_grids(self.table("images") if images is None else images).where("crs IS NOT NULL")
+
     def grid(self, grid_id: str) -> Grid:
-        """One row of ``grids``. The first lookup also fetches the three analysis grids."""
-        if grid_id not in self._grids:
-            wanted = one_of("grid_id", {grid_id, THERMAL_GRID, CANOPY_GRID, BUILT_GRID})
-            rows = self.table("grids").where(f"{wanted} AND {one_of('crs', KNOWN_CRS)}").collect()
-            self._grids.update({row.grid_id: Grid(**row.asDict()) for row in rows})
-        if grid_id not in self._grids:
+        """One row of ``grids``."""
+        if grid_id in self._grids:
+            return self._grids[grid_id]
+        row = self._supported_grids().where(one_of("grid_id", [grid_id])).first()
+        if row is None:
             raise DataQualityError(f"The grids table has no grid {grid_id!r} in a supported CRS.")
-        return self._grids[grid_id]
+        return Grid(**row.asDict())
 
     @cached_property
     def thermal_grid(self) -> Grid:
@@ -62,3 +80,11 @@ class Archive:
     def built_grid(self) -> Grid:
         """The grid on which built surface is delivered."""
         return self.grid(BUILT_GRID)
+
+    @cached_property
+    def _grids(self) -> dict[str, Grid]:
+        rows = self._supported_grids().limit(MAX_CONSTANT_GRIDS + 1).collect()
+        return {row.grid_id: Grid(**row.asDict()) for row in rows}
+
+    def _supported_grids(self) -> DataFrame:
+        return self.table("grids").where(one_of("crs", KNOWN_CRS))

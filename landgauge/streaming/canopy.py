@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landgauge.execution import materialize
 from landgauge.incremental.canopy import CanopyLedger
-from landgauge.operators.canopy import TREE_HEIGHT_M, max_mosaic
+from landgauge.operators.canopy import TREE_HEIGHT_M, aligned_heights, max_mosaic
 from landgauge.operators.coverage import block_coverage
 from landgauge.operators.zonal import attach
-from landgauge.plans.imagery import Imagery
 from landgauge.plans.study import Study
 from landgauge.sources.store import OutputFolder
 from landgauge.streaming.runner import run_stream
@@ -26,11 +25,11 @@ def stream_tree_coverage(
 ) -> DataFrame:
     """Keeps the canopy mosaic, and each zone's tree area and tallest pixel, current as overlapping tiles arrive."""
     study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
-    imagery, grid = Imagery(study.archive), study.archive.canopy_grid
+    grid = study.archive.canopy_grid
     ledger = CanopyLedger(output, materialize(block_coverage(study.zones, grid, ["zone_id"])), grid, min_tree_height)
 
     def merge(pixels: DataFrame) -> None:
-        ledger.merge(max_mosaic(pixels, imagery.tiles(), imagery.grids, grid))
+        ledger.merge(max_mosaic(aligned_heights(pixels, study.imagery.tiles(), grid)))
 
     run_stream(study.archive.stream("canopy_pixels", files_per_batch), output, merge, poll_seconds)
     return attach(study.zones.select("zone_id"), ledger.trees.read(), key="zone_id").fillna({"tree_coverage_m2": 0.0})

@@ -35,7 +35,7 @@ def stream_seasonal_temperature(
     scenes = imagery.seasonal_scenes(SEASONS)
 
     def merge(pixels: DataFrame) -> None:
-        ledger.merge(clear_observations(pixels, scenes, imagery.grids, imagery.archive.thermal_grid, [ledger.period]))
+        ledger.merge(clear_observations(pixels, scenes, imagery.archive.thermal_grid, [ledger.period]))
         ledger.compact()
 
     run_stream(imagery.archive.stream("scene_pixels", files_per_batch), output, merge, poll_seconds)
@@ -61,7 +61,7 @@ def stream_heat_spells(
     scenes = imagery.scenes([MAIN_MISSION]).where("acquired_at IS NOT NULL")
 
     def merge(pixels: DataFrame) -> None:
-        ledger.merge(clear_observations(pixels, scenes, imagery.grids, imagery.archive.thermal_grid, [ledger.period]))
+        ledger.merge(clear_observations(pixels, scenes, imagery.archive.thermal_grid, [ledger.period]))
         spells.catch_up()
         ledger.compact()
 
@@ -82,7 +82,7 @@ def stream_scene_arrivals(
     The state is one row per mission and cycle, 46 a year, so no window ever has to be closed.
     """
     archive, output = Archive(spark, data_dir), OutputFolder(spark, output_dir)
-    arriving = catalog.on_known_grids(catalog.scenes(archive.stream("images", files_per_batch)), archive.table("grids"))
+    arriving = catalog.scenes(archive.catalogued(archive.stream("images", files_per_batch)))
     cycles = (
         arriving.groupBy("collection_name", F.window("acquired_at", f"{REVISIT_DAYS} days"))
         .agg(
