@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from landgauge.errors import ParameterError
 from landgauge.functions.literals import floor_div, literal
 
 # In calendar order: a winter starts in the December before the year that names it.
@@ -24,6 +25,19 @@ class Season:
     year: int
     name: str
 
+    def __post_init__(self):
+        if self.name not in SEASON_NAMES:
+            raise ParameterError(f"A season must be one of {SEASON_NAMES}, not {self.name!r}.")
+
+    def __str__(self) -> str:
+        return self.label
+
+    @classmethod
+    def from_label(cls, label: str) -> Season:
+        """The season written like ``2024-winter``."""
+        year, _, name = label.partition("-")
+        return cls(int(year), name)
+
     @property
     def number(self) -> int:
         """One integer for year and name, consecutive in time; tables carry it as ``season_no``."""

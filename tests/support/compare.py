@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from landgauge.crosscheck import crosscheck_sql
 from landgauge.sources.schemas import SCHEMAS
+from landgauge.sources.store import OutputFolder
 
 
 def sql_result(name: str, data_dir: str) -> pa.Table:
@@ -43,3 +44,22 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> int:
             assert actual[name].is_null().equals(expected[name].is_null()), f"{name}: nulls differ"
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-7, 1e-7, err_msg=name)
     return len(actual)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the given columns of them, as sorted tuples with nulls first."""
+    rows = map(tuple, (result.select(*columns) if columns else result).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def keyed(result: DataFrame, key: str | list[str], value: str) -> dict:
+    """One column by another, or by a tuple of others. Keys must be unique."""
+    rows = result.collect()
+    found = {row[key] if isinstance(key, str) else tuple(row[part] for part in key): row[value] for row in rows}
+    assert len(found) == len(rows), f"{key} isn't unique"
+    return found
+
+
+def stored(spark, output_dir: str, name: str) -> DataFrame:
+    """A table that a job has written, read without knowing its schema."""
+    return OutputFolder(spark, output_dir).table(name).read()
