@@ -177,9 +177,8 @@ def zones_from_geojson(spark: SparkSession, data_dir: str, *, output_dir: str |
     documents = Archive(spark, data_dir).table("metric_requests").select("request_id", "request_json")
     output = OutputFolder(spark, output_dir)
     refused = output.publish("refused_documents", documents.distinct().join(faulty, "request_id"))
-    zones = features.join(refused, "request_id", "left_anti").select(
-        "request_id", "zone_ord", "zone_id", "crs", "polygons", "props_json", "property_count"
-    )
+    accepted = features.where("zone_ord IS NOT NULL").join(refused, "request_id", "left_anti")
+    zones = accepted.select("request_id", "zone_ord", "zone_id", "crs", "polygons", "props_json", "property_count")
     return output.publish("zones", zones)
 
 

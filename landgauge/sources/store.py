@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from landgauge.sources.folders import exists, list_names, scratch_folder
 
+MAX_LIVE_COMMITS = 32
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)\.(full|delta)\.(.+)")
 _MAX_LISTED_PARTITIONS = 10_000
 
@@ -95,10 +96,10 @@ class StoredTable:
         """Adds the rows, which upserts them if the table has keys, and returns them as stored."""
         return self._write(rows, "delta", label)
 
-    def compact(self, max_commits: int = 32) -> None:
+    def compact(self) -> None:
         """Folds the commits into one once there are so many that reading them costs more."""
         commits = self.commits()
-        if len(commits) > max_commits:
+        if len(commits) > MAX_LIVE_COMMITS:
             self.replace(self.read(commits).hint("rebalance", *self.partition_by), "compaction")
 
     def _attempts(self) -> list[Commit]:
