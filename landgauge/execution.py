@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -58,5 +59,5 @@ def broadcast_if_small(df: DataFrame, row_count: int | None = None) -> DataFrame
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submits independent Spark actions side by side and returns their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

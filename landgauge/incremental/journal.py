@@ -8,22 +8,18 @@ from pyspark.sql import DataFrame
 
 from landgauge.sources.store import Commit, StoredTable
 
+_LABEL = "after-"
+
 
 def follow(facts: StoredTable, totals: StoredTable, revise: Callable[[Commit, Sequence[Commit]], DataFrame]) -> None:
     """Applies each commit of ``facts`` to ``totals`` exactly once, in order.
 
     ``revise`` gets a commit and those before it, and returns the rows to upsert. These are labelled with the
     commit's number, which is how a later call knows where to go on after a stop between the two writes.
+    A full commit only restates earlier ones, so the facts may be compacted whenever the totals have caught up.
     """
+    applied = max((int(commit.label.removeprefix(_LABEL)) for commit in totals.commits()), default=0)
     commits = facts.commits()
-    pending = []
-    for position, commit in reversed(list(enumerate(commits))):
-        if commit.full or totals.find(_label(commit)):
-            break
-        pending.append(position)
-    for position in reversed(pending):
-        totals.append(revise(commits[position], commits[:position]), _label(commits[position]))
-
-
-def _label(commit: Commit) -> str:
-    return f"after-{commit.number}"
+    for position, commit in enumerate(commits):
+        if commit.number > applied and not commit.full:
+            totals.append(revise(commit, commits[:position]), f"{_LABEL}{commit.number}")

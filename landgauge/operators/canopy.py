@@ -29,7 +29,7 @@ def aligned_heights(pixels: DataFrame, tiles: DataFrame, grid: Grid, min_height:
 
 def max_mosaic(heights: DataFrame) -> DataFrame:
     """The greatest ``height_m`` per pixel."""
-    return max_per_pixel(heights, "height_m")
+    return max_per_pixel(heights, ["height_m"])
 
 
 def height_bitmaps(heights: DataFrame, thresholds: Sequence[float]) -> DataFrame:

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError
-from landgauge.functions.literals import double, lookup, one_of
+from landgauge.functions.literals import lookup, one_of
 from landgauge.functions.seasons import Season, during, season_of, utc_date
 from landgauge.operators.rectangles import BOUNDS, join_rectangles
-from landgauge.operators.zones import bounding_boxes, envelope_in_degrees
+from landgauge.operators.zones import envelope_in_degrees
 
 SCENE_COLLECTIONS = {8: "thermal_8", 9: "thermal_9"}
 TILE_COLLECTION = "canopy"
@@ -28,21 +27,6 @@ MICROS_PER_HOUR = 3600 * 10**6
 DELAY_MICROS = "(unix_micros(ingested_at) - unix_micros(acquired_at))"
 
 
-class Box(NamedTuple):
-    """A rectangle in degrees."""
-
-    west: float
-    south: float
-    east: float
-    north: float
-
-    @classmethod
-    def around(cls, rectangles: DataFrame) -> Box | None:
-        """The box around all rows; None if there are no rows."""
-        extent = bounding_boxes(rectangles, by=()).first()
-        return cls(*(extent[side] for side in BOUNDS)) if extent.zone_count else None
-
-
 def scenes(images: DataFrame, missions: Iterable[int] = MISSIONS) -> DataFrame:
     """The thermal images of the missions, with ``mission``, the UTC date ``acquired_on`` and its ``season_no``."""
     if not set(missions) <= set(MISSIONS):
@@ -82,10 +66,13 @@ def with_footprints(images: DataFrame) -> DataFrame:
     return images.selectExpr("*", bounds)
 
 
-def meeting_box(footprints: DataFrame, box: Box) -> DataFrame:
-    """The footprints that overlap or touch one box."""
-    west, south, east, north = map(double, box)
-    return footprints.where(f"west <= {east} AND east >= {west} AND south <= {north} AND north >= {south}")
+def meeting_any(images: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The images whose footprint meets a box. Columns that both have, such as a season, must agree."""
+    on = [name for name in boxes.columns if name in images.columns]
+    place = [*BOUNDS, *on]
+    footprints = with_footprints(images)
+    met = join_rectangles(footprints.select(place).distinct(), boxes.select(place).distinct(), on)
+    return footprints.join(met.select(place).distinct(), place, "left_semi").select(images.columns)
 
 
 def count_footprints(boxes: DataFrame, footprints: DataFrame, by: Sequence[str], on: Sequence[str] = ()) -> DataFrame:

@@ -96,8 +96,10 @@ def weight_terms(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
     Single rows may be negative. That is all a weighted sum needs, and it saves grouping by pixel.
     """
     crossings = _sides_over_columns(blocks, pixels.selectExpr("*", f"{floor_div('py', BLOCK_SIZE)} AS cy"))
-    return crossings.selectExpr("*", f"double(py & {BLOCK_SIZE - 1}) AS row").selectExpr(
-        *_zone_columns(blocks), *pixels.columns, f"width * {_SHARE_SOUTH} AS weight"
+    return (
+        crossings.selectExpr("*", f"double(py & {BLOCK_SIZE - 1}) AS row")
+        .where("high < row + 1D")
+        .selectExpr(*_zone_columns(blocks), *pixels.columns, f"width * {_SHARE_SOUTH} AS weight")
     )
 
 

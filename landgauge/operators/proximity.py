@@ -12,17 +12,32 @@ from landgauge.execution import broadcast_if_small, concurrently, materialize, s
 from landgauge.functions.literals import double
 from landgauge.functions.sphere import EARTH_RADIUS_M, arc_of_chord, cartesian, chord_between, chord_of_arc
 
+_CELLS_PER_RADIUS = 3
+
 # More sources than this in one cube, whose side is a twentieth of the search radius, are a crowd.
 CROWD_SIZE = 64
 _CUBES_PER_RADIUS = 20
 
-# Nearest-neighbour cubes start as large as the globe and shrink eightfold per level, down to 6 cm.
+# Nearest-neighbour cubes start as large as the globe and shrink eightfold per level, down to 6 cm if need be,
+# until none holds more than a few sites.
+_SITES_PER_LEAF = 32
 _CUBE_SIDES_M = tuple(2.0**power for power in range(23, -5, -3))
 
 # Bounds on distances are widened by this many metres, far more than they can be off by rounding.
 _SLACK_M = double(1e-6)
 
 
+def pairs_within(circles: DataFrame, points: DataFrame, max_radius_m: float) -> DataFrame:
+    """The other columns of each circle and point at most its ``radius_m`` away, with their ``distance_m``.
+
+    Meant for points of bounded density, such as pixels; otherwise see ``totals_within``. Circles are read twice.
+    """
+    near = _nearby_pairs(points.selectExpr("*", *cartesian("point_")), circles.selectExpr("*", *cartesian()), max_radius_m)
+    gap = chord_between("point_", "")
+    others = [name for name in (*circles.columns, *points.columns) if name not in ("lon", "lat")]
+    return near.where(f"{gap} <= reach").selectExpr(*others, f"{arc_of_chord(gap)} AS distance_m")
+
+
 def totals_within(
     targets: DataFrame, sources: DataFrame, amounts: Sequence[str], max_radius_m: float, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
@@ -30,7 +45,6 @@ def totals_within(
 
     ``radius_m`` is a column of one of the two sides and at most ``max_radius_m``. The result is grouped by
     all other columns of both sides, except for the coordinates; targets that reach nothing give no row.
-    Targets are read twice.
 
     Rows meet in the cells of a lattice. A crowd of sources takes part as a single ball, and its members are
     looked at only for the targets whose circle cuts through that ball, so a dense centre with many targets
@@ -60,7 +74,8 @@ def totals_within(
     if has_crowds:
         balls = materialize(balls.join(crowds, cube, "left_anti").unionByName(crowds))
 
-    near = _nearby_pairs(targets.selectExpr("*", *cartesian("target_")), balls, max_radius_m / 3, margin_m=cube_m)
+    evenly = spread(targets, *targets.columns).selectExpr("*", *cartesian("target_"))
+    near = _nearby_pairs(evenly, balls, max_radius_m, margin_m=cube_m)
     gap = chord_between("target_", "")
     inside = f"{gap} + ball_m <= reach"
     reached = near.where(inside).select(*group, *amounts)
@@ -71,7 +86,7 @@ def totals_within(
     return reached.groupBy(*group).agg(*sums)
 
 
-def nearest_sites(points: DataFrame, sites: DataFrame, site_id: str, by: str, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def nearest_sites(points: DataFrame, sites: DataFrame, site_id: str, by: str) -> DataFrame:
     """For each point and each kind of site, named ``by``: the nearest site, however far, and its ``distance_m``.
 
     Ties go to the lowest ``site_id``. Both sides are summarised in nested cubes. From the whole globe
@@ -86,7 +101,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, site_id: str, by: str, cr
         lambda: materialize(points.selectExpr(*keep, *cartesian())),
         lambda: materialize(distinct_sites.selectExpr(by, site_id, *cartesian())),
     )
-    crowded = _cubes(located_sites, len(_CUBE_SIDES_M) - 1, [by]).where(f"members > {crowd_size // 8}")
+    crowded = _cubes(located_sites, len(_CUBE_SIDES_M) - 1, [by]).where(f"members > {_SITES_PER_LEAF}")
     depth = crowded.selectExpr("coalesce(max(level), 0) + 1").first()[0]
     point_cubes, site_cubes = concurrently(
         spark,
@@ -122,12 +137,12 @@ def _enclosing_ball() -> list:
     return [*map(F.expr, centre), F.expr(f"sqrt({diagonal}) / 2D + {_SLACK_M} AS ball_m")]
 
 
-def _nearby_pairs(targets: DataFrame, sources: DataFrame, cell_m: float, margin_m: float) -> DataFrame:
+def _nearby_pairs(targets: DataFrame, sources: DataFrame, max_radius_m: float, margin_m: float = 0.01) -> DataFrame:
     """At least all pairs within ``radius_m`` plus the margin, once each, with the radius as the chord ``reach``.
 
     The lattice has rows of equal height, each cut into as many cells as fit around the globe there.
     """
-    height = double(math.degrees(cell_m / EARTH_RADIUS_M))
+    height = double(math.degrees(max_radius_m / _CELLS_PER_RADIUS / EARTH_RADIUS_M))
     cells_in_row = f"greatest(floor(360D * cos(radians((cell_row + 0.5D) * {height})) / {height}), 1) AS row_cells"
 
     def column(lon: str) -> str:
@@ -154,8 +169,7 @@ def _nearby_pairs(targets: DataFrame, sources: DataFrame, cell_m: float, margin_
             .selectExpr(*keep, "reach", "cell_row", "pmod(unwrapped, row_cells) AS cell_column")
         )
 
-    evenly = spread(targets, *targets.columns)
-    return in_cells(evenly).join(broadcast_if_small(in_cells(sources)), ["cell_row", "cell_column"])
+    return in_cells(targets).join(broadcast_if_small(in_cells(sources)), ["cell_row", "cell_column"])
 
 
 def _cube_id(level: int) -> str:

@@ -64,20 +64,21 @@ def align(pixels: DataFrame, images: DataFrame, target: Grid, keep: Sequence[str
     )
 
 
-def max_per_pixel(pixels: DataFrame, band: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per pixel and value of the ``by`` columns, with the greatest value of the band that isn't null.
+def max_per_pixel(pixels: DataFrame, bands: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per pixel and value of the ``by`` columns, with each band's greatest value. Also merges copies.
 
     Few rows share a pixel, so a plain aggregation would shuffle nearly all of them. Here a row of the shuffle
     holds a run of eight neighbouring pixels, which share its key.
     """
-    slots = [f"slot_{slot}" for slot in range(_RUN)]
-    maxima = (f"max(if(px & {_RUN - 1} = {slot}, {band}, NULL)) AS {name}" for slot, name in enumerate(slots))
+    slot = f"int(px & {_RUN - 1})"
+    maxima = (f"max(if({slot} = {i}, {band}, NULL)) AS {band}_{i}" for i in range(_RUN) for band in bands)
+    unpacked = (f"CASE slot {' '.join(f'WHEN {i} THEN {band}_{i}' for i in range(_RUN))} END AS {band}" for band in bands)
     return (
         pixels.groupBy(*by, F.expr(f"{floor_div('px', _RUN)} AS run"), "py")
-        .agg(*map(F.expr, maxima))
-        .selectExpr(*by, "run", "py", f"posexplode(array({', '.join(slots)})) AS (slot, {band})")
-        .where(f"{band} IS NOT NULL")
-        .selectExpr(*by, f"run * {_RUN} + slot AS px", "py", band)
+        .agg(F.expr(f"bit_or(shiftleft(1, {slot})) AS filled"), *map(F.expr, maxima))
+        .selectExpr("*", f"explode(sequence(0, {_RUN - 1})) AS slot")
+        .where("shiftright(filled, slot) & 1 = 1")
+        .selectExpr(*by, f"run * {_RUN} + slot AS px", "py", *unpacked)
     )
 
 

@@ -10,11 +10,14 @@ Rectangles are read twice, first to learn which lattices are in use, so they sho
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.execution import broadcast_if_small
+from landgauge.functions.crs import LON_LAT
+from landgauge.functions.grid import Grid
 from landgauge.functions.literals import double, is_finite
 
 BOUNDS = ("west", "south", "east", "north")
@@ -23,6 +26,29 @@ _SPAN = 16
 _CELL = ("cell", "cell_x", "cell_y")
 
 
+class Box(NamedTuple):
+    """One rectangle in degrees."""
+
+    west: float
+    south: float
+    east: float
+    north: float
+
+    @classmethod
+    def around(cls, rectangles: DataFrame) -> Box | None:
+        """The box around all rows; None if there are no rows."""
+        bounds = rectangles.selectExpr("min(west)", "min(south)", "max(east)", "max(north)").first()
+        return None if None in list(bounds) else cls(*bounds)
+
+    def holds(self, grid: Grid, px: str = "px", py: str = "py") -> str:
+        """Whether a pixel overlaps or touches the box, as constant ranges that reach a Parquet scan."""
+        west, south, east, north = map(double, self)
+        return (
+            f"({px} >= floor({grid.u(west, LON_LAT)}) AND {px} <= floor({grid.u(east, LON_LAT)}) AND "
+            f"{py} >= floor({grid.v(north, LON_LAT)}) AND {py} <= floor({grid.v(south, LON_LAT)}))"
+        )
+
+
 def join_rectangles(left: DataFrame, right: DataFrame, on: Sequence[str] = (), apart: str | None = None) -> DataFrame:
     """Every pair of rows whose rectangles, in degrees, overlap or touch and whose ``on`` columns agree.
 

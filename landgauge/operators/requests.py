@@ -21,6 +21,9 @@ HEADER = ("requester", "submitted_at", "metric", *_PARAMETERS, "parameter_verdic
 # The images that a request needs are those that agree with it in these columns. Tiles have season 0.
 IMAGERY_KEY = ("collection_name", "season_no")
 
+IS_VALID = "parameter_verdict = 'ok' AND location_verdict = 'ok' AND feature_count > 0"
+_NEEDS_IMAGERY = f"{IS_VALID} AND {one_of('metric', [TEMPERATURE.name, TREE_COVERAGE.name])}"
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request with its ``HEADER`` and its parsed GeoJSON ``collection``.
@@ -116,12 +119,6 @@ def slice_name() -> str:
     return f"coalesce(nullif(concat_ws('-', {', '.join(_PARAMETERS)}), ''), 'all')"
 
 
-_NEEDS_IMAGERY = (
-    "parameter_verdict = 'ok' AND location_verdict = 'ok' AND feature_count > 0 "
-    f"AND {one_of('metric', [TEMPERATURE.name, TREE_COVERAGE.name])}"
-)
-
-
 def _value(parameter: Parameter) -> str:
     """The parameter as text; null if it is absent or of the wrong JSON type."""
     value = f"given['{parameter.name}']"

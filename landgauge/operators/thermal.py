@@ -12,6 +12,11 @@ from landgauge.functions.grid import Grid
 from landgauge.operators.raster import align, max_per_pixel
 
 
+def distinct_scene_pixels(pixels: DataFrame) -> DataFrame:
+    """The stored pixels, on their own grids, with repeated rows once."""
+    return max_per_pixel(pixels, ["st_b10", "qa_pixel"], by=["image_id"])
+
+
 def mask_clouds(pixels: DataFrame) -> DataFrame:
     """Sets ``st_b10`` to null wherever it is no measurement of the ground, and keeps the rows."""
     return pixels.withColumn("st_b10", F.expr(f"if({is_clear()}, st_b10, NULL)"))
@@ -23,13 +28,12 @@ def clear_observations(pixels: DataFrame, scenes: DataFrame, grid: Grid, keep: S
     The band stays the integer ``st_b10``: it is narrower to shuffle than degrees and adds up exactly, so
     composites don't depend on the order of rows.
     """
-    return max_per_pixel(align(pixels.where(is_clear()), scenes, grid, keep), "st_b10", by=["image_id", *keep])
+    return max_per_pixel(align(pixels.where(is_clear()), scenes, grid, keep), ["st_b10"], by=["image_id", *keep])
 
 
 def all_observations(pixels: DataFrame, scenes: DataFrame, grid: Grid, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``clear_observations``, but a pixel that is stored and not clear keeps its row, with a null band."""
-    aligned = align(mask_clouds(pixels).fillna({"st_b10": 0}), scenes, grid, keep)
-    return max_per_pixel(aligned, "st_b10", by=["image_id", *keep]).withColumn("st_b10", F.expr("nullif(st_b10, 0)"))
+    return max_per_pixel(align(mask_clouds(pixels), scenes, grid, keep), ["st_b10"], by=["image_id", *keep])
 
 
 def temporal_mean(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -12,8 +12,8 @@ from landgauge.functions import geometry
 from landgauge.functions.crs import EQUAL_AREA, LON_LAT, convert_x, convert_y
 from landgauge.functions.literals import once
 
-# A hole that cancels its shell leaves rounding noise, which is below this share of the envelope's area.
-_AREA_NOISE = "1e-13D"
+# A hole that cancels its shell leaves rounding noise, which stays below 1e-13 of the envelope's area.
+_NOISE_M2_PER_SQUARE_DEGREE = "1e-3D"
 
 
 def inspect_zones(zones: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def inspect_zones(zones: DataFrame) -> DataFrame:
     ``east`` and ``north``. Malformed polygons become null, so that no later formula can trip over them, in
     whatever order Catalyst evaluates it and the filter for valid zones.
     """
-    outline, flat = geometry.vertices("polygons"), geometry.vertices("flat")
-    envelope_area = f"(array_max({flat}.x) - array_min({flat}.x)) * (array_max({flat}.y) - array_min({flat}.y))"
+    outline = geometry.vertices("polygons")
+    has_area = f"area_m2 > {_NOISE_M2_PER_SQUARE_DEGREE} * (east - west) * (north - south)"
     return (
         zones.selectExpr("*", f"{geometry.structural_fault('polygons', 'crs')} AS fault")
         .withColumn("polygons", F.expr("if(fault IS NULL, polygons, NULL)"))
@@ -33,13 +33,8 @@ def inspect_zones(zones: DataFrame) -> DataFrame:
             f"{once(geometry.reproject('polygons', 'crs', EQUAL_AREA))} AS flat",
             *(f"array_{end}({outline}.{axis}) AS {axis}{end}" for axis in "xy" for end in ("min", "max")),
         )
-        .selectExpr("*", f"{geometry.area('flat')} AS area_m2")
-        .selectExpr(
-            *zones.columns,
-            f"coalesce(fault, if(area_m2 > {_AREA_NOISE} * {envelope_area}, NULL, 'zero_area')) AS reason",
-            "area_m2",
-            *envelope_in_degrees(),
-        )
+        .selectExpr(*zones.columns, "fault", f"{geometry.area('flat')} AS area_m2", *envelope_in_degrees())
+        .selectExpr("* EXCEPT (fault)", f"coalesce(fault, if({has_area}, NULL, 'zero_area')) AS reason")
     )
 
 

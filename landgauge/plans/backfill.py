@@ -107,7 +107,7 @@ def _slice_rows(study: Study, metric: str, names: list[str]) -> DataFrame:
     if images is not None:
         key = ["location_id", "slice_name"]
         footprints = with_footprints(images).selectExpr("*", f"{slice_name} AS slice_name")
-        rows, served = rows.join(count_footprints(study.boxes(), footprints, key), key, "left"), "image_count > 0"
+        rows, served = rows.join(count_footprints(study.boxes, footprints, key), key, "left"), "image_count > 0"
     return rows.selectExpr(
         "zone_id", "slice_name", f"if({served}, 'ok', 'no_imagery') AS status", f"if({served}, value, NULL) metric_value"
     )

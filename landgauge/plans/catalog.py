@@ -33,14 +33,14 @@ def select_scenes(
     """Per location, the scenes of a mission from ``start`` up to but excluding ``end`` that meet its box."""
     imagery = Imagery.open(spark, data_dir)
     footprints = with_footprints(acquired_between(imagery.scenes([mission]), start, end))
-    pairs = join_rectangles(Study.open(spark, data_dir).boxes(), footprints)
+    pairs = join_rectangles(Study.open(spark, data_dir).boxes, footprints)
     return pairs.select("location_id", "image_id", "grid_id", "acquired_on")
 
 
 def count_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imagery calendar: per location, mission and supported season, its dates and number of scenes."""
     imagery = Imagery.open(spark, data_dir)
-    boxes = Study.open(spark, data_dir).boxes()
+    boxes = Study.open(spark, data_dir).boxes
     key = ["location_id", "collection_name", "season_no"]
     counts = count_footprints(boxes, with_footprints(imagery.seasonal_scenes(SEASONS, MISSIONS)), by=key)
     slots = (f"struct({literal(name)}, {season.number})" for name in SCENE_COLLECTIONS.values() for season in SEASONS)
@@ -58,7 +58,7 @@ def count_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, the first canopy tile in the catalog that meets its box, whose grid suits a local mosaic."""
     imagery = Imagery.open(spark, data_dir)
-    boxes = Study.open(spark, data_dir).boxes()
+    boxes = Study.open(spark, data_dir).boxes
     tiles = (
         join_rectangles(boxes, with_footprints(imagery.tiles()))
         .groupBy("location_id")

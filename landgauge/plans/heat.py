@@ -14,7 +14,7 @@ from landgauge.functions.sphere import is_located
 from landgauge.operators.adjacency import neighbour_totals, with_regions
 from landgauge.operators.built import CURRENT_EPOCH
 from landgauge.operators.ordering import with_running_total
-from landgauge.operators.proximity import totals_within
+from landgauge.operators.proximity import pairs_within
 from landgauge.operators.raster import clip_to_boxes, sample
 from landgauge.operators.zonal import attach, weighted_mean
 from landgauge.plans.imagery import HOT_SEASON, Imagery
@@ -87,7 +87,7 @@ def urban_heat_island(
     grid, imagery = study.archive.thermal_grid, study.imagery
     classed = sample(imagery.composite(season), grid, imagery.built(epoch), study.archive.built_grid)
     contrast = (
-        clip_to_boxes(classed.selectExpr("px", "py", "temperature_c", f"{is_urban()} AS urban"), study.boxes(), grid)
+        clip_to_boxes(classed.selectExpr("px", "py", "temperature_c", f"{is_urban()} AS urban"), study.boxes, grid)
         .groupBy("location_id")
         .agg(
             F.expr("count_if(urban) AS urban_pixels"),
@@ -97,7 +97,7 @@ def urban_heat_island(
         )
     )
     return (
-        attach(study.boxes().select("location_id"), contrast, key="location_id")
+        attach(study.boxes.select("location_id"), contrast, key="location_id")
         .fillna(0, ["urban_pixels", "rural_pixels"])
         .selectExpr("*", "urban_c - rural_c AS intensity_c")
     )
@@ -177,30 +177,27 @@ def park_cooling(
     """The temperature within ``inner_m`` of each park against that of the ring from there to ``outer_m``."""
     imagery = Imagery.open(spark, data_dir)
     grid = imagery.archive.thermal_grid
-    parks = imagery.archive.table("parks").where(is_located())
-    circles = parks.selectExpr(
-        "park_id",
-        "lon",
-        "lat",
-        f"inline(array(struct(true, {double(inner_m)}), struct(false, {double(outer_m)}))) AS (is_inner, radius_m)",
-    )
+    parks = imagery.archive.table("parks").where(is_located()).selectExpr("*", "lon AS park_lon", "lat AS park_lat")
+    place = ["park_lon", "park_lat"]
+    circles = parks.selectExpr(*place, "lon", "lat", f"{double(outer_m)} AS radius_m").distinct()
     centres = imagery.composite(season).selectExpr(
-        f"{grid.x('px + 0.5D', LON_LAT)} AS lon", f"{grid.y('py + 0.5D', LON_LAT)} AS lat", "1L AS n", "temperature_c"
+        f"{grid.x('px + 0.5D', LON_LAT)} AS lon", f"{grid.y('py + 0.5D', LON_LAT)} AS lat", "temperature_c"
     )
     rings = (
-        totals_within(circles, centres, ["n", "temperature_c"], outer_m)
-        .groupBy("park_id")
+        pairs_within(circles, centres, outer_m)
+        .selectExpr("*", f"distance_m <= {double(inner_m)} AS is_inner")
+        .groupBy(place)
         .agg(
-            F.expr("sum(if(is_inner, n, 0)) AS inner_pixels"),
-            F.expr("sum(if(is_inner, -n, n)) AS outer_pixels"),
-            F.expr(f"{weighted_mean('temperature_c / n', 'if(is_inner, n, 0)')} AS inner_c"),
-            F.expr(f"{weighted_mean('temperature_c / n', 'if(is_inner, -n, n)')} AS outer_c"),
+            F.expr("count_if(is_inner) AS inner_pixels"),
+            F.expr("count_if(NOT is_inner) AS outer_pixels"),
+            F.expr("avg(if(is_inner, temperature_c, NULL)) AS inner_c"),
+            F.expr("avg(if(is_inner, NULL, temperature_c)) AS outer_c"),
         )
     )
     return (
-        attach(parks.select("park_id"), rings, key="park_id")
+        parks.join(rings, place, "left")
         .fillna(0, ["inner_pixels", "outer_pixels"])
-        .selectExpr("*", "outer_c - inner_c AS cooling_c")
+        .selectExpr("park_id", "inner_pixels", "outer_pixels", "inner_c", "outer_c", "outer_c - inner_c AS cooling_c")
     )
 
 

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landgauge.execution import size_in_bytes
+from landgauge.execution import materialize, size_in_bytes
 from landgauge.functions.bands import EPOCHS
-from landgauge.functions.crs import LON_LAT
-from landgauge.functions.literals import double, one_of
+from landgauge.functions.literals import one_of
 from landgauge.functions.seasons import Season
 from landgauge.operators import catalog
 from landgauge.operators.built import stack_epochs, usable_built
 from landgauge.operators.canopy import aligned_heights, max_mosaic
-from landgauge.operators.catalog import MAIN_MISSION, MISSIONS, Box
+from landgauge.operators.catalog import MAIN_MISSION, MISSIONS
+from landgauge.operators.rectangles import Box
 from landgauge.operators.thermal import clear_observations, temporal_mean
 from landgauge.sources.archive import Archive
 
@@ -30,7 +29,7 @@ MAX_LISTED_IMAGES = 1000
 
 
 class Imagery:
-    """The rasters of an archive. Given ``places``, rows with bounds, pixels far from all of them may stay unread."""
+    """The rasters of an archive. Given ``places``, boxes in degrees, pixels outside all of them may stay unread."""
 
     def __init__(self, archive: Archive, places: DataFrame | None = None):
         self.archive = archive
@@ -41,11 +40,6 @@ class Imagery:
         """All imagery in a folder."""
         return cls(Archive(spark, data_dir))
 
-    @cached_property
-    def region(self) -> Box | None:
-        """The box around the places, if there are any."""
-        return None if self.places is None else Box.around(self.places)
-
     def scenes(self, missions: Sequence[int] = MISSIONS) -> DataFrame:
         """The catalog rows of the missions' scenes, of any or no date."""
         return catalog.scenes(self.archive.catalogued(), missions)
@@ -58,19 +52,18 @@ class Imagery:
         """The catalog rows of the canopy tiles."""
         return catalog.tiles(self.archive.catalogued())
 
-    def pixels(self, table: str, images: DataFrame) -> DataFrame:
-        """A pixel table that holds at least those of the images that lie in the region."""
+    def select(self, table: str, images: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A pixel table and the images to join it with, both narrowed as far as pays for the table's size."""
         pixels = self.archive.table(table)
         if size_in_bytes(pixels) < MIN_PRUNED_BYTES:
-            return pixels
-        wanted = images if self.region is None else catalog.meeting_box(catalog.with_footprints(images), self.region)
-        ids = [row.image_id for row in wanted.select("image_id").limit(MAX_LISTED_IMAGES + 1).collect()]
-        return pixels if len(ids) > MAX_LISTED_IMAGES else pixels.where(one_of("image_id", ids))
+            return pixels, images
+        needed = materialize(images if self.places is None else catalog.meeting_any(images, self.places))
+        ids = [row.image_id for row in needed.select("image_id").limit(MAX_LISTED_IMAGES + 1).collect()]
+        return pixels if len(ids) > MAX_LISTED_IMAGES else pixels.where(one_of("image_id", ids)), needed
 
     def observations(self, scenes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The clear observations of the scenes, with their ``keep`` columns."""
-        pixels = self.pixels("scene_pixels", scenes)
-        return clear_observations(pixels, scenes, self.archive.thermal_grid, keep)
+        return clear_observations(*self.select("scene_pixels", scenes), self.archive.thermal_grid, keep)
 
     def dated_observations(self, *keep: str, **derived: str) -> DataFrame:
         """The clear observations of both missions that have a date, with columns of or ``derived`` from their scenes."""
@@ -86,15 +79,13 @@ class Imagery:
         """The temperature rasters of several seasons, told apart by ``season_no``."""
         return temporal_mean(self.observations(self.seasonal_scenes(seasons), ["season_no"]), ["season_no"])
 
-    def heights(self, min_height: float | None = None, tiles: DataFrame | None = None) -> DataFrame:
-        """The aligned heights of the tiles, by default all, before they are merged."""
-        tiles = self.tiles() if tiles is None else tiles
-        return aligned_heights(self.pixels("canopy_pixels", tiles), tiles, self.archive.canopy_grid, min_height)
+    def heights(self, min_height: float | None = None) -> DataFrame:
+        """The aligned heights of the tiles, before they are merged."""
+        return aligned_heights(*self.select("canopy_pixels", self.tiles()), self.archive.canopy_grid, min_height)
 
-    def mosaic(self, min_height: float | None = None, tiles: DataFrame | None = None) -> DataFrame:
+    def mosaic(self, min_height: float | None = None) -> DataFrame:
         """``px``, ``py``, ``height_m`` and ground ``pixel_m2`` of the mosaic, or of its pixels at least that high."""
-        area = f"{self.archive.canopy_grid.pixel_area()} AS pixel_m2"
-        return max_mosaic(self.heights(min_height, tiles)).selectExpr("*", area)
+        return max_mosaic(self.heights(min_height)).selectExpr("*", f"{self.archive.canopy_grid.pixel_area()} pixel_m2")
 
     def built(self, epoch: int) -> DataFrame:
         """The usable ``built_surface`` of an epoch."""
@@ -106,11 +97,7 @@ class Imagery:
 
     def _built_pixels(self) -> DataFrame:
         pixels = self.archive.table("built_pixels")
-        if size_in_bytes(pixels) >= MIN_PRUNED_BYTES and self.region is not None:
-            grid = self.archive.built_grid
-            west, south, east, north = map(double, self.region)
-            pixels = pixels.where(
-                f"px >= floor({grid.u(west, LON_LAT)}) - 1 AND px <= floor({grid.u(east, LON_LAT)}) + 1 AND "
-                f"py >= floor({grid.v(north, LON_LAT)}) - 1 AND py <= floor({grid.v(south, LON_LAT)}) + 1"
-            )
-        return pixels
+        if self.places is None or size_in_bytes(pixels) < MIN_PRUNED_BYTES:
+            return pixels
+        region = Box.around(self.places)
+        return pixels.where("false" if region is None else region.holds(self.archive.built_grid))

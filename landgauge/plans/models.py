@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.execution import concurrently, materialize
+from landgauge.execution import materialize
 from landgauge.functions.bands import EPOCH_STEP, EPOCHS, FULLY_BUILT_M2, celsius
 from landgauge.functions.literals import clamp, double, floor_div
 from landgauge.functions.seasons import SECONDS_PER_DAY, Season
@@ -88,7 +88,7 @@ def built_surface_forecast(spark: SparkSession, data_dir: str, *, epoch: int = C
     """Forecasts each pixel's built surface one epoch ahead, next to what was really built if that is known.
 
     Building follows an S-curve: growth speeds up on open land and slows as a pixel fills. So the next step is
-    regressed on the last two, on the built share and on their products, over all steps up to ``epoch``.
+    regressed on the last one, on the built share and on their product, over all steps up to ``epoch``.
     """
     past = [year for year in EPOCHS if year <= epoch]
     coming = epoch + EPOCH_STEP
@@ -105,7 +105,6 @@ def built_surface_forecast(spark: SparkSession, data_dir: str, *, epoch: int = C
         "rise": "greatest(step, 0D)",
         "fall": "least(step, 0D)",
         "rise_when_full": "greatest(step, 0D) * share",
-        "rise_before": f"greatest(coalesce({back(1)} - {back(2)}, step), 0D)",
     }
 
     def described(now: str) -> DataFrame:
@@ -142,9 +141,12 @@ def temperature_downscaling(
     imagery = Imagery.open(spark, data_dir)
     archive = imagery.archive
     fine = archive.thermal_grid.resized(archive.thermal_grid.cell_size / factor)
-    composite, mosaic = concurrently(spark, lambda: imagery.composite(season), lambda: imagery.mosaic(TREE_HEIGHT_M))
+    composite, mosaic = imagery.composite(season), imagery.mosaic(TREE_HEIGHT_M)
     subpixels = composite.selectExpr("*", f"explode(sequence(0, {factor**2 - 1})) AS part").selectExpr(
-        f"px * {factor} + part % {factor} AS px", f"py * {factor} + part div {factor} AS py", "temperature_c coarse_c"
+        f"px * {factor} + part % {factor} AS px",
+        f"py * {factor} + part div {factor} AS py",
+        "temperature_c AS coarse_c",
+        "part = 0 AS stands_for_siblings",
     )
     trees = (
         apportion(mosaic.select("px", "py"), archive.canopy_grid, fine)
@@ -159,8 +161,7 @@ def temperature_downscaling(
             "*", f"avg(tree_share) {siblings} AS coarse_trees", f"avg(built_share) {siblings} AS coarse_built"
         )
     )
-    one_per_thermal_pixel = f"pmod(px, {factor}) = 0 AND pmod(py, {factor}) = 0"
-    examples = pixels.where(one_per_thermal_pixel).selectExpr(
+    examples = pixels.where("stands_for_siblings").selectExpr(
         "coarse_c", "coarse_trees", "coalesce(coarse_built, 0D) AS coarse_built", "double(coarse_built IS NULL) unmapped"
     )
     effects = fit_model(examples, ["coarse_trees", "coarse_built", "unmapped"], "coarse_c").effects

@@ -20,7 +20,7 @@ from landgauge.functions.seasons import Season
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.catalog import acquired_between
 from landgauge.operators.checks import require_none
-from landgauge.operators.coverage import pixel_coverage
+from landgauge.operators.coverage import join_coverage, pixel_coverage
 from landgauge.operators.raster import box_cells, box_extents, check_factor, clip_to_boxes, unmask, with_cells
 from landgauge.operators.thermal import temporal_mean
 from landgauge.operators.zones import prepare_zones
@@ -48,10 +48,13 @@ def temperature_raster(
     study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
     grid = study.archive.thermal_grid
     scenes = acquired_between(study.imagery.scenes([mission]), start, end)
-    boxes = _served_boxes(study, scenes, output, strict)
-    composite = temporal_mean(study.imagery.observations(scenes))
-    raster = clip_to_boxes(composite, boxes, grid).select("location_id", "px", "py", "clear_count", "temperature_c")
-    return output.publish("temperature_raster", with_grid(with_units(raster, temperature_c="degC"), grid))
+
+    def write_raster() -> DataFrame:
+        clipped = clip_to_boxes(temporal_mean(study.imagery.observations(scenes)), study.boxes, grid)
+        raster = clipped.select("location_id", "px", "py", "clear_count", "temperature_c")
+        return output.publish("temperature_raster", with_grid(with_units(raster, temperature_c="degC"), grid))
+
+    return concurrently(spark, write_raster, lambda: report_failed_locations(study, scenes, output, strict))[0]
 
 
 def tree_area_raster(
@@ -68,18 +71,18 @@ def tree_area_raster(
     """
     study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
     grid = study.archive.canopy_grid
-    boxes = _served_boxes(study, study.imagery.tiles(), output, strict)
-    trees = study.imagery.mosaic(min_tree_height)
-    raster = clip_to_boxes(trees, boxes, grid).selectExpr("location_id", "px", "py", "pixel_m2 AS tree_coverage_m2")
-    extents = box_extents(boxes, grid).withColumns(
-        {name: F.lit(value) for name, value in (grid.describe() | {"fill_value": 0.0}).items()}
-    )
-    stored, _ = concurrently(
-        spark,
-        lambda: output.publish("tree_area_raster", with_grid(with_units(raster, tree_coverage_m2="m2"), grid)),
-        lambda: output.publish("extents", extents),
-    )
-    return stored
+
+    def write_raster() -> DataFrame:
+        clipped = clip_to_boxes(study.imagery.mosaic(min_tree_height), study.boxes, grid)
+        raster = clipped.selectExpr("location_id", "px", "py", "pixel_m2 AS tree_coverage_m2")
+        return output.publish("tree_area_raster", with_grid(with_units(raster, tree_coverage_m2="m2"), grid))
+
+    def write_extents() -> None:
+        extents = box_extents(_boxes_with_tiles(study, output, strict), grid)
+        constants = {name: F.lit(value) for name, value in (grid.describe() | {"fill_value": 0.0}).items()}
+        output.publish("extents", extents.withColumns(constants))
+
+    return concurrently(spark, write_raster, write_extents)[0]
 
 
 def tree_fraction_raster(
@@ -100,21 +103,23 @@ def tree_fraction_raster(
     check_factor(factor)
     study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
     grid = study.archive.canopy_grid
-    boxes = _served_boxes(study, study.imagery.tiles(), output, strict)
-    trees = study.imagery.mosaic(min_tree_height)
+    region = None if clip is None else _covered_pixels(spark, clip, grid)
 
     def count_per_cell(pixels: DataFrame, name: str) -> DataFrame:
-        inside = clip_to_boxes(pixels.select("px", "py"), boxes, grid)
+        inside = clip_to_boxes(pixels.select("px", "py"), study.boxes, grid)
         return with_cells(inside, factor).groupBy(_CELL).agg(F.count("*").alias(name))
 
-    if clip is None:
+    def count_trees() -> DataFrame:
+        trees = study.imagery.mosaic(min_tree_height)
+        return materialize(count_per_cell(trees if region is None else join_coverage(region, trees), "tree_pixels"))
+
+    counts, boxes = concurrently(spark, count_trees, lambda: _boxes_with_tiles(study, output, strict))
+    if region is None:
         cells = box_cells(boxes, grid, factor)
     else:
-        region = _covered_pixels(spark, clip, grid)
-        cells, trees = count_per_cell(region, "pixel_count"), trees.join(region.hint("merge"), ["px", "py"])
-    raster = unmask(count_per_cell(trees, "tree_pixels"), cells, _CELL, {"tree_pixels": 0}).selectExpr(
-        "*", "tree_pixels / pixel_count AS tree_coverage_fraction"
-    )
+        cells = count_per_cell(region, "pixel_count").join(boxes, "location_id", "left_semi")
+    filled = unmask(counts, cells, _CELL, {"tree_pixels": 0})
+    raster = filled.selectExpr("*", "tree_pixels / pixel_count AS tree_coverage_fraction")
     coarse = grid.resized(grid.cell_size * factor)
     return output.publish("tree_fraction_raster", with_grid(raster, coarse, ("cell_x", "cell_y")))
 
@@ -129,8 +134,9 @@ def clip_to_zones(spark: SparkSession, data_dir: str, *, season: Season = HOT_SE
     )
 
 
-def _served_boxes(study: Study, images: DataFrame, output: OutputFolder, strict: bool) -> DataFrame:
-    return study.boxes().join(report_failed_locations(study, images, output, strict), "location_id", "left_anti")
+def _boxes_with_tiles(study: Study, output: OutputFolder, strict: bool) -> DataFrame:
+    failed = report_failed_locations(study, study.imagery.tiles(), output, strict)
+    return study.boxes.join(failed, "location_id", "left_anti")
 
 
 def _covered_pixels(spark: SparkSession, geometry: dict, grid: Grid) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import concurrently, materialize
 from landgauge.functions.bands import EPOCHS
-from landgauge.functions.literals import lookup
+from landgauge.functions.literals import lookup, one_of
 from landgauge.functions.seasons import SEASONS
 from landgauge.metrics import (
     COLUMN_OF_METRIC,
@@ -27,9 +27,8 @@ from landgauge.operators.built import band_name
 from landgauge.operators.catalog import with_footprints
 from landgauge.operators.checks import require_none, verify_results
 from landgauge.operators.coverage import block_coverage, join_coverage, pixel_coverage, weight_terms
-from landgauge.operators.rectangles import BOUNDS, join_rectangles
 from landgauge.operators.requests import (
-    IMAGERY_KEY,
+    IS_VALID,
     decide_outcomes,
     imagery_needs,
     judge_locations,
@@ -38,7 +37,6 @@ from landgauge.operators.requests import (
     requested_season,
     slice_name,
 )
-from landgauge.operators.thermal import temporal_mean
 from landgauge.operators.zonal import attach, first_crossing, zonal_mean, zonal_sum, zonal_sums
 from landgauge.operators.zones import inspect_zones, prepare_zones
 from landgauge.plans.imagery import Imagery
@@ -53,67 +51,60 @@ class RequestBatch:
         self.archive = archive
         self.features = prepare_zones(request_features(parse_requests(requests)).drop("props_json", "property_count"))
         self.judged = materialize(judge_locations(self.features))
-        imagery = Imagery(archive)
-        self.scenes, self.tiles = imagery.seasonal_scenes(SEASONS), imagery.tiles()
-        self.footprints = with_footprints(
-            self.scenes.drop("mission", "acquired_on").unionByName(self.tiles.selectExpr("*", "0 AS season_no"))
-        )
 
     def outcomes(self) -> DataFrame:
         """One row per request with its header, ``image_count``, ``outcome`` and ``reason``."""
-        return decide_outcomes(self.judged, self.footprints)
+        imagery = Imagery(self.archive)
+        scenes = imagery.seasonal_scenes(SEASONS).drop("mission", "acquired_on")
+        images = scenes.unionByName(imagery.tiles().selectExpr("*", "0 AS season_no"))
+        return decide_outcomes(self.judged, with_footprints(images))
 
     def answer(self) -> tuple[DataFrame, DataFrame]:
         """The outcomes of all requests, and a verified ``metric_value`` per feature of the runnable ones."""
-        spark = self.archive.spark
-        outcomes, needed = concurrently(spark, lambda: materialize(self.outcomes()), self._needed_images)
-        runnable = outcomes.where("outcome = 'runnable'")
-        zones = self.features.join(runnable.select("request_id"), "request_id", "left_semi")
-        values = concurrently(
-            spark,
-            lambda: self._temperatures(zones, needed),
-            lambda: self._tree_areas(zones, needed),
-            lambda: self._built_values(zones, runnable),
-        )
-        results = materialize(
-            attach(zones, reduce(DataFrame.union, values).toDF("zone_key", "value")).selectExpr(
-                "request_id",
-                "requester",
-                "submitted_at",
-                "metric",
-                f"{slice_name()} AS slice_name",
-                "zone_ord",
-                "zone_id",
-                f"if(metric = '{TREE_COVERAGE.name}', coalesce(value, 0D), value) AS metric_value",
-            )
+        outcomes, measured = concurrently(
+            self.archive.spark, lambda: materialize(self.outcomes()), lambda: materialize(self._measure())
         )
+        runnable = outcomes.where("outcome = 'runnable'")
+        results, zones = (rows.join(runnable, "request_id", "left_semi") for rows in (measured, self.features))
         verify_results(results, zones, ["request_id", "zone_id"], "metric_value", f"metric = '{URBANIZATION_YEAR.name}'")
         return outcomes, results
 
-    def _needed_images(self) -> DataFrame:
-        """The images that meet the box of a request for them; the pixels of all others stay unread."""
-        place = [*BOUNDS, *IMAGERY_KEY]
-        boxes = imagery_needs(self.judged).select(place).distinct()
-        met = join_rectangles(self.footprints.select(place).distinct(), boxes, IMAGERY_KEY).select(place).distinct()
-        return materialize(self.footprints.join(met, place, "left_semi").select("image_id"))
+    def _measure(self) -> DataFrame:
+        """The values of all valid requests. Those without imagery meet no pixels and are dropped afterwards."""
+        valid = self.judged.where(IS_VALID)
+        zones = self.features.join(valid, "request_id", "left_semi")
+        imagery = Imagery(self.archive, imagery_needs(valid))
+        values = concurrently(
+            self.archive.spark,
+            lambda: self._temperatures(zones, imagery),
+            lambda: self._tree_areas(zones, imagery),
+            lambda: self._built_values(zones, valid),
+        )
+        return attach(zones, reduce(DataFrame.union, values).toDF("zone_key", "value")).selectExpr(
+            "request_id",
+            "requester",
+            "submitted_at",
+            "metric",
+            f"{slice_name()} AS slice_name",
+            "zone_ord",
+            "zone_id",
+            f"if(metric = '{TREE_COVERAGE.name}', coalesce(value, 0D), value) AS metric_value",
+        )
 
-    def _temperatures(self, zones: DataFrame, needed: DataFrame) -> DataFrame:
+    def _temperatures(self, zones: DataFrame, imagery: Imagery) -> DataFrame:
         asking = zones.where(f"metric = '{TEMPERATURE.name}'").selectExpr("*", f"{requested_season()} AS season_no")
-        scenes = self.scenes.join(needed, "image_id", "left_semi")
-        composites = temporal_mean(Imagery(self.archive).observations(scenes, ["season_no"]), ["season_no"])
         coverage = pixel_coverage(asking, self.archive.thermal_grid, ["zone_key", "season_no"])
-        return zonal_mean(join_coverage(coverage, composites, on=["season_no"]), "temperature_c")
+        return zonal_mean(join_coverage(coverage, imagery.composites(SEASONS), on=["season_no"]), "temperature_c")
 
-    def _tree_areas(self, zones: DataFrame, needed: DataFrame) -> DataFrame:
+    def _tree_areas(self, zones: DataFrame, imagery: Imagery) -> DataFrame:
         asking = zones.where(f"metric = '{TREE_COVERAGE.name}'").selectExpr("*", "double(min_tree_height) AS lowest")
-        mosaic = Imagery(self.archive).mosaic(tiles=self.tiles.join(needed, "image_id", "left_semi"))
-        terms = weight_terms(block_coverage(asking, self.archive.canopy_grid, ["zone_key", "lowest"]), mosaic)
+        terms = weight_terms(block_coverage(asking, self.archive.canopy_grid, ["zone_key", "lowest"]), imagery.mosaic())
         return zonal_sum(terms.where("height_m >= lowest"), "pixel_m2", "tree_coverage_m2")
 
-    def _built_values(self, zones: DataFrame, runnable: DataFrame) -> DataFrame:
+    def _built_values(self, zones: DataFrame, valid: DataFrame) -> DataFrame:
         """Both metrics of the built surface, from one join."""
-        from_built = F.col("metric").isin(URBANIZED_AREA.name, URBANIZATION_YEAR.name)
-        stack = Imagery(self.archive, runnable.where(from_built)).built_stack()
+        from_built = one_of("metric", [URBANIZED_AREA.name, URBANIZATION_YEAR.name])
+        stack = Imagery(self.archive, valid.where(from_built)).built_stack()
         weighted = join_coverage(pixel_coverage(zones.where(from_built), self.archive.built_grid), stack)
         in_year = " ".join(f"WHEN '{epoch}' THEN {band_name(epoch)}" for epoch in EPOCHS)
         areas = zonal_sums(weighted, map(band_name, EPOCHS)).join(self.features, "zone_key")

@@ -10,7 +10,7 @@ from landgauge.functions.literals import double, lookup
 from landgauge.functions.seasons import SEASONS, Season, season_columns
 from landgauge.operators import raster
 from landgauge.operators.catalog import MISSIONS, SCENE_COLLECTIONS
-from landgauge.operators.thermal import all_observations, mask_clouds, temporal_mean
+from landgauge.operators.thermal import all_observations, distinct_scene_pixels, mask_clouds, temporal_mean
 from landgauge.operators.tiles import with_neighbour_totals
 from landgauge.operators.wavefront import grow_from_seeds
 from landgauge.plans.imagery import HOT_SEASON, Imagery
@@ -25,7 +25,7 @@ _SKETCH_BITS = 14
 def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis-ready scenes: every scene on the thermal grid and in Celsius, null where clouded or unmeasured."""
     imagery = Imagery.open(spark, data_dir)
-    pixels = mask_clouds(imagery.archive.table("scene_pixels").distinct())
+    pixels = mask_clouds(distinct_scene_pixels(imagery.archive.table("scene_pixels")))
     return raster.align(pixels, imagery.scenes(), imagery.archive.thermal_grid).selectExpr(
         "image_id",
         "px",
@@ -47,8 +47,7 @@ def scene_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "clear_pixels": is_clear(),
     }
     report = (
-        imagery.archive.table("scene_pixels")
-        .distinct()
+        distinct_scene_pixels(imagery.archive.table("scene_pixels"))
         .groupBy("image_id")
         .agg(
             *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
@@ -67,25 +66,27 @@ def downsample_mean(spark: SparkSession, data_dir: str, *, season: Season = HOT_
 
 
 def median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year and pixel, from both missions: the median, which missed clouds hardly move, and the hottest day."""
-    ranked = (
+    """Per year and pixel, from both missions: the median, which missed clouds hardly move, and the hottest day.
+
+    A pixel has one observation per overpass, some dozens a year, so they are simply listed and sorted.
+    """
+    pixels = (
         Imagery.open(spark, data_dir)
         .dated_observations("acquired_on")
         .groupBy(F.expr("year(acquired_on) AS acquired_year"), "px", "py")
         .agg(
             F.expr("count(*) AS clear_count"),
-            F.expr("median(st_b10) AS median"),
-            F.expr("max(st_b10) AS highest"),
+            F.expr("sort_array(collect_list(st_b10)) AS ranked"),
             F.expr("max_by(acquired_on, st_b10 * 1000L - dayofyear(acquired_on)) AS hottest_on"),
         )
     )
-    return ranked.selectExpr(
+    return pixels.selectExpr(
         "acquired_year",
         "px",
         "py",
         "clear_count",
-        f"{celsius('median')} AS median_c",
-        f"{celsius('highest')} AS max_c",
+        f"{celsius('ranked[(size(ranked) - 1) div 2] / 2 + ranked[size(ranked) div 2] / 2')} AS median_c",
+        f"{celsius('element_at(ranked, -1)')} AS max_c",
         "hottest_on",
     )
 
@@ -133,8 +134,8 @@ def fill_composite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     the nearest observed pixel, and so tells how far to trust the value.
     """
     imagery = Imagery.open(spark, data_dir)
-    scenes = imagery.seasonal_scenes(SEASONS)
-    imaged = all_observations(imagery.pixels("scene_pixels", scenes), scenes, imagery.archive.thermal_grid, ["season_no"])
+    pixels, scenes = imagery.select("scene_pixels", imagery.seasonal_scenes(SEASONS))
+    imaged = all_observations(pixels, scenes, imagery.archive.thermal_grid, ["season_no"])
     with_gaps = temporal_mean(imaged, ["season_no"])
     filled = grow_from_seeds(with_gaps, "temperature_c", by=["season_no"])
     return filled.selectExpr(*season_columns(), "px", "py", "temperature_c", "step AS fill_round")

@@ -22,6 +22,7 @@ from landgauge.sources.archive import Archive
 class Study:
     """Validates the zones once, and offers the per-zone values that jobs combine.
 
+    ``inspected`` has all zones, ``zones`` the valid ones and ``boxes`` the bounds of these per ``location_id``.
     Values are keyed by ``zone_key``; ``attach`` adds them to the zones.
     """
 
@@ -29,7 +30,8 @@ class Study:
         self.archive = archive
         self.inspected = prepare_zones(spread(zones, "zone_id"))
         self.zones = valid_zones(self.inspected)
-        self.imagery = Imagery(archive, self.zones)
+        self.boxes = bounding_boxes(self.zones).drop("zone_count")
+        self.imagery = Imagery(archive, self.boxes)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Study:
@@ -45,14 +47,10 @@ class Study:
         zones = archive.table("zones").drop("props_json").join(residents, "zone_id", "left")
         return cls(archive, zones.where("residents > 0") if inhabited_only else zones)
 
-    def boxes(self) -> DataFrame:
-        """``location_id`` and bounds of each location that has a valid zone."""
-        return bounding_boxes(self.zones).drop("zone_count")
-
     def locations_without(self, images: DataFrame) -> DataFrame:
         """The boxes that meet none of the images' footprints."""
-        served = count_footprints(self.boxes(), with_footprints(images), by=["location_id"])
-        return self.boxes().join(served, "location_id", "left_anti")
+        served = count_footprints(self.boxes, with_footprints(images), by=["location_id"])
+        return self.boxes.join(served, "location_id", "left_anti")
 
     def weigh_thermal(self, pixels: DataFrame, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
         """One row per pixel of a raster on the thermal grid and zone that covers it, with the ``weight``."""

@@ -29,7 +29,7 @@ def max_mosaic(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     imagery = Imagery.open(spark, data_dir)
     grid = imagery.archive.canopy_grid
     mosaic = (
-        max_per_pixel(imagery.heights(), "height_m", by=["image_id"])
+        max_per_pixel(imagery.heights(), ["height_m"], by=["image_id"])
         .groupBy("px", "py")
         .agg(F.expr("max(height_m) AS height_m"), F.expr("count(*) AS tile_count"))
     )

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one machine's JVM."""
@@ -22,9 +27,25 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, folder = _locate(spark, path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
+    _made_in_scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes the scratch folders that the block makes as soon as it ends, for applications that never do."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, folder = _locate(spark, path)
+            file_system.cancelDeleteOnExit(folder)
+            file_system.delete(folder, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, entry = _locate(spark, path)

@@ -58,10 +58,6 @@ class StoredTable:
                     break
         return live[::-1]
 
-    def find(self, label: str) -> Commit | None:
-        """The finished commit with this label, also if a later full commit has absorbed it."""
-        return next((one for one in self._attempts() if one.label == label and self._is_finished(one)), None)
-
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The content of the table, or of just the given commits."""
         commits = self.commits() if commits is None else commits
@@ -97,10 +93,10 @@ class StoredTable:
         return self._write(rows, "delta", label)
 
     def compact(self) -> None:
-        """Folds the commits into one once there are so many that reading them costs more."""
+        """Folds the commits into one, under the label of the last, once there are too many to read quickly."""
         commits = self.commits()
         if len(commits) > MAX_LIVE_COMMITS:
-            self.replace(self.read(commits).hint("rebalance", *self.partition_by), "compaction")
+            self.replace(self.read(commits).hint("rebalance", *self.partition_by), commits[-1].label)
 
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.path)))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from landgauge.sources.folders import scratch_scope
 from landgauge.sources.store import OutputFolder
 
 
@@ -13,11 +14,16 @@ def run_stream(
     stream: DataFrame, output: OutputFolder, merge: Callable[[DataFrame], object], poll_seconds: int | None
 ) -> None:
     """Passes each batch to ``merge``, which must be idempotent: a batch comes again after a stop."""
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(output.spark):
+            merge(batch)
+
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output.path}/checkpoint")
-        .foreachBatch(lambda batch, _batch_id: merge(batch))
+        .foreachBatch(merge_batch)
         .trigger(**trigger)
         .start()
     )

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from landgauge.execution import materialize
+from landgauge.execution import concurrently, materialize
 from landgauge.sources import folders
 from landgauge.sources.store import OutputFolder
 from tests.support.compare import rows_of
@@ -28,8 +28,8 @@ def test_later_rows_replace_earlier_ones_with_the_same_key(spark, table, monkeyp
 
     monkeypatch.setattr("landgauge.sources.store.MAX_LIVE_COMMITS", 2)
     table.compact()
-    assert (len(table.commits()), rows_of(table.read())) == (1, content)
-    assert table.find("third") and not table.find("fourth")
+    assert rows_of(table.read()) == content
+    assert [commit.label for commit in table.commits()] == ["third"]
 
     table.replace(spark.createDataFrame([("z", 9, 1)], SCHEMA))
     assert rows_of(table.read()) == [("z", 9, 1)]
@@ -57,6 +57,17 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(Path(shared.removeprefix("file:")).as_posix() in name for name in files)
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def new_folder():
+        return Path(folders.scratch_folder(spark).removeprefix("file:"))
+
+    outside = new_folder()
+    with folders.scratch_scope(spark):
+        inside = [new_folder(), *concurrently(spark, new_folder)]
+        assert all(folder.exists() for folder in inside)
+    assert outside.exists() and not any(folder.exists() for folder in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
