@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -47,13 +47,28 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
-def broadcast_if_small(df: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Marks a narrow join side for broadcast if its row count allows, and for a sort-merge join otherwise.
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Marks a join side for a sort-merge join, where Catalyst would take it to be much smaller than it is.
 
-    For exploded rows, whose size Catalyst cannot estimate. They are counted unless the count is given.
+    It takes exploded rows to be as small as the rows that they came from, and pixels as small as their files.
     """
+    return df.hint("merge")
+
+
+def broadcast_if_small(df: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Marks such a side for broadcast after all if it has few rows. They are counted unless the count is given."""
     row_count = df.count() if row_count is None else row_count
-    return df.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
+    return df.hint("broadcast") if row_count <= MAX_BROADCAST_ROWS else never_broadcast(df)
+
+
+def join_back(rows: DataFrame, aggregates: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Adds to rows what has just been aggregated per ``key``, also where one key has very many of the rows.
+
+    A plain join would reuse the shuffle of the aggregation, and adaptive execution splits a skewed partition
+    only if both sides of the join have a shuffle of their own. A redundant second key gives them that.
+    """
+    rows, aggregates = (side.selectExpr("*", f"hash({', '.join(key)}) AS key_hash") for side in (rows, aggregates))
+    return never_broadcast(rows).join(aggregates, ["key_hash", *key], how).drop("key_hash")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

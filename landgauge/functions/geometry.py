@@ -49,6 +49,12 @@ def signed_area(ring: str) -> str:
     return f"({_sum_over_fan(ring, '1D')} / 2D)"
 
 
+def oriented(polygons: str) -> str:
+    """The polygons with their shells running counter-clockwise and their holes clockwise."""
+    turned = f"if(({signed_area('ring')} > 0) = (ring_no = 0), ring, reverse(ring))"
+    return f"transform({polygons}, part -> transform(part, (ring, ring_no) -> {turned}))"
+
+
 def area(polygons: str) -> str:
     """The planar area of the shells minus that of the holes."""
     return _shells_minus_holes(polygons, f"abs({signed_area('ring')})")

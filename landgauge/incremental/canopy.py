@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landgauge.execution import never_broadcast
 from landgauge.functions.grid import Grid
 from landgauge.functions.literals import double, floor_div
 from landgauge.incremental.journal import follow
@@ -43,7 +44,7 @@ class CanopyLedger:
         areas = (f"{floor_div(f'p{axis}', _AREA_PIXELS)} AS area_{axis}" for axis in "xy")
         arriving = heights.selectExpr("px", "py", "height_m", *areas)
         stored = self.mosaic.read_partitions_of(arriving).selectExpr(*self.mosaic.keys, "height_m AS previous_m")
-        compared = arriving.join(stored, list(self.mosaic.keys), "left")
+        compared = arriving.join(never_broadcast(stored), list(self.mosaic.keys), "left")
         self.mosaic.append(compared.where("previous_m IS NULL OR height_m > previous_m"))
         follow(self.mosaic, self.trees, self._revised_totals)
         self.mosaic.compact()

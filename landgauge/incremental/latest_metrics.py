@@ -40,6 +40,6 @@ class LatestMetrics:
             .groupBy(_KEY)
             .agg(F.expr(f"max({version}) AS arriving"), F.expr("count(*) AS added"))
             .join(self.latest.read(), _KEY, "left")
-            .selectExpr(*_KEY, f"greatest(arriving, {version}) AS winner", "coalesce(version_count, 0) + added AS total")
-            .selectExpr(*_KEY, "winner.*", "total AS version_count")
+            .selectExpr("*", f"greatest(arriving, {version}) AS winner")
+            .selectExpr(*_KEY, "winner.*", "coalesce(version_count, 0) + added AS version_count")
         )

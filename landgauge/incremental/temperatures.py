@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landgauge.execution import never_broadcast
 from landgauge.functions.bands import celsius
 from landgauge.functions.seasons import season_year
 from landgauge.incremental.journal import follow
@@ -32,9 +33,8 @@ class TemperatureLedger:
         self.period = period.split()[0]
         self.year = year
         self.key = ["zone_id", self.period]
-        self.observations = output.table(
-            "observations", f"image_id bigint, {period}, px bigint, py bigint, st_b10 int, year int", partition_by=["year"]
-        )
+        observation = f"image_id bigint, {period}, px bigint, py bigint, st_b10 int, year int"
+        self.observations = output.table("observations", observation, partition_by=["year"])
         totals = ", ".join(f"{name} {data_type}" for name, data_type in _TOTALS.items())
         self.temperatures = output.table(
             "zone_temperatures", f"zone_id string, {period}, {totals}, temperature_c double", keys=self.key
@@ -54,7 +54,7 @@ class TemperatureLedger:
         """Takes in distinct clear observations; those that are already known are ignored."""
         arriving = observations.selectExpr("image_id", self.period, "px", "py", "st_b10", f"{self.year} AS year")
         known = self.observations.read_partitions_of(arriving)
-        self.observations.append(arriving.join(known, ["image_id", "px", "py"], "left_anti"))
+        self.observations.append(arriving.join(never_broadcast(known), ["image_id", "px", "py"], "left_anti"))
         follow(self.observations, self.temperatures, self._revised_totals)
 
     def compact(self) -> None:
@@ -65,7 +65,7 @@ class TemperatureLedger:
     def _revised_totals(self, commit: Commit, earlier: Sequence[Commit]) -> DataFrame:
         pixel = [self.period, "px", "py"]
         fresh = self.observations.read([commit])
-        old = self.observations.read_partitions_of(fresh, earlier).join(fresh, pixel, "left_semi")
+        old = self.observations.read_partitions_of(fresh, earlier).join(never_broadcast(fresh), pixel, "left_semi")
         pixels = (
             fresh.selectExpr(*pixel, "st_b10", "int(NULL) AS old_value")
             .union(old.selectExpr(*pixel, "st_b10", "st_b10"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize
+from landgauge.execution import join_back, materialize, never_broadcast
 from landgauge.functions.geometry import vertices
 from landgauge.operators.components import connected_components
 
@@ -43,7 +43,7 @@ def with_regions(zones: DataFrame) -> DataFrame:
     """Adds ``region_key``, which is equal for zones that are linked by a chain of adjoining zones."""
     corners = _corners(zones)
     first_at_corner = corners.groupBy(*_CORNER).agg(F.expr("min(zone_key) AS first_key"))
-    links = corners.hint("merge").join(first_at_corner, _CORNER).selectExpr("array(zone_key) a", "array(first_key) b")
+    links = join_back(corners, first_at_corner, _CORNER).selectExpr("array(zone_key) AS a", "array(first_key) AS b")
     regions = connected_components(links).selectExpr("node[0] AS zone_key", "component[0] AS region_key")
     return zones.join(regions, "zone_key", "left").withColumn("region_key", F.coalesce("region_key", "zone_key"))
 
@@ -72,8 +72,7 @@ def _through_hubs(members: DataFrame, value: str) -> DataFrame:
     )
     at_hub = crowds.selectExpr("crowd", "neighbours", "total", "explode(hubs) AS hub")
     around_crowd = (
-        at_hub.select("crowd", "hub")
-        .hint("merge")
+        never_broadcast(at_hub.select("crowd", "hub"))
         .join(at_hub.withColumnRenamed("crowd", "other_crowd"), "hub")
         .dropDuplicates(["crowd", "other_crowd"])
         .groupBy("crowd")

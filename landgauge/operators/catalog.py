@@ -34,8 +34,8 @@ def scenes(images: DataFrame, missions: Iterable[int] = MISSIONS) -> DataFrame:
     numbers = {SCENE_COLLECTIONS[mission]: mission for mission in missions}
     return (
         images.where(one_of("collection_name", numbers))
-        .selectExpr("*", f"{lookup('collection_name', numbers)} AS mission", f"{utc_date('acquired_at')} AS acquired_on")
-        .selectExpr("*", f"{season_of('acquired_on')} AS season_no")
+        .selectExpr("*", f"{utc_date('acquired_at')} AS acquired_on")
+        .selectExpr("*", f"{season_of('acquired_on')} AS season_no", f"{lookup('collection_name', numbers)} AS mission")
     )
 
 

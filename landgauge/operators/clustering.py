@@ -38,7 +38,8 @@ def with_clusters(rows: DataFrame, features: Sequence[str], count: int, name: st
     points = rows.selectExpr("*", *standardised)
 
     histogram = sorted(_summary(points, f"array({', '.join(cells)})", axes))
-    centres = _fit_histogram(np.array([row.mean for row in histogram]), np.array([row.size for row in histogram]), count)
+    means, sizes = np.array([cell.mean for cell in histogram]), np.array([cell.size for cell in histogram])
+    centres = _fit_histogram(means, sizes, count)
     return points.selectExpr(*rows.columns, f"{_refine(points, axes, centres, count)} AS {name}")
 
 

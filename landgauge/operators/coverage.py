@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import spread
+from landgauge.execution import join_back, never_broadcast, spread
 from landgauge.functions.grid import Grid
 from landgauge.functions.literals import clamp, double, floor_div
 from landgauge.operators.zones import zone_edges
@@ -31,14 +31,12 @@ MIN_WEIGHT = double(1e-9)
 BLOCK_SIZE = 64
 
 # The share of a pixel's height, from `row` to `row + 1`, that lies south of a side running from `high` to `low`.
-_SHARE_SOUTH = """CASE
+_ENTRY, _EXIT = "greatest(high, row)", "least(low, row + 1D)"
+_SHARE_SOUTH = f"""CASE
     WHEN low <= row THEN 1D
     WHEN high >= row + 1D THEN 0D
     WHEN high >= row AND low <= row + 1D THEN row + 1D - (high + low) * 0.5D
-    ELSE (
-        greatest(row - high, 0D)
-        + (least(low, row + 1D) - greatest(high, row)) * (row + 1D - (least(low, row + 1D) + greatest(high, row)) * 0.5D)
-    ) / (low - high)
+    ELSE (({_ENTRY} - high) + ({_EXIT} - {_ENTRY}) * (row + 1D - ({_ENTRY} + {_EXIT}) * 0.5D)) / (low - high)
 END"""
 
 
@@ -54,13 +52,8 @@ def pixel_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_ke
 
 
 def join_coverage(coverage: DataFrame, pixels: DataFrame, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """Joins a ``pixel_coverage`` with a raster on its grid, and on further columns that both have.
-
-    The combined key sorts faster. It also gives an aggregated raster a shuffle of its own, without which
-    adaptive execution could not split the join at a pixel under very many zones.
-    """
-    coverage, pixels = (rows.selectExpr("*", "shiftleft(px, 32) ^ py AS pixel") for rows in (coverage, pixels))
-    return _never_broadcast(coverage).join(pixels, ["pixel", "px", "py", *on], how).drop("pixel")
+    """Joins a ``pixel_coverage`` with a raster on its grid, and on further columns that both have."""
+    return join_back(coverage, pixels, ["px", "py", *on], how)
 
 
 def block_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
@@ -119,7 +112,8 @@ def bitmap_terms(blocks: DataFrame, bitmaps: DataFrame, grid: Grid, by_centres:
 
     def terms(rows: DataFrame, pixels: str, mean_row: str) -> DataFrame:
         columns = [*_zone_columns(blocks), *bitmaps.drop("px", "cy", "bitmap").columns]
-        return rows.selectExpr(*columns, f"width * {pixels} AS weight", f"first_m2 + m2_per_row * {mean_row} AS pixel_m2")
+        mean_area = f"first_m2 + m2_per_row * {mean_row}"
+        return rows.selectExpr(*columns, f"width * {pixels} AS weight", f"{mean_area} AS pixel_m2")
 
     mean_row = f"{_sum_of_set_rows('whole')} / bit_count(whole)"
     if by_centres:
@@ -161,7 +155,7 @@ def _sides_over_columns(blocks: DataFrame, raster: DataFrame, at_centre: bool =
     ends = ", ".join(f"side_y + side_slope * ({x} - side_west)" for x in (x_from, x_to))
     return (
         raster.selectExpr("*", f"{floor_div('px', BLOCK_SIZE)} AS cx")
-        .join(_never_broadcast(blocks), ["cx", "cy"])
+        .join(never_broadcast(blocks), ["cx", "cy"])
         .where(crosses)
         .selectExpr("*", f"side_sign * {width} AS width", f"least({ends}) AS high", f"greatest({ends}) AS low")
     )
@@ -176,11 +170,6 @@ def _sum_of_set_rows(bitmap: str) -> str:
     return f"({' + '.join(digits)})"
 
 
-def _never_broadcast(coverage: DataFrame) -> DataFrame:
-    """Catalyst takes exploded rows to be as small as the zones they came from and would broadcast them."""
-    return coverage.hint("merge")
-
-
 def _side(sign: str, west: str = "0D", east: str = "1D", y: str = "0D", slope: str = "0D") -> str:
     size = double(BLOCK_SIZE)
     return (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize, spread
+from landgauge.execution import materialize, never_broadcast, spread
 from landgauge.functions.crs import EQUAL_AREA, LON_LAT, convert_x, convert_y
 from landgauge.functions.literals import double
 from landgauge.operators.rectangles import BOUNDS, join_points, join_rectangles
@@ -31,7 +31,7 @@ def points_in_zones(zones: DataFrame, points: DataFrame) -> DataFrame:
         "zone_key", "lon", "lat", f"{_x('lon')} AS x", f"{_y('lat')} AS y", f"floor({_x('lon')} / {_STRIP_M}) AS strip"
     )
     return (
-        candidates.join(_edges_by_strip(zones).hint("merge"), ["zone_key", "strip"])
+        candidates.join(never_broadcast(_edges_by_strip(zones)), ["zone_key", "strip"])
         .where("x >= x1 AND x <= x2")
         .selectExpr("*", "(x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) AS height_above")
         .groupBy("zone_key", "lon", "lat")

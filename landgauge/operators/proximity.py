@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import broadcast_if_small, concurrently, materialize, spread
-from landgauge.functions.literals import double
-from landgauge.functions.sphere import EARTH_RADIUS_M, arc_of_chord, cartesian, chord_between, chord_of_arc
+from landgauge.execution import broadcast_if_small, concurrently, join_back, materialize, never_broadcast, spread
+from landgauge.functions.crs import LON_LAT
+from landgauge.functions.grid import Grid
+from landgauge.functions.literals import double, once
+from landgauge.functions.sphere import EARTH_RADIUS_M, arc_of_chord, cartesian, chord_between, chord_of_arc, is_located
 
 _CELLS_PER_RADIUS = 3
 
@@ -27,15 +29,31 @@ _CUBE_SIDES_M = tuple(2.0**power for power in range(23, -5, -3))
 _SLACK_M = double(1e-6)
 
 
-def pairs_within(circles: DataFrame, points: DataFrame, max_radius_m: float) -> DataFrame:
-    """The other columns of each circle and point at most its ``radius_m`` away, with their ``distance_m``.
+def aggregate_around(
+    places: DataFrame, pixels: DataFrame, grid: Grid, radius_m: float, aggregates: Sequence[str]
+) -> DataFrame:
+    """Adds to each located place ``aggregates`` over the pixels whose centres lie within the radius, or nulls.
 
-    Meant for points of bounded density, such as pixels; otherwise see ``totals_within``. Circles are read twice.
+    They may use the raster's bands and the pixel's ``distance_m``. Places at the same point share the work.
     """
-    near = _nearby_pairs(points.selectExpr("*", *cartesian("point_")), circles.selectExpr("*", *cartesian()), max_radius_m)
-    gap = chord_between("point_", "")
-    others = [name for name in (*circles.columns, *points.columns) if name not in ("lon", "lat")]
-    return near.where(f"{gap} <= reach").selectExpr(*others, f"{arc_of_chord(gap)} AS distance_m")
+    located = places.where(is_located())
+    circles = (
+        located.select("lon", "lat")
+        .distinct()
+        .selectExpr("*", "lon AS place_lon", "lat AS place_lat", f"{double(radius_m)} AS radius_m", *cartesian())
+    )
+    centres = pixels.selectExpr(
+        "*", f"{grid.x('px + 0.5D', LON_LAT)} AS lon", f"{once(grid.y('py + 0.5D', LON_LAT))} AS lat"
+    ).selectExpr("*", *cartesian("centre_"))
+    gap = chord_between("centre_", "")
+    around = (
+        _nearby_pairs(centres, circles, radius_m, margin_m=0.01)
+        .where(f"{gap} <= reach")
+        .selectExpr("*", f"{arc_of_chord(gap)} AS distance_m")
+        .groupBy(F.expr("place_lon AS lon"), F.expr("place_lat AS lat"))
+        .agg(*map(F.expr, aggregates))
+    )
+    return join_back(located, around, ["lon", "lat"], "left")
 
 
 def totals_within(
@@ -81,7 +99,7 @@ def totals_within(
     reached = near.where(inside).select(*group, *amounts)
     if has_crowds:
         on_rim = near.where(f"{gap} - ball_m <= reach AND NOT {inside}").drop("x", "y", "z", *amounts)
-        members = on_rim.hint("merge").join(spots, cube).where(f"{gap} <= reach")
+        members = never_broadcast(on_rim).join(spots, cube).where(f"{gap} <= reach")
         reached = reached.union(members.select(*group, *amounts))
     return reached.groupBy(*group).agg(*sums)
 
@@ -119,11 +137,9 @@ def nearest_sites(points: DataFrame, sites: DataFrame, site_id: str, by: str) ->
             .where("gap - play <= certain")
             .selectExpr(by, "point_cube AS point_parent", "site_cube AS site_parent")
         )
-    leaf = f"{_cube_id(depth)} AS parent"
+    leaves = [rows.selectExpr("*", f"{_cube_id(depth)} AS parent") for rows in (located_points, located_sites)]
     return (
-        _descend(
-            spread(pairs, by, "point_parent"), located_points.selectExpr("*", leaf), located_sites.selectExpr("*", leaf), by
-        )
+        _descend(spread(pairs, by, "point_parent"), *leaves, by)
         .groupBy(*keep, by)
         .agg(F.expr(f"min(struct({gap} AS chord, {site_id})) AS nearest"))
         .selectExpr(*keep, by, f"nearest.{site_id}", f"{arc_of_chord('nearest.chord')} AS distance_m")
@@ -137,7 +153,7 @@ def _enclosing_ball() -> list:
     return [*map(F.expr, centre), F.expr(f"sqrt({diagonal}) / 2D + {_SLACK_M} AS ball_m")]
 
 
-def _nearby_pairs(targets: DataFrame, sources: DataFrame, max_radius_m: float, margin_m: float = 0.01) -> DataFrame:
+def _nearby_pairs(targets: DataFrame, sources: DataFrame, max_radius_m: float, margin_m: float) -> DataFrame:
     """At least all pairs within ``radius_m`` plus the margin, once each, with the radius as the chord ``reach``.
 
     The lattice has rows of equal height, each cut into as many cells as fit around the globe there.

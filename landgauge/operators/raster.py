@@ -72,13 +72,16 @@ def max_per_pixel(pixels: DataFrame, bands: Sequence[str], by: Sequence[str] = (
     """
     slot = f"int(px & {_RUN - 1})"
     maxima = (f"max(if({slot} = {i}, {band}, NULL)) AS {band}_{i}" for i in range(_RUN) for band in bands)
-    unpacked = (f"CASE slot {' '.join(f'WHEN {i} THEN {band}_{i}' for i in range(_RUN))} END AS {band}" for band in bands)
+
+    def unpack(band: str) -> str:
+        return f"CASE slot {' '.join(f'WHEN {i} THEN {band}_{i}' for i in range(_RUN))} END AS {band}"
+
     return (
         pixels.groupBy(*by, F.expr(f"{floor_div('px', _RUN)} AS run"), "py")
         .agg(F.expr(f"bit_or(shiftleft(1, {slot})) AS filled"), *map(F.expr, maxima))
         .selectExpr("*", f"explode(sequence(0, {_RUN - 1})) AS slot")
         .where("shiftright(filled, slot) & 1 = 1")
-        .selectExpr(*by, f"run * {_RUN} + slot AS px", "py", *unpacked)
+        .selectExpr(*by, f"run * {_RUN} + slot AS px", "py", *map(unpack, bands))
     )
 
 
@@ -183,7 +186,10 @@ def downsample_mean(pixels: DataFrame, band: str, grid: Grid, target: Grid) -> D
     return (
         apportion(pixels.select("px", "py", band), grid, target)
         .groupBy("px", "py")
-        .agg(F.expr(f"sum(weight * {band}) / sum(weight) AS {band}"), F.expr("least(sum(weight), 1D) AS observed_share"))
+        .agg(
+            F.expr(f"sum(weight * {band}) / sum(weight) AS {band}"),
+            F.expr("least(sum(weight), 1D) AS observed_share"),
+        )
     )
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import broadcast_if_small
+from landgauge.execution import broadcast_if_small, never_broadcast
 from landgauge.functions.crs import LON_LAT
 from landgauge.functions.grid import Grid
 from landgauge.functions.literals import double, is_finite
@@ -56,7 +56,8 @@ def join_rectangles(left: DataFrame, right: DataFrame, on: Sequence[str] = (), a
     on the left than on the right, and rows that agree in it are never even compared.
     """
     left, right = _with_lattice(left, FINEST_DEGREES), _with_lattice(right, FINEST_DEGREES)
-    used = left.selectExpr("lattice", "true AS by_left").union(right.selectExpr("lattice", "false")).distinct().collect()
+    uses = left.selectExpr("lattice", "true AS by_left").union(right.selectExpr("lattice", "false"))
+    used = uses.distinct().collect()
     left_lattices = {row.lattice for row in used if row.by_left}
     right_lattices = {row.lattice for row in used if not row.by_left}
 
@@ -71,13 +72,13 @@ def join_rectangles(left: DataFrame, right: DataFrame, on: Sequence[str] = (), a
     )
     if apart:
         rivals = right_cells.select(*key, f"other_{apart}").distinct()
-        left_cells = left_cells.hint("merge").join(rivals, key).where(f"{apart} < other_{apart}")
+        left_cells = never_broadcast(left_cells).join(rivals, key).where(f"{apart} < other_{apart}")
         key.append(f"other_{apart}")
     meet = "west <= other_east AND other_west <= east AND south <= other_north AND other_south <= north"
     in_first_shared_cell = (
         "cell_x = floor(greatest(west, other_west) / cell) AND cell_y = floor(greatest(south, other_south) / cell)"
     )
-    pairs = left_cells.hint("merge").join(right_cells, key).where(f"{meet} AND {in_first_shared_cell}")
+    pairs = never_broadcast(left_cells).join(right_cells, key).where(f"{meet} AND {in_first_shared_cell}")
     return pairs.drop(*_CELL, "on_left_lattice")
 
 

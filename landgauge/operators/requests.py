@@ -56,7 +56,7 @@ def request_features(parsed: DataFrame) -> DataFrame:
     return explode_features(parsed, "collection", "request_id", HEADER)
 
 
-def judge_locations(inspected_features: DataFrame) -> DataFrame:
+def validate_locations(inspected_features: DataFrame) -> DataFrame:
     """Back to one row per request: its ``HEADER``, ``feature_count``, box and ``location_verdict``.
 
     That is ``ok`` or the first of these faults: ``malformed_json``, ``no_collection``, ``bad_crs``,
@@ -78,10 +78,10 @@ def judge_locations(inspected_features: DataFrame) -> DataFrame:
     )
 
 
-def imagery_needs(judged: DataFrame) -> DataFrame:
+def imagery_needs(validated: DataFrame) -> DataFrame:
     """``request_id``, box and ``IMAGERY_KEY`` of the valid requests whose metric is computed from images."""
     is_thermal = f"metric = '{TEMPERATURE.name}'"
-    return judged.where(_NEEDS_IMAGERY).selectExpr(
+    return validated.where(_NEEDS_IMAGERY).selectExpr(
         "request_id",
         *BOUNDS,
         f"if({is_thermal}, '{SCENE_COLLECTIONS[MAIN_MISSION]}', '{TILE_COLLECTION}') AS collection_name",
@@ -89,12 +89,12 @@ def imagery_needs(judged: DataFrame) -> DataFrame:
     )
 
 
-def decide_outcomes(judged: DataFrame, footprints: DataFrame) -> DataFrame:
+def decide_outcomes(validated: DataFrame, footprints: DataFrame) -> DataFrame:
     """Adds ``image_count``, the ``outcome`` and, unless that is ``runnable`` or ``empty``, its ``reason``.
 
     The footprints must have the ``IMAGERY_KEY``.
     """
-    counts = count_footprints(imagery_needs(judged), footprints, by=["request_id"], on=IMAGERY_KEY)
+    counts = count_footprints(imagery_needs(validated), footprints, by=["request_id"], on=IMAGERY_KEY)
     decision = """CASE
         WHEN parameter_verdict != 'ok' THEN array('rejected_parameters', parameter_verdict)
         WHEN location_verdict != 'ok' THEN array('rejected_location', location_verdict)
@@ -103,7 +103,7 @@ def decide_outcomes(judged: DataFrame, footprints: DataFrame) -> DataFrame:
         ELSE array('runnable', NULL)
     END"""
     return (
-        judged.join(counts, "request_id", "left")
+        validated.join(counts, "request_id", "left")
         .withColumn("image_count", F.expr(f"if({_NEEDS_IMAGERY}, coalesce(image_count, 0), NULL)"))
         .selectExpr("*", f"{decision}[0] AS outcome", f"{decision}[1] AS reason")
     )

@@ -51,7 +51,8 @@ def first_crossing(epochs: Sequence[int] = EPOCHS) -> str:
     An expression over the ``zonal_sums`` of the epochs' bands.
     """
     share = double(URBAN_SHARE - _SHARE_TOLERANCE)
-    return f"CASE {' '.join(f'WHEN {band_name(epoch)} >= {share} * area_m2 THEN {epoch}' for epoch in sorted(epochs))} END"
+    branches = (f"WHEN {band_name(epoch)} >= {share} * area_m2 THEN {epoch}" for epoch in sorted(epochs))
+    return f"CASE {' '.join(branches)} END"
 
 
 def attach(zones: DataFrame, *values: DataFrame, key: str = "zone_key") -> DataFrame:

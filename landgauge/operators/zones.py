@@ -109,9 +109,7 @@ def zone_edges(zones: DataFrame, x: str, y: str, keep: Sequence[str] = ("zone_ke
     Edges are turned so that, on that plane, shells have a positive signed area and holes a negative one:
     the zone lies on the side of greater y of every edge that runs towards greater x.
     """
-    turned = f"if(({geometry.signed_area('ring')} > 0) = (ring_no = 0), ring, reverse(ring))"
-    moved = geometry.map_vertices("polygons", x, y)
-    rings = f"flatten(transform({moved}, part -> transform(part, (ring, ring_no) -> {turned})))"
+    rings = f"flatten({geometry.oriented(geometry.map_vertices('polygons', x, y))})"
     edge = "named_struct('x1', ring[i].x, 'y1', ring[i].y, 'x2', next.x, 'y2', next.y)"
     edges = f"flatten(transform({rings}, ring -> transform(slice(ring, 2, size(ring)), (next, i) -> {edge})))"
     return zones.selectExpr(*keep, f"inline({edges})")

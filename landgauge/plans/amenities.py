@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import concurrently, materialize
 from landgauge.functions.literals import literal
+from landgauge.functions.seasons import Season
 from landgauge.functions.sphere import is_located
 from landgauge.operators.amenities import (
     CATEGORIES,
@@ -20,9 +21,10 @@ from landgauge.operators.amenities import (
     workers,
 )
 from landgauge.operators.overlay import points_in_zones
-from landgauge.operators.proximity import nearest_sites, totals_within
+from landgauge.operators.proximity import aggregate_around, nearest_sites, totals_within
 from landgauge.operators.zonal import attach
 from landgauge.operators.zones import with_centroids
+from landgauge.plans.imagery import HOT_SEASON, Imagery
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
 
@@ -105,15 +107,14 @@ def amenity_access_score(spark: SparkSession, data_dir: str) -> DataFrame:
     those ratios, weighted by importance, over the amenities that reach it.
     """
     zones, amenities = _zones_and_amenities(spark, data_dir)
-    demands = {"_and_".join(category.census_groups): demand(category) for category in CATEGORIES}
-    blocks = materialize(
-        with_centroids(zones)
-        .join(Archive(spark, data_dir).table("population"), "zone_id")
-        .selectExpr("zone_key", "zone_id", "lon", "lat", *(f"coalesce({sql}, 0) {name}" for name, sql in demands.items()))
-    )
-    own_demand = " ".join(f"WHEN {literal(one.name)} THEN {'_and_'.join(one.census_groups)}" for one in CATEGORIES)
+    # Several categories serve the same people, so each distinct demand is summed only once.
+    columns = {formula: f"demand_{number}" for number, formula in enumerate(map(demand, CATEGORIES))}
+    demands = (f"coalesce({formula}, 0) AS {name}" for formula, name in columns.items())
+    census = Archive(spark, data_dir).table("population").selectExpr("zone_id", *demands)
+    blocks = materialize(with_centroids(zones).select("zone_key", "zone_id", "lon", "lat").join(census, "zone_id"))
+    own_demand = " ".join(f"WHEN {literal(category.name)} THEN {columns[demand(category)]}" for category in CATEGORIES)
     catchments = totals_within(
-        amenities.drop(*_SUPPLY), blocks.drop("zone_key", "zone_id"), list(demands), MAX_RADIUS_M
+        amenities.drop(*_SUPPLY), blocks.drop("zone_key", "zone_id"), list(columns.values()), MAX_RADIUS_M
     ).selectExpr("category", "amenity_id", f"CASE category {own_demand} END AS demand")
     ratios = amenities.join(catchments, ["category", "amenity_id"], "left").selectExpr(
         "category", "radius_m", "lon", "lat", "if(demand > 0, capacity / demand, 0D) AS ratio"
@@ -126,6 +127,18 @@ def amenity_access_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(blocks, scores).select("zone_id", "access_score", "categories_reached").fillna(0)
 
 
+def amenity_heat(
+    spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON, radius_m: float = 100.0
+) -> DataFrame:
+    """The surface temperature around each amenity, to find the schools and clinics that most need shade."""
+    imagery = Imagery.open(spark, data_dir)
+    heat = ["count(*) AS pixels", "avg(temperature_c) AS mean_c", "max(temperature_c) AS max_c"]
+    composite, grid = imagery.composite(season), imagery.archive.thermal_grid
+    return aggregate_around(_amenities(spark, data_dir), composite, grid, radius_m, heat).selectExpr(
+        "category", "amenity_id", "coalesce(pixels, 0) AS pixel_count", "mean_c", "max_c"
+    )
+
+
 def _amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     return classify(current_establishments(archive.table("establishments")), archive.table("parks"))

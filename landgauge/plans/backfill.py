@@ -54,11 +54,10 @@ class MetricStore:
     def read(self, metric: str) -> DataFrame:
         """The metric's finished slices. A filter on ``slice_name`` reads the files of that slice alone."""
         table, finished = self._table(metric), self.finished(metric)
-        parts = (
-            table.read([commit]).where(F.col("slice_name").isin([name for name in finished if finished[name] == commit]))
-            for commit in set(finished.values())
-        )
-        rows = reduce(DataFrame.unionByName, parts) if finished else table.read([])
+        rows = table.read([])
+        for commit in set(finished.values()):
+            current = [name for name, holder in finished.items() if holder == commit]
+            rows = rows.unionByName(table.read([commit]).where(F.col("slice_name").isin(current)))
         return rows.select("zone_id", F.lit(metric).alias("metric"), "slice_name", "status", "metric_value")
 
     def write(self, metric: str, rows: DataFrame) -> None:
@@ -101,7 +100,8 @@ def backfill_metrics(
 def _slice_rows(study: Study, metric: str, names: list[str]) -> DataFrame:
     values, images, slice_name = _values_and_images(study, metric, names)
     rows = study.zones.select("zone_key", "zone_id", "location_id", F.explode(F.lit(names)).alias("slice_name"))
-    values = values.selectExpr("zone_key", f"{slice_name} AS slice_name", f"double({COLUMN_OF_METRIC[metric]}) value")
+    column = COLUMN_OF_METRIC[metric]
+    values = values.selectExpr("zone_key", f"{slice_name} AS slice_name", f"double({column}) AS value")
     rows = rows.join(values, ["zone_key", "slice_name"], "left")
     served = "true"
     if images is not None:
@@ -109,7 +109,10 @@ def _slice_rows(study: Study, metric: str, names: list[str]) -> DataFrame:
         footprints = with_footprints(images).selectExpr("*", f"{slice_name} AS slice_name")
         rows, served = rows.join(count_footprints(study.boxes, footprints, key), key, "left"), "image_count > 0"
     return rows.selectExpr(
-        "zone_id", "slice_name", f"if({served}, 'ok', 'no_imagery') AS status", f"if({served}, value, NULL) metric_value"
+        "zone_id",
+        "slice_name",
+        f"if({served}, 'ok', 'no_imagery') AS status",
+        f"if({served}, value, NULL) AS metric_value",
     )
 
 

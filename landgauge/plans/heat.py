@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize
+from landgauge.execution import join_back, materialize
 from landgauge.functions.bands import is_urban
-from landgauge.functions.crs import LON_LAT
 from landgauge.functions.literals import double
 from landgauge.functions.seasons import SEASON_YEARS, SEASONS, Season, season_columns, season_year
-from landgauge.functions.sphere import is_located
 from landgauge.operators.adjacency import neighbour_totals, with_regions
 from landgauge.operators.built import CURRENT_EPOCH
 from landgauge.operators.ordering import with_running_total
-from landgauge.operators.proximity import pairs_within
+from landgauge.operators.proximity import aggregate_around
 from landgauge.operators.raster import clip_to_boxes, sample
 from landgauge.operators.zonal import attach, weighted_mean
 from landgauge.plans.imagery import HOT_SEASON, Imagery
@@ -79,6 +77,36 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each zone is warming: the median slope between like seasons of different years.
+
+    This seasonal Theil-Sen estimate is blind to the yearly cycle and hardly moved by one odd season. Of its
+    ``comparisons``, at most 24, the later season was ``warmer`` in about half if there is no trend.
+    """
+    study = Study.open(spark, data_dir)
+    series = "OVER (PARTITION BY zone_key ORDER BY season, season_year)"
+    slopes = (
+        f"if(season = lag(season, {back}) {series}, (temperature_c - lag(temperature_c, {back}) {series})"
+        f" / (season_year - lag(season_year, {back}) {series}), NULL)"
+        for back in range(1, len(SEASON_YEARS))
+    )
+    return (
+        study.temperatures(SEASONS)
+        .selectExpr("*", *season_columns())
+        .selectExpr("zone_key", f"array({', '.join(slopes)}) AS slopes")
+        .selectExpr("zone_key", "explode(slopes) AS slope")
+        .dropna()
+        .groupBy("zone_key")
+        .agg(
+            F.expr("count(*) AS comparisons"),
+            F.expr("count_if(slope > 1e-9) AS warmer"),
+            F.expr("median(slope) AS trend_c_per_year"),
+        )
+        .join(study.zones, "zone_key")
+        .select("zone_id", "comparisons", "warmer", "trend_c_per_year")
+    )
+
+
 def urban_heat_island(
     spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON, epoch: int = CURRENT_EPOCH
 ) -> DataFrame:
@@ -119,7 +147,7 @@ def temperature_hot_spots(spark: SparkSession, data_dir: str, *, season: Season
         F.expr("if(stddev_pop(temperature_c) < 1e-6, NULL, stddev_pop(temperature_c)) AS deviation_c"),
     )
     return (
-        attach(zones.join(locations, "location_id"), neighbour_totals(zones, "temperature_c"))
+        attach(join_back(zones, locations, ["location_id"]), neighbour_totals(zones, "temperature_c"))
         .selectExpr(
             "zone_id",
             "coalesce(neighbour_count, 0) AS neighbour_count",
@@ -176,26 +204,16 @@ def park_cooling(
 ) -> DataFrame:
     """The temperature within ``inner_m`` of each park against that of the ring from there to ``outer_m``."""
     imagery = Imagery.open(spark, data_dir)
-    grid = imagery.archive.thermal_grid
-    parks = imagery.archive.table("parks").where(is_located()).selectExpr("*", "lon AS park_lon", "lat AS park_lat")
-    place = ["park_lon", "park_lat"]
-    circles = parks.selectExpr(*place, "lon", "lat", f"{double(outer_m)} AS radius_m").distinct()
-    centres = imagery.composite(season).selectExpr(
-        f"{grid.x('px + 0.5D', LON_LAT)} AS lon", f"{grid.y('py + 0.5D', LON_LAT)} AS lat", "temperature_c"
-    )
-    rings = (
-        pairs_within(circles, centres, outer_m)
-        .selectExpr("*", f"distance_m <= {double(inner_m)} AS is_inner")
-        .groupBy(place)
-        .agg(
-            F.expr("count_if(is_inner) AS inner_pixels"),
-            F.expr("count_if(NOT is_inner) AS outer_pixels"),
-            F.expr("avg(if(is_inner, temperature_c, NULL)) AS inner_c"),
-            F.expr("avg(if(is_inner, NULL, temperature_c)) AS outer_c"),
-        )
-    )
+    is_inner = f"distance_m <= {double(inner_m)}"
+    rings = [
+        f"count_if({is_inner}) AS inner_pixels",
+        f"count_if(NOT {is_inner}) AS outer_pixels",
+        f"avg(if({is_inner}, temperature_c, NULL)) AS inner_c",
+        f"avg(if({is_inner}, NULL, temperature_c)) AS outer_c",
+    ]
+    parks, grid = imagery.archive.table("parks"), imagery.archive.thermal_grid
     return (
-        parks.join(rings, place, "left")
+        aggregate_around(parks, imagery.composite(season), grid, outer_m, rings)
         .fillna(0, ["inner_pixels", "outer_pixels"])
         .selectExpr("park_id", "inner_pixels", "outer_pixels", "inner_c", "outer_c", "outer_c - inner_c AS cooling_c")
     )

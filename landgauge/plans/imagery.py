@@ -44,6 +44,10 @@ class Imagery:
         """The catalog rows of the missions' scenes, of any or no date."""
         return catalog.scenes(self.archive.catalogued(), missions)
 
+    def dated_scenes(self, missions: Sequence[int] = MISSIONS) -> DataFrame:
+        """The catalog rows of the missions' scenes whose date is known."""
+        return self.scenes(missions).where("acquired_at IS NOT NULL")
+
     def seasonal_scenes(self, seasons: Sequence[Season], missions: Sequence[int] = (MAIN_MISSION,)) -> DataFrame:
         """The catalog rows of the scenes that count for the seasons."""
         return catalog.acquired_in(self.scenes(missions), seasons)
@@ -52,24 +56,14 @@ class Imagery:
         """The catalog rows of the canopy tiles."""
         return catalog.tiles(self.archive.catalogued())
 
-    def select(self, table: str, images: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """A pixel table and the images to join it with, both narrowed as far as pays for the table's size."""
-        pixels = self.archive.table(table)
-        if size_in_bytes(pixels) < MIN_PRUNED_BYTES:
-            return pixels, images
-        needed = materialize(images if self.places is None else catalog.meeting_any(images, self.places))
-        ids = [row.image_id for row in needed.select("image_id").limit(MAX_LISTED_IMAGES + 1).collect()]
-        return pixels if len(ids) > MAX_LISTED_IMAGES else pixels.where(one_of("image_id", ids)), needed
-
     def observations(self, scenes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The clear observations of the scenes, with their ``keep`` columns."""
-        return clear_observations(*self.select("scene_pixels", scenes), self.archive.thermal_grid, keep)
+        return clear_observations(*self._select("scene_pixels", scenes), self.archive.thermal_grid, keep)
 
     def dated_observations(self, *keep: str, **derived: str) -> DataFrame:
-        """The clear observations of both missions that have a date, with columns of or ``derived`` from their scenes."""
-        scenes = self.scenes().where("acquired_at IS NOT NULL")
-        described = scenes.selectExpr("*", *(f"{formula} AS {name}" for name, formula in derived.items()))
-        return self.observations(described, [*keep, *derived])
+        """The clear observations of all dated scenes, with columns of their scene or ``derived`` from these."""
+        scenes = self.dated_scenes().selectExpr("*", *(f"{formula} AS {name}" for name, formula in derived.items()))
+        return self.observations(scenes, [*keep, *derived])
 
     def composite(self, season: Season = HOT_SEASON) -> DataFrame:
         """The temperature raster of a season."""
@@ -81,11 +75,12 @@ class Imagery:
 
     def heights(self, min_height: float | None = None) -> DataFrame:
         """The aligned heights of the tiles, before they are merged."""
-        return aligned_heights(*self.select("canopy_pixels", self.tiles()), self.archive.canopy_grid, min_height)
+        return aligned_heights(*self._select("canopy_pixels", self.tiles()), self.archive.canopy_grid, min_height)
 
     def mosaic(self, min_height: float | None = None) -> DataFrame:
         """``px``, ``py``, ``height_m`` and ground ``pixel_m2`` of the mosaic, or of its pixels at least that high."""
-        return max_mosaic(self.heights(min_height)).selectExpr("*", f"{self.archive.canopy_grid.pixel_area()} pixel_m2")
+        area = self.archive.canopy_grid.pixel_area()
+        return max_mosaic(self.heights(min_height)).selectExpr("*", f"{area} AS pixel_m2")
 
     def built(self, epoch: int) -> DataFrame:
         """The usable ``built_surface`` of an epoch."""
@@ -95,8 +90,20 @@ class Imagery:
         """The built surface with a band per epoch."""
         return stack_epochs(self._built_pixels(), epochs)
 
+    def _select(self, table: str, images: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Pixels and the images to join them with, both narrowed as far as pays for the table's size."""
+        pixels = self.archive.usable_pixels(table)
+        if size_in_bytes(pixels) < MIN_PRUNED_BYTES:
+            return pixels, images
+        needed = materialize(images if self.places is None else catalog.meeting_any(images, self.places))
+        pixels = self.archive.usable_pixels(table, needed)
+        ids = [row.image_id for row in needed.select("image_id").limit(MAX_LISTED_IMAGES + 1).collect()]
+        if len(ids) <= MAX_LISTED_IMAGES:
+            pixels = pixels.where(one_of("image_id", ids))
+        return pixels, needed
+
     def _built_pixels(self) -> DataFrame:
-        pixels = self.archive.table("built_pixels")
+        pixels = self.archive.usable_pixels("built_pixels")
         if self.places is None or size_in_bytes(pixels) < MIN_PRUNED_BYTES:
             return pixels
         region = Box.around(self.places)

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.functions.bands import EPOCHS
-from landgauge.metrics import METRICS
-from landgauge.operators.built import CURRENT_EPOCH, band_name
-from landgauge.operators.zonal import attach, weighted_mean, zonal_sum
+from landgauge.metrics import COLUMN_OF_METRIC, METRICS
+from landgauge.operators.zonal import weighted_mean
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
-from landgauge.sources.geojson import json_string, parse_document
+from landgauge.sources.geojson import feature_text, json_string, parse_document
 from landgauge.sources.metadata import with_units
 from landgauge.sources.store import OutputFolder
 
@@ -86,19 +82,9 @@ def urbanization_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def zone_data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each zone that each raster really observed, by which to judge its zeros and means."""
-    study = Study.open(spark, data_dir)
-    archive, imagery = study.archive, study.imagery
-    thermal = zonal_sum(study.weigh_thermal(imagery.composite()), archive.thermal_grid.pixel_area(), "thermal_m2")
-    canopy = zonal_sum(study.weigh_canopy([-math.inf]), "pixel_m2", "canopy_m2")
-    observed_m2 = f"if({band_name(CURRENT_EPOCH)} IS NULL, 0D, weight * {archive.built_grid.pixel_area()})"
-    epochs = " + ".join(f"least(count({band_name(epoch)}), 1)" for epoch in EPOCHS)
-    built = study.weigh_built().groupBy("zone_key").agg(F.expr(f"sum({observed_m2}) built_m2"), F.expr(f"{epochs} epochs"))
-    return attach(study.zones, thermal, canopy, built).selectExpr(
-        "zone_id",
-        "coalesce(thermal_m2, 0D) / area_m2 AS thermal_share",
-        "coalesce(canopy_m2, 0D) / area_m2 AS canopy_share",
-        "coalesce(built_m2, 0D) / area_m2 AS built_data_share",
-        "coalesce(epochs, 0) AS epochs_observed",
-    )
+def indicators_to_geojson(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Writes the zones with their indicators as GeoJSON features, one per line, ready for maps and GIS tools."""
+    zones = Study.open(spark, data_dir).indicators()
+    properties = ["location_id", "zone_ord", "area_m2", *COLUMN_OF_METRIC.values(), "tree_share", "built_share"]
+    features = zones.selectExpr(f"{feature_text('zone_id', 'polygons', 'crs', properties)} AS feature")
+    return OutputFolder(spark, output_dir).publish("features", features, file_format="text")

@@ -1,8 +1,4 @@
-"""Loading raw pixel deliveries into a clean raster store.
-
-The store has one table per raster, with each usable pixel once, on its own grid. It is partitioned by year or
-epoch and by area, and sorted within files, so reading one period or one place skips the rest.
-"""
+"""Loading raw pixel deliveries into the clean raster store."""
 
 from __future__ import annotations
 
@@ -12,38 +8,38 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.execution import concurrently, materialize
+from landgauge.execution import concurrently, materialize, never_broadcast
 from landgauge.functions.bands import EPOCHS, has_built_data, has_height, has_thermal_data
-from landgauge.functions.literals import floor_div, one_of
-from landgauge.functions.seasons import utc_date
+from landgauge.functions.literals import one_of
 from landgauge.operators.catalog import SCENE_COLLECTIONS, TILE_COLLECTION
+from landgauge.operators.raster import max_per_pixel
 from landgauge.sources.archive import Archive
+from landgauge.sources.raster_store import StoredRaster, with_image_dates
 from landgauge.sources.store import OutputFolder
 
 
 class Delivery(NamedTuple):
-    """A raw pixel table. Areas are squares of ``area_pixels``, some hundreds of kilometres across."""
+    """A raw pixel table: the column that names its images or epochs, and which of its pixels are wanted."""
 
     table: str
     key: str
     usable: str
     collections: tuple[str, ...]
-    period: tuple[str, ...]
-    area_pixels: int
 
 
 DELIVERIES = (
-    Delivery("scene_pixels", "image_id", has_thermal_data(), (*SCENE_COLLECTIONS.values(),), ("acquired_year",), 2**14),
-    Delivery("canopy_pixels", "image_id", has_height(), (TILE_COLLECTION,), (), 2**18),
-    Delivery("built_pixels", "epoch_year", has_built_data(), (), ("epoch_year",), 2**13),
+    Delivery("scene_pixels", "image_id", has_thermal_data(), tuple(SCENE_COLLECTIONS.values())),
+    Delivery("canopy_pixels", "image_id", has_height(), (TILE_COLLECTION,)),
+    Delivery("built_pixels", "epoch_year", has_built_data(), ()),
 )
 
 
 def ingest_rasters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Adds the delivered pixels to the store and accounts, per image or epoch, for every delivered row.
+    """Adds the delivered pixels to the raster store and accounts, per image or epoch, for every delivered row.
 
     Rows that belong to no catalogued image or epoch go to ``rejected_<table>`` with the reason. Pixels that are
-    already in the store or the quarantine are skipped, so loading a delivery again changes nothing.
+    already in the store or the quarantine are skipped, so loading a delivery again changes nothing. If the
+    store is the folder ``raster_store`` in the data folder, the other jobs take their clean pixels from it.
     """
     archive, store = Archive(spark, data_dir), OutputFolder(spark, output_dir)
     accounts = concurrently(spark, *(partial(_ingest, archive, store, delivery) for delivery in DELIVERIES))
@@ -52,33 +48,33 @@ def ingest_rasters(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 def _ingest(archive: Archive, store: OutputFolder, delivery: Delivery) -> DataFrame:
     raw = archive.table(delivery.table)
-    distinct = raw.groupBy(raw.columns).agg(F.expr("count(*) AS copies"))
-    pixels = materialize(_with_reason(distinct, archive, delivery))
     identity = [delivery.key, "px", "py"]
+    distinct = max_per_pixel(raw, raw.drop(*identity).columns, by=[delivery.key])
+    pixels = materialize(_with_reason(distinct, archive, delivery))
 
-    areas = [f"{floor_div(f'p{axis}', delivery.area_pixels)} AS area_{axis}" for axis in "xy"]
-    clean = pixels.where(f"reason IS NULL AND {delivery.usable}").drop("copies", "reason").selectExpr("*", *areas)
-    layout = [*delivery.period, *(["grid_id"] if delivery.collections else []), "area_x", "area_y"]
-    table = store.table(delivery.table, clean.schema, partition_by=layout)
+    is_clean = f"reason IS NULL AND {delivery.usable}"
     rejected = pixels.where("reason IS NOT NULL").select(*raw.columns, "reason")
     quarantine = store.table(f"rejected_{delivery.table}", rejected.schema)
-
-    new = clean.join(table.read_partitions_of(clean), identity, "left_anti")
     concurrently(
         archive.spark,
-        lambda: table.append(new.hint("rebalance", *layout).sortWithinPartitions(*layout, delivery.key, "py", "px")),
-        lambda: quarantine.append(rejected.join(quarantine.read(), identity, "left_anti")),
+        lambda: StoredRaster(store, delivery.table).add(pixels.where(is_clean), delivery.key),
+        lambda: quarantine.append(rejected.join(never_broadcast(quarantine.read()), identity, "left_anti")),
     )
 
-    account = pixels.groupBy(delivery.key).agg(
-        F.expr("sum(copies) AS delivered_rows"),
-        F.expr("sum(copies - 1) AS repeated_rows"),
+    delivered = raw.groupBy(delivery.key).agg(F.expr("count(*) AS delivered_rows"))
+    classed = pixels.groupBy(delivery.key).agg(
+        F.expr("count(*) AS distinct_rows"),
         F.expr("count(reason) AS rejected_rows"),
-        F.expr(f"count_if(reason IS NULL AND {delivery.usable} IS NOT TRUE) AS masked_rows"),
-        F.expr(f"count_if(reason IS NULL AND {delivery.usable}) AS stored_rows"),
+        F.expr(f"count_if({is_clean}) AS stored_rows"),
     )
-    return account.selectExpr(
-        f"'{delivery.table}' AS source_table", f"bigint({delivery.key}) AS source_key", *account.columns[1:]
+    return delivered.join(classed, delivery.key).selectExpr(
+        f"'{delivery.table}' AS source_table",
+        f"bigint({delivery.key}) AS source_key",
+        "delivered_rows",
+        "delivered_rows - distinct_rows AS repeated_rows",
+        "rejected_rows",
+        "distinct_rows - rejected_rows - stored_rows AS masked_rows",
+        "stored_rows",
     )
 
 
@@ -91,8 +87,7 @@ def _with_reason(pixels: DataFrame, archive: Archive, delivery: Delivery) -> Dat
         WHEN crs IS NULL THEN 'unknown_grid'
         WHEN NOT {one_of("collection_name", delivery.collections)} THEN 'wrong_collection'
     END"""
-    return (
-        pixels.join(archive.with_grids(archive.table("images")), "image_id", "left")
-        .selectExpr(*pixels.columns, "grid_id", f"{utc_date('acquired_at')} AS acquired_on", f"{reason} AS reason")
-        .selectExpr("*", "year(acquired_on) AS acquired_year")
+    images = with_image_dates(archive.with_grids(archive.table("images")))
+    return pixels.join(images, "image_id", "left").selectExpr(
+        *pixels.columns, "grid_id", "acquired_on", "acquired_year", f"{reason} AS reason"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import materialize
 from landgauge.functions.bands import EPOCH_STEP, EPOCHS, FULLY_BUILT_M2, celsius
+from landgauge.functions.grid import Grid
 from landgauge.functions.literals import clamp, double, floor_div
 from landgauge.functions.seasons import SECONDS_PER_DAY, Season
 from landgauge.operators.built import CURRENT_EPOCH, band_name, stack_epochs
@@ -21,6 +22,15 @@ from landgauge.sources.metadata import with_grid
 
 _PROFILE = ["temperature_c", "tree_share", "built_share"]
 
+# What the next growth of a pixel is predicted from: its built `share` and its last `step` in square metres.
+_GROWTH_FEATURES = {
+    "share": "share",
+    "share_squared": "share * share",
+    "rise": "greatest(step, 0D)",
+    "fall": "least(step, 0D)",
+    "rise_when_full": "greatest(step, 0D) * share",
+}
+
 
 def temperature_regression(spark: SparkSession, data_dir: str, *, min_zones: int = 10) -> DataFrame:
     """Per location, by how many degrees full tree cover and full built cover change a zone's temperature.
@@ -32,7 +42,9 @@ def temperature_regression(spark: SparkSession, data_dir: str, *, min_zones: int
         "pow(covar_pop(tree_share, built_share), 2) <= 0.9999D * var_pop(tree_share) * var_pop(built_share)"
     )
     zones = _profiled_zones(spark, data_dir)
-    fits = fit_per_group(zones, _PROFILE[1:], "temperature_c", ["location_id"], also=[f"{identifiable} AS identifiable"])
+    fits = fit_per_group(
+        zones, ["tree_share", "built_share"], "temperature_c", ["location_id"], also=[f"{identifiable} AS identifiable"]
+    )
     names = {
         "intercept": "intercept_c",
         "tree_share_effect": "tree_effect_c",
@@ -46,7 +58,9 @@ def temperature_regression(spark: SparkSession, data_dir: str, *, min_zones: int
     )
 
 
-def annual_temperature_cycle(spark: SparkSession, data_dir: str, *, min_months: int = 8, min_years: int = 3) -> DataFrame:
+def annual_temperature_cycle(
+    spark: SparkSession, data_dir: str, *, min_months: int = 8, min_years: int = 3
+) -> DataFrame:
     """Per pixel, a level at the start of 2024, a linear trend and a yearly sine wave fitted to all observations.
 
     Only pixels seen in enough different months and years are fitted, since otherwise the terms blur.
@@ -95,30 +109,10 @@ def built_surface_forecast(spark: SparkSession, data_dir: str, *, epoch: int = C
     stacked = stack_epochs(Archive(spark, data_dir).table("built_pixels"), [*past, coming]).selectExpr(
         "px", "py", f"array({', '.join(map(band_name, past))}) AS history", f"{band_name(coming)} AS outcome"
     )
-
-    def back(steps: int) -> str:
-        return f"get(history, now - {steps})"
-
-    features = {
-        "share": "share",
-        "share_squared": "share * share",
-        "rise": "greatest(step, 0D)",
-        "fall": "least(step, 0D)",
-        "rise_when_full": "greatest(step, 0D) * share",
-    }
-
-    def described(now: str) -> DataFrame:
-        last_step = f"coalesce({', '.join(f'({back(0)} - {back(gap)}) / {gap}' for gap in (1, 2, 3))}, 0D)"
-        return (
-            stacked.selectExpr("*", f"{now} AS now")
-            .selectExpr("*", f"{back(0)} AS built", f"{back(0)} / {double(FULLY_BUILT_M2)} share", f"{last_step} step")
-            .where("built IS NOT NULL")
-            .withColumns({name: F.expr(formula) for name, formula in features.items()})
-        )
-
-    examples = described(f"explode(sequence(1, {len(past) - 1}))").selectExpr("*", f"{back(-1)} - built AS growth")
-    model = fit_model(examples.where("growth IS NOT NULL"), list(features), "growth")
-    return described(str(len(past) - 1)).selectExpr(
+    every_past_step = _growth_features(stacked.selectExpr("*", f"explode(sequence(1, {len(past) - 1})) AS now"))
+    examples = every_past_step.selectExpr("*", "get(history, now + 1) - built AS growth").where("growth IS NOT NULL")
+    model = fit_model(examples, list(_GROWTH_FEATURES), "growth")
+    return _growth_features(stacked.selectExpr("*", f"{len(past) - 1} AS now")).selectExpr(
         "px",
         "py",
         f"built AS built_{epoch}",
@@ -139,32 +133,25 @@ def temperature_downscaling(
     """
     check_factor(factor)
     imagery = Imagery.open(spark, data_dir)
-    archive = imagery.archive
-    fine = archive.thermal_grid.resized(archive.thermal_grid.cell_size / factor)
-    composite, mosaic = imagery.composite(season), imagery.mosaic(TREE_HEIGHT_M)
-    subpixels = composite.selectExpr("*", f"explode(sequence(0, {factor**2 - 1})) AS part").selectExpr(
-        f"px * {factor} + part % {factor} AS px",
-        f"py * {factor} + part div {factor} AS py",
-        "temperature_c AS coarse_c",
-        "part = 0 AS stands_for_siblings",
-    )
-    trees = (
-        apportion(mosaic.select("px", "py"), archive.canopy_grid, fine)
-        .groupBy("px", "py")
-        .agg(F.expr("least(sum(weight), 1D) AS tree_share"))
+    fine = imagery.archive.thermal_grid.resized(imagery.archive.thermal_grid.cell_size / factor)
+    subpixels = (
+        imagery.composite(season)
+        .selectExpr("*", f"explode(sequence(0, {factor**2 - 1})) AS part")
+        .selectExpr(
+            f"px * {factor} + part % {factor} AS px",
+            f"py * {factor} + part div {factor} AS py",
+            "temperature_c AS coarse_c",
+            "part = 0 AS stands_for_siblings",
+        )
     )
-    built = imagery.built(CURRENT_EPOCH).selectExpr("px", "py", f"built_surface / {double(FULLY_BUILT_M2)} built_share")
-    covered = sample(subpixels, fine, built, archive.built_grid, "left").join(trees, ["px", "py"], "left")
     siblings = f"OVER (PARTITION BY {floor_div('px', factor)}, {floor_div('py', factor)})"
     pixels = materialize(
-        covered.fillna({"tree_share": 0.0}).selectExpr(
+        _with_land_cover(subpixels, fine, imagery).selectExpr(
             "*", f"avg(tree_share) {siblings} AS coarse_trees", f"avg(built_share) {siblings} AS coarse_built"
         )
     )
-    examples = pixels.where("stands_for_siblings").selectExpr(
-        "coarse_c", "coarse_trees", "coalesce(coarse_built, 0D) AS coarse_built", "double(coarse_built IS NULL) unmapped"
-    )
-    effects = fit_model(examples, ["coarse_trees", "coarse_built", "unmapped"], "coarse_c").effects
+    examples = pixels.where("stands_for_siblings").selectExpr("*", "double(coarse_built IS NULL) AS unmapped")
+    effects = fit_model(examples.fillna(0.0), ["coarse_trees", "coarse_built", "unmapped"], "coarse_c").effects
     detail = (
         f"{double(effects['coarse_trees'])} * (tree_share - coarse_trees) + "
         f"{double(effects['coarse_built'])} * coalesce(built_share - coarse_built, 0D)"
@@ -175,5 +162,32 @@ def temperature_downscaling(
     return with_grid(sharpened, fine)
 
 
+def _growth_features(pixels: DataFrame) -> DataFrame:
+    """Describes each pixel as it was at position ``now`` of its ``history``, if it is known then.
+
+    The last step is measured across masked epochs, and taken as 0 if there is nothing recent to measure from.
+    """
+    steps = ", ".join(f"(built - get(history, now - {gap})) / {gap}" for gap in (1, 2, 3))
+    return (
+        pixels.selectExpr("*", "get(history, now) AS built")
+        .where("built IS NOT NULL")
+        .selectExpr("*", f"built / {double(FULLY_BUILT_M2)} AS share", f"coalesce({steps}, 0D) AS step")
+        .withColumns({name: F.expr(formula) for name, formula in _GROWTH_FEATURES.items()})
+    )
+
+
+def _with_land_cover(pixels: DataFrame, grid: Grid, imagery: Imagery) -> DataFrame:
+    """Adds the ``tree_share`` of each pixel, and the ``built_share`` at its centre, null if that is masked."""
+    trees = (
+        apportion(imagery.mosaic(TREE_HEIGHT_M).select("px", "py"), imagery.archive.canopy_grid, grid)
+        .groupBy("px", "py")
+        .agg(F.expr("least(sum(weight), 1D) AS tree_share"))
+    )
+    share = f"built_surface / {double(FULLY_BUILT_M2)} AS built_share"
+    built = imagery.built(CURRENT_EPOCH).selectExpr("px", "py", share)
+    with_built = sample(pixels, grid, built, imagery.archive.built_grid, "left")
+    return with_built.join(trees, ["px", "py"], "left").fillna({"tree_share": 0.0})
+
+
 def _profiled_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.open(spark, data_dir).indicators().where("temperature_c IS NOT NULL AND built_share IS NOT NULL")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.execution import concurrently
+from landgauge.execution import concurrently, materialize
 from landgauge.functions.literals import lookup
 from landgauge.metrics import COLUMN_OF_METRIC, URBANIZATION_YEAR
 from landgauge.operators.checks import epoch_verdict, id_violations, is_infinite, require_none
@@ -24,7 +24,7 @@ def check_result_ids(spark: SparkSession, data_dir: str, *, strict: bool = False
     """The zone ids that a run lacks, has without their belonging to its location, or has more than once."""
     archive = Archive(spark, data_dir)
     reductions = archive.table("reductions")
-    expected = reductions.select(RUN).distinct().join(archive.table("zones"), "location_id")
+    expected = archive.table("zones").join(reductions.select(RUN).distinct(), "location_id")
     violations = id_violations(reductions, expected, RUN)
     if strict:
         require_none(violations, "runs with wrong zone ids")
@@ -60,11 +60,12 @@ def check_result_values(spark: SparkSession, data_dir: str, *, strict: bool = Fa
         lambda: with_position(archive.table("reductions"), RUN, ["row_pos"], "position"),
         lambda: _zones_in_order(archive),
     )
+    right_column = f"result_column = {lookup('metric', COLUMN_OF_METRIC)}"
     runs = (
         rows.join(zones, ["location_id", "zone_id"], "left")
         .groupBy(RUN)
         .agg(
-            F.expr(f"count_if((result_column = {lookup('metric', COLUMN_OF_METRIC)}) IS NOT TRUE) AS wrong_column_rows"),
+            F.expr(f"count_if(({right_column}) IS NOT TRUE) AS wrong_column_rows"),
             F.expr(f"count_if({is_infinite('result_value')}) AS infinite_rows"),
             F.expr("every(position <=> out_pos) AND count(*) <=> max(zone_count) AS in_order"),
         )
@@ -88,13 +89,17 @@ def align_to_zones(spark: SparkSession, data_dir: str, *, output_dir: str | None
         WHEN count(DISTINCT out_pos) != count(*) OR count(*) != max(zone_count) THEN 'wrong_ids'
         WHEN any({is_infinite("result_value")}) THEN 'infinite_value'
     END"""
-    faulty = matched.groupBy(RUN).agg(F.expr(f"{fault} AS reason")).where("reason IS NOT NULL")
-    output = OutputFolder(spark, output_dir)
-    refused = output.publish("refused_runs", reductions.join(faulty, RUN))
-    accepted = matched.join(refused.select(RUN).distinct(), RUN, "left_anti").selectExpr(
+    faulty = materialize(matched.groupBy(RUN).agg(F.expr(f"{fault} AS reason")).where("reason IS NOT NULL"))
+    accepted = matched.join(faulty, RUN, "left_anti").selectExpr(
         *RUN, "zone_id", "out_pos", "nanvl(result_value, NULL) AS metric_value"
     )
-    return output.publish("aligned_values", accepted.orderBy(*RUN, "out_pos"))
+    output = OutputFolder(spark, output_dir)
+    aligned, _ = concurrently(
+        spark,
+        lambda: output.publish("aligned_values", accepted.orderBy(*RUN, "out_pos")),
+        lambda: output.publish("refused_runs", reductions.join(faulty, RUN)),
+    )
+    return aligned
 
 
 def _zones_in_order(archive: Archive) -> DataFrame:

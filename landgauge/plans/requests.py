@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landgauge.execution import concurrently, materialize
 from landgauge.functions.bands import EPOCHS
@@ -31,7 +30,7 @@ from landgauge.operators.requests import (
     IS_VALID,
     decide_outcomes,
     imagery_needs,
-    judge_locations,
+    validate_locations,
     parse_requests,
     request_features,
     requested_season,
@@ -50,14 +49,14 @@ class RequestBatch:
     def __init__(self, archive: Archive, requests: DataFrame):
         self.archive = archive
         self.features = prepare_zones(request_features(parse_requests(requests)).drop("props_json", "property_count"))
-        self.judged = materialize(judge_locations(self.features))
+        self.validated = materialize(validate_locations(self.features))
 
     def outcomes(self) -> DataFrame:
         """One row per request with its header, ``image_count``, ``outcome`` and ``reason``."""
         imagery = Imagery(self.archive)
         scenes = imagery.seasonal_scenes(SEASONS).drop("mission", "acquired_on")
         images = scenes.unionByName(imagery.tiles().selectExpr("*", "0 AS season_no"))
-        return decide_outcomes(self.judged, with_footprints(images))
+        return decide_outcomes(self.validated, with_footprints(images))
 
     def answer(self) -> tuple[DataFrame, DataFrame]:
         """The outcomes of all requests, and a verified ``metric_value`` per feature of the runnable ones."""
@@ -66,12 +65,13 @@ class RequestBatch:
         )
         runnable = outcomes.where("outcome = 'runnable'")
         results, zones = (rows.join(runnable, "request_id", "left_semi") for rows in (measured, self.features))
-        verify_results(results, zones, ["request_id", "zone_id"], "metric_value", f"metric = '{URBANIZATION_YEAR.name}'")
+        is_year = f"metric = '{URBANIZATION_YEAR.name}'"
+        verify_results(results, zones, ["request_id", "zone_id"], "metric_value", epochs=is_year)
         return outcomes, results
 
     def _measure(self) -> DataFrame:
         """The values of all valid requests. Those without imagery meet no pixels and are dropped afterwards."""
-        valid = self.judged.where(IS_VALID)
+        valid = self.validated.where(IS_VALID)
         zones = self.features.join(valid, "request_id", "left_semi")
         imagery = Imagery(self.archive, imagery_needs(valid))
         values = concurrently(
@@ -153,8 +153,8 @@ def check_request_parameters(spark: SparkSession, data_dir: str, *, strict: bool
 
 def check_request_locations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The ``verdict`` on each request's GeoJSON location. With ``strict``, any but ``ok`` raises."""
-    judged = judge_locations(inspect_zones(request_features(_parsed(spark, data_dir))))
-    verdicts = judged.selectExpr("request_id", "location_verdict AS verdict", "bigint(feature_count) AS feature_count")
+    validated = validate_locations(inspect_zones(request_features(_parsed(spark, data_dir))))
+    verdicts = validated.selectExpr("request_id", "location_verdict AS verdict", "feature_count")
     return _all_ok(verdicts, "requests with a bad location") if strict else verdicts
 
 
@@ -164,7 +164,7 @@ def zones_from_geojson(spark: SparkSession, data_dir: str, *, output_dir: str |
     Writes ``zones``, and ``refused_documents`` with their reasons.
     """
     features = materialize(inspect_zones(request_features(_parsed(spark, data_dir))))
-    faulty = judge_locations(features).selectExpr("request_id", "location_verdict AS reason").where("reason != 'ok'")
+    faulty = validate_locations(features).selectExpr("request_id", "location_verdict AS reason").where("reason != 'ok'")
     documents = Archive(spark, data_dir).table("metric_requests").select("request_id", "request_json")
     output = OutputFolder(spark, output_dir)
     refused = output.publish("refused_documents", documents.distinct().join(faulty, "request_id"))

@@ -121,7 +121,7 @@ def mission_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sqrt(avg((c8 - c9) * (c8 - c9))) AS rms_difference_c"),
         )
     )
-    calendar = spark.range(SEASONS[0].number, SEASONS[-1].number + 1, numPartitions=1).selectExpr("int(id) AS season_no")
+    calendar = spark.range(SEASONS[0].number, SEASONS[-1].number + 1, numPartitions=1).toDF("season_no")
     return calendar.join(agreement, "season_no", "left").selectExpr(
         *season_columns(), "coalesce(pixel_count, 0) AS pixel_count", "mean_8_c", "mean_9_c", "rms_difference_c"
     )
@@ -134,7 +134,7 @@ def fill_composite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     the nearest observed pixel, and so tells how far to trust the value.
     """
     imagery = Imagery.open(spark, data_dir)
-    pixels, scenes = imagery.select("scene_pixels", imagery.seasonal_scenes(SEASONS))
+    pixels, scenes = imagery.archive.table("scene_pixels"), imagery.seasonal_scenes(SEASONS)
     imaged = all_observations(pixels, scenes, imagery.archive.thermal_grid, ["season_no"])
     with_gaps = temporal_mean(imaged, ["season_no"])
     filled = grow_from_seeds(with_gaps, "temperature_c", by=["season_no"])
@@ -165,12 +165,16 @@ def approx_observed_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the months are sketched from pixels; longer periods merge those sketches.
     """
+    periods = "array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')"
     return (
         Imagery.open(spark, data_dir)
         .dated_observations(month="trunc(acquired_on, 'month')")
         .groupBy("month")
         .agg(F.expr("count(*) AS seen"), F.expr(f"hll_sketch_agg(xxhash64(px, py), {_SKETCH_BITS}) AS sketch"))
-        .selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')) period_name")
+        .selectExpr("*", f"explode({periods}) AS period_name")
         .groupBy("period_name")
-        .agg(F.expr("sum(seen) AS clear_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_pixels"))
+        .agg(
+            F.expr("sum(seen) AS clear_count"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_pixels"),
+        )
     )

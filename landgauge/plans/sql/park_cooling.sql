@@ -1,13 +1,10 @@
-WITH centres AS (
-    SELECT temperature_c, (px + 0.5) * 30 / (a * k) AS pixel_lon, asin(list_reduce([0e0, 0, 0, 0, 0, 0], lambda s, _:
-        s - (s / (1 - e2 * s * s) + atanh(e * s) / e + 60 * k * (py + 0.5) / a / (1 - e2)) * (1 - e2 * s * s) ^ 2 / 2)) AS pixel_lat
-    FROM summer_composite JOIN wgs84 ON true
-), distances AS (
+WITH distances AS (
     SELECT park_id, temperature_c, 2 * 6371008.8e0 * asin(sqrt(sin((radians(lat) - pixel_lat) / 2) ^ 2
-        + cos(radians(lat)) * cos(pixel_lat) * sin((radians(lon) - pixel_lon) / 2) ^ 2)) AS metres
-    FROM parks LEFT JOIN centres ON true WHERE abs(lon) <= 180 AND abs(lat) <= 90
+        + cos(radians(lat)) * cos(pixel_lat) * sin((radians(lon) - pixel_lon) / 2) ^ 2)) AS metres,
+        metres <= 100 AS is_inner, metres > 100 AND metres <= 300 AS is_outer
+    FROM parks LEFT JOIN summer_centres ON true WHERE abs(lon) <= 180 AND abs(lat) <= 90
 )
-SELECT park_id, count(*) FILTER (metres <= 100) AS inner_pixels, count(*) FILTER (metres > 100 AND metres <= 300) AS outer_pixels,
-    avg(temperature_c) FILTER (metres <= 100) AS inner_c, avg(temperature_c) FILTER (metres > 100 AND metres <= 300) AS outer_c,
+SELECT park_id, count(*) FILTER (is_inner) AS inner_pixels, count(*) FILTER (is_outer) AS outer_pixels,
+    avg(temperature_c) FILTER (is_inner) AS inner_c, avg(temperature_c) FILTER (is_outer) AS outer_c,
     outer_c - inner_c AS cooling_c
 FROM distances GROUP BY park_id

@@ -1,5 +1,5 @@
 -- reads request_shapes as shapes
-WITH judged AS (
+WITH validated AS (
     SELECT request_id, requester, metric, document -> '$.input.parameters' AS given, CASE
         WHEN p.verdict != 'ok' THEN 'rejected_parameters'
         WHEN l.verdict != 'ok' THEN 'rejected_location'
@@ -13,7 +13,7 @@ WITH judged AS (
         WHEN 'temperature' THEN count(*) FILTER (collection_name = 'thermal_9'
             AND season_year::VARCHAR = (given ->> 'year') AND season = (given ->> 'season'))
     END END AS image_count
-    FROM judged LEFT JOIN box_images ON location_id = request_id
+    FROM validated LEFT JOIN box_images ON location_id = request_id
     GROUP BY request_id, requester, early, metric
 )
 SELECT request_id, requester, coalesce(early, if(image_count = 0, 'no_imagery', 'runnable')) AS outcome, image_count

@@ -1,10 +1,6 @@
 -- The greatest height per 1 m pixel, with the pixel's ground area.
-WITH fine AS (
-    SELECT image_id, height_m, (x0 + px * cell_size)::BIGINT + dx AS px, (py * cell_size - y0)::BIGINT + dy AS py
-    FROM canopy_pixels JOIN catalogued USING (image_id), range(2) AS across(dx), range(2) AS down(dy)
-    WHERE collection_name = 'canopy' AND isfinite(height_m) AND dx < cell_size AND dy < cell_size
-), merged AS (
-    SELECT px, py, max(height_m) AS height_m, count(DISTINCT image_id) AS tile_count FROM fine GROUP BY px, py
+WITH merged AS (
+    SELECT px, py, max(height_m) AS height_m, count(*) AS tile_count FROM tile_heights GROUP BY px, py
 )
 SELECT merged.*, [s / (1 - e2 * s * s) + atanh(e * s) / e FOR s IN [tanh(-py / a), tanh(-(py + 1) / a)]] AS q,
     a * (1 - e2) * (q[1] - q[2]) / 2 AS pixel_m2

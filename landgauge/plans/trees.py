@@ -50,7 +50,11 @@ def canopy_patches(spark: SparkSession, data_dir: str, *, min_tree_height: float
     return (
         label_patches(Imagery.open(spark, data_dir).mosaic(min_tree_height), through_corners=True)
         .groupBy("anchor_px", "anchor_py")
-        .agg(F.expr("count(*) AS pixel_count"), F.expr("sum(pixel_m2) AS area_m2"), F.expr("max(height_m) max_height_m"))
+        .agg(
+            F.expr("count(*) AS pixel_count"),
+            F.expr("sum(pixel_m2) AS area_m2"),
+            F.expr("max(height_m) AS max_height_m"),
+        )
     )
 
 

@@ -117,4 +117,4 @@ def _periods(rows: DataFrame, timestamp: str, count: int) -> Iterator[DataFrame]
         return
     length = (last - first) // count + 1
     for start in range(first, last + 1, length):
-        yield rows.where(f"{timestamp} >= timestamp_micros({start}) AND {timestamp} < timestamp_micros({start + length})")
+        yield rows.where(f"{timestamp} BETWEEN timestamp_micros({start}) AND timestamp_micros({start + length - 1})")

@@ -8,12 +8,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize
 from landgauge.functions.bands import EPOCH_STEP, EPOCHS, is_urban
 from landgauge.operators import built
 from landgauge.operators.built import CURRENT_EPOCH, band_name, usable_built
 from landgauge.operators.components import label_patches
-from landgauge.operators.coverage import join_coverage, pixel_coverage
 from landgauge.operators.tiles import with_neighbour_totals
 from landgauge.operators.wavefront import grow_from_seeds
 from landgauge.operators.zonal import attach
@@ -51,7 +49,8 @@ def built_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (
         _epoch_steps(spark, data_dir)
-        .groupBy("epoch_year", F.expr(f"{class_of('earlier')} AS from_class"), F.expr(f"{class_of('later')} AS to_class"))
+        .selectExpr("epoch_year", f"{class_of('earlier')} AS from_class", f"{class_of('later')} AS to_class")
+        .groupBy("epoch_year", "from_class", "to_class")
         .agg(F.expr("count(*) AS pixel_count"))
     )
 
@@ -127,25 +126,6 @@ def zonal_sum_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def population_grid(spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_EPOCH) -> DataFrame:
-    """Residents per pixel: each zone's census total spread by built surface, or by area if it has none."""
-    study = Study.with_census(spark, data_dir, inhabited_only=True)
-    coverage = pixel_coverage(study.zones, study.archive.built_grid, ["zone_key", "residents"])
-    parts = materialize(
-        join_coverage(coverage, study.imagery.built(epoch), how="left").selectExpr(
-            *coverage.columns, "weight * coalesce(built_surface, 0D) AS built"
-        )
-    )
-    totals = parts.groupBy("zone_key").agg(F.expr("sum(built) AS zone_built"), F.expr("sum(weight) AS zone_weight"))
-    return (
-        parts.join(totals, "zone_key")
-        .selectExpr("px", "py", "residents * if(zone_built > 0D, built / zone_built, weight / zone_weight) AS given")
-        .where("given > 0D")
-        .groupBy("px", "py")
-        .agg(F.expr("sum(given) AS residents"), F.expr("count(*) AS zone_count"))
-    )
-
-
 def _built_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).table("built_pixels")
 

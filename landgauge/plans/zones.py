@@ -19,7 +19,9 @@ from landgauge.sources.archive import BUILT_GRID, THERMAL_GRID
 from landgauge.sources.store import OutputFolder
 
 
-def check_zones(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def check_zones(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Writes and returns the zones that no metric can use, each with its reason. With ``strict``, any raises."""
     faulty = invalid_zones(Study.open(spark, data_dir).inspected)
     violations = OutputFolder(spark, output_dir).publish("invalid_zones", faulty)

@@ -5,18 +5,22 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from landgauge.errors import DataQualityError
 from landgauge.functions.crs import KNOWN_CRS
 from landgauge.functions.grid import Grid
 from landgauge.functions.literals import literal, one_of
+from landgauge.sources.raster_store import StoredRaster
 from landgauge.sources.schemas import SCHEMAS
+from landgauge.sources.store import OutputFolder
 
 # The grids on which temperature (30 m), canopy (1 m) and built surface (100 m) are analysed.
 THERMAL_GRID = "ea30"
 CANOPY_GRID = "wm1"
 BUILT_GRID = "ea100"
 
+RASTER_STORE = "raster_store"
 MAX_CONSTANT_GRIDS = 256
 
 
@@ -31,6 +35,17 @@ class Archive:
         """A whole table, with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def usable_pixels(self, name: str, images: DataFrame | None = None) -> DataFrame:
+        """At least the usable pixels of a raster, or of the given images of it.
+
+        They come from the archive's raster store if the raster has been loaded there, else from the delivery.
+        """
+        stored = StoredRaster(OutputFolder(self.spark, f"{self.path}/{RASTER_STORE}"), name)
+        if not stored.table.commits():
+            return self.table(name)
+        pixels = stored.table.read() if images is None else stored.around(images)
+        return pixels.select(StructType.fromDDL(SCHEMAS[name]).names)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
@@ -51,7 +66,8 @@ class Archive:
             f"{literal(grid.grid_id)}, struct({', '.join(map(literal, (grid.crs, grid.x0, grid.y0, grid.cell_size)))})"
             for grid in self._grids.values()
         )
-        return images.selectExpr("*", f"inline(array(try_element_at(map({entries}), grid_id))) AS (crs, x0, y0, cell_size)")
+        grid = f"try_element_at(map({entries}), grid_id)"
+        return images.selectExpr("*", f"inline(array({grid})) AS (crs, x0, y0, cell_size)")
 
     def catalogued(self, images: DataFrame | None = None) -> DataFrame:
         """The images, by default all, that can be placed on the ground, with the columns of their grids."""

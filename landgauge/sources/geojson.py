@@ -1,4 +1,4 @@
-"""GeoJSON, alone or inside request documents, read against declared schemas.
+"""Writing GeoJSON, and reading it, alone or inside request documents, against declared schemas.
 
 ``from_json`` is too forgiving for validation: it reads the number 7 as the text ``"7"``. Documents are
 therefore parsed as variants and cast to the schema, which keeps a variant wherever the JSON type matters and
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landgauge.execution import spread
+from landgauge.functions.crs import LON_LAT
+from landgauge.functions.geometry import oriented, reproject
 from landgauge.functions.literals import one_of
 
 GEOMETRY_SCHEMA = "struct<type: string, coordinates: variant>"
@@ -70,7 +72,7 @@ def explode_features(documents: DataFrame, collection: str, key: str, keep: Sequ
     members = f"array_size(map_keys({json_members('feature.properties')}))"
     exploded = (
         documents.selectExpr(key, *keep, f"{collection}.crs.properties.name AS crs", f"{features} AS features")
-        .selectExpr("*", "array_size(features) AS feature_count")
+        .selectExpr("*", "bigint(array_size(features)) AS feature_count")
         .selectExpr(key, *keep, "crs", "feature_count", "posexplode_outer(features) AS (position, feature)")
     )
     return spread(exploded, key, "position").selectExpr(
@@ -85,3 +87,16 @@ def explode_features(documents: DataFrame, collection: str, key: str, keep: Sequ
         f"if({members} IS NULL, NULL, to_json(feature.properties)) AS props_json",
         f"{members} AS property_count",
     )
+
+
+def feature_text(feature_id: str, polygons: str, crs: str, properties: Sequence[str]) -> str:
+    """A valid zone as the text of a GeoJSON feature: in degrees and wound as RFC 7946 asks, with explicit nulls."""
+    outline = oriented(reproject(polygons, crs, LON_LAT))
+    positions = f"transform({outline}, part -> transform(part, ring -> transform(ring, at -> array(at.x, at.y))))"
+    feature = f"""named_struct(
+        'type', 'Feature',
+        'id', {feature_id},
+        'properties', struct({", ".join(properties)}),
+        'geometry', named_struct('type', 'MultiPolygon', 'coordinates', {positions})
+    )"""
+    return f"to_json({feature}, map('ignoreNullFields', 'false'))"

@@ -58,7 +58,7 @@ def stream_heat_spells(
     imagery, output = Imagery.open(spark, data_dir), OutputFolder(spark, output_dir)
     ledger = TemperatureLedger.by_day(output, _thermal_coverage(spark, data_dir))
     spells = SpellTable(output, ledger.temperatures, threshold_c, min_days)
-    scenes = imagery.scenes([MAIN_MISSION]).where("acquired_at IS NOT NULL")
+    scenes = imagery.dated_scenes([MAIN_MISSION])
 
     def merge(pixels: DataFrame) -> None:
         ledger.merge(clear_observations(pixels, scenes, imagery.archive.thermal_grid, [ledger.period]))
@@ -90,9 +90,8 @@ def stream_scene_arrivals(
             F.expr(f"count_if({is_late()}) AS late_count"),
             F.expr(f"max({floor_div(DELAY_MICROS, MICROS_PER_HOUR)}) AS max_delay_hours"),
         )
-        .selectExpr(
-            "collection_name", f"{utc_date('window.start')} AS window_start", "scene_count", "late_count", "max_delay_hours"
-        )
+        .withColumn("window", F.expr(utc_date("window.start")))
+        .withColumnRenamed("window", "window_start")
     )
     table = output.table("scene_arrivals", cycles.schema, keys=["collection_name", "window_start"])
 

@@ -38,7 +38,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> int:
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         if name in exact:
-            different = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+            different = [(found, wanted) for found, wanted in pairs if found != wanted]
             assert not different, f"{name}: {len(different)} values differ, such as {different[:3]}"
         else:
             assert actual[name].is_null().equals(expected[name].is_null()), f"{name}: nulls differ"

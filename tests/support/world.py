@@ -47,7 +47,8 @@ def feature(feature_id, polygons, properties=None):
 
 def request_document(metric, parameters, features, crs=EQUAL_AREA):
     """A request as a dictionary. Parameters of None are left out."""
-    collection = {"type": "FeatureCollection", "crs": {"type": "name", "properties": {"name": crs}}, "features": features}
+    declared = {"type": "name", "properties": {"name": crs}}
+    collection = {"type": "FeatureCollection", "crs": declared, "features": features}
     given = {} if parameters is None else {"parameters": parameters}
     return {"metric": metric, "input": {**given, "location": {"data_type": "geojson", "value": collection}}}
 

@@ -21,7 +21,8 @@ def rows(term, data_dir):
 
 
 def by_anchor(patches, *by):
-    return {(*(row[name] for name in by), row.anchor_px, row.anchor_py): row[len(by) + 2 :] for row in patches.collect()}
+    key = [*by, "anchor_px", "anchor_py"]
+    return {tuple(row[name] for name in key): row[len(key) :] for row in patches.collect()}
 
 
 def assert_close(actual, expected):
@@ -99,7 +100,8 @@ def test_neighbours_count_once_also_among_copies_and_fans(spark, max_paired_zone
     shapes += [[[[(-0.0, 0.0), (-9.0, float(n)), (-9.0, n + 1.0), (-0.0, 0.0)]]] for n in range(9)]
     table = [(key, 1, "EPSG:6933", shape, 2.0**key) for key, shape in enumerate(shapes)]
     table += [(98, 2, "EPSG:6933", shapes[0], 0.5), (99, 1, "EPSG:3857", shapes[0], 0.5)]
-    zones = spark.createDataFrame(table, f"zone_key long, location_id long, crs string, polygons {POLYGONS_TYPE}, t double")
+    schema = f"zone_key long, location_id long, crs string, polygons {POLYGONS_TYPE}, t double"
+    zones = spark.createDataFrame(table, schema)
 
     totals = neighbour_totals(zones, "t", max_paired_zones)
 
@@ -151,7 +153,11 @@ def test_distance_to_urban_of_the_sample(spark, sample_dir, built):
 def test_tree_stands_of_the_sample(spark, sample_dir):
     pixels = {(row["px"], row["py"]): row for row in rows("mosaic", sample_dir) if row["height_m"] >= 3}
     expected = {
-        anchor: (len(members), sum(pixels[at]["pixel_m2"] for at in members), max(pixels[at]["height_m"] for at in members))
+        anchor: (
+            len(members),
+            sum(pixels[at]["pixel_m2"] for at in members),
+            max(pixels[at]["height_m"] for at in members),
+        )
         for anchor, members in brute.patches(pixels, brute.SIDES + brute.CORNERS).items()
     }
     assert_close(by_anchor(trees.canopy_patches(spark, sample_dir)), expected)

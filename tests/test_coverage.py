@@ -53,7 +53,9 @@ def weights(shapes):
 @pytest.fixture(scope="module")
 def raster(spark):
     """Heights from 0 to 9 on every pixel around the shapes."""
-    return spark.range(300 * 300).selectExpr("id % 300 - 150 px", "id div 300 - 150 py", "double(id * id % 97 % 10) height_m")
+    return spark.range(300 * 300).selectExpr(
+        "id % 300 - 150 AS px", "id div 300 - 150 AS py", "double(id * id % 97 % 10) AS height_m"
+    )
 
 
 def test_listed_weights_are_exact(spark, shapes, weights):
@@ -102,7 +104,7 @@ def test_bitmaps_follow_the_ground_area_of_rows_far_from_the_equator(spark, rast
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.randoms(use_true_random=True), st.sampled_from([7.5, 30.0, 100.0]), st.floats(-1e7, 1e7), st.floats(-5e6, 5e6))
+@given(st.randoms(use_true_random=True), st.sampled_from([7.5, 30, 100]), st.floats(-1e7, 1e7), st.floats(-5e6, 5e6))
 def test_weights_add_up_to_the_area_anywhere(spark, rng, size, x, y):
     rings = [brute.star(rng, 0, 0, rng.uniform(1, 400), rng.randint(3, 40)) for _ in range(20)]
     moved = [[[[(x + dx, y + dy) for dx, dy in one]]] for one in rings]

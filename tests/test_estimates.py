@@ -43,7 +43,8 @@ def least_squares(target, *features):
 
 
 def test_temperature_quantiles_are_within_their_rank_error(spark, sample_dir, observations):
-    months = dict(list(observations.groupby(["collection_name", observations.day.dt.strftime("%Y-%m-01")]).temperature_c))
+    first_day = observations.day.dt.strftime("%Y-%m-01")
+    months = dict(list(observations.groupby(["collection_name", first_day]).temperature_c))
     rows = scenes.approx_temperature_quantiles(spark, sample_dir).collect()
     assert len(rows) == len(months)
     for row in rows:
@@ -103,7 +104,7 @@ def test_the_annual_cycle_matches_numpy(spark, sample_dir, observations):
     for pixel, seen in observations.groupby(["px", "py"]):
         if len(seen) >= 8 and seen.day.dt.month.nunique() >= 8 and seen.day.dt.year.nunique() >= 3:
             t = ((seen.acquired_at - pd.Timestamp("2024-01-01", tz="UTC")) / pd.Timedelta(days=365.25)).to_numpy()
-            level, trend, a, b, rmse = least_squares(seen.temperature_c, t, np.cos(2 * np.pi * t), np.sin(2 * np.pi * t))
+            level, trend, a, b, rmse = least_squares(seen.temperature_c, t, np.cos(math.tau * t), np.sin(math.tau * t))
             expected[pixel] = (len(seen), level, trend, math.hypot(a, b), rmse)
 
     fits = {row[:2]: row[2:] for row in models.annual_temperature_cycle(spark, sample_dir).collect()}
@@ -152,7 +153,7 @@ def test_downscaling_recovers_detail_that_the_thermal_pixels_hide(spark, world):
     built = {(x, y): rng.uniform(0, 1) for x in range(3) for y in range(3)}
     wooded = {(x, y): rng.random() < 0.3 for x in range(30) for y in range(30)}
     truth = {(x, y): 35 - 8 * wooded[x, y] + 6 * built[x // 10, y // 10] for x, y in wooded}
-    measured = {(x, y): np.mean([truth[3 * x + i // 3, 3 * y + i % 3] for i in range(9)]) for x, y in np.ndindex(10, 10)}
+    measured = dict(np.ndenumerate(np.reshape(list(truth.values()), (10, 3, 10, 3)).mean(axis=(1, 3))))
     for pixel, share in built.items():
         world.built(pixel, {2020: 10000 * share})
     world.scene(1, "2024-07-01", {pixel: round((celsius + 124.15) / 0.00341802) for pixel, celsius in measured.items()})

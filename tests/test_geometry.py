@@ -1,7 +1,9 @@
 """Coordinate systems, and the validity and measures of zones."""
 
 import cmath
+import json
 import math
+from collections import defaultdict
 from itertools import permutations
 
 import numpy as np
@@ -9,7 +11,9 @@ import pytest
 
 from landgauge.functions.crs import ECCENTRICITY, KNOWN_CRS, SEMI_MAJOR_M, convert_x, convert_y
 from landgauge.plans import zones
-from tests.support.compare import keyed, rows_of, stored
+from landgauge.plans.indicators import indicators_to_geojson
+from tests.support import brute
+from tests.support.compare import keyed, rows_of, sql_result, stored
 from tests.support.world import EQUAL_AREA, LON_LAT, MERCATOR, rectangle, ring
 
 
@@ -18,7 +22,8 @@ def test_conversions_come_back_to_the_start(spark, first, second):
     places = spark.range(-85, 86).selectExpr("id * 2.1D AS lon", "id + 0.123D AS lat")
     moved = places.selectExpr("*", "lon AS x", "lat AS y")
     for source, target in [(LON_LAT, first), (first, second), (second, LON_LAT)]:
-        moved = moved.selectExpr("lon", "lat", f"{convert_x('x', source, target)} x", f"{convert_y('y', source, target)} y")
+        x, y = convert_x("x", source, target), convert_y("y", source, target)
+        moved = moved.selectExpr("lon", "lat", f"{x} AS x", f"{y} AS y")
     assert moved.selectExpr("max(greatest(abs(x - lon), abs(y - lat)))").first()[0] < 1e-12
 
 
@@ -106,3 +111,24 @@ def test_utm_matches_the_exact_projection_and_mollweide_inverts(spark, world):
         angle = math.asin(vertex.mollweide_y / math.sqrt(2) / SEMI_MAJOR_M)
         assert (2 * angle + math.sin(2 * angle)) / math.pi == pytest.approx(math.sin(math.radians(lat)), abs=1e-13)
         assert 90 * vertex.mollweide_x / math.sqrt(2) / SEMI_MAJOR_M / math.cos(angle) == pytest.approx(lon, abs=1e-7)
+
+
+def test_exported_features_hold_the_zones_and_their_indicators(spark, small_sample_dir):
+    indicators = {row["zone_id"]: row for row in sql_result("zone_indicators", small_sample_dir).to_pylist()}
+    rings = defaultdict(list)
+    for row in sql_result("reproject_zones", small_sample_dir).sort_by("vertex_no").to_pylist():
+        rings[row["zone_id"], row["polygon_no"], row["ring_no"]].append((row["lon"], row["lat"]))
+
+    features = [json.loads(row.feature) for row in indicators_to_geojson(spark, small_sample_dir).collect()]
+
+    assert sorted(feature["id"] for feature in features) == sorted(indicators)
+    for feature in features:
+        properties = {name: value for name, value in feature["properties"].items() if name != "zone_ord"}
+        assert len(properties) == 8
+        assert properties == pytest.approx({name: indicators[feature["id"]][name] for name in properties})
+        for polygon_no, polygon in enumerate(feature["geometry"]["coordinates"]):
+            for ring_no, exported in enumerate(polygon):
+                given = rings.pop((feature["id"], polygon_no, ring_no))
+                winds_right = (brute.signed_area(list(np.subtract(given, given[0]))) > 0) == (ring_no == 0)
+                np.testing.assert_allclose(exported, given if winds_right else given[::-1], rtol=0, atol=1e-11)
+    assert not rings

@@ -63,7 +63,8 @@ def test_trees_count_once_from_the_threshold_up_and_masked_pixels_never(spark, w
 
     table = metrics.tree_coverage(spark, world.save(), min_tree_height=height)
 
-    assert keyed(table, "zone_id", "tree_coverage_m2") == {"garden": pytest.approx(pixels * EQUATOR_PIXEL_M2, abs=0, rel=1e-7)}
+    expected = pytest.approx(pixels * EQUATOR_PIXEL_M2, abs=0, rel=1e-7)
+    assert keyed(table, "zone_id", "tree_coverage_m2") == {"garden": expected}
 
 
 def test_built_area_tells_zero_from_unknown_and_leaves_holes_out(spark, world):

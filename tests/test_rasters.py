@@ -70,7 +70,12 @@ def test_the_tree_area_raster_is_written_with_extent_and_fill(spark, grove, outp
 def test_tree_fractions_count_the_pixels_in_the_box_stored_or_not(spark, grove, output_dir):
     raster = rasters.tree_fraction_raster(spark, grove, factor=3, output_dir=output_dir)
 
-    assert rows_of(raster) == [(1, -1, -1, 8, 0, 0.0), (1, -1, 0, 6, 1, 1 / 6), (1, 0, -1, 6, 0, 0.0), (1, 0, 0, 4, 2, 0.5)]
+    assert rows_of(raster) == [
+        (1, -1, -1, 8, 0, 0.0),
+        (1, -1, 0, 6, 1, 1 / 6),
+        (1, 0, -1, 6, 0, 0.0),
+        (1, 0, 0, 4, 2, 0.5),
+    ]
     assert grid_of(stored(spark, output_dir, "tree_fraction_raster")).cell_size == 3
 
 

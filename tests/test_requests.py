@@ -24,7 +24,7 @@ def verdicts(job, spark, world, cases):
     return [(found[number], document) for number, (_, document) in enumerate(documents)], documents
 
 
-def test_parameters_are_judged_by_their_json_types(spark, world):
+def test_parameters_are_checked_by_their_json_types(spark, world):
     def asking(metric, parameters):
         return f'{{"input": {{"parameters": {parameters}}}, "metric": "{metric}"}}'
 
@@ -67,11 +67,12 @@ def test_locations_get_their_first_fault(spark, world):
 
     cases = {
         "malformed_json": [None, json.dumps(of(PLOT))[:-5]],
-        "no_collection": ["{}", request_document("x", None, {}), json.dumps(of()).replace("FeatureCollection", "Feature")],
+        "no_collection": ["{}", request_document("x", None, {}), json.dumps(of()).replace("Collection", "")],
         "bad_crs": [of(7, crs="epsg:3857"), of(crs=None), of(crs=3857)],
         "bad_id": [of(feature(7, SQUARE), PLOT, PLOT), of(feature(None, SQUARE)), of(PLOT, None), of("plot")],
         "duplicate_id": [of(PLOT, {"id": "plot"})],
-        "not_polygonal": [of({"id": "a"}), of({"id": "a", "geometry": None}), shaped("Point", [1, 2]), shaped(None, SQUARE)],
+        "not_polygonal": [of({"id": "a"}), of({"id": "a", "geometry": None})]
+        + [shaped("Point", [1, 2]), shaped(None, SQUARE)],
         "bad_geometry": [shaped("Polygon", bad) for bad in (SQUARE, [], [[]], None, 5, json.dumps(SQUARE[0]))]
         + [shaped("MultiPolygon", SQUARE[0]), shaped("Polygon", [ring(0, 0, 0, 5)])]
         + [with_second_vertex(bad) for bad in (["9", 0], [9, True], [9], [9, None], [9, 0, "up"], [9, 0, [1]], 9)],
@@ -84,7 +85,8 @@ def test_locations_get_their_first_fault(spark, world):
 
 
 def test_the_zone_table_is_a_round_trip_of_the_sample_documents(spark, sample_dir, output_dir):
-    verdict = {row["request_id"]: row["verdict"] for row in sql_result("check_request_locations", sample_dir).to_pylist()}
+    checked = sql_result("check_request_locations", sample_dir).to_pylist()
+    verdict = {row["request_id"]: row["verdict"] for row in checked}
     expected = {}
     for request in pq.read_table(f"{sample_dir}/metric_requests.parquet").to_pylist():
         if verdict[request["request_id"]] == "ok":

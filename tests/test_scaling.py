@@ -1,8 +1,12 @@
 """The ways that only large inputs take give the same results, and plans keep the shape that they need."""
 
+import re
+
 import pytest
 
 from landgauge.jobs import all_jobs
+from landgauge.plans.indicators import zone_indicators
+from landgauge.plans.ingest import ingest_rasters
 from landgauge.plans.study import Study
 from tests.support.compare import assert_matches_sql
 
@@ -33,6 +37,16 @@ def test_scans_of_large_tables_are_narrowed_to_the_images_and_the_region(spark,
     assert "EqualTo(epoch_year,2020)" in built and "GreaterThanOrEqual(px," in built
 
 
+def test_jobs_read_the_raster_store_once_it_is_loaded(spark, small_sample_dir, tmp_path, as_if_large):
+    for table in ("grids", "images", "zones", "population"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{small_sample_dir}/{table}.parquet")
+    ingest_rasters(spark, small_sample_dir, output_dir=str(tmp_path / "raster_store"))
+
+    assert_matches_sql(zone_indicators(spark, str(tmp_path)), "zone_indicators", small_sample_dir)
+    plan = plan_of(Study.open(spark, tmp_path).temperature())
+    assert re.search(r"PartitionFilters: .*acquired_year#\d+ = 2024", plan)
+
+
 def test_the_metrics_need_neither_python_nor_nested_loops(spark, small_sample_dir):
     plan = plan_of(Study.open(spark, small_sample_dir).indicators())
     assert not [word for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition") if word in plan]

@@ -22,7 +22,8 @@ def random_rectangles(rng, count):
     for number in range(count):
         size = rng.choice([2.0**-14, 2.0**-8, 2.0**-4, 1.0, 16.0])
         west, south = (size * rng.randint(-3, 2) for _ in "xy")
-        rows.append((number, number % 3, west, south, west + size * rng.randint(0, 3), south + size * rng.randint(1, 2)))
+        east, north = west + size * rng.randint(0, 3), south + size * rng.randint(1, 2)
+        rows.append((number, number % 3, west, south, east, north))
     return rows
 
 
@@ -45,12 +46,14 @@ def test_rectangles_of_all_sizes_meet_exactly_once(spark, options, wanted):
         **options,
     )
 
-    assert rows_of(pairs, "a", "b") == [(a[0], b[0]) for a, b in product(left, right) if wanted(a[1], b[1]) and meet(a, b)]
+    expected = [(a[0], b[0]) for a, b in product(left, right) if wanted(a[1], b[1]) and meet(a, b)]
+    assert rows_of(pairs, "a", "b") == expected
 
 
 def test_points_meet_the_rectangles_that_hold_them(spark):
     rng = random.Random(2)
-    boxes, points = random_rectangles(rng, 100), [(n, k, x, y, x, y) for n, k, x, y, _, _ in random_rectangles(rng, 100)]
+    boxes = random_rectangles(rng, 100)
+    points = [(n, k, x, y, x, y) for n, k, x, y, _, _ in random_rectangles(rng, 100)]
 
     pairs = join_points(
         spark.createDataFrame(boxes, f"a int, kind int, {BOUNDS}"),
@@ -116,7 +119,9 @@ def test_amenities_on_a_border_are_inside_and_those_in_a_hole_are_not(spark, wor
         world.add("parks", (number, None, *place, 15.0 * 2**number))
         expected.update(dict.fromkeys(holders, 2**number))
 
-    assert keyed(amenities.amenities_per_zone(spark, world.save()), "zone_id", "capacity") == pytest.approx(dict(expected))
+    counted = amenities.amenities_per_zone(spark, world.save())
+
+    assert keyed(counted, "zone_id", "capacity") == pytest.approx(dict(expected))
 
 
 def scattered(rng, count):
@@ -130,15 +135,16 @@ def scattered(rng, count):
     return [rng.choice(makers)() for _ in range(count)]
 
 
+def numbered(spark, places, name):
+    return spark.createDataFrame([(n, *at) for n, at in enumerate(places)], f"{name} long, lon double, lat double")
+
+
 @pytest.mark.parametrize("crowd_size", [2, 10_000], ids=["with crowds", "without"])
 @pytest.mark.parametrize("radius_on", ["targets", "sources"])
 def test_totals_within_a_radius_are_exact(spark, crowd_size, radius_on):
     rng = random.Random(4)
     targets, sources = scattered(rng, 200), scattered(rng, 300) * 2
-    sides = {
-        "targets": spark.createDataFrame([(n, *place) for n, place in enumerate(targets)], "id int, lon double, lat double"),
-        "sources": spark.createDataFrame([(n, *place) for n, place in enumerate(sources)], "n long, lon double, lat double"),
-    }
+    sides = {"targets": numbered(spark, targets, "id"), "sources": numbered(spark, sources, "n")}
     sides[radius_on] = sides[radius_on].selectExpr("*", "explode(array(150D, 3000D)) AS radius_m")
 
     totals = totals_within(sides["targets"], sides["sources"], ["n"], 3000, crowd_size)
@@ -156,7 +162,7 @@ def test_the_nearest_site_is_found_however_far_and_ties_go_to_the_lowest_id(spar
     sites = [("common", n, *place) for n, place in enumerate(scattered(rng, 400) * 2)] + [("rare", 7, 20.0, 50.0)]
 
     nearest = nearest_sites(
-        spark.createDataFrame([(n, *place) for n, place in enumerate(points)], "id int, lon double, lat double"),
+        numbered(spark, points, "id"),
         spark.createDataFrame(sites, "kind string, site long, lon double, lat double"),
         "site",
         by="kind",
@@ -164,5 +170,6 @@ def test_the_nearest_site_is_found_however_far_and_ties_go_to_the_lowest_id(spar
 
     assert len(nearest) == 2 * len(points)
     for row in nearest:
-        metres, site = min((brute.great_circle_m(*points[row.id], *at), n) for kind, n, *at in sites if kind == row.kind)
+        here = points[row.id]
+        metres, site = min((brute.great_circle_m(*here, *at), n) for kind, n, *at in sites if kind == row.kind)
         assert (row.site, row.distance_m) == (site, pytest.approx(metres, abs=1e-5))

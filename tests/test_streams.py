@@ -70,7 +70,7 @@ def test_late_scenes_extend_split_and_withdraw_spells(spark, world, output_dir,
         for day, value in days.items():
             world.scene(day, f"2024-07-{day:02d}", {(0, 0): value})
         spells = stream_heat_spells(spark, world.save(), output_dir=output_dir)
-        return [(first.day, last.day, count) for first, last, count in rows_of(spells, "first_day", "last_day", "day_count")]
+        return sorted((spell.first_day.day, spell.last_day.day, spell.day_count) for spell in spells.collect())
 
     assert spells_after({5: hot, 10: hot, 20: hot, 25: hot}) == [(5, 25, 4)]
     assert spells_after({1: hot, 15: cool}) == [(1, 10, 3), (20, 25, 2)]

@@ -38,8 +38,8 @@ def test_an_older_directory_entry_never_replaces_a_newer_one(spark, world, outpu
 
 def test_latest_metrics_survive_late_requests_replays_and_a_stop(spark, world, output_dir):
     def ask(request_id, submitted, west):
-        document = request_document("urbanized_area", {"year": 2020}, [feature("a", rectangle(west, -100, west + 50, 0))])
-        world.request(request_id, document, submitted=submitted)
+        plot = feature("a", rectangle(west, -100, west + 50, 0))
+        world.request(request_id, request_document("urbanized_area", {"year": 2020}, [plot]), submitted=submitted)
 
     world.built((0, 0), {2020: 4000.0})
     ask(1, "2026-02-01", west=0)
@@ -115,10 +115,11 @@ def test_a_backfill_resumes_without_redoing_finished_slices(spark, world, output
     assert store.read("temperature").isEmpty()
     finished = store.finished("urbanized_area")
 
-    assert assert_matches_sql(backfill_metrics(spark, world.save(), output_dir=output_dir), "backfill_metrics", world.path) == 58
+    content = backfill_metrics(spark, world.save(), output_dir=output_dir)
+    assert assert_matches_sql(content, "backfill_metrics", world.path) == 58
     assert store.finished("urbanized_area") == finished
 
     world.built((0, 0), {2010: 1000.0, 2015: 1000.0})
     content = backfill_metrics(spark, world.save(), output_dir=output_dir, redo=["urbanized_area/2015"])
-    values = keyed(content.where("zone_id = 'near' AND slice_name IN ('2010', '2015', '2020')"), "slice_name", "metric_value")
-    assert values == pytest.approx({"2010": None, "2015": 90.0, "2020": 360.0})
+    values = keyed(content.where("zone_id = 'near'"), "slice_name", "metric_value")
+    assert [values[name] for name in ("2010", "2015", "2020")] == pytest.approx([None, 90.0, 360.0])
