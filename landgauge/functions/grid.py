@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 
 from landgauge.functions.crs import EQUAL_AREA, convert_x, convert_y
-from landgauge.functions.literals import double
+from landgauge.functions.literals import double, floor_div
 
 
 @dataclass(frozen=True)
@@ -52,3 +52,13 @@ class Grid:
     def describe(self) -> dict[str, str | float]:
         """The fields by name, as they are stored with a raster."""
         return asdict(self)
+
+
+def square_of_pixel(size: int) -> list[str]:
+    """The column and the row of the square of ``size`` pixels that pixel ``(px, py)`` lies in."""
+    return [floor_div("px", size), floor_div("py", size)]
+
+
+def area_columns(size: int) -> list[str]:
+    """The same as ``area_x`` and ``area_y``, by which stored rasters are partitioned."""
+    return [f"{index} AS area_{axis}" for index, axis in zip(square_of_pixel(size), "xy", strict=True)]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.execution import never_broadcast
-from landgauge.functions.grid import Grid
-from landgauge.functions.literals import double, floor_div
+from landgauge.functions.grid import Grid, area_columns, square_of_pixel
+from landgauge.functions.literals import double
 from landgauge.incremental.journal import follow
 from landgauge.operators.coverage import weigh_pixels
 from landgauge.sources.store import Commit, OutputFolder
@@ -41,9 +41,9 @@ class CanopyLedger:
 
     def merge(self, heights: DataFrame) -> None:
         """Takes in a mosaic of new tiles; only the pixels that it raises are written."""
-        areas = (f"{floor_div(f'p{axis}', _AREA_PIXELS)} AS area_{axis}" for axis in "xy")
-        arriving = heights.selectExpr("px", "py", "height_m", *areas)
-        stored = self.mosaic.read_partitions_of(arriving).selectExpr(*self.mosaic.keys, "height_m AS previous_m")
+        arriving = heights.selectExpr("px", "py", "height_m", *area_columns(_AREA_PIXELS))
+        nearby = self.mosaic.read_near(arriving, square_of_pixel(256))
+        stored = nearby.selectExpr(*self.mosaic.keys, "height_m AS previous_m")
         compared = arriving.join(never_broadcast(stored), list(self.mosaic.keys), "left")
         self.mosaic.append(compared.where("previous_m IS NULL OR height_m > previous_m"))
         follow(self.mosaic, self.trees, self._revised_totals)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import never_broadcast
 from landgauge.functions.bands import celsius
+from landgauge.functions.grid import area_columns, square_of_pixel
 from landgauge.functions.seasons import season_year
 from landgauge.incremental.journal import follow
 from landgauge.operators.coverage import join_coverage
 from landgauge.sources.store import Commit, OutputFolder
 
+_AREA_PIXELS = 2**16
 _TOTALS = {"pixel_count": "bigint", "clear_count": "bigint", "weight": "double", "weighted_sum": "double"}
 
 
@@ -25,7 +27,7 @@ class TemperatureLedger:
     the zones are that they lie in.
 
     ``period`` declares the column that tells the periods apart, like ``season_no int``. The stored observations
-    are partitioned by ``year``, an expression over it. ``coverage`` is a pixel coverage by ``zone_id``.
+    are partitioned by area and by ``year``, an expression over it. ``coverage`` is a pixel coverage by ``zone_id``.
     """
 
     def __init__(self, output: OutputFolder, coverage: DataFrame, period: str, year: str):
@@ -33,8 +35,12 @@ class TemperatureLedger:
         self.period = period.split()[0]
         self.year = year
         self.key = ["zone_id", self.period]
-        observation = f"image_id bigint, {period}, px bigint, py bigint, st_b10 int, year int"
-        self.observations = output.table("observations", observation, partition_by=["year"])
+        self.vicinity = [self.period, *square_of_pixel(32)]
+        self.observations = output.table(
+            "observations",
+            f"image_id bigint, {period}, px bigint, py bigint, st_b10 int, year int, area_x bigint, area_y bigint",
+            partition_by=["year", "area_x", "area_y"],
+        )
         totals = ", ".join(f"{name} {data_type}" for name, data_type in _TOTALS.items())
         self.temperatures = output.table(
             "zone_temperatures", f"zone_id string, {period}, {totals}, temperature_c double", keys=self.key
@@ -52,8 +58,10 @@ class TemperatureLedger:
 
     def merge(self, observations: DataFrame) -> None:
         """Takes in distinct clear observations; those that are already known are ignored."""
-        arriving = observations.selectExpr("image_id", self.period, "px", "py", "st_b10", f"{self.year} AS year")
-        known = self.observations.read_partitions_of(arriving)
+        arriving = observations.selectExpr(
+            "image_id", self.period, "px", "py", "st_b10", f"{self.year} AS year", *area_columns(_AREA_PIXELS)
+        )
+        known = self.observations.read_near(arriving, self.vicinity)
         self.observations.append(arriving.join(never_broadcast(known), ["image_id", "px", "py"], "left_anti"))
         follow(self.observations, self.temperatures, self._revised_totals)
 
@@ -65,7 +73,8 @@ class TemperatureLedger:
     def _revised_totals(self, commit: Commit, earlier: Sequence[Commit]) -> DataFrame:
         pixel = [self.period, "px", "py"]
         fresh = self.observations.read([commit])
-        old = self.observations.read_partitions_of(fresh, earlier).join(never_broadcast(fresh), pixel, "left_semi")
+        nearby = self.observations.read_near(fresh, self.vicinity, earlier)
+        old = nearby.join(never_broadcast(fresh), pixel, "left_semi")
         pixels = (
             fresh.selectExpr(*pixel, "st_b10", "int(NULL) AS old_value")
             .union(old.selectExpr(*pixel, "st_b10", "st_b10"))

@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import join_back, never_broadcast, spread
-from landgauge.functions.grid import Grid
+from landgauge.execution import never_broadcast, spread
+from landgauge.functions.grid import Grid, square_of_pixel
 from landgauge.functions.literals import clamp, double, floor_div
 from landgauge.operators.zones import zone_edges
 
@@ -30,15 +30,6 @@ MIN_WEIGHT = double(1e-9)
 # Blocks are as many pixels across as a bigint has bits.
 BLOCK_SIZE = 64
 
-# The share of a pixel's height, from `row` to `row + 1`, that lies south of a side running from `high` to `low`.
-_ENTRY, _EXIT = "greatest(high, row)", "least(low, row + 1D)"
-_SHARE_SOUTH = f"""CASE
-    WHEN low <= row THEN 1D
-    WHEN high >= row + 1D THEN 0D
-    WHEN high >= row AND low <= row + 1D THEN row + 1D - (high + low) * 0.5D
-    ELSE (({_ENTRY} - high) + ({_EXIT} - {_ENTRY}) * (row + 1D - ({_ENTRY} + {_EXIT}) * 0.5D)) / (low - high)
-END"""
-
 
 def pixel_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
     """``px``, ``py`` and ``weight`` of every pixel that a valid zone covers, stored in a raster or not."""
@@ -52,8 +43,17 @@ def pixel_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_ke
 
 
 def join_coverage(coverage: DataFrame, pixels: DataFrame, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """Joins a ``pixel_coverage`` with a raster on its grid, and on further columns that both have."""
-    return join_back(coverage, pixels, ["px", "py", *on], how)
+    """Joins a ``pixel_coverage`` with a raster on its grid, and on further columns that both have.
+
+    The key of the shuffle is a square of 4 by 4 pixels, within which pixels are matched by a test that Catalyst
+    doesn't take for a key. So a zone's pixels stay together and are mostly summed before the next shuffle.
+    """
+    square = "shiftleft({}, 32) ^ {}".format(*square_of_pixel(4))
+    renamed = {name: f"raster_{name}" for name in ("square", "px", "py", *on)}
+    raster = pixels.selectExpr("*", f"{square} AS square").withColumnsRenamed(renamed)
+    match = [*(f"{name} = raster_{name}" for name in ("square", *on)), "((px ^ raster_px) | (py ^ raster_py)) = 0"]
+    zones = never_broadcast(coverage.selectExpr("*", f"{square} AS square"))
+    return zones.join(raster, F.expr(" AND ".join(match)), how).drop("square", *renamed.values())
 
 
 def block_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
@@ -92,7 +92,7 @@ def weight_terms(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
     return (
         crossings.selectExpr("*", f"double(py & {BLOCK_SIZE - 1}) AS row")
         .where("high < row + 1D")
-        .selectExpr(*_zone_columns(blocks), *pixels.columns, f"width * {_SHARE_SOUTH} AS weight")
+        .selectExpr(*_zone_columns(blocks), *pixels.columns, f"width * {_share_south()} AS weight")
     )
 
 
@@ -126,14 +126,14 @@ def bitmap_terms(blocks: DataFrame, bitmaps: DataFrame, grid: Grid, by_centres:
         .selectExpr("*", "ceil(low) - double(part) AS row")
         .where(f"if(part = 0, whole != 0, row BETWEEN 0 AND {last_row} AND shiftright(bitmap, int(row)) & 1 = 1)")
     )
-    return terms(parts, f"if(part = 0, bit_count(whole), {_SHARE_SOUTH})", f"if(part = 0, {mean_row}, row)")
+    return terms(parts, f"if(part = 0, bit_count(whole), {_share_south()})", f"if(part = 0, {mean_row}, row)")
 
 
 def weigh_pixels(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
-    """One row, with its ``weight``, per row of a raster and zone of a ``block_coverage`` that covers it."""
+    """One row, with its ``weight``, per pixel of a raster and zone of a ``block_coverage`` that covers it."""
     terms = weight_terms(blocks, pixels)
-    pair = [name for name in terms.columns if name != "weight"]
-    return terms.groupBy(*pair).agg(F.expr("least(sum(weight), 1D) AS weight")).where(f"weight > {MIN_WEIGHT}")
+    pair = terms.drop("weight").columns
+    return terms.groupBy(pair).agg(F.expr("least(sum(weight), 1D) AS weight")).where(f"weight > {MIN_WEIGHT}")
 
 
 def _zone_columns(blocks: DataFrame) -> list[str]:
@@ -161,6 +161,18 @@ def _sides_over_columns(blocks: DataFrame, raster: DataFrame, at_centre: bool =
     )
 
 
+def _share_south() -> str:
+    """The share of a pixel's height, from ``row`` to ``row + 1``, south of a side running from ``high`` to ``low``."""
+    enters, leaves = "greatest(high, row)", "least(low, row + 1D)"
+    within_pixel = f"({leaves} - {enters}) * (row + 1D - ({enters} + {leaves}) * 0.5D)"
+    return f"""CASE
+        WHEN low <= row THEN 1D
+        WHEN high >= row + 1D THEN 0D
+        WHEN high = low THEN row + 1D - low
+        ELSE ({enters} - high + {within_pixel}) / (low - high)
+    END"""
+
+
 def _sum_of_set_rows(bitmap: str) -> str:
     """Adds up the positions of the set bits, one binary digit of the positions at a time."""
     digits = []

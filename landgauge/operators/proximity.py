@@ -20,10 +20,10 @@ _CELLS_PER_RADIUS = 3
 CROWD_SIZE = 64
 _CUBES_PER_RADIUS = 20
 
-# Nearest-neighbour cubes start as large as the globe and shrink eightfold per level, down to 6 cm if need be,
-# until none holds more than a few sites.
-_SITES_PER_LEAF = 32
-_CUBE_SIDES_M = tuple(2.0**power for power in range(23, -5, -3))
+# Nearest-neighbour cubes start as large as a continent and shrink level by level, down to 6 cm if need be, until
+# none holds more than a few sites. The steps are smaller where cubes are many.
+_CUBE_SIDES_M = tuple(2.0**power for power in (22, 19, *range(16, -5, -2)))
+_SITES_PER_LEAF = 8
 
 # Bounds on distances are widened by this many metres, far more than they can be off by rounding.
 _SLACK_M = double(1e-6)

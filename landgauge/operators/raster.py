@@ -64,27 +64,36 @@ def align(pixels: DataFrame, images: DataFrame, target: Grid, keep: Sequence[str
     )
 
 
-def max_per_pixel(pixels: DataFrame, bands: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per pixel and value of the ``by`` columns, with each band's greatest value. Also merges copies.
+def aggregate_per_pixel(pixels: DataFrame, by: Sequence[str], **aggregates: tuple[str, str]) -> DataFrame:
+    """Groups by the ``by`` columns and the pixel. Each aggregate is a function and a band, like ``("max", "st_b10")``.
 
-    Few rows share a pixel, so a plain aggregation would shuffle nearly all of them. Here a row of the shuffle
-    holds a run of eight neighbouring pixels, which share its key.
+    Few rows of one file share a pixel, so a plain aggregation would shuffle nearly all of them. Here a row of the
+    shuffle holds a run of eight neighbouring pixels, which share its key.
     """
     slot = f"int(px & {_RUN - 1})"
-    maxima = (f"max(if({slot} = {i}, {band}, NULL)) AS {band}_{i}" for i in range(_RUN) for band in bands)
+    per_slot = (
+        F.expr(f"{function}(if({slot} = {i}, {band}, NULL)) AS {name}_{i}")
+        for name, (function, band) in aggregates.items()
+        for i in range(_RUN)
+    )
 
-    def unpack(band: str) -> str:
-        return f"CASE slot {' '.join(f'WHEN {i} THEN {band}_{i}' for i in range(_RUN))} END AS {band}"
+    def unpack(name: str) -> str:
+        return f"CASE slot {' '.join(f'WHEN {i} THEN {name}_{i}' for i in range(_RUN))} END AS {name}"
 
     return (
         pixels.groupBy(*by, F.expr(f"{floor_div('px', _RUN)} AS run"), "py")
-        .agg(F.expr(f"bit_or(shiftleft(1, {slot})) AS filled"), *map(F.expr, maxima))
+        .agg(F.expr(f"bit_or(shiftleft(1, {slot})) AS filled"), *per_slot)
         .selectExpr("*", f"explode(sequence(0, {_RUN - 1})) AS slot")
         .where("shiftright(filled, slot) & 1 = 1")
-        .selectExpr(*by, f"run * {_RUN} + slot AS px", "py", *map(unpack, bands))
+        .selectExpr(*by, f"run * {_RUN} + slot AS px", "py", *map(unpack, aggregates))
     )
 
 
+def max_per_pixel(pixels: DataFrame, bands: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per pixel and value of the ``by`` columns, with each band's greatest value. Also merges copies."""
+    return aggregate_per_pixel(pixels, by, **{band: ("max", band) for band in bands})
+
+
 def clip_to_boxes(pixels: DataFrame, boxes: DataFrame, grid: Grid) -> DataFrame:
     """One row per pixel and box that it is in, with the box's columns other than its bounds."""
     windows = _in_pixels(boxes, grid).selectExpr(

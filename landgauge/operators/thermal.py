@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landgauge.functions.bands import celsius, is_clear
 from landgauge.functions.grid import Grid
-from landgauge.operators.raster import align, max_per_pixel
+from landgauge.operators.raster import aggregate_per_pixel, align, max_per_pixel
 
 
 def distinct_scene_pixels(pixels: DataFrame) -> DataFrame:
@@ -38,6 +38,6 @@ def all_observations(pixels: DataFrame, scenes: DataFrame, grid: Grid, keep: Seq
 
 def temporal_mean(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The composite: ``clear_count`` and mean ``temperature_c`` per pixel, for each period named ``by``."""
-    return observations.groupBy(*by, "px", "py").agg(
-        F.expr("count(st_b10) AS clear_count"), F.expr(f"{celsius('avg(st_b10)')} AS temperature_c")
-    )
+    pixels = aggregate_per_pixel(observations, by, clear_count=("count", "st_b10"), total=("sum", "st_b10"))
+    mean = celsius("try_divide(total, clear_count)")
+    return pixels.selectExpr(*by, "px", "py", "clear_count", f"{mean} AS temperature_c")

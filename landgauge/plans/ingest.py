@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.execution import concurrently, materialize, never_broadcast
+from landgauge.execution import concurrently, never_broadcast
 from landgauge.functions.bands import EPOCHS, has_built_data, has_height, has_thermal_data
 from landgauge.functions.literals import one_of
 from landgauge.operators.catalog import SCENE_COLLECTIONS, TILE_COLLECTION
@@ -49,45 +49,55 @@ def ingest_rasters(spark: SparkSession, data_dir: str, *, output_dir: str | None
 def _ingest(archive: Archive, store: OutputFolder, delivery: Delivery) -> DataFrame:
     raw = archive.table(delivery.table)
     identity = [delivery.key, "px", "py"]
-    distinct = max_per_pixel(raw, raw.drop(*identity).columns, by=[delivery.key])
-    pixels = materialize(_with_reason(distinct, archive, delivery))
-
-    is_clean = f"reason IS NULL AND {delivery.usable}"
-    rejected = pixels.where("reason IS NOT NULL").select(*raw.columns, "reason")
+    distinct = max_per_pixel(raw.where(delivery.usable), raw.drop(*identity).columns, by=[delivery.key])
+    clean = _with_reason(distinct, archive, delivery).where("reason IS NULL")
+    rejected = _with_reason(raw, archive, delivery).where("reason IS NOT NULL").select(*raw.columns, "reason")
     quarantine = store.table(f"rejected_{delivery.table}", rejected.schema)
     concurrently(
         archive.spark,
-        lambda: StoredRaster(store, delivery.table).add(pixels.where(is_clean), delivery.key),
-        lambda: quarantine.append(rejected.join(never_broadcast(quarantine.read()), identity, "left_anti")),
-    )
-
-    delivered = raw.groupBy(delivery.key).agg(F.expr("count(*) AS delivered_rows"))
-    classed = pixels.groupBy(delivery.key).agg(
-        F.expr("count(*) AS distinct_rows"),
-        F.expr("count(reason) AS rejected_rows"),
-        F.expr(f"count_if({is_clean}) AS stored_rows"),
+        lambda: StoredRaster(store, delivery.table).add(clean, delivery.key),
+        lambda: quarantine.append(rejected.distinct().join(never_broadcast(quarantine.read()), identity, "left_anti")),
     )
-    return delivered.join(classed, delivery.key).selectExpr(
+    return _with_reason(_count_pixels(raw, delivery), archive, delivery).selectExpr(
         f"'{delivery.table}' AS source_table",
         f"bigint({delivery.key}) AS source_key",
         "delivered_rows",
-        "delivered_rows - distinct_rows AS repeated_rows",
-        "rejected_rows",
-        "distinct_rows - rejected_rows - stored_rows AS masked_rows",
-        "stored_rows",
+        "delivered_rows - pixels AS repeated_rows",
+        "if(reason IS NULL, 0, pixels) AS rejected_rows",
+        "if(reason IS NULL, pixels - usable_pixels, 0) AS masked_rows",
+        "if(reason IS NULL, usable_pixels, 0) AS stored_rows",
+    )
+
+
+def _count_pixels(raw: DataFrame, delivery: Delivery) -> DataFrame:
+    """Per image or epoch, its rows and its distinct ``pixels`` and ``usable_pixels``, counted in bitmaps."""
+    bit = "shiftleft(1L, int(px & 63))"
+    return (
+        raw.groupBy(delivery.key, F.expr("shiftright(px, 6)"), "py")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"bit_or({bit}) AS present"),
+            F.expr(f"bit_or(if({delivery.usable}, {bit}, 0L)) AS usable"),
+        )
+        .groupBy(delivery.key)
+        .agg(
+            F.expr("sum(row_count) AS delivered_rows"),
+            F.expr("sum(bit_count(present)) AS pixels"),
+            F.expr("sum(bit_count(usable)) AS usable_pixels"),
+        )
     )
 
 
-def _with_reason(pixels: DataFrame, archive: Archive, delivery: Delivery) -> DataFrame:
-    """Adds why a pixel is rejected, null if it isn't, and for pixels of images their grid and date."""
+def _with_reason(rows: DataFrame, archive: Archive, delivery: Delivery) -> DataFrame:
+    """Adds why a row's image or epoch is rejected, null if it isn't, and for an image its grid and date."""
     if not delivery.collections:
-        return pixels.selectExpr("*", f"if({one_of('epoch_year', EPOCHS)}, NULL, 'unsupported_epoch') AS reason")
+        return rows.selectExpr("*", f"if({one_of('epoch_year', EPOCHS)}, NULL, 'unsupported_epoch') AS reason")
     reason = f"""CASE
         WHEN collection_name IS NULL THEN 'unknown_image'
         WHEN crs IS NULL THEN 'unknown_grid'
         WHEN NOT {one_of("collection_name", delivery.collections)} THEN 'wrong_collection'
     END"""
     images = with_image_dates(archive.with_grids(archive.table("images")))
-    return pixels.join(images, "image_id", "left").selectExpr(
-        *pixels.columns, "grid_id", "acquired_on", "acquired_year", f"{reason} AS reason"
+    return rows.join(images, "image_id", "left").selectExpr(
+        *rows.columns, "grid_id", "acquired_on", "acquired_year", f"{reason} AS reason"
     )

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize
+from landgauge.execution import materialize, spread
 from landgauge.functions.bands import EPOCH_STEP, EPOCHS, FULLY_BUILT_M2, celsius
 from landgauge.functions.grid import Grid
-from landgauge.functions.literals import clamp, double, floor_div
+from landgauge.functions.literals import clamp, double
 from landgauge.functions.seasons import SECONDS_PER_DAY, Season
 from landgauge.operators.built import CURRENT_EPOCH, band_name, stack_epochs
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.clustering import with_clusters
-from landgauge.operators.raster import apportion, check_factor, sample
+from landgauge.operators.raster import apportion, check_factor, with_cells
 from landgauge.operators.regression import fit_model, fit_per_group
 from landgauge.plans.imagery import HOT_SEASON, Imagery
 from landgauge.plans.study import Study
@@ -134,30 +134,19 @@ def temperature_downscaling(
     check_factor(factor)
     imagery = Imagery.open(spark, data_dir)
     fine = imagery.archive.thermal_grid.resized(imagery.archive.thermal_grid.cell_size / factor)
-    subpixels = (
-        imagery.composite(season)
-        .selectExpr("*", f"explode(sequence(0, {factor**2 - 1})) AS part")
-        .selectExpr(
-            f"px * {factor} + part % {factor} AS px",
-            f"py * {factor} + part div {factor} AS py",
-            "temperature_c AS coarse_c",
-            "part = 0 AS stands_for_siblings",
-        )
-    )
-    siblings = f"OVER (PARTITION BY {floor_div('px', factor)}, {floor_div('py', factor)})"
-    pixels = materialize(
-        _with_land_cover(subpixels, fine, imagery).selectExpr(
-            "*", f"avg(tree_share) {siblings} AS coarse_trees", f"avg(built_share) {siblings} AS coarse_built"
-        )
-    )
-    examples = pixels.where("stands_for_siblings").selectExpr("*", "double(coarse_built IS NULL) AS unmapped")
-    effects = fit_model(examples.fillna(0.0), ["coarse_trees", "coarse_built", "unmapped"], "coarse_c").effects
+    pixels = materialize(_land_cover_per_part(imagery, season, fine, factor))
+    examples = pixels.selectExpr("*", "double(coarse_built IS NULL) AS unmapped").fillna({"coarse_built": 0.0})
+    effects = fit_model(examples, ["coarse_trees", "coarse_built", "unmapped"], "coarse_c").effects
     detail = (
-        f"{double(effects['coarse_trees'])} * (tree_share - coarse_trees) + "
-        f"{double(effects['coarse_built'])} * coalesce(built_share - coarse_built, 0D)"
+        f"{double(effects['coarse_trees'])} * (cover.tree_share - coarse_trees) + "
+        f"{double(effects['coarse_built'])} * coalesce(cover.built_share - coarse_built, 0D)"
     )
-    sharpened = pixels.selectExpr(
-        "px", "py", f"coarse_c + {detail} AS temperature_c", "coarse_c", "tree_share", "built_share"
+    sharpened = pixels.selectExpr("*", "posexplode(parts) AS (part, cover)").selectExpr(
+        f"cell_x * {factor} + part % {factor} AS px",
+        f"cell_y * {factor} + part div {factor} AS py",
+        f"coarse_c + {detail} AS temperature_c",
+        "coarse_c",
+        "cover.*",
     )
     return with_grid(sharpened, fine)
 
@@ -176,17 +165,33 @@ def _growth_features(pixels: DataFrame) -> DataFrame:
     )
 
 
-def _with_land_cover(pixels: DataFrame, grid: Grid, imagery: Imagery) -> DataFrame:
-    """Adds the ``tree_share`` of each pixel, and the ``built_share`` at its centre, null if that is masked."""
-    trees = (
-        apportion(imagery.mosaic(TREE_HEIGHT_M).select("px", "py"), imagery.archive.canopy_grid, grid)
-        .groupBy("px", "py")
-        .agg(F.expr("least(sum(weight), 1D) AS tree_share"))
+def _land_cover_per_part(imagery: Imagery, season: Season, fine: Grid, factor: int) -> DataFrame:
+    """Each thermal pixel with the tree and built shares of its fine ``parts``, row by row, and their means."""
+    archive = imagery.archive
+    trees = apportion(imagery.mosaic(TREE_HEIGHT_M).select("px", "py"), archive.canopy_grid, fine)
+    built = apportion(spread(imagery.built(CURRENT_EPOCH), "py"), archive.built_grid, fine)
+    amounts = trees.selectExpr("px", "py", "weight AS wooded", "0D AS mapped", "0D AS built").union(
+        built.selectExpr("px", "py", "0D", "weight", f"weight * built_surface / {double(FULLY_BUILT_M2)}")
+    )
+
+    def cover_of(part: int) -> str:
+        wooded, mapped, built = (f"sum(if(part = {part}, {name}, 0D))" for name in ("wooded", "mapped", "built"))
+        return f"struct({wooded} AS tree_share, try_divide({built}, {mapped}) AS built_share)"
+
+    composite = imagery.composite(season).selectExpr("px AS cell_x", "py AS cell_y", "temperature_c", "0D AS wooded")
+    return (
+        with_cells(amounts, factor)
+        .selectExpr("*", f"pmod(py, {factor}) * {factor} + pmod(px, {factor}) AS part")
+        .unionByName(composite, allowMissingColumns=True)
+        .groupBy("cell_x", "cell_y")
+        .agg(
+            F.expr("max(temperature_c) AS coarse_c"),
+            F.expr(f"sum(wooded) / {factor**2} AS coarse_trees"),
+            F.expr("try_divide(sum(built), sum(mapped)) AS coarse_built"),
+            F.expr(f"array({', '.join(map(cover_of, range(factor**2)))}) AS parts"),
+        )
+        .where("coarse_c IS NOT NULL")
     )
-    share = f"built_surface / {double(FULLY_BUILT_M2)} AS built_share"
-    built = imagery.built(CURRENT_EPOCH).selectExpr("px", "py", share)
-    with_built = sample(pixels, grid, built, imagery.archive.built_grid, "left")
-    return with_built.join(trees, ["px", "py"], "left").fillna({"tree_share": 0.0})
 
 
 def _profiled_zones(spark: SparkSession, data_dir: str) -> DataFrame:

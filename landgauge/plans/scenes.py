@@ -106,13 +106,12 @@ def focal_heat_anomaly(
 def mission_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how the composites of the two missions differ on the pixels that both have."""
     imagery = Imagery.open(spark, data_dir)
-    scenes = imagery.seasonal_scenes(SEASONS, MISSIONS)
-    means = (f"{celsius(f'avg(if(mission = {number}, st_b10, NULL))')} AS c{number}" for number in MISSIONS)
+    observations = imagery.observations(imagery.seasonal_scenes(SEASONS, MISSIONS), ["season_no", "mission"])
+    composites = {f"c{number}": ("avg", f"if(mission = {number}, st_b10, NULL)") for number in MISSIONS}
     agreement = (
-        imagery.observations(scenes, ["season_no", "mission"])
-        .groupBy("season_no", "px", "py")
-        .agg(*map(F.expr, means))
+        raster.aggregate_per_pixel(observations, ["season_no"], **composites)
         .dropna()
+        .withColumns({name: F.expr(celsius(name)) for name in composites})
         .groupBy("season_no")
         .agg(
             F.expr("count(*) AS pixel_count"),

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from landgauge.execution import never_broadcast
-from landgauge.functions.literals import floor_div
+from landgauge.functions.grid import area_columns
 from landgauge.functions.seasons import utc_date
 from landgauge.sources.schemas import SCHEMAS
 from landgauge.sources.store import OutputFolder
@@ -50,12 +50,11 @@ class StoredRaster:
 
     def add(self, pixels: DataFrame, key: str) -> None:
         """Stores the pixels that aren't stored yet; ``key`` is the column that names their image or epoch."""
-        areas = (f"{floor_div(f'p{axis}', self.area_pixels)} AS area_{axis}" for axis in "xy")
-        placed = pixels.selectExpr("*", *areas)
-        known = self.table.read_partitions_of(placed)
+        placed = pixels.selectExpr("*", *area_columns(self.area_pixels))
+        known = self.table.read_near(placed, [key])
         new = placed.join(never_broadcast(known), [key, "px", "py"], "left_anti").select(known.columns)
-        partitions = self.table.partition_by
-        self.table.append(new.hint("rebalance", *partitions).sortWithinPartitions(*partitions, key, "py", "px"))
+        order = [*self.table.partition_by, key, "py", "px"]
+        self.table.append(new.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def around(self, images: DataFrame) -> DataFrame:
         """The pixels in the partitions that the footprints of catalogued images reach."""
@@ -64,7 +63,7 @@ class StoredRaster:
             size = f"(cell_size * {self.area_pixels})"
             return f"explode(sequence(floor(({first}) / {size}), floor(({last}) / {size})))"
 
-        return self.table.read_partitions_of(
+        return self.table.read_near(
             with_image_dates(images)
             .selectExpr("*", f"{areas('xmin - x0', 'xmax - x0')} AS area_x")
             .selectExpr("*", f"{areas('y0 - ymax', 'y0 - ymin')} AS area_y")

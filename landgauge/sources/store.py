@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landgauge.execution import MAX_BROADCAST_ROWS, materialize
 from landgauge.sources.folders import exists, list_names, scratch_folder
 
 MAX_LIVE_COMMITS = 32
@@ -72,17 +73,26 @@ class StoredTable:
             rows = rows.withColumn("age", F.expr(age)).where("age = 1").drop("age")
         return rows.drop("commit")
 
-    def read_partitions_of(self, rows: DataFrame, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """Like ``read``, but may skip the partitions that none of the rows would fall in."""
+    def read_near(
+        self, rows: DataFrame, near: Sequence[str] = (), commits: Sequence[Commit] | None = None
+    ) -> DataFrame:
+        """Like ``read``, but may leave out what cannot match the rows, so that a small batch reads little.
+
+        Kept are the rows that share a partition, and the values of the ``near`` expressions, with one of them.
+        """
         commits = self.commits() if commits is None else commits
         content = self.read(commits)
         if not commits:
             return content
-        touched = rows.select(*self.partition_by).distinct().limit(_MAX_LISTED_PARTITIONS + 1).collect()
-        if len(touched) <= _MAX_LISTED_PARTITIONS:
+        vicinity = f"xxhash64({', '.join(['0', *near])}) AS vicinity"
+        touched = materialize(rows.selectExpr(*self.partition_by, vicinity).distinct())
+        partitions = touched.drop("vicinity").distinct().limit(_MAX_LISTED_PARTITIONS + 1).collect()
+        if len(partitions) <= _MAX_LISTED_PARTITIONS:
             for name in self.partition_by:
-                content = content.where(F.col(name).isin(list({row[name] for row in touched})) | F.isnull(name))
-        return content
+                content = content.where(F.col(name).isin(list({row[name] for row in partitions})) | F.isnull(name))
+        if near and touched.count() <= MAX_BROADCAST_ROWS:
+            content = content.selectExpr("*", vicinity).join(F.broadcast(touched), "vicinity", "left_semi")
+        return content.drop("vicinity")
 
     def replace(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Makes the rows the whole content, and returns them as stored."""

@@ -46,9 +46,11 @@ def test_a_failed_write_leaves_the_content_as_it_was(spark, table):
     assert rows_of(table.read()) == [("a", 1, 1), ("c", 3, 1)]
 
 
-def test_a_batch_reads_only_its_own_partitions(spark, table):
-    table.append(spark.createDataFrame([("a", 1, 1), ("b", 2, 2)], SCHEMA))
-    assert rows_of(table.read_partitions_of(spark.createDataFrame([("x", 0, 2)], SCHEMA))) == [("b", 2, 2)]
+def test_a_batch_reads_only_its_own_partitions_and_vicinity(spark, table):
+    table.append(spark.createDataFrame([("a", 1, 1), ("b", 2, 2), ("cc", 3, 2)], SCHEMA))
+    batch = spark.createDataFrame([("x", 0, 2)], SCHEMA)
+    assert rows_of(table.read_near(batch)) == [("b", 2, 2), ("cc", 3, 2)]
+    assert rows_of(table.read_near(batch, ["length(name)"])) == [("b", 2, 2)]
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
