@@ -11,3 +11,10 @@ class DataQualityError(ValueError):
 
 class NoImageryError(ValueError):
     """No image meets the box of a location that had to be measured."""
+
+
+def require_positive(**parameters: int) -> None:
+    """Raises unless each value is a whole number of at least 1."""
+    for name, value in parameters.items():
+        if type(value) is not int or value < 1:
+            raise ParameterError(f"{name} must be a positive integer, not {value!r}.")

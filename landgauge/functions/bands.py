@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landgauge.functions.literals import double, is_finite
+from landgauge.functions.expressions import double, is_finite
 
 # Gain and offset that turn the thermal band's digital numbers into kelvin.
 THERMAL_GAIN = 0.00341802

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from numpy.polynomial import Polynomial
 
-from landgauge.functions.literals import clamp, double
+from landgauge.functions.expressions import clamp, double
 
 LON_LAT = "EPSG:4326"
 WEB_MERCATOR = "EPSG:3857"

@@ -1,4 +1,4 @@
-"""SQL literals and small numeric idioms."""
+"""SQL literals and the small idioms that other formulas are built from."""
 
 from __future__ import annotations
 

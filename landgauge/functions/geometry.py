@@ -6,7 +6,7 @@ The first ring of a polygon is its shell and later rings are holes. Either windi
 from __future__ import annotations
 
 from landgauge.functions.crs import KNOWN_CRS, X_LIMIT, Y_LIMIT, convert_x, convert_y
-from landgauge.functions.literals import double, one_of
+from landgauge.functions.expressions import double, one_of
 
 POLYGONS_TYPE = "array<array<array<struct<x:double,y:double>>>>"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 
 from landgauge.functions.crs import EQUAL_AREA, convert_x, convert_y
-from landgauge.functions.literals import double, floor_div
+from landgauge.functions.expressions import double, floor_div
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """UTM and Mollweide, the projections in which thermal and built-surface imagery is usually published.
 
-Both take several dependent steps, so they are given as stages of named columns for ``withColumns``.
+Projecting takes several dependent steps, which are given as stages of named columns for ``withColumns``.
 """
 
 from __future__ import annotations
@@ -8,12 +8,16 @@ from __future__ import annotations
 import math
 
 from landgauge.functions.crs import ECCENTRICITY, FLATTENING, SEMI_MAJOR_M
-from landgauge.functions.literals import double
+from landgauge.functions.expressions import double
+from landgauge.functions.geometry import map_vertices
 
 Stages = list[dict[str, str]]
 
+MOLLWEIDE = "ESRI:54009"
+_UTM_NAMES = "^EPSG:32[67](0[1-9]|[1-5][0-9]|60)$"
+
 # Krüger's series for the transverse Mercator projection in powers of the third flattening, from Karney,
-# "Transverse Mercator with an accuracy of a few nanometers", Journal of Geodesy 85 (2011), equation 35.
+# "Transverse Mercator with an accuracy of a few nanometers", Journal of Geodesy 85 (2011), equations 35 and 36.
 _KRUEGER_SERIES = (
     (1 / 2, -2 / 3, 5 / 16, 41 / 180, -127 / 288, 7891 / 37800),
     (13 / 48, -3 / 5, 557 / 1440, 281 / 630, -1983433 / 1935360),
@@ -22,8 +26,17 @@ _KRUEGER_SERIES = (
     (34729 / 80640, -3418889 / 1995840),
     (212378941 / 319334400,),
 )
+_KRUEGER_INVERSE_SERIES = (
+    (1 / 2, -2 / 3, 37 / 96, -1 / 360, -81 / 512, 96199 / 604800),
+    (1 / 48, 1 / 15, -437 / 1440, 46 / 105, -1118711 / 3870720),
+    (17 / 480, -37 / 840, -209 / 4480, 5569 / 90720),
+    (4397 / 161280, -11 / 504, -830251 / 7257600),
+    (4583 / 161280, -108847 / 3991680),
+    (20648693 / 638668800,),
+)
 _N = FLATTENING / (2 - FLATTENING)
 _UTM_RADIUS_M = 0.9996 * SEMI_MAJOR_M / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64 + _N**6 / 256)
+_MOLLWEIDE_RADIUS_M = math.sqrt(2) * SEMI_MAJOR_M
 _NEWTON_STEPS = 4
 
 
@@ -35,11 +48,7 @@ def utm_epsg(lon: str, lat: str) -> str:
 def utm_stages(lon: str, lat: str, epsg: str) -> Stages:
     """Leads to ``easting`` and ``northing`` in the UTM system with that code."""
     e, sine = double(ECCENTRICITY), f"sin(radians({lat}))"
-    east, north = "utm_eta", "utm_xi"
-    for order, row in enumerate(_KRUEGER_SERIES, start=1):
-        alpha = double(sum(coefficient * _N**power for power, coefficient in enumerate(row, start=order)))
-        east += f" + {alpha} * cos({2 * order} * utm_xi) * sinh({2 * order} * utm_eta)"
-        north += f" + {alpha} * sin({2 * order} * utm_xi) * cosh({2 * order} * utm_eta)"
+    north, east = _corrections(_KRUEGER_SERIES, "utm_xi", "utm_eta")
     return [
         {
             "conformal_tan": f"sinh(asinh(tan(radians({lat}))) - {e} * atanh({e} * {sine}))",
@@ -50,8 +59,8 @@ def utm_stages(lon: str, lat: str, epsg: str) -> Stages:
             "utm_eta": "atanh(sin(off_meridian) / hypot(1D, conformal_tan))",
         },
         {
-            "easting": f"500000D + {double(_UTM_RADIUS_M)} * ({east})",
-            "northing": f"if({epsg} > 32700, 10000000D, 0D) + {double(_UTM_RADIUS_M)} * ({north})",
+            "easting": f"500000D + {double(_UTM_RADIUS_M)} * (utm_eta + {east})",
+            "northing": f"if({epsg} > 32700, 10000000D, 0D) + {double(_UTM_RADIUS_M)} * (utm_xi + {north})",
         },
     ]
 
@@ -63,13 +72,52 @@ def mollweide_stages(lon: str, lat: str) -> Stages:
     ``gap = pi - 2|t|`` it has a series that is exact there and a good start for Newton's method elsewhere.
     """
     newton = "if(gap < 0.01D, gap, gap - (gap - sin(gap) - cap) / (1D - cos(gap)))"
-    radius = math.sqrt(2) * SEMI_MAJOR_M
     return [
         {"cap": f"2D * pi() * pow(sin(radians(90D - abs({lat})) / 2D), 2)"},
         {"gap": "cbrt(6D * cap) + cap / 10D"},
         *[{"gap": newton}] * _NEWTON_STEPS,
         {
-            "mollweide_x": f"{double(radius / 90)} * {lon} * sin(gap / 2D)",
-            "mollweide_y": f"{double(radius)} * signum({lat}) * cos(gap / 2D)",
+            "mollweide_x": f"{double(_MOLLWEIDE_RADIUS_M / 90)} * {lon} * sin(gap / 2D)",
+            "mollweide_y": f"{double(_MOLLWEIDE_RADIUS_M)} * signum({lat}) * cos(gap / 2D)",
         },
     ]
+
+
+def is_native(crs: str) -> str:
+    """Whether a CRS is a WGS84 UTM system or Mollweide."""
+    return f"({crs} RLIKE '{_UTM_NAMES}' OR {crs} = '{MOLLWEIDE}')"
+
+
+def native_to_degrees(polygons: str, crs: str) -> str:
+    """Polygons in UTM or Mollweide with their vertices in longitude and latitude."""
+    from_utm = _utm_to_degrees(polygons, f"int(substring({crs}, 6))")
+    return f"if({crs} = '{MOLLWEIDE}', {_mollweide_to_degrees(polygons)}, {from_utm})"
+
+
+def _corrections(series: tuple, xi: str, eta: str) -> tuple[str, str]:
+    """What one of Krüger's series adds to the northing ``xi`` and the easting ``eta``, both in radii."""
+    north, east = [], []
+    for order, row in enumerate(series, start=1):
+        size = double(sum(coefficient * _N**power for power, coefficient in enumerate(row, start=order)))
+        north.append(f"{size} * sin({2 * order} * {xi}) * cosh({2 * order} * {eta})")
+        east.append(f"{size} * cos({2 * order} * {xi}) * sinh({2 * order} * {eta})")
+    return f"({' + '.join(north)})", f"({' + '.join(east)})"
+
+
+def _utm_to_degrees(polygons: str, epsg: str) -> str:
+    radius, e = double(_UTM_RADIUS_M), double(ECCENTRICITY)
+    in_radii = map_vertices(
+        polygons, f"(vertex.x - 500000D) / {radius}", f"(vertex.y - if({epsg} > 32700, 10000000D, 0D)) / {radius}"
+    )
+    north, east = _corrections(_KRUEGER_INVERSE_SERIES, "vertex.y", "vertex.x")
+    on_sphere = map_vertices(in_radii, f"vertex.x - {east}", f"vertex.y - {north}")
+    isometric = "atanh(sin(vertex.y) / cosh(vertex.x))"
+    sine = f"aggregate(sequence(1, 8), 0D, (sine, step) -> tanh({isometric} + {e} * atanh({e} * sine)))"
+    lon = f"{epsg} % 100 * 6 - 183 + degrees(atan2(sinh(vertex.x), cos(vertex.y)))"
+    return map_vertices(on_sphere, lon, f"degrees(asin({sine}))")
+
+
+def _mollweide_to_degrees(polygons: str) -> str:
+    angle = f"asin(vertex.y / {double(_MOLLWEIDE_RADIUS_M)})"
+    lon = f"vertex.x / {double(_MOLLWEIDE_RADIUS_M / 90)} / cos({angle})"
+    return map_vertices(polygons, lon, f"degrees(asin((2D * {angle} + sin(2D * {angle})) / pi()))")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from landgauge.errors import ParameterError
-from landgauge.functions.literals import floor_div, literal
+from landgauge.functions.expressions import floor_div, literal
 
 # In calendar order: a winter starts in the December before the year that names it.
 SEASON_NAMES = ("winter", "spring", "summer", "autumn")

@@ -6,7 +6,7 @@ antimeridian.
 
 from __future__ import annotations
 
-from landgauge.functions.literals import double
+from landgauge.functions.expressions import double
 
 EARTH_RADIUS_M = 6371008.8
 _DIAMETER = double(2 * EARTH_RADIUS_M)
@@ -27,6 +27,16 @@ def cartesian(prefix: str = "", lon: str = "lon", lat: str = "lat") -> list[str]
     ]
 
 
+def enclosing_ball() -> list[str]:
+    """Aggregates for the centre ``x``, ``y``, ``z`` and the radius ``ball_m`` of a ball around ``cartesian`` points.
+
+    It is a micrometre too large, which is far more than distances can be off by rounding.
+    """
+    diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in "xyz")
+    centre = (f"(min({axis}) + max({axis})) / 2D AS {axis}" for axis in "xyz")
+    return [*centre, f"sqrt({diagonal}) / 2D + 1e-6 AS ball_m"]
+
+
 def chord_between(prefix: str, other_prefix: str) -> str:
     """The straight distance between two ``cartesian`` points."""
     gaps = [f"({prefix}{axis} - {other_prefix}{axis})" for axis in "xyz"]

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.execution import never_broadcast
+from landgauge.functions.expressions import double
 from landgauge.functions.grid import Grid, area_columns, square_of_pixel
-from landgauge.functions.literals import double
 from landgauge.incremental.journal import follow
-from landgauge.operators.coverage import weigh_pixels
+from landgauge.operators.blocks import weigh_pixels
 from landgauge.sources.store import Commit, OutputFolder
 
 # The stored mosaic is partitioned into squares of this many pixels, so that a batch reads only its own.

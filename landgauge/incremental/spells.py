@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.functions.literals import double
+from landgauge.functions.expressions import double
 from landgauge.incremental.journal import follow
 from landgauge.sources.store import Commit, OutputFolder, StoredTable
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.functions.literals import double, is_finite, literal, lookup
+from landgauge.functions.expressions import double, is_finite, literal, lookup
 
 # Workers assumed for each staff-size label of the business directory.
 WORKERS_BY_BRACKET = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.functions.bands import EPOCHS, has_built_data
-from landgauge.functions.literals import one_of
+from landgauge.functions.expressions import one_of
 
 # The epoch that stands for the present, where a job isn't told otherwise.
 CURRENT_EPOCH = 2020

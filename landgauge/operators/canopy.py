@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landgauge.errors import require_positive
 from landgauge.functions.bands import has_height
+from landgauge.functions.expressions import double, floor_div
 from landgauge.functions.grid import Grid
-from landgauge.functions.literals import double, floor_div
-from landgauge.operators.coverage import BLOCK_SIZE
-from landgauge.operators.raster import align, check_factor, max_per_pixel, with_cells
+from landgauge.operators.blocks import BLOCK_SIZE
+from landgauge.operators.raster import align, max_per_pixel, with_cells
 
 # The height in metres from which vegetation counts as a tree, where a job isn't told otherwise.
 TREE_HEIGHT_M = 3
@@ -58,7 +59,7 @@ def overviews(mosaic: DataFrame, factors: Sequence[int]) -> DataFrame:
     All levels are rolled up from the coarsest cells that nest in each of them, not from the pixels.
     """
     for factor in factors:
-        check_factor(factor)
+        require_positive(factor=factor)
     base = math.gcd(*factors)
     cells = (
         with_cells(mosaic, base)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError
-from landgauge.functions.literals import lookup, one_of
+from landgauge.functions.expressions import lookup, one_of
 from landgauge.functions.seasons import Season, during, season_of, utc_date
 from landgauge.operators.rectangles import BOUNDS, join_rectangles
 from landgauge.operators.zones import envelope_in_degrees

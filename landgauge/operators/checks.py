@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from landgauge.errors import DataQualityError
 from landgauge.functions.bands import EPOCHS
-from landgauge.functions.literals import one_of
+from landgauge.functions.expressions import one_of
 
 _EXAMPLES = 5
 

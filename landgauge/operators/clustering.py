@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.functions.literals import double
+from landgauge.functions.expressions import double
 
 _MAX_SUMMARY_CELLS = 20_000
 _SEEDINGS = 4

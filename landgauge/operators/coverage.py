@@ -1,15 +1,6 @@
-"""The exact share of each pixel that lies in each zone, its *weight*.
+"""The exact share of each pixel that lies in each zone, its *weight*, listed pixel by pixel.
 
-By Green's theorem, the part of a cell that lies in a polygon is a signed sum, over the polygon's edges, of
-the part of the cell that lies south of the edge. So an outline is cut into the cells that it crosses, and a
-running sum down each column of cells settles all that lies between them. The pieces are shuffled by zone
-and column, which spreads even a single huge zone over the cluster.
-
-On coarse grids a cell is a pixel, and ``pixel_coverage`` lists every weight. At 1 m that list would dwarf
-the raster, so ``block_coverage`` takes blocks of pixels as cells, and weights are worked out only for the
-pixels that a raster stores.
-
-The ``keep`` columns of the zones are passed through and must identify the zone.
+That suits grids of tens of metres. For finer ones, see ``blocks``.
 """
 
 from __future__ import annotations
@@ -19,23 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import never_broadcast, spread
+from landgauge.execution import never_broadcast
+from landgauge.functions.expressions import double
 from landgauge.functions.grid import Grid, square_of_pixel
-from landgauge.functions.literals import clamp, double, floor_div
-from landgauge.operators.zones import zone_edges
+from landgauge.operators.outline import outline_pieces, sweep_columns
 
 # A zone covers a pixel if it holds more than this share of it; less is rounding noise along a border.
 MIN_WEIGHT = double(1e-9)
 
-# Blocks are as many pixels across as a bigint has bits.
-BLOCK_SIZE = 64
-
 
 def pixel_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
-    """``px``, ``py`` and ``weight`` of every pixel that a valid zone covers, stored in a raster or not."""
+    """``px``, ``py`` and ``weight`` of every pixel that a valid zone covers, stored in a raster or not.
+
+    The ``keep`` columns of the zones are passed through and must identify the zone.
+    """
     area_north_of_piece = "(x2 - x1) * (y1 + y2) * 0.5D"
     return (
-        _sweep_columns(_outline_pieces(zones, grid, keep), keep, area_north_of_piece)
+        sweep_columns(outline_pieces(zones, grid, keep), keep, area_north_of_piece)
         .where("closes_cell")
         .selectExpr(*keep, "cx AS px", "cy + step AS py", "if(step = 0, least(level, 1D), 1D) AS weight")
         .where(f"weight > {MIN_WEIGHT}")
@@ -48,198 +39,11 @@ def join_coverage(coverage: DataFrame, pixels: DataFrame, on: Sequence[str] = ()
     The key of the shuffle is a square of 4 by 4 pixels, within which pixels are matched by a test that Catalyst
     doesn't take for a key. So a zone's pixels stay together and are mostly summed before the next shuffle.
     """
-    square = "shiftleft({}, 32) ^ {}".format(*square_of_pixel(4))
+    column, row = square_of_pixel(4)
+    square = f"shiftleft({column}, 32) ^ {row} AS square"
     renamed = {name: f"raster_{name}" for name in ("square", "px", "py", *on)}
-    raster = pixels.selectExpr("*", f"{square} AS square").withColumnsRenamed(renamed)
-    match = [*(f"{name} = raster_{name}" for name in ("square", *on)), "((px ^ raster_px) | (py ^ raster_py)) = 0"]
-    zones = never_broadcast(coverage.selectExpr("*", f"{square} AS square"))
-    return zones.join(raster, F.expr(" AND ".join(match)), how).drop("square", *renamed.values())
-
-
-def block_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
-    """Describes valid zones block by block, in a form that needs no other block to be read.
-
-    Each row is a straight *side* in block ``(cx, cy)``. In pixels from the block's corner, it runs from
-    ``(side_west, side_y)`` to ``side_east`` with ``side_slope``, and adds ``side_sign`` to everything south
-    of it. The sides of a zone add up to 1 inside it and to 0 outside. They are the pieces of the outline,
-    and level sides along the block's north border that stand in for the outline further north.
-    """
-    enters, leaves = "double(y1 = 0D)", "double(y2 = 0D)"
-    piece = _side(
-        sign="if(y1 = 0D AND y2 = 0D, 0D, signum(x2 - x1))",
-        west="least(x1, x2)",
-        east="greatest(x1, x2)",
-        y="if(x1 < x2, y1, y2)",
-        slope="if(x1 = x2, 0D, (y2 - y1) / (x2 - x1))",
-    )
-    east_of_crossing = _side(sign=f"{leaves} - {enters}", west="if(y1 = 0D, x1, x2)")
-    whole_border = _side(sign="if(closes_cell, rint(level), 0D)")
-    sides = f"if(step = 0, array({piece}, {east_of_crossing}, {whole_border}), array({_side(sign='1D')}))"
-    pieces = _outline_pieces(zones, grid.resized(grid.cell_size * BLOCK_SIZE), keep)
-    return (
-        _sweep_columns(pieces, keep, f"x2 - x1 + {leaves} * (1D - x2) - {enters} * (1D - x1)")
-        .selectExpr(*keep, "cx", "cy + step AS cy", f"inline({sides})")
-        .where("side_sign != 0D AND side_west < side_east")
-    )
-
-
-def weight_terms(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
-    """Joins a ``block_coverage`` with a raster; the ``weight`` of a zone's rows for a pixel adds up to its weight.
-
-    Single rows may be negative. That is all a weighted sum needs, and it saves grouping by pixel.
-    """
-    crossings = _sides_over_columns(blocks, pixels.selectExpr("*", f"{floor_div('py', BLOCK_SIZE)} AS cy"))
-    return (
-        crossings.selectExpr("*", f"double(py & {BLOCK_SIZE - 1}) AS row")
-        .where("high < row + 1D")
-        .selectExpr(*_zone_columns(blocks), *pixels.columns, f"width * {_share_south()} AS weight")
-    )
-
-
-def bitmap_terms(blocks: DataFrame, bitmaps: DataFrame, grid: Grid, by_centres: bool = False) -> DataFrame:
-    """Like ``weight_terms`` for a raster of 0 and 1 that is packed into one ``bitmap`` per ``px`` and block ``cy``.
-
-    All pixels wholly south of a side share one row, so ``weight`` counts pixels and ``pixel_m2`` is their mean
-    ground area. With ``by_centres`` a pixel counts fully or not at all, by where its centre lies.
-    """
-    last_row = BLOCK_SIZE - 1
-    first_m2, last_m2 = (grid.pixel_area(f"cy * {BLOCK_SIZE} + {row}") for row in (0, last_row))
-    sized = bitmaps.selectExpr("*", f"{first_m2} AS first_m2", f"({last_m2} - {first_m2}) / {last_row} AS m2_per_row")
-    crossings = _sides_over_columns(blocks, sized, at_centre=by_centres)
-
-    def from_row(row: str) -> str:
-        return f"if({row} > {last_row}, 0L, bitmap & shiftleft(-1L, int(greatest({row}, 0))))"
-
-    def terms(rows: DataFrame, pixels: str, mean_row: str) -> DataFrame:
-        columns = [*_zone_columns(blocks), *bitmaps.drop("px", "cy", "bitmap").columns]
-        mean_area = f"first_m2 + m2_per_row * {mean_row}"
-        return rows.selectExpr(*columns, f"width * {pixels} AS weight", f"{mean_area} AS pixel_m2")
-
-    mean_row = f"{_sum_of_set_rows('whole')} / bit_count(whole)"
-    if by_centres:
-        counted = crossings.selectExpr("*", f"{from_row('ceil(low - 0.5D)')} AS whole")
-        return terms(counted, "bit_count(whole)", f"if(whole = 0, 0D, {mean_row})")
-    rows_crossed = f"if({from_row('floor(high)')} = whole, 0L, ceil(low) - floor(high))"
-    parts = (
-        crossings.selectExpr("*", f"{from_row('ceil(low)')} AS whole")
-        .selectExpr("*", f"explode(sequence(0L, {rows_crossed})) AS part")
-        .selectExpr("*", "ceil(low) - double(part) AS row")
-        .where(f"if(part = 0, whole != 0, row BETWEEN 0 AND {last_row} AND shiftright(bitmap, int(row)) & 1 = 1)")
-    )
-    return terms(parts, f"if(part = 0, bit_count(whole), {_share_south()})", f"if(part = 0, {mean_row}, row)")
-
-
-def weigh_pixels(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
-    """One row, with its ``weight``, per pixel of a raster and zone of a ``block_coverage`` that covers it."""
-    terms = weight_terms(blocks, pixels)
-    pair = terms.drop("weight").columns
-    return terms.groupBy(pair).agg(F.expr("least(sum(weight), 1D) AS weight")).where(f"weight > {MIN_WEIGHT}")
-
-
-def _zone_columns(blocks: DataFrame) -> list[str]:
-    return [name for name in blocks.columns if name not in ("cx", "cy") and not name.startswith("side_")]
-
-
-def _sides_over_columns(blocks: DataFrame, raster: DataFrame, at_centre: bool = False) -> DataFrame:
-    """Pairs rows that have ``px`` and ``cy`` with the sides in that block that cross their column of pixels.
-
-    There a side has a signed ``width`` and lies between ``high`` and ``low``, in rows from the block's north border.
-    """
-    column = f"double(px & {BLOCK_SIZE - 1})"
-    if at_centre:
-        x_from = x_to = f"({column} + 0.5D)"
-        crosses, width = f"side_west <= {x_from} AND side_east > {x_to}", "1D"
-    else:
-        x_from, x_to = f"greatest(side_west, {column})", f"least(side_east, {column} + 1D)"
-        crosses, width = f"side_west < {column} + 1D AND side_east > {column}", f"({x_to} - {x_from})"
-    ends = ", ".join(f"side_y + side_slope * ({x} - side_west)" for x in (x_from, x_to))
-    return (
-        raster.selectExpr("*", f"{floor_div('px', BLOCK_SIZE)} AS cx")
-        .join(never_broadcast(blocks), ["cx", "cy"])
-        .where(crosses)
-        .selectExpr("*", f"side_sign * {width} AS width", f"least({ends}) AS high", f"greatest({ends}) AS low")
-    )
-
-
-def _share_south() -> str:
-    """The share of a pixel's height, from ``row`` to ``row + 1``, south of a side running from ``high`` to ``low``."""
-    enters, leaves = "greatest(high, row)", "least(low, row + 1D)"
-    within_pixel = f"({leaves} - {enters}) * (row + 1D - ({enters} + {leaves}) * 0.5D)"
-    return f"""CASE
-        WHEN low <= row THEN 1D
-        WHEN high >= row + 1D THEN 0D
-        WHEN high = low THEN row + 1D - low
-        ELSE ({enters} - high + {within_pixel}) / (low - high)
-    END"""
-
-
-def _sum_of_set_rows(bitmap: str) -> str:
-    """Adds up the positions of the set bits, one binary digit of the positions at a time."""
-    digits = []
-    for value in (2**digit for digit in range(BLOCK_SIZE.bit_length() - 1)):
-        without_digit = sum(1 << row for row in range(BLOCK_SIZE) if not row & value)
-        digits.append(f"{value}D * bit_count({bitmap} & ~{without_digit}L)")
-    return f"({' + '.join(digits)})"
-
-
-def _side(sign: str, west: str = "0D", east: str = "1D", y: str = "0D", slope: str = "0D") -> str:
-    size = double(BLOCK_SIZE)
-    return (
-        f"named_struct('side_sign', {sign}, 'side_west', {west} * {size}, 'side_east', {east} * {size}, "
-        f"'side_y', {y} * {size}, 'side_slope', {slope})"
-    )
-
-
-def _outline_pieces(zones: DataFrame, cells: Grid, keep: Sequence[str]) -> DataFrame:
-    """Cuts every edge at the borders of the cells.
-
-    A piece lies in cell ``(cx, cy)`` and runs from ``(x1, y1)`` to ``(x2, y2)`` of that cell's unit square.
-    Crossings are interpolated relative to the zone's first cell, where doubles resolve the smallest weights.
-    """
-    anchored = zones.selectExpr(
-        *keep,
-        "crs",
-        "polygons",
-        f"floor({cells.u('polygons[0][0][0].x', 'crs')}) AS cx",
-        f"floor({cells.v('polygons[0][0][0].y', 'crs')}) AS cy",
-    )
-    x, y = f"{cells.u('vertex.x', 'crs')} - cx", f"{cells.v('vertex.y', 'crs')} - cy"
-    return _cut(_cut(zone_edges(anchored, x, y, [*keep, "cx", "cy"]), "x", "y", keep), "y", "x", keep)
-
-
-def _cut(segments: DataFrame, a: str, b: str, keep: Sequence[str]) -> DataFrame:
-    """Cuts segments at every whole number of axis ``a``; ``b`` names the other axis."""
-    first = f"floor(least({a}1, {a}2))"
-    last = f"greatest({first}, ceil(greatest({a}1, {a}2)) - 1)"
-    ends = []
-    for end in "12":
-        uncut = f"({a}{end} - step)"
-        moved = f"({clamp(uncut)} - {uncut}) / ({a}2 - {a}1) * ({b}2 - {b}1)"
-        ends += [f"{clamp(uncut)} AS {a}{end}", f"{b}{end} + if({a}1 = {a}2, 0D, {moved}) AS {b}{end}"]
-    stepped = segments.selectExpr("*", f"explode(sequence({first}, {last})) AS step")
-    return stepped.selectExpr(*keep, f"c{a} + step AS c{a}", f"c{b}", *ends)
-
-
-def _sweep_columns(pieces: DataFrame, keep: Sequence[str], deduction: str) -> DataFrame:
-    """Walks down each column of cells and adds three columns to the pieces.
-
-    ``level`` is the signed width of all pieces in and north of the cell, less the ``deduction`` of those in
-    it. One piece per cell ``closes_cell``. Each piece appears with ``step`` 0, and the closing one again
-    with steps 1, 2, ... for the cells south of it that lie wholly inside the zone.
-    """
-    column = f"PARTITION BY {', '.join(keep)}, cx ORDER BY cy"
-    return (
-        spread(pieces, *keep, "cx")
-        .selectExpr(
-            "*",
-            f"sum(x2 - x1) OVER ({column} RANGE UNBOUNDED PRECEDING) AS width",
-            f"sum({deduction}) OVER ({column} RANGE CURRENT ROW) AS deducted",
-            f"lead(cy) OVER ({column}) AS next_cy",
-        )
-        .selectExpr(
-            *pieces.columns,
-            "width - deducted AS level",
-            "next_cy IS DISTINCT FROM cy AS closes_cell",
-            "explode(sequence(0L, if(width > 0.5D AND next_cy > cy, next_cy - cy - 1, 0L))) AS step",
-        )
-    )
+    zones = never_broadcast(coverage.selectExpr("*", square))
+    raster = pixels.selectExpr("*", square).withColumnsRenamed(renamed)
+    same_key = " AND ".join(f"{name} = raster_{name}" for name in ("square", *on))
+    same_pixel = "((px ^ raster_px) | (py ^ raster_py)) = 0"
+    return zones.join(raster, F.expr(f"{same_key} AND {same_pixel}"), how).drop("square", *renamed.values())

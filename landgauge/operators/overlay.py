@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import materialize, never_broadcast, spread
 from landgauge.functions.crs import EQUAL_AREA, LON_LAT, convert_x, convert_y
-from landgauge.functions.literals import double
+from landgauge.functions.expressions import double
 from landgauge.operators.rectangles import BOUNDS, join_points, join_rectangles
 from landgauge.operators.zones import zone_edges
 

@@ -10,11 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.errors import ParameterError
 from landgauge.execution import spread
 from landgauge.functions.crs import KNOWN_CRS, LON_LAT, convert_x
+from landgauge.functions.expressions import count_up, double, floor_div, lookup
 from landgauge.functions.grid import Grid
-from landgauge.functions.literals import count_up, double, floor_div, lookup
 from landgauge.operators.rectangles import BOUNDS, join_points
 
 # A pixel is in a box if more than this share of it lies there.
@@ -202,12 +201,6 @@ def downsample_mean(pixels: DataFrame, band: str, grid: Grid, target: Grid) -> D
     )
 
 
-def check_factor(factor: int) -> None:
-    """Raises unless the factor is a whole number of pixels."""
-    if type(factor) is not int or factor < 1:
-        raise ParameterError(f"A factor must be a positive integer, not {factor!r}.")
-
-
 def _in_pixels(boxes: DataFrame, grid: Grid) -> DataFrame:
     """Replaces bounds in degrees with continuous pixel coordinates."""
     return boxes.selectExpr(

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import broadcast_if_small, never_broadcast
 from landgauge.functions.crs import LON_LAT
+from landgauge.functions.expressions import double, is_finite
 from landgauge.functions.grid import Grid
-from landgauge.functions.literals import double, is_finite
 
 BOUNDS = ("west", "south", "east", "north")
 FINEST_DEGREES = 1 / 256
@@ -40,12 +40,12 @@ class Box(NamedTuple):
         bounds = rectangles.selectExpr("min(west)", "min(south)", "max(east)", "max(north)").first()
         return None if None in list(bounds) else cls(*bounds)
 
-    def holds(self, grid: Grid, px: str = "px", py: str = "py") -> str:
-        """Whether a pixel overlaps or touches the box, as constant ranges that reach a Parquet scan."""
+    def is_near(self, grid: Grid) -> str:
+        """Whether pixel ``(px, py)`` is within a pixel of the box, as constant ranges that reach a Parquet scan."""
         west, south, east, north = map(double, self)
         return (
-            f"({px} >= floor({grid.u(west, LON_LAT)}) AND {px} <= floor({grid.u(east, LON_LAT)}) AND "
-            f"{py} >= floor({grid.v(north, LON_LAT)}) AND {py} <= floor({grid.v(south, LON_LAT)}))"
+            f"(px >= floor({grid.u(west, LON_LAT)}) - 1 AND px <= floor({grid.u(east, LON_LAT)}) + 1 AND "
+            f"py >= floor({grid.v(north, LON_LAT)}) - 1 AND py <= floor({grid.v(south, LON_LAT)}) + 1)"
         )
 
 

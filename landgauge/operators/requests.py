@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.functions.crs import KNOWN_CRS
-from landgauge.functions.literals import one_of
+from landgauge.functions.expressions import one_of
 from landgauge.functions.seasons import season_number
 from landgauge.metrics import METRICS, TEMPERATURE, TREE_COVERAGE, Metric, Parameter
 from landgauge.operators.catalog import MAIN_MISSION, SCENE_COLLECTIONS, TILE_COLLECTION, count_footprints
+from landgauge.operators.locations import validate_collections
 from landgauge.operators.rectangles import BOUNDS
 from landgauge.sources.geojson import REQUEST_SCHEMA, explode_features, json_members, json_string, parse_document
 
@@ -57,25 +57,8 @@ def request_features(parsed: DataFrame) -> DataFrame:
 
 
 def validate_locations(inspected_features: DataFrame) -> DataFrame:
-    """Back to one row per request: its ``HEADER``, ``feature_count``, box and ``location_verdict``.
-
-    That is ``ok`` or the first of these faults: ``malformed_json``, ``no_collection``, ``bad_crs``,
-    ``bad_id``, ``duplicate_id``, ``not_polygonal``, ``bad_geometry``.
-    """
-    verdict = f"""CASE
-        WHEN parameter_verdict = 'malformed_json' THEN 'malformed_json'
-        WHEN feature_count IS NULL THEN 'no_collection'
-        WHEN NOT {one_of("crs", KNOWN_CRS)} THEN 'bad_crs'
-        WHEN count(zone_id) < feature_count THEN 'bad_id'
-        WHEN count(DISTINCT zone_id) < feature_count THEN 'duplicate_id'
-        WHEN count_if(is_polygonal) < feature_count THEN 'not_polygonal'
-        WHEN count_if(reason IS NULL) < feature_count THEN 'bad_geometry'
-        ELSE 'ok'
-    END"""
-    box = ["min(west) AS west", "min(south) AS south", "max(east) AS east", "max(north) AS north"]
-    return inspected_features.groupBy("request_id", *HEADER, "crs", "feature_count").agg(
-        F.expr(f"{verdict} AS location_verdict"), *map(F.expr, box)
-    )
+    """Back to one row per request, with its ``HEADER``; see ``validate_collections``."""
+    return validate_collections(inspected_features, ["request_id", *HEADER], "parameter_verdict = 'malformed_json'")
 
 
 def imagery_needs(validated: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from landgauge.execution import spread
-from landgauge.functions.literals import floor_div
+from landgauge.functions.expressions import floor_div
 
 TILE_SIZE = 256
 SIDES = ((1, 0), (0, 1), (-1, 0), (0, -1))

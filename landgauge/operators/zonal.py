@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.functions.bands import EPOCHS, URBAN_SHARE
-from landgauge.functions.literals import double
+from landgauge.functions.expressions import double
 from landgauge.operators.built import band_name
 from landgauge.operators.coverage import MIN_WEIGHT
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landgauge.execution import materialize
 from landgauge.functions import geometry
 from landgauge.functions.crs import EQUAL_AREA, LON_LAT, convert_x, convert_y
-from landgauge.functions.literals import once
+from landgauge.functions.expressions import once
 
 # A hole that cancels its shell leaves rounding noise, which stays below 1e-13 of the envelope's area.
 _NOISE_M2_PER_SQUARE_DEGREE = "1e-3D"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgauge.execution import concurrently, materialize
-from landgauge.functions.literals import literal
+from landgauge.functions.expressions import literal
 from landgauge.functions.seasons import Season
 from landgauge.functions.sphere import is_located
 from landgauge.operators.amenities import (
@@ -20,8 +20,9 @@ from landgauge.operators.amenities import (
     walk_minutes,
     workers,
 )
+from landgauge.operators.nearest import nearest_sites
 from landgauge.operators.overlay import points_in_zones
-from landgauge.operators.proximity import aggregate_around, nearest_sites, totals_within
+from landgauge.operators.proximity import aggregate_around, totals_within
 from landgauge.operators.zonal import attach
 from landgauge.operators.zones import with_centroids
 from landgauge.plans.imagery import HOT_SEASON, Imagery

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.functions.literals import literal
+from landgauge.functions.expressions import literal
 from landgauge.functions.seasons import SEASONS, season_columns, season_first_day, season_last_day
 from landgauge.operators.catalog import (
     MAIN_MISSION,

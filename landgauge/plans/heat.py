@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import join_back, materialize
 from landgauge.functions.bands import is_urban
-from landgauge.functions.literals import double
-from landgauge.functions.seasons import SEASON_YEARS, SEASONS, Season, season_columns, season_year
+from landgauge.functions.expressions import double
+from landgauge.functions.seasons import SEASONS, SEASON_YEARS, Season, season_columns, season_year
 from landgauge.operators.adjacency import neighbour_totals, with_regions
 from landgauge.operators.built import CURRENT_EPOCH
 from landgauge.operators.ordering import with_running_total

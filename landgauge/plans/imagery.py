@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landgauge.execution import materialize, size_in_bytes
 from landgauge.functions.bands import EPOCHS
-from landgauge.functions.literals import one_of
+from landgauge.functions.expressions import one_of
 from landgauge.functions.seasons import Season
 from landgauge.operators import catalog
 from landgauge.operators.built import stack_epochs, usable_built
@@ -107,4 +107,4 @@ class Imagery:
         if self.places is None or size_in_bytes(pixels) < MIN_PRUNED_BYTES:
             return pixels
         region = Box.around(self.places)
-        return pixels.where("false" if region is None else region.holds(self.archive.built_grid))
+        return pixels.where("false" if region is None else region.is_near(self.archive.built_grid))

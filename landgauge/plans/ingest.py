@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import concurrently, never_broadcast
 from landgauge.functions.bands import EPOCHS, has_built_data, has_height, has_thermal_data
-from landgauge.functions.literals import one_of
+from landgauge.functions.expressions import one_of
 from landgauge.operators.catalog import SCENE_COLLECTIONS, TILE_COLLECTION
 from landgauge.operators.raster import max_per_pixel
 from landgauge.sources.archive import Archive

@@ -1,4 +1,7 @@
-"""The four metric jobs: from stored zones and raw pixels to a verified, written metric table.
+"""The four metric jobs: from zones and raw pixels to a verified, written metric table.
+
+They measure all stored zones or, given a ``location``, the features of that GeoJSON file. Such a run is always
+strict: it gives one row per feature or raises.
 
 Each writes into its output folder:
 
@@ -30,29 +33,45 @@ ZONE_ORDER = ("location_id", "zone_ord", "zone_id")
 
 
 def temperature(
-    spark: SparkSession, data_dir: str, *, year: int, season: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int,
+    season: str,
+    location: str | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Cloud-free mean land-surface temperature of every zone in a season; null without clear pixels."""
-    parameters = {"year": year, "season": season}
-    return run_metric(spark, data_dir, TEMPERATURE.name, parameters, output_dir=output_dir, strict=strict)
+    return run_metric(spark, data_dir, TEMPERATURE.name, {"year": year, "season": season}, location, output_dir, strict)
 
 
 def tree_coverage(
-    spark: SparkSession, data_dir: str, *, min_tree_height: int, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_tree_height: int,
+    location: str | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Ground area of every zone under canopy at least that many metres high; 0 where none is known."""
     parameters = {"min_tree_height": min_tree_height}
-    return run_metric(spark, data_dir, TREE_COVERAGE.name, parameters, output_dir=output_dir, strict=strict)
+    return run_metric(spark, data_dir, TREE_COVERAGE.name, parameters, location, output_dir, strict)
 
 
-def urbanized_area(spark: SparkSession, data_dir: str, *, year: int, output_dir: str | None = None) -> DataFrame:
+def urbanized_area(
+    spark: SparkSession, data_dir: str, *, year: int, location: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Built surface of every zone in an epoch; null without usable pixels."""
-    return run_metric(spark, data_dir, URBANIZED_AREA.name, {"year": year}, output_dir=output_dir)
+    return run_metric(spark, data_dir, URBANIZED_AREA.name, {"year": year}, location, output_dir)
 
 
-def urbanization_year(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def urbanization_year(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """The first epoch in which a fifth of each zone was built; null if there is none."""
-    return run_metric(spark, data_dir, URBANIZATION_YEAR.name, {}, output_dir=output_dir)
+    return run_metric(spark, data_dir, URBANIZATION_YEAR.name, {}, location, output_dir)
 
 
 def winter_2024_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +94,7 @@ def run_metric(
     data_dir: str,
     name: str,
     parameters: Mapping[str, object],
-    *,
+    location: str | None = None,
     output_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -84,7 +103,8 @@ def run_metric(
         raise ParameterError(f"The metric must be one of {list(METRICS)}, not {name!r}.")
     metric = METRICS[name]
     metric.check(parameters)
-    study = Study.open(spark, data_dir)
+    study = Study.open(spark, data_dir) if location is None else Study.of_location(spark, data_dir, location)
+    strict = strict or location is not None
     output = OutputFolder(spark, output_dir)
     images = _required_images(study, metric, parameters)
     columns = ["location_id", "zone_id", "zone_ord", metric.column]

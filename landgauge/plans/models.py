@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landgauge.errors import require_positive
 from landgauge.execution import materialize, spread
-from landgauge.functions.bands import EPOCH_STEP, EPOCHS, FULLY_BUILT_M2, celsius
+from landgauge.functions.bands import EPOCHS, EPOCH_STEP, FULLY_BUILT_M2, celsius
+from landgauge.functions.expressions import clamp, double
 from landgauge.functions.grid import Grid
-from landgauge.functions.literals import clamp, double
 from landgauge.functions.seasons import SECONDS_PER_DAY, Season
 from landgauge.operators.built import CURRENT_EPOCH, band_name, stack_epochs
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.clustering import with_clusters
-from landgauge.operators.raster import apportion, check_factor, with_cells
+from landgauge.operators.raster import apportion, with_cells
 from landgauge.operators.regression import fit_model, fit_per_group
 from landgauge.plans.imagery import HOT_SEASON, Imagery
 from landgauge.plans.study import Study
@@ -94,6 +95,7 @@ def annual_temperature_cycle(
 
 def zone_typology(spark: SparkSession, data_dir: str, *, types: int = 6) -> DataFrame:
     """Clusters the zones into neighbourhood types by their heat, tree share and built share."""
+    require_positive(types=types)
     zones = materialize(_profiled_zones(spark, data_dir).select("zone_id", *_PROFILE))
     return with_clusters(zones, _PROFILE, types, "type_id")
 
@@ -131,7 +133,7 @@ def temperature_downscaling(
     still average to what was measured (Agam and others, Remote Sensing of Environment 107, 2007). Where built
     surface is unknown, only trees count.
     """
-    check_factor(factor)
+    require_positive(factor=factor)
     imagery = Imagery.open(spark, data_dir)
     fine = imagery.archive.thermal_grid.resized(imagery.archive.thermal_grid.cell_size / factor)
     pixels = materialize(_land_cover_per_part(imagery, season, fine, factor))

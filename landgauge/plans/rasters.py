@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.errors import ParameterError
+from landgauge.errors import ParameterError, require_positive
 from landgauge.execution import concurrently, materialize
 from landgauge.functions.crs import LON_LAT
 from landgauge.functions.grid import Grid
@@ -21,7 +21,7 @@ from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.catalog import acquired_between
 from landgauge.operators.checks import require_none
 from landgauge.operators.coverage import join_coverage, pixel_coverage
-from landgauge.operators.raster import box_cells, box_extents, check_factor, clip_to_boxes, unmask, with_cells
+from landgauge.operators.raster import box_cells, box_extents, clip_to_boxes, unmask, with_cells
 from landgauge.operators.thermal import temporal_mean
 from landgauge.operators.zones import prepare_zones
 from landgauge.plans.imagery import HOT_SEASON
@@ -100,7 +100,7 @@ def tree_fraction_raster(
     Only pixels in the location's box count and, if ``clip`` is a GeoJSON Polygon or MultiPolygon in degrees,
     only those of them that it covers.
     """
-    check_factor(factor)
+    require_positive(factor=factor)
     study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
     grid = study.archive.canopy_grid
     region = None if clip is None else _covered_pixels(spark, clip, grid)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgauge.execution import concurrently, materialize
-from landgauge.functions.literals import lookup
+from landgauge.functions.expressions import lookup
 from landgauge.metrics import COLUMN_OF_METRIC, URBANIZATION_YEAR
 from landgauge.operators.checks import epoch_verdict, id_violations, is_infinite, require_none
 from landgauge.operators.ordering import with_position

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import join_back, materialize
 from landgauge.functions.bands import EPOCHS
-from landgauge.functions.literals import double
+from landgauge.functions.expressions import double
 from landgauge.operators.built import CURRENT_EPOCH, band_name
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.coverage import MIN_WEIGHT, pixel_coverage

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landgauge.execution import concurrently, materialize
 from landgauge.functions.bands import EPOCHS
-from landgauge.functions.literals import lookup, one_of
+from landgauge.functions.expressions import lookup, one_of
 from landgauge.functions.seasons import SEASONS
 from landgauge.metrics import (
     COLUMN_OF_METRIC,
@@ -22,19 +22,20 @@ from landgauge.metrics import (
     URBANIZATION_YEAR,
     URBANIZED_AREA,
 )
+from landgauge.operators.blocks import block_coverage, weight_terms
 from landgauge.operators.built import band_name
 from landgauge.operators.catalog import with_footprints
 from landgauge.operators.checks import require_none, verify_results
-from landgauge.operators.coverage import block_coverage, join_coverage, pixel_coverage, weight_terms
+from landgauge.operators.coverage import join_coverage, pixel_coverage
 from landgauge.operators.requests import (
     IS_VALID,
     decide_outcomes,
     imagery_needs,
-    validate_locations,
     parse_requests,
     request_features,
     requested_season,
     slice_name,
+    validate_locations,
 )
 from landgauge.operators.zonal import attach, first_crossing, zonal_mean, zonal_sum, zonal_sums
 from landgauge.operators.zones import inspect_zones, prepare_zones

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landgauge.errors import require_positive
 from landgauge.functions.bands import CLOUD_BITS, celsius, has_flag, has_thermal_data, is_clear, is_cloud_free
-from landgauge.functions.literals import double, lookup
+from landgauge.functions.expressions import double, lookup
 from landgauge.functions.seasons import SEASONS, Season, season_columns
 from landgauge.operators import raster
 from landgauge.operators.catalog import MISSIONS, SCENE_COLLECTIONS
@@ -95,6 +96,7 @@ def focal_heat_anomaly(
     spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON, reach: int = 3, margin_c: float = 2.0
 ) -> DataFrame:
     """Compares each pixel with the mean of the others up to ``reach`` away; it is hot from ``margin_c`` above."""
+    require_positive(reach=reach)
     composite = Imagery.open(spark, data_dir).composite(season).drop("clear_count")
     return (
         with_neighbour_totals(composite, "temperature_c", reach)

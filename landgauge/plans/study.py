@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from landgauge.execution import concurrently, spread
 from landgauge.functions.bands import EPOCHS
 from landgauge.functions.seasons import Season
+from landgauge.operators.blocks import bitmap_terms, block_coverage
 from landgauge.operators.built import CURRENT_EPOCH, band_name
 from landgauge.operators.canopy import TREE_HEIGHT_M, height_bitmaps
 from landgauge.operators.catalog import count_footprints, with_footprints
-from landgauge.operators.coverage import bitmap_terms, block_coverage, join_coverage, pixel_coverage
+from landgauge.operators.checks import require_none
+from landgauge.operators.coverage import join_coverage, pixel_coverage
+from landgauge.operators.locations import location_features, validate_collections
 from landgauge.operators.zonal import attach, first_crossing, zonal_mean, zonal_sum, zonal_sums
 from landgauge.operators.zones import bounding_boxes, prepare_zones, valid_zones
 from landgauge.plans.imagery import HOT_SEASON, Imagery
@@ -47,6 +50,15 @@ class Study:
         zones = archive.table("zones").drop("props_json").join(residents, "zone_id", "left")
         return cls(archive, zones.where("residents > 0") if inhabited_only else zones)
 
+    @classmethod
+    def of_location(cls, spark: SparkSession, data_dir: str, path: str) -> Study:
+        """The features of one GeoJSON file as location 0. Raises unless all of them are valid."""
+        document = spark.read.text(str(path), wholetext=True).selectExpr("0L AS location_id", "value AS text")
+        study = cls(Archive(spark, data_dir), location_features(document))
+        verdicts = validate_collections(study.inspected, ["location_id"], "is_malformed").select("location_verdict")
+        require_none(verdicts.where("location_verdict != 'ok'"), f"a fault in {path}")
+        return study
+
     def locations_without(self, images: DataFrame) -> DataFrame:
         """The boxes that meet none of the images' footprints."""
         served = count_footprints(self.boxes, with_footprints(images), by=["location_id"])

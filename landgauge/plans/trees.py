@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.functions.literals import double
+from landgauge.functions.expressions import double
 from landgauge.operators import canopy
+from landgauge.operators.blocks import block_coverage, weigh_pixels
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.components import label_patches
-from landgauge.operators.coverage import block_coverage, weigh_pixels
 from landgauge.operators.ordering import with_running_total
 from landgauge.operators.raster import aggregate_per_pixel, max_per_pixel
 from landgauge.operators.zonal import attach, zonal_sum

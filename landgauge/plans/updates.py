@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.errors import ParameterError
+from landgauge.errors import ParameterError, require_positive
 from landgauge.execution import concurrently, materialize
 from landgauge.functions.bands import EPOCHS
 from landgauge.functions.seasons import SEASONS, season_columns, utc_date
@@ -109,8 +109,7 @@ def append_epoch(
 
 def _periods(rows: DataFrame, timestamp: str, count: int) -> Iterator[DataFrame]:
     """All rows, in ``count`` consecutive periods of equal length."""
-    if count < 1:
-        raise ParameterError(f"batches must be at least 1, not {count!r}.")
+    require_positive(batches=count)
     micros = f"unix_micros({timestamp})"
     first, last = rows.selectExpr(f"min({micros})", f"max({micros})").first()
     if first is None:

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.functions.bands import EPOCH_STEP, EPOCHS, is_urban
+from landgauge.functions.bands import EPOCHS, EPOCH_STEP, is_urban
 from landgauge.operators import built
 from landgauge.operators.built import CURRENT_EPOCH, band_name, usable_built
 from landgauge.operators.components import label_patches

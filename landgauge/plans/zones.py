@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.functions.literals import double
+from landgauge.functions.expressions import double
 from landgauge.functions.projections import mollweide_stages, utm_epsg, utm_stages
 from landgauge.operators.checks import require_none
 from landgauge.operators.coverage import pixel_coverage

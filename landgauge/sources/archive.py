@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from landgauge.errors import DataQualityError
 from landgauge.functions.crs import KNOWN_CRS
+from landgauge.functions.expressions import literal, one_of
 from landgauge.functions.grid import Grid
-from landgauge.functions.literals import literal, one_of
 from landgauge.sources.raster_store import StoredRaster
 from landgauge.sources.schemas import SCHEMAS
 from landgauge.sources.store import OutputFolder

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from landgauge.execution import spread
 from landgauge.functions.crs import LON_LAT
+from landgauge.functions.expressions import one_of
 from landgauge.functions.geometry import oriented, reproject
-from landgauge.functions.literals import one_of
 
 GEOMETRY_SCHEMA = "struct<type: string, coordinates: variant>"
 FEATURE_SCHEMA = f"struct<id: variant, properties: variant, geometry: {GEOMETRY_SCHEMA}>"

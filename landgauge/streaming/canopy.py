@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landgauge.execution import materialize
 from landgauge.incremental.canopy import CanopyLedger
+from landgauge.operators.blocks import block_coverage
 from landgauge.operators.canopy import TREE_HEIGHT_M, aligned_heights, max_mosaic
-from landgauge.operators.coverage import block_coverage
 from landgauge.operators.zonal import attach
 from landgauge.plans.study import Study
 from landgauge.sources.store import OutputFolder

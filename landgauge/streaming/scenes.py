@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgauge.execution import materialize
-from landgauge.functions.literals import floor_div
+from landgauge.functions.expressions import floor_div
 from landgauge.functions.seasons import SEASONS, season_columns, utc_date
 from landgauge.incremental.spells import SpellTable
 from landgauge.incremental.temperatures import TemperatureLedger

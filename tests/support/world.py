@@ -45,12 +45,15 @@ def feature(feature_id, polygons, properties=None):
     return {"type": "Feature", "id": feature_id, "properties": properties, "geometry": geometry}
 
 
+def feature_collection(features, crs=EQUAL_AREA):
+    return {"type": "FeatureCollection", "crs": {"type": "name", "properties": {"name": crs}}, "features": features}
+
+
 def request_document(metric, parameters, features, crs=EQUAL_AREA):
     """A request as a dictionary. Parameters of None are left out."""
-    declared = {"type": "name", "properties": {"name": crs}}
-    collection = {"type": "FeatureCollection", "crs": declared, "features": features}
     given = {} if parameters is None else {"parameters": parameters}
-    return {"metric": metric, "input": {**given, "location": {"data_type": "geojson", "value": collection}}}
+    location = {"data_type": "geojson", "value": feature_collection(features, crs)}
+    return {"metric": metric, "input": {**given, "location": location}}
 
 
 class World:

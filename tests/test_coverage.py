@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from landgauge.functions.geometry import POLYGONS_TYPE
 from landgauge.functions.grid import Grid
+from landgauge.operators.blocks import bitmap_terms, block_coverage, weigh_pixels
 from landgauge.operators.canopy import height_bitmaps
-from landgauge.operators.coverage import bitmap_terms, block_coverage, pixel_coverage, weigh_pixels
+from landgauge.operators.coverage import pixel_coverage
 from landgauge.operators.zonal import zonal_sum
 from tests.support import brute
 from tests.support.compare import keyed
@@ -41,6 +42,8 @@ def shapes():
         [[ring(-70, -70, 70, 70), ring(0, 0, 64, 64)], [ring(10, 10, 20, 20)]],
         [[[(0, -64), (64, 0), (64, 0), (0, 64), (-64, 0), (0, -64)]]],
         [[[(-9, -9), (9, -9), (9, 1e-17), (5, -3), (1e-17, -1e-17), (-5, -3), (-9, 0), (-9, -9)]]],
+        [[[(3.5, -0.5), (-3.5, -3e-14), (40, 7e-14), (3.5, -0.5)]]],
+        [[[(50, -2e-15), (50, -90), (60, -90), (60, 1e-15), (50, -2e-15)]]],
     ]
 
 

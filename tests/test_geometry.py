@@ -10,11 +10,13 @@ import numpy as np
 import pytest
 
 from landgauge.functions.crs import ECCENTRICITY, KNOWN_CRS, SEMI_MAJOR_M, convert_x, convert_y
+from landgauge.functions.projections import MOLLWEIDE
+from landgauge.operators.locations import location_features
 from landgauge.plans import zones
 from landgauge.plans.indicators import indicators_to_geojson
 from tests.support import brute
 from tests.support.compare import keyed, rows_of, sql_result, stored
-from tests.support.world import EQUAL_AREA, LON_LAT, MERCATOR, rectangle, ring
+from tests.support.world import EQUAL_AREA, LON_LAT, MERCATOR, feature, feature_collection, rectangle, ring
 
 
 @pytest.mark.parametrize(("first", "second"), list(permutations(KNOWN_CRS, 2)))
@@ -113,6 +115,26 @@ def test_utm_matches_the_exact_projection_and_mollweide_inverts(spark, world):
         assert 90 * vertex.mollweide_x / math.sqrt(2) / SEMI_MAJOR_M / math.cos(angle) == pytest.approx(lon, abs=1e-7)
 
 
+def test_locations_in_utm_and_mollweide_come_back_to_degrees(spark, world):
+    places = {"north": ring(-99.19, 19.42, -97.0, 63.0), "south": ring(151.0, -34.0, 151.5, -0.5)}
+    for name, outline in places.items():
+        world.zone(name, [[outline]], LON_LAT)
+    projected = zones.project_zones_native(spark, world.save()).orderBy("vertex_no").collect()
+    documents = []
+    for name in places:
+        own = [vertex for vertex in projected if vertex.zone_id == name]
+        axes = {f"EPSG:{own[0].utm_epsg}": ("easting", "northing"), MOLLWEIDE: ("mollweide_x", "mollweide_y")}
+        for crs, (x, y) in axes.items():
+            collection = feature_collection([feature(name, [[[(vertex[x], vertex[y]) for vertex in own]]])], crs)
+            documents.append((len(documents), json.dumps(collection)))
+
+    features = location_features(spark.createDataFrame(documents, "location_id long, text string")).collect()
+
+    assert [row.crs for row in features] == [LON_LAT] * 4
+    for row in features:
+        np.testing.assert_allclose([tuple(at) for at in row.polygons[0][0]], places[row.zone_id], rtol=0, atol=1e-11)
+
+
 def test_exported_features_hold_the_zones_and_their_indicators(spark, small_sample_dir):
     indicators = {row["zone_id"]: row for row in sql_result("zone_indicators", small_sample_dir).to_pylist()}
     rings = defaultdict(list)

@@ -1,5 +1,6 @@
 """The four metric jobs on rasters small enough to work out by hand."""
 
+import json
 import math
 
 import pytest
@@ -9,7 +10,7 @@ from landgauge.functions.bands import EPOCHS
 from landgauge.operators.checks import verify_results
 from landgauge.plans import metrics
 from tests.support.compare import keyed, rows_of, stored
-from tests.support.world import MERCATOR, rectangle, ring
+from tests.support.world import MERCATOR, feature, feature_collection, rectangle, ring
 
 # At the equator a square of Mercator units is this much smaller on the ellipsoid.
 EQUATOR_PIXEL_M2 = 0.99330562
@@ -54,6 +55,21 @@ def test_a_strict_job_fails_without_imagery_and_writes_no_metric(spark, winter,
         stored(spark, output_dir, "temperature")
 
 
+def test_a_geojson_file_gets_one_row_per_feature_in_its_order_or_an_error(spark, winter, tmp_path):
+    def measure(*features):
+        path = tmp_path / "location.geojson"
+        path.write_text(json.dumps(feature_collection(features), indent=2))
+        return metrics.temperature(spark, winter, year=2024, season="winter", location=str(path))
+
+    seen, unseen = feature("zone-z9", rectangle(0, -30, 30, 0)), feature("zone-a2", rectangle(900, 0, 990, 90))
+    rows = measure(seen, unseen).collect()
+    assert rows == [(0, "zone-z9", 0, pytest.approx(celsius(43000))), (0, "zone-a2", 1, None)]
+    with pytest.raises(NoImageryError):
+        measure(unseen)
+    with pytest.raises(DataQualityError, match="duplicate_id"):
+        measure(seen, seen)
+
+
 @pytest.mark.parametrize(("height", "pixels"), [(3, 2), (-1, 3), (10**400, 0)], ids=["3", "negative", "huge"])
 def test_trees_count_once_from_the_threshold_up_and_masked_pixels_never(spark, world, height, pixels):
     world.zone("garden", rectangle(0, -2, 2, 0), MERCATOR)

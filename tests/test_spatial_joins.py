@@ -6,7 +6,8 @@ from itertools import combinations, product
 
 import pytest
 
-from landgauge.operators.proximity import nearest_sites, totals_within
+from landgauge.operators.nearest import nearest_sites
+from landgauge.operators.proximity import totals_within
 from landgauge.operators.rectangles import join_points, join_rectangles
 from landgauge.plans import amenities, zones
 from tests.support import brute
