@@ -2,7 +2,7 @@
 WITH placed AS (
     SELECT category, amenity_id, capacity, a * k * radians(lon) AS x, sin(radians(lat)) AS s,
         a * (1 - e2) * (s / (1 - e2 * s * s) + atanh(e * s) / e) / (2 * k) AS y
-    FROM amenities JOIN wgs84 ON abs(lon) <= 180 AND abs(lat) <= 90
+    FROM amenities JOIN wgs84 ON isfinite(lon + lat) AND abs(lon) <= 180 AND abs(lat) <= 90
 ), inside AS (
     SELECT zone_id, category, capacity
     FROM edges SEMI JOIN valid_zones USING (zone_id) JOIN placed ON y >= least(ey, ey2) AND y <= greatest(ey, ey2)

@@ -1,6 +1,7 @@
 -- reads request_shapes as shapes
 WITH counted AS (
-    SELECT request_shapes.location_id AS request_id, count(feature_id) AS ids, count(DISTINCT feature_id) AS distinct_ids,
+    SELECT request_shapes.location_id AS request_id, count(feature_id) AS ids,
+        count(DISTINCT feature_id) AS distinct_ids,
         count(*) FILTER (kind IN ('Polygon', 'MultiPolygon')) AS polygonal, count(area_m2) AS valid
     FROM request_shapes LEFT JOIN valid_zones USING (zone_id) GROUP BY request_id
 ), sized AS (
@@ -11,7 +12,8 @@ WITH counted AS (
 SELECT request_id, CASE
     WHEN document IS NULL THEN 'malformed_json'
     WHEN feature_count IS NULL THEN 'no_collection'
-    WHEN coalesce(collection ->> '$.crs.properties.name', '') NOT IN ('EPSG:4326', 'EPSG:3857', 'EPSG:6933') THEN 'bad_crs'
+    WHEN coalesce(collection ->> '$.crs.properties.name', '') NOT IN ('EPSG:4326', 'EPSG:3857', 'EPSG:6933')
+        THEN 'bad_crs'
     WHEN ids < feature_count THEN 'bad_id'
     WHEN distinct_ids < feature_count THEN 'duplicate_id'
     WHEN polygonal < feature_count THEN 'not_polygonal'

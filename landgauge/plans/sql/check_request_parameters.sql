@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT request_id, document, if(json_type(document, '$.metric') = 'VARCHAR', document ->> '$.metric', NULL) AS metric,
+    SELECT request_id, document, if(json_type(document, '$.metric') = 'VARCHAR', document ->> '$.metric',
+        NULL) AS metric,
         json_type(document, '$.input.parameters') AS given_type, document -> '$.input.parameters' AS given,
         coalesce(json_keys(given), []) AS names,
         CASE metric WHEN 'temperature' THEN ['year', 'season'] WHEN 'tree_coverage' THEN ['min_tree_height']

@@ -5,6 +5,8 @@ SELECT location_id, metric, run_no, zone_id, 'missing' AS problem, 0::BIGINT AS
 FROM (SELECT DISTINCT location_id, metric, run_no FROM reductions) JOIN zones USING (location_id)
 ANTI JOIN returned USING (location_id, metric, run_no, zone_id)
 UNION ALL
-SELECT location_id, metric, run_no, zone_id, 'extra', row_count FROM returned ANTI JOIN zones USING (location_id, zone_id)
+SELECT location_id, metric, run_no, zone_id, 'extra', row_count FROM returned
+ANTI JOIN zones USING (location_id, zone_id)
 UNION ALL
-SELECT location_id, metric, run_no, zone_id, 'duplicate', row_count FROM returned WHERE row_count > 1 AND zone_id IS NOT NULL
+SELECT location_id, metric, run_no, zone_id, 'duplicate', row_count FROM returned
+WHERE row_count > 1 AND zone_id IS NOT NULL

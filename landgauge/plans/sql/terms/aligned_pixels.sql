@@ -6,11 +6,13 @@ WITH stored AS (
 ), nearby AS (
     SELECT * EXCLUDE (px, py), px AS source_px, py AS source_py,
         floor(if(crs = 'EPSG:6933', x, k * x) / 30)::BIGINT + dx AS px,
-        floor(-if(crs = 'EPSG:6933', y, a * (1 - e2) * (sine / (1 - e2 * sine * sine) + atanh(e * sine) / e) / (2 * k)) / 30)::BIGINT + dy AS py
+        floor(-if(crs = 'EPSG:6933', y, a * (1 - e2) * (sine / (1 - e2 * sine * sine) + atanh(e * sine) / e) / (2 * k))
+            / 30)::BIGINT + dy AS py
     FROM stored, range(-1, 2) AS across(dx), range(-1, 2) AS down(dy)
 ), mercator_rows AS (
     SELECT py, a * atanh(list_reduce([0e0, 0, 0, 0, 0, 0], lambda s, _:
-        s - (s / (1 - e2 * s * s) + atanh(e * s) / e + 60 * k * (py + 0.5) / a / (1 - e2)) * (1 - e2 * s * s) ^ 2 / 2)) AS my
+        s - (s / (1 - e2 * s * s) + atanh(e * s) / e + 60 * k * (py + 0.5) / a / (1 - e2)) * (1 - e2 * s * s) ^ 2
+            / 2)) AS my
     FROM (SELECT DISTINCT py FROM nearby) JOIN wgs84 ON true
 )
 SELECT image_id, collection_name, acquired_at, acquired_on, delay_us, season_year, season, px, py, source_px, source_py,

@@ -4,7 +4,8 @@ WITH scaled AS (
         -if(size = 1, my, ey / size) AS v1, -if(size = 1, my2, ey2 / size) AS v2
     FROM edges SEMI JOIN valid_zones USING (zone_id), (VALUES (1), (30), (100)) AS sizes(size)
 ), crossing AS (
-    SELECT *, unnest(range(floor(least(u1, u2))::BIGINT, ceil(greatest(u1, u2))::BIGINT)) AS px FROM scaled WHERE u1 != u2
+    SELECT *, unnest(range(floor(least(u1, u2))::BIGINT, ceil(greatest(u1, u2))::BIGINT)) AS px FROM scaled
+    WHERE u1 != u2
 )
 SELECT zone_id, size, px, v1,
     least(greatest(u1, px), px + 1) AS ua, least(greatest(u2, px), px + 1) AS ub, turn * (ub - ua) AS width,

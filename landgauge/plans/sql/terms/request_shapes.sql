@@ -9,5 +9,6 @@ WITH features AS (
 SELECT request_id || '/' || zone_ord AS zone_id, request_id AS location_id, zone_ord, crs, kind,
     if(json_type(feature, '$.id') = 'VARCHAR', feature ->> '$.id', NULL) AS feature_id,
     [[[{'x': xy[1], 'y': xy[2]} FOR xy IN ring] FOR ring IN part]
-        FOR part IN try_cast(if(kind = 'Polygon', '[' || coordinates || ']', coordinates) AS DOUBLE[][][][])] AS polygons
+        FOR part IN try_cast(if(kind = 'Polygon', '[' || coordinates || ']',
+            coordinates) AS DOUBLE[][][][])] AS polygons
 FROM typed

@@ -15,7 +15,8 @@ WITH parts AS (
         END AS lat
     FROM points JOIN wgs84 ON true
 )
-SELECT zone_id, crs, polygon_no::INT AS polygon_no, ring_no::INT AS ring_no, vertex_no::INT AS vertex_no, x, y, lon, lat,
+SELECT zone_id, crs, polygon_no::INT AS polygon_no, ring_no::INT AS ring_no, vertex_no::INT AS vertex_no, x, y, lon,
+    lat,
     sin(radians(lat)) AS s,
     if(crs = 'EPSG:6933', x, a * k * radians(lon)) AS ex,
     if(crs = 'EPSG:6933', y, a * (1 - e2) * (s / (1 - e2 * s * s) + atanh(e * s) / e) / (2 * k)) AS ey,

@@ -1,5 +1,6 @@
 WITH homes AS (
-    SELECT location_id, pobtot, tree_coverage_m2 / pobtot AS per_head FROM inhabited_zones JOIN zone_trees USING (zone_id)
+    SELECT location_id, pobtot, tree_coverage_m2 / pobtot AS per_head FROM inhabited_zones
+    JOIN zone_trees USING (zone_id)
 ), differences AS (
     SELECT location_id, sum(one.pobtot * other.pobtot * abs(one.per_head - other.per_head)) AS total
     FROM homes AS one JOIN homes AS other USING (location_id) GROUP BY location_id

@@ -1,7 +1,8 @@
 WITH classed AS (
     SELECT location_id, temperature_c, built_surface >= 2000 AS urban
     FROM summer_composite AS c
-    JOIN built AS b ON b.px = floor((30 * c.px + 15) / 100) AND b.py = floor((30 * c.py + 15) / 100) AND epoch_year = 2020
+    JOIN built AS b ON b.px = floor((30 * c.px + 15) / 100) AND b.py = floor((30 * c.py + 15) / 100)
+        AND epoch_year = 2020
     JOIN boxes ON greatest(least(ex_max / 30, c.px + 1) - greatest(ex_min / 30, c.px), 0)
         * greatest(least(-ey_min / 30, c.py + 1) - greatest(-ey_max / 30, c.py), 0) > 1e-6
 )
