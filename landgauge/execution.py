@@ -28,7 +28,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """The size of the files of a table that has just been opened. Spark has listed them, so this is free."""
+    """About the size of the files of a table that has just been opened. Spark has listed them, so this is free."""
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 

@@ -56,14 +56,13 @@ class CanopyLedger:
         raised = self.mosaic.read([commit]).selectExpr(
             "px", "py", "height_m", f"if({becomes_tree}, {self.grid.pixel_area()}, 0D) AS gained_m2"
         )
-        return (
+        changes = (
             weigh_pixels(self.blocks, raised)
             .groupBy("zone_id")
             .agg(F.expr("sum(weight * gained_m2) AS gained_m2"), F.expr("max(height_m) AS height_m"))
-            .join(self.trees.read(), "zone_id", "left")
-            .selectExpr(
-                "zone_id",
-                "coalesce(tree_coverage_m2, 0D) + gained_m2 AS tree_coverage_m2",
-                "greatest(max_height_m, height_m) AS max_height_m",
-            )
+        )
+        return self.trees.look_up(changes).selectExpr(
+            "zone_id",
+            "coalesce(tree_coverage_m2, 0D) + gained_m2 AS tree_coverage_m2",
+            "greatest(max_height_m, height_m) AS max_height_m",
         )

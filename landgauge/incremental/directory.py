@@ -17,7 +17,8 @@ class Directory:
 
     def merge(self, versions: DataFrame) -> None:
         """Upserts the versions that are newer than the stored ones, whole: a null replaces an older value."""
-        stored = self.table.read().selectExpr("establishment_id", "updated_at AS stored_at")
+        nearby = self.table.read_near(versions, self.table.keys)
+        stored = nearby.selectExpr("establishment_id", "updated_at AS stored_at")
         compared = current_establishments(versions).join(stored, "establishment_id", "left")
         self.table.append(compared.where("stored_at IS NULL OR updated_at > stored_at").drop("stored_at"))
         self.table.compact()

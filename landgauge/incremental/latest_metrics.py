@@ -27,7 +27,7 @@ class LatestMetrics:
 
     def merge(self, results: DataFrame) -> None:
         """Takes in the results of whole requests; requests that were merged before are ignored."""
-        merged_before = self.versions.read().select("request_id").distinct()
+        merged_before = self.versions.read_near(results, ["request_id"]).select("request_id").distinct()
         self.versions.append(results.join(merged_before, "request_id", "left_anti").select(*_KEY, *_VERSION))
         follow(self.versions, self.latest, self._revised)
         self.versions.compact()
@@ -35,11 +35,13 @@ class LatestMetrics:
 
     def _revised(self, commit: Commit, _earlier: Sequence[Commit]) -> DataFrame:
         version = f"struct({', '.join(_VERSION)})"
-        return (
+        changes = (
             self.versions.read([commit])
             .groupBy(_KEY)
             .agg(F.expr(f"max({version}) AS arriving"), F.expr("count(*) AS added"))
-            .join(self.latest.read(), _KEY, "left")
+        )
+        return (
+            self.latest.look_up(changes)
             .selectExpr("*", f"greatest(arriving, {version}) AS winner")
             .selectExpr(*_KEY, "winner.*", "coalesce(version_count, 0) + added AS version_count")
         )

@@ -57,9 +57,10 @@ class SpellTable:
 
     def _corrections(self, commit: Commit, earlier: Sequence[Commit]) -> DataFrame:
         changed = self.days.read([commit]).select("zone_id").distinct()
-        days = self.days.read([*earlier, commit]).join(changed, "zone_id", "left_semi")
+        days = self.days.read_near(changed, ["zone_id"], [*earlier, commit]).join(changed, "zone_id", "left_semi")
+        known = self.table.read_near(changed, ["zone_id"]).join(changed, "zone_id", "left_semi")
         details = "struct(last_day, day_count, peak_c)"
         now = find_spells(days, self.threshold_c, self.min_days).selectExpr(*_KEY, f"{details} AS now")
-        before = self.read().join(changed, "zone_id", "left_semi").selectExpr(*_KEY, f"{details} AS before")
+        before = known.where("NOT withdrawn").selectExpr(*_KEY, f"{details} AS before")
         different = now.join(before, _KEY, "full").where("now IS DISTINCT FROM before")
         return different.selectExpr(*_KEY, "now.*", "now IS NULL AS withdrawn")

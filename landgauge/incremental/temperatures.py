@@ -96,7 +96,7 @@ class TemperatureLedger:
             )
         )
         return (
-            changes.join(self.temperatures.read(), self.key, "left")
+            self.temperatures.look_up(changes)
             .selectExpr(*self.key, *(f"coalesce({name}, 0) + more_{name} AS {name}" for name in _TOTALS))
             .selectExpr("*", f"{celsius('weighted_sum / weight')} AS temperature_c")
         )

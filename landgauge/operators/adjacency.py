@@ -78,11 +78,9 @@ def _through_hubs(members: DataFrame, value: str) -> DataFrame:
         .groupBy("crowd")
         .agg(F.expr("sum(neighbours) AS neighbours"), F.expr("sum(total) AS total"))
     )
-    return (
-        members.join(crowds.select("hubs", "crowd"), "hubs")
-        .join(around_crowd, "crowd")
-        .selectExpr("zone_key", "neighbours - 1 AS neighbours", f"total - {value} AS total")
-    )
+    in_crowds = members.join(crowds.select("hubs", "crowd"), "hubs")
+    without_self = ["neighbours - 1 AS neighbours", f"total - {value} AS total"]
+    return join_back(in_crowds, around_crowd, ["crowd"]).selectExpr("zone_key", *without_self)
 
 
 def _totals(parts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize
+from landgauge.execution import join_back, materialize
 from landgauge.operators.tiles import SIDES, TILE_SIZE, map_tiles, neighbour_rows
 
 # A graph with no more links than this is finished in one task, in about a second.
@@ -95,7 +95,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replaces the nodes in a column with where a two-column table moves them, if it does."""
-    moved = rows.join(moves.toDF(column, "moved_to"), column, "left")
+    moved = join_back(rows, moves.toDF(column, "moved_to"), [column], "left")
     return moved.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
 
 

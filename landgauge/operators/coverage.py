@@ -36,10 +36,10 @@ def pixel_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_ke
 def join_coverage(coverage: DataFrame, pixels: DataFrame, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """Joins a ``pixel_coverage`` with a raster on its grid, and on further columns that both have.
 
-    The key of the shuffle is a square of 4 by 4 pixels, within which pixels are matched by a test that Catalyst
-    doesn't take for a key. So a zone's pixels stay together and are mostly summed before the next shuffle.
+    The key of the shuffle is a square of 2 by 2 pixels, within which pixels are matched by a test that Catalyst
+    doesn't take for a key. So neighbours stay together and are summed before the next shuffle.
     """
-    column, row = square_of_pixel(4)
+    column, row = square_of_pixel(2)
     square = f"shiftleft({column}, 32) ^ {row} AS square"
     renamed = {name: f"raster_{name}" for name in ("square", "px", "py", *on)}
     zones = never_broadcast(coverage.selectExpr("*", square))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError
-from landgauge.execution import concurrently
+from landgauge.execution import concurrently, join_back
 from landgauge.functions.bands import EPOCHS
 from landgauge.functions.seasons import SEASONS, season_label
 from landgauge.metrics import COLUMN_OF_METRIC, TEMPERATURE, TREE_COVERAGE, URBANIZATION_YEAR, URBANIZED_AREA
@@ -107,7 +107,8 @@ def _slice_rows(study: Study, metric: str, names: list[str]) -> DataFrame:
     if images is not None:
         key = ["location_id", "slice_name"]
         footprints = with_footprints(images).selectExpr("*", f"{slice_name} AS slice_name")
-        rows, served = rows.join(count_footprints(study.boxes, footprints, key), key, "left"), "image_count > 0"
+        rows = join_back(rows, count_footprints(study.boxes, footprints, key), key, "left")
+        served = "image_count > 0"
     return rows.selectExpr(
         "zone_id",
         "slice_name",

@@ -21,10 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landgauge.execution import MAX_BROADCAST_ROWS, materialize
+from landgauge.execution import MAX_BROADCAST_ROWS, materialize, size_in_bytes
 from landgauge.sources.folders import exists, list_names, scratch_folder
 
 MAX_LIVE_COMMITS = 32
+
+# A table below this size is read whole faster than Spark could find out which parts of it a batch needs.
+MIN_NARROWED_BYTES = 8 * 2**20
+
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)\.(full|delta)\.(.+)")
 _MAX_LISTED_PARTITIONS = 10_000
 
@@ -62,37 +66,28 @@ class StoredTable:
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The content of the table, or of just the given commits."""
         commits = self.commits() if commits is None else commits
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"No finished commit in {self.path}.")
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.file_format).option("basePath", self.path)
-        rows = (reader if self.schema is None else reader.schema(self.schema)).load([one.path for one in commits])
-        if self.keys and len(commits) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY `commit` DESC)"
-            rows = rows.withColumn("age", F.expr(age)).where("age = 1").drop("age")
-        return rows.drop("commit")
+        return self._latest(self._scan(commits), commits)
 
     def read_near(
         self, rows: DataFrame, near: Sequence[str] = (), commits: Sequence[Commit] | None = None
     ) -> DataFrame:
-        """Like ``read``, but may leave out what cannot match the rows, so that a small batch reads little.
+        """Like ``read``, but may leave out what cannot match the rows, so that a small batch shuffles little.
 
-        Kept are the rows that share a partition, and the values of the ``near`` expressions, with one of them.
+        Kept is what shares a partition, and the values of the ``near`` expressions, with one of the rows. In a
+        table with keys, both must follow from the keys.
         """
         commits = self.commits() if commits is None else commits
-        content = self.read(commits)
-        if not commits:
-            return content
-        vicinity = f"xxhash64({', '.join(['0', *near])}) AS vicinity"
-        touched = materialize(rows.selectExpr(*self.partition_by, vicinity).distinct())
-        partitions = touched.drop("vicinity").distinct().limit(_MAX_LISTED_PARTITIONS + 1).collect()
-        if len(partitions) <= _MAX_LISTED_PARTITIONS:
-            for name in self.partition_by:
-                content = content.where(F.col(name).isin(list({row[name] for row in partitions})) | F.isnull(name))
-        if near and touched.count() <= MAX_BROADCAST_ROWS:
-            content = content.selectExpr("*", vicinity).join(F.broadcast(touched), "vicinity", "left_semi")
-        return content.drop("vicinity")
+        stored = self._scan(commits)
+        return self._latest(self._narrow(stored, rows, near) if _is_large(stored) else stored, commits)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Adds to the rows the other columns of the stored rows with the same keys, null where there are none."""
+        commits = self.commits()
+        stored = self._scan(commits)
+        if _is_large(stored):
+            rows = materialize(rows)
+            stored = self._narrow(stored, rows, self.keys)
+        return rows.join(self._latest(stored, commits), list(self.keys), "left")
 
     def replace(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Makes the rows the whole content, and returns them as stored."""
@@ -115,6 +110,33 @@ class StoredTable:
     def _is_finished(self, commit: Commit) -> bool:
         return exists(self.spark, f"{commit.path}/_SUCCESS")
 
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """All rows of the commits, with the name of their folder as ``commit``."""
+        if not commits:
+            if self.schema is None:
+                raise FileNotFoundError(f"No finished commit in {self.path}.")
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.format(self.file_format).option("basePath", self.path)
+        return (reader if self.schema is None else reader.schema(self.schema)).load([one.path for one in commits])
+
+    def _narrow(self, stored: DataFrame, rows: DataFrame, near: Sequence[str]) -> DataFrame:
+        vicinity = f"xxhash64({', '.join(['0', *near])}) AS vicinity"
+        touched = materialize(rows.selectExpr(*self.partition_by, vicinity).distinct())
+        partitions = touched.groupBy(*self.partition_by).count().limit(_MAX_LISTED_PARTITIONS + 1).collect()
+        if len(partitions) > _MAX_LISTED_PARTITIONS:
+            return stored
+        for name in self.partition_by:
+            stored = stored.where(F.col(name).isin(list({row[name] for row in partitions})) | F.isnull(name))
+        if near and sum(row["count"] for row in partitions) <= MAX_BROADCAST_ROWS:
+            stored = stored.selectExpr("*", vicinity).join(F.broadcast(touched), "vicinity", "left_semi")
+        return stored.drop("vicinity")
+
+    def _latest(self, stored: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        if self.keys and len(commits) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY `commit` DESC)"
+            stored = stored.withColumn("age", F.expr(age)).where("age = 1").drop("age")
+        return stored.drop("commit")
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         path = f"{self.path}/commit={number:08d}.{kind}.{label}"
@@ -123,6 +145,10 @@ class StoredTable:
         return self.spark.read.load(path, self.file_format, rows.schema).select(*rows.columns)
 
 
+def _is_large(stored: DataFrame) -> bool:
+    return "commit" in stored.columns and size_in_bytes(stored) >= MIN_NARROWED_BYTES
+
+
 class OutputFolder:
     """The folder that holds a job's tables; without a path, a scratch folder that lasts as long as the session."""
 

@@ -32,7 +32,7 @@ def stream_metric_requests(
     refused = output.table("refused_requests", f"{SCHEMAS['metric_requests']}, outcome string, reason string")
 
     def answer(delivered: DataFrame) -> None:
-        answered = answers.read().where("zone_ord <= 0")
+        answered = answers.read_near(delivered, ["request_id"]).where("zone_ord <= 0")
         requests = materialize(delivered.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti"))
         outcomes, results = RequestBatch(archive, requests).answer()
         refusals = outcomes.where("reason IS NOT NULL").select("request_id", "outcome", "reason")

@@ -64,3 +64,9 @@ def setting(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def large_stores(monkeypatch):
+    """Has stored tables read the way that large ones are."""
+    monkeypatch.setattr("landgauge.sources.store.MIN_NARROWED_BYTES", 0)

@@ -16,7 +16,7 @@ def plan_of(result):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, setting):
+def as_if_large(monkeypatch, setting, large_stores):
     monkeypatch.setattr("landgauge.plans.imagery.MIN_PRUNED_BYTES", 0)
     monkeypatch.setattr("landgauge.execution.MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr("landgauge.sources.archive.MAX_CONSTANT_GRIDS", 1)

@@ -46,13 +46,24 @@ def test_a_failed_write_leaves_the_content_as_it_was(spark, table):
     assert rows_of(table.read()) == [("a", 1, 1), ("c", 3, 1)]
 
 
-def test_a_batch_reads_only_its_own_partitions_and_vicinity(spark, table):
+def test_a_batch_reads_only_its_own_partitions_and_vicinity(spark, table, large_stores):
     table.append(spark.createDataFrame([("a", 1, 1), ("b", 2, 2), ("cc", 3, 2)], SCHEMA))
     batch = spark.createDataFrame([("x", 0, 2)], SCHEMA)
     assert rows_of(table.read_near(batch)) == [("b", 2, 2), ("cc", 3, 2)]
     assert rows_of(table.read_near(batch, ["length(name)"])) == [("b", 2, 2)]
 
 
+def test_a_look_up_finds_the_current_rows_and_narrows_before_it_shuffles(spark, table, large_stores):
+    table.append(spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], SCHEMA))
+    table.append(spark.createDataFrame([("a", 5, 1)], SCHEMA))
+
+    found = table.look_up(spark.createDataFrame([(1, "a"), (1, "z")], "part int, name string"))
+
+    assert rows_of(found) == [(1, "a", 5), (1, "z", None)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("LeftSemi")
+
+
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get(folders.CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(5)).inputFiles()

@@ -45,7 +45,7 @@ class Feed:
     ],
 )
 def test_a_stream_that_is_stopped_half_way_through_a_batch_still_ends_right(
-    spark, small_sample_dir, tmp_path, output_dir, job, streamed, last_table
+    spark, small_sample_dir, tmp_path, output_dir, large_stores, job, streamed, last_table
 ):
     feed = Feed(small_sample_dir, tmp_path / "feed", streamed)
     job(spark, feed.deliver(0), output_dir=output_dir)

@@ -14,6 +14,8 @@ from tests.support.compare import assert_matches_sql, keyed, rows_of, stored
 from tests.support.outage import outage_before_writing
 from tests.support.world import World, feature, rectangle, request_document, utc
 
+pytestmark = pytest.mark.usefixtures("large_stores")
+
 
 def rows_in_last_commit(spark, output_dir, name):
     table = OutputFolder(spark, output_dir).table(name)
