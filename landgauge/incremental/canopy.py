@@ -30,7 +30,7 @@ class CanopyLedger:
         self.grid = grid
         self.min_tree_height = min_tree_height
         self.mosaic = output.table(
-            "mosaic",
+            "current_mosaic",
             "px bigint, py bigint, height_m double, previous_m double, area_x bigint, area_y bigint",
             keys=["area_x", "area_y", "px", "py"],
             partition_by=["area_x", "area_y"],

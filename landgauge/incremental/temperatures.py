@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,15 @@ _AREA_PIXELS = 2**16
 _TOTALS = {"pixel_count": "bigint", "clear_count": "bigint", "weight": "double", "weighted_sum": "double"}
 
 
+class _Period(NamedTuple):
+    """The column that tells periods apart, and the expression over it for the ``year`` to store them under."""
+
+    name: str
+    column: str
+    data_type: str
+    year: str
+
+
 class TemperatureLedger:
     """Keeps every clear observation once, and per zone and period the totals that make its temperature.
 
@@ -26,35 +36,35 @@ class TemperatureLedger:
     weight times the change of that pixel's mean. A batch therefore touches only its own pixels, however large
     the zones are that they lie in.
 
-    ``period`` declares the column that tells the periods apart, like ``season_no int``. The stored observations
-    are partitioned by area and by ``year``, an expression over it. ``coverage`` is a pixel coverage by ``zone_id``.
+    Use ``by_season`` or ``by_day`` to open one. ``coverage`` is a pixel coverage by ``zone_id``.
     """
 
-    def __init__(self, output: OutputFolder, coverage: DataFrame, period: str, year: str):
+    def __init__(self, output: OutputFolder, coverage: DataFrame, period: _Period):
         self.coverage = coverage
-        self.period = period.split()[0]
-        self.year = year
-        self.key = ["zone_id", self.period]
-        self.vicinity = [self.period, *square_of_pixel(32)]
+        self.period = period.column
+        self.year = period.year
+        self.key = ["zone_id", period.column]
+        self.vicinity = [period.column, *square_of_pixel(32)]
+        declared = f"{period.column} {period.data_type}"
         self.observations = output.table(
-            "observations",
-            f"image_id bigint, {period}, px bigint, py bigint, st_b10 int, year int, area_x bigint, area_y bigint",
+            f"{period.name}_observations",
+            f"image_id bigint, {declared}, px bigint, py bigint, st_b10 int, year int, area_x bigint, area_y bigint",
             partition_by=["year", "area_x", "area_y"],
         )
         totals = ", ".join(f"{name} {data_type}" for name, data_type in _TOTALS.items())
         self.temperatures = output.table(
-            "zone_temperatures", f"zone_id string, {period}, {totals}, temperature_c double", keys=self.key
+            f"{period.name}_temperatures", f"zone_id string, {declared}, {totals}, temperature_c double", keys=self.key
         )
 
     @classmethod
     def by_season(cls, output: OutputFolder, coverage: DataFrame) -> TemperatureLedger:
-        """Temperatures per ``season_no``."""
-        return cls(output, coverage, "season_no int", season_year())
+        """The table ``seasonal_temperatures``, per ``season_no``."""
+        return cls(output, coverage, _Period("seasonal", "season_no", "int", season_year()))
 
     @classmethod
     def by_day(cls, output: OutputFolder, coverage: DataFrame) -> TemperatureLedger:
-        """Temperatures per UTC day, ``acquired_on``."""
-        return cls(output, coverage, "acquired_on date", "year(acquired_on)")
+        """The table ``daily_temperatures``, per UTC day ``acquired_on``."""
+        return cls(output, coverage, _Period("daily", "acquired_on", "date", "year(acquired_on)"))
 
     def merge(self, observations: DataFrame) -> None:
         """Takes in distinct clear observations; those that are already known are ignored."""

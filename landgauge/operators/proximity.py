@@ -46,8 +46,10 @@ def aggregate_around(
         "*", f"{grid.x('px + 0.5D', LON_LAT)} AS lon", f"{once(grid.y('py + 0.5D', LON_LAT))} AS lat"
     ).selectExpr("*", *cartesian("centre_"))
     gap = chord_between("centre_", "")
+    lattice = _Lattice(radius_m)
     around = (
-        _nearby_pairs(centres, circles, radius_m, margin_m=0.01)
+        lattice.points(centres)
+        .join(broadcast_if_small(lattice.circles(circles)), list(lattice.KEY))
         .where(f"{gap} <= reach")
         .selectExpr("*", f"{arc_of_chord(gap)} AS distance_m")
         .groupBy(F.expr("place_lon AS lon"), F.expr("place_lat AS lat"))
@@ -93,7 +95,13 @@ def totals_within(
         balls = materialize(balls.join(crowds, cube, "left_anti").unionByName(crowds))
 
     evenly = spread(targets, *targets.columns).selectExpr("*", *cartesian("target_"))
-    near = _nearby_pairs(evenly, balls, max_radius_m, margin_m=cube_m)
+    lattice = _Lattice(max_radius_m)
+    target_cells, ball_cells = (
+        lattice.circles(side, cube_m) if "radius_m" in side.columns else lattice.points(side)
+        for side in (evenly, balls)
+    )
+    near = target_cells.join(broadcast_if_small(ball_cells), list(lattice.KEY))
+
     gap = chord_between("target_", "")
     inside = f"{gap} + ball_m <= reach"
     reached = near.where(inside).select(*group, *amounts)
@@ -104,36 +112,44 @@ def totals_within(
     return reached.groupBy(*group).agg(*sums)
 
 
-def _nearby_pairs(targets: DataFrame, sources: DataFrame, max_radius_m: float, margin_m: float) -> DataFrame:
-    """At least all pairs within ``radius_m`` plus the margin, once each, with the radius as the chord ``reach``.
+class _Lattice:
+    """Rows of equal height, each cut into as many cells as fit around the globe there.
 
-    The lattice has rows of equal height, each cut into as many cells as fit around the globe there.
+    Both methods replace ``lon`` and ``lat`` with the columns of ``KEY``, on which points meet circles once each.
     """
-    height = double(math.degrees(max_radius_m / _CELLS_PER_RADIUS / EARTH_RADIUS_M))
-    cells_in_row = f"greatest(floor(360D * cos(radians((cell_row + 0.5D) * {height})) / {height}), 1) AS row_cells"
 
-    def column(lon: str) -> str:
-        return f"floor(({lon}) / 360D * row_cells)"
+    KEY = ("cell_row", "cell_column")
 
-    def in_cells(rows: DataFrame) -> DataFrame:
-        keep = rows.drop("lon", "lat").columns
-        if "radius_m" not in keep:
-            return (
-                rows.selectExpr("*", f"floor(lat / {height}) AS cell_row")
-                .selectExpr("*", cells_in_row)
-                .selectExpr(*keep, "cell_row", f"pmod({column('lon')}, row_cells) AS cell_column")
-            )
+    def __init__(self, max_radius_m: float):
+        self.height = double(math.degrees(max_radius_m / _CELLS_PER_RADIUS / EARTH_RADIUS_M))
+        circumference = f"360D * cos(radians((cell_row + 0.5D) * {self.height}))"
+        self.row_cells = f"greatest(floor({circumference} / {self.height}), 1) AS row_cells"
+
+    def points(self, rows: DataFrame) -> DataFrame:
+        """Each row in its cell."""
+        return (
+            rows.selectExpr("*", f"{self._row('lat')} AS cell_row")
+            .selectExpr("*", self.row_cells)
+            .selectExpr("* EXCEPT (lon, lat, row_cells)", f"pmod({self._column('lon')}, row_cells) AS cell_column")
+        )
+
+    def circles(self, rows: DataFrame, margin_m: float = 0.01) -> DataFrame:
+        """Each row in all cells within its ``radius_m`` plus the margin. Adds that radius as the chord ``reach``."""
+        tall = f"degrees((radius_m + {double(margin_m)}) / {double(EARTH_RADIUS_M)})"
         wide = "if(abs(lat) + tall < 90D, degrees(asin(least(sin(radians(tall)) / cos(radians(lat)), 1D))), 180D)"
-        first, last = column("lon - wide"), column("lon + wide")
+        first, last = self._column("lon - wide"), self._column("lon + wide")
         return (
-            rows.selectExpr("*", f"degrees((radius_m + {double(margin_m)}) / {double(EARTH_RADIUS_M)}) AS tall")
+            rows.selectExpr("*", f"{tall} AS tall")
             .selectExpr("*", f"{wide} AS wide", f"{chord_of_arc('radius_m')} AS reach")
-            .selectExpr(
-                "*", f"explode(sequence(floor((lat - tall) / {height}), floor((lat + tall) / {height}))) AS cell_row"
-            )
-            .selectExpr("*", cells_in_row)
+            .selectExpr("*", f"explode(sequence({self._row('lat - tall')}, {self._row('lat + tall')})) AS cell_row")
+            .selectExpr("*", self.row_cells)
             .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + row_cells - 1))) AS unwrapped")
-            .selectExpr(*keep, "reach", "cell_row", "pmod(unwrapped, row_cells) AS cell_column")
+            .selectExpr(*rows.columns, "reach", "cell_row", "pmod(unwrapped, row_cells) AS cell_column")
+            .drop("lon", "lat")
         )
 
-    return in_cells(targets).join(broadcast_if_small(in_cells(sources)), ["cell_row", "cell_column"])
+    def _row(self, lat: str) -> str:
+        return f"floor(({lat}) / {self.height})"
+
+    def _column(self, lon: str) -> str:
+        return f"floor(({lon}) / 360D * row_cells)"

@@ -161,15 +161,15 @@ def unmask(pixels: DataFrame, domain: DataFrame, key: Sequence[str], fill: Mappi
     return domain.join(pixels, list(key), "left").fillna(dict(fill))
 
 
-def sample(pixels: DataFrame, grid: Grid, other: DataFrame, other_grid: Grid, how: str = "inner") -> DataFrame:
-    """Adds to each pixel the bands that a raster on another grid has at the pixel's centre."""
+def sample(pixels: DataFrame, grid: Grid, other: DataFrame, other_grid: Grid) -> DataFrame:
+    """Adds to each pixel the bands that a raster on another grid has at its centre, or drops it if masked there."""
     centres = pixels.selectExpr(
         "*",
         f"floor({other_grid.u(grid.x('px + 0.5D', grid.crs), grid.crs)}) AS other_px",
         f"floor({other_grid.v(grid.y('py + 0.5D', grid.crs), grid.crs)}) AS other_py",
     )
     bands = other.withColumnsRenamed({"px": "other_px", "py": "other_py"})
-    return centres.join(bands, ["other_px", "other_py"], how).drop("other_px", "other_py")
+    return centres.join(bands, ["other_px", "other_py"]).drop("other_px", "other_py")
 
 
 def apportion(pixels: DataFrame, grid: Grid, target: Grid) -> DataFrame:
@@ -183,7 +183,8 @@ def apportion(pixels: DataFrame, grid: Grid, target: Grid) -> DataFrame:
             f"{target.v(grid.y('py', grid.crs), grid.crs)} AS v_min",
             f"{target.v(grid.y('py + 1', grid.crs), grid.crs)} AS v_max",
         )
-        .selectExpr("*", "floor(u_min) px_from", "ceil(u_max) px_until", "floor(v_min) py_from", "ceil(v_max) py_until")
+        .selectExpr("*", "floor(u_min) AS px_from", "ceil(u_max) AS px_until")
+        .selectExpr("*", "floor(v_min) AS py_from", "ceil(v_max) AS py_until")
         .transform(_each_pixel_in_ranges)
         .selectExpr(*bands, "px", "py", f"{_share_in_range('px', 'u')} * {_share_in_range('py', 'v')} AS weight")
     )

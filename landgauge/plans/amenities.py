@@ -123,7 +123,10 @@ def amenity_access_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = (
         totals_within(blocks.select("zone_key", "lon", "lat"), ratios, ["ratio"], MAX_RADIUS_M)
         .groupBy("zone_key")
-        .agg(F.expr(f"sum({of_category('importance')} * ratio) AS access_score"), F.expr("count(*) categories_reached"))
+        .agg(
+            F.expr(f"sum({of_category('importance')} * ratio) AS access_score"),
+            F.expr("count(*) AS categories_reached"),
+        )
     )
     return attach(blocks, scores).select("zone_id", "access_score", "categories_reached").fillna(0)
 

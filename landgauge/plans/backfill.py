@@ -33,7 +33,7 @@ SLICES = {
 
 
 class MetricStore:
-    """One table per metric with one partition per slice.
+    """The folder ``metric_store``, with one table per metric and one partition per slice.
 
     A commit may hold several slices. Its success marker records them all as finished, and a slice is read
     from the latest finished commit that has it.
@@ -66,7 +66,7 @@ class MetricStore:
 
     def _table(self, metric: str) -> StoredTable:
         schema = "zone_id string, status string, metric_value double, slice_name string"
-        return self.output.table(metric, schema, partition_by=["slice_name"])
+        return self.output.table(f"metric_store/{metric}", schema, partition_by=["slice_name"])
 
 
 def backfill_metrics(

@@ -8,8 +8,8 @@ Each writes into its output folder:
 - a table named after the metric: ``location_id``, ``zone_id``, ``zone_ord`` and the value with its unit, in
   zone order. It is also what the job returns.
 - ``invalid_zones``: the zones that were left out, each with its reason.
-- ``failed_locations``, for the two metrics that need images: the locations whose box meets none. They get
-  no rows, and with ``strict`` they fail the job.
+- ``<metric>_failed_locations``, for the two metrics that need images: the locations whose box meets none.
+  They get no rows, and with ``strict`` they fail the job.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ def run_metric(
     table, failed, _ = concurrently(
         spark,
         lambda: materialize(_measure(study, metric, parameters).select(columns)),
-        lambda: None if images is None else report_failed_locations(study, images, output, strict),
+        lambda: None if images is None else report_failed_locations(study, images, output, name, strict),
         lambda: output.publish("invalid_zones", invalid_zones(study.inspected)),
     )
     zones = study.zones
@@ -122,9 +122,10 @@ def run_metric(
     return stored.orderBy(*ZONE_ORDER)
 
 
-def report_failed_locations(study: Study, images: DataFrame, output: OutputFolder, strict: bool) -> DataFrame:
+def report_failed_locations(study: Study, images: DataFrame, output: OutputFolder, job: str, strict: bool) -> DataFrame:
     """Writes and returns the locations whose box meets none of the images."""
-    failed = output.publish("failed_locations", study.locations_without(images).selectExpr("*", "'no_imagery' reason"))
+    unserved = study.locations_without(images).selectExpr("*", "'no_imagery' AS reason")
+    failed = output.publish(f"{job}_failed_locations", unserved)
     if strict:
         require_none(failed, "locations that no image meets", NoImageryError)
     return failed.select("location_id")

@@ -1,7 +1,7 @@
 """Raster products cut to each location.
 
 The written rasters carry their grid as column metadata. Locations whose box meets no image get no rows and
-are listed in ``failed_locations``; with ``strict`` they fail the job.
+are listed in ``<job>_failed_locations``; with ``strict`` they fail the job.
 """
 
 from __future__ import annotations
@@ -54,7 +54,10 @@ def temperature_raster(
         raster = clipped.select("location_id", "px", "py", "clear_count", "temperature_c")
         return output.publish("temperature_raster", with_grid(with_units(raster, temperature_c="degC"), grid))
 
-    return concurrently(spark, write_raster, lambda: report_failed_locations(study, scenes, output, strict))[0]
+    def write_failures() -> None:
+        report_failed_locations(study, scenes, output, "temperature_raster", strict)
+
+    return concurrently(spark, write_raster, write_failures)[0]
 
 
 def tree_area_raster(
@@ -67,7 +70,7 @@ def tree_area_raster(
 ) -> DataFrame:
     """The ground area of every tree pixel in each box.
 
-    All other pixels are 0 and aren't stored; the table ``extents`` gives each raster's size and that fill value.
+    All other pixels are 0 and aren't stored; ``tree_area_extents`` gives each raster's size and that fill value.
     """
     study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
     grid = study.archive.canopy_grid
@@ -78,9 +81,9 @@ def tree_area_raster(
         return output.publish("tree_area_raster", with_grid(with_units(raster, tree_coverage_m2="m2"), grid))
 
     def write_extents() -> None:
-        extents = box_extents(_boxes_with_tiles(study, output, strict), grid)
+        extents = box_extents(_boxes_with_tiles(study, output, "tree_area_raster", strict), grid)
         constants = {name: F.lit(value) for name, value in (grid.describe() | {"fill_value": 0.0}).items()}
-        output.publish("extents", extents.withColumns(constants))
+        output.publish("tree_area_extents", extents.withColumns(constants))
 
     return concurrently(spark, write_raster, write_extents)[0]
 
@@ -113,7 +116,9 @@ def tree_fraction_raster(
         trees = study.imagery.mosaic(min_tree_height)
         return materialize(count_per_cell(trees if region is None else join_coverage(region, trees), "tree_pixels"))
 
-    counts, boxes = concurrently(spark, count_trees, lambda: _boxes_with_tiles(study, output, strict))
+    counts, boxes = concurrently(
+        spark, count_trees, lambda: _boxes_with_tiles(study, output, "tree_fraction_raster", strict)
+    )
     if region is None:
         cells = box_cells(boxes, grid, factor)
     else:
@@ -134,8 +139,8 @@ def clip_to_zones(spark: SparkSession, data_dir: str, *, season: Season = HOT_SE
     )
 
 
-def _boxes_with_tiles(study: Study, output: OutputFolder, strict: bool) -> DataFrame:
-    failed = report_failed_locations(study, study.imagery.tiles(), output, strict)
+def _boxes_with_tiles(study: Study, output: OutputFolder, job: str, strict: bool) -> DataFrame:
+    failed = report_failed_locations(study, study.imagery.tiles(), output, job, strict)
     return study.boxes.join(failed, "location_id", "left_anti")
 
 

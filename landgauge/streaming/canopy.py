@@ -31,5 +31,5 @@ def stream_tree_coverage(
     def merge(pixels: DataFrame) -> None:
         ledger.merge(max_mosaic(aligned_heights(pixels, study.imagery.tiles(), grid)))
 
-    run_stream(study.archive.stream("canopy_pixels", files_per_batch), output, merge, poll_seconds)
+    run_stream("tree_coverage", study.archive.stream("canopy_pixels", files_per_batch), output, merge, poll_seconds)
     return attach(study.zones.select("zone_id"), ledger.trees.read(), key="zone_id").fillna({"tree_coverage_m2": 0.0})

@@ -23,13 +23,13 @@ def stream_metric_requests(
     """Answers each request exactly once, however often or late it is delivered.
 
     ``answers`` gets a row per feature with status ``ok``, or else one row with ``zone_ord`` -1 and the request's
-    outcome. ``refused_requests`` keeps the rejected and failed ones with their documents.
+    outcome. ``unanswerable_requests`` keeps the rejected and failed ones with their documents.
     """
     archive, output = Archive(spark, data_dir), OutputFolder(spark, output_dir)
     answers = output.table(
         "answers", "request_id bigint, zone_ord bigint, zone_id string, status string, metric_value double"
     )
-    refused = output.table("refused_requests", f"{SCHEMAS['metric_requests']}, outcome string, reason string")
+    refused = output.table("unanswerable_requests", f"{SCHEMAS['metric_requests']}, outcome string, reason string")
 
     def answer(delivered: DataFrame) -> None:
         answered = answers.read_near(delivered, ["request_id"]).where("zone_ord <= 0")
@@ -46,5 +46,5 @@ def stream_metric_requests(
         refused.compact()
         answers.compact()
 
-    run_stream(archive.stream("metric_requests", files_per_batch), output, answer, poll_seconds)
+    run_stream("metric_requests", archive.stream("metric_requests", files_per_batch), output, answer, poll_seconds)
     return answers.read()

@@ -11,7 +11,7 @@ from landgauge.sources.store import OutputFolder
 
 
 def run_stream(
-    stream: DataFrame, output: OutputFolder, merge: Callable[[DataFrame], object], poll_seconds: int | None
+    name: str, stream: DataFrame, output: OutputFolder, merge: Callable[[DataFrame], object], poll_seconds: int | None
 ) -> None:
     """Passes each batch to ``merge``, which must be idempotent: a batch comes again after a stop."""
 
@@ -22,7 +22,7 @@ def run_stream(
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output.path}/checkpoint")
+        .option("checkpointLocation", f"{output.path}/checkpoints/{name}")
         .foreachBatch(merge_batch)
         .trigger(**trigger)
         .start()

@@ -38,7 +38,8 @@ def stream_seasonal_temperature(
         ledger.merge(clear_observations(pixels, scenes, imagery.archive.thermal_grid, [ledger.period]))
         ledger.compact()
 
-    run_stream(imagery.archive.stream("scene_pixels", files_per_batch), output, merge, poll_seconds)
+    pixels = imagery.archive.stream("scene_pixels", files_per_batch)
+    run_stream("seasonal_temperature", pixels, output, merge, poll_seconds)
     return ledger.temperatures.read().selectExpr(
         "zone_id", *season_columns(), "pixel_count", "clear_count", "temperature_c"
     )
@@ -65,7 +66,7 @@ def stream_heat_spells(
         spells.catch_up()
         ledger.compact()
 
-    run_stream(imagery.archive.stream("scene_pixels", files_per_batch), output, merge, poll_seconds)
+    run_stream("heat_spells", imagery.archive.stream("scene_pixels", files_per_batch), output, merge, poll_seconds)
     return spells.read()
 
 
@@ -99,7 +100,7 @@ def stream_scene_arrivals(
         table.append(changed.repartition(1))
         table.compact()
 
-    run_stream(cycles, output, upsert, poll_seconds)
+    run_stream("scene_arrivals", cycles, output, upsert, poll_seconds)
     return table.read()
 
 

@@ -45,7 +45,8 @@ def test_temperature_is_a_weighted_mean_of_clear_pixel_means(spark, winter, outp
     assert table.collect() == [(1, "zone-z9", 10, pytest.approx(expected)), (1, "zone-a2", 20, None)]
     assert stored(spark, output_dir, "temperature").schema["temperature_c"].metadata["unit"] == "degC"
     assert rows_of(stored(spark, output_dir, "invalid_zones")) == [("broken", 1, "open_ring")]
-    assert rows_of(stored(spark, output_dir, "failed_locations"), "location_id", "reason") == [(2, "no_imagery")]
+    failed = stored(spark, output_dir, "temperature_failed_locations")
+    assert rows_of(failed, "location_id", "reason") == [(2, "no_imagery")]
 
 
 def test_a_strict_job_fails_without_imagery_and_writes_no_metric(spark, winter, output_dir):

@@ -63,8 +63,9 @@ def test_the_tree_area_raster_is_written_with_extent_and_fill(spark, grove, outp
     raster = rasters.tree_area_raster(spark, grove, output_dir=output_dir)
 
     assert rows_of(raster, "px", "py") == [(-3, 0), (0, 0), (1, 1)]
-    assert rows_of(stored(spark, output_dir, "extents")) == [(1, -3, 1, -3, 1, "wm1", MERCATOR, 0.0, 0.0, 1.0, 0.0)]
-    assert rows_of(stored(spark, output_dir, "failed_locations"), "location_id") == [(2,)]
+    extents = stored(spark, output_dir, "tree_area_extents")
+    assert rows_of(extents) == [(1, -3, 1, -3, 1, "wm1", MERCATOR, 0.0, 0.0, 1.0, 0.0)]
+    assert rows_of(stored(spark, output_dir, "tree_area_raster_failed_locations"), "location_id") == [(2,)]
 
 
 def test_tree_fractions_count_the_pixels_in_the_box_stored_or_not(spark, grove, output_dir):

@@ -37,7 +37,7 @@ class Feed:
 @pytest.mark.parametrize(
     ("job", "streamed", "last_table"),
     [
-        (stream_seasonal_temperature, "scene_pixels", "zone_temperatures"),
+        (stream_seasonal_temperature, "scene_pixels", "seasonal_temperatures"),
         (stream_heat_spells, "scene_pixels", "heat_spells"),
         (stream_tree_coverage, "canopy_pixels", "zone_trees"),
         (stream_scene_arrivals, "images", "scene_arrivals"),
@@ -58,7 +58,7 @@ def test_a_stream_that_is_stopped_half_way_through_a_batch_still_ends_right(
     if job is stream_metric_requests:
         outcomes = sql_result("request_outcomes", small_sample_dir).to_pylist()
         refused = {row["request_id"]: row["outcome"] for row in outcomes if row["outcome"] not in ("runnable", "empty")}
-        assert keyed(stored(spark, output_dir, "refused_requests"), "request_id", "outcome") == refused
+        assert keyed(stored(spark, output_dir, "unanswerable_requests"), "request_id", "outcome") == refused
 
 
 def test_late_scenes_extend_split_and_withdraw_spells(spark, world, output_dir, monkeypatch):

@@ -65,7 +65,7 @@ def test_late_scenes_revise_only_their_zones_and_only_once(spark, world, output_
     for written in (2, 0):
         report = updates.merge_late_scenes(spark, data_dir, output_dir=output_dir)
         assert assert_matches_sql(report, "merge_late_scenes", data_dir) == 2
-        assert rows_in_last_commit(spark, output_dir, "zone_temperatures") == written
+        assert rows_in_last_commit(spark, output_dir, "seasonal_temperatures") == written
 
 
 def test_a_new_epoch_is_merged_without_the_older_ones(spark, world, tmp_path, output_dir):
