@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize, never_broadcast, spread
+from landgauge.execution import materialize, spread
 from landgauge.functions.crs import EQUAL_AREA, LON_LAT, convert_x, convert_y
 from landgauge.functions.expressions import double
 from landgauge.operators.rectangles import BOUNDS, join_points, join_rectangles
@@ -26,12 +26,12 @@ def points_in_zones(zones: DataFrame, points: DataFrame) -> DataFrame:
     envelopes = zones.selectExpr(
         "zone_key", *(f"{side} {sign} {_ENVELOPE_SLACK} AS {side}" for side, sign in zip(BOUNDS, "--++", strict=True))
     )
-    spots = points.select("lon", "lat").distinct()
+    spots = spread(points.select("lon", "lat").distinct(), "lat", "lon")
     candidates = join_points(envelopes, spots, "lon", "lat").selectExpr(
         "zone_key", "lon", "lat", f"{_x('lon')} AS x", f"{_y('lat')} AS y", f"floor({_x('lon')} / {_STRIP_M}) AS strip"
     )
     return (
-        candidates.join(never_broadcast(_edges_by_strip(zones)), ["zone_key", "strip"])
+        candidates.join(materialize(_edges_by_strip(zones)), ["zone_key", "strip"])
         .where("x >= x1 AND x <= x2")
         .selectExpr("*", "(x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) AS height_above")
         .groupBy("zone_key", "lon", "lat")

@@ -1,10 +1,13 @@
 """The ways that only large inputs take give the same results, and plans keep the shape that they need."""
 
 import re
+from functools import partial
 
 import pytest
 
+from landgauge.execution import join_back
 from landgauge.jobs import all_jobs
+from landgauge.operators.coverage import join_coverage
 from landgauge.plans.indicators import zone_indicators
 from landgauge.plans.ingest import ingest_rasters
 from landgauge.plans.study import Study
@@ -50,3 +53,18 @@ def test_jobs_read_the_raster_store_once_it_is_loaded(spark, small_sample_dir, t
 def test_the_metrics_need_neither_python_nor_nested_loops(spark, small_sample_dir):
     plan = plan_of(Study.open(spark, small_sample_dir).indicators())
     assert not [word for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition") if word in plan]
+
+
+@pytest.mark.parametrize("join", [join_coverage, partial(join_back, key=["px", "py"])], ids=["coverage", "aggregates"])
+def test_a_join_is_split_where_a_third_of_the_rows_share_a_pixel(spark, setting, join):
+    setting("spark.sql.shuffle.partitions", "40")
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    coverage = spark.range(90_000).selectExpr("id AS zone_key", "if(id % 3 = 0, 0, id) AS px", "px div 9 AS py")
+    raster = spark.range(90_000).selectExpr("id AS px", "px div 9 AS py").groupBy("px", "py").count()
+
+    joined = join(coverage, raster).selectExpr("sum(zone_key * count)")
+
+    assert joined.collect() == [(sum(range(90_000)),)]
+    assert "skew=true" in plan_of(joined)
