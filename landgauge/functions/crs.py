@@ -80,8 +80,11 @@ def _per_crs(crs: str, formula: Callable[[str], str]) -> str:
 def _convert_x(x: str, source: str, target: str) -> str:
     if source == target:
         return x
-    radians = f"radians({x})" if source == LON_LAT else f"({x} / {double(_X_PER_RADIAN[source])})"
-    return f"degrees({radians})" if target == LON_LAT else f"({radians} * {double(_X_PER_RADIAN[target])})"
+    if source == LON_LAT:
+        return f"(radians({x}) * {double(_X_PER_RADIAN[target])})"
+    if target == LON_LAT:
+        return f"degrees({x} / {double(_X_PER_RADIAN[source])})"
+    return f"({x} * {double(_X_PER_RADIAN[target] / _X_PER_RADIAN[source])})"
 
 
 def _convert_y(y: str, source: str, target: str) -> str:

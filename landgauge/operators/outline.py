@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landgauge.execution import spread
-from landgauge.functions.expressions import clamp
+from landgauge.functions.crs import convert_x, convert_y
+from landgauge.functions.expressions import clamp, double
 from landgauge.functions.grid import Grid
 from landgauge.operators.zones import zone_edges
 
@@ -26,7 +27,7 @@ def outline_pieces(zones: DataFrame, cells: Grid, keep: Sequence[str]) -> DataFr
     A piece lies in cell ``(cx, cy)`` and runs from ``(x1, y1)`` to ``(x2, y2)`` of that cell's unit square, in
     which y grows southwards.
     """
-    # Crossings are interpolated relative to the zone's first cell, where doubles resolve the smallest weights.
+    # Vertices are measured from the zone's first cell, where doubles resolve even the smallest weights.
     anchored = zones.selectExpr(
         *keep,
         "crs",
@@ -34,7 +35,9 @@ def outline_pieces(zones: DataFrame, cells: Grid, keep: Sequence[str]) -> DataFr
         f"floor({cells.u('polygons[0][0][0].x', 'crs')}) AS cx",
         f"floor({cells.v('polygons[0][0][0].y', 'crs')}) AS cy",
     )
-    x, y = f"{cells.u('vertex.x', 'crs')} - cx", f"{cells.v('vertex.y', 'crs')} - cy"
+    size = double(cells.cell_size)
+    x = f"({convert_x('vertex.x', 'crs', cells.crs)} - {cells.x('cx', cells.crs)}) / {size}"
+    y = f"({cells.y('cy', cells.crs)} - {convert_y('vertex.y', 'crs', cells.crs)}) / {size}"
     edges = zone_edges(anchored, x, y, [*keep, "cx", "cy"])
     in_columns = _cut(edges, "x", "y", keep)
     return _cut(in_columns, "y", "x", keep)

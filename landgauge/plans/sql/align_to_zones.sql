@@ -1,3 +1,4 @@
+-- Matches returned values to their zones by id and puts them back in the order of the input.
 WITH numbered AS (
     SELECT zone_id, row_number() OVER (PARTITION BY location_id ORDER BY zone_ord) - 1 AS out_pos FROM zones
 )

@@ -1,3 +1,4 @@
+-- The number and known capacity of the amenities that stand in each zone or on its border, per category.
 -- A ray to the east crosses the outline an odd number of times from inside.
 WITH placed AS (
     SELECT category, amenity_id, capacity, a * k * radians(lon) AS x, sin(radians(lat)) AS s,

@@ -1,3 +1,4 @@
+-- A two-step floating catchment score for each census zone.
 WITH reaching AS (
     SELECT zone_id, category, importance, capacity, sum(demand) OVER (PARTITION BY category, amenity_id) AS total
     FROM amenity_distances JOIN amenity_demand USING (zone_id, category) WHERE distance_m <= radius_m

@@ -1,3 +1,4 @@
+-- The residents of each census block who need each category; null where a count is withheld.
 SELECT zone_id, category, CASE
     WHEN category IN ('recreativo_club', 'recreativo_otro') THEN p_12a14 + pob15_64
     WHEN category = 'educacion_guarderia' THEN p_0a2 + p_3a5

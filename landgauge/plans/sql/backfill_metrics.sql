@@ -1,3 +1,4 @@
+-- Computes the slices that the store lacks, and returns its whole content.
 SELECT zone_id, 'temperature' AS metric, season_year || '-' || season AS slice_name,
     if(scene_count > 0, 'ok', 'no_imagery') AS status, temperature_c AS metric_value
 FROM valid_zones JOIN count_scenes USING (location_id) LEFT JOIN zone_temperatures USING (zone_id, season_year, season)

@@ -1,3 +1,4 @@
+-- The land-change matrix: pixels per epoch by their class, unbuilt to urban, then and one epoch earlier.
 WITH classed AS (
     SELECT px, py, epoch_year, CASE WHEN built_surface = 0 THEN 'unbuilt' WHEN built_surface < 2000 THEN 'sparse'
         WHEN built_surface >= 2000 THEN 'urban' ELSE 'unknown' END AS class

@@ -1,3 +1,4 @@
+-- The verdict on each request's GeoJSON location. With strict, any but ok raises.
 -- reads request_shapes as shapes
 WITH counted AS (
     SELECT request_shapes.location_id AS request_id, count(feature_id) AS ids,

@@ -1,3 +1,4 @@
+-- The verdict on each request's metric and parameters. With strict, any but ok raises.
 WITH parsed AS (
     SELECT request_id, document, if(json_type(document, '$.metric') = 'VARCHAR', document ->> '$.metric',
         NULL) AS metric,

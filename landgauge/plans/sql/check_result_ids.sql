@@ -1,3 +1,4 @@
+-- The zone ids that a run lacks, has without their belonging to its location, or has more than once.
 WITH returned AS (
     SELECT location_id, metric, run_no, zone_id, count(*) AS row_count FROM reductions GROUP BY ALL
 )

@@ -1,3 +1,4 @@
+-- Whether each run has its metric's column name, its location's zones in order, and no infinite value.
 WITH expected AS (
     SELECT location_id, list(zone_id ORDER BY zone_ord) AS expected_ids FROM zones GROUP BY location_id
 ), runs AS (

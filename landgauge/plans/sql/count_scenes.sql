@@ -1,3 +1,4 @@
+-- The imagery calendar: per location, mission and supported season, its dates and number of scenes.
 WITH calendar AS (
     SELECT location_id, unnest(['thermal_8', 'thermal_9']) AS collection_name, seasons.* FROM boxes JOIN seasons ON true
 )

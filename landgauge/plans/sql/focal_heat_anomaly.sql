@@ -1,3 +1,4 @@
+-- Compares each pixel with the mean of the others up to reach away; it is hot from margin_c above.
 WITH around AS (
     SELECT px + dx AS px, py + dy AS py, count(*) AS n, avg(temperature_c) AS surround_c
     FROM summer_composite, range(-3, 4) AS across(dx), range(-3, 4) AS down(dy)

@@ -1,3 +1,4 @@
+-- Per location and summer, the temperature that the average resident had and how many were in hot zones.
 SELECT location_id, season_year, sum(pobtot)::BIGINT AS residents,
     coalesce(sum(pobtot) FILTER (temperature_c IS NOT NULL), 0)::BIGINT AS measured_residents,
     coalesce(sum(pobtot) FILTER (temperature_c >= 38), 0)::BIGINT AS exposed_residents,

@@ -1,3 +1,4 @@
+-- Indicators summed up to municipalities, regions and layers; group_depth counts the levels kept.
 WITH named AS (
     SELECT zone_id, if(json_valid(props_json), props_json, NULL) AS props,
         if(json_type(props, 'layer') = 'VARCHAR', props ->> 'layer', NULL) AS layer,

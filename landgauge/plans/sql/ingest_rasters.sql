@@ -1,3 +1,4 @@
+-- Adds the delivered pixels to the raster store and accounts, per image or epoch, for every delivered row.
 WITH delivered AS (
     SELECT 'scene_pixels' AS source_table, image_id AS source_key, px, py,
         image_id IN (SELECT image_id FROM catalogued WHERE collection_name IN ('thermal_8', 'thermal_9')) AS accepted,

@@ -1,3 +1,4 @@
+-- Stores seasonal zone temperatures from the timely scenes, merges in the late ones and reports the revisions.
 WITH seen AS (
     SELECT zone_id, season_year, season, px, py, weight, image_id, temperature_c, delay_us > 384 * 3600e6 AS late
     FROM observations JOIN weights USING (px, py) WHERE size = 30 AND collection_name = 'thermal_9'

@@ -1,3 +1,4 @@
+-- Per season, how the composites of the two missions differ on the pixels that both have.
 WITH pixels AS (
     SELECT season_year, season, avg(temperature_c) FILTER (collection_name = 'thermal_8') AS c8,
         avg(temperature_c) FILTER (collection_name = 'thermal_9') AS c9

@@ -1,3 +1,4 @@
+-- How regularly each zone is seen: the days on which most of it was clear, and the longest wait between two.
 WITH days AS (
     SELECT zone_id, acquired_on, acquired_on - lag(acquired_on) OVER (PARTITION BY zone_id ORDER BY acquired_on) AS wait
     FROM (SELECT DISTINCT acquired_on, px, py FROM observations)

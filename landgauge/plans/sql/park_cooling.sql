@@ -1,3 +1,4 @@
+-- The temperature within inner_m of each park against that of the ring from there to outer_m.
 WITH distances AS (
     SELECT park_id, temperature_c, 2 * 6371008.8e0 * asin(sqrt(sin((radians(lat) - pixel_lat) / 2) ^ 2
         + cos(radians(lat)) * cos(pixel_lat) * sin((radians(lon) - pixel_lon) / 2) ^ 2)) AS metres,

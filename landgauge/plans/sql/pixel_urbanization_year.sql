@@ -1,3 +1,4 @@
+-- The first epoch in which each pixel was urban, and whether it was seen below that level afterwards.
 WITH dated AS (
     SELECT *, min(epoch_year) FILTER (built_surface >= 2000) OVER (PARTITION BY px, py) AS urbanization_year FROM built
 )

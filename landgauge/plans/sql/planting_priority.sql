@@ -1,3 +1,4 @@
+-- Where to plant first: the hottest inhabited zones of each location whose tree share is below the limit.
 SELECT location_id,
     (row_number() OVER (PARTITION BY location_id ORDER BY round(temperature_c, 6) DESC, zone_ord))::INT AS priority,
     zone_id, temperature_c, tree_coverage_m2 / area_m2 AS tree_share, pobtot AS residents

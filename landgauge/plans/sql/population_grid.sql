@@ -1,3 +1,4 @@
+-- Residents per pixel: each zone's census total spread by built surface, or by area if it has none.
 WITH parts AS (
     SELECT px, py, weight * coalesce(built_surface, 0) AS part, pobtot * if(sum(part) OVER whole > 0,
         part / sum(part) OVER whole, weight / sum(weight) OVER whole) AS given

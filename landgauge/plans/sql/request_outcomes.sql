@@ -1,3 +1,4 @@
+-- Tells from the catalog alone whether each request is rejected, is empty, lacks imagery or can run.
 -- reads request_shapes as shapes
 WITH validated AS (
     SELECT request_id, requester, metric, document -> '$.input.parameters' AS given, CASE

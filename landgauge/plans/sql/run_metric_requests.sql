@@ -1,3 +1,4 @@
+-- Validates all requests and computes each one's metric over its features.
 -- reads request_shapes as shapes
 WITH asked AS (
     SELECT request_id, zone_id AS shape_id, zone_ord, feature_id, document ->> 'metric' AS metric,

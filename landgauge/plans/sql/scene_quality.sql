@@ -1,3 +1,4 @@
+-- How many pixels each scene loses to missing data and to each cloud flag, and the mean of the rest.
 WITH stored AS (
     SELECT DISTINCT *, coalesce(st_b10 != 0, false) AND qa_pixel IS NOT NULL AS usable FROM scene_pixels
 )

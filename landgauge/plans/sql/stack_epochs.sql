@@ -1,3 +1,4 @@
+-- The built surface as one raster with a band per epoch, null where an epoch is masked.
 SELECT px, py,
     max(built_surface) FILTER (epoch_year = 1975) AS built_surface_1975,
     max(built_surface) FILTER (epoch_year = 1980) AS built_surface_1980,

@@ -1,3 +1,4 @@
+-- Each zone's seasonal temperatures against the same season of the other years and of the year before.
 SELECT zone_id, this.season_year, season, this.temperature_c,
     avg(other.temperature_c) FILTER (other.season_year != this.season_year) AS baseline_c,
     if(abs(this.temperature_c - baseline_c) < 1e-9, 0, this.temperature_c - baseline_c) AS anomaly_c,

@@ -1,3 +1,4 @@
+-- Local Moran's I of temperature among the adjoining zones of each location.
 WITH scored AS (
     SELECT zone_id, location_id, stddev_pop(temperature_c) OVER location AS deviation,
         if(deviation < 1e-6, NULL, (temperature_c - avg(temperature_c) OVER location) / deviation) AS z_score

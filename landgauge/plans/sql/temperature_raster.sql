@@ -1,3 +1,4 @@
+-- The cloud-free mean temperature of a mission from start up to but excluding end, in each box.
 WITH composite AS (
     SELECT px, py, count(*) AS clear_count, avg(temperature_c) AS temperature_c FROM observations
     WHERE collection_name = 'thermal_8' AND acquired_on >= DATE '2024-03-01' AND acquired_on < DATE '2024-09-01'

@@ -1,3 +1,4 @@
+-- How fast each zone is warming: the median slope between like seasons of different years.
 WITH slopes AS (
     SELECT zone_id, (later.temperature_c - earlier.temperature_c) / (later.season_year - earlier.season_year) AS slope
     FROM zone_temperatures AS earlier JOIN zone_temperatures AS later USING (zone_id, season)

@@ -1,3 +1,4 @@
+-- How each canopy tile differs from the others where they overlap.
 WITH compared AS (
     SELECT this.image_id, this.height_m - avg(other.height_m) AS excess_m,
         this.height_m >= 3 AND max(other.height_m) < 3 AS lone

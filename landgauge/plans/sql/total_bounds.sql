@@ -1 +1,2 @@
+-- The box in degrees around the valid zones of each location.
 SELECT location_id, zone_count, west, south, east, north FROM boxes

@@ -1,3 +1,4 @@
+-- Tree area per resident of each location, and the Gini coefficient of how it is shared.
 WITH homes AS (
     SELECT location_id, pobtot, tree_coverage_m2 / pobtot AS per_head FROM inhabited_zones
     JOIN zone_trees USING (zone_id)

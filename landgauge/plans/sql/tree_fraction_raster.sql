@@ -1,3 +1,4 @@
+-- The share of tree pixels in every cell of factor by factor pixels; masked pixels are treeless.
 WITH served AS (
     SELECT * FROM boxes WHERE location_id IN (SELECT location_id FROM box_images WHERE collection_name = 'canopy')
 ), across AS (

@@ -1,3 +1,4 @@
+-- Answers the requests and upserts them, a period at a time, into latest_metrics; returns its content.
 -- reads request_shapes as shapes
 WITH versions AS (
     SELECT *, document -> '$.input.parameters' AS given, CASE metric

@@ -1,3 +1,4 @@
+-- Classes each newly urban pixel as leapfrog, extension or infill by the urban neighbours it had before.
 WITH around AS (
     SELECT epoch_year + 5 AS epoch_year, px + dx AS px, py + dy AS py, count(*) AS n
     FROM built, range(-1, 2) AS across(dx), range(-1, 2) AS down(dy) WHERE built_surface >= 2000 GROUP BY 1, 2, 3

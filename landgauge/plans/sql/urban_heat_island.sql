@@ -1,3 +1,4 @@
+-- How much hotter the urban pixels in each location's box are than its rural ones.
 WITH classed AS (
     SELECT location_id, temperature_c, built_surface >= 2000 AS urban
     FROM summer_composite AS c

@@ -1,3 +1,4 @@
+-- Old and new neighbourhoods compared: residents, trees and heat per location and urbanization year.
 SELECT location_id, urbanization_year, count(*) AS zone_count, sum(area_m2) AS area_m2,
     sum(residents)::BIGINT AS residents,
     sum(tree_coverage_m2) / sum(area_m2) AS tree_share,

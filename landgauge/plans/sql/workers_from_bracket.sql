@@ -1,3 +1,4 @@
+-- Each establishment's workers, estimated from its current staff-size label; null for an unknown label.
 SELECT establishment_id, staff_bracket, CASE staff_bracket
     WHEN '0 a 5 personas' THEN 3
     WHEN '6 a 10 personas' THEN 8

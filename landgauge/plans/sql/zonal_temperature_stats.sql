@@ -1,3 +1,4 @@
+-- The spread of temperature inside each zone: extremes, and weighted mean, deviation and median.
 WITH ranked AS (
     SELECT zone_id, weight, temperature_c AS t, sum(weight * temperature_c) OVER whole / sum(weight) OVER whole AS mean,
         sum(weight) OVER (PARTITION BY zone_id ORDER BY temperature_c) / sum(weight) OVER whole AS share_up_to

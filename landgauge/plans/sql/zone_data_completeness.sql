@@ -1,3 +1,4 @@
+-- The share of each zone that each raster really observed, which tells what its zeros and means are worth.
 SELECT zone_id,
     (SELECT coalesce(sum(weight), 0) FROM weights AS w JOIN summer_composite USING (px, py)
         WHERE w.zone_id = z.zone_id AND size = 30) * 900 / area_m2 AS thermal_share,

@@ -1,3 +1,4 @@
+-- Keeps the spells in which a zone stays hot on successive clear passes, and corrects them for late pixels.
 WITH daily_pixels AS (
     SELECT acquired_on, px, py, avg(temperature_c) AS mean FROM observations WHERE collection_name = 'thermal_9'
     GROUP BY ALL
