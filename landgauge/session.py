@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be set before a session starts. One job generates more classes than Spark keeps by default.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "4000"}
+
 # Spark sizes tasks by bytes, and a pixel row compresses to a few of them. So its defaults make tasks of tens of
 # millions of rows, and would not see the skew in a partition of that many.
 RECOMMENDED_SETTINGS = {
@@ -19,8 +22,8 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session or a new one. Whatever ``spark-submit`` or ``settings`` configure wins over the advice."""
-    builder = SparkSession.builder.appName("landgauge").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    """The active session or a new one. Recommended settings apply only where nothing else is configured."""
+    builder = SparkSession.builder.appName("landgauge").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
