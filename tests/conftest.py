@@ -6,6 +6,7 @@ import pytest
 
 from landgauge.session import build_session
 from landgauge.sources.folders import CHECKPOINT_DIR
+from tests.support.town import build_town
 from tests.support.world import World
 
 
@@ -34,6 +35,23 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_sample_dir():
+    """Sample tables small enough to try all pairs of zones in Python."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def town_dir(spark, tmp_path_factory):
+    return build_town(World(tmp_path_factory.mktemp("town")))
+
+
+@pytest.fixture(scope="module", params=["town_dir", "sample_dir"])
+def data_dir(request):
+    """The small town of odd rows that the tests build, and then the sample tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def world(spark, tmp_path):
     """Empty input tables to fill."""
@@ -45,12 +63,6 @@ def output_dir(tmp_path):
     return str(tmp_path / "output")
 
 
-@pytest.fixture(scope="session")
-def small_sample_dir():
-    """Sample tables small enough to try all pairs of zones in Python."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture
 def setting(spark):
     """Changes session settings for the length of a test."""

@@ -31,9 +31,9 @@ def assert_close(actual, expected):
 
 
 @pytest.fixture(scope="module")
-def built(sample_dir):
+def built(data_dir):
     epochs = defaultdict(dict)
-    for row in rows("built", sample_dir):
+    for row in rows("built", data_dir):
         epochs[row["epoch_year"]][row["px"], row["py"]] = row["built_surface"]
     return epochs
 
@@ -121,7 +121,7 @@ def test_running_totals_go_on_across_ranges(spark, setting):
         assert (row.total_before, row.group_total) == (sum(n for n in members if n > row.amount), sum(members))
 
 
-def test_urban_patches_of_the_sample(spark, sample_dir, built):
+def test_urban_patches_agree_with_a_plain_search(spark, data_dir, built):
     expected = {
         anchor: (
             len(members),
@@ -130,10 +130,10 @@ def test_urban_patches_of_the_sample(spark, sample_dir, built):
         )
         for anchor, members in urban_patches(built[2020]).items()
     }
-    assert_close(by_anchor(urban.urban_patches(spark, sample_dir)), expected)
+    assert_close(by_anchor(urban.urban_patches(spark, data_dir)), expected)
 
 
-def test_patch_mergers_of_the_sample(spark, sample_dir, built):
+def test_patch_mergers_agree_with_a_plain_search(spark, data_dir, built):
     expected = {}
     for epoch in range(1980, 2026, 5):
         earlier = {pixel: anchor for anchor, members in urban_patches(built[epoch - 5]).items() for pixel in members}
@@ -141,17 +141,17 @@ def test_patch_mergers_of_the_sample(spark, sample_dir, built):
             parents = [earlier[pixel] for pixel in members if pixel in earlier]
             origin = ["new", "continued", "merged"][min(len(set(parents)), 2)]
             expected[epoch, *anchor] = (len(members), len(set(parents)), len(parents), origin)
-    assert by_anchor(urban.urban_patch_mergers(spark, sample_dir), "epoch_year") == expected
+    assert by_anchor(urban.urban_patch_mergers(spark, data_dir), "epoch_year") == expected
 
 
-def test_distance_to_urban_of_the_sample(spark, sample_dir, built):
+def test_distances_to_urban_land_agree_with_a_plain_search(spark, data_dir, built):
     steps = brute.fill({pixel: 1 if surface >= 2000 else None for pixel, surface in built[2020].items()})
-    found = keyed(urban.distance_to_urban(spark, sample_dir), ["px", "py"], "step_count")
+    found = keyed(urban.distance_to_urban(spark, data_dir), ["px", "py"], "step_count")
     assert found == {pixel: step for pixel, (_, step) in steps.items()}
 
 
-def test_tree_stands_of_the_sample(spark, sample_dir):
-    pixels = {(row["px"], row["py"]): row for row in rows("mosaic", sample_dir) if row["height_m"] >= 3}
+def test_tree_stands_agree_with_a_plain_search(spark, data_dir):
+    pixels = {(row["px"], row["py"]): row for row in rows("mosaic", data_dir) if row["height_m"] >= 3}
     expected = {
         anchor: (
             len(members),
@@ -160,27 +160,27 @@ def test_tree_stands_of_the_sample(spark, sample_dir):
         )
         for anchor, members in brute.patches(pixels, brute.SIDES + brute.CORNERS).items()
     }
-    assert_close(by_anchor(trees.canopy_patches(spark, sample_dir)), expected)
+    assert_close(by_anchor(trees.canopy_patches(spark, data_dir)), expected)
 
 
-def test_filled_composites_of_the_sample(spark, sample_dir):
+def test_filled_composites_agree_with_a_plain_search(spark, data_dir):
     seasons = defaultdict(dict)
-    for row in rows("aligned_pixels", sample_dir):
+    for row in rows("aligned_pixels", data_dir):
         if row["collection_name"] == "thermal_9" and row["season"]:
             seasons[row["season_year"], row["season"]][row["px"], row["py"]] = None
-    for row in rows("composites", sample_dir):
+    for row in rows("composites", data_dir):
         seasons[row["season_year"], row["season"]][row["px"], row["py"]] = row["temperature_c"]
 
-    filled = {row[:4]: row[4:] for row in scenes.fill_composite_gaps(spark, sample_dir).collect()}
+    filled = {row[:4]: row[4:] for row in scenes.fill_composite_gaps(spark, data_dir).collect()}
 
     assert_close(filled, {(*key, *at): found for key in seasons for at, found in brute.fill(seasons[key]).items()})
 
 
-def test_hot_regions_of_the_sample(spark, sample_dir):
-    hot = {row["zone_id"]: row for row in rows("zone_indicators", sample_dir) if (row["temperature_c"] or 0) >= 38}
-    order = {row["zone_id"]: row["zone_ord"] for row in rows("valid_zones", sample_dir)}
+def test_hot_regions_agree_with_a_plain_search(spark, data_dir):
+    hot = {row["zone_id"]: row for row in rows("zone_indicators", data_dir) if (row["temperature_c"] or 0) >= 38}
+    order = {row["zone_id"]: row["zone_ord"] for row in rows("valid_zones", data_dir)}
     corners = defaultdict(set)
-    for row in rows("vertices", sample_dir):
+    for row in rows("vertices", data_dir):
         if row["zone_id"] in hot:
             corners[row["zone_id"]].add((hot[row["zone_id"]]["location_id"], row["crs"], row["x"], row["y"]))
     expected = {}
@@ -194,4 +194,4 @@ def test_hot_regions_of_the_sample(spark, sample_dir):
             sum(residents) if residents else None,
         )
 
-    assert_close({row[:2]: row[2:] for row in heat.hot_zone_regions(spark, sample_dir).collect()}, expected)
+    assert_close({row[:2]: row[2:] for row in heat.hot_zone_regions(spark, data_dir).collect()}, expected)

@@ -21,13 +21,13 @@ def frame(name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def observations(sample_dir):
-    return frame("observations", sample_dir).assign(day=lambda rows: pd.to_datetime(rows.acquired_on))
+def observations(data_dir):
+    return frame("observations", data_dir).assign(day=lambda rows: pd.to_datetime(rows.acquired_on))
 
 
 @pytest.fixture(scope="module")
-def profiles(sample_dir):
-    return frame("zone_indicators", sample_dir).dropna(subset=PROFILE)
+def profiles(data_dir):
+    return frame("zone_indicators", data_dir).dropna(subset=PROFILE)
 
 
 def assert_quantile(estimate, values, share, rank_error):
@@ -42,10 +42,10 @@ def least_squares(target, *features):
     return *coefficients, math.sqrt(np.mean((target - design @ coefficients) ** 2))
 
 
-def test_temperature_quantiles_are_within_their_rank_error(spark, sample_dir, observations):
+def test_temperature_quantiles_are_within_their_rank_error(spark, data_dir, observations):
     first_day = observations.day.dt.strftime("%Y-%m-01")
     months = dict(list(observations.groupby(["collection_name", first_day]).temperature_c))
-    rows = scenes.approx_temperature_quantiles(spark, sample_dir).collect()
+    rows = scenes.approx_temperature_quantiles(spark, data_dir).collect()
     assert len(rows) == len(months)
     for row in rows:
         values = months[row.collection_name, str(row.month_start)]
@@ -54,10 +54,10 @@ def test_temperature_quantiles_are_within_their_rank_error(spark, sample_dir, ob
             assert_quantile(estimate, values, share, 0.005)
 
 
-def test_observed_pixels_are_within_five_percent(spark, sample_dir, observations):
+def test_observed_pixels_are_within_five_percent(spark, data_dir, observations):
     patterns = ("%Y-%m", "%Y", "all")
     periods = dict(pair for pattern in patterns for pair in observations.groupby(observations.day.dt.strftime(pattern)))
-    rows = scenes.approx_observed_pixels(spark, sample_dir).collect()
+    rows = scenes.approx_observed_pixels(spark, data_dir).collect()
     assert len(rows) == len(periods)
     for row in rows:
         seen = periods[row.period_name]
@@ -65,25 +65,25 @@ def test_observed_pixels_are_within_five_percent(spark, sample_dir, observations
         assert row.distinct_pixels == pytest.approx(len(seen.drop_duplicates(["px", "py"])), rel=0.05, abs=2)
 
 
-def test_tree_heights_and_areas_are_within_their_errors(spark, sample_dir):
-    covered = dict(list(frame("zone_canopy", sample_dir).query("height_m >= 3").groupby("zone_id")))
+def test_tree_heights_and_areas_are_within_their_errors(spark, data_dir):
+    covered = dict(list(frame("zone_canopy", data_dir).query("height_m >= 3").groupby("zone_id")))
 
-    heights = trees.approx_tree_heights(spark, sample_dir).collect()
+    heights = trees.approx_tree_heights(spark, data_dir).collect()
     assert {row.zone_id: row.tree_pixels for row in heights} == {name: len(pixels) for name, pixels in covered.items()}
     for row in heights:
         assert_quantile(row.p50_m, covered[row.zone_id].height_m, 0.5, 0.01)
         assert_quantile(row.p90_m, covered[row.zone_id].height_m, 0.9, 0.01)
 
-    estimates = keyed(trees.approx_tree_coverage(spark, sample_dir), "zone_id", "tree_estimate_m2")
-    assert estimates.keys() == set(frame("valid_zones", sample_dir).zone_id)
+    estimates = keyed(trees.approx_tree_coverage(spark, data_dir), "zone_id", "tree_estimate_m2")
+    assert estimates.keys() == set(frame("valid_zones", data_dir).zone_id)
     assert all(estimate == 0 for name, estimate in estimates.items() if name not in covered)
     for name, pixels in covered.items():
         on_outline = pixels.pixel_m2[pixels.weight < 1 - 1e-9].sum()
         assert estimates[name] == pytest.approx(pixels.weight @ pixels.pixel_m2, abs=on_outline + 1e-5)
 
 
-def test_the_temperature_regression_matches_numpy(spark, sample_dir, profiles):
-    fits = {row.location_id: row[1:] for row in models.temperature_regression(spark, sample_dir).collect()}
+def test_the_temperature_regression_matches_numpy(spark, data_dir, profiles):
+    fits = {row.location_id: row[1:] for row in models.temperature_regression(spark, data_dir).collect()}
     locations = {location: zones for location, zones in profiles.groupby("location_id") if len(zones) >= 10}
     assert fits.keys() == locations.keys()
     for location, zones in locations.items():
@@ -99,7 +99,7 @@ def test_a_location_without_trees_gets_no_fit(spark, world):
     assert models.temperature_regression(spark, world.save()).collect() == [(1, 10, None, None, None, None)]
 
 
-def test_the_annual_cycle_matches_numpy(spark, sample_dir, observations):
+def test_the_annual_cycle_matches_numpy(spark, data_dir, observations):
     expected = {}
     for pixel, seen in observations.groupby(["px", "py"]):
         if len(seen) >= 8 and seen.day.dt.month.nunique() >= 8 and seen.day.dt.year.nunique() >= 3:
@@ -107,14 +107,14 @@ def test_the_annual_cycle_matches_numpy(spark, sample_dir, observations):
             level, trend, a, b, rmse = least_squares(seen.temperature_c, t, np.cos(math.tau * t), np.sin(math.tau * t))
             expected[pixel] = (len(seen), level, trend, math.hypot(a, b), rmse)
 
-    fits = {row[:2]: row[2:] for row in models.annual_temperature_cycle(spark, sample_dir).collect()}
+    fits = {row[:2]: row[2:] for row in models.annual_temperature_cycle(spark, data_dir).collect()}
 
     assert expected and fits.keys() == expected.keys()
     np.testing.assert_allclose([fits[pixel] for pixel in expected], list(expected.values()), atol=1e-9)
 
 
-def test_zone_types_are_compact_and_settled(spark, sample_dir, profiles):
-    typed = models.zone_typology(spark, sample_dir).toPandas().sort_values("zone_id")
+def test_zone_types_are_compact_and_settled(spark, data_dir, profiles):
+    typed = models.zone_typology(spark, data_dir).toPandas().sort_values("zone_id")
     np.testing.assert_allclose(typed[PROFILE], profiles.sort_values("zone_id")[PROFILE], atol=1e-7)
 
     points = (typed[PROFILE] - typed[PROFILE].mean()) / typed[PROFILE].std(ddof=0)
@@ -134,15 +134,15 @@ def test_every_cluster_is_used_when_points_huddle_and_partitioning_changes_nothi
     assert len({row[2:] for row in first}) == len({row[3] for row in first}) == 6
 
 
-def test_the_forecast_beats_no_change_and_never_looks_ahead(spark, sample_dir, tmp_path):
-    forecast = models.built_surface_forecast(spark, sample_dir)
+def test_the_forecast_beats_no_change_and_never_looks_ahead(spark, data_dir, tmp_path):
+    forecast = models.built_surface_forecast(spark, data_dir)
     table = forecast.toPandas()
     known = table.dropna()
-    assert len(table) == (frame("built", sample_dir).epoch_year == 2020).sum()
+    assert len(table) == (frame("built", data_dir).epoch_year == 2020).sum()
     assert table.forecast_2025.between(0, 10000).all()
     assert math.dist(known.forecast_2025, known.built_2025) <= 0.7 * math.dist(known.built_2020, known.built_2025)
 
-    past = pq.read_table(f"{sample_dir}/built_pixels.parquet", filters=[("epoch_year", "<=", 2020)])
+    past = pq.read_table(f"{data_dir}/built_pixels.parquet", filters=[("epoch_year", "<=", 2020)])
     pq.write_table(past, tmp_path / "built_pixels.parquet")
     blind = models.built_surface_forecast(spark, str(tmp_path))
     assert rows_of(blind, "px", "py", "forecast_2025") == rows_of(forecast, "px", "py", "forecast_2025")

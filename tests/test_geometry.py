@@ -135,13 +135,13 @@ def test_locations_in_utm_and_mollweide_come_back_to_degrees(spark, world):
         np.testing.assert_allclose([tuple(at) for at in row.polygons[0][0]], places[row.zone_id], rtol=0, atol=1e-11)
 
 
-def test_exported_features_hold_the_zones_and_their_indicators(spark, small_sample_dir):
-    indicators = {row["zone_id"]: row for row in sql_result("zone_indicators", small_sample_dir).to_pylist()}
+def test_exported_features_hold_the_zones_and_their_indicators(spark, data_dir):
+    indicators = {row["zone_id"]: row for row in sql_result("zone_indicators", data_dir).to_pylist()}
     rings = defaultdict(list)
-    for row in sql_result("reproject_zones", small_sample_dir).sort_by("vertex_no").to_pylist():
+    for row in sql_result("reproject_zones", data_dir).sort_by("vertex_no").to_pylist():
         rings[row["zone_id"], row["polygon_no"], row["ring_no"]].append((row["lon"], row["lat"]))
 
-    features = [json.loads(row.feature) for row in indicators_to_geojson(spark, small_sample_dir).collect()]
+    features = [json.loads(row.feature) for row in indicators_to_geojson(spark, data_dir).collect()]
 
     assert sorted(feature["id"] for feature in features) == sorted(indicators)
     for feature in features:

@@ -84,11 +84,11 @@ def test_locations_get_their_first_fault(spark, world):
         requests.check_request_locations(spark, world.save(), strict=True)
 
 
-def test_the_zone_table_is_a_round_trip_of_the_sample_documents(spark, sample_dir, output_dir):
-    checked = sql_result("check_request_locations", sample_dir).to_pylist()
+def test_the_zone_table_is_a_round_trip_of_the_documents(spark, data_dir, output_dir):
+    checked = sql_result("check_request_locations", data_dir).to_pylist()
     verdict = {row["request_id"]: row["verdict"] for row in checked}
     expected = {}
-    for request in pq.read_table(f"{sample_dir}/metric_requests.parquet").to_pylist():
+    for request in pq.read_table(f"{data_dir}/metric_requests.parquet").to_pylist():
         if verdict[request["request_id"]] == "ok":
             collection = json.loads(request["request_json"])["input"]["location"]["value"]
             for position, given in enumerate(collection["features"]):
@@ -102,7 +102,7 @@ def test_the_zone_table_is_a_round_trip_of_the_sample_documents(spark, sample_di
                     None if properties is None else len(properties),
                 )
 
-    zones = requests.zones_from_geojson(spark, sample_dir, output_dir=output_dir).collect()
+    zones = requests.zones_from_geojson(spark, data_dir, output_dir=output_dir).collect()
 
     assert len(zones) == len(expected)
     assert {row[:2]: (*row[2:5], json.loads(row.props_json or "null"), row.property_count) for row in zones} == expected
