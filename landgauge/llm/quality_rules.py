@@ -34,7 +34,7 @@ _WINDOW = 3
 
 
 def fit_log_ratios(
-    documents: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 16, smoothing: float = 10.0
+    documents: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 15, smoothing: float = 20.0
 ) -> list[float]:
     """Per bucket, the natural log of its probability in the trusted documents over that in all documents.
 
