@@ -60,6 +60,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark takes the path to mean, for libraries that know nothing of its default file system."""
+    file_system, entry = _locate(spark, path)
+    return file_system.makeQualified(entry).toUri().toASCIIString()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
