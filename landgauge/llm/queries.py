@@ -6,10 +6,15 @@ output of its operator, so that runs can be audited and compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landgauge.llm import bpe, packing, quality_rules
-from landgauge.llm.tables import read_table, tokenizer_file
+from landgauge.llm import bpe, chat, class_model, classifier, packing, quality_rules, sharding, warc
+from landgauge.llm.attention import AttentionModel
+from landgauge.llm.embedding_duplicates import find_duplicate_vectors
+from landgauge.llm.near_duplicates import find_near_duplicates
+from landgauge.llm.tables import read_table, table_path, tokenizer_file
+from landgauge.sources.folders import scratch_folder
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT_ID = 0
@@ -29,6 +34,27 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.apply_rules(documents, fit_rules(documents, data_dir)).drop("text")
 
 
+def balanced_shards(
+    spark: SparkSession, data_dir: str, *, shard_count: int = 16, files_dir: str | None = None
+) -> DataFrame:
+    """Reshards the files of the documents table into shards of nearly equal bytes, and tells where each row is.
+
+    Rewritten files go to ``files_dir``, or else to a scratch folder that lasts as long as the application.
+    """
+    before = sharding.adopt_files(spark, table_path(data_dir, "documents"), shard_count)
+    capacities = sharding.equal_capacities(before, shard_count)
+    after = sharding.reshard(spark, before, capacities, files_dir or scratch_folder(spark))
+    return sharding.read_shards(spark, after).selectExpr(
+        "doc_id",
+        "size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encodes every document by byte-level BPE and decodes it again, giving checksums of the ids and of the text."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
@@ -41,6 +67,58 @@ def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups all documents whose five-word shingles are at least 85% alike, and keeps the first of each group."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), min_percent=85, width=5)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, *, files_dir: str | None = None) -> DataFrame:
+    """Writes all pages to WARC archives, each distinct payload once, and lists what can be read back.
+
+    The archives go to ``files_dir``, or else to a scratch folder that lasts as long as the application.
+    """
+    folder = files_dir or scratch_folder(spark)
+    warc.write_records(warc.page_records(read_table(spark, data_dir, "pages"), min_revisit_bytes=0), folder)
+    return warc.page_index(spark, folder)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups all embeddings of the same label whose cosine is at least 0.98, and keeps the first of each group."""
+    return find_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the quality of all documents. A third of them is held out: their labels aren't learnt from."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return classifier.score_documents(documents, fit_quality_model(documents, data_dir)).select(
+        "doc_id",
+        _held_out(3, 1).alias("held_out"),
+        "score",
+        (F.col("score") >= classifier.MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores all documents by a class-based bigram model. A seventh of them is held out from its training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(7, 2)
+    model = class_model.fit_class_model(documents.where(~held_out))
+    return class_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formats all conversations as one training example per assistant turn."""
+    return chat.prefix_target_examples(read_table(spark, data_dir, "conversations"))
+
+
 def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of these documents with their token ids, in sequences of the production length."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
@@ -51,3 +129,14 @@ def fit_rules(documents: DataFrame, data_dir: str) -> list[float]:
     """The log ratios between those of the documents that the folder's labels call good and all of them."""
     trusted = read_table(documents.sparkSession, data_dir, "labels").where("quality = 1")
     return quality_rules.fit_log_ratios(documents, trusted)
+
+
+def fit_quality_model(documents: DataFrame, data_dir: str) -> AttentionModel:
+    """The classifier that the folder's labels give for these documents, without those of the held-out third."""
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return classifier.fit_classifier(documents, labels.where(~_held_out(3, 1)))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether the checksum of ``doc_id`` falls into this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
