@@ -64,11 +64,11 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     or full stop after a letter.
     """
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    blanks = blanks[_STARTS_VISIBLE[data[blanks + 1]]]
+    blanks = blanks[_STARTS_VISIBLE[data[blanks + 1]] & ~is_cut[blanks + 1]]
     before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[blanks] = True
     is_cut[blanks[data[blanks] == ord("\n")] + 1] = True
     is_cut[before_marks[_IS_ASCII_LETTER[data[before_marks]]] + 1] = True
-    is_cut[offsets] = True
     return np.flatnonzero(is_cut)
