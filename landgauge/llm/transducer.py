@@ -21,16 +21,20 @@ MAX_ARCS = 200_000
 # The tokens that a guess holds back, and the bytes of the token that it is spelling.
 Guess = tuple[tuple[int, ...], bytes]
 
+# A stage in the making of a token: the rank of the next merge, and the first and the last part before it.
+Step = tuple[int, int, int]
+
 _START = 0
+_NEVER = 1 << 32
 
 
 class MergeTransducer:
     """Encodes bytes as merging the lowest-ranked pair of neighbours again and again would, leftmost first."""
 
     def __init__(self, ranks: dict[bytes, int], max_arcs: int = MAX_ARCS) -> None:
-        self._parts = compile_merges(ranks)
-        self._merges = {parts: token for token, parts in self._parts.items()}
-        self._tokens = {text: rank for text, rank in ranks.items() if len(text) == 1 or rank in self._parts}
+        self._histories = compile_merges(ranks)
+        self._merges = {steps[-2][1:]: token for token, steps in self._histories.items() if len(steps) > 1}
+        self._tokens = {text: rank for text, rank in ranks.items() if rank in self._histories}
         self._prefixes = {text[:size] for text in self._tokens for size in range(1, len(text))}
         self._max_arcs = max_arcs
         self._arcs: dict[int, tuple[tuple[int, ...], int]] = {}
@@ -80,16 +84,19 @@ class MergeTransducer:
         return arc
 
     def _may_follow(self, left: int, right: int) -> bool:
-        """Undoes the merges of two tokens, latest first, looking for one across their border that would have won."""
-        parts, beats = self._parts, float("inf")
-        while self._merges.get((left, right), beats) >= beats:
-            if left in parts and (right not in parts or left > right):
-                beats, left = left, parts[left][1]
-            elif right in parts:
-                beats, right = right + 1, parts[right][0]
+        """Replays the merges of two tokens side by side, looking for one across their border that would come first."""
+        left_steps, right_steps = iter(self._histories[left]), iter(self._histories[right])
+        (left_rank, _, last), (right_rank, first, _) = next(left_steps), next(right_steps)
+        while True:
+            across = self._merges.get((last, first), _NEVER)
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                right_rank, first, _ = next(right_steps)
+            elif left_rank < _NEVER:
+                left_rank, _, last = next(left_steps)
             else:
                 return True
-        return False
 
     def _state(self, guesses: tuple[Guess, ...]) -> int:
         state = self._states.setdefault(guesses, len(self._guesses))
@@ -103,22 +110,21 @@ class MergeTransducer:
         self._state((((), b""),))
 
 
-def compile_merges(ranks: dict[bytes, int]) -> dict[int, tuple[int, int]]:
-    """For each token that merges can make, the two tokens that it is made of."""
+def compile_merges(ranks: dict[bytes, int]) -> dict[int, tuple[Step, ...]]:
+    """For each token that merging its own bytes leads to, the steps on the way there."""
     if any(bytes((byte,)) not in ranks for byte in range(256)):
         raise ParameterError("A byte-level vocabulary must have a token for each of the 256 bytes.")
-    never = float("inf")
-    merges, made = {}, {rank for text, rank in ranks.items() if len(text) > 1}
+    histories = {}
     for text, rank in ranks.items():
-        parts = [text[place : place + 1] for place in range(len(text))]
-        while len(parts) > 2:
-            pair_ranks = [ranks.get(left + right, never) for left, right in pairwise(parts)]
-            if (lowest := min(pair_ranks)) == never:
+        parts, steps = [text[place : place + 1] for place in range(len(text))], []
+        while True:
+            pair_ranks = [ranks.get(left + right, _NEVER) for left, right in pairwise(parts)]
+            lowest = min(pair_ranks, default=_NEVER)
+            steps.append((lowest, ranks[parts[0]], ranks[parts[-1]]))
+            if lowest == _NEVER:
                 break
             place = pair_ranks.index(lowest)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        if len(parts) == 2:
-            merges[rank] = ranks[parts[0]], ranks[parts[1]]
-            if any(part > rank and part in made for part in merges[rank]):
-                raise ParameterError(f"Token {rank} is ranked before a token that it is made of.")
-    return merges
+        if len(parts) == 1:
+            histories[rank] = tuple(steps)
+    return histories
