@@ -17,10 +17,15 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 _BASE32_DIGITS, _BASE32_ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def read_records(spark: SparkSession, path: str, schema: str = warc_source.SCHEMA) -> DataFrame:
-    """The records of a file or folder. Leave ``payload`` and ``http_headers`` out of the schema to read only headers."""
+def read_records(spark: SparkSession, path: str, schema: str = warc_source.SCHEMA, where: str = "true") -> DataFrame:
+    """The records of a file or folder that meet a condition, whose parts on headers are pushed into the reader.
+
+    Leave ``payload`` and ``http_headers`` out of the schema to read only headers. The result is safe to use many
+    times, since later filters stay behind a generator; see the note in ``warc_source``.
+    """
     warc_source.register(spark)
-    return spark.read.format("warc").schema(schema).load(qualified_uri(spark, path))
+    records = spark.read.format("warc").schema(schema).load(qualified_uri(spark, path))
+    return records.where(where).selectExpr("inline(array(struct(*)))")
 
 
 def write_records(records: DataFrame, path: str, **options: int) -> None:
@@ -72,20 +77,17 @@ def page_index(spark: SparkSession, path: str) -> DataFrame:
     Size and base32 SHA-1 are measured on the stored payload, for a revisit on that of its response, whose id
     ``refers_to`` gives. All three are null for a revisit whose response is missing.
     """
+    headers = "record_type string, record_id string, refers_to string, page_id string"
     responses = materialize(
-        read_records(spark, path, "record_type string, record_id string, page_id string, payload binary")
-        .where("record_type = 'response'")
-        .select(
+        read_records(spark, path, f"{headers}, payload binary", where="record_type = 'response'").select(
             "record_id",
             F.col("page_id").cast("bigint").alias("page_id"),
             F.length("payload").cast("bigint").alias("payload_bytes"),
             sha1_base32(F.col("payload")).alias("payload_digest"),
         )
     )
-    revisits = (
-        read_records(spark, path, "record_type string, refers_to string, page_id string")
-        .where("record_type = 'revisit'")
-        .selectExpr("bigint(page_id) AS page_id", "refers_to AS record_id")
+    revisits = read_records(spark, path, headers, where="record_type = 'revisit'").selectExpr(
+        "bigint(page_id) AS page_id", "refers_to AS record_id"
     )
     resolved = join_back(revisits, responses.distinct().withColumnRenamed("page_id", "original"), ["record_id"], "left")
     shared = ("page_id", "payload_bytes", "payload_digest")

@@ -5,6 +5,9 @@ before a record's block is touched. Blocks of unwanted records are stepped over,
 schema has neither ``http_headers`` nor ``payload``. Any further string column of a given schema is the header of that
 name, with hyphens for underscores, so predicates on ``warc_ip_address`` are pushed down too.
 
+Spark 4.1 keeps the filters that it last pushed into a loaded Python source for every later scan of that DataFrame. So
+load the folder anew for each predicate, or use ``warc.read_records``, which guards against this.
+
 Paths are opened with ``pyarrow.fs``: local or mounted folders, HDFS, S3, GCS or Azure.
 """
 
