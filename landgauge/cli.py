@@ -6,9 +6,11 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from landgauge.errors import DataQualityError, NoImageryError, ParameterError
 from landgauge.functions.seasons import Season
 from landgauge.jobs import all_jobs
@@ -28,12 +30,14 @@ _OPTIONS = {
     "Sequence[str]": {"nargs": "+"},
 }
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, whose options are the job's keywords."""
-    parser = argparse.ArgumentParser(prog="landgauge", description=__doc__)
+def build_parser(jobs: Jobs | None = None, program: str = "landgauge") -> argparse.ArgumentParser:
+    """A subcommand per job, whose options are the job's keywords. By default these are all zonal jobs."""
+    parser = argparse.ArgumentParser(prog=program, description="Runs one job on the tables of a folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about, allow_abbrev=False)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -51,11 +55,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None, program: str = "landgauge") -> int:
     """Runs the job that the arguments name, and returns the exit status."""
-    keywords = vars(build_parser().parse_args(arguments))
+    keywords = vars(build_parser(jobs, program).parse_args(arguments))
     name, data_dir, output_dir = (keywords.pop(key) for key in ("job", "data_dir", "output_dir"))
-    job = all_jobs()[name]
+    job = (jobs or all_jobs())[name]
     writes_itself = "output_dir" in inspect.signature(job).parameters
     if writes_itself:
         keywords["output_dir"] = output_dir

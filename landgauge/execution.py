@@ -56,8 +56,13 @@ def never_broadcast(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Marks such a side for broadcast after all if it has few rows. They are counted unless the count is given."""
-    row_count = df.count() if row_count is None else row_count
+    """Marks such a side for broadcast after all if it has few rows.
+
+    Unless their count is given, they are stored and counted there, so that they aren't computed twice.
+    """
+    if row_count is None:
+        df = materialize(df)
+        row_count = df.count()
     return df.hint("broadcast") if row_count <= MAX_BROADCAST_ROWS else never_broadcast(df)
 
 

@@ -6,14 +6,15 @@ Projecting takes several dependent steps, which are given as stages of named col
 from __future__ import annotations
 
 import math
+import re
 
-from landgauge.functions.crs import ECCENTRICITY, FLATTENING, SEMI_MAJOR_M
+from landgauge.functions.crs import ECCENTRICITY, FLATTENING, LON_LAT, SEMI_MAJOR_M, convert_x, convert_y
 from landgauge.functions.expressions import double
-from landgauge.functions.geometry import map_vertices
 
 Stages = list[dict[str, str]]
 
-MOLLWEIDE = "ESRI:54009"
+# The three families of systems. Mollweide has a single member, whose name this also is.
+CYLINDRICAL, UTM, MOLLWEIDE = "cylindrical", "UTM", "ESRI:54009"
 _UTM_NAMES = "^EPSG:32[67](0[1-9]|[1-5][0-9]|60)$"
 
 # Krüger's series for the transverse Mercator projection in powers of the third flattening, from Karney,
@@ -39,6 +40,9 @@ _UTM_RADIUS_M = 0.9996 * SEMI_MAJOR_M / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64 +
 _MOLLWEIDE_RADIUS_M = math.sqrt(2) * SEMI_MAJOR_M
 _NEWTON_STEPS = 4
 
+# Each step from the conformal towards the true latitude gains more than two digits.
+_LATITUDE_STEPS = 7
+
 
 def utm_epsg(lon: str, lat: str) -> str:
     """The EPSG code of the WGS84 UTM system that a point lies in."""
@@ -88,10 +92,69 @@ def is_native(crs: str) -> str:
     return f"({crs} RLIKE '{_UTM_NAMES}' OR {crs} = '{MOLLWEIDE}')"
 
 
+def family_of(crs: str) -> str:
+    """The family of a supported system, whose members share their formulas."""
+    return UTM if re.match(_UTM_NAMES, crs) else MOLLWEIDE if crs == MOLLWEIDE else CYLINDRICAL
+
+
+def central_meridian(crs: str) -> str:
+    """The longitude in the middle of the UTM system of that name."""
+    return f"({_epsg(crs)} % 100 * 6 - 183)"
+
+
+def project_stages(family: str, lon: str, lat: str, crs: str) -> Stages:
+    """Leads to ``map_x`` and ``map_y`` in the system of that family which ``crs`` names."""
+    if family == UTM:
+        return [*utm_stages(lon, lat, _epsg(crs)), {"map_x": "easting", "map_y": "northing"}]
+    if family == MOLLWEIDE:
+        return [*mollweide_stages(lon, lat), {"map_x": "mollweide_x", "map_y": "mollweide_y"}]
+    return [{"map_x": convert_x(lon, LON_LAT, crs), "map_y": convert_y(lat, LON_LAT, crs)}]
+
+
+def unproject_stages(family: str, x: str, y: str, crs: str) -> Stages:
+    """Leads back to ``lon`` and ``lat``."""
+    if family == UTM:
+        return _inverse_utm_stages(x, y, crs)
+    if family == MOLLWEIDE:
+        return [
+            {"angle": f"asin({y} / {double(_MOLLWEIDE_RADIUS_M)})"},
+            {
+                "lon": f"{x} / {double(_MOLLWEIDE_RADIUS_M / 90)} / cos(angle)",
+                "lat": "degrees(asin((2D * angle + sin(2D * angle)) / pi()))",
+            },
+        ]
+    return [{"plane_y": y}, {"lon": convert_x(x, crs, LON_LAT), "lat": convert_y("plane_y", crs, LON_LAT)}]
+
+
 def native_to_degrees(polygons: str, crs: str) -> str:
     """Polygons in UTM or Mollweide with their vertices in longitude and latitude."""
-    from_utm = _utm_to_degrees(polygons, f"int(substring({crs}, 6))")
-    return f"if({crs} = '{MOLLWEIDE}', {_mollweide_to_degrees(polygons)}, {from_utm})"
+    mollweide, utm = (
+        _move_vertices(polygons, unproject_stages(family, "vertex.x", "vertex.y", crs), "lon", "lat")
+        for family in (MOLLWEIDE, UTM)
+    )
+    return f"if({crs} = '{MOLLWEIDE}', {mollweide}, {utm})"
+
+
+def degrees_to_native(polygons: str, crs: str) -> str:
+    """Polygons in longitude and latitude with their vertices in UTM or Mollweide."""
+    mollweide, utm = (
+        _move_vertices(polygons, project_stages(family, "vertex.x", "vertex.y", crs), "map_x", "map_y")
+        for family in (MOLLWEIDE, UTM)
+    )
+    return f"if({crs} = '{MOLLWEIDE}', {mollweide}, {utm})"
+
+
+def _move_vertices(polygons: str, stages: Stages, x: str, y: str) -> str:
+    """Runs the stages for each ``vertex``. Within an array, a lambda variable takes the place of each column."""
+    moved = f"named_struct('x', {x}, 'y', {y})"
+    for stage in reversed(stages):
+        for name, formula in stage.items():
+            moved = f"transform(array({formula}), {name} -> {moved})[0]"
+    return f"transform({polygons}, part -> transform(part, ring -> transform(ring, vertex -> {moved})))"
+
+
+def _epsg(crs: str) -> str:
+    return f"int(substring({crs}, 6))"
 
 
 def _corrections(series: tuple, xi: str, eta: str) -> tuple[str, str]:
@@ -104,20 +167,21 @@ def _corrections(series: tuple, xi: str, eta: str) -> tuple[str, str]:
     return f"({' + '.join(north)})", f"({' + '.join(east)})"
 
 
-def _utm_to_degrees(polygons: str, epsg: str) -> str:
+def _inverse_utm_stages(x: str, y: str, crs: str) -> Stages:
     radius, e = double(_UTM_RADIUS_M), double(ECCENTRICITY)
-    in_radii = map_vertices(
-        polygons, f"(vertex.x - 500000D) / {radius}", f"(vertex.y - if({epsg} > 32700, 10000000D, 0D)) / {radius}"
-    )
-    north, east = _corrections(_KRUEGER_INVERSE_SERIES, "vertex.y", "vertex.x")
-    on_sphere = map_vertices(in_radii, f"vertex.x - {east}", f"vertex.y - {north}")
-    isometric = "atanh(sin(vertex.y) / cosh(vertex.x))"
-    sine = f"aggregate(sequence(1, 8), 0D, (sine, step) -> tanh({isometric} + {e} * atanh({e} * sine)))"
-    lon = f"{epsg} % 100 * 6 - 183 + degrees(atan2(sinh(vertex.x), cos(vertex.y)))"
-    return map_vertices(on_sphere, lon, f"degrees(asin({sine}))")
-
-
-def _mollweide_to_degrees(polygons: str) -> str:
-    angle = f"asin(vertex.y / {double(_MOLLWEIDE_RADIUS_M)})"
-    lon = f"vertex.x / {double(_MOLLWEIDE_RADIUS_M / 90)} / cos({angle})"
-    return map_vertices(polygons, lon, f"degrees(asin((2D * {angle} + sin(2D * {angle})) / pi()))")
+    north, east = _corrections(_KRUEGER_INVERSE_SERIES, "grid_xi", "grid_eta")
+    sine = "tanh(isometric)"
+    for _ in range(_LATITUDE_STEPS):
+        sine = f"tanh(isometric + {e} * atanh({e} * {sine}))"
+    return [
+        {
+            "grid_xi": f"({y} - if({_epsg(crs)} > 32700, 10000000D, 0D)) / {radius}",
+            "grid_eta": f"({x} - 500000D) / {radius}",
+        },
+        {"sphere_xi": f"grid_xi - {north}", "sphere_eta": f"grid_eta - {east}"},
+        {"isometric": "atanh(sin(sphere_xi) / cosh(sphere_eta))"},
+        {
+            "lon": f"{central_meridian(crs)} + degrees(atan2(sinh(sphere_eta), cos(sphere_xi)))",
+            "lat": f"degrees(asin({sine}))",
+        },
+    ]

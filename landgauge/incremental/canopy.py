@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import never_broadcast
+from landgauge.execution import materialize, never_broadcast
 from landgauge.functions.expressions import double
 from landgauge.functions.grid import Grid, area_columns, square_of_pixel
 from landgauge.incremental.journal import follow
-from landgauge.operators.blocks import weigh_pixels
+from landgauge.operators.blocks import block_coverage, weigh_pixels
+from landgauge.operators.pruning import zones_near
 from landgauge.sources.store import Commit, OutputFolder
 
 # The stored mosaic is partitioned into squares of this many pixels, so that a batch reads only its own.
@@ -22,11 +23,11 @@ class CanopyLedger:
     """Keeps the greatest height per pixel, and per zone its tree area and tallest pixel.
 
     Heights only ever rise, so a pixel adds to the tree area once: when it first reaches the threshold.
-    ``blocks`` is a block coverage by ``zone_id``.
+    No coverage is stored: a batch works out that of the zones near it.
     """
 
-    def __init__(self, output: OutputFolder, blocks: DataFrame, grid: Grid, min_tree_height: float):
-        self.blocks = blocks
+    def __init__(self, output: OutputFolder, zones: DataFrame, grid: Grid, min_tree_height: float):
+        self.zones = zones
         self.grid = grid
         self.min_tree_height = min_tree_height
         self.mosaic = output.table(
@@ -41,11 +42,12 @@ class CanopyLedger:
 
     def merge(self, heights: DataFrame) -> None:
         """Takes in a mosaic of new tiles; only the pixels that it raises are written."""
-        arriving = heights.selectExpr("px", "py", "height_m", *area_columns(_AREA_PIXELS))
+        arriving = materialize(heights.selectExpr("px", "py", "height_m", *area_columns(_AREA_PIXELS)))
         nearby = self.mosaic.read_near(arriving, square_of_pixel(256))
         stored = nearby.selectExpr(*self.mosaic.keys, "height_m AS previous_m")
         compared = arriving.join(never_broadcast(stored), list(self.mosaic.keys), "left")
-        self.mosaic.append(compared.where("previous_m IS NULL OR height_m > previous_m"))
+        raised = compared.where("previous_m IS NULL OR height_m > previous_m")
+        self.mosaic.append(raised.hint("rebalance", *self.mosaic.partition_by))
         follow(self.mosaic, self.trees, self._revised_totals)
         self.mosaic.compact()
         self.trees.compact()
@@ -56,8 +58,9 @@ class CanopyLedger:
         raised = self.mosaic.read([commit]).selectExpr(
             "px", "py", "height_m", f"if({becomes_tree}, {self.grid.pixel_area()}, 0D) AS gained_m2"
         )
+        blocks = block_coverage(zones_near(self.zones, raised, self.grid), self.grid, ["zone_id"])
         changes = (
-            weigh_pixels(self.blocks, raised)
+            weigh_pixels(blocks, raised)
             .groupBy("zone_id")
             .agg(F.expr("sum(weight * gained_m2) AS gained_m2"), F.expr("max(height_m) AS height_m"))
         )

@@ -16,10 +16,10 @@ def follow(facts: StoredTable, totals: StoredTable, revise: Callable[[Commit, Se
 
     ``revise`` gets a commit and those before it, and returns the rows to upsert. These are labelled with the
     commit's number, which is how a later call knows where to go on after a stop between the two writes.
-    A full commit only restates earlier ones, so the facts may be compacted whenever the totals have caught up.
+    A fold only restates earlier commits, so the facts may be compacted whenever the totals have caught up.
     """
     applied = max((int(commit.label.removeprefix(_LABEL)) for commit in totals.commits()), default=0)
     commits = facts.commits()
     for position, commit in enumerate(commits):
-        if commit.number > applied and not commit.full:
+        if commit.number > applied and commit.kind == "delta":
             totals.append(revise(commit, commits[:position]), f"{_LABEL}{commit.number}")

@@ -25,10 +25,14 @@ class LatestMetrics:
         self.versions = output.table("metric_versions", _SCHEMA)
         self.latest = output.table("latest_metrics", f"{_SCHEMA}, version_count bigint", keys=_KEY)
 
+    def unmerged(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``request_id`` has no results here yet."""
+        merged_before = self.versions.read_near(rows, ["request_id"]).select("request_id").distinct()
+        return rows.join(merged_before, "request_id", "left_anti")
+
     def merge(self, results: DataFrame) -> None:
         """Takes in the results of whole requests; requests that were merged before are ignored."""
-        merged_before = self.versions.read_near(results, ["request_id"]).select("request_id").distinct()
-        self.versions.append(results.join(merged_before, "request_id", "left_anti").select(*_KEY, *_VERSION))
+        self.versions.append(self.unmerged(results).select(*_KEY, *_VERSION))
         follow(self.versions, self.latest, self._revised)
         self.versions.compact()
         self.latest.compact()

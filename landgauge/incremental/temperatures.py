@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import never_broadcast
+from landgauge.execution import materialize, never_broadcast
 from landgauge.functions.bands import celsius
-from landgauge.functions.grid import area_columns, square_of_pixel
+from landgauge.functions.grid import Grid, area_columns, square_of_pixel
 from landgauge.functions.seasons import season_year
 from landgauge.incremental.journal import follow
-from landgauge.operators.coverage import join_coverage
-from landgauge.sources.store import Commit, OutputFolder
+from landgauge.operators.coverage import compact_coverage, join_coverage
+from landgauge.operators.pruning import zones_near
+from landgauge.sources.store import Commit, OutputFolder, StoredTable
 
-_AREA_PIXELS = 2**16
+# Observations are partitioned by year and into squares of this many pixels, so that a batch reads only its own.
+_AREA_PIXELS = 2**13
 _TOTALS = {"pixel_count": "bigint", "clear_count": "bigint", "weight": "double", "weighted_sum": "double"}
 
 
@@ -36,11 +39,12 @@ class TemperatureLedger:
     weight times the change of that pixel's mean. A batch therefore touches only its own pixels, however large
     the zones are that they lie in.
 
-    Use ``by_season`` or ``by_day`` to open one. ``coverage`` is a pixel coverage by ``zone_id``.
+    Use ``by_season`` or ``by_day`` to open one. No coverage is stored: a batch works out that of the zones near it.
     """
 
-    def __init__(self, output: OutputFolder, coverage: DataFrame, period: _Period):
-        self.coverage = coverage
+    def __init__(self, output: OutputFolder, zones: DataFrame, grid: Grid, period: _Period):
+        self.zones = zones
+        self.grid = grid
         self.period = period.column
         self.year = period.year
         self.key = ["zone_id", period.column]
@@ -48,42 +52,57 @@ class TemperatureLedger:
         declared = f"{period.column} {period.data_type}"
         self.observations = output.table(
             f"{period.name}_observations",
-            f"image_id bigint, {declared}, px bigint, py bigint, st_b10 int, year int, area_x bigint, area_y bigint",
+            f"image_id bigint, {declared}, px bigint, py bigint, st_b10 int, is_late boolean, "
+            "year int, area_x bigint, area_y bigint",
             partition_by=["year", "area_x", "area_y"],
         )
         totals = ", ".join(f"{name} {data_type}" for name, data_type in _TOTALS.items())
-        self.temperatures = output.table(
-            f"{period.name}_temperatures", f"zone_id string, {declared}, {totals}, temperature_c double", keys=self.key
-        )
+        schema = f"zone_id string, {declared}, {totals}, temperature_c double"
+        self.temperatures = output.table(f"{period.name}_temperatures", schema, keys=self.key)
+        self.timely_temperatures = output.table(f"timely_{period.name}_temperatures", schema, keys=self.key)
 
     @classmethod
-    def by_season(cls, output: OutputFolder, coverage: DataFrame) -> TemperatureLedger:
+    def by_season(cls, output: OutputFolder, zones: DataFrame, grid: Grid) -> TemperatureLedger:
         """The table ``seasonal_temperatures``, per ``season_no``."""
-        return cls(output, coverage, _Period("seasonal", "season_no", "int", season_year()))
+        return cls(output, zones, grid, _Period("seasonal", "season_no", "int", season_year()))
 
     @classmethod
-    def by_day(cls, output: OutputFolder, coverage: DataFrame) -> TemperatureLedger:
+    def by_day(cls, output: OutputFolder, zones: DataFrame, grid: Grid) -> TemperatureLedger:
         """The table ``daily_temperatures``, per UTC day ``acquired_on``."""
-        return cls(output, coverage, _Period("daily", "acquired_on", "date", "year(acquired_on)"))
+        return cls(output, zones, grid, _Period("daily", "acquired_on", "date", "year(acquired_on)"))
 
-    def merge(self, observations: DataFrame) -> None:
+    def merge(self, observations: DataFrame, is_late: bool = False) -> None:
         """Takes in distinct clear observations; those that are already known are ignored."""
-        arriving = observations.selectExpr(
-            "image_id", self.period, "px", "py", "st_b10", f"{self.year} AS year", *area_columns(_AREA_PIXELS)
+        arriving = materialize(
+            observations.selectExpr("image_id", self.period, "px", "py", "st_b10", f"{is_late} AS is_late").selectExpr(
+                "*", f"{self.year} AS year", *area_columns(_AREA_PIXELS)
+            )
         )
         known = self.observations.read_near(arriving, self.vicinity)
-        self.observations.append(arriving.join(never_broadcast(known), ["image_id", "px", "py"], "left_anti"))
-        follow(self.observations, self.temperatures, self._revised_totals)
+        fresh = arriving.join(never_broadcast(known), ["image_id", "px", "py"], "left_anti")
+        self.observations.append(fresh.hint("rebalance", *self.observations.partition_by))
+        follow(self.observations, self.temperatures, partial(self._revised_totals, self.temperatures, "true"))
+
+    def catch_up_timely(self) -> None:
+        """Brings ``timely_temperatures`` up to date: the same totals, without what was merged as late."""
+        revise = partial(self._revised_totals, self.timely_temperatures, "is_late IS NOT TRUE")
+        follow(self.observations, self.timely_temperatures, revise)
+
+    def coverage_near(self, pixels: DataFrame) -> DataFrame:
+        """The coverage, by ``zone_id``, of the zones around some stored pixels."""
+        return compact_coverage(zones_near(self.zones, pixels, self.grid), self.grid, ["zone_id"])
 
     def compact(self) -> None:
         """Keeps the number of commits in check. Call it once whatever follows these tables has caught up."""
         self.observations.compact()
         self.temperatures.compact()
 
-    def _revised_totals(self, commit: Commit, earlier: Sequence[Commit]) -> DataFrame:
+    def _revised_totals(
+        self, totals: StoredTable, counted: str, commit: Commit, earlier: Sequence[Commit]
+    ) -> DataFrame:
         pixel = [self.period, "px", "py"]
-        fresh = self.observations.read([commit])
-        nearby = self.observations.read_near(fresh, self.vicinity, earlier)
+        fresh = self.observations.read([commit]).where(counted)
+        nearby = self.observations.read_near(fresh, self.vicinity, earlier).where(counted)
         old = nearby.join(never_broadcast(fresh), pixel, "left_semi")
         pixels = (
             fresh.selectExpr(*pixel, "st_b10", "int(NULL) AS old_value")
@@ -96,7 +115,7 @@ class TemperatureLedger:
             )
         )
         changes = (
-            join_coverage(self.coverage, pixels)
+            join_coverage(self.coverage_near(fresh), pixels)
             .groupBy(self.key)
             .agg(
                 F.expr("count_if(is_new) AS more_pixel_count"),
@@ -106,7 +125,7 @@ class TemperatureLedger:
             )
         )
         return (
-            self.temperatures.look_up(changes)
+            totals.look_up(changes)
             .selectExpr(*self.key, *(f"coalesce({name}, 0) + more_{name} AS {name}" for name in _TOTALS))
             .selectExpr("*", f"{celsius('weighted_sum / weight')} AS temperature_c")
         )

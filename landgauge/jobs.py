@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,20 @@ from landgauge import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """By name, the public functions of ``plans`` and ``streaming`` that take a session, a folder and keywords."""
+    """By name, the jobs of all modules in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own_and_public = function.__module__ == found.name and not name.startswith("_")
-                if is_own_and_public and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """By name, a module's public functions that take a session, a folder and keywords."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.getfullargspec(inspect.unwrap(function)).args == ["spark", "data_dir"]
+    }

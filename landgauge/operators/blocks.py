@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import never_broadcast
 from landgauge.functions.expressions import double, floor_div
 from landgauge.functions.grid import Grid
 from landgauge.operators.coverage import MIN_WEIGHT
 from landgauge.operators.outline import outline_pieces, sweep_columns
+from landgauge.operators.runs import RUN_END, Runs, join_cells
 
 # Blocks are as many pixels across as a bigint has bits.
 BLOCK_SIZE = 64
@@ -27,7 +27,7 @@ def block_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_ke
     """The sides of the valid zones, with their ``keep`` columns, which must identify the zone.
 
     In pixels from the corner of block ``(cx, cy)``, a side runs from ``(side_west, side_y)`` to ``side_east``
-    with ``side_slope``, and counts with ``side_sign``.
+    with ``side_slope``, and counts with ``side_sign``. The inner blocks of tall zones come as runs; see ``runs``.
     """
     piece = _side(
         sign="if(y1 = 0D AND y2 = 0D, 0D, signum(x2 - x1))",
@@ -44,50 +44,45 @@ def block_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_ke
     accounted_for = f"x2 - x1 + {leaves} * (1D - x2) - {enters} * (1D - x1)"
 
     sides = f"if(step = 0, array({piece}, {east_of_crossing}, {whole_border}), array({_side(sign='1D')}))"
-    pieces = outline_pieces(zones, grid.resized(grid.cell_size * BLOCK_SIZE), keep)
+    blocks = grid.resized(grid.cell_size * BLOCK_SIZE)
+    runs = Runs.plan(zones, blocks, "cx", "cy")
     return (
-        sweep_columns(pieces, keep, accounted_for)
-        .selectExpr(*keep, "cx", "cy + step AS cy", f"inline({sides})")
+        sweep_columns(outline_pieces(zones, blocks, keep), keep, accounted_for, runs)
+        .selectExpr(*([*keep, RUN_END] if runs else keep), "cx", "cy + step AS cy", f"inline({sides})")
         .where("side_sign != 0D AND side_west < side_east")
     )
 
 
-def weight_terms(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
-    """Joins a ``block_coverage`` with a raster; the ``weight`` of a zone's rows for a pixel adds up to its weight.
-
-    Single rows may be negative. That is all a weighted sum needs, and it saves grouping by pixel.
-    """
+def weigh_pixels(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
+    """One row, with its ``weight``, per pixel of a raster and zone of a ``block_coverage`` that covers it."""
     return (
         _sides_over_columns(blocks, pixels.selectExpr("*", f"{floor_div('py', BLOCK_SIZE)} AS cy"))
         .selectExpr("*", f"double(py & {_LAST}) AS row")
         .where("high < row + 1D")
-        .selectExpr(*_zone_columns(blocks), *pixels.columns, f"width * {_share_south()} AS weight")
+        .groupBy(*_zone_columns(blocks), *pixels.columns)
+        .agg(F.expr(f"least(sum(width * {_share_south('row')}), 1D) AS weight"))
+        .where(f"weight > {MIN_WEIGHT}")
     )
 
 
-def weigh_pixels(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
-    """One row, with its ``weight``, per pixel of a raster and zone of a ``block_coverage`` that covers it."""
-    terms = weight_terms(blocks, pixels)
-    pair = terms.drop("weight").columns
-    return terms.groupBy(pair).agg(F.expr("least(sum(weight), 1D) AS weight")).where(f"weight > {MIN_WEIGHT}")
-
-
 def bitmap_terms(blocks: DataFrame, bitmaps: DataFrame, grid: Grid, by_centres: bool = False) -> DataFrame:
-    """Like ``weight_terms`` for a raster of 0 and 1 that is packed into one ``bitmap`` per ``px`` and block ``cy``.
+    """Like ``weigh_pixels`` for a raster of 0 and 1 that is packed into one ``bitmap`` per ``px`` and block ``cy``.
 
-    All pixels wholly south of a side share one row, so ``weight`` counts pixels and ``pixel_m2`` is their mean
-    ground area. With ``by_centres`` a pixel counts fully or not at all, by where its centre lies.
+    Pixels of equal weight below each other share one row, so ``weight`` is their sum and ``pixel_m2`` their mean
+    ground area. With ``by_centres`` a pixel counts fully or not at all, by where its centre lies. That needs no
+    sorting, but single rows may then be negative.
     """
     # Over the height of one block, a pixel's ground area is linear in its row.
     first_m2, last_m2 = (grid.pixel_area(f"cy * {BLOCK_SIZE} + {row}") for row in (0, _LAST))
     sized = bitmaps.selectExpr("*", f"{first_m2} AS first_m2", f"({last_m2} - {first_m2}) / {_LAST} AS m2_per_row")
     crossings = _sides_over_columns(blocks, sized, at_centre=by_centres)
-    counted = _centres_south(crossings) if by_centres else _pixels_south(crossings)
-    return counted.selectExpr(
-        *_zone_columns(blocks),
-        *bitmaps.drop("px", "cy", "bitmap").columns,
-        "width * pixels AS weight",
-        "first_m2 + m2_per_row * mean_row AS pixel_m2",
+    group = [*_zone_columns(blocks), *bitmaps.drop("px", "cy", "bitmap").columns]
+    if by_centres:
+        stretches = crossings.selectExpr("*", "width AS each", f"{_bits_from('ceil(low - 0.5D)')} AS bits")
+    else:
+        stretches = _covered_stretches(crossings, group)
+    return stretches.selectExpr(
+        *group, "each * bit_count(bits) AS weight", f"first_m2 + m2_per_row * {_mean_position('bits')} AS pixel_m2"
     )
 
 
@@ -101,7 +96,7 @@ def _side(sign: str, west: str = "0D", east: str = "1D", y: str = "0D", slope: s
 
 
 def _zone_columns(blocks: DataFrame) -> list[str]:
-    return [name for name in blocks.columns if name not in ("cx", "cy") and not name.startswith("side_")]
+    return [name for name in blocks.columns if name not in ("cx", "cy", RUN_END) and not name.startswith("side_")]
 
 
 def _sides_over_columns(blocks: DataFrame, raster: DataFrame, at_centre: bool = False) -> DataFrame:
@@ -118,49 +113,46 @@ def _sides_over_columns(blocks: DataFrame, raster: DataFrame, at_centre: bool =
         crosses, width = f"side_west < {column} + 1D AND side_east > {column}", f"({x_to} - {x_from})"
     ends = ", ".join(f"side_y + side_slope * ({x} - side_west)" for x in (x_from, x_to))
     return (
-        raster.selectExpr("*", f"{floor_div('px', BLOCK_SIZE)} AS cx")
-        .join(never_broadcast(blocks), ["cx", "cy"])
+        join_cells(blocks, raster.selectExpr("*", f"{floor_div('px', BLOCK_SIZE)} AS cx"), "cx", "cy", 1)
         .where(crosses)
         .selectExpr("*", f"side_sign * {width} AS width", f"least({ends}) AS high", f"greatest({ends}) AS low")
     )
 
 
-def _share_south() -> str:
+def _share_south(row: str) -> str:
     """The share of a pixel's height, from ``row`` to ``row + 1``, south of a side running from ``high`` to ``low``."""
-    enters, leaves = "greatest(high, row)", "least(low, row + 1D)"
-    within_pixel = f"({leaves} - {enters}) * (row + 1D - ({enters} + {leaves}) * 0.5D)"
+    enters, leaves = f"greatest(high, {row})", f"least(low, {row} + 1D)"
+    within_pixel = f"({leaves} - {enters}) * ({row} + 1D - ({enters} + {leaves}) * 0.5D)"
     return f"""CASE
-        WHEN low <= row THEN 1D
-        WHEN high >= row + 1D THEN 0D
-        WHEN high = low THEN row + 1D - low
+        WHEN low <= {row} THEN 1D
+        WHEN high >= {row} + 1D THEN 0D
+        WHEN high = low THEN {row} + 1D - low
         ELSE ({enters} - high + {within_pixel}) / (low - high)
     END"""
 
 
-def _pixels_south(crossings: DataFrame) -> DataFrame:
-    """The ``pixels`` of a bitmap south of a side, and their ``mean_row``.
+def _covered_stretches(crossings: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``bits`` of a bitmap that a zone covers, in stretches in which ``each`` pixel has the same weight.
 
-    Part 0 has all the whole ones. Parts 1, 2, ... are those that the side runs through, from south to north.
+    Down a column, a side changes the weight only in the rows that it runs through and the one after. Where it runs
+    through no set bit, that is a single change. A running sum then gives every pixel's own weight.
     """
-    rows_crossed = f"if({_bits_from('floor(high)')} = whole, 0L, ceil(low) - floor(high))"
+    first_row = f"if({_bits_from('floor(high)')} = {_bits_from('ceil(low)')}, ceil(low), floor(high))"
+    change = f"width * ({_share_south('row')} - if(nth = 0, 0D, {_share_south('(row - 1)')}))"
+    column = f"PARTITION BY {', '.join(group)}, px, cy ORDER BY row"
     return (
-        crossings.selectExpr("*", f"{_bits_from('ceil(low)')} AS whole")
-        .selectExpr("*", f"explode(sequence(0L, {rows_crossed})) AS part")
-        .selectExpr("*", "ceil(low) - double(part) AS row")
-        .where(f"if(part = 0, whole != 0, row BETWEEN 0 AND {_LAST} AND shiftright(bitmap, int(row)) & 1 = 1)")
+        crossings.selectExpr("*", f"posexplode(sequence({first_row}, ceil(low))) AS (nth, row)")
+        .selectExpr(*group, "px", "cy", "bitmap", "first_m2", "m2_per_row", "row", f"{change} AS change")
         .selectExpr(
             "*",
-            f"if(part = 0, bit_count(whole), {_share_south()}) AS pixels",
-            f"if(part = 0, {_mean_position('whole')}, row) AS mean_row",
+            f"sum(change) OVER ({column} ROWS UNBOUNDED PRECEDING) AS each",
+            f"lead(row, 1, {BLOCK_SIZE}) OVER ({column}) AS next_row",
         )
+        .selectExpr("*", f"{_bits_from('row')} ^ {_bits_from('next_row')} AS bits")
+        .where(f"each > {MIN_WEIGHT} AND bits != 0")
     )
 
 
-def _centres_south(crossings: DataFrame) -> DataFrame:
-    south = crossings.selectExpr("*", f"{_bits_from('ceil(low - 0.5D)')} AS south")
-    return south.selectExpr("*", "bit_count(south) AS pixels", f"{_mean_position('south')} AS mean_row")
-
-
 def _bits_from(row: str) -> str:
     return f"if({row} > {_LAST}, 0L, bitmap & shiftleft(-1L, int(greatest({row}, 0))))"
 

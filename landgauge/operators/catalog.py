@@ -66,15 +66,6 @@ def with_footprints(images: DataFrame) -> DataFrame:
     return images.selectExpr("*", bounds)
 
 
-def meeting_any(images: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The images whose footprint meets a box. Columns that both have, such as a season, must agree."""
-    on = [name for name in boxes.columns if name in images.columns]
-    place = [*BOUNDS, *on]
-    footprints = with_footprints(images)
-    met = join_rectangles(footprints.select(place).distinct(), boxes.select(place).distinct(), on)
-    return footprints.join(met.select(place).distinct(), place, "left_semi").select(images.columns)
-
-
 def count_footprints(boxes: DataFrame, footprints: DataFrame, by: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
     """``image_count``, the number of footprints that meet a box, grouped ``by`` columns of either side.
 

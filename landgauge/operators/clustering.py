@@ -8,11 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landgauge.errors import DataQualityError
 from landgauge.functions.expressions import double
 
 _MAX_SUMMARY_CELLS = 20_000
 _SEEDINGS = 4
-_MAX_ITERATIONS = 100
+_SEEDING_ITERATIONS = 100
+
+# A fit that needs more passes than this fails, rather than return a grouping that is still moving.
+MAX_PASSES = 1000
 
 # The iteration stops once no more than this share of the rows would change cluster.
 _SETTLED_SHARE = 0.005
@@ -46,7 +50,7 @@ def with_clusters(rows: DataFrame, features: Sequence[str], count: int, name: st
 def _refine(points: DataFrame, axes: Sequence[str], centres: list, count: int) -> str:
     """Lloyd's iteration over all rows; returns the expression that assigns a row to its cluster."""
     previous = "NULL"
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(MAX_PASSES):
         distances = _squared_distances(axes, centres)
         cluster = f"int(array_position({distances}, array_min({distances})) - 1)"
         clusters = sorted(_summary(points, cluster, axes, f"count_if({cluster} IS DISTINCT FROM {previous}) AS moved"))
@@ -60,7 +64,7 @@ def _refine(points: DataFrame, axes: Sequence[str], centres: list, count: int) -
         if sum(row.moved for row in clusters) <= _SETTLED_SHARE * sum(row.size for row in clusters):
             return previous
         previous = cluster
-    return cluster
+    raise DataQualityError(f"The clusters have not settled after {MAX_PASSES} passes over the rows.")
 
 
 def _summary(points: DataFrame, key: str, axes: Sequence[str], *also: str) -> list:
@@ -90,7 +94,7 @@ def _fit_histogram(cells: np.ndarray, sizes: np.ndarray, count: int) -> list:
         while len(centres) < count and odds.sum() > 0:
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = sizes * distances(centres).min(axis=1)
-        for _ in range(_MAX_ITERATIONS):
+        for _ in range(_SEEDING_ITERATIONS):
             nearest = distances(centres).argmin(axis=1)
             moved = np.array([np.average(cells, 0, sizes * (nearest == one)) for one in np.unique(nearest)])
             if np.array_equal(moved, centres):

@@ -1,6 +1,6 @@
-"""The exact share of each pixel that lies in each zone, its *weight*, listed pixel by pixel.
+"""The exact share of each pixel that lies in each zone, its *weight*.
 
-That suits grids of tens of metres. For finer ones, see ``blocks``.
+Every pixel on an outline is listed, which suits grids of tens of metres. For finer ones, see ``blocks``.
 """
 
 from __future__ import annotations
@@ -8,12 +8,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landgauge.execution import never_broadcast
 from landgauge.functions.expressions import double
-from landgauge.functions.grid import Grid, square_of_pixel
+from landgauge.functions.grid import Grid
 from landgauge.operators.outline import outline_pieces, sweep_columns
+from landgauge.operators.runs import RUN_END, Runs, join_cells
 
 # A zone covers a pixel if it holds more than this share of it; less is rounding noise along a border.
 MIN_WEIGHT = double(1e-9)
@@ -24,26 +23,31 @@ def pixel_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_ke
 
     The ``keep`` columns of the zones are passed through and must identify the zone.
     """
-    area_north_of_piece = "(x2 - x1) * (y1 + y2) * 0.5D"
-    return (
-        sweep_columns(outline_pieces(zones, grid, keep), keep, area_north_of_piece)
-        .where("closes_cell")
-        .selectExpr(*keep, "cx AS px", "cy + step AS py", "if(step = 0, least(level, 1D), 1D) AS weight")
-        .where(f"weight > {MIN_WEIGHT}")
-    )
+    return swept_coverage(zones, grid, keep, None)
+
+
+def compact_coverage(
+    zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_key",), max_listed: int | None = None
+) -> DataFrame:
+    """Like ``pixel_coverage``, but with the inside of tall zones as runs; see ``runs``."""
+    return swept_coverage(zones, grid, keep, Runs.plan(zones, grid, "px", "py", max_listed))
 
 
 def join_coverage(coverage: DataFrame, pixels: DataFrame, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """Joins a ``pixel_coverage`` with a raster on its grid, and on further columns that both have.
+    """Joins a coverage with a raster on its grid, and on further columns that both have.
 
-    The key of the shuffle is a square of 2 by 2 pixels, within which pixels are matched by a test that Catalyst
-    doesn't take for a key. So neighbours stay together and are summed before the next shuffle.
+    An outer join needs every covered pixel listed, and so a ``pixel_coverage``.
     """
-    column, row = square_of_pixel(2)
-    square = f"shiftleft({column}, 32) ^ {row} AS square"
-    renamed = {name: f"raster_{name}" for name in ("square", "px", "py", *on)}
-    zones = never_broadcast(coverage.selectExpr("*", square))
-    raster = pixels.selectExpr("*", square).withColumnsRenamed(renamed)
-    same_key = " AND ".join(f"{name} = raster_{name}" for name in ("square", *on))
-    same_pixel = "((px ^ raster_px) | (py ^ raster_py)) = 0"
-    return zones.join(raster, F.expr(f"{same_key} AND {same_pixel}"), how).drop("square", *renamed.values())
+    return join_cells(coverage, pixels, "px", "py", 2, on, how)
+
+
+def swept_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str], runs: Runs | None) -> DataFrame:
+    """The coverage with these runs, or with every pixel listed if there are none."""
+    area_north_of_piece = "(x2 - x1) * (y1 + y2) * 0.5D"
+    passed = [*keep, RUN_END] if runs else keep
+    return (
+        sweep_columns(outline_pieces(zones, grid, keep), keep, area_north_of_piece, runs)
+        .where("closes_cell")
+        .selectExpr(*passed, "cx AS px", "cy + step AS py", "if(step = 0, least(level, 1D), 1D) AS weight")
+        .where(f"weight > {MIN_WEIGHT}")
+    )

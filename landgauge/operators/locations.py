@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.functions.crs import KNOWN_CRS, LON_LAT
+from landgauge.functions.crs import KNOWN_CRS
 from landgauge.functions.expressions import one_of
-from landgauge.functions.projections import is_native, native_to_degrees
+from landgauge.operators.zones import from_native
 from landgauge.sources.geojson import COLLECTION_SCHEMA, explode_features, parse_document
 
 
@@ -20,12 +20,7 @@ def location_features(documents: DataFrame) -> DataFrame:
     """
     parsed = documents.selectExpr("location_id", f"{parse_document('text', COLLECTION_SCHEMA)} AS collection")
     flagged = parsed.selectExpr("*", "collection IS NULL AS is_malformed")
-    return explode_features(flagged, "collection", "location_id", ["is_malformed"]).withColumns(
-        {
-            "polygons": F.expr(f"if({is_native('crs')}, {native_to_degrees('polygons', 'crs')}, polygons)"),
-            "crs": F.expr(f"if({is_native('crs')}, '{LON_LAT}', crs)"),
-        }
-    )
+    return from_native(explode_features(flagged, "collection", "location_id", ["is_malformed"]))
 
 
 def validate_collections(inspected_features: DataFrame, by: Sequence[str], is_malformed: str) -> DataFrame:

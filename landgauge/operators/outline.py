@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from landgauge.execution import spread
 from landgauge.functions.crs import convert_x, convert_y
-from landgauge.functions.expressions import clamp, double
+from landgauge.functions.expressions import clamp, double, floor_div
 from landgauge.functions.grid import Grid
+from landgauge.operators.runs import RUN_END, STRIPE_CELLS, Runs
 from landgauge.operators.zones import zone_edges
 
 
@@ -43,30 +44,38 @@ def outline_pieces(zones: DataFrame, cells: Grid, keep: Sequence[str]) -> DataFr
     return _cut(in_columns, "y", "x", keep)
 
 
-def sweep_columns(pieces: DataFrame, keep: Sequence[str], deduction: str) -> DataFrame:
+def sweep_columns(pieces: DataFrame, keep: Sequence[str], deduction: str, runs: Runs | None = None) -> DataFrame:
     """Walks down each column of cells and adds three columns to the pieces.
 
     ``level`` is the signed width of all pieces in and north of the cell, less the ``deduction`` of those in
     it. One piece per cell ``closes_cell``. Each piece appears with ``step`` 0, and the closing one again
-    with steps 1, 2, ... for the cells south of it that lie wholly inside the zone.
+    with steps 1, 2, ... for the cells south of it that lie wholly inside the zone. With ``runs``, a long stretch of
+    those has one row per stripe, with the step of its first cell and the ``RUN_END``.
 
     The pieces are shuffled by zone and column, which spreads even a single huge zone over the cluster.
     """
     column = f"PARTITION BY {', '.join(keep)}, cx ORDER BY cy"
+    swept = spread(pieces, *keep, "cx").selectExpr(
+        "*",
+        f"sum(x2 - x1) OVER ({column} RANGE UNBOUNDED PRECEDING) AS width",
+        f"sum({deduction}) OVER ({column} RANGE CURRENT ROW) AS deducted",
+        f"lead(cy) OVER ({column}) AS next_cy",
+    )
+    known = [*pieces.columns, "width - deducted AS level", "next_cy IS DISTINCT FROM cy AS closes_cell"]
+    inside = "if(width > 0.5D AND next_cy > cy, next_cy - cy - 1, 0L)"
+    if runs is None:
+        return swept.selectExpr(*known, f"explode(sequence(0L, {inside})) AS step")
+    is_long, first_stripe = f"{inside} > {runs.max_listed}", floor_div("cy + 1", STRIPE_CELLS)
+    stripes = f"{floor_div('next_cy - 1', STRIPE_CELLS)} - {first_stripe} + 1"
+    stripe_start = f"({first_stripe} + nth - 1) * {STRIPE_CELLS}"
     return (
-        spread(pieces, *keep, "cx")
-        .selectExpr(
-            "*",
-            f"sum(x2 - x1) OVER ({column} RANGE UNBOUNDED PRECEDING) AS width",
-            f"sum({deduction}) OVER ({column} RANGE CURRENT ROW) AS deducted",
-            f"lead(cy) OVER ({column}) AS next_cy",
-        )
+        swept.selectExpr("*", f"explode(sequence(0L, if({is_long}, {stripes}, {inside}))) AS nth")
         .selectExpr(
-            *pieces.columns,
-            "width - deducted AS level",
-            "next_cy IS DISTINCT FROM cy AS closes_cell",
-            "explode(sequence(0L, if(width > 0.5D AND next_cy > cy, next_cy - cy - 1, 0L))) AS step",
+            *known,
+            f"if({is_long} AND nth > 0, greatest({stripe_start} - cy, 1), nth) AS step",
+            f"if({is_long} AND nth > 0, least({stripe_start} + {STRIPE_CELLS}, next_cy) - 1, NULL) AS {RUN_END}",
         )
+        .withMetadata(RUN_END, {"within": runs.within})
     )
 
 

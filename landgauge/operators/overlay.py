@@ -1,7 +1,7 @@
 """Exact overlays of zones with points and with each other, on the equal-area plane.
 
-Envelopes pick the candidates. The test itself runs on edges, filed under narrow north-south strips, so a
-candidate meets only the few edges above and below it and no row has to carry a whole polygon.
+Envelopes pick the candidates. A point is then tested against the edges in its narrow north-south strip, and two zones
+against each other's sides in the same square block. So no row has to carry a whole polygon.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from landgauge.execution import materialize, spread
 from landgauge.functions.crs import EQUAL_AREA, LON_LAT, convert_x, convert_y
 from landgauge.functions.expressions import double
+from landgauge.functions.grid import Grid
+from landgauge.operators.blocks import BLOCK_SIZE, block_coverage
 from landgauge.operators.rectangles import BOUNDS, join_points, join_rectangles
+from landgauge.operators.runs import RUN_END
 from landgauge.operators.zones import zone_edges
 
 _STRIP_M = double(64)
+_METRES = Grid("metres", EQUAL_AREA, 0.0, 0.0, 1.0)
 
 # Envelopes are widened by this many degrees, so that converting them cannot lose a point on a border.
 _ENVELOPE_SLACK = double(1e-11)
@@ -48,60 +52,70 @@ def shared_areas(zones: DataFrame, apart: str) -> DataFrame:
     """``zone_key``, ``other_key`` and ``overlap_m2`` for valid zones that differ in the column ``apart``.
 
     Each pair appears at most once, and those that share nothing may appear with a rounding error as area.
-    A polygon is the signed sum of the trapezoids under its edges, so an intersection is the signed sum of
-    the areas that lie under an edge of each polygon.
+    Within a block, a zone is the signed sum of what lies south of its sides, so an intersection is the signed sum of
+    the areas that lie south of a side of each zone.
     """
     envelopes = zones.select("zone_key", apart, *BOUNDS)
-    first = f"floor({_x(f'greatest(west, other_west) - {_ENVELOPE_SLACK}')} / {_STRIP_M})"
-    last = f"floor({_x(f'least(east, other_east) + {_ENVELOPE_SLACK}')} / {_STRIP_M})"
+    first = f"floor({_x(f'greatest(west, other_west) - {_ENVELOPE_SLACK}')} / {BLOCK_SIZE})"
+    last = f"floor({_x(f'least(east, other_east) + {_ENVELOPE_SLACK}')} / {BLOCK_SIZE})"
     candidates = join_rectangles(envelopes, envelopes.withColumnRenamed("zone_key", "other_key"), apart=apart)
-    strips = candidates.selectExpr(
+    columns = candidates.selectExpr(
         "zone_key",
         "other_key",
-        f"{_y('greatest(south, other_south)')} AS base",
-        f"explode(sequence({first}, {last})) AS strip",
+        f"floor(-{_y('other_north')} / {BLOCK_SIZE}) - 1 AS top",
+        f"floor(-{_y('other_south')} / {BLOCK_SIZE}) + 1 AS bottom",
+        f"explode(sequence({first}, {last})) AS cx",
     )
-    edges = materialize(
-        _edges_by_strip(zones)
-        .where("x1 < x2")
-        .selectExpr("zone_key", "strip", "sign", "x1", "x2", "y1", "(y2 - y1) / (x2 - x1) AS slope")
+    blocks = materialize(block_coverage(zones, _METRES))
+    last_block = f"coalesce({RUN_END}, cy)" if RUN_END in blocks.columns else "cy"
+    sides = blocks.selectExpr("*", f"{last_block} AS last_cy").drop(RUN_END)
+    # Single blocks meet in their own row. The few runs of a column meet all that the other zone has in it.
+    own_row, my_runs, their_runs = ("array(0L, cy)", "array(1L)", "array(2L)")
+    mine = f"if(last_cy > cy, array({my_runs}), array({own_row}, {their_runs}))"
+    theirs = f"array({my_runs}, if(last_cy > cy, {their_runs}, {own_row}))"
+    mine, theirs = (f"explode({places})" if RUN_END in blocks.columns else "cy" for places in (mine, theirs))
+    key = ["other_key", "cx", "meeting"]
+    own = spread(columns, "zone_key", "other_key", "cx").join(sides, ["zone_key", "cx"])
+    others = sides.selectExpr(
+        "zone_key AS other_key",
+        "cx",
+        *(f"{name} AS other_{name}" for name in sides.drop("zone_key", "cx").columns),
+        f"{theirs} AS meeting",
     )
-    other_edges = edges.toDF("other_key", "strip", *(f"other_{name}" for name in edges.columns[2:]))
-    heights = (
-        f"{edge}y1 - base + {edge}slope * (x_{end} - {edge}x1) AS {edge}y_{end}"
-        for edge in ("", "other_")
+    depths = (
+        f"{zone}side_y + {zone}side_slope * (x_{end} - {zone}side_west) AS {zone}y_{end}"
+        for zone in ("", "other_")
         for end in ("from", "to")
     )
-    # The lower of two lines is their mean less half their distance, which is two triangles if they cross.
+    # The more southern of two lines is their mean plus half their distance, which is two triangles if they cross.
     mean_distance = """if(
         gap_from * gap_to >= 0D,
         abs(gap_from + gap_to),
         (gap_from * gap_from + gap_to * gap_to) / abs(gap_from - gap_to)
     ) / 2D"""
-    mean_height = f"(y_from + y_to + other_y_from + other_y_to) / 4D - {mean_distance} / 2D"
+    mean_height = f"{BLOCK_SIZE} - (y_from + y_to + other_y_from + other_y_to) / 4D - {mean_distance} / 2D"
     return (
-        spread(strips, "zone_key", "other_key", "strip")
-        .join(edges, ["zone_key", "strip"])
-        .join(other_edges, ["other_key", "strip"])
+        spread(own.where("last_cy >= top AND cy <= bottom").selectExpr("*", f"{mine} AS meeting"), *key)
+        .join(others, key)
         .selectExpr(
             "*",
-            f"greatest(x1, other_x1, strip * {_STRIP_M}) AS x_from",
-            f"least(x2, other_x2, (strip + 1) * {_STRIP_M}) AS x_to",
+            "least(last_cy, other_last_cy) - greatest(cy, other_cy) + 1 AS blocks",
+            "greatest(side_west, other_side_west) AS x_from",
+            "least(side_east, other_side_east) AS x_to",
         )
-        .where("x_from < x_to")
-        .selectExpr("*", *heights)
+        .where("blocks > 0 AND x_from < x_to")
+        .selectExpr("*", *depths)
         .selectExpr("*", "y_from - other_y_from AS gap_from", "y_to - other_y_to AS gap_to")
         .groupBy("zone_key", "other_key")
-        .agg(F.expr(f"sum(sign * other_sign * (x_to - x_from) * ({mean_height})) AS overlap_m2"))
+        .agg(F.expr(f"sum(side_sign * other_side_sign * blocks * (x_to - x_from) * ({mean_height})) AS overlap_m2"))
     )
 
 
 def _edges_by_strip(zones: DataFrame) -> DataFrame:
-    """Each edge from west to east, once per strip that it reaches; ``sign`` is 1 if the zone is north of it."""
+    """Each edge from west to east, once per strip that it reaches."""
     edges = zone_edges(zones, convert_x("vertex.x", "crs", EQUAL_AREA), convert_y("vertex.y", "crs", EQUAL_AREA))
     return edges.selectExpr(
         "zone_key",
-        "signum(x2 - x1) AS sign",
         "least(x1, x2) AS x1",
         "greatest(x1, x2) AS x2",
         "if(x1 < x2, y1, y2) AS y1",

@@ -14,19 +14,35 @@ from landgauge.execution import spread
 from landgauge.functions.crs import KNOWN_CRS, LON_LAT, convert_x
 from landgauge.functions.expressions import count_up, double, floor_div, lookup
 from landgauge.functions.grid import Grid
-from landgauge.operators.rectangles import BOUNDS, join_points
+from landgauge.operators.rectangles import BOUNDS, join_points, join_rectangles
+from landgauge.operators.runs import RUN_END
 
 # A pixel is in a box if more than this share of it lies there.
 MIN_BOX_SHARE = double(1e-6)
 _RUN = 8
+_FINEST_WINDOW = 64
+
+# Whether the centre of a stored pixel lies within the ``footprint_in_pixels`` of its image.
+IN_FOOTPRINT = "px >= least_px AND px <= greatest_px AND py >= least_py AND py <= greatest_py"
+
+
+def footprint_in_pixels() -> list[str]:
+    """The columns that ``IN_FOOTPRINT`` needs, for images with the columns of their grids."""
+    return [
+        "ceil((xmin - x0) / cell_size - 0.5D) AS least_px",
+        "floor((xmax - x0) / cell_size - 0.5D) AS greatest_px",
+        "ceil((y0 - ymax) / cell_size - 0.5D) AS least_py",
+        "floor((y0 - ymin) / cell_size - 0.5D) AS greatest_py",
+    ]
 
 
 def align(pixels: DataFrame, images: DataFrame, target: Grid, keep: Sequence[str] = ()) -> DataFrame:
     """Resamples catalogued images to the target grid: a pixel there takes the stored pixel that holds its centre.
 
     The stored indices become ``source_px`` and ``source_py``, and the ``keep`` columns of the images are
-    added. Pixels of other images are dropped. Each stored pixel works out the centres that it holds, so no
-    pixel has to be looked up and nothing is shuffled.
+    added. Pixels of other images are dropped, and so are those outside their image's footprint, which is what makes
+    it safe to select images by footprint. Each stored pixel works out the centres that it holds, so no pixel has to be
+    looked up and nothing is shuffled.
     """
 
     def first_column(px: str) -> str:
@@ -45,10 +61,12 @@ def align(pixels: DataFrame, images: DataFrame, target: Grid, keep: Sequence[str
         f"{convert_x('cell_size', 'crs', target.crs)} AS x_step",
         "y0",
         "cell_size",
+        *footprint_in_pixels(),
     )
     carried = [*(name for name in pixels.columns if name not in ("px", "py")), *keep]
     return (
         pixels.join(placed, "image_id")
+        .where(IN_FOOTPRINT)
         .selectExpr("*", "y0 - py * cell_size AS y_top", "y0 - (py + 1D) * cell_size AS y_bottom")
         .selectExpr(
             *carried,
@@ -95,11 +113,8 @@ def max_per_pixel(pixels: DataFrame, bands: Sequence[str], by: Sequence[str] = (
 
 def clip_to_boxes(pixels: DataFrame, boxes: DataFrame, grid: Grid) -> DataFrame:
     """One row per pixel and box that it is in, with the box's columns other than its bounds."""
-    windows = _in_pixels(boxes, grid).selectExpr(
-        "*", "floor(u_min) AS west", "floor(v_min) AS south", "floor(u_max) AS east", "floor(v_max) AS north"
-    )
     return (
-        join_points(windows, pixels, "px", "py", finest=64)
+        join_points(_windows(boxes, grid), pixels, "px", "py", finest=_FINEST_WINDOW)
         .where(f"{_share_in_range('px', 'u')} * {_share_in_range('py', 'v')} > {MIN_BOX_SHARE}")
         .drop(*BOUNDS, "u_min", "u_max", "v_min", "v_max")
     )
@@ -151,6 +166,38 @@ def box_cells(boxes: DataFrame, grid: Grid, factor: int) -> DataFrame:
     )
 
 
+def covered_cells(coverage: DataFrame, boxes: DataFrame, grid: Grid, factor: int) -> DataFrame:
+    """Like ``box_cells``, but counting only the pixels of one region's ``compact_coverage``.
+
+    A run gives a part of a cell at each end and whole heights of cells in between. Those stretches are added up
+    across the columns of a cell before the cells are listed, so no inner pixel ever gets a row.
+    """
+    last_row = f"coalesce({RUN_END}, py)" if RUN_END in coverage.columns else "py"
+    runs = coverage.selectExpr("px", "px AS west", "py AS south", "px AS east", f"{last_row} AS north")
+    across = _share_in_range("px", "u")
+    top, bottom = (f"int({across} * {_share_in_range(row, 'v')} <= {MIN_BOX_SHARE})" for row in ("south", "north"))
+    stretches = f"""array(
+        struct(head AS from_y, head AS to_y, least(until, (head + 1) * {factor}) - first AS pixels),
+        struct(head + 1 AS from_y, tail - 1 AS to_y, bigint({factor}) AS pixels),
+        struct(greatest(tail, head + 1) AS from_y, tail AS to_y, until - tail * {factor} AS pixels)
+    )"""
+    cell_column = [*boxes.drop(*BOUNDS).columns, "cell_x"]
+    columns = (
+        join_rectangles(_windows(boxes, grid), runs, finest=_FINEST_WINDOW)
+        .selectExpr(
+            "*", f"greatest(south + {top}, other_south) AS first", f"least(north - {bottom}, other_north) + 1 AS until"
+        )
+        .where(f"{across} > {MIN_BOX_SHARE} AND first < until")
+        .selectExpr("*", f"{floor_div('first', factor)} AS head", f"{floor_div('until - 1', factor)} AS tail")
+        .selectExpr("*", f"{floor_div('px', factor)} AS cell_x", f"inline({stretches})")
+        .where("from_y <= to_y")
+        .groupBy(*cell_column, "from_y", "to_y")
+        .agg(F.expr("sum(pixels) AS pixels"))
+    )
+    cells = spread(columns, *cell_column).selectExpr("*", "explode(sequence(from_y, to_y)) AS cell_y")
+    return cells.groupBy(*cell_column, "cell_y").agg(F.expr("sum(pixels) AS pixel_count"))
+
+
 def with_cells(pixels: DataFrame, factor: int | str) -> DataFrame:
     """Adds ``cell_x`` and ``cell_y``, the square of ``factor`` by ``factor`` pixels that each pixel lies in."""
     return pixels.selectExpr("*", f"{floor_div('px', factor)} AS cell_x", f"{floor_div('py', factor)} AS cell_y")
@@ -213,6 +260,13 @@ def _in_pixels(boxes: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def _windows(boxes: DataFrame, grid: Grid) -> DataFrame:
+    """Boxes in pixel coordinates, whose bounds are the first and last column and row that they reach."""
+    return _in_pixels(boxes, grid).selectExpr(
+        "*", "floor(u_min) AS west", "floor(v_min) AS south", "floor(u_max) AS east", "floor(v_max) AS north"
+    )
+
+
 def _share_in_range(index: str, axis: str) -> str:
     return f"greatest(least({axis}_max, {index} + 1D) - greatest({axis}_min, double({index})), 0D)"
 

@@ -40,22 +40,25 @@ class Box(NamedTuple):
         bounds = rectangles.selectExpr("min(west)", "min(south)", "max(east)", "max(north)").first()
         return None if None in list(bounds) else cls(*bounds)
 
-    def is_near(self, grid: Grid) -> str:
-        """Whether pixel ``(px, py)`` is within a pixel of the box, as constant ranges that reach a Parquet scan."""
+    def is_near(self, grid: Grid, x: str = "px", y: str = "py") -> str:
+        """Whether pixel ``(x, y)`` is within a pixel of the box, as constant ranges that reach a Parquet scan."""
         west, south, east, north = map(double, self)
         return (
-            f"(px >= floor({grid.u(west, LON_LAT)}) - 1 AND px <= floor({grid.u(east, LON_LAT)}) + 1 AND "
-            f"py >= floor({grid.v(north, LON_LAT)}) - 1 AND py <= floor({grid.v(south, LON_LAT)}) + 1)"
+            f"({x} >= floor({grid.u(west, LON_LAT)} - 1D) AND {x} <= floor({grid.u(east, LON_LAT)} + 1D) AND "
+            f"{y} >= floor({grid.v(north, LON_LAT)} - 1D) AND {y} <= floor({grid.v(south, LON_LAT)} + 1D))"
         )
 
 
-def join_rectangles(left: DataFrame, right: DataFrame, on: Sequence[str] = (), apart: str | None = None) -> DataFrame:
-    """Every pair of rows whose rectangles, in degrees, overlap or touch and whose ``on`` columns agree.
+def join_rectangles(
+    left: DataFrame, right: DataFrame, on: Sequence[str] = (), apart: str | None = None, finest: float = FINEST_DEGREES
+) -> DataFrame:
+    """Every pair of rows whose rectangles overlap or touch and whose ``on`` columns agree.
 
     The right side's bounds come out as ``other_west`` and so on. With ``apart``, that column must be lower
-    on the left than on the right, and rows that agree in it are never even compared.
+    on the left than on the right, and rows that agree in it are never even compared. ``finest`` is the
+    smallest cell size.
     """
-    left, right = _with_lattice(left, FINEST_DEGREES), _with_lattice(right, FINEST_DEGREES)
+    left, right = _with_lattice(left, finest), _with_lattice(right, finest)
     uses = left.selectExpr("lattice", "true AS by_left").union(right.selectExpr("lattice", "false"))
     used = uses.distinct().collect()
     left_lattices = {row.lattice for row in used if row.by_left}

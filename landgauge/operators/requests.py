@@ -11,7 +11,14 @@ from landgauge.metrics import METRICS, TEMPERATURE, TREE_COVERAGE, Metric, Param
 from landgauge.operators.catalog import MAIN_MISSION, SCENE_COLLECTIONS, TILE_COLLECTION, count_footprints
 from landgauge.operators.locations import validate_collections
 from landgauge.operators.rectangles import BOUNDS
-from landgauge.sources.geojson import REQUEST_SCHEMA, explode_features, json_members, json_string, parse_document
+from landgauge.sources.geojson import (
+    REQUEST_SCHEMA,
+    explode_features,
+    json_members,
+    json_string,
+    parse_document,
+    with_exact_properties,
+)
 
 _PARAMETERS = {parameter.name: parameter for metric in METRICS.values() for parameter in metric.parameters}
 
@@ -25,14 +32,15 @@ IS_VALID = "parameter_verdict = 'ok' AND location_verdict = 'ok' AND feature_cou
 _NEEDS_IMAGERY = f"{IS_VALID} AND {one_of('metric', [TEMPERATURE.name, TREE_COVERAGE.name])}"
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, exact_properties: bool = False) -> DataFrame:
     """One row per distinct request with its ``HEADER`` and its parsed GeoJSON ``collection``.
 
     ``parameter_verdict`` is ``ok`` or the first of these faults: ``malformed_json``, ``unknown_metric``,
-    ``bad_parameters``, ``missing_parameter``, ``extra_parameter``, ``bad_value``.
+    ``bad_parameters``, ``missing_parameter``, ``extra_parameter``, ``bad_value``. With ``exact_properties``, even
+    very long and very large numbers in the features' properties keep their value.
     """
     per_metric = " ".join(f"WHEN metric = '{name}' THEN {_verdict(metric)}" for name, metric in METRICS.items())
-    return (
+    parsed = (
         requests.dropDuplicates(["request_id"])
         .selectExpr("*", f"{parse_document('request_json', REQUEST_SCHEMA)} AS document")
         .selectExpr(
@@ -43,12 +51,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .selectExpr("*", *(f"{_value(parameter)} AS {name}" for name, parameter in _PARAMETERS.items()))
         .selectExpr(
             "request_id",
+            "request_json",
             *HEADER[:-1],
             f"CASE WHEN document IS NULL THEN 'malformed_json' {per_metric} ELSE 'unknown_metric' END"
             " AS parameter_verdict",
             "document.input.location.value AS collection",
         )
     )
+    if exact_properties:
+        parsed = with_exact_properties(parsed, "request_json", "collection")
+    return parsed.drop("request_json")
 
 
 def request_features(parsed: DataFrame) -> DataFrame:

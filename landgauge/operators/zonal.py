@@ -31,7 +31,7 @@ def zonal_mean(weighted: DataFrame, band: str, by: Sequence[str] = ("zone_key",)
 
 
 def zonal_sum(weighted: DataFrame, band: str, name: str, by: Sequence[str] = ("zone_key",)) -> DataFrame:
-    """The weighted sum of a band. Also takes ``weight_terms``, whose rows cancel for pixels outside a zone."""
+    """The weighted sum of a band. A zone whose weights cancel, as ``bitmap_terms`` may, gets no row."""
     return (
         weighted.groupBy(*by)
         .agg(F.expr(f"sum(weight * {band}) AS {name}"), F.expr("sum(weight) AS weight"))

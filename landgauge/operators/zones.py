@@ -11,10 +11,14 @@ from landgauge.execution import materialize
 from landgauge.functions import geometry
 from landgauge.functions.crs import EQUAL_AREA, LON_LAT, convert_x, convert_y
 from landgauge.functions.expressions import once
+from landgauge.functions.projections import is_native, native_to_degrees
 
 # A hole that cancels its shell leaves rounding noise, which stays below 1e-13 of the envelope's area.
 _NOISE_M2_PER_SQUARE_DEGREE = "1e-3D"
 
+# Tells whether a zone has been reshaped. A hash of nested arrays alone wouldn't see where their rings end.
+SHAPE_HASH = "xxhash64(crs, polygons, string(transform(polygons, part -> transform(part, ring -> size(ring)))))"
+
 
 def inspect_zones(zones: DataFrame) -> DataFrame:
     """Adds to rows with ``crs`` and ``polygons`` the ``reason`` why they are invalid, null if they are valid.
@@ -48,6 +52,16 @@ def envelope_in_degrees() -> list[str]:
     ]
 
 
+def from_native(zones: DataFrame) -> DataFrame:
+    """Converts the zones that are declared in UTM or Mollweide to degrees, and leaves the others as they are."""
+    return zones.withColumns(
+        {
+            "polygons": F.expr(f"if({is_native('crs')}, {native_to_degrees('polygons', 'crs')}, polygons)"),
+            "crs": F.expr(f"if({is_native('crs')}, '{LON_LAT}', crs)"),
+        }
+    )
+
+
 def prepare_zones(zones: DataFrame) -> DataFrame:
     """Inspects the zones once and gives each a ``zone_key``, the compact key that zonal operators use."""
     return materialize(inspect_zones(zones).withColumn("zone_key", F.monotonically_increasing_id()))

@@ -28,26 +28,31 @@ from landgauge.operators.zones import with_centroids
 from landgauge.plans.imagery import HOT_SEASON, Imagery
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
 
 _SUPPLY = ["amenity_count", "capacity"]
 
 
+@releases_scratch
 def workers_from_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each establishment's workers, estimated from its current staff-size label; null for an unknown label."""
     current = current_establishments(Archive(spark, data_dir).table("establishments"))
     return current.selectExpr("establishment_id", "staff_bracket", f"{workers()} AS num_workers")
 
 
+@releases_scratch
 def classify_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorts the establishments, by their current activity code, and the parks into the catalog's categories."""
     return _amenities(spark, data_dir).select("category", "amenity_id", "activity_code")
 
 
+@releases_scratch
 def amenity_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people each amenity can serve in a day; null if its staff or area is unknown."""
     return _amenities(spark, data_dir).select("category", "amenity_id", "capacity")
 
 
+@releases_scratch
 def amenity_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each amenity with its category's service radius, importance and the time to walk that radius."""
     return _amenities(spark, data_dir).selectExpr(
@@ -59,6 +64,7 @@ def amenity_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def amenity_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residents of each census block who need each category; null where a count is withheld."""
     demands = ", ".join(f"{literal(category.name)}, {demand(category)}" for category in CATEGORIES)
@@ -66,6 +72,7 @@ def amenity_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.selectExpr("zone_id", f"stack({len(CATEGORIES)}, {demands}) AS (category, demand)")
 
 
+@releases_scratch
 def amenities_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and known capacity of the amenities that stand in each zone or on its border, per category."""
     zones, amenities = _zones_and_amenities(spark, data_dir)
@@ -80,6 +87,7 @@ def amenities_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def amenities_in_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and category, the number and known capacity of the amenities whose radius reaches its centroid."""
     zones, amenities = _zones_and_amenities(spark, data_dir)
@@ -93,6 +101,7 @@ def amenities_in_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def nearest_amenity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amenity of each category that is nearest to each zone's centroid, however far, and the walk to it."""
     zones, amenities = _zones_and_amenities(spark, data_dir)
@@ -101,6 +110,7 @@ def nearest_amenity(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.selectExpr("*", f"{walk_minutes('distance_m')} AS walk_minutes")
 
 
+@releases_scratch
 def amenity_access_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A two-step floating catchment score for each census zone.
 
@@ -131,6 +141,7 @@ def amenity_access_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(blocks, scores).select("zone_id", "access_score", "categories_reached").fillna(0)
 
 
+@releases_scratch
 def amenity_heat(
     spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON, radius_m: float = 100.0
 ) -> DataFrame:

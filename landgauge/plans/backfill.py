@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 from landgauge.errors import ParameterError
 from landgauge.execution import concurrently, join_back
 from landgauge.functions.bands import EPOCHS
-from landgauge.functions.seasons import SEASONS, season_label
+from landgauge.functions.seasons import SEASONS, Season, season_label
 from landgauge.metrics import COLUMN_OF_METRIC, TEMPERATURE, TREE_COVERAGE, URBANIZATION_YEAR, URBANIZED_AREA
 from landgauge.operators.built import each_epoch
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.catalog import count_footprints, with_footprints
 from landgauge.operators.zones import invalid_zones
 from landgauge.plans.study import Study
-from landgauge.sources.folders import list_names
+from landgauge.sources.folders import list_names, releases_scratch
 from landgauge.sources.store import Commit, OutputFolder, StoredTable
 
 SLICES = {
@@ -69,13 +70,14 @@ class MetricStore:
         return self.output.table(f"metric_store/{metric}", schema, partition_by=["slice_name"])
 
 
+@releases_scratch
 def backfill_metrics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, redo: Sequence[str] = ()
 ) -> DataFrame:
     """Computes the slices that the store lacks, and returns its whole content.
 
     A stopped run is resumed by running again. ``redo`` names finished slices to replace, like
-    ``temperature/2024-winter``. The missing slices of a metric share one pass over its raster.
+    ``temperature/2024-winter``. Slices share a pass over their raster and a commit; for temperature, those of one year.
     """
     if unknown := set(redo) - {f"{metric}/{name}" for metric, names in SLICES.items() for name in names}:
         raise ParameterError(f"There are no slices {sorted(unknown)}.")
@@ -90,13 +92,21 @@ def backfill_metrics(
         study = Study.open(spark, data_dir)
 
         def fill(metric: str) -> None:
-            store.write(metric, _slice_rows(study, metric, pending[metric]))
+            for names in _passes(metric, pending[metric]):
+                store.write(metric, _slice_rows(study, metric, names))
 
         quarantine = partial(output.publish, "invalid_zones", invalid_zones(study.inspected))
         concurrently(spark, quarantine, *(partial(fill, metric) for metric in pending))
     return reduce(DataFrame.union, map(store.read, SLICES))
 
 
+def _passes(metric: str, names: list[str]) -> list[list[str]]:
+    """Each year of seasons reads only its own scenes, so committing them apart costs little and a stop loses little."""
+    if metric != TEMPERATURE.name:
+        return [names]
+    return [list(seasons) for _, seasons in groupby(names, lambda name: Season.from_label(name).year)]
+
+
 def _slice_rows(study: Study, metric: str, names: list[str]) -> DataFrame:
     values, images, slice_name = _values_and_images(study, metric, names)
     rows = study.zones.select("zone_key", "zone_id", "location_id", F.explode(F.lit(names)).alias("slice_name"))

@@ -20,8 +20,10 @@ from landgauge.operators.catalog import (
 from landgauge.operators.rectangles import join_rectangles
 from landgauge.plans.imagery import Imagery
 from landgauge.plans.study import Study
+from landgauge.sources.folders import releases_scratch
 
 
+@releases_scratch
 def select_scenes(
     spark: SparkSession,
     data_dir: str,
@@ -37,6 +39,7 @@ def select_scenes(
     return pairs.select("location_id", "image_id", "grid_id", "acquired_on")
 
 
+@releases_scratch
 def count_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imagery calendar: per location, mission and supported season, its dates and number of scenes."""
     imagery = Imagery.open(spark, data_dir)
@@ -55,6 +58,7 @@ def count_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def first_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, the first canopy tile in the catalog that meets its box, whose grid suits a local mosaic."""
     imagery = Imagery.open(spark, data_dir)

@@ -17,6 +17,7 @@ from landgauge.operators.raster import clip_to_boxes, sample
 from landgauge.operators.zonal import attach, weighted_mean
 from landgauge.plans.imagery import HOT_SEASON, Imagery
 from landgauge.plans.study import Study
+from landgauge.sources.folders import releases_scratch
 
 # The surface temperature from which a zone counts as very hot, where a job isn't told otherwise.
 VERY_HOT_C = 38.0
@@ -25,6 +26,7 @@ VERY_HOT_C = 38.0
 _MEDIAN_SHARE = double(0.499999)
 
 
+@releases_scratch
 def zonal_temperature_stats(spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON) -> DataFrame:
     """The spread of temperature inside each zone: extremes, and weighted mean, deviation and median."""
     study = Study.open(spark, data_dir)
@@ -51,6 +53,7 @@ def zonal_temperature_stats(spark: SparkSession, data_dir: str, *, season: Seaso
     )
 
 
+@releases_scratch
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's seasonal temperatures against the same season of the other years and of the year before."""
     study = Study.open(spark, data_dir)
@@ -77,6 +80,7 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each zone is warming: the median slope between like seasons of different years.
 
@@ -107,6 +111,7 @@ def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def urban_heat_island(
     spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON, epoch: int = CURRENT_EPOCH
 ) -> DataFrame:
@@ -131,6 +136,7 @@ def urban_heat_island(
     )
 
 
+@releases_scratch
 def temperature_hot_spots(spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON) -> DataFrame:
     """Local Moran's I of temperature among the adjoining zones of each location.
 
@@ -162,6 +168,7 @@ def temperature_hot_spots(spark: SparkSession, data_dir: str, *, season: Season
     )
 
 
+@releases_scratch
 def heat_exposure(spark: SparkSession, data_dir: str, *, threshold_c: float = VERY_HOT_C) -> DataFrame:
     """Per location and summer, the temperature that the average resident had and how many were in hot zones."""
     study = Study.with_census(spark, data_dir, inhabited_only=True)
@@ -179,6 +186,7 @@ def heat_exposure(spark: SparkSession, data_dir: str, *, threshold_c: float = VE
     )
 
 
+@releases_scratch
 def planting_priority(
     spark: SparkSession,
     data_dir: str,
@@ -199,6 +207,7 @@ def planting_priority(
     )
 
 
+@releases_scratch
 def park_cooling(
     spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON, inner_m: float = 100.0, outer_m: float = 300.0
 ) -> DataFrame:
@@ -219,6 +228,7 @@ def park_cooling(
     )
 
 
+@releases_scratch
 def hot_zone_regions(
     spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON, threshold_c: float = VERY_HOT_C
 ) -> DataFrame:

@@ -6,27 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landgauge.execution import materialize, size_in_bytes
 from landgauge.functions.bands import EPOCHS
-from landgauge.functions.expressions import one_of
+from landgauge.functions.grid import Grid
 from landgauge.functions.seasons import Season
 from landgauge.operators import catalog
 from landgauge.operators.built import stack_epochs, usable_built
 from landgauge.operators.canopy import aligned_heights, max_mosaic
 from landgauge.operators.catalog import MAIN_MISSION, MISSIONS
-from landgauge.operators.rectangles import Box
+from landgauge.operators.pruning import has_id_among, near_places, pixels_near
 from landgauge.operators.thermal import clear_observations, temporal_mean
 from landgauge.sources.archive import Archive
 
 # The season that stands for current heat, where a job isn't told otherwise.
 HOT_SEASON = Season(2024, "summer")
 
-# A pixel table below this size is read faster than Spark could find out which parts of it to skip.
-MIN_PRUNED_BYTES = 128 * 2**20
-
-# Up to this many selected images are named in the pixel scan, which lets Parquet skip all other row groups.
-MAX_LISTED_IMAGES = 1000
-
 
 class Imagery:
     """The rasters of an archive. Given ``places``, boxes in degrees, pixels outside all of them may stay unread."""
@@ -73,9 +66,10 @@ class Imagery:
         """The temperature rasters of several seasons, told apart by ``season_no``."""
         return temporal_mean(self.observations(self.seasonal_scenes(seasons), ["season_no"]), ["season_no"])
 
-    def heights(self, min_height: float | None = None) -> DataFrame:
-        """The aligned heights of the tiles, before they are merged."""
-        return aligned_heights(*self._select("canopy_pixels", self.tiles()), self.archive.canopy_grid, min_height)
+    def heights(self, min_height: float | None = None, grid: Grid | None = None) -> DataFrame:
+        """The heights of the tiles, aligned to the canopy grid or another, before they are merged."""
+        pixels, tiles = self._select("canopy_pixels", self.tiles())
+        return aligned_heights(pixels, tiles, grid or self.archive.canopy_grid, min_height)
 
     def mosaic(self, min_height: float | None = None) -> DataFrame:
         """``px``, ``py``, ``height_m`` and ground ``pixel_m2`` of the mosaic, or of its pixels at least that high."""
@@ -91,20 +85,11 @@ class Imagery:
         return stack_epochs(self._built_pixels(), epochs)
 
     def _select(self, table: str, images: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Pixels and the images to join them with, both narrowed as far as pays for the table's size."""
-        pixels = self.archive.usable_pixels(table)
-        if size_in_bytes(pixels) < MIN_PRUNED_BYTES:
-            return pixels, images
-        needed = materialize(images if self.places is None else catalog.meeting_any(images, self.places))
-        pixels = self.archive.usable_pixels(table, needed)
-        ids = [row.image_id for row in needed.select("image_id").limit(MAX_LISTED_IMAGES + 1).collect()]
-        if len(ids) <= MAX_LISTED_IMAGES:
-            pixels = pixels.where(one_of("image_id", ids))
-        return pixels, needed
+        """The images near the places, and a scan of the pixel table that skips what it can of all others."""
+        if self.places is not None:
+            images = near_places(catalog.with_footprints(images), self.places).select(images.columns)
+        return self.archive.usable_pixels(table, images).where(has_id_among(images, "image_id")), images
 
     def _built_pixels(self) -> DataFrame:
         pixels = self.archive.usable_pixels("built_pixels")
-        if self.places is None or size_in_bytes(pixels) < MIN_PRUNED_BYTES:
-            return pixels
-        region = Box.around(self.places)
-        return pixels.where("false" if region is None else region.is_near(self.archive.built_grid))
+        return pixels if self.places is None else pixels_near(pixels, self.places, self.archive.built_grid)

@@ -9,6 +9,7 @@ from landgauge.metrics import COLUMN_OF_METRIC, METRICS
 from landgauge.operators.zonal import weighted_mean
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.geojson import feature_text, json_string, parse_document
 from landgauge.sources.metadata import with_units
 from landgauge.sources.store import OutputFolder
@@ -24,6 +25,7 @@ _UNITS = {metric.column: metric.unit for metric in METRICS.values()} | {
 HIERARCHY = ("layer", "region", "municipality")
 
 
+@releases_scratch
 def zone_indicators(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Writes one wide table, with units, of each zone's summer heat, trees, built surface, age and residents."""
     table = Study.with_census(spark, data_dir).indicators().select(
@@ -41,6 +43,7 @@ def zone_indicators(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     return OutputFolder(spark, output_dir).publish("zone_indicators", with_units(table, **_UNITS))
 
 
+@releases_scratch
 def indicator_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators summed up to municipalities, regions and layers; ``group_depth`` counts the levels kept.
 
@@ -66,6 +69,7 @@ def indicator_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def urbanization_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new neighbourhoods compared: residents, trees and heat per location and urbanization year."""
     return (
@@ -82,6 +86,7 @@ def urbanization_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def indicators_to_geojson(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Writes the zones with their indicators as GeoJSON features, one per line, ready for maps and GIS tools."""
     zones = Study.open(spark, data_dir).indicators()

@@ -8,12 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.execution import concurrently, never_broadcast
+from landgauge.execution import concurrently, materialize, never_broadcast
 from landgauge.functions.bands import EPOCHS, has_built_data, has_height, has_thermal_data
 from landgauge.functions.expressions import one_of
 from landgauge.operators.catalog import SCENE_COLLECTIONS, TILE_COLLECTION
 from landgauge.operators.raster import max_per_pixel
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.raster_store import StoredRaster, with_image_dates
 from landgauge.sources.store import OutputFolder
 
@@ -34,6 +35,7 @@ DELIVERIES = (
 )
 
 
+@releases_scratch
 def ingest_rasters(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Adds the delivered pixels to the raster store and accounts, per image or epoch, for every delivered row.
 
@@ -42,23 +44,24 @@ def ingest_rasters(spark: SparkSession, data_dir: str, *, output_dir: str | None
     store is the folder ``raster_store`` in the data folder, the other jobs take their clean pixels from it.
     """
     archive, store = Archive(spark, data_dir), OutputFolder(spark, output_dir)
-    accounts = concurrently(spark, *(partial(_ingest, archive, store, delivery) for delivery in DELIVERIES))
+    faults = archive.unusable_images().selectExpr("image_id", "reason AS grid_fault")
+    images = materialize(with_image_dates(archive.table("images")).join(faults, "image_id", "left"))
+    accounts = concurrently(spark, *(partial(_ingest, archive, images, store, delivery) for delivery in DELIVERIES))
     return reduce(DataFrame.union, accounts)
 
 
-def _ingest(archive: Archive, store: OutputFolder, delivery: Delivery) -> DataFrame:
-    raw = archive.table(delivery.table)
+def _ingest(archive: Archive, images: DataFrame, store: OutputFolder, delivery: Delivery) -> DataFrame:
+    # Listed before they are read, so that a file which arrives in between isn't taken for loaded.
+    files = materialize(archive.files(delivery.table).drop("path"))
+    raw, stored = archive.table(delivery.table), StoredRaster(store, delivery.table)
     identity = [delivery.key, "px", "py"]
     distinct = max_per_pixel(raw.where(delivery.usable), raw.drop(*identity).columns, by=[delivery.key])
-    clean = _with_reason(distinct, archive, delivery).where("reason IS NULL")
-    rejected = _with_reason(raw, archive, delivery).where("reason IS NOT NULL").select(*raw.columns, "reason")
-    quarantine = store.table(f"rejected_{delivery.table}", rejected.schema)
-    concurrently(
-        archive.spark,
-        lambda: StoredRaster(store, delivery.table).add(clean, delivery.key),
-        lambda: quarantine.append(rejected.distinct().join(never_broadcast(quarantine.read()), identity, "left_anti")),
-    )
-    return _with_reason(_count_pixels(raw, delivery), archive, delivery).selectExpr(
+    clean = _with_reason(distinct, images, delivery).where("reason IS NULL")
+    rejected = _with_reason(raw, images, delivery).where("reason IS NOT NULL").select(*raw.columns, "reason")
+    newly_rejected = rejected.distinct().join(never_broadcast(stored.rejected.read()), identity, "left_anti")
+    concurrently(archive.spark, lambda: stored.add(clean, delivery.key), lambda: stored.rejected.append(newly_rejected))
+    stored.loaded_files.replace(files)
+    return _with_reason(_count_pixels(raw, delivery), images, delivery).selectExpr(
         f"'{delivery.table}' AS source_table",
         f"bigint({delivery.key}) AS source_key",
         "delivered_rows",
@@ -88,16 +91,15 @@ def _count_pixels(raw: DataFrame, delivery: Delivery) -> DataFrame:
     )
 
 
-def _with_reason(rows: DataFrame, archive: Archive, delivery: Delivery) -> DataFrame:
+def _with_reason(rows: DataFrame, images: DataFrame, delivery: Delivery) -> DataFrame:
     """Adds why a row's image or epoch is rejected, null if it isn't, and for an image its grid and date."""
     if not delivery.collections:
         return rows.selectExpr("*", f"if({one_of('epoch_year', EPOCHS)}, NULL, 'unsupported_epoch') AS reason")
     reason = f"""CASE
         WHEN collection_name IS NULL THEN 'unknown_image'
-        WHEN crs IS NULL THEN 'unknown_grid'
+        WHEN grid_fault IS NOT NULL THEN grid_fault
         WHEN NOT {one_of("collection_name", delivery.collections)} THEN 'wrong_collection'
     END"""
-    images = with_image_dates(archive.with_grids(archive.table("images")))
     return rows.join(images, "image_id", "left").selectExpr(
         *rows.columns, "grid_id", "acquired_on", "acquired_year", f"{reason} AS reason"
     )

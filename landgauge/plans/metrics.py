@@ -9,12 +9,14 @@ Each writes into its output folder:
   zone order. It is also what the job returns.
 - ``invalid_zones``: the zones that were left out, each with its reason.
 - ``<metric>_failed_locations``, for the two metrics that need images: the locations whose box meets none.
-  They get no rows, and with ``strict`` they fail the job.
+  They get no rows, and with ``strict`` they fail the job before any pixel is read.
+- ``unusable_images``, for the same two: the images that were left out for their grid, each with its reason.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,7 @@ from landgauge.operators.checks import require_none, verify_results
 from landgauge.operators.zonal import attach
 from landgauge.operators.zones import invalid_zones
 from landgauge.plans.study import Study
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.metadata import with_units
 from landgauge.sources.store import OutputFolder
 
@@ -89,6 +92,7 @@ def urbanized_area_in_2020(spark: SparkSession, data_dir: str) -> DataFrame:
     return urbanized_area(spark, data_dir, year=2020)
 
 
+@releases_scratch
 def run_metric(
     spark: SparkSession,
     data_dir: str,
@@ -108,10 +112,11 @@ def run_metric(
     output = OutputFolder(spark, output_dir)
     images = _required_images(study, metric, parameters)
     columns = ["location_id", "zone_id", "zone_ord", metric.column]
-    table, failed, _ = concurrently(
+    failed, table, _ = after_check(
         spark,
-        lambda: materialize(_measure(study, metric, parameters).select(columns)),
+        strict,
         lambda: None if images is None else report_failed_locations(study, images, output, name, strict),
+        lambda: materialize(_measure(study, metric, parameters).select(columns)),
         lambda: output.publish("invalid_zones", invalid_zones(study.inspected)),
     )
     zones = study.zones
@@ -122,8 +127,14 @@ def run_metric(
     return stored.orderBy(*ZONE_ORDER)
 
 
+def after_check(spark: SparkSession, strict: bool, check: Callable[[], Any], *work: Callable[[], Any]) -> list:
+    """The results of a check and of some work. A strict check can fail the job, so the work waits for it."""
+    return [check(), *concurrently(spark, *work)] if strict else concurrently(spark, check, *work)
+
+
 def report_failed_locations(study: Study, images: DataFrame, output: OutputFolder, job: str, strict: bool) -> DataFrame:
-    """Writes and returns the locations whose box meets none of the images."""
+    """Writes and returns the locations whose box meets none of the images, and writes the ``unusable_images``."""
+    output.publish("unusable_images", study.archive.unusable_images())
     unserved = study.locations_without(images).selectExpr("*", "'no_imagery' AS reason")
     failed = output.publish(f"{job}_failed_locations", unserved)
     if strict:

@@ -19,6 +19,7 @@ from landgauge.operators.regression import fit_model, fit_per_group
 from landgauge.plans.imagery import HOT_SEASON, Imagery
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.metadata import with_grid
 
 _PROFILE = ["temperature_c", "tree_share", "built_share"]
@@ -33,6 +34,7 @@ _GROWTH_FEATURES = {
 }
 
 
+@releases_scratch
 def temperature_regression(spark: SparkSession, data_dir: str, *, min_zones: int = 10) -> DataFrame:
     """Per location, by how many degrees full tree cover and full built cover change a zone's temperature.
 
@@ -59,6 +61,7 @@ def temperature_regression(spark: SparkSession, data_dir: str, *, min_zones: int
     )
 
 
+@releases_scratch
 def annual_temperature_cycle(
     spark: SparkSession, data_dir: str, *, min_months: int = 8, min_years: int = 3
 ) -> DataFrame:
@@ -93,6 +96,7 @@ def annual_temperature_cycle(
     )
 
 
+@releases_scratch
 def zone_typology(spark: SparkSession, data_dir: str, *, types: int = 6) -> DataFrame:
     """Clusters the zones into neighbourhood types by their heat, tree share and built share."""
     require_positive(types=types)
@@ -100,6 +104,7 @@ def zone_typology(spark: SparkSession, data_dir: str, *, types: int = 6) -> Data
     return with_clusters(zones, _PROFILE, types, "type_id")
 
 
+@releases_scratch
 def built_surface_forecast(spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_EPOCH) -> DataFrame:
     """Forecasts each pixel's built surface one epoch ahead, next to what was really built if that is known.
 
@@ -123,6 +128,7 @@ def built_surface_forecast(spark: SparkSession, data_dir: str, *, epoch: int = C
     )
 
 
+@releases_scratch
 def temperature_downscaling(
     spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON, factor: int = 3
 ) -> DataFrame:

@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import join_back, materialize
 from landgauge.operators.built import CURRENT_EPOCH
-from landgauge.operators.coverage import join_coverage, pixel_coverage
+from landgauge.operators.coverage import compact_coverage, join_coverage, pixel_coverage
 from landgauge.operators.zonal import attach, zonal_sum
 from landgauge.plans.study import Study
+from landgauge.sources.folders import releases_scratch
 
 
+@releases_scratch
 def population_grid(spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_EPOCH) -> DataFrame:
     """Residents per pixel: each zone's census total spread by built surface, or by area if it has none."""
     return _residents_per_pixel(_built_parts(Study.with_census(spark, data_dir, inhabited_only=True), epoch))
 
 
+@releases_scratch
 def zone_residents(spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_EPOCH) -> DataFrame:
     """Estimates the residents of every zone from the population grid, for the districts that no census counts."""
     study = Study.with_census(spark, data_dir)
-    parts = _built_parts(study, epoch)
-    weighted = join_coverage(parts.drop("residents"), _residents_per_pixel(parts))
+    coverage = compact_coverage(study.zones, study.archive.built_grid)
+    weighted = join_coverage(coverage, _residents_per_pixel(_built_parts(study, epoch)))
     return attach(study.zones, zonal_sum(weighted, "residents", "estimate")).selectExpr(
         "zone_id",
         "residents AS census_residents",
@@ -31,14 +34,13 @@ def zone_residents(spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_E
 
 
 def _built_parts(study: Study, epoch: int) -> DataFrame:
-    """Each pixel that a zone covers, stored or not, with the ``built`` surface of it that lies in the zone."""
-    coverage = pixel_coverage(study.zones, study.archive.built_grid, ["zone_key", "residents"])
+    """Each pixel that an inhabited zone covers, stored or not, with the ``built`` surface of it in the zone."""
+    coverage = pixel_coverage(study.zones.where("residents > 0"), study.archive.built_grid, ["zone_key", "residents"])
     weighted = join_coverage(coverage, study.imagery.built(epoch), how="left")
     return materialize(weighted.selectExpr(*coverage.columns, "weight * coalesce(built_surface, 0D) AS built"))
 
 
-def _residents_per_pixel(parts: DataFrame) -> DataFrame:
-    homes = parts.where("residents > 0")
+def _residents_per_pixel(homes: DataFrame) -> DataFrame:
     totals = homes.groupBy("zone_key").agg(F.expr("sum(built) AS zone_built"), F.expr("sum(weight) AS zone_weight"))
     return (
         join_back(homes, totals, ["zone_key"])

@@ -1,13 +1,14 @@
 """Raster products cut to each location.
 
 The written rasters carry their grid as column metadata. Locations whose box meets no image get no rows and
-are listed in ``<job>_failed_locations``; with ``strict`` they fail the job.
+are listed in ``<job>_failed_locations``; with ``strict`` they fail the job, and an earlier raster stays as it was.
 """
 
 from __future__ import annotations
 
 import json
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,29 @@ from pyspark.sql import functions as F
 from landgauge.errors import ParameterError, require_positive
 from landgauge.execution import concurrently, materialize
 from landgauge.functions.crs import LON_LAT
+from landgauge.functions.expressions import one_of
 from landgauge.functions.grid import Grid
 from landgauge.functions.seasons import Season
 from landgauge.operators.canopy import TREE_HEIGHT_M
-from landgauge.operators.catalog import acquired_between
+from landgauge.operators.catalog import acquired_between, with_footprints
 from landgauge.operators.checks import require_none
-from landgauge.operators.coverage import join_coverage, pixel_coverage
-from landgauge.operators.raster import box_cells, box_extents, clip_to_boxes, unmask, with_cells
+from landgauge.operators.coverage import compact_coverage, join_coverage
+from landgauge.operators.raster import (
+    box_cells,
+    box_extents,
+    clip_to_boxes,
+    covered_cells,
+    max_per_pixel,
+    unmask,
+    with_cells,
+)
+from landgauge.operators.rectangles import BOUNDS, join_rectangles
 from landgauge.operators.thermal import temporal_mean
 from landgauge.operators.zones import prepare_zones
-from landgauge.plans.imagery import HOT_SEASON
-from landgauge.plans.metrics import report_failed_locations
+from landgauge.plans.imagery import HOT_SEASON, Imagery
+from landgauge.plans.metrics import after_check, report_failed_locations
 from landgauge.plans.study import Study
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.geojson import GEOMETRY_SCHEMA, parse_document, polygons_of
 from landgauge.sources.metadata import with_grid, with_units
 from landgauge.sources.store import OutputFolder
@@ -34,6 +46,7 @@ from landgauge.sources.store import OutputFolder
 _CELL = ["location_id", "cell_x", "cell_y"]
 
 
+@releases_scratch
 def temperature_raster(
     spark: SparkSession,
     data_dir: str,
@@ -57,9 +70,10 @@ def temperature_raster(
     def write_failures() -> None:
         report_failed_locations(study, scenes, output, "temperature_raster", strict)
 
-    return concurrently(spark, write_raster, write_failures)[0]
+    return after_check(spark, strict, write_failures, write_raster)[1]
 
 
+@releases_scratch
 def tree_area_raster(
     spark: SparkSession,
     data_dir: str,
@@ -85,9 +99,10 @@ def tree_area_raster(
         constants = {name: F.lit(value) for name, value in (grid.describe() | {"fill_value": 0.0}).items()}
         output.publish("tree_area_extents", extents.withColumns(constants))
 
-    return concurrently(spark, write_raster, write_extents)[0]
+    return after_check(spark, strict, write_extents, write_raster)[1]
 
 
+@releases_scratch
 def tree_fraction_raster(
     spark: SparkSession,
     data_dir: str,
@@ -106,29 +121,59 @@ def tree_fraction_raster(
     require_positive(factor=factor)
     study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
     grid = study.archive.canopy_grid
-    region = None if clip is None else _covered_pixels(spark, clip, grid)
-
-    def count_per_cell(pixels: DataFrame, name: str) -> DataFrame:
-        inside = clip_to_boxes(pixels.select("px", "py"), study.boxes, grid)
-        return with_cells(inside, factor).groupBy(_CELL).agg(F.count("*").alias(name))
+    region = None if clip is None else _region_coverage(spark, clip, grid)
 
     def count_trees() -> DataFrame:
         trees = study.imagery.mosaic(min_tree_height)
-        return materialize(count_per_cell(trees if region is None else join_coverage(region, trees), "tree_pixels"))
+        covered = trees if region is None else join_coverage(region, trees)
+        inside = clip_to_boxes(covered.select("px", "py"), study.boxes, grid)
+        return materialize(with_cells(inside, factor).groupBy(_CELL).agg(F.expr("count(*) AS tree_pixels")))
 
-    counts, boxes = concurrently(
-        spark, count_trees, lambda: _boxes_with_tiles(study, output, "tree_fraction_raster", strict)
+    boxes, counts = after_check(
+        spark, strict, lambda: _boxes_with_tiles(study, output, "tree_fraction_raster", strict), count_trees
     )
-    if region is None:
-        cells = box_cells(boxes, grid, factor)
-    else:
-        cells = count_per_cell(region, "pixel_count").join(boxes, "location_id", "left_semi")
+    cells = box_cells(boxes, grid, factor) if region is None else covered_cells(region, boxes, grid, factor)
     filled = unmask(counts, cells, _CELL, {"tree_pixels": 0})
     raster = filled.selectExpr("*", "tree_pixels / pixel_count AS tree_coverage_fraction")
     coarse = grid.resized(grid.cell_size * factor)
     return output.publish("tree_fraction_raster", with_grid(raster, coarse, ("cell_x", "cell_y")))
 
 
+@releases_scratch
+def first_grid_mosaic(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The greatest canopy height in each box, on the grid of the location's first tile rather than on a common one.
+
+    The raster is partitioned by ``grid_id``, and ``first_grid_mosaic_grids`` defines each location's grid.
+    """
+    study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
+    tiles, archive = study.imagery.tiles(), study.archive
+    _, met = after_check(
+        spark,
+        strict,
+        lambda: report_failed_locations(study, tiles, output, "first_grid_mosaic", strict),
+        lambda: materialize(join_rectangles(study.boxes, with_footprints(tiles))),
+    )
+    firsts = met.groupBy("location_id", *BOUNDS).agg(F.expr("min_by(grid_id, (image_ord, image_id)) AS grid_id"))
+    boxes = output.publish("first_grid_mosaic_grids", archive.with_grids(firsts)).select(firsts.columns)
+
+    def heights_on(grid: Grid) -> DataFrame:
+        own = boxes.where(one_of("grid_id", [grid.grid_id]))
+        heights = max_per_pixel(Imagery(archive, own).heights(grid=grid), ["height_m"], by=["image_id"])
+        return clip_to_boxes(heights, own, grid)
+
+    grids = [archive.grid(row.grid_id) for row in boxes.select("grid_id").distinct().collect()] or [archive.canopy_grid]
+    mosaic = (
+        reduce(DataFrame.union, concurrently(spark, *(partial(heights_on, grid) for grid in grids)))
+        .join(met, ["location_id", "image_id"], "left_semi")
+        .groupBy("location_id", "grid_id", "px", "py")
+        .agg(F.expr("max(height_m) AS height_m"), F.expr("count(*) AS tile_count"))
+    )
+    return output.publish("first_grid_mosaic", with_units(mosaic, height_m="m"), partition_by=["grid_id"])
+
+
+@releases_scratch
 def clip_to_zones(spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON) -> DataFrame:
     """A season's temperature raster cut to the outlines of each location's zones rather than to its box."""
     study = Study.open(spark, data_dir)
@@ -144,7 +189,7 @@ def _boxes_with_tiles(study: Study, output: OutputFolder, job: str, strict: bool
     return study.boxes.join(failed, "location_id", "left_anti")
 
 
-def _covered_pixels(spark: SparkSession, geometry: dict, grid: Grid) -> DataFrame:
+def _region_coverage(spark: SparkSession, geometry: dict, grid: Grid) -> DataFrame:
     region = prepare_zones(
         spark.range(1)
         .select(F.lit(json.dumps(geometry)).alias("text"))
@@ -152,4 +197,4 @@ def _covered_pixels(spark: SparkSession, geometry: dict, grid: Grid) -> DataFram
         .selectExpr(f"'{LON_LAT}' AS crs", f"{polygons_of('geometry')} AS polygons")
     )
     require_none(region.select("reason").dropna(), "a fault in the clip region", ParameterError)
-    return materialize(pixel_coverage(region, grid).select("px", "py"))
+    return materialize(compact_coverage(region, grid, max_listed=0).drop("zone_key", "weight"))

@@ -15,11 +15,13 @@ from landgauge.metrics import COLUMN_OF_METRIC, URBANIZATION_YEAR
 from landgauge.operators.checks import epoch_verdict, id_violations, is_infinite, require_none
 from landgauge.operators.ordering import with_position
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.store import OutputFolder
 
 RUN = ["location_id", "metric", "run_no"]
 
 
+@releases_scratch
 def check_result_ids(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The zone ids that a run lacks, has without their belonging to its location, or has more than once."""
     archive = Archive(spark, data_dir)
@@ -31,6 +33,7 @@ def check_result_ids(spark: SparkSession, data_dir: str, *, strict: bool = False
     return violations
 
 
+@releases_scratch
 def check_epochs(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Returned urbanization years as integers or null. A value that is no epoch is flagged, never rounded."""
     years = (
@@ -52,6 +55,7 @@ def check_epochs(spark: SparkSession, data_dir: str, *, strict: bool = False) ->
     return years
 
 
+@releases_scratch
 def check_result_values(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Whether each run has its metric's column name, its location's zones in order, and no infinite value."""
     archive = Archive(spark, data_dir)
@@ -76,6 +80,7 @@ def check_result_values(spark: SparkSession, data_dir: str, *, strict: bool = Fa
     return runs
 
 
+@releases_scratch
 def align_to_zones(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Matches returned values to their zones by id and puts them back in the order of the input.
 

@@ -18,8 +18,10 @@ from landgauge.operators.raster import max_per_pixel
 from landgauge.operators.zonal import attach, zonal_sum
 from landgauge.plans.imagery import Imagery
 from landgauge.plans.study import Study
+from landgauge.sources.folders import releases_scratch
 
 
+@releases_scratch
 def zone_data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each zone that each raster really observed, which tells what its zeros and means are worth."""
     study = Study.open(spark, data_dir)
@@ -43,6 +45,7 @@ def zone_data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def zone_pixel_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each zone is large enough for the thermal and the built grid.
 
@@ -66,6 +69,7 @@ def zone_pixel_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def observation_gaps(spark: SparkSession, data_dir: str, *, min_share: float = 0.5) -> DataFrame:
     """How regularly each zone is seen: the days on which most of it was clear, and the longest wait between two."""
     study = Study.open(spark, data_dir)
@@ -90,6 +94,7 @@ def observation_gaps(spark: SparkSession, data_dir: str, *, min_share: float = 0
     )
 
 
+@releases_scratch
 def tile_agreement(spark: SparkSession, data_dir: str, *, min_tree_height: float = TREE_HEIGHT_M) -> DataFrame:
     """How each canopy tile differs from the others where they overlap.
 

@@ -22,11 +22,12 @@ from landgauge.metrics import (
     URBANIZATION_YEAR,
     URBANIZED_AREA,
 )
-from landgauge.operators.blocks import block_coverage, weight_terms
+from landgauge.operators.blocks import bitmap_terms, block_coverage, weigh_pixels
 from landgauge.operators.built import band_name
-from landgauge.operators.catalog import with_footprints
+from landgauge.operators.canopy import height_bitmaps
+from landgauge.operators.catalog import TILE_COLLECTION, with_footprints
 from landgauge.operators.checks import require_none, verify_results
-from landgauge.operators.coverage import join_coverage, pixel_coverage
+from landgauge.operators.coverage import compact_coverage, join_coverage
 from landgauge.operators.requests import (
     IS_VALID,
     decide_outcomes,
@@ -41,8 +42,12 @@ from landgauge.operators.zonal import attach, first_crossing, zonal_mean, zonal_
 from landgauge.operators.zones import inspect_zones, prepare_zones
 from landgauge.plans.imagery import Imagery
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.store import OutputFolder
 
+# Each distinct tree height in a batch takes a bitmap. Beyond this many, single pixels are the smaller form.
+MAX_BITMAP_HEIGHTS = 32
+
 
 class RequestBatch:
     """Raw requests, parsed and validated once. A bad request only ever affects its own outcome."""
@@ -74,11 +79,11 @@ class RequestBatch:
         """The values of all valid requests. Those without imagery meet no pixels and are dropped afterwards."""
         valid = self.validated.where(IS_VALID)
         zones = self.features.join(valid, "request_id", "left_semi")
-        imagery = Imagery(self.archive, imagery_needs(valid))
+        needs = imagery_needs(valid)
         values = concurrently(
             self.archive.spark,
-            lambda: self._temperatures(zones, imagery),
-            lambda: self._tree_areas(zones, imagery),
+            lambda: self._temperatures(zones, needs.where(f"collection_name != '{TILE_COLLECTION}'")),
+            lambda: self._tree_areas(zones, valid),
             lambda: self._built_values(zones, valid),
         )
         return attach(zones, reduce(DataFrame.union, values).toDF("zone_key", "value")).selectExpr(
@@ -92,26 +97,41 @@ class RequestBatch:
             f"if(metric = '{TREE_COVERAGE.name}', coalesce(value, 0D), value) AS metric_value",
         )
 
-    def _temperatures(self, zones: DataFrame, imagery: Imagery) -> DataFrame:
+    def _temperatures(self, zones: DataFrame, needs: DataFrame) -> DataFrame:
+        """Reads a season's scenes only around the requests that ask for that season."""
         asking = zones.where(f"metric = '{TEMPERATURE.name}'").selectExpr("*", f"{requested_season()} AS season_no")
-        coverage = pixel_coverage(asking, self.archive.thermal_grid, ["zone_key", "season_no"])
-        return zonal_mean(join_coverage(coverage, imagery.composites(SEASONS), on=["season_no"]), "temperature_c")
-
-    def _tree_areas(self, zones: DataFrame, imagery: Imagery) -> DataFrame:
-        asking = zones.where(f"metric = '{TREE_COVERAGE.name}'").selectExpr("*", "double(min_tree_height) AS lowest")
-        terms = weight_terms(block_coverage(asking, self.archive.canopy_grid, ["zone_key", "lowest"]), imagery.mosaic())
-        return zonal_sum(terms.where("height_m >= lowest"), "pixel_m2", "tree_coverage_m2")
+        coverage = compact_coverage(asking, self.archive.thermal_grid, ["zone_key", "season_no"])
+        composites = Imagery(self.archive, needs).composites(SEASONS)
+        return zonal_mean(join_coverage(coverage, composites, on=["season_no"]), "temperature_c")
+
+    def _tree_areas(self, zones: DataFrame, valid: DataFrame) -> DataFrame:
+        """Reads only the canopy that reaches the lowest height asked for."""
+        asking, places = (
+            rows.where(f"metric = '{TREE_COVERAGE.name}'").selectExpr("*", "double(min_tree_height) AS lowest")
+            for rows in (zones, valid)
+        )
+        lowest = places.select("lowest").distinct().orderBy("lowest").limit(MAX_BITMAP_HEIGHTS + 1)
+        heights = [row.lowest for row in lowest.collect()] or [0.0]
+        imagery, grid = Imagery(self.archive, places), self.archive.canopy_grid
+        blocks = block_coverage(asking, grid, ["zone_key", "lowest"])
+        if len(heights) <= MAX_BITMAP_HEIGHTS:
+            bitmaps = height_bitmaps(imagery.heights(heights[0]), heights)
+            weighted = bitmap_terms(blocks, bitmaps, grid).where("threshold >= lowest")
+        else:
+            weighted = weigh_pixels(blocks, imagery.mosaic(heights[0])).where("height_m >= lowest")
+        return zonal_sum(weighted, "pixel_m2", "tree_coverage_m2")
 
     def _built_values(self, zones: DataFrame, valid: DataFrame) -> DataFrame:
         """Both metrics of the built surface, from one join."""
         from_built = one_of("metric", [URBANIZED_AREA.name, URBANIZATION_YEAR.name])
         stack = Imagery(self.archive, valid.where(from_built)).built_stack()
-        weighted = join_coverage(pixel_coverage(zones.where(from_built), self.archive.built_grid), stack)
+        weighted = join_coverage(compact_coverage(zones.where(from_built), self.archive.built_grid), stack)
         in_year = " ".join(f"WHEN '{epoch}' THEN {band_name(epoch)}" for epoch in EPOCHS)
         areas = zonal_sums(weighted, map(band_name, EPOCHS)).join(self.features, "zone_key")
         return areas.selectExpr("zone_key", f"CASE year {in_year} ELSE double({first_crossing()}) END")
 
 
+@releases_scratch
 def run_metric_requests(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Validates all requests and computes each one's metric over its features.
 
@@ -139,6 +159,7 @@ def run_metric_requests(spark: SparkSession, data_dir: str, *, output_dir: str |
     return stored.drop("result_column")
 
 
+@releases_scratch
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells from the catalog alone whether each request is rejected, is empty, lacks imagery or can run."""
     archive = Archive(spark, data_dir)
@@ -146,12 +167,14 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("request_id", "requester", "outcome", "image_count")
 
 
+@releases_scratch
 def check_request_parameters(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The ``verdict`` on each request's metric and parameters. With ``strict``, any but ``ok`` raises."""
     verdicts = _parsed(spark, data_dir).selectExpr("request_id", "metric", "parameter_verdict AS verdict")
     return _all_ok(verdicts, "requests with bad parameters") if strict else verdicts
 
 
+@releases_scratch
 def check_request_locations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The ``verdict`` on each request's GeoJSON location. With ``strict``, any but ``ok`` raises."""
     validated = validate_locations(inspect_zones(request_features(_parsed(spark, data_dir))))
@@ -159,12 +182,13 @@ def check_request_locations(spark: SparkSession, data_dir: str, *, strict: bool
     return _all_ok(verdicts, "requests with a bad location") if strict else verdicts
 
 
+@releases_scratch
 def zones_from_geojson(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The features of all valid request locations as a zone table, with ids, order, CRS and properties kept.
 
     Writes ``zones``, and ``refused_documents`` with their reasons.
     """
-    features = materialize(inspect_zones(request_features(_parsed(spark, data_dir))))
+    features = materialize(inspect_zones(request_features(_parsed(spark, data_dir, exact_properties=True))))
     faulty = validate_locations(features).selectExpr("request_id", "location_verdict AS reason").where("reason != 'ok'")
     documents = Archive(spark, data_dir).table("metric_requests").select("request_id", "request_json")
     output = OutputFolder(spark, output_dir)
@@ -174,8 +198,8 @@ def zones_from_geojson(spark: SparkSession, data_dir: str, *, output_dir: str |
     return output.publish("zones", zones)
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_requests(Archive(spark, data_dir).table("metric_requests"))
+def _parsed(spark: SparkSession, data_dir: str, exact_properties: bool = False) -> DataFrame:
+    return parse_requests(Archive(spark, data_dir).table("metric_requests"), exact_properties)
 
 
 def _all_ok(verdicts: DataFrame, otherwise: str) -> DataFrame:

@@ -15,6 +15,7 @@ from landgauge.operators.thermal import all_observations, distinct_scene_pixels,
 from landgauge.operators.tiles import with_neighbour_totals
 from landgauge.operators.wavefront import grow_from_seeds
 from landgauge.plans.imagery import HOT_SEASON, Imagery
+from landgauge.sources.folders import releases_scratch
 
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1000
@@ -23,6 +24,7 @@ _QUANTILE_ACCURACY = 1000
 _SKETCH_BITS = 14
 
 
+@releases_scratch
 def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis-ready scenes: every scene on the thermal grid and in Celsius, null where clouded or unmeasured."""
     imagery = Imagery.open(spark, data_dir)
@@ -38,6 +40,7 @@ def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def scene_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pixels each scene loses to missing data and to each cloud flag, and the mean of the rest."""
     imagery = Imagery.open(spark, data_dir)
@@ -59,6 +62,7 @@ def scene_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenes.join(report, "image_id", "left").fillna(0, list(counts))
 
 
+@releases_scratch
 def downsample_mean(spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON) -> DataFrame:
     """A season's temperature raster averaged by area onto the grid of the built surface."""
     imagery = Imagery.open(spark, data_dir)
@@ -66,6 +70,7 @@ def downsample_mean(spark: SparkSession, data_dir: str, *, season: Season = HOT_
     return raster.downsample_mean(imagery.composite(season), "temperature_c", archive.thermal_grid, archive.built_grid)
 
 
+@releases_scratch
 def median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and pixel, from both missions: the median, which missed clouds hardly move, and the hottest day.
 
@@ -92,6 +97,7 @@ def median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def focal_heat_anomaly(
     spark: SparkSession, data_dir: str, *, season: Season = HOT_SEASON, reach: int = 3, margin_c: float = 2.0
 ) -> DataFrame:
@@ -105,6 +111,7 @@ def focal_heat_anomaly(
     )
 
 
+@releases_scratch
 def mission_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how the composites of the two missions differ on the pixels that both have."""
     imagery = Imagery.open(spark, data_dir)
@@ -128,6 +135,7 @@ def mission_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def fill_composite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season's temperature raster with its cloud gaps filled from their edges inward.
 
@@ -142,6 +150,7 @@ def fill_composite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.selectExpr(*season_columns(), "px", "py", "temperature_c", "step AS fill_round")
 
 
+@releases_scratch
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5th, 50th and 95th percentile of all clear observations per mission and month, from mergeable sketches."""
     return (
@@ -161,6 +170,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+@releases_scratch
 def approx_observed_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct pixels were seen clear in each month, each year and overall.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landgauge.execution import concurrently, spread
+from landgauge.execution import concurrently, materialize, spread
 from landgauge.functions.bands import EPOCHS
 from landgauge.functions.seasons import Season
 from landgauge.operators.blocks import bitmap_terms, block_coverage
@@ -14,7 +15,7 @@ from landgauge.operators.built import CURRENT_EPOCH, band_name
 from landgauge.operators.canopy import TREE_HEIGHT_M, height_bitmaps
 from landgauge.operators.catalog import count_footprints, with_footprints
 from landgauge.operators.checks import require_none
-from landgauge.operators.coverage import join_coverage, pixel_coverage
+from landgauge.operators.coverage import compact_coverage, join_coverage
 from landgauge.operators.locations import location_features, validate_collections
 from landgauge.operators.zonal import attach, first_crossing, zonal_mean, zonal_sum, zonal_sums
 from landgauge.operators.zones import bounding_boxes, prepare_zones, valid_zones
@@ -59,6 +60,10 @@ class Study:
         require_none(verdicts.where("location_verdict != 'ok'"), f"a fault in {path}")
         return study
 
+    def zones_by_place(self) -> DataFrame:
+        """A copy of the valid zones in order of place, of which a filter on their bounds reads only a part."""
+        return materialize(self.zones.orderBy(F.floor("west"), "south"))
+
     def locations_without(self, images: DataFrame) -> DataFrame:
         """The boxes that meet none of the images' footprints."""
         served = count_footprints(self.boxes, with_footprints(images), by=["location_id"])
@@ -66,11 +71,11 @@ class Study:
 
     def weigh_thermal(self, pixels: DataFrame, keep: Sequence[str] = ("zone_key",)) -> DataFrame:
         """One row per pixel of a raster on the thermal grid and zone that covers it, with the ``weight``."""
-        return join_coverage(pixel_coverage(self.zones, self.archive.thermal_grid, keep), pixels)
+        return join_coverage(compact_coverage(self.zones, self.archive.thermal_grid, keep), pixels)
 
     def weigh_built(self, epochs: Sequence[int] = EPOCHS, zones: DataFrame | None = None) -> DataFrame:
         """The same for the built surface, with a band per epoch; for all valid zones or the given ones."""
-        coverage = pixel_coverage(self.zones if zones is None else zones, self.archive.built_grid)
+        coverage = compact_coverage(self.zones if zones is None else zones, self.archive.built_grid)
         return join_coverage(coverage, self.imagery.built_stack(epochs))
 
     def weigh_canopy(self, thresholds: Sequence[float], by_centres: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ from landgauge.operators.raster import aggregate_per_pixel, max_per_pixel
 from landgauge.operators.zonal import attach, zonal_sum
 from landgauge.plans.imagery import Imagery
 from landgauge.plans.study import Study
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.metadata import with_grid, with_units
 from landgauge.sources.store import OutputFolder
 
@@ -24,6 +25,7 @@ from landgauge.sources.store import OutputFolder
 _QUANTILE_ACCURACY = 400
 
 
+@releases_scratch
 def max_mosaic(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merges all canopy tiles into one raster by the pixelwise maximum, and writes it with its grid."""
     imagery = Imagery.open(spark, data_dir)
@@ -33,6 +35,7 @@ def max_mosaic(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     return OutputFolder(spark, output_dir).publish("mosaic", with_grid(with_units(mosaic, height_m="m"), grid))
 
 
+@releases_scratch
 def canopy_pyramid(
     spark: SparkSession, data_dir: str, *, factors: Sequence[int] = (4, 16, 64, 256), output_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +45,7 @@ def canopy_pyramid(
     return OutputFolder(spark, output_dir).publish("canopy_pyramid", described, partition_by=["factor"])
 
 
+@releases_scratch
 def canopy_patches(spark: SparkSession, data_dir: str, *, min_tree_height: float = TREE_HEIGHT_M) -> DataFrame:
     """Stands of trees: tree pixels linked through sides or corners, also across tiles."""
     return (
@@ -55,6 +59,7 @@ def canopy_patches(spark: SparkSession, data_dir: str, *, min_tree_height: float
     )
 
 
+@releases_scratch
 def tree_coverage_by_height(
     spark: SparkSession, data_dir: str, *, heights: Sequence[int] = (0, 2, 3, 5, 10, 20)
 ) -> DataFrame:
@@ -76,6 +81,7 @@ def tree_coverage_by_height(
     )
 
 
+@releases_scratch
 def tree_equity(spark: SparkSession, data_dir: str, *, min_tree_height: float = TREE_HEIGHT_M) -> DataFrame:
     """Tree area per resident of each location, and the Gini coefficient of how it is shared.
 
@@ -98,6 +104,7 @@ def tree_equity(spark: SparkSession, data_dir: str, *, min_tree_height: float =
     )
 
 
+@releases_scratch
 def approx_tree_heights(spark: SparkSession, data_dir: str, *, min_tree_height: float = TREE_HEIGHT_M) -> DataFrame:
     """The median and 90th percentile of the heights of the tree pixels that each zone covers, from sketches."""
     study = Study.open(spark, data_dir)
@@ -114,6 +121,7 @@ def approx_tree_heights(spark: SparkSession, data_dir: str, *, min_tree_height:
     )
 
 
+@releases_scratch
 def approx_tree_coverage(spark: SparkSession, data_dir: str, *, min_tree_height: float = TREE_HEIGHT_M) -> DataFrame:
     """A quick estimate of tree area: the pixels whose centres lie in a zone, counted 64 at a time.
 

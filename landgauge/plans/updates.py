@@ -9,19 +9,28 @@ from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError, require_positive
 from landgauge.execution import concurrently, materialize
-from landgauge.functions.bands import EPOCHS
+from landgauge.functions.bands import EPOCH_STEP, EPOCHS
 from landgauge.functions.seasons import SEASONS, season_columns, utc_date
 from landgauge.incremental.directory import Directory
 from landgauge.incremental.latest_metrics import LatestMetrics
 from landgauge.incremental.temperatures import TemperatureLedger
+from landgauge.metrics import COLUMN_OF_METRIC
 from landgauge.operators.catalog import is_late
-from landgauge.operators.coverage import join_coverage, pixel_coverage
+from landgauge.operators.coverage import join_coverage
+from landgauge.operators.zones import SHAPE_HASH, invalid_zones
 from landgauge.plans.requests import RequestBatch
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.store import OutputFolder
 
+_ZONE_METRICS = (
+    "zone_id string, shape bigint, "
+    "temperature_c double, tree_coverage_m2 double, urbanized_area_m2 double, urbanization_year int"
+)
 
+
+@releases_scratch
 def merge_establishments(
     spark: SparkSession, data_dir: str, *, batches: int = 3, output_dir: str | None = None
 ) -> DataFrame:
@@ -40,36 +49,40 @@ def merge_establishments(
     )
 
 
+@releases_scratch
 def upsert_latest_metrics(
     spark: SparkSession, data_dir: str, *, batches: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Answers the requests and upserts them, a period at a time, into ``latest_metrics``; returns its content."""
-    archive = Archive(spark, data_dir)
-    _, results = RequestBatch(archive, archive.table("metric_requests")).answer()
-    store = LatestMetrics(OutputFolder(spark, output_dir))
+    """Answers the new requests and upserts them, a period at a time, into ``latest_metrics``; returns its content.
+
+    Requests that an earlier run has merged are neither parsed nor measured again.
+    """
+    archive, store = Archive(spark, data_dir), LatestMetrics(OutputFolder(spark, output_dir))
+    _, results = RequestBatch(archive, store.unmerged(archive.table("metric_requests"))).answer()
     for batch in _periods(results, "submitted_at", batches):
         store.merge(batch)
     return store.latest.read().drop("submitted_at")
 
 
+@releases_scratch
 def merge_late_scenes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Stores seasonal zone temperatures from the timely scenes, merges in the late ones and reports the revisions.
 
-    The report compares with the table as it was first stored, so running the job again repeats it.
+    The totals of the timely scenes are also kept apart, so the report stays right over any number of deliveries.
     """
     study = Study.open(spark, data_dir)
     scenes = study.imagery.seasonal_scenes(SEASONS)
-    coverage, late = concurrently(
+    ledger = TemperatureLedger.by_season(OutputFolder(spark, output_dir), study.zones, study.archive.thermal_grid)
+    _, late = concurrently(
         spark,
-        lambda: materialize(pixel_coverage(study.zones, study.archive.thermal_grid, ["zone_id"])),
+        lambda: ledger.merge(study.imagery.observations(scenes.where(f"NOT {is_late()}"), ["season_no"])),
         lambda: materialize(study.imagery.observations(scenes.where(is_late()), ["season_no"])),
     )
-    ledger = TemperatureLedger.by_season(OutputFolder(spark, output_dir), coverage)
-    ledger.merge(study.imagery.observations(scenes.where(f"NOT {is_late()}"), ["season_no"]))
-    before = ledger.temperatures.read(ledger.temperatures.commits()[:1])
-    ledger.merge(late)
+    ledger.catch_up_timely()
+    ledger.merge(late, is_late=True)
+    before = ledger.timely_temperatures.read()
     return (
-        join_coverage(coverage, late)
+        join_coverage(ledger.coverage_near(late), late)
         .groupBy(ledger.key)
         .agg(F.expr("count(DISTINCT image_id) AS late_scenes"))
         .join(before.selectExpr(*ledger.key, "temperature_c AS before_c"), ledger.key, "left")
@@ -78,32 +91,78 @@ def merge_late_scenes(spark: SparkSession, data_dir: str, *, output_dir: str | N
     )
 
 
+@releases_scratch
 def append_epoch(
     spark: SparkSession, data_dir: str, *, epoch: int = EPOCHS[-1], output_dir: str | None = None
 ) -> DataFrame:
     """Merges a new epoch into the stored ``urbanization_years``, and reports each zone's year before and after.
 
-    If there is no table yet, it is first made from the earlier epochs. The merge itself reads the new epoch
-    alone, and only for the zones that have no year, since a known year stands.
+    Zones that the table lacks, all of them at first, and reshaped ones are stored from the epochs merged so far. The
+    merge itself reads the new epoch and any that were skipped, and only for the zones that have no year, since a known
+    year stands. Each commit's label records up to which epoch the table is complete.
     """
     if epoch not in EPOCHS[1:]:
         raise ParameterError(f"epoch must be one of {EPOCHS[1:]}, not {epoch!r}.")
     study = Study.open(spark, data_dir)
-    columns = ["zone_id", "urbanization_year"]
+    zones, identity = study.zones.selectExpr("*", f"{SHAPE_HASH} AS shape"), ["zone_id", "shape"]
     years = OutputFolder(spark, output_dir).table(
-        "urbanization_years", "zone_id string, urbanization_year int", keys=["zone_id"]
+        "urbanization_years", "zone_id string, shape bigint, urbanization_year int", keys=["zone_id"]
+    )
+
+    def measure(some_zones: DataFrame, first: int, last: int) -> DataFrame:
+        epochs = [year for year in EPOCHS if first <= year <= last]
+        return study.with_urbanization_year(epochs, some_zones).select(*identity, "urbanization_year")
+
+    merged = max((int(commit.label.rpartition("-")[2]) for commit in years.commits()), default=epoch - EPOCH_STEP)
+    unknown = zones.join(years.read(), identity, "left_anti")
+    if not unknown.isEmpty():
+        years.append(measure(unknown, EPOCHS[0], merged), f"through-{merged}")
+    waiting = zones.join(years.read().where("urbanization_year IS NULL"), identity, "left_semi")
+    crossed = measure(waiting, min(merged + EPOCH_STEP, epoch), epoch).where("urbanization_year IS NOT NULL")
+    years.append(crossed, f"through-{max(merged, epoch)}")
+    return (
+        years.read()
+        .join(zones, "zone_id", "left_semi")
+        .selectExpr(
+            "zone_id",
+            f"if(urbanization_year < {epoch}, urbanization_year, NULL) AS previous_year",
+            f"if(urbanization_year <= {epoch}, urbanization_year, NULL) AS urbanization_year",
+            f"urbanization_year <=> {epoch} AS changed",
+        )
     )
-    if not years.commits():
-        earlier = EPOCHS[: EPOCHS.index(epoch)]
-        years.replace(study.with_urbanization_year(earlier).select(columns), f"before-{epoch}")
-    waiting = study.zones.join(years.read().where("urbanization_year IS NULL"), "zone_id", "left_semi")
-    crossed = study.with_urbanization_year([epoch], waiting).where("urbanization_year IS NOT NULL")
-    years.append(crossed.select(columns), f"epoch-{epoch}")
-    return years.read().selectExpr(
-        "zone_id",
-        f"if(urbanization_year < {epoch}, urbanization_year, NULL) AS previous_year",
-        "urbanization_year",
-        f"urbanization_year <=> {epoch} AS changed",
+
+
+def sync_zone_metrics(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Brings the stored ``zone_metrics`` in step with the current zone layer, and reports what changed."""
+    archive = Archive(spark, data_dir)
+    return merge_zone_release(archive.table("zones"), archive, output_dir)
+
+
+@releases_scratch
+def merge_zone_release(release: DataFrame, archive: Archive, output_dir: str | None = None) -> DataFrame:
+    """Makes ``zone_metrics`` hold each valid zone of a release once, measuring only the added and reshaped ones.
+
+    Returns every zone that is valid now or was before, with its ``change_type`` and its four metrics before and after.
+    Invalid zones go to ``invalid_zones``. A release that changes nothing leaves the table untouched.
+    """
+    study, output = Study(archive, release.drop("props_json")), OutputFolder(archive.spark, output_dir)
+    output.publish("invalid_zones", invalid_zones(study.inspected))
+    table, values = output.table("zone_metrics", _ZONE_METRICS), list(COLUMN_OF_METRIC.values())
+    zones, identity = study.zones.selectExpr("*", f"{SHAPE_HASH} AS shape"), ["zone_id", "shape"]
+    after = before = table.read()
+    changed = materialize(zones.join(before, identity, "left_anti").select(*identity, "location_id", "crs", "polygons"))
+    if not (changed.isEmpty() and before.join(zones, "zone_id", "left_anti").isEmpty()):
+        measured = Study(archive, changed).indicators().select(*identity, *values)
+        after = table.replace(before.join(zones, identity, "left_semi").unionByName(measured))
+    previous = before.toDF("zone_id", *(f"previous_{name}" for name in before.columns[1:]))
+    change = """CASE
+        WHEN previous_shape IS NULL THEN 'added'
+        WHEN shape IS NULL THEN 'removed'
+        WHEN shape != previous_shape THEN 'reshaped'
+        ELSE 'unchanged'
+    END"""
+    return previous.join(after, "zone_id", "full").selectExpr(
+        "zone_id", f"{change} AS change_type", *(f"previous_{name}" for name in values), *values
     )
 
 

@@ -8,22 +8,28 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landgauge.execution import materialize
 from landgauge.functions.bands import EPOCHS, EPOCH_STEP, is_urban
 from landgauge.operators import built
 from landgauge.operators.built import CURRENT_EPOCH, band_name, usable_built
 from landgauge.operators.components import label_patches
+from landgauge.operators.contours import PATCH, trace_rings
 from landgauge.operators.tiles import with_neighbour_totals
 from landgauge.operators.wavefront import grow_from_seeds
 from landgauge.operators.zonal import attach
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
+from landgauge.sources.store import OutputFolder
 
 
+@releases_scratch
 def stack_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built surface as one raster with a band per epoch, null where an epoch is masked."""
     return built.stack_epochs(_built_pixels(spark, data_dir))
 
 
+@releases_scratch
 def pixel_urbanization_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first epoch in which each pixel was urban, and whether it was seen below that level afterwards."""
     first_urban = f"min(if({is_urban()}, epoch_year, NULL))"
@@ -38,6 +44,7 @@ def pixel_urbanization_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def built_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The land-change matrix: pixels per epoch by their class, unbuilt to urban, then and one epoch earlier."""
 
@@ -55,6 +62,7 @@ def built_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def urban_expansion_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes each newly urban pixel as leapfrog, extension or infill by the urban neighbours it had before."""
     relevant = _epoch_steps(spark, data_dir).where(f"earlier IS NOT NULL AND {is_urban('greatest(earlier, later)')}")
@@ -73,11 +81,11 @@ def urban_expansion_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def urban_patches(spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_EPOCH) -> DataFrame:
     """Contiguous built-up areas, of urban pixels linked through their sides, with size and length of border."""
-    urban = usable_built(_built_pixels(spark, data_dir), [epoch]).where(is_urban()).drop("epoch_year")
     return (
-        label_patches(urban)
+        _patches(spark, data_dir, epoch)
         .groupBy("anchor_px", "anchor_py")
         .agg(
             F.expr("count(*) AS pixel_count"),
@@ -87,6 +95,38 @@ def urban_patches(spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_EP
     )
 
 
+@releases_scratch
+def urban_footprint_polygons(
+    spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_EPOCH, output_dir: str | None = None
+) -> DataFrame:
+    """The outline of every built-up area, holes included and nothing smoothed, as one row per vertex.
+
+    Also writes them as the layer ``zones``, one location each: cities as they are built, to measure like any zones.
+    """
+    grid = Archive(spark, data_dir).built_grid
+    corners = trace_rings(_patches(spark, data_dir, epoch))
+    vertices = materialize(
+        corners.selectExpr("* EXCEPT (vx, vy)", f"{grid.x('vx', grid.crs)} AS x", f"{grid.y('vy', grid.crs)} AS y")
+    )
+    layer = (
+        vertices.groupBy(*PATCH, "ring_no")
+        .agg(F.expr("sort_array(collect_list(struct(vertex_no, struct(x, y) AS vertex))).vertex AS ring"))
+        .groupBy(*PATCH)
+        .agg(F.expr("array(sort_array(collect_list(struct(ring_no, ring))).ring) AS polygons"))
+        .selectExpr(
+            f"concat_ws('/', 'urban', {epoch}, anchor_px, anchor_py) AS zone_id",
+            "shiftleft(anchor_py, 32) + anchor_px AS location_id",
+            "0L AS zone_ord",
+            f"'{grid.crs}' AS crs",
+            "polygons",
+            f"to_json(named_struct('layer', 'urban_footprint', 'epoch', {epoch})) AS props_json",
+        )
+    )
+    OutputFolder(spark, output_dir).publish("zones", layer)
+    return vertices
+
+
+@releases_scratch
 def urban_patch_mergers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells for each epoch's built-up areas whether they are new, continue an earlier one or merge several."""
     urban = usable_built(_built_pixels(spark, data_dir)).where(is_urban()).drop("built_surface")
@@ -106,6 +146,7 @@ def urban_patch_mergers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def distance_to_urban(spark: SparkSession, data_dir: str, *, epoch: int = CURRENT_EPOCH) -> DataFrame:
     """The fewest moves from each pixel to urban land, going around pixels without data; null if cut off."""
     pixels = usable_built(_built_pixels(spark, data_dir), [epoch])
@@ -113,6 +154,7 @@ def distance_to_urban(spark: SparkSession, data_dir: str, *, epoch: int = CURREN
     return grow_from_seeds(seeded, "urban").selectExpr("px", "py", "step AS step_count")
 
 
+@releases_scratch
 def zonal_sum_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's built area in each epoch, as a share of the zone and as a multiple of the epoch before."""
     study = Study.open(spark, data_dir)
@@ -130,6 +172,10 @@ def _built_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).table("built_pixels")
 
 
+def _patches(spark: SparkSession, data_dir: str, epoch: int) -> DataFrame:
+    return label_patches(usable_built(_built_pixels(spark, data_dir), [epoch]).where(is_urban()).drop("epoch_year"))
+
+
 def _epoch_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_epochs(spark, data_dir).selectExpr("px", "py", _each_step(EPOCHS[1:]))
 

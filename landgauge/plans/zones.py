@@ -13,23 +13,34 @@ from landgauge.functions.projections import mollweide_stages, utm_epsg, utm_stag
 from landgauge.operators.checks import require_none
 from landgauge.operators.coverage import pixel_coverage
 from landgauge.operators.overlay import shared_areas
-from landgauge.operators.zones import bounding_boxes, invalid_zones, with_centroids, zone_vertices
+from landgauge.operators.warp import with_stages
+from landgauge.operators.zones import (
+    bounding_boxes,
+    inspect_zones,
+    invalid_zones,
+    valid_zones,
+    with_centroids,
+    zone_vertices,
+)
 from landgauge.plans.study import Study
-from landgauge.sources.archive import BUILT_GRID, THERMAL_GRID
+from landgauge.sources.archive import BUILT_GRID, THERMAL_GRID, Archive
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.store import OutputFolder
 
 
+@releases_scratch
 def check_zones(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Writes and returns the zones that no metric can use, each with its reason. With ``strict``, any raises."""
-    faulty = invalid_zones(Study.open(spark, data_dir).inspected)
+    faulty = invalid_zones(_inspected(spark, data_dir))
     violations = OutputFolder(spark, output_dir).publish("invalid_zones", faulty)
     if strict:
         require_none(violations, "invalid zones")
     return violations
 
 
+@releases_scratch
 def reproject_zones(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Every vertex of the valid zones in degrees. Zones with a missing or unknown CRS go to ``unknown_crs``."""
     study = Study.open(spark, data_dir)
@@ -38,28 +49,30 @@ def reproject_zones(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     return zone_vertices(study.zones, ["zone_id"])
 
 
+@releases_scratch
 def project_zones_native(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of the valid zones in Mollweide, and in the UTM system at the middle of its zone."""
     system = f"{utm_epsg('(west + east) / 2D', '(south + north) / 2D')} AS utm_epsg"
     vertices = zone_vertices(Study.open(spark, data_dir).zones.selectExpr("*", system), ["zone_id", "utm_epsg"])
-    for stage in utm_stages("lon", "lat", "utm_epsg") + mollweide_stages("lon", "lat"):
-        vertices = vertices.withColumns({name: F.expr(formula) for name, formula in stage.items()})
-    return vertices.select(
+    return with_stages(vertices, utm_stages("lon", "lat", "utm_epsg") + mollweide_stages("lon", "lat")).select(
         "zone_id", "polygon_no", "ring_no", "vertex_no", "utm_epsg", "easting", "northing", "mollweide_x", "mollweide_y"
     )
 
 
+@releases_scratch
 def zone_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ground area and centroid of every valid zone, whatever its CRS."""
-    zones = with_centroids(Study.open(spark, data_dir).zones)
+    zones = with_centroids(valid_zones(_inspected(spark, data_dir)))
     return zones.selectExpr("zone_id", "area_m2", "lon AS centroid_lon", "lat AS centroid_lat")
 
 
+@releases_scratch
 def total_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box in degrees around the valid zones of each location."""
-    return bounding_boxes(Study.open(spark, data_dir).zones)
+    return bounding_boxes(valid_zones(_inspected(spark, data_dir)))
 
 
+@releases_scratch
 def zone_overlaps(spark: SparkSession, data_dir: str, *, min_overlap_m2: float = 0.01) -> DataFrame:
     """The area that zones of different locations share, for carrying indicators from one layer to another."""
     zones = Study.open(spark, data_dir).zones
@@ -80,6 +93,7 @@ def zone_overlaps(spark: SparkSession, data_dir: str, *, min_overlap_m2: float =
     )
 
 
+@releases_scratch
 def zone_pixel_join(
     spark: SparkSession,
     data_dir: str,
@@ -98,3 +112,8 @@ def zone_pixel_join(
     )
     coverage = reduce(DataFrame.union, per_grid).select("zone_id", "grid_id", "px", "py", "weight")
     return OutputFolder(spark, output_dir).publish("coverage", coverage, partition_by=["grid_id"])
+
+
+def _inspected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored zones for jobs that read them just once, and so need neither a shuffle nor a copy of them."""
+    return inspect_zones(Archive(spark, data_dir).table("zones"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +11,9 @@ from landgauge.errors import DataQualityError
 from landgauge.functions.crs import KNOWN_CRS
 from landgauge.functions.expressions import literal, one_of
 from landgauge.functions.grid import Grid
-from landgauge.sources.raster_store import StoredRaster
+from landgauge.functions.projections import is_native
+from landgauge.sources.folders import exists, without_globs
+from landgauge.sources.raster_store import FILE_KEY, StoredRaster
 from landgauge.sources.schemas import SCHEMAS
 from landgauge.sources.store import OutputFolder
 
@@ -25,26 +27,42 @@ MAX_CONSTANT_GRIDS = 256
 
 
 class Archive:
-    """A folder that holds each input table as a Parquet file or folder named ``<table>.parquet``."""
+    """A folder that holds each input table as a Parquet file or folder named ``<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Grids in UTM and Mollweide count as supported only with ``accepts_native``, for jobs that can warp them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, accepts_native: bool = False):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._has_supported_crs = f"({one_of('crs', KNOWN_CRS)} OR {accepts_native} AND {is_native('crs')} IS TRUE)"
 
     def table(self, name: str) -> DataFrame:
         """A whole table, with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def files(self, name: str) -> DataFrame:
+        """The ``path`` of each file of a table, and the ``FILE_KEY`` that tells whether it has been seen before."""
+        listing = self.spark.read.format("binaryFile").load(f"{self.path}/{name}.parquet")
+        return listing.selectExpr(
+            "path", f"substring_index(path, '/{name}.parquet', -1) AS name", "length", "modificationTime AS modified_at"
+        )
+
     def usable_pixels(self, name: str, images: DataFrame | None = None) -> DataFrame:
         """At least the usable pixels of a raster, or of the given images of it.
 
-        They come from the archive's raster store if the raster has been loaded there, else from the delivery.
+        What has been loaded into the archive's raster store is read from there. Added are the files delivered since,
+        and the rejected rows, whose images may have been catalogued by now. So a store is never behind its delivery.
         """
         stored = StoredRaster(OutputFolder(self.spark, f"{self.path}/{RASTER_STORE}"), name)
         if not stored.table.commits():
             return self.table(name)
-        pixels = stored.table.read() if images is None else stored.around(images)
-        return pixels.select(StructType.fromDDL(SCHEMAS[name]).names)
+        parts = [stored.table.read() if images is None else stored.around(images), stored.rejected.read()]
+        if exists(self.spark, f"{self.path}/{name}.parquet"):
+            newer = self.files(name).join(stored.loaded_files.read(), list(FILE_KEY), "left_anti")
+            if paths := [without_globs(row.path) for row in newer.select("path").collect()]:
+                parts.append(self.spark.read.schema(SCHEMAS[name]).parquet(*paths))
+        return reduce(DataFrame.union, (part.select(StructType.fromDDL(SCHEMAS[name]).names) for part in parts))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
@@ -73,6 +91,21 @@ class Archive:
         """The images, by default all, that can be placed on the ground, with the columns of their grids."""
         return self.with_grids(self.table("images") if images is None else images).where("crs IS NOT NULL")
 
+    def unusable_images(self) -> DataFrame:
+        """The images that aren't catalogued, with the ``crs`` of their grid and the ``reason``."""
+        return (
+            self.table("images")
+            .join(self.table("grids"), "grid_id", "left")
+            .where(f"NOT {self._has_supported_crs}")
+            .selectExpr(
+                "image_id",
+                "collection_name",
+                "grid_id",
+                "crs",
+                "if(crs IS NULL, 'unknown_grid', 'unsupported_crs') AS reason",
+            )
+        )
+
     def grid(self, grid_id: str) -> Grid:
         """One row of ``grids``."""
         if grid_id in self._grids:
@@ -103,4 +136,4 @@ class Archive:
         return {row.grid_id: Grid(**row.asDict()) for row in rows}
 
     def _supported_grids(self) -> DataFrame:
-        return self.table("grids").where(one_of("crs", KNOWN_CRS))
+        return self.table("grids").where(self._has_supported_crs)

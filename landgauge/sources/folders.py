@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import inspect
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from itertools import count
+from typing import ParamSpec
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_Arguments = ParamSpec("_Arguments")
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -32,12 +38,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Removes the scratch folders that the block makes as soon as it ends, for applications that never do."""
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes the scratch folders that the block makes as soon as it ends. It may take some out of the given list."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_scope.reset(token)
         for path in made:
@@ -46,6 +52,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(folder, True)
 
 
+def releases_scratch(function: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Makes a function remove the scratch folders that it made as it returns, except those that its result reads.
+
+    Its first argument must be a session or a DataFrame.
+    """
+
+    @wraps(function)
+    def tidy(*arguments: _Arguments.args, **keywords: _Arguments.kwargs) -> DataFrame:
+        first = inspect.signature(function).bind(*arguments, **keywords).args[0]
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        outer_scope = _made_in_scope.get([])
+        with scratch_scope(spark) as made:
+            result = function(*arguments, **keywords)
+            files = spark._jvm.org.apache.hadoop.util.StringUtils.arrayToString(result._jdf.inputFiles())
+            for path in [path for path in made if path.rpartition("/")[2] in files]:
+                made.remove(path)
+                outer_scope.append(path)
+        return result
+
+    return tidy
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, entry = _locate(spark, path)
@@ -60,12 +88,29 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
+def list_partitions(spark: SparkSession, path: str) -> list[str]:
+    """The partition folders of Spark output, like ``year=2024/area=3``; just the empty name if it has none."""
+    partitions = [""]
+    for depth in count(1):
+        file_system, pattern = _locate(spark, without_globs(path) + "/*=*" * depth)
+        found = [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]
+        if not found:
+            break
+        partitions = ["/".join(folder.split("/")[-depth:]) for folder in found]
+    return partitions
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The absolute URI that Spark takes the path to mean, for libraries that know nothing of its default file system."""
+    """The absolute URI that Spark takes the path to mean, for libraries that don't know its default file system."""
     file_system, entry = _locate(spark, path)
     return file_system.makeQualified(entry).toUri().toASCIIString()
 
 
+def without_globs(path: str) -> str:
+    """The path escaped so that Spark's readers take it literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landgauge.execution import spread
 from landgauge.functions.crs import LON_LAT
-from landgauge.functions.expressions import one_of
+from landgauge.functions.expressions import once, one_of
 from landgauge.functions.geometry import oriented, reproject
 
 GEOMETRY_SCHEMA = "struct<type: string, coordinates: variant>"
@@ -21,9 +22,21 @@ FEATURE_SCHEMA = f"struct<id: variant, properties: variant, geometry: {GEOMETRY_
 COLLECTION_SCHEMA = (
     f"struct<type: string, crs: struct<properties: struct<name: string>>, features: array<{FEATURE_SCHEMA}>>"
 )
-REQUEST_SCHEMA = (
-    f"struct<metric: variant, input: struct<parameters: variant, location: struct<value: {COLLECTION_SCHEMA}>>>"
-)
+_REQUEST_AROUND = "struct<metric: variant, input: struct<parameters: variant, location: struct<value: {}>>>"
+REQUEST_SCHEMA = _REQUEST_AROUND.format(COLLECTION_SCHEMA)
+
+# A variant holds at most 128 MiB, and may take a few times the bytes of its text. So a longer document is split
+# while it is read, into a variant per feature and per other part, by the schemas below.
+MAX_WHOLE_DOCUMENT_BYTES = 16 * 2**20
+_COLLECTION_PARTS = "struct<type: variant, crs: variant, features: array<variant>>"
+_PARTS = {COLLECTION_SCHEMA: _COLLECTION_PARTS, REQUEST_SCHEMA: _REQUEST_AROUND.format(_COLLECTION_PARTS)}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# A variant turns a number with an exponent or over 38 digits into a double. To keep its value, it is parsed as a
+# string that starts with this tag.
+_MAY_BE_ROUNDED = r"\d[eE][-+\d]|[\d.]{39}"
+_NUMBER_TAG = "number-as-written-5d41c0a7e2b94f63:"
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[-+.\deE]*+)'
 
 
 def parse_document(text: str, schema: str) -> str:
@@ -34,7 +47,23 @@ def parse_document(text: str, schema: str) -> str:
     """
     pair = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
     complete = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
-    return f"transform(array({pair}), pair -> if({complete}, try_variant_get(pair, '$[0]', '{schema}'), NULL))[0]"
+    whole = f"transform(array({pair}), pair -> if({complete}, try_variant_get(pair, '$[0]', '{schema}'), NULL))[0]"
+    if schema not in _PARTS:
+        return whole
+    return f"if(octet_length({text}) > {MAX_WHOLE_DOCUMENT_BYTES}, {_parse_in_parts(text, schema)}, {whole})"
+
+
+def with_exact_properties(requests: DataFrame, text: str, collection: str) -> DataFrame:
+    """Parses the properties of a request's collection again where numbers in them may have been rounded."""
+    tagged = f"""regexp_replace({text}, r'{_UP_TO_A_NUMBER}', '$1"{_NUMBER_TAG}$2"')"""
+    again = f"{parse_document('tagged', REQUEST_SCHEMA)}.input.location.value.features"
+    exact = f"zip_with({collection}.features, {again}, (own, other) -> struct(own.id, other.properties, own.geometry))"
+    features = f"if(tagged IS NULL, {collection}.features, CAST({exact} AS array<{FEATURE_SCHEMA}>))"
+    return (
+        requests.withColumn("tagged", F.expr(once(f"if({text} RLIKE r'{_MAY_BE_ROUNDED}', {tagged}, NULL)")))
+        .withColumn(collection, F.col(collection).withField("features", F.expr(features)))
+        .drop("tagged")
+    )
 
 
 def json_string(variant: str) -> str:
@@ -70,6 +99,7 @@ def explode_features(documents: DataFrame, collection: str, key: str, keep: Sequ
     """
     features = f"if({collection}.type = 'FeatureCollection', {collection}.features, NULL)"
     members = f"array_size(map_keys({json_members('feature.properties')}))"
+    properties = f"""regexp_replace(to_json(feature.properties), '"{_NUMBER_TAG}([^"]*)"', '$1')"""
     exploded = (
         documents.selectExpr(key, *keep, f"{collection}.crs.properties.name AS crs", f"{features} AS features")
         .selectExpr("*", "bigint(array_size(features)) AS feature_count")
@@ -84,7 +114,7 @@ def explode_features(documents: DataFrame, collection: str, key: str, keep: Sequ
         f"{json_string('feature.id')} AS zone_id",
         f"{one_of('feature.geometry.type', ['Polygon', 'MultiPolygon'])} AS is_polygonal",
         f"{polygons_of('feature.geometry')} AS polygons",
-        f"if({members} IS NULL, NULL, to_json(feature.properties)) AS props_json",
+        f"if({members} IS NULL, NULL, {properties}) AS props_json",
         f"{members} AS property_count",
     )
 
@@ -100,3 +130,12 @@ def feature_text(feature_id: str, polygons: str, crs: str, properties: Sequence[
         'geometry', named_struct('type', 'MultiPolygon', 'coordinates', {positions})
     )"""
     return f"to_json({feature}, map('ignoreNullFields', 'false'))"
+
+
+def _parse_in_parts(text: str, schema: str) -> str:
+    """One pass skips over the document to test its syntax, and another keeps the parts that have the right shape."""
+    followed = f"""concat('[', {text}, ',{{"document hash":"', xxhash64({text}), '"}}]')"""
+    pair = f"from_json({followed}, 'array<struct<`document hash`: string>>', {_STRICT_JSON})"
+    complete = f"get(pair, 0) IS NOT NULL AND get(pair, 1).`document hash` = string(xxhash64({text}))"
+    parts = f"from_json({text}, '{_PARTS[schema]}', {_STRICT_JSON})"
+    return f"if(exists(array({pair}), pair -> {complete}), try_cast({parts} AS {schema}), NULL)"

@@ -16,6 +16,9 @@ from landgauge.functions.seasons import utc_date
 from landgauge.sources.schemas import SCHEMAS
 from landgauge.sources.store import OutputFolder
 
+# A delivered file counts as loaded only while all of these are as they were then.
+FILE_KEY = ("name", "length", "modified_at")
+
 
 class _Layout(NamedTuple):
     added_columns: tuple[str, ...]
@@ -40,13 +43,18 @@ def with_image_dates(images: DataFrame) -> DataFrame:
 
 
 class StoredRaster:
-    """One raster of the store, named like the table in which it is delivered."""
+    """One raster of the store, named like the table in which it is delivered.
+
+    Beside its ``table`` of pixels it has the ``rejected`` rows and the list of ``loaded_files``.
+    """
 
     def __init__(self, store: OutputFolder, name: str):
         layout = _LAYOUTS[name]
         self.area_pixels = layout.area_pixels
         schema = ", ".join([SCHEMAS[name], *layout.added_columns, "area_x bigint, area_y bigint"])
         self.table = store.table(name, schema, partition_by=[*layout.partitions, "area_x", "area_y"])
+        self.rejected = store.table(f"rejected_{name}", f"{SCHEMAS[name]}, reason string")
+        self.loaded_files = store.table(f"loaded_{name}", "name string, length bigint, modified_at timestamp_ltz")
 
     def add(self, pixels: DataFrame, key: str) -> None:
         """Stores the pixels that aren't stored yet; ``key`` is the column that names their image or epoch."""

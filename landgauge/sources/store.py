@@ -8,13 +8,16 @@ A table is a folder of *commits*, each one ordinary Spark output in a subfolder
 A commit counts once Spark has put its ``_SUCCESS`` marker there. The table's content is the last ``full``
 commit plus the ``delta`` commits after it. Nothing is overwritten or deleted, so a job that stops leaves
 the previous content intact. A table takes one writer at a time.
+
+Compaction writes a ``fold-<n>`` commit, which stands in for the commits from number n on in the partitions it has.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,24 +25,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landgauge.execution import MAX_BROADCAST_ROWS, materialize, size_in_bytes
-from landgauge.sources.folders import exists, list_names, scratch_folder
+from landgauge.functions.expressions import one_of
+from landgauge.sources.folders import exists, list_names, list_partitions, scratch_folder, without_globs
 
+# A partition that is spread over more commits than this is compacted.
 MAX_LIVE_COMMITS = 32
 
 # A table below this size is read whole faster than Spark could find out which parts of it a batch needs.
 MIN_NARROWED_BYTES = 8 * 2**20
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)\.(full|delta)\.(.+)")
-_MAX_LISTED_PARTITIONS = 10_000
+_COMMIT_FOLDER = re.compile(r"commit=(?P<number>\d+)\.(?P<kind>full|delta|fold)(?:-(?P<since>\d+))?\.(?P<label>.+)")
 
 
 class Commit(NamedTuple):
-    """One write to a table."""
+    """One write to a table. It restates the commits ``since`` that number, and counts in its live ``partitions``."""
 
     path: str
     number: int
-    full: bool
+    kind: str
     label: str
+    since: int
+    partitions: tuple[str, ...] = ("",)
 
 
 @dataclass(frozen=True)
@@ -52,15 +58,24 @@ class StoredTable:
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    _partition_lists: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
 
     def commits(self) -> list[Commit]:
         """The finished commits that make up the content, oldest first."""
-        live = []
-        for commit in reversed(self._attempts()):
-            if self._is_finished(commit):
-                live.append(commit)
-                if commit.full:
-                    break
+        finished = []
+        for commit in filter(self._is_finished, reversed(self._attempts())):
+            finished.append(commit)
+            if commit.kind == "full":
+                break
+        if all(commit.kind != "fold" for commit in finished):
+            return finished[::-1]
+        live, restated_since = [], {}
+        for commit in finished:
+            current = [name for name in self._partitions(commit) if commit.number < restated_since.get(name, math.inf)]
+            for name in self._partitions(commit):
+                restated_since[name] = min(commit.since, restated_since.get(name, math.inf))
+            if current:
+                live.append(commit._replace(partitions=tuple(current)))
         return live[::-1]
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
@@ -98,17 +113,45 @@ class StoredTable:
         return self._write(rows, "delta", label)
 
     def compact(self) -> None:
-        """Folds the commits into one, under the label of the last, once there are too many to read quickly."""
+        """Folds those partitions of the last commit that are spread over too many commits, and keeps its label.
+
+        An earlier fold is left alone while it restates more commits than have come after it. So a row is rewritten
+        a logarithmic number of times, and only when a batch touches its partition.
+        """
         commits = self.commits()
-        if len(commits) > MAX_LIVE_COMMITS:
-            self.replace(self.read(commits).hint("rebalance", *self.partition_by), commits[-1].label)
+        if len(commits) <= MAX_LIVE_COMMITS:
+            return
+        live = {commit: set(self._live_partitions(commit)) for commit in commits}
+        last = commits[-1]
+        crowded = {name for name in live[last] if sum(name in names for names in live.values()) > MAX_LIVE_COMMITS}
+        folded, since = [], last.number
+        for commit in (commit for commit in reversed(commits) if live[commit] & crowded):
+            is_settled = commit.number < since and commit.number - commit.since > last.number - commit.number
+            if is_settled or commit.kind == "full":
+                break
+            folded.append(commit._replace(partitions=tuple(live[commit] & crowded)))
+            since = min(since, commit.since)
+        if len(folded) > 1:
+            self._write(self.read(folded).hint("rebalance", *self.partition_by), f"fold-{since}", last.label)
 
     def _attempts(self) -> list[Commit]:
-        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.path)))
-        return [Commit(f"{self.path}/{match[0]}", int(match[1]), match[2] == "full", match[3]) for match in matches]
+        commits = []
+        for found in filter(None, map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.path))):
+            number, since = int(found["number"]), int(found["since"] or found["number"])
+            commits.append(Commit(f"{self.path}/{found[0]}", number, found["kind"], found["label"], since))
+        return commits
 
     def _is_finished(self, commit: Commit) -> bool:
-        return exists(self.spark, f"{commit.path}/_SUCCESS")
+        return commit.path in self._partition_lists or exists(self.spark, f"{commit.path}/_SUCCESS")
+
+    def _partitions(self, commit: Commit) -> list[str]:
+        """All partition folders of a finished commit. It never changes, so it is listed once."""
+        if commit.path not in self._partition_lists:
+            self._partition_lists[commit.path] = list_partitions(self.spark, commit.path)
+        return self._partition_lists[commit.path]
+
+    def _live_partitions(self, commit: Commit) -> Sequence[str]:
+        return self._partitions(commit) if commit.partitions == ("",) else commit.partitions
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """All rows of the commits, with the name of their folder as ``commit``."""
@@ -117,22 +160,24 @@ class StoredTable:
                 raise FileNotFoundError(f"No finished commit in {self.path}.")
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.format(self.file_format).option("basePath", self.path)
-        return (reader if self.schema is None else reader.schema(self.schema)).load([one.path for one in commits])
+        folders = [without_globs(f"{commit.path}/{name}") for commit in commits for name in commit.partitions]
+        return (reader if self.schema is None else reader.schema(self.schema)).load(folders)
 
     def _narrow(self, stored: DataFrame, rows: DataFrame, near: Sequence[str]) -> DataFrame:
         vicinity = f"xxhash64({', '.join(['0', *near])}) AS vicinity"
+        partition = f"xxhash64({', '.join(['0', *(f'string({name})' for name in self.partition_by)])})"
         touched = materialize(rows.selectExpr(*self.partition_by, vicinity).distinct())
-        partitions = touched.groupBy(*self.partition_by).count().limit(_MAX_LISTED_PARTITIONS + 1).collect()
-        if len(partitions) > _MAX_LISTED_PARTITIONS:
-            return stored
+        # One row per folder that the rows belong in, as in any listing of the table.
+        folders = touched.groupBy(*self.partition_by).count().withColumn("folder", F.expr(partition)).collect()
         for name in self.partition_by:
-            stored = stored.where(F.col(name).isin(list({row[name] for row in partitions})) | F.isnull(name))
-        if near and sum(row["count"] for row in partitions) <= MAX_BROADCAST_ROWS:
+            stored = stored.where(F.col(name).isin(list({row[name] for row in folders})) | F.isnull(name))
+        stored = stored.where(one_of(partition, (row.folder for row in folders)))
+        if near and sum(row["count"] for row in folders) <= MAX_BROADCAST_ROWS:
             stored = stored.selectExpr("*", vicinity).join(F.broadcast(touched), "vicinity", "left_semi")
         return stored.drop("vicinity")
 
     def _latest(self, stored: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        if self.keys and len(commits) > 1:
+        if self.keys and len(commits) > 1 and "commit" in stored.columns:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY `commit` DESC)"
             stored = stored.withColumn("age", F.expr(age)).where("age = 1").drop("age")
         return stored.drop("commit")

@@ -2,8 +2,8 @@
 
 A job takes in all files that it hasn't seen, in batches of ``files_per_batch``, and returns its table. Started
 again with the same ``output_dir``, it goes on where it stopped. With ``poll_seconds`` it keeps running and looks
-for new files that often. The catalog is read anew for each batch, so an image must be listed before its pixels
-arrive. Other zones or thresholds need another ``output_dir``.
+for new files that often. The catalog is read anew for each batch, and pixels that come before their image is
+listed wait in a quarantine. Other zones or thresholds need another ``output_dir``.
 
 None has a watermark: imagery comes months late and must still count. State that grows with the pixels lives in
 partitioned tables, of which a batch reads only its own part, rather than in the state store.

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landgauge.execution import materialize
 from landgauge.incremental.canopy import CanopyLedger
-from landgauge.operators.blocks import block_coverage
 from landgauge.operators.canopy import TREE_HEIGHT_M, aligned_heights, max_mosaic
 from landgauge.operators.zonal import attach
 from landgauge.plans.study import Study
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.store import OutputFolder
+from landgauge.streaming.quarantine import with_quarantine
 from landgauge.streaming.runner import run_stream
 
 
+@releases_scratch
 def stream_tree_coverage(
     spark: SparkSession,
     data_dir: str,
@@ -26,10 +27,12 @@ def stream_tree_coverage(
     """Keeps the canopy mosaic, and each zone's tree area and tallest pixel, current as overlapping tiles arrive."""
     study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
     grid = study.archive.canopy_grid
-    ledger = CanopyLedger(output, materialize(block_coverage(study.zones, grid, ["zone_id"])), grid, min_tree_height)
+    ledger = CanopyLedger(output, study.zones_by_place(), grid, min_tree_height)
 
     def merge(pixels: DataFrame) -> None:
         ledger.merge(max_mosaic(aligned_heights(pixels, study.imagery.tiles(), grid)))
 
-    run_stream("tree_coverage", study.archive.stream("canopy_pixels", files_per_batch), output, merge, poll_seconds)
+    pixels = study.archive.stream("canopy_pixels", files_per_batch)
+    merge_or_hold = with_quarantine(study.archive, output, "canopy_pixels", merge)
+    run_stream("tree_coverage", pixels, output, merge_or_hold, poll_seconds)
     return attach(study.zones.select("zone_id"), ledger.trees.read(), key="zone_id").fillna({"tree_coverage_m2": 0.0})

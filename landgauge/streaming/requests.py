@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from landgauge.execution import materialize
 from landgauge.plans.requests import RequestBatch
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.schemas import SCHEMAS
 from landgauge.sources.store import OutputFolder
 from landgauge.streaming.runner import run_stream
 
 
+@releases_scratch
 def stream_metric_requests(
     spark: SparkSession,
     data_dir: str,

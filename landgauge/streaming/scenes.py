@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize
 from landgauge.functions.expressions import floor_div
 from landgauge.functions.seasons import SEASONS, season_columns, utc_date
 from landgauge.incremental.spells import SpellTable
 from landgauge.incremental.temperatures import TemperatureLedger
 from landgauge.operators import catalog
 from landgauge.operators.catalog import DELAY_MICROS, MAIN_MISSION, MICROS_PER_HOUR, REVISIT_DAYS, is_late
-from landgauge.operators.coverage import pixel_coverage
 from landgauge.operators.thermal import clear_observations
-from landgauge.plans.imagery import Imagery
 from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
+from landgauge.sources.folders import releases_scratch
 from landgauge.sources.store import OutputFolder
+from landgauge.streaming.quarantine import with_quarantine
 from landgauge.streaming.runner import run_stream
 
 
+@releases_scratch
 def stream_seasonal_temperature(
     spark: SparkSession,
     data_dir: str,
@@ -30,21 +30,24 @@ def stream_seasonal_temperature(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keeps every zone's seasonal temperatures, and the observations behind them, current as pixels arrive."""
-    imagery, output = Imagery.open(spark, data_dir), OutputFolder(spark, output_dir)
-    ledger = TemperatureLedger.by_season(output, _thermal_coverage(spark, data_dir))
+    study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
+    archive = study.archive
+    ledger = TemperatureLedger.by_season(output, study.zones_by_place(), archive.thermal_grid)
 
     def merge(pixels: DataFrame) -> None:
-        scenes = imagery.seasonal_scenes(SEASONS)
-        ledger.merge(clear_observations(pixels, scenes, imagery.archive.thermal_grid, [ledger.period]))
+        scenes = study.imagery.seasonal_scenes(SEASONS)
+        ledger.merge(clear_observations(pixels, scenes, archive.thermal_grid, [ledger.period]))
         ledger.compact()
 
-    pixels = imagery.archive.stream("scene_pixels", files_per_batch)
-    run_stream("seasonal_temperature", pixels, output, merge, poll_seconds)
+    pixels = archive.stream("scene_pixels", files_per_batch)
+    merge_or_hold = with_quarantine(archive, output, "scene_pixels", merge)
+    run_stream("seasonal_temperature", pixels, output, merge_or_hold, poll_seconds)
     return ledger.temperatures.read().selectExpr(
         "zone_id", *season_columns(), "pixel_count", "clear_count", "temperature_c"
     )
 
 
+@releases_scratch
 def stream_heat_spells(
     spark: SparkSession,
     data_dir: str,
@@ -56,20 +59,23 @@ def stream_heat_spells(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keeps the spells in which a zone stays hot on successive clear passes, and corrects them for late pixels."""
-    imagery, output = Imagery.open(spark, data_dir), OutputFolder(spark, output_dir)
-    ledger = TemperatureLedger.by_day(output, _thermal_coverage(spark, data_dir))
+    study, output = Study.open(spark, data_dir), OutputFolder(spark, output_dir)
+    archive = study.archive
+    ledger = TemperatureLedger.by_day(output, study.zones_by_place(), archive.thermal_grid)
     spells = SpellTable(output, ledger.temperatures, threshold_c, min_days)
 
     def merge(pixels: DataFrame) -> None:
-        scenes = imagery.dated_scenes([MAIN_MISSION])
-        ledger.merge(clear_observations(pixels, scenes, imagery.archive.thermal_grid, [ledger.period]))
+        scenes = study.imagery.dated_scenes([MAIN_MISSION])
+        ledger.merge(clear_observations(pixels, scenes, archive.thermal_grid, [ledger.period]))
         spells.catch_up()
         ledger.compact()
 
-    run_stream("heat_spells", imagery.archive.stream("scene_pixels", files_per_batch), output, merge, poll_seconds)
+    merge_or_hold = with_quarantine(archive, output, "scene_pixels", merge)
+    run_stream("heat_spells", archive.stream("scene_pixels", files_per_batch), output, merge_or_hold, poll_seconds)
     return spells.read()
 
 
+@releases_scratch
 def stream_scene_arrivals(
     spark: SparkSession,
     data_dir: str,
@@ -102,8 +108,3 @@ def stream_scene_arrivals(
 
     run_stream("scene_arrivals", cycles, output, upsert, poll_seconds)
     return table.read()
-
-
-def _thermal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = Study.open(spark, data_dir)
-    return materialize(pixel_coverage(study.zones, study.archive.thermal_grid, ["zone_id"]))

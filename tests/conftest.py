@@ -32,13 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_sample_dir():
     """Sample tables small enough to try all pairs of zones in Python."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -81,3 +81,9 @@ def setting(spark):
 def large_stores(monkeypatch):
     """Has stored tables read the way that large ones are."""
     monkeypatch.setattr("landgauge.sources.store.MIN_NARROWED_BYTES", 0)
+
+
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

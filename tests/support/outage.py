@@ -1,6 +1,7 @@
 """Stopping a job in the middle."""
 
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
@@ -8,12 +9,12 @@ from landgauge.sources.store import StoredTable
 
 
 @contextmanager
-def outage_before_writing(table_name):
-    """Makes the job in the ``with`` block stop just before it adds to the named table."""
-    append = StoredTable.append
+def outage_before_writing(table_name, after=0):
+    """Makes the job in the ``with`` block stop just before it adds to the named table, ``after`` so many writes."""
+    append, writes = StoredTable.append, count()
 
     def append_or_stop(table, *arguments):
-        if table.path.endswith(f"/{table_name}"):
+        if table.path.endswith(f"/{table_name}") and next(writes) >= after:
             raise OSError("staged outage")
         return append(table, *arguments)
 

@@ -21,6 +21,7 @@ GRIDS = {
     "wm1": (MERCATOR, 0.0, 0.0, 1.0),
     "wm2": (MERCATOR, -1.0, 1.0, 2.0),
     "wm32": (MERCATOR, 0.0, 0.0, 32.0),
+    "polar": ("EPSG:3031", 0.0, 0.0, 30.0),
 }
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise, product
 
 import pytest
 
@@ -10,9 +11,10 @@ from landgauge.operators.adjacency import neighbour_totals
 from landgauge.operators.components import connected_components, label_patches
 from landgauge.operators.ordering import with_running_total
 from landgauge.operators.wavefront import grow_from_seeds
+from landgauge.operators.zones import inspect_zones
 from landgauge.plans import heat, scenes, trees, urban
 from tests.support import brute
-from tests.support.compare import keyed, sql_result
+from tests.support.compare import keyed, rows_of, sql_result, stored
 from tests.support.world import rectangle
 
 
@@ -30,6 +32,15 @@ def assert_close(actual, expected):
     assert all(tuple(actual[key]) == pytest.approx(expected[key]) for key in expected)
 
 
+@pytest.fixture
+def no_single_task(data_dir, town_dir, monkeypatch):
+    """Runs the town's jobs as large inputs run: in many tiles, and with nothing finished in a single task."""
+    if data_dir == town_dir:
+        monkeypatch.setattr(connected_components, "__defaults__", (0,))
+        monkeypatch.setattr(label_patches, "__defaults__", ((), False, 8))
+        monkeypatch.setattr(grow_from_seeds, "__defaults__", ((), 8, 0))
+
+
 @pytest.fixture(scope="module")
 def built(data_dir):
     epochs = defaultdict(dict)
@@ -121,7 +132,7 @@ def test_running_totals_go_on_across_ranges(spark, setting):
         assert (row.total_before, row.group_total) == (sum(n for n in members if n > row.amount), sum(members))
 
 
-def test_urban_patches_agree_with_a_plain_search(spark, data_dir, built):
+def test_urban_patches_agree_with_a_plain_search(spark, data_dir, built, no_single_task):
     expected = {
         anchor: (
             len(members),
@@ -133,7 +144,44 @@ def test_urban_patches_agree_with_a_plain_search(spark, data_dir, built):
     assert_close(by_anchor(urban.urban_patches(spark, data_dir)), expected)
 
 
-def test_patch_mergers_agree_with_a_plain_search(spark, data_dir, built):
+def border_rings(members):
+    """Walks the border between a patch and each side-linked region of the other pixels, with the patch on the left."""
+    columns, lines = (range(min(axis) - 1, max(axis) + 2) for axis in zip(*members, strict=True))
+    rings, members = [], set(members)
+    for region in brute.patches(set(product(columns, lines)) - members).values():
+        onward = {}
+        for x, y in region:
+            corners = [(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1), (x, y)]
+            beyond = [(x, y - 1), (x + 1, y), (x, y + 1), (x - 1, y)]
+            onward |= dict(edge for edge, other in zip(pairwise(corners), beyond, strict=True) if other in members)
+        walk = [min(onward, key=lambda at: at[::-1])]
+        for _ in onward:
+            walk.append(onward[walk[-1]])
+        turns = [at for back, at in pairwise(walk) if back[0] != onward[at][0] and back[1] != onward[at][1]]
+        rings.append([walk[0], *turns])
+    return sorted(rings, key=lambda ring: ring[0][::-1])
+
+
+def test_footprints_are_the_borders_of_the_patches_and_make_valid_zones(spark, world, output_dir):
+    rng = random.Random(4)
+    surfaces = {pixel: rng.choice([1999.0, 2000.0, 9000.0]) for pixel in product(range(-12, 12), repeat=2)}
+    for pixel, surface in surfaces.items():
+        world.built(pixel, {2020: surface})
+
+    vertices = urban.urban_footprint_polygons(spark, world.save(), output_dir=output_dir)
+
+    patches = urban_patches(surfaces)
+    assert rows_of(vertices) == sorted(
+        (*anchor, ring_no, vertex_no, 100.0 * x, -100.0 * y)
+        for anchor, members in patches.items()
+        for ring_no, ring in enumerate(border_rings(members))
+        for vertex_no, (x, y) in enumerate(ring)
+    )
+    zones = inspect_zones(stored(spark, output_dir, "zones"))
+    assert rows_of(zones, "area_m2", "reason") == sorted((1e4 * len(members), None) for members in patches.values())
+
+
+def test_patch_mergers_agree_with_a_plain_search(spark, data_dir, built, no_single_task):
     expected = {}
     for epoch in range(1980, 2026, 5):
         earlier = {pixel: anchor for anchor, members in urban_patches(built[epoch - 5]).items() for pixel in members}
@@ -144,13 +192,13 @@ def test_patch_mergers_agree_with_a_plain_search(spark, data_dir, built):
     assert by_anchor(urban.urban_patch_mergers(spark, data_dir), "epoch_year") == expected
 
 
-def test_distances_to_urban_land_agree_with_a_plain_search(spark, data_dir, built):
+def test_distances_to_urban_land_agree_with_a_plain_search(spark, data_dir, built, no_single_task):
     steps = brute.fill({pixel: 1 if surface >= 2000 else None for pixel, surface in built[2020].items()})
     found = keyed(urban.distance_to_urban(spark, data_dir), ["px", "py"], "step_count")
     assert found == {pixel: step for pixel, (_, step) in steps.items()}
 
 
-def test_tree_stands_agree_with_a_plain_search(spark, data_dir):
+def test_tree_stands_agree_with_a_plain_search(spark, data_dir, no_single_task):
     pixels = {(row["px"], row["py"]): row for row in rows("mosaic", data_dir) if row["height_m"] >= 3}
     expected = {
         anchor: (
@@ -163,7 +211,7 @@ def test_tree_stands_agree_with_a_plain_search(spark, data_dir):
     assert_close(by_anchor(trees.canopy_patches(spark, data_dir)), expected)
 
 
-def test_filled_composites_agree_with_a_plain_search(spark, data_dir):
+def test_filled_composites_agree_with_a_plain_search(spark, data_dir, no_single_task):
     seasons = defaultdict(dict)
     for row in rows("aligned_pixels", data_dir):
         if row["collection_name"] == "thermal_9" and row["season"]:
@@ -176,7 +224,7 @@ def test_filled_composites_agree_with_a_plain_search(spark, data_dir):
     assert_close(filled, {(*key, *at): found for key in seasons for at, found in brute.fill(seasons[key]).items()})
 
 
-def test_hot_regions_agree_with_a_plain_search(spark, data_dir):
+def test_hot_regions_agree_with_a_plain_search(spark, data_dir, no_single_task):
     hot = {row["zone_id"]: row for row in rows("zone_indicators", data_dir) if (row["temperature_c"] or 0) >= 38}
     order = {row["zone_id"]: row["zone_ord"] for row in rows("valid_zones", data_dir)}
     corners = defaultdict(set)

@@ -11,8 +11,9 @@ from landgauge.functions.geometry import POLYGONS_TYPE
 from landgauge.functions.grid import Grid
 from landgauge.operators.blocks import bitmap_terms, block_coverage, weigh_pixels
 from landgauge.operators.canopy import height_bitmaps
-from landgauge.operators.coverage import pixel_coverage
+from landgauge.operators.coverage import compact_coverage, join_coverage, pixel_coverage
 from landgauge.operators.zonal import zonal_sum
+from landgauge.operators.zones import inspect_zones
 from tests.support import brute
 from tests.support.compare import keyed
 from tests.support.world import EQUAL_AREA, MERCATOR, rectangle, ring
@@ -25,7 +26,7 @@ def zones_of(spark, shapes, crs=EQUAL_AREA):
         (key, crs, [[[(float(x), float(y)) for x, y in one] for one in polygon] for polygon in polygons])
         for key, polygons in enumerate(shapes)
     ]
-    return spark.createDataFrame(rows, f"zone_key bigint, crs string, polygons {POLYGONS_TYPE}")
+    return inspect_zones(spark.createDataFrame(rows, f"zone_key bigint, crs string, polygons {POLYGONS_TYPE}"))
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,29 @@ def test_blocks_give_the_same_weights(spark, shapes, weights, raster):
     assert keyed(weighted, ["zone_key", "px", "py"], "weight") == pytest.approx(weights, abs=1e-11)
 
 
+@pytest.mark.parametrize("max_listed", [0, 5])
+def test_runs_give_the_same_weights(spark, shapes, weights, raster, monkeypatch, max_listed):
+    monkeypatch.setattr("landgauge.operators.runs.MAX_LISTED_CELLS", max_listed)
+    zones = zones_of(spark, shapes)
+    by_pixel, by_block = compact_coverage(zones, UNIT_GRID), block_coverage(zones, UNIT_GRID)
+    for weighted in (join_coverage(by_pixel, raster), weigh_pixels(by_block, raster)):
+        assert keyed(weighted, ["zone_key", "px", "py"], "weight") == pytest.approx(weights, abs=1e-11)
+
+
+def test_a_pixel_counts_only_if_its_own_weight_exceeds_the_limit(spark):
+    slivers = [
+        rectangle(-9, -60, 5e-10, 0),
+        rectangle(0, -5e-10, 60, 9),
+        rectangle(7.5, -60, 7.5 + 5e-10, 0),
+        rectangle(-9, -60, 2e-9, 0),
+    ]
+    trees = spark.range(3600).selectExpr("id % 60 AS px", "id div 60 AS py", "5D AS height_m")
+
+    terms = bitmap_terms(block_coverage(zones_of(spark, slivers), UNIT_GRID), height_bitmaps(trees, [3]), UNIT_GRID)
+
+    assert keyed(zonal_sum(terms, "pixel_m2", "area"), "zone_key", "area") == {3: pytest.approx(1.2e-7, rel=1e-4)}
+
+
 def test_bitmaps_sum_each_pixel_under_the_highest_threshold_that_it_reaches(spark, shapes, weights, raster):
     heights = keyed(raster, ["px", "py"], "height_m")
     expected = Counter()

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from landgauge.errors import DataQualityError
 from landgauge.operators.clustering import with_clusters
 from landgauge.plans import models, scenes, trees
 from tests.support.compare import keyed, rows_of, sql_result
@@ -168,3 +169,9 @@ def test_downscaling_recovers_detail_that_the_thermal_pixels_hide(spark, world):
     assert math.dist(fine.temperature_c, actual) < 0.15 * math.dist(fine.coarse_c, actual)
     means = fine.groupby([fine.px // 3, fine.py // 3]).mean()
     np.testing.assert_allclose(means.temperature_c, means.coarse_c, atol=1e-9)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("landgauge.operators.clustering.MAX_PASSES", 1)
+    with pytest.raises(DataQualityError, match="not settled"):
+        with_clusters(spark.range(50).selectExpr("double(id) AS x"), ["x"], 3, "cluster")

@@ -1,6 +1,5 @@
 """Coordinate systems, and the validity and measures of zones."""
 
-import cmath
 import json
 import math
 from collections import defaultdict
@@ -9,13 +8,14 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from landgauge.functions.crs import ECCENTRICITY, KNOWN_CRS, SEMI_MAJOR_M, convert_x, convert_y
+from landgauge.functions.crs import KNOWN_CRS, SEMI_MAJOR_M, convert_x, convert_y
 from landgauge.functions.projections import MOLLWEIDE
 from landgauge.operators.locations import location_features
 from landgauge.plans import zones
 from landgauge.plans.indicators import indicators_to_geojson
 from tests.support import brute
 from tests.support.compare import keyed, rows_of, sql_result, stored
+from tests.support.geodesy import transverse_mercator
 from tests.support.world import EQUAL_AREA, LON_LAT, MERCATOR, feature, feature_collection, rectangle, ring
 
 
@@ -78,18 +78,6 @@ def test_each_invalid_zone_gets_its_first_fault(spark, world, output_dir):
     assert rows_of(stored(spark, output_dir, "unknown_crs"), "crs") == [(None,), ("epsg:4326",)]
 
 
-def transverse_mercator(lon_from_meridian, lat):
-    """Northing plus i times easting: the meridian arc, continued to complex isometric latitudes."""
-    e = ECCENTRICITY
-    isometric = complex(math.asinh(math.tan(lat)) - e * math.atanh(e * math.sin(lat)), lon_from_meridian)
-    latitude = lat
-    for _ in range(30):
-        latitude = 2 * cmath.atan(cmath.tanh((isometric + e * cmath.atanh(e * cmath.sin(latitude))) / 2))
-    nodes, weights = np.polynomial.legendre.leggauss(30)
-    curvature = (1 - e**2) / (1 - (e * np.sin(latitude * (nodes + 1) / 2)) ** 2) ** 1.5
-    return 0.9996 * SEMI_MAJOR_M * latitude / 2 * (weights @ curvature)
-
-
 def test_utm_matches_the_exact_projection_and_mollweide_inverts(spark, world):
     places = {
         32614: rectangle(-99.19, 19.42, -99.18, 19.43),

@@ -35,6 +35,7 @@ def winter(world):
     world.scene(6, "2024-01-10", {(0, 0): 60000}, mission=8)
     world.scene(7, None, {(0, 0): 60000})
     world.scene(8, "2024-01-10", {(0, 0): 60000}, grid="undefined")
+    world.scene(9, "2024-01-10", {(0, 0): 60000}, grid="polar")
     return world.save()
 
 
@@ -47,6 +48,8 @@ def test_temperature_is_a_weighted_mean_of_clear_pixel_means(spark, winter, outp
     assert rows_of(stored(spark, output_dir, "invalid_zones")) == [("broken", 1, "open_ring")]
     failed = stored(spark, output_dir, "temperature_failed_locations")
     assert rows_of(failed, "location_id", "reason") == [(2, "no_imagery")]
+    unusable = stored(spark, output_dir, "unusable_images")
+    assert rows_of(unusable, "image_id", "reason") == [(8, "unknown_grid"), (9, "unsupported_crs")]
 
 
 def test_a_strict_job_fails_without_imagery_and_writes_no_metric(spark, winter, output_dir):

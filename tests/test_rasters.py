@@ -1,14 +1,18 @@
 """Resampling and the written raster products."""
 
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
 
-from landgauge.errors import ParameterError
+from landgauge.errors import NoImageryError, ParameterError
 from landgauge.functions.grid import Grid
 from landgauge.functions.seasons import SEASONS, Season, season_first_day, season_label, season_last_day
 from landgauge.plans import catalog, rasters, scenes, trees
 from landgauge.sources.metadata import grid_of
+from landgauge.sources.store import OutputFolder
+from tests.support import brute
 from tests.support.compare import assert_matches_sql, keyed, rows_of, stored
 from tests.support.world import MERCATOR, rectangle
 
@@ -43,6 +47,19 @@ def test_a_coarse_tile_serves_four_pixels_of_the_written_mosaic(spark, world, ou
     assert grid_of(stored(spark, output_dir, "mosaic")) == Grid("wm1", MERCATOR, 0.0, 0.0, 1.0)
 
 
+def test_each_location_gets_its_mosaic_on_the_grid_of_its_first_tile(spark, world, output_dir):
+    world.zone("coarse first", rectangle(1, -3, 3, -1), MERCATOR, location=1)
+    world.zone("fine first", rectangle(101, -2, 103, -1), MERCATOR, location=2)
+    world.tile(1, {(1, 1): 3.0}, grid="wm2")
+    world.tile(2, {(1, 1): 9.0, (2, 2): 5.0, (101, 1): 7.0})
+    world.tile(3, {(51, 1): 0.0}, grid="wm2")
+
+    mosaic = rasters.first_grid_mosaic(spark, world.save(), output_dir=output_dir)
+
+    assert rows_of(mosaic) == [(1, "wm2", 1, 1, 5.0, 2), (2, "wm1", 101, 1, 7.0, 2), (2, "wm1", 102, 1, 0.0, 1)]
+    assert keyed(stored(spark, output_dir, "first_grid_mosaic_grids"), "location_id", "cell_size") == {1: 2.0, 2: 1.0}
+
+
 def test_a_footprint_that_only_touches_a_box_meets_it(spark, world):
     world.scene(1, "2024-01-01", {(0, 0): 44000})
     world.zone("touching", rectangle(60, 30, 90, 60), location=1)
@@ -90,6 +107,34 @@ def test_tree_fractions_can_be_clipped_to_a_region(spark, grove):
         rasters.tree_fraction_raster(spark, grove, clip={"type": "Point", "coordinates": [0, 0]})
 
 
+def test_a_clip_region_counts_the_pixels_that_it_covers_without_listing_its_inside(spark, world):
+    world.zone("wood", rectangle(-20.5, -17.0000001, 13, 22), MERCATOR)
+    world.tile(1, {(px, py): 5.0 for px in range(-30, 30, 3) for py in range(-30, 30, 2)})
+    data_dir, shape = world.save(), [brute.star(random.Random(5), 0, 0, 40), brute.star(random.Random(6), 0, 0, 8)]
+
+    def clipped(rings):
+        degrees = [[(x * DEGREES_PER_UNIT, y * DEGREES_PER_UNIT) for x, y in one] for one in rings]
+        return rasters.tree_fraction_raster(spark, data_dir, factor=4, clip={"type": "Polygon", "coordinates": degrees})
+
+    covered = [(px, py) for px, py in brute.pixel_weights([shape], 1) if -21 <= px < 13 and -22 <= py < 17]
+    pixels = Counter((px // 4, py // 4) for px, py in covered)
+    wooded = Counter((px // 4, py // 4) for px, py in covered if px % 3 == py % 2 == 0)
+    found = rows_of(clipped(shape), "cell_x", "cell_y", "pixel_count", "tree_pixels")
+    assert found == sorted((*cell, count, wooded[cell]) for cell, count in pixels.items())
+    # This region has a thousand million pixels.
+    whole_box = rows_of(rasters.tree_fraction_raster(spark, data_dir, factor=4))
+    assert rows_of(clipped(rectangle(-16_000, -16_000, 16_000, 16_000)[0])) == whole_box
+
+
+@pytest.mark.parametrize("job", [rasters.temperature_raster, rasters.tree_area_raster, rasters.tree_fraction_raster])
+def test_a_failed_strict_run_leaves_the_earlier_raster(spark, world, output_dir, job):
+    earlier = OutputFolder(spark, output_dir).publish(job.__name__, spark.sql("SELECT 7L AS px"))
+    world.zone("without imagery", rectangle(0, -30, 30, 0))
+    with pytest.raises(NoImageryError):
+        job(spark, world.save(), output_dir=output_dir, strict=True)
+    assert rows_of(stored(spark, output_dir, job.__name__)) == rows_of(earlier)
+
+
 def test_the_temperature_raster_takes_any_mission_and_dates(spark, world):
     world.zone("field", rectangle(0, -30, 30, 0))
     for day in (1, 2, 3):

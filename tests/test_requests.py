@@ -1,6 +1,7 @@
 """Validation and answering of requests. All documents here, the corrupted ones too, are made up for the tests."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,7 +25,14 @@ def verdicts(job, spark, world, cases):
     return [(found[number], document) for number, (_, document) in enumerate(documents)], documents
 
 
-def test_parameters_are_checked_by_their_json_types(spark, world):
+@pytest.fixture(params=["whole", "in parts"])
+def either_parser(request, monkeypatch):
+    """Has documents parsed as short ones are, and then as very long ones are."""
+    if request.param == "in parts":
+        monkeypatch.setattr("landgauge.sources.geojson.MAX_WHOLE_DOCUMENT_BYTES", -1)
+
+
+def test_parameters_are_checked_by_their_json_types(spark, world, either_parser):
     def asking(metric, parameters):
         return f'{{"input": {{"parameters": {parameters}}}, "metric": "{metric}"}}'
 
@@ -55,7 +63,7 @@ def test_parameters_are_checked_by_their_json_types(spark, world):
         requests.check_request_parameters(spark, world.save(), strict=True)
 
 
-def test_locations_get_their_first_fault(spark, world):
+def test_locations_get_their_first_fault(spark, world, either_parser):
     def of(*features, crs=MERCATOR):
         return request_document("anything", None, list(features), crs)
 
@@ -110,6 +118,17 @@ def test_the_zone_table_is_a_round_trip_of_the_documents(spark, data_dir, output
     assert refused == {request_id: reason for request_id, reason in verdict.items() if reason != "ok"}
 
 
+def test_long_and_huge_numbers_in_properties_keep_their_value(spark, world, either_parser):
+    properties = f'{{"huge": -1e400, "long": [{"7" * 45}, 0.{"3" * 50}], "text": "1e400 \\" 2", "tiny": 5E-400}}'
+    document = json.dumps(request_document("any", None, [feature("1e5", SQUARE, "PROPERTIES"), PLOT]))
+    world.request(1, document.replace('"PROPERTIES"', properties))
+
+    first, second = sorted(requests.zones_from_geojson(spark, world.save()).collect())
+
+    assert json.loads(first.props_json, parse_float=Decimal) == json.loads(properties, parse_float=Decimal)
+    assert (first.zone_id, first.property_count, first.polygons, second.props_json) == ("1e5", 4, SQUARE, None)
+
+
 def test_requests_are_answered_with_their_own_parameters_and_once_after_a_rerun(spark, world, output_dir):
     world.scene(1, "2024-07-01", {(0, 0): 48000})
     world.scene(2, "2023-07-01", {(0, 0): 45000})

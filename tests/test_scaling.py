@@ -7,11 +7,15 @@ import pytest
 
 from landgauge.execution import join_back
 from landgauge.jobs import all_jobs
-from landgauge.operators.coverage import join_coverage
+from landgauge.operators.blocks import block_coverage
+from landgauge.operators.coverage import compact_coverage, join_coverage
+from landgauge.operators.pruning import has_id_among
+from landgauge.plans.imagery import Imagery
 from landgauge.plans.indicators import zone_indicators
 from landgauge.plans.ingest import ingest_rasters
 from landgauge.plans.study import Study
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.world import LON_LAT, rectangle
 
 
 def plan_of(result):
@@ -20,7 +24,9 @@ def plan_of(result):
 
 @pytest.fixture
 def as_if_large(monkeypatch, setting, large_stores):
-    monkeypatch.setattr("landgauge.plans.imagery.MIN_PRUNED_BYTES", 0)
+    monkeypatch.setattr("landgauge.operators.pruning.MAX_LISTED_IDS", 3)
+    monkeypatch.setattr("landgauge.operators.runs.MAX_LISTED_CELLS", 1)
+    monkeypatch.setattr("landgauge.plans.requests.MAX_BITMAP_HEIGHTS", 0)
     monkeypatch.setattr("landgauge.execution.MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr("landgauge.sources.archive.MAX_CONSTANT_GRIDS", 1)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -28,11 +34,12 @@ def as_if_large(monkeypatch, setting, large_stores):
 
 
 @pytest.mark.parametrize("name", ["zone_indicators", "run_metric_requests", "urban_heat_island", "amenities_in_reach"])
-def test_results_are_the_same_with_pruning_and_without_broadcasts(spark, small_sample_dir, as_if_large, name):
+def test_results_are_the_same_with_runs_and_without_broadcasts(spark, small_sample_dir, as_if_large, name):
     assert assert_matches_sql(all_jobs()[name](spark, small_sample_dir), name, small_sample_dir) > 0
 
 
-def test_scans_of_large_tables_are_narrowed_to_the_images_and_the_region(spark, small_sample_dir, as_if_large):
+def test_scans_are_narrowed_to_the_images_and_the_region(spark, small_sample_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", "100000")
     study = Study.open(spark, small_sample_dir)
     assert "In(image_id" in plan_of(study.temperature())
     assert "GreaterThanOrEqual(height_m,3.0)" in plan_of(study.tree_area())
@@ -40,6 +47,60 @@ def test_scans_of_large_tables_are_narrowed_to_the_images_and_the_region(spark,
     assert "EqualTo(epoch_year,2020)" in built and "GreaterThanOrEqual(px," in built
 
 
+def test_very_many_images_are_still_named_to_the_scan_as_ranges(spark):
+    wanted = spark.range(10**6).where("id % 100000 < 4000")
+    assert spark.range(10**6).where(has_id_among(wanted, "id")).count() == 40_000
+
+
+def test_the_land_between_two_towns_is_not_read(spark, world):
+    for location, px in enumerate((0, 20_000)):
+        world.zone(f"town {location}", rectangle(100 * px, -100, 100 * px + 100, 0), location=location)
+    for px in (0, 10_000, 20_000):
+        world.built((px, 0), {2020: 1.0})
+    assert rows_of(Study.open(spark, world.save()).imagery.built(2020), "px") == [(0,), (20_000,)]
+
+
+def test_a_pixel_outside_its_footprint_counts_for_no_job(spark, world):
+    world.zone("field", rectangle(0, -30, 30, 0))
+    world.scene(1, "2024-07-01", {(0, 0): 44000})
+    world.scene(2, "2024-07-02", {(9, 0): 44000})
+    world.scene(3, "2024-07-03", {(9000, 0): 44000})
+    world.add("scene_pixels", (2, 0, 0, 50000, 0), (3, 0, 0, 50000, 0))
+    study = Study.open(spark, world.save())
+    for imagery in (study.imagery, Imagery(study.archive)):
+        assert rows_of(imagery.composite().where("px = 0"), "clear_count") == [(1,)]
+
+
+def test_the_coverage_of_a_ten_degree_zone_follows_its_outline(spark, world):
+    world.zone("country", rectangle(-5, -5, 5, 5), LON_LAT)
+    world.scene(1, "2024-07-01", {(7, 9000): 44000})
+    world.tile(2, {(0, 0): 5.0})
+    world.built((-3, -4000), {2020: 1234.0})
+    study = Study.open(spark, world.save())
+
+    # The zone covers 1.4e9 thermal pixels and 3e8 blocks of canopy.
+    assert compact_coverage(study.zones, study.archive.thermal_grid).count() < 600_000
+    assert block_coverage(study.zones, study.archive.canopy_grid).count() < 300_000
+    (row,) = zone_indicators(spark, world.save()).collect()
+    measured = row.temperature_c, row.tree_coverage_m2, row.urbanized_area_m2
+    assert measured == pytest.approx((26.24288, 0.9933056, 1234))
+
+
+def test_a_store_is_completed_by_later_files_and_later_catalog_rows(spark, world):
+    world.zone("field", rectangle(0, -30, 30, 0))
+    world.scene(1, "2024-07-01", {(0, 0): 44000})
+    world.add("scene_pixels", (2, 0, 0, 45000, 0))
+    ingest_rasters(spark, world.save(), output_dir=f"{world.path}/raster_store")
+    world.scene(2, "2024-07-02", {(1, 0): 45000})
+    world.scene(3, "2024-07-03", {(0, 0): 46000})
+
+    composite = Study.open(spark, world.save()).imagery.composite()
+
+    assert rows_of(composite, "px", "clear_count") == [(0, 3), (1, 1)]
+    delivered = [name.rpartition("/")[2] for name in composite.inputFiles() if "/scene_pixels.parquet/" in name]
+    assert delivered == ["part-1.parquet"]
+
+
 def test_jobs_read_the_raster_store_once_it_is_loaded(spark, small_sample_dir, tmp_path, as_if_large):
     for table in ("grids", "images", "zones", "population"):
         (tmp_path / f"{table}.parquet").symlink_to(f"{small_sample_dir}/{table}.parquet")

@@ -66,7 +66,9 @@ def test_points_meet_the_rectangles_that_hold_them(spark):
     assert rows_of(pairs, "a", "b") == [(a[0], b[0]) for a, b in product(boxes, points) if meet(a, b)]
 
 
-def test_overlaps_match_polygon_clipping(spark, world):
+@pytest.mark.parametrize("max_listed", [0, 256], ids=["with runs", "block by block"])
+def test_overlaps_match_polygon_clipping(spark, world, monkeypatch, max_listed):
+    monkeypatch.setattr("landgauge.operators.runs.MAX_LISTED_CELLS", max_listed)
     rng = random.Random(3)
     shapes = {"é": rectangle(0, 0, 128, 64), "Z": rectangle(128, 0, 200, 64), "a": rectangle(0, 0, 128, 64)}
     for number in range(15):
@@ -84,6 +86,15 @@ def test_overlaps_match_polygon_clipping(spark, world):
     assert overlaps.where("zone_a = 'a' AND zone_b = 'é'").first()[3:] == (1.0, 1.0)
 
 
+def test_zones_overlap_exactly_along_a_jagged_border_of_24000_vertices(spark, world):
+    border = [(30.0 + 20 * (step % 2), 2.0 * step) for step in range(24_001)]
+    world.zone("west", [[[*border, (-900, 48_000), (-900, 0), border[0]]]], location=1)
+    shifted = [(x - 3, y) for x, y in border]
+    world.zone("east", [[[*shifted, (900, 48_000), (900, 0), shifted[0]]]], location=2)
+
+    assert rows_of(zones.zone_overlaps(spark, world.save()), "overlap_m2") == [(pytest.approx(3 * 48_000),)]
+
+
 def test_overlaps_of_the_sample_zones_match_polygon_clipping(spark, small_sample_dir):
     shapes = {}
     for vertex in sql_result("vertices", small_sample_dir).sort_by("vertex_no").to_pylist():

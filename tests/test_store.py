@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -26,15 +27,30 @@ def test_later_rows_replace_earlier_ones_with_the_same_key(spark, table, monkeyp
     content = [("a", None, 1), ("b", 2, None), ("c", 3, 2)]
     assert rows_of(table.read()) == content
 
-    monkeypatch.setattr("landgauge.sources.store.MAX_LIVE_COMMITS", 2)
+    monkeypatch.setattr("landgauge.sources.store.MAX_LIVE_COMMITS", 1)
     table.compact()
     assert rows_of(table.read()) == content
-    assert [commit.label for commit in table.commits()] == ["third"]
+    assert [(commit.kind, commit.label) for commit in table.commits() if "part=1" in commit.partitions] == [
+        ("fold", "third")
+    ]
 
     table.replace(spark.createDataFrame([("z", 9, 1)], SCHEMA))
     assert rows_of(table.read()) == [("z", 9, 1)]
 
 
+def test_compaction_leaves_other_partitions_and_settled_history_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("landgauge.sources.store.MAX_LIVE_COMMITS", 3)
+    table.append(spark.sql("SELECT 'elsewhere' AS name, 0 AS amount, 2 AS part"))
+    for number in range(12):
+        table.append(spark.sql(f"SELECT 'row {number % 10}' AS name, {number} AS amount, 1 AS part"))
+        table.compact()
+
+    assert rows_of(table.read(), "amount") == [(0,), *((number,) for number in range(2, 12))]
+    folds = list(Path(table.path).glob("*fold*/*/*.parquet"))
+    assert {path.parent.name for path in folds} == {"part=1"}
+    assert len(table.commits()) <= 5 and sum(pq.read_metadata(path).num_rows for path in folds) <= 20
+
+
 def test_a_failed_write_leaves_the_content_as_it_was(spark, table):
     table.replace(spark.createDataFrame([("a", 1, 1)], SCHEMA))
     failing = spark.range(3, numPartitions=3).selectExpr("'b' AS name", "int(1 / (id - 2)) AS amount", "1 AS part")
@@ -81,6 +97,24 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     assert outside.exists() and not any(folder.exists() for folder in inside)
 
 
+def test_a_job_keeps_only_the_scratch_folders_that_its_result_reads(spark):
+    made = []
+
+    def stored_copy(rows):
+        made.append(Path((copy := materialize(rows)).inputFiles()[0].removeprefix("file:")))
+        return copy
+
+    @folders.releases_scratch
+    def job(spark, fails=False):
+        result = stored_copy(stored_copy(spark.range(3)))
+        return result.select("missing" if fails else "id")
+
+    assert job(spark).count() == 3
+    with pytest.raises(PySparkException):
+        job(spark=spark, fails=True)
+    assert [path.exists() for path in made] == [False, True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -2,17 +2,21 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from landgauge.incremental.temperatures import TemperatureLedger
+from landgauge.plans.study import Study
 from landgauge.sources.schemas import SCHEMAS
+from landgauge.sources.store import OutputFolder
 from landgauge.streaming.canopy import stream_tree_coverage
 from landgauge.streaming.requests import stream_metric_requests
 from landgauge.streaming.scenes import stream_heat_spells, stream_scene_arrivals, stream_seasonal_temperature
 from tests.support.compare import assert_matches_sql, keyed, rows_of, sql_result, stored
 from tests.support.outage import outage_before_writing
-from tests.support.world import rectangle
+from tests.support.world import MERCATOR, rectangle
 
 
 class Feed:
@@ -77,6 +81,46 @@ def test_late_scenes_extend_split_and_withdraw_spells(spark, world, output_dir,
     assert spells_after({22: cool, 7: (cool, 8)}) == [(1, 10, 3)]
 
 
+def test_pixels_wait_for_their_catalog_row(spark, world, output_dir):
+    world.zone("garden", rectangle(0, -2, 2, 0), MERCATOR)
+    world.add("canopy_pixels", (1, 0, 0, 9.0))
+    world.tile(2, {(0, 0): 30.0}, grid="polar")
+
+    def tallest_and_waiting():
+        (zone,) = stream_tree_coverage(spark, world.save(), output_dir=output_dir).collect()
+        return zone.max_height_m, keyed(stored(spark, output_dir, "uncatalogued_canopy_pixels"), "image_id", "reason")
+
+    assert tallest_and_waiting() == (None, {1: "unknown_image", 2: "unsupported_crs"})
+    world.tile(1, {(1, 0): 4.0})
+    assert tallest_and_waiting() == (9.0, {2: "unsupported_crs"})
+
+
+def test_a_batch_for_one_town_touches_nothing_of_another_even_when_it_compacts(
+    spark, world, output_dir, large_stores, monkeypatch
+):
+    monkeypatch.setattr("landgauge.sources.store.MAX_LIVE_COMMITS", 1)
+    world.zone("here", rectangle(0, -30, 30, 0))
+    world.zone("there", rectangle(900_000, -30, 900_030, 0))
+    study = Study.open(spark, world.save())
+    ledger = TemperatureLedger.by_day(OutputFolder(spark, output_dir), study.zones, study.archive.thermal_grid)
+
+    def merge(image_id, columns):
+        seen = spark.sql(f"SELECT {image_id}L, date'2024-07-01', explode(array({columns})), 0L, 44000")
+        ledger.merge(observations := seen.toDF("image_id", "acquired_on", "px", "py", "st_b10"))
+        ledger.compact()
+        return observations
+
+    merge(1, "0L, 30000L")
+    (far_file,) = Path(output_dir).glob("daily_observations/*/*/area_x=3/*/*.parquet")
+    # The other town's file is spoilt on purpose, so that any read of it would fail.
+    far_file.write_bytes(b"not a table")
+    batch = merge(2, "0L")
+
+    assert [path.name for path in Path(output_dir).glob("daily_observations/*fold*/*/*")] == ["area_x=0"]
+    assert rows_of(ledger.coverage_near(batch), "zone_id") == [("here",)]
+    assert keyed(ledger.temperatures.read(), "zone_id", "clear_count") == {"here": 2, "there": 1}
+
+
 def test_arrivals_are_counted_per_revisit_cycle(spark, world):
     world.scene(1, "1970-01-16T23:59", {(0, 0): 1}, delay_days=16)
     world.scene(2, "1970-01-17T00:00", {(0, 0): 1}, delay_days=16.01)

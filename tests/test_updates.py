@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from landgauge.functions.bands import EPOCHS
+from landgauge.incremental.latest_metrics import LatestMetrics
 from landgauge.plans import updates
 from landgauge.plans.backfill import MetricStore, backfill_metrics
 from landgauge.plans.ingest import ingest_rasters
@@ -55,6 +56,23 @@ def test_latest_metrics_survive_late_requests_replays_and_a_stop(spark, world, o
     assert latest.collect() == [("planning", "urbanized_area", "2020", "a", 2, None, 3)]
 
 
+def test_merged_requests_are_not_measured_again(spark, world, output_dir, monkeypatch):
+    for request_id in (1, 2):
+        world.request(request_id, request_document("urbanization_year", None, [feature("a", rectangle(0, 0, 9, 9))]))
+    LatestMetrics(OutputFolder(spark, output_dir)).merge(
+        spark.sql("SELECT 'planning', 'urbanization_year', 'all', 'a', timestamp'2025-01-01', 1L, 1990D").toDF(
+            "requester", "metric", "slice_name", "zone_id", "submitted_at", "request_id", "metric_value"
+        )
+    )
+
+    def stop_at_measuring(_archive, requests):
+        raise LookupError(rows_of(requests, "request_id"))
+
+    monkeypatch.setattr(updates, "RequestBatch", stop_at_measuring)
+    with pytest.raises(LookupError, match=r"^\[\(2,\)\]$"):
+        updates.upsert_latest_metrics(spark, world.save(), output_dir=output_dir)
+
+
 def test_late_scenes_revise_only_their_zones_and_only_once(spark, world, output_dir):
     for px, name in enumerate(["revised", "first seen late", "untouched"]):
         world.zone(name, rectangle(30 * px, -60, 30 * px + 30, 0))
@@ -67,6 +85,12 @@ def test_late_scenes_revise_only_their_zones_and_only_once(spark, world, output_
         assert assert_matches_sql(report, "merge_late_scenes", data_dir) == 2
         assert rows_in_last_commit(spark, output_dir, "seasonal_temperatures") == written
 
+    world.scene(3, "2024-08-02", {(1, 0): 46000})
+    world.scene(4, "2024-08-18", {(1, 0): 51000}, delay_days=40)
+    report = updates.merge_late_scenes(spark, world.save(), output_dir=output_dir)
+    # 46000 is 33.07892 °C, and the mean of 46000, 47000 and 51000 is 39.91496 °C.
+    assert rows_of(report)[0] == pytest.approx(("first seen late", 2024, "summer", 2, 33.07892, 39.91496))
+
 
 def test_a_new_epoch_is_merged_without_the_older_ones(spark, world, tmp_path, output_dir):
     only_new_epoch = World(tmp_path / "new")
@@ -83,6 +107,48 @@ def test_a_new_epoch_is_merged_without_the_older_ones(spark, world, tmp_path, ou
         assert rows_in_last_commit(spark, output_dir, "urbanization_years") == written
 
 
+def test_skipped_epochs_and_new_reshaped_or_removed_zones_are_merged_rightly(spark, world, tmp_path, output_dir):
+    later = World(tmp_path / "later")
+    for tables, places in ((world, {"kept": 0, "moved": 1, "removed": 1}), (later, {"kept": 0, "moved": 2, "new": 1})):
+        for name, px in places.items():
+            tables.zone(name, rectangle(100 * px, -100, 100 * px + 100, 0))
+        for px, crossing in enumerate((2020, 1980, 2025)):
+            tables.built((px, 0), {epoch: 3000.0 * (epoch >= crossing) for epoch in EPOCHS})
+    updates.append_epoch(spark, world.save(), epoch=2015, output_dir=output_dir)
+
+    report = updates.append_epoch(spark, later.save(), epoch=2025, output_dir=output_dir)
+
+    assert rows_of(report) == [("kept", 2020, 2020, False), ("moved", None, 2025, True), ("new", 1980, 1980, False)]
+
+
+def test_a_new_release_measures_only_what_it_changes_and_only_once(spark, world, tmp_path, output_dir):
+    release = World(tmp_path / "release")
+    for tables, surface, widths in (
+        (world, 1000.0, {"same": 10, "wider": 10, "gone": 10, "broken": 10}),
+        (release, 3000.0, {"same": 10, "wider": 20, "new": 10, "broken": 0}),
+    ):
+        tables.built((0, 0), {2020: surface})
+        for name, width in widths.items():
+            tables.zone(name, rectangle(0, -100, width, 0))
+    updates.sync_zone_metrics(spark, world.save(), output_dir=output_dir)
+
+    report = updates.sync_zone_metrics(spark, release.save(), output_dir=output_dir)
+
+    earlier, nothing = (None, 0, 100, None), (None,) * 4
+    assert rows_of(report) == [
+        pytest.approx(("broken", "removed", *earlier, *nothing)),
+        pytest.approx(("gone", "removed", *earlier, *nothing)),
+        pytest.approx(("new", "added", *nothing, None, 0, 300, 2020)),
+        pytest.approx(("same", "unchanged", *earlier, *earlier)),
+        pytest.approx(("wider", "reshaped", *earlier, None, 0, 600, 2020)),
+    ]
+    table = OutputFolder(spark, output_dir).table("zone_metrics")
+    commits = table.commits()
+    again = updates.sync_zone_metrics(spark, release.save(), output_dir=output_dir)
+    assert table.commits() == commits and rows_of(table.read(), "zone_id") == [("new",), ("same",), ("wider",)]
+    assert rows_of(again, "change_type") == [("unchanged",)] * 3
+
+
 def test_ingestion_accounts_for_every_row_and_loads_nothing_twice(spark, world, output_dir):
     world.scene(1, "2024-07-01", {(0, 0): 44000, (1, 0): (45000, 8), (2, 0): (0, 0), (-99999, 0): 44000})
     world.scene(2, None, {(0, 0): 44000})
@@ -111,15 +177,15 @@ def test_a_backfill_resumes_without_redoing_finished_slices(spark, world, output
     world.scene(1, "2024-07-01", {(0, 0): 44000})
     world.tile(2, {(0, 0): 5.0})
     world.built((0, 0), {2020: 4000.0})
-    with outage_before_writing("temperature"):
+    with outage_before_writing("temperature", after=3):
         backfill_metrics(spark, world.save(), output_dir=output_dir)
     store = MetricStore(OutputFolder(spark, output_dir))
-    assert store.read("temperature").isEmpty()
-    finished = store.finished("urbanized_area")
+    finished, seasons = store.finished("urbanized_area"), store.finished("temperature")
+    assert len(seasons) == 12
 
     content = backfill_metrics(spark, world.save(), output_dir=output_dir)
     assert assert_matches_sql(content, "backfill_metrics", world.path) == 58
-    assert store.finished("urbanized_area") == finished
+    assert store.finished("urbanized_area") == finished and store.finished("temperature").items() > seasons.items()
 
     world.built((0, 0), {2010: 1000.0, 2015: 1000.0})
     content = backfill_metrics(spark, world.save(), output_dir=output_dir, redo=["urbanized_area/2015"])
