@@ -1,8 +1,9 @@
 """Gated attention over the passages of a document, trained from the document's label alone.
 
-Follows Ilse, Tomczak and Welling, *Attention-based deep multiple instance learning*, ICML 2018. A passage ``x`` is
-encoded as ``h = tanh(x E + e)`` and gets the weight ``softmax((tanh(h V) * sigmoid(h U)) w)`` among its document's
-passages. The weighted sum of the encodings goes through a logistic unit.
+Follows Ilse, Tomczak and Welling, *Attention-based deep multiple instance learning*, ICML 2018. A passage's
+input ``x`` is its standardised features and the sum of learnt embeddings of its distinct words. It is encoded as
+``h = tanh(x E + e)`` and gets the weight ``softmax((tanh(h V) * sigmoid(h U)) w)`` among its document's passages. The
+weighted sum of the encodings goes through a logistic unit.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from landgauge.llm.passages import FEATURES, WORD_BUCKETS, Bags
 from landgauge.llm.words import owners, running_offsets
 
 Weights = dict[str, np.ndarray]
 
-ENCODING_SIZE, ATTENTION_SIZE = 32, 16
+EMBEDDING_SIZE, ENCODING_SIZE, ATTENTION_SIZE = 2, 32, 16
 
 _BAGS_PER_STEP = 48
 _LEARNING_RATE, _WEIGHT_DECAY = 4e-3, 1e-4
@@ -33,36 +35,39 @@ class AttentionModel:
     centre: np.ndarray
     spread: np.ndarray
 
-    def predict(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For bags of the rows between consecutive bounds: each bag's probability, and each row's attention."""
-        result = _Pass(self.weights, (features - self.centre) / self.spread, bounds)
+    def predict(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's probability, and each passage's share of its text's attention."""
+        result = ForwardPass(self, bags)
         return result.probabilities, result.attention
 
 
-def fit_attention(bags: Sequence[np.ndarray], labels: np.ndarray, feature_count: int, steps: int) -> AttentionModel:
-    """Minimises cross-entropy with Adam on seeded minibatches. Without bags, every probability is 0.5."""
+def fit_attention(bags: Sequence[Bags], labels: np.ndarray, steps: int) -> AttentionModel:
+    """Minimises cross-entropy with Adam on seeded minibatches of single texts. Without any, all texts get 0.5."""
     random = np.random.default_rng(0)
-    model = AttentionModel(_initial_weights(feature_count, random), *_standardisation(bags, feature_count))
+    model = AttentionModel(_initial_weights(random), *_standardisation(bags))
     means, squares = ({name: np.zeros_like(value) for name, value in model.weights.items()} for _ in range(2))
     for step in range(1, steps + 1 if len(bags) else 0):
         chosen = random.integers(len(bags), size=_BAGS_PER_STEP)
-        features = (np.concatenate([bags[bag] for bag in chosen]) - model.centre) / model.spread
-        bounds = running_offsets([len(bags[bag]) for bag in chosen])
-        rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for name, gradient in _Pass(model.weights, features, bounds).gradients(labels[chosen]).items():
-            gradient = gradient + _WEIGHT_DECAY * model.weights[name]
+        gradients = ForwardPass(model, Bags.joined(bags[text] for text in chosen)).gradients(labels[chosen])
+        rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for name, weight in model.weights.items():
+            gradient = gradients[name] + _WEIGHT_DECAY * weight
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.001 * (gradient**2 - squares[name])
-            model.weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
+            weight -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
     return model
 
 
-class _Pass:
-    """One forward pass over some bags, with the activations that its gradients need."""
+class ForwardPass:
+    """The model applied to some texts, with the activations that its gradients need."""
 
-    def __init__(self, weights: Weights, features: np.ndarray, bounds: np.ndarray) -> None:
-        self.weights, self.features, self.starts, self.bag = weights, features, bounds[:-1], owners(bounds)
-        self.encoded = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
+    def __init__(self, model: AttentionModel, bags: Bags) -> None:
+        weights, bounds = model.weights, running_offsets(bags.sizes)
+        self.weights, self.words, self.starts, self.bag = weights, bags.words, bounds[:-1], owners(bounds)
+        self.passage_of = owners(running_offsets(bags.word_counts))
+        embedded = (np.bincount(self.passage_of, axis[bags.words], bounds[-1]) for axis in weights["embeddings"])
+        self.inputs = np.column_stack([(bags.features - model.centre) / model.spread, *embedded])
+        self.encoded = np.tanh(self.inputs @ weights["encoder"] + weights["encoder_bias"])
         self.content, self.gate = np.tanh(self.encoded @ weights["content"]), _sigmoid(self.encoded @ weights["gate"])
         logits = (self.content * self.gate) @ weights["attention"]
         odds = np.exp(logits - np.maximum.reduceat(logits, self.starts)[self.bag])
@@ -82,8 +87,11 @@ class _Pass:
         at_encoded = (
             self.attention[:, None] * at_pooled + at_content @ weights["content"].T + at_gate @ weights["gate"].T
         ) * (1 - self.encoded**2)
+        at_embedded = weights["encoder"][FEATURES:] @ at_encoded.T
+        at_words = (np.bincount(self.words, axis[self.passage_of], WORD_BUCKETS) for axis in at_embedded)
         return {
-            "encoder": self.features.T @ at_encoded,
+            "embeddings": np.stack(list(at_words)),
+            "encoder": self.inputs.T @ at_encoded,
             "encoder_bias": at_encoded.sum(axis=0),
             "content": self.encoded.T @ at_content,
             "gate": self.encoded.T @ at_gate,
@@ -93,12 +101,13 @@ class _Pass:
         }
 
 
-def _initial_weights(feature_count: int, random: np.random.Generator) -> Weights:
+def _initial_weights(random: np.random.Generator) -> Weights:
     def scaled(*shape: int) -> np.ndarray:
         return random.standard_normal(shape) * 0.5 / np.sqrt(shape[0])
 
     return {
-        "encoder": scaled(feature_count, ENCODING_SIZE),
+        "embeddings": np.zeros((EMBEDDING_SIZE, WORD_BUCKETS)),
+        "encoder": scaled(FEATURES + EMBEDDING_SIZE, ENCODING_SIZE),
         "encoder_bias": np.zeros(ENCODING_SIZE),
         "content": scaled(ENCODING_SIZE, ATTENTION_SIZE),
         "gate": scaled(ENCODING_SIZE, ATTENTION_SIZE),
@@ -108,9 +117,9 @@ def _initial_weights(feature_count: int, random: np.random.Generator) -> Weights
     }
 
 
-def _standardisation(bags: Sequence[np.ndarray], feature_count: int) -> tuple[np.ndarray, np.ndarray]:
+def _standardisation(bags: Sequence[Bags]) -> tuple[np.ndarray, np.ndarray]:
     """By the middle passage of every bag, so that long documents don't outweigh short ones."""
-    middles = np.array([bag[len(bag) // 2] for bag in bags] or [np.zeros(feature_count)], np.float32)
+    middles = np.array([bag.features[bag.sizes[0] // 2] for bag in bags] or [np.zeros(FEATURES)], np.float32)
     return middles.mean(axis=0, dtype=np.float64), np.maximum(middles.std(axis=0), _MIN_SPREAD).astype(np.float64)
 
 

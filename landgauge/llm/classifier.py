@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.errors import require_positive
 from landgauge.execution import broadcast_if_small, materialize
+from landgauge.functions.expressions import one_of
 from landgauge.llm.attention import AttentionModel, fit_attention
-from landgauge.llm.batches import cut_bytes, text_slices
-from landgauge.llm.passages import FEATURES, passage_features
+from landgauge.llm.batches import text_slices
+from landgauge.llm.passages import Bags, cut_passages
 
 MIN_SCORE = 0.5
 
@@ -33,9 +33,9 @@ def fit_classifier(
     """Learns ``labels.quality`` from the whole texts of a sample of the documents that ``doc_id`` matches.
 
     The sample follows the hash of ``doc_id`` and has at most ``max_documents`` with ``max_passages`` in all, which is
-    46 MB by default. A document too long for what is left of that is passed over, never cut. Labels other than 0 and
-    1 are ignored, and repeated ones averaged. Of rows that share an id, one is used. Without any labelled document
-    the model scores everything 0.5.
+    under 100 MB by default. A document too long for what is left of that is passed over, never cut. Labels other than
+    0 and 1 are ignored, and repeated ones averaged. Of rows that share an id, one is used. Without any labelled
+    document the model scores everything 0.5.
     """
     require_positive(max_documents=max_documents, max_passages=max_passages, steps=steps)
     chosen = materialize(
@@ -49,19 +49,19 @@ def fit_classifier(
     described = materialize(
         documents.select("doc_id", "text")
         .join(broadcast_if_small(chosen, max_documents), "doc_id")
-        .select(F.xxhash64("doc_id").alias("draw"), "label", _describe()("text").alias("bag"))
+        .select(F.xxhash64("doc_id").alias("draw"), "label", _describe().alias("bag"))
         .groupBy("draw", "label")
         .agg(F.max("bag").alias("bag"))
     )
     passed_over, room = [], max_passages
-    for draw, size in sorted(described.select("draw", F.length("bag")).collect()):
-        if size // FEATURES <= room:
-            room -= size // FEATURES
+    for draw, size in sorted(described.select("draw", "bag.size").collect()):
+        if size <= room:
+            room -= size
         else:
             passed_over.append(draw)
-    sample = described.where(~F.col("draw").isin(passed_over)).toArrow().sort_by("draw")
-    bags = [np.frombuffer(bag.as_buffer(), np.uint8).reshape(-1, FEATURES) for bag in sample["bag"]]
-    return fit_attention(bags, sample["label"].to_numpy(), FEATURES, steps)
+    sample = described.where(f"NOT {one_of('draw', passed_over)}").toArrow().sort_by("draw")
+    bags = [Bags.unpacked(bag["data"].as_buffer(), bag["size"].as_py()) for bag in sample["bag"]]
+    return fit_attention(bags, sample["label"].to_numpy(), steps)
 
 
 def score_documents(documents: DataFrame, model: AttentionModel, into: str = "score") -> DataFrame:
@@ -78,15 +78,15 @@ def keep_accepted(documents: DataFrame, model: AttentionModel, min_score: float
     return documents.where(_score(model) >= min_score)
 
 
-def _describe():
-    @F.arrow_udf("binary")
+def _describe() -> Column:
+    @F.arrow_udf("struct<size: bigint, data: binary>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for _, texts in text_slices(batch):
-                features, bounds = passage_features(texts)
-                yield cut_bytes(features.ravel(), bounds * FEATURES).cast(pa.binary())
+                bags = cut_passages(texts)
+                yield pa.StructArray.from_arrays([bags.sizes, bags.packed()], ["size", "data"])
 
-    return describe
+    return describe("text")
 
 
 def _score(model: AttentionModel) -> Column:
@@ -94,6 +94,6 @@ def _score(model: AttentionModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for _, texts in text_slices(batch):
-                yield pa.array(model.predict(*passage_features(texts))[0])
+                yield pa.array(model.predict(cut_passages(texts))[0])
 
     return score("text")

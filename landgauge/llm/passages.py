@@ -1,7 +1,10 @@
-"""Cuts texts into passages and describes each by a vector of fixed length. Only the text goes in."""
+"""Cuts texts into passages and describes each by its words and some shares. Only the text goes in."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,20 +12,43 @@ from landgauge.llm.batches import flat_bytes
 from landgauge.llm.words import owners, running_offsets, split_words, window_hashes
 
 PASSAGE_BYTES = 512
-WORD_BUCKETS = 124
+WORD_BUCKETS = 1 << 16
 
-# Shares of each byte value and word bucket, two measures of repetition, words per byte, and length.
-FEATURES = 256 + WORD_BUCKETS + 4
+# The share of each byte value, two measures of repetition, words per byte, and length.
+FEATURES = 256 + 4
 
 _PHRASE_WORDS = 3
 
 
-def passage_features(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of ``FEATURES`` bytes per passage, and the bounds of each text's rows.
+class Bags(NamedTuple):
+    """The passages of some texts, in order."""
+
+    sizes: np.ndarray  # per text, its number of passages
+    features: np.ndarray  # per passage, the square roots of ``FEATURES`` shares, scaled to 0 to 255
+    word_counts: np.ndarray  # per passage, the number of distinct words that start in it
+    words: np.ndarray  # per such word, its hash bucket
+
+    @classmethod
+    def joined(cls, parts: Iterable[Bags]) -> Bags:
+        """The texts of all parts, one part after the other."""
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+    @classmethod
+    def unpacked(cls, data: bytes | pa.Buffer, size: int) -> Bags:
+        """One text of so many passages, from what ``packed`` made of it."""
+        features, rest = np.split(np.frombuffer(data, np.uint8), [size * FEATURES])
+        return cls(np.array([size]), features.reshape(size, FEATURES), *np.split(rest.view("<u2"), [size]))
 
-    A text is cut into as few passages of equal length as stay within ``PASSAGE_BYTES``, and an empty text is one
-    empty passage. Each feature is the square root of a share, scaled to 0 to 255.
-    """
+    def packed(self) -> list[bytes]:
+        """Each text's passages as bytes, at most 774 for each passage."""
+        cuts = running_offsets(self.sizes)[1:-1]
+        word_cuts = running_offsets(self.word_counts)[cuts]
+        parts = np.split(self.features, cuts), np.split(self.word_counts, cuts), np.split(self.words, word_cuts)
+        return [b"".join(own) for own in zip(*parts, strict=True)]
+
+
+def cut_passages(texts: pa.LargeBinaryArray) -> Bags:
+    """Cuts each text into as few passages of equal length as stay within ``PASSAGE_BYTES``, and at least one."""
     data, offsets = flat_bytes(texts)
     lengths = np.diff(offsets)
     counts = np.maximum(-(-lengths // PASSAGE_BYTES), 1)
@@ -35,25 +61,21 @@ def passage_features(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray
     hashes = words.hashes()
     word_counts = np.diff(np.searchsorted(words.byte_starts, starts), append=len(hashes))
     passage_of = owners(running_offsets(word_counts))
+    is_first = ~_repeats(passage_of, hashes)
+    distinct_counts = np.bincount(passage_of[is_first], minlength=len(starts))
     phrases = window_hashes(hashes, _PHRASE_WORDS)
     within_text = np.flatnonzero(text_of[passage_of[: len(phrases)]] == text_of[passage_of[_PHRASE_WORDS - 1 :]])
     old_phrases = within_text[_repeats(text_of[passage_of[within_text]], phrases[within_text])]
 
     per_byte, per_word = 1 / np.maximum(sizes, 1), 1 / np.maximum(word_counts, 1)
     shares = np.empty((len(starts), FEATURES), np.float32)
-    shares[:, :256] = _histograms(data, sizes, 256) * per_byte[:, None]
-    shares[:, 256:-4] = _histograms((hashes % WORD_BUCKETS).astype(np.uint8), word_counts, WORD_BUCKETS)
-    shares[:, -4] = np.bincount(passage_of[_repeats(passage_of, hashes)], minlength=len(starts))
-    shares[:, -3] = np.bincount(passage_of[old_phrases], minlength=len(starts))
-    shares[:, 256:-2] *= per_word[:, None]
+    cells = np.repeat(np.arange(0, 256 * len(starts), 256), sizes) + data
+    shares[:, :256] = np.bincount(cells, minlength=256 * len(starts)).reshape(-1, 256) * per_byte[:, None]
+    shares[:, -4] = (word_counts - distinct_counts) * per_word
+    shares[:, -3] = np.bincount(passage_of[old_phrases], minlength=len(starts)) * per_word
     shares[:, -2], shares[:, -1] = word_counts * per_byte, sizes / PASSAGE_BYTES
-    return np.rint(255 * np.sqrt(shares)).astype(np.uint8), bounds
-
-
-def _histograms(values: np.ndarray, run_sizes: np.ndarray, bins: int) -> np.ndarray:
-    cells = np.repeat(np.arange(0, len(run_sizes) * bins, bins), run_sizes)
-    cells += values
-    return np.bincount(cells, minlength=len(run_sizes) * bins).reshape(-1, bins)
+    features = np.rint(255 * np.sqrt(shares)).astype(np.uint8)
+    return Bags(counts, features, distinct_counts.astype("<u2"), (hashes[is_first] % WORD_BUCKETS).astype("<u2"))
 
 
 def _repeats(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -2,45 +2,48 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from landgauge.llm import attention, classifier
-from landgauge.llm.passages import FEATURES, PASSAGE_BYTES, passage_features
+from landgauge.llm.passages import PASSAGE_BYTES, Bags, cut_passages
 from landgauge.llm.queries import quality_scores
 from landgauge.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, junk, prose, save_table
 
 
-def features_of(*texts):
-    return passage_features(pa.array([text or "" for text in texts], pa.large_binary()))
+def bags_of(*texts):
+    return cut_passages(pa.array([text or "" for text in texts], pa.large_binary()))
 
 
 def test_gradients_match_finite_differences():
-    rng = np.random.default_rng(0)
-    weights = {name: rng.normal(0, 0.4, value.shape) for name, value in attention._initial_weights(5, rng).items()}
-    features, bounds, labels = rng.normal(size=(8, 5)), np.array([0, 1, 4, 8]), np.array([1.0, 0.0, 1.0])
+    rng, labels = np.random.default_rng(0), np.array([1.0, 0.0, 1.0])
+    bags = bags_of("", prose(random.Random(0), 300), junk(random.Random(0), 90))
+    blank = attention.fit_attention([], labels, steps=1)
+    weights = {name: rng.normal(0, 0.1, value.shape) for name, value in blank.weights.items()}
 
     def loss(changed):
-        chances = attention._Pass(weights | changed, features, bounds).probabilities
+        chances, _ = replace(blank, weights=weights | changed).predict(bags)
         return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
-    for name, gradient in attention._Pass(weights, features, bounds).gradients(labels).items():
-        step = 1e-6 * rng.normal(size=gradient.shape)
+    for name, gradient in attention.ForwardPass(replace(blank, weights=weights), bags).gradients(labels).items():
+        step = 1e-5 * rng.normal(size=gradient.shape)
         rise = loss({name: weights[name] + step}) - loss({name: weights[name] - step})
-        assert rise == pytest.approx(2 * (gradient * step).sum(), rel=1e-5)
+        assert rise == pytest.approx(2 * (gradient * step).sum(), rel=1e-5, abs=0)
 
 
 def test_passages_cover_a_whole_text_and_ignore_its_neighbours():
     texts = [*ODD_TEXTS, "a b c", "a b c", prose(random.Random(1), 5000)]
 
-    together, bounds = features_of(*texts)
+    together = bags_of(*texts)
 
-    assert np.diff(bounds).tolist() == [max(-(-len((text or "").encode()) // PASSAGE_BYTES), 1) for text in texts]
-    assert np.array_equal(together, np.concatenate([features_of(text)[0] for text in texts]))
-    shares = (features_of("a b a b a b")[0][0] / 255) ** 2
+    assert together.sizes.tolist() == [max(-(-len((text or "").encode()) // PASSAGE_BYTES), 1) for text in texts]
+    for parts in (map(bags_of, texts), map(Bags.unpacked, together.packed(), together.sizes)):
+        assert all(map(np.array_equal, together, Bags.joined(parts)))
+    shares = (bags_of("a b a b a b").features[0] / 255) ** 2
     assert shares[[ord("a"), -4, -3, -2]] == pytest.approx([3 / 11, 4 / 6, 2 / 6, 6 / 11], abs=0.005)
 
 
@@ -51,26 +54,36 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone():
         return "".join((junk if place == bad_place else prose)(rng, 200)[:PASSAGE_BYTES] for place in range(12))
 
     places = [rng.randrange(12) if number % 2 else None for number in range(80)]
-    bags = [features_of(document(place))[0] for place in places]
-    model = attention.fit_attention(bags[:60], np.array([place is None for place in places[:60]], float), FEATURES, 100)
+    bags = [bags_of(document(place)) for place in places]
+    model = attention.fit_attention(bags[:60], np.array([place is None for place in places[:60]], float), 100)
 
     for place, held_out in zip(places[60:], bags[60:], strict=True):
-        (chance,), weights = model.predict(held_out, np.array([0, 12]))
+        (chance,), weights = model.predict(held_out)
         assert (chance > 0.5) == (place is None)
         assert place in (None, weights.argmax())
 
 
+def test_telltale_words_are_learnt_although_their_letters_are_the_usual_ones():
+    rng, labels = random.Random(4), np.arange(260) % 2
+    texts = [f"{prose(rng, 60)} {'kalo mitu' if good else 'akol imut'} {prose(rng, 60)}" for good in labels]
+
+    model = attention.fit_attention(list(map(bags_of, texts[:200])), labels[:200], 100)
+
+    assert np.array_equal(model.predict(bags_of(*texts[200:]))[0] > 0.5, labels[200:])
+
+
 def test_the_sample_stays_within_its_bounds_and_odd_rows_are_scored(spark, monkeypatch):
     rng, seen = random.Random(3), []
     texts = [*((junk if number % 3 == 0 else prose)(rng, 60) for number in range(60)), prose(rng, 50_000), *ODD_TEXTS]
     corpus = documents(spark, [*enumerate(texts), (1, texts[1]), (None, texts[0])], "score", "label", "bag")
     marks = [(number, int(number % 3 > 0)) for number in range(45)] + [(60, 1), (1, 1), (2, None), (None, 0), (999, 0)]
-    monkeypatch.setattr(classifier, "fit_attention", lambda *given: seen.append(given) or attention.fit_attention(*given))
+    fit = attention.fit_attention
+    monkeypatch.setattr(classifier, "fit_attention", lambda *given: seen.append(given) or fit(*given))
 
     labels = spark.createDataFrame(marks, "doc_id bigint, quality int")
     model = classifier.fit_classifier(corpus, labels, max_passages=100, steps=60)
 
-    assert len(seen[0][0]) == 45 and sum(map(len, seen[0][0])) <= 100
+    assert len(seen[0][0]) == 45 and Bags.joined(seen[0][0]).sizes.sum() <= 100
     rows = classifier.score_documents(corpus, model).collect()
     scores = {row.doc_id: row.score for row in rows}
     assert len(rows) == len(texts) + 2 and all(0 <= score <= 1 for score in scores.values())
@@ -92,5 +105,6 @@ def test_labels_of_the_held_out_third_are_never_learnt(spark, tmp_path):
 
 def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
     scored = quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id").where("held_out")
-    right = dict(scored.selectExpr("quality", "int(predicted = quality) AS hit").groupBy("quality").avg("hit").collect())
+    hits = scored.selectExpr("quality", "int(predicted = quality) AS hit")
+    right = dict(hits.groupBy("quality").avg("hit").collect())
     assert right[0] >= 0.9 and right[1] >= 0.95
