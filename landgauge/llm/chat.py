@@ -49,20 +49,17 @@ def prefix_target_examples(turns: DataFrame, *, keep_unanswered: bool = False, c
     than ``chunk_size`` of them are made by many tasks, since their size grows with the square of its length.
     """
     require_positive(chunk_size=chunk_size)
-    transcripts = _transcripts(turns, keep_unanswered)
-    short = transcripts.where(f"size(masks) <= {chunk_size}").selectExpr("*", "0 AS first")
-    long = transcripts.where(f"size(masks) > {chunk_size}").selectExpr(
-        "*", f"explode(sequence(0, size(masks) - 1, {chunk_size})) AS first"
+    transcripts = _transcripts(turns, keep_unanswered).selectExpr("*", "size(masks) AS examples")
+    short = transcripts.where(f"examples <= {chunk_size}").selectExpr("*", "0 AS first")
+    chunks = (
+        transcripts.where(f"examples > {chunk_size}")
+        .selectExpr("*", f"explode(sequence(0, examples - 1, {chunk_size})) AS first")
+        .withColumn("masks", F.expr(f"slice(masks, first + 1, {chunk_size})"))
+        .withColumn("transcript", F.expr("substring(transcript, 1, element_at(masks, -1).example_end)"))
     )
     return (
-        short.union(spread(long, "conv_id", "first"))
-        .selectExpr(
-            "conv_id",
-            "transcript",
-            "first",
-            "size(masks) AS examples",
-            f"posexplode(slice(masks, first + 1, {chunk_size})) AS (place, mask)",
-        )
+        short.union(spread(chunks, "conv_id", "first"))
+        .selectExpr("*", "posexplode(masks) AS (place, mask)")
         .selectExpr(
             "conv_id",
             "first + place AS example",

@@ -46,7 +46,7 @@ def test_odd_and_long_conversations_can_be_read_back_whole(spark):
     rng = random.Random(2)
     roles = ["user", "assistant", "assistant", "system", None]
     rows = [
-        *((rng.choice([None, *range(30)]), rng.choice([None, *range(6)]), rng.choice(roles), hostile(rng)) for _ in range(200)),
+        *((*map(rng.choice, ([None, *range(30)], [None, *range(6)], roles)), hostile(rng)) for _ in range(200)),
         *((40, turn, hostile(rng), hostile(rng)) for turn in range(40)),
         *((41, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, prose(rng, 30_000)])),
         *((42, turn, roles[turn % 2], f"turn {turn}") for turn in range(301)),
