@@ -92,9 +92,9 @@ def fit_class_model(
     The ``own_units`` most frequent words are clustered singly if they occur ``min_count`` times. ``head_words`` only
     bounds how many counts are broadcast rather than joined, provided that it exceeds ``own_units`` amply.
     """
-    require_positive(classes=classes - 1, own_units=own_units, min_count=min_count, sweeps=sweeps, head_words=head_words)
-    if own_units + ENDINGS >= MAX_UNITS:
-        raise ParameterError(f"own_units must stay below {MAX_UNITS - ENDINGS}.")
+    require_positive(own_units=own_units, min_count=min_count, sweeps=sweeps, head_words=head_words)
+    if classes < 2 or own_units + ENDINGS >= MAX_UNITS:
+        raise ParameterError(f"There must be at least 2 classes, and fewer than {MAX_UNITS - ENDINGS} own_units.")
     texts = documents.select("text")
     vocabulary = materialize(
         texts.mapInArrow(_count_words, "word bigint, ending int, count bigint")
@@ -187,7 +187,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _least_head_count(vocabulary: DataFrame, head_words: int) -> int:
-    """A count that at most ``head_words`` words reach, from a logarithmic histogram of about a thousand rows at most."""
+    """A count that at most ``head_words`` words reach, from a histogram of about a thousand rows at most."""
     levels = vocabulary.groupBy(F.expr("floor(16 * log2(count))")).agg(F.min("count"), F.count("*")).collect()
     least = np.iinfo(np.int64).max
     for _, count, words in sorted(levels, reverse=True):

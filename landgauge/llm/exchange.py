@@ -53,7 +53,7 @@ class Exchange:
         self._sizes[target] += after.sum() + repeats
 
     def _gains(self, after: np.ndarray, before: np.ndarray, repeats: float) -> np.ndarray:
-        """The rise in log-likelihood if the unit joins each class. A class's own cell gets all three amounts at once."""
+        """The rise in log-likelihood if the unit joins each class. Its own cell gets all three amounts at once."""
         diagonal = self.pairs.diagonal()
         gains = (
             _rise(self.pairs[:, after > 0], after[after > 0]).sum(axis=1)
@@ -88,7 +88,8 @@ def class_pairs(counts: DataFrame, class_of: np.ndarray, classes: int) -> np.nda
             totals += np.bincount(class_of[firsts] * classes + class_of[seconds], times, len(totals))
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0].astype(np.int64)})
 
-    cells = counts.drop("preceding").mapInArrow(count, "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
+    per_task = counts.drop("preceding").mapInArrow(count, "cell bigint, count bigint")
+    cells = per_task.groupBy("cell").sum("count").toArrow()
     pairs = np.zeros(classes * classes, np.int64)
     pairs[cells[0].to_numpy()] = cells[1].to_numpy()
     return pairs.reshape(classes, classes)

@@ -67,7 +67,7 @@ def apply_rules(documents: DataFrame, log_ratios: Sequence[float], min_log_ratio
     - ``n_words`` and ``word_chars``: runs of anything but ASCII white space, and the code points in them.
     - ``n_symbols``: characters among ``#*$%&|<>``.
     - ``n_dup_lines``: lines with a word that equal an earlier line.
-    - ``n_repeat_words``: words in a three-word window that occurs more than once. Windows are compared by a 64-bit hash.
+    - ``n_repeat_words``: words in a three-word window that occurs more than once, going by a 64-bit hash.
     - ``base_failed``: fewer than ``MIN_WORDS`` words, or more than ``MAX_REPEATED_PERCENT`` of them repeated.
     - ``log_ratio``: the mean of ``log_ratios`` over all words and word pairs.
     - ``kept``: not ``base_failed``, and ``log_ratio`` is at least ``min_log_ratio``.
@@ -78,7 +78,8 @@ def apply_rules(documents: DataFrame, log_ratios: Sequence[float], min_log_ratio
     holder = "_".join(["verdict", *(name for name in documents.columns if name.lower().startswith("verdict"))])
     # Behind a generator the struct is computed once, however many of its fields later filters use.
     judged = documents.withColumn(holder, F.explode(F.array(_verdict(log_ratios, min_log_ratio))))
-    return judged.withColumns({name: judged[holder][name] for name in judged.schema[holder].dataType.names}).drop(holder)
+    fields = {name: judged[holder][name] for name in judged.schema[holder].dataType.names}
+    return judged.withColumns(fields).drop(holder)
 
 
 def keep_passing(documents: DataFrame, log_ratios: Sequence[float], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -135,7 +136,8 @@ def _repeated_words(hashes: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(found: Column, place: Column) -> Column:
-            return (F.get(ordered, place - 1)["key"] == found["key"]) | (F.get(ordered, place + 1)["key"] == found["key"])
+            before, after = (F.get(ordered, place + step)["key"] for step in (-1, 1))
+            return (before == found["key"]) | (after == found["key"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -14,7 +14,7 @@ from landgauge.llm.attention import AttentionModel
 from landgauge.llm.embedding_duplicates import find_duplicate_vectors
 from landgauge.llm.near_duplicates import find_near_duplicates
 from landgauge.llm.tables import read_table, table_path, tokenizer_file
-from landgauge.sources.folders import scratch_folder
+from landgauge.sources.folders import releases_scratch, scratch_folder
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT_ID = 0
@@ -28,6 +28,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | No
     )
 
 
+@releases_scratch
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures every document by the quality rules. Those labelled as good are the trusted target."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -87,6 +88,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
 
 
+@releases_scratch
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the quality of all documents. A third of them is held out: their labels aren't learnt from."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -98,6 +100,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores all documents by a class-based bigram model. A seventh of them is held out from its training."""
     documents, held_out = read_table(spark, data_dir, "documents"), _held_out(7, 2)

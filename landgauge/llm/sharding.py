@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from landgauge.errors import ParameterError, require_positive
 from landgauge.execution import broadcast_if_small
 from landgauge.llm.flow import min_cost_flow
+from landgauge.sources.folders import without_globs
 
 SIZE = "bigint(coalesce(octet_length(row.text), 0)) + 1"
 
@@ -60,7 +61,7 @@ class Layout:
 
 
 def adopt_files(spark: SparkSession, path: str, shard_count: int) -> Layout:
-    """The layout of a plain Parquet table: its files, dealt to the shards in turn. With few files, shards stay empty."""
+    """The layout of a plain Parquet table: its files, dealt to the shards in turn. Some may get none."""
     require_positive(shard_count=shard_count)
     fields = spark.read.option("recursiveFileLookup", True).parquet(path).schema
     schema = StructType([field for field in fields if field.name.lower() not in _ADDED_COLUMNS])
@@ -94,7 +95,7 @@ def reshard(
     costs: np.ndarray | None = None,
     blocks_per_file: int = 1024,
 ) -> Layout:
-    """The layout after the cheapest transfers that fit the capacities. Rewritten files go to a new folder in ``output_dir``.
+    """The layout after the cheapest transfers that fit the capacities, with rewritten files in ``output_dir``.
 
     A file that has to be split is dealt row by row into ``blocks_per_file`` blocks, whatever its content, so neither a
     hot source nor a mass of equal texts makes a heavy block. No shard exceeds its capacity by as much as a block per
@@ -177,7 +178,7 @@ def _rewrite(
         .write.partitionBy("shard")
         .parquet(folder)
     )
-    measured = _measure_files(_scan(spark, schema, [_without_globs(folder)]))
+    measured = _measure_files(_scan(spark, schema, [without_globs(folder)]))
     return [ShardFile(int(re.search(r"/shard=(\d+)/[^/]+$", file[0])[1]), *file) for file in measured]
 
 
@@ -195,19 +196,15 @@ def _measure_blocks(rows: DataFrame, blocks_per_file: int) -> dict[str, list[tup
 
 
 def _scan_files(spark: SparkSession, schema: StructType, uris: Iterable[str]) -> DataFrame:
-    return _scan(spark, schema, [_without_globs(unquote(uri)) for uri in uris])
+    return _scan(spark, schema, [without_globs(unquote(uri)) for uri in uris])
 
 
 def _scan(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
-    """Each ``row`` as a struct, so that no column name can clash, with its file's ``path`` and its ``position`` there."""
+    """Each ``row`` as a struct, so that no column name can clash, with the ``path`` and ``position`` it has."""
     table = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
     about = table.metadataColumn("_metadata")
     return table.select(F.struct("*").alias("row"), about.file_path.alias("path"), about.row_index.alias("position"))
 
 
-def _without_globs(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _manifest(layout: Layout) -> pa.Table:
     return pa.Table.from_pylist([file._asdict() for file in layout.files], _MANIFEST)

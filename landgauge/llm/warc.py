@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landgauge.execution import broadcast_if_small, join_back, materialize
 from landgauge.llm import warc_source
-from landgauge.sources.folders import qualified_uri
+from landgauge.sources.folders import qualified_uri, releases_scratch
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -34,6 +34,7 @@ def write_records(records: DataFrame, path: str, **options: int) -> None:
     records.write.format("warc").options(**options).mode("append").save(qualified_uri(records.sparkSession, path))
 
 
+@releases_scratch
 def page_records(pages: DataFrame, *, min_revisit_bytes: int = 0, captured_at: datetime | None = None) -> DataFrame:
     """One record for every row of ``page_id``, ``url`` and ``html``. Other columns are ignored.
 
@@ -48,7 +49,7 @@ def page_records(pages: DataFrame, *, min_revisit_bytes: int = 0, captured_at: d
     eligible = contents.where(f"page_id IS NOT NULL AND length(payload) >= {int(min_revisit_bytes)}")
     digests = materialize(eligible.select("page_id", "content"))
     originals = digests.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-    revisits = materialize(
+    revisits = (
         join_back(digests, originals.where("copies > 1"), ["content"])
         .where("page_id < original")
         .select("page_id", "content", "original")

@@ -111,5 +111,6 @@ def test_on_the_sample_the_base_is_exact_and_the_model_beats_it_on_held_out_text
     for row in found:
         own = tokens[row.doc_id]
         assert row[1:5] == (row.doc_id in held_out, len(own), sum(token in counts for token in own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        chances = ((counts[token] + 1) / (total + len(counts) + 1) for token in own)
+        assert row.base_score == pytest.approx(sum(map(math.log10, chances)))
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0

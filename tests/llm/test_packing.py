@@ -62,7 +62,8 @@ def test_every_token_of_odd_rows_is_packed_once(spark, pieces_of):
     pieces = pack_documents(table, tokenizer_file("byte_bpe_50k.json"), end_id=0, max_length=64, open_bins=4)
 
     found = pieces.collect()
-    assert Counter((*row[:4], row.token_ids) for row in found) == Counter(p for row in rows for p in pieces_of(*row, 64))
+    wanted = Counter(piece for row in rows for piece in pieces_of(*row, 64))
+    assert Counter((*row[:4], row.token_ids) for row in found) == wanted
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces).collect()}
     assert len(sequences) == assert_gapless(found, 64)
     for row in found:

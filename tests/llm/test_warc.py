@@ -19,7 +19,8 @@ from landgauge.llm.warc_format import RecordReader, compressed_record
 from landgauge.llm.warc_source import SCHEMA, WarcReader
 from tests.llm.support import ODD_TEXTS, bag, plan_of, prose, save_table
 
-BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", random.Random(0).randbytes(200_000), b"\n", b"a" * 10**6]
+NOISE = random.Random(0).randbytes(200_000)
+BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", NOISE, b"\n", b"a" * 10**6]
 
 
 def plain_record(number, block):
@@ -84,7 +85,7 @@ def test_pushed_predicates_follow_sql_and_leave_other_blocks_undecoded(spark, tm
         return compressed_record([("WARC-Type", kind), *[("WARC-IP-Address", address)] * bool(address)], block, 3)
 
     # The end of this record's compressed block is overwritten on purpose, so decoding it fails.
-    corrupt = record("request", "192.0.2.1", BLOCKS[2])[:-5000] + bytes(5000)
+    corrupt = record("request", "192.0.2.1", NOISE)[:-5000] + bytes(5000)
     wanted = [record("response", address, b"body") for address in ("192.0.2.1", "192.0.2.2", "198.51.100.1", None)]
     (tmp_path / "a.warc.gz").write_bytes(b"".join([corrupt, *wanted, corrupt]))
 
@@ -92,7 +93,7 @@ def test_pushed_predicates_follow_sql_and_leave_other_blocks_undecoded(spark, tm
         return warc.read_records(spark, str(tmp_path), schema, **condition)
 
     narrowed = read(where="record_type IN ('response', 'revisit') AND NOT warc_ip_address LIKE '198.%'")
-    assert bag(narrowed.select("warc_ip_address", "payload")) == Counter([("192.0.2.1", b"body"), ("192.0.2.2", b"body")])
+    assert narrowed.select("warc_ip_address", "payload").collect() == [("192.0.2.1", b"body"), ("192.0.2.2", b"body")]
     assert "Filter " not in plan_of(narrowed)
     assert read(where="content_length < 5 AND warc_ip_address IS NULL AND length(payload) = 4").count() == 1
     headers = read("record_type string")
