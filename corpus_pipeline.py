@@ -15,6 +15,7 @@ from landgauge.llm.near_duplicates import drop_near_duplicates
 from landgauge.llm.quality_rules import keep_passing
 from landgauge.llm.queries import fit_quality_model, fit_rules, pack_for_training
 from landgauge.llm.tables import read_table
+from landgauge.sources.folders import releases_scratch
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +46,7 @@ STAGES = [
 ]
 
 
+@releases_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the documents table. Each result is written to the shared folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
