@@ -23,6 +23,9 @@ EMBEDDING_SIZE, ENCODING_SIZE, ATTENTION_SIZE = 2, 32, 16
 _BAGS_PER_STEP = 48
 _LEARNING_RATE, _WEIGHT_DECAY = 4e-3, 1e-4
 
+# The fastest word moves this many times as far per step as any other weight.
+_EMBEDDING_PACE = 10
+
 # Features that hardly vary are divided by at least this, so that a rare byte isn't blown up.
 _MIN_SPREAD = 16.0
 
@@ -45,7 +48,7 @@ def fit_attention(bags: Sequence[Bags], labels: np.ndarray, steps: int) -> Atten
     """Minimises cross-entropy with Adam on seeded minibatches of single texts. Without any, all texts get 0.5."""
     random = np.random.default_rng(0)
     model = AttentionModel(_initial_weights(random), *_standardisation(bags))
-    means, squares = ({name: np.zeros_like(value) for name, value in model.weights.items()} for _ in range(2))
+    means, squares = (dict.fromkeys(model.weights, 0.0) for _ in range(2))
     for step in range(1, steps + 1 if len(bags) else 0):
         chosen = random.integers(len(bags), size=_BAGS_PER_STEP)
         gradients = ForwardPass(model, Bags.joined(bags[text] for text in chosen)).gradients(labels[chosen])
@@ -53,8 +56,10 @@ def fit_attention(bags: Sequence[Bags], labels: np.ndarray, steps: int) -> Atten
         for name, weight in model.weights.items():
             gradient = gradients[name] + _WEIGHT_DECAY * weight
             means[name] += 0.1 * (gradient - means[name])
-            squares[name] += 0.001 * (gradient**2 - squares[name])
-            weight -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
+            # Embeddings share one step size. With their own, rare words would move fastest and memorise their texts.
+            square = np.abs(gradient).max() ** 2 / _EMBEDDING_PACE**2 if name == "embeddings" else gradient**2
+            squares[name] += 0.001 * (square - squares[name])
+            weight -= rate / (np.sqrt(squares[name]) + 1e-8) * means[name]
     return model
 
 
