@@ -55,6 +55,15 @@ class StreamDecoder:
         """Ends the stream, with U+FFFD if it stops within a character. The next one may follow."""
         return self._machine.finish()
 
+    def decode(self, id_lists: pa.LargeBinaryArray) -> pa.StringArray:
+        """The text of each value, as a stream of its own. An id that is cut short becomes U+FFFD too."""
+        texts = []
+        for data in id_lists.to_pylist():
+            count, left_over = divmod(len(data), TOKEN_ID.itemsize)
+            text = self.feed(np.frombuffer(data, TOKEN_ID, count)) + self.finish()
+            texts.append(text + REPLACEMENT if left_over else text)
+        return pa.array(texts, pa.binary()).view(pa.string())
+
 
 def encode_texts(rows: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "token_ids") -> DataFrame:
     """Adds the ids of each whole text as little-endian unsigned 32-bit integers, replacing a column of that name.
@@ -80,20 +89,34 @@ def decode_tokens(rows: DataFrame, ranks: dict[bytes, int], ids: str = "token_id
     """
     decoder = PerWorker(rows.sparkSession, StreamDecoder, ranks)
 
-    def decode_row(stream: StreamDecoder, data: bytes) -> bytes:
-        count, left_over = divmod(len(data), TOKEN_ID.itemsize)
-        return stream.feed(np.frombuffer(data, TOKEN_ID, count)) + stream.finish() + REPLACEMENT * bool(left_over)
-
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        stream = decoder.get()
         for batch in batches:
-            for _, values in text_slices(batch):
-                yield pa.array([decode_row(stream, data) for data in values.to_pylist()], pa.binary()).view(pa.string())
+            for _, id_lists in text_slices(batch):
+                yield decoder.get().decode(id_lists)
 
     return rows.withColumn(into, decode(ids))
 
 
+def encode_and_decode(rows: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """Adds ``token_ids`` and the text ``decoded`` from them, to verify an encoding while it is made.
+
+    It gives what ``encode_texts`` and then ``decode_tokens`` would, with one Python worker per task instead of two.
+    """
+    codec = PerWorker(rows.sparkSession, lambda table: (_load_encoder(table), StreamDecoder(table)), ranks)
+
+    @F.arrow_udf("struct<token_ids: binary, decoded: string>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = codec.get()
+        for batch in batches:
+            for _, texts in text_slices(batch):
+                ids = encoder.encode(texts)
+                yield pa.StructArray.from_arrays([ids.cast(pa.binary()), decoder.decode(ids)], ["token_ids", "decoded"])
+
+    both = round_trip(text)
+    return rows.withColumns({"token_ids": both.token_ids, "decoded": both.decoded})
+
+
 def _load_encoder(ranks: dict[bytes, int]) -> CachedEncoder:
     transducer, split = MergeTransducer(ranks), regex.compile(SPLIT_PATTERN).findall
 

@@ -59,12 +59,11 @@ def balanced_shards(
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encodes every document by byte-level BPE and decodes it again, giving checksums of the ids and of the text."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return bpe.decode_tokens(encoded.drop("text"), ranks).selectExpr(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), ranks).selectExpr(
         "doc_id",
         "length(token_ids) div 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
