@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgauge.execution import concurrently, materialize, spread
 from landgauge.functions.bands import EPOCHS
+from landgauge.functions.grid import Grid
 from landgauge.functions.seasons import Season
 from landgauge.operators.blocks import bitmap_terms, block_coverage
 from landgauge.operators.built import CURRENT_EPOCH, band_name
@@ -75,22 +77,26 @@ class Study:
 
     def weigh_built(self, epochs: Sequence[int] = EPOCHS, zones: DataFrame | None = None) -> DataFrame:
         """The same for the built surface, with a band per epoch; for all valid zones or the given ones."""
-        coverage = compact_coverage(self.zones if zones is None else zones, self.archive.built_grid)
-        return join_coverage(coverage, self.imagery.built_stack(epochs))
+        return self._weigh(partial(self.imagery.built_stack, epochs), self.archive.built_grid, zones)
 
     def weigh_canopy(self, thresholds: Sequence[float], by_centres: bool = False) -> DataFrame:
         """The ``bitmap_terms`` of the canopy that reaches one of the heights, under the highest such ``threshold``."""
         grid = self.archive.canopy_grid
-        bitmaps = height_bitmaps(self.imagery.heights(min(thresholds)), thresholds)
-        return bitmap_terms(block_coverage(self.zones, grid), bitmaps, grid, by_centres)
+        blocks, bitmaps = concurrently(
+            self.archive.spark,
+            lambda: block_coverage(self.zones, grid),
+            lambda: height_bitmaps(self.imagery.heights(min(thresholds)), thresholds),
+        )
+        return bitmap_terms(blocks, bitmaps, grid, by_centres)
 
     def temperature(self, season: Season = HOT_SEASON) -> DataFrame:
         """``temperature_c`` of the zones that have one: the mean over time first, then over the zone."""
-        return zonal_mean(self.weigh_thermal(self.imagery.composite(season)), "temperature_c")
+        weighted = self._weigh(partial(self.imagery.composite, season), self.archive.thermal_grid)
+        return zonal_mean(weighted, "temperature_c")
 
     def temperatures(self, seasons: Sequence[Season]) -> DataFrame:
         """``temperature_c`` for each zone and ``season_no`` in which it has one."""
-        weighted = self.weigh_thermal(self.imagery.composites(seasons))
+        weighted = self._weigh(partial(self.imagery.composites, seasons), self.archive.thermal_grid)
         return zonal_mean(weighted, "temperature_c", by=["zone_key", "season_no"])
 
     def tree_area(self, min_height: float = TREE_HEIGHT_M) -> DataFrame:
@@ -120,6 +126,11 @@ class Study:
             f"{first_crossing()} AS urbanization_year",
         )
 
+    def _weigh(self, raster: Callable[[], DataFrame], grid: Grid, zones: DataFrame | None = None) -> DataFrame:
+        """Selecting a raster's pixels and planning a coverage each ask Spark small questions, so they overlap."""
+        coverage = partial(compact_coverage, self.zones if zones is None else zones, grid)
+        return join_coverage(*concurrently(self.archive.spark, coverage, raster))
+
 
 def _with_tree_share(zones: DataFrame) -> DataFrame:
     """Masked canopy counts as treeless, so a zone without tree pixels has 0 rather than null."""

@@ -6,8 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These can only be set before a session starts. One job generates more classes than Spark keeps by default.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "4000"}
+# These are set before a session starts. One job generates more classes than Spark keeps by default, and without a
+# web page nobody reads the long form of its plans or the Python line behind each expression.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 # Spark sizes tasks by bytes, and a pixel row compresses to a few of them. So its defaults make tasks of tens of
 # millions of rows, and would not see the skew in a partition of that many.
