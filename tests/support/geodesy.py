@@ -8,6 +8,7 @@ import numpy as np
 from landgauge.functions.crs import ECCENTRICITY, SEMI_MAJOR_M
 
 _CYLINDER = math.cos(math.radians(30)) / math.sqrt(1 - ECCENTRICITY**2 / 4)
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(30)
 
 
 def transverse_mercator(lon_from_meridian, lat):
@@ -17,9 +18,8 @@ def transverse_mercator(lon_from_meridian, lat):
     latitude = lat
     for _ in range(30):
         latitude = 2 * cmath.atan(cmath.tanh((isometric + e * cmath.atanh(e * cmath.sin(latitude))) / 2))
-    nodes, weights = np.polynomial.legendre.leggauss(30)
-    curvature = (1 - e**2) / (1 - (e * np.sin(latitude * (nodes + 1) / 2)) ** 2) ** 1.5
-    return 0.9996 * SEMI_MAJOR_M * latitude / 2 * (weights @ curvature)
+    curvature = (1 - e**2) / (1 - (e * np.sin(latitude * (_NODES + 1) / 2)) ** 2) ** 1.5
+    return 0.9996 * SEMI_MAJOR_M * latitude / 2 * (_WEIGHTS @ curvature)
 
 
 def utm(lon, lat, epsg):
