@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.execution import join_back, materialize
+from landgauge.sources.folders import releases_scratch
 
 
+@releases_scratch
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node connected with it, for all bigints linked in ``a`` and ``b``.
+    """Each ``node``, a bigint linked in ``a`` and ``b``, with the ``root`` that stands for all connected with it.
 
     In each pass every node merges into whichever of itself and its neighbours has the lowest hash, until no link is
     left (Bögeholz, Brand and Todor, *In-database connected component analysis*, ICDE 2020). The graph shrinks by a
@@ -23,24 +25,26 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves.append(materialize(_lowest_neighbours(links, seed=len(moves) // 2)))
         links = _distinct_links(_follow(_follow(links, "a", moves[-1]), "b", moves[-1]))
     if not moves:
-        return links.toDF("node", "component")
+        return links.toDF("node", "root")
     roots = moves.pop()
     while moves:
         roots = materialize(_follow(moves.pop(), "target", roots))
-    return _follow(roots, "target", roots.groupBy("target").agg(F.min("node"))).toDF("node", "component")
+    return roots.toDF("node", "root")
 
 
 def with_components(rows: DataFrame, originals: DataFrame, links: DataFrame, row_id: str) -> DataFrame:
     """Adds ``component_id`` and ``kept`` to rows that have a ``digest``, and any further columns of ``originals``.
 
-    ``originals`` has one row per digest, whose ``node`` is the least id of its copies and stands for them in the
-    links. A row with a null digest is a component of its own.
+    ``originals`` has one row per digest, with the ``first_id`` of its copies and the ``node`` that stands for them in
+    the links. A row with a null digest is a component of its own.
     """
-    labelled = originals.join(connected_components(links), "node", "left")
+    roots = connected_components(links)
+    least = roots.join(originals, "node").groupBy("root").agg(F.min("first_id").alias("component"))
+    labelled = originals.join(join_back(roots, least, ["root"]), "node", "left")
     return (
         join_back(rows.where("digest IS NOT NULL"), labelled, ["digest"])
         .unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
-        .withColumn("component_id", F.coalesce("component", "node", row_id))
+        .withColumn("component_id", F.coalesce("component", "first_id", row_id))
         .withColumn("kept", F.col(row_id).eqNullSafe(F.col("component_id")))
     )
 

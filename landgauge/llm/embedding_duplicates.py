@@ -3,7 +3,10 @@
 A random hyperplane separates two vectors with a chance of their angle over pi (Charikar, *Similarity estimation
 techniques from rounding algorithms*, STOC 2002). Each table keys a vector by its signs against several of them.
 Vectors that share a key are compared exactly, a tile at a time, and each pair counts only in the first table where it
-meets. A tile returns link counts and a spanning forest, never pairs. Equal vectors collapse into one node beforehand.
+meets. A tile returns link counts and a spanning forest, never pairs.
+
+Crowds cost no more than their size. Equal vectors collapse into one node. Vectors within half the threshold's angle of
+a common anchor are all linked with each other, by the triangle inequality, so those links are counted, not tried.
 """
 
 from __future__ import annotations
@@ -15,16 +18,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError, require_positive
-from landgauge.execution import materialize
+from landgauge.execution import join_back, materialize
 from landgauge.functions.expressions import is_finite
 from landgauge.llm.batches import as_lists, as_matrix, map_groups
 from landgauge.llm.components import with_components
 from landgauge.llm.sketches import tables_needed
-from landgauge.llm.tiles import TILE_KEYS, deal_into_tiles, first_meetings, least_linked, tile_pairs
+from landgauge.llm.tiles import (
+    TILE_KEYS,
+    choose_anchors,
+    deal_into_tiles,
+    first_meetings,
+    in_shared_buckets,
+    least_linked,
+    tile_pairs,
+    with_both_values,
+)
+from landgauge.sources.folders import releases_scratch
 
 MAX_TABLES = 128
 
@@ -34,6 +47,7 @@ _VECTORS_PER_STEP = 2048
 _BUCKET = ("label", "dimensions", "bucket")
 
 
+@releases_scratch
 def find_duplicate_vectors(
     embeddings: DataFrame, *, min_cosine: float = 0.98, miss: float = 1e-6, block_size: int = 1024
 ) -> DataFrame:
@@ -44,42 +58,45 @@ def find_duplicate_vectors(
     is false, and one exactly at the threshold is missed with a chance of at most ``miss`` at every size of table.
 
     A row with a null id or label, or whose vector is null, empty, zero or holds a null or non-finite number, is linked
-    with nothing. Repeated rows count once. An id with several different vectors gets a row for each, and is linked
-    through any of them. Other columns are ignored, and an empty table gives no rows.
+    with nothing. Repeated rows count once. An id with several different vectors gets a row for each, which are
+    linked apart. Other columns are ignored, and an empty table gives no rows.
     """
     require_positive(block_size=block_size)
     if not 0 < min_cosine < 1 or not 0 < miss < 1:
         raise ParameterError("min_cosine and miss must lie between 0 and 1.")
     digested = materialize(_digest(embeddings))
-    distinct = (
+    rows = materialize(digested.select("vec_id", "digest", "variant").distinct())
+    nodes = materialize(
         digested.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("vec_id").alias("node"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
+        .agg(F.min("vec_id").alias("first_id"), *(F.first(name).alias(name) for name in ("label", "embedding")))
+        .join(rows.groupBy("digest").agg(F.count("*").alias("copies")), "digest")
+        .withColumn("keys", _sign_keys(*hashing_plan(rows.count(), min_cosine, miss)))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    bits, tables = hashing_plan(digested.count(), min_cosine, miss)
-    nodes = materialize(distinct.withColumn("keys", _sign_keys(bits, tables)("embedding")))
-    rows = digested.select("vec_id", "digest").distinct()
-    copies = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.count("*").alias("copies"))
-    members = nodes.selectExpr(
-        "label", "size(embedding) AS dimensions", "explode(keys) AS bucket", "node", "node AS side", "1L AS weight"
+    keys = nodes.selectExpr("label", "size(embedding) AS dimensions", "explode(keys) AS bucket", "node")
+    entries = materialize(in_shared_buckets(keys, _BUCKET))
+    sides = materialize(
+        with_both_values(choose_anchors(entries, _BUCKET), nodes.select("node", "embedding")).select(
+            "node", F.when(_is_within_half_angle(min_cosine), F.col("anchor")).otherwise(F.col("node")).alias("side")
+        )
     )
-    payloads = nodes.join(copies, "digest").select("node", "embedding", "keys", "copies")
+    members = entries.join(sides, "node").withColumn("weight", F.lit(1))
     compared = materialize(
         map_groups(
-            deal_into_tiles(members, _BUCKET, payloads, block_size).where(
-                "size(embedding) = dimensions AND array_contains(keys, bucket)"
-            ),
+            deal_into_tiles(members, _BUCKET, nodes.select("node", "embedding", "keys", "copies"), block_size),
             (*_BUCKET, *TILE_KEYS),
             partial(_compare_tile, min_cosine),
             "node bigint, root bigint, links bigint",
         )
     )
-    originals = (
-        nodes.join(copies, "digest")
-        .join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .selectExpr("digest", "node", "copies - 1 + coalesce(links, 0) AS n_links")
+    side_sizes = sides.join(nodes, "node").groupBy("side").agg(F.sum("copies").alias("on_side"))
+    originals = materialize(
+        nodes.join(join_back(sides, side_sizes, ["side"]), "node", "left")
+        .join(compared.groupBy("node").agg(F.sum("links").alias("across")), "node", "left")
+        .selectExpr("digest", "node", "first_id", "coalesce(on_side, copies) - 1 + coalesce(across, 0) AS n_links")
     )
-    grouped = with_components(rows, originals, compared.selectExpr("node AS a", "root AS b"), "vec_id")
+    grouped = with_components(rows, originals, sides.toDF("a", "b").union(compared.drop("links")), "vec_id")
     return grouped.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "component_id", "kept")
 
 
@@ -93,7 +110,7 @@ def hashing_plan(count: int, min_cosine: float, miss: float) -> tuple[int, int]:
 
 
 def _digest(embeddings: DataFrame) -> DataFrame:
-    """Adds a 128-bit ``digest`` of label and vector, which is null where a row can't be linked."""
+    """Adds a 128-bit ``digest`` of label and vector, which is null where a row can't be linked, and a ``variant``."""
 
     @F.arrow_udf("binary")
     def digest(labels: pa.Array, vectors: pa.Array) -> pa.Array:
@@ -107,11 +124,12 @@ def _digest(embeddings: DataFrame) -> DataFrame:
     return embeddings.selectExpr(
         "bigint(vec_id) AS vec_id",
         "label",
+        "xxhash64(label, embedding) AS variant",
         f"if(vec_id IS NOT NULL AND label IS NOT NULL AND {usable}, embedding, NULL) AS embedding",
     ).withColumn("digest", digest(F.xxhash64("label"), "embedding"))
 
 
-def _sign_keys(bits: int, tables: int):
+def _sign_keys(bits: int, tables: int) -> Column:
     place_values = 1 << np.arange(bits, dtype=np.int64)
     table_tags = np.arange(tables, dtype=np.int64) << _MAX_SIGN_BITS
 
@@ -128,7 +146,21 @@ def _sign_keys(bits: int, tables: int):
                 keys[lengths == length] = signs.reshape(-1, tables, bits) @ place_values | table_tags
             yield as_lists(keys)
 
-    return sign_keys
+    return sign_keys("embedding")
+
+
+def _is_within_half_angle(min_cosine: float) -> Column:
+    """Whether ``own`` is that close to ``other``, with a margin that is far wider than any rounding error."""
+    limit = math.cos(math.acos(min_cosine) / 2) + 1e-9
+
+    @F.arrow_udf("boolean")
+    def is_within(own: pa.Array, other: pa.Array) -> pa.Array:
+        lengths, cosines = own.value_lengths().to_numpy(), np.empty(len(own))
+        for alike in lengths == np.unique(lengths)[:, None]:
+            cosines[alike] = (_unit_rows(own.filter(alike)) * _unit_rows(other.filter(alike))).sum(axis=1)
+        return pa.array(cosines >= limit)
+
+    return is_within("own", "other")
 
 
 def _steps(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:

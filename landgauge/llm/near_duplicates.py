@@ -20,19 +20,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.errors import require_positive
-from landgauge.execution import broadcast_if_small, join_back, materialize
+from landgauge.execution import broadcast_if_small, materialize
 from landgauge.llm.batches import as_lists, as_matrix, map_groups, text_slices
 from landgauge.llm.components import with_components
 from landgauge.llm.sketches import Sketcher, shingle_sets, sketch_distances
-from landgauge.llm.tiles import TILE_KEYS, deal_into_tiles, first_meetings, tile_pairs
+from landgauge.llm.tiles import (
+    TILE_KEYS,
+    choose_anchors,
+    deal_into_tiles,
+    first_meetings,
+    in_shared_buckets,
+    tile_pairs,
+    with_both_values,
+)
 from landgauge.llm.words import running_offsets
+from landgauge.sources.folders import releases_scratch
 
 # In a block, a document weighs one more for every so many shingles, which bounds the sets that a tile holds.
 _SHINGLES_PER_WEIGHT = 2048
 
+_CAN_LINK = "n_shingles > 0 AND doc_id IS NOT NULL"
 _TILE = ("bucket", *TILE_KEYS)
 
 
+@releases_scratch
 def find_near_duplicates(
     documents: DataFrame, *, min_percent: int = 85, width: int = 5, band_rows: int = 8, block_size: int = 384
 ) -> DataFrame:
@@ -52,13 +63,14 @@ def find_near_duplicates(
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     signed = materialize(_sign(texts, width, sketcher))
     nodes = materialize(
-        signed.where("digest IS NOT NULL")
+        signed.where(_CAN_LINK)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in ("n_shingles", "keys", "sketch")))
     )
-    entries = materialize(_shared_bucket_entries(nodes))
-    anchors = materialize(_anchors(entries))
-    candidates = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(anchors), "node", "left_semi")
+    keys = nodes.selectExpr("node", "explode(keys) AS bucket", f"1 + n_shingles div {_SHINGLES_PER_WEIGHT} AS weight")
+    entries = materialize(in_shared_buckets(keys, ["bucket"]))
+    anchors = materialize(choose_anchors(entries, ["bucket"]))
+    candidates = texts.toDF("node", "text").join(broadcast_if_small(anchors, anchors.count()), "node", "left_semi")
     sets = materialize(_full_sets(candidates, width))
     anchored = materialize(_confirm_anchors(anchors, nodes, sets, sketcher, min_percent))
     members = entries.join(anchored, "node", "left").withColumn("side", F.coalesce("anchor", "node"))
@@ -71,16 +83,22 @@ def find_near_duplicates(
     )
     forests = map_groups(screened.join(sets, "node"), _TILE, partial(_confirm_tile, min_percent), "a bigint, b bigint")
     rows = signed.select("doc_id", "n_shingles", "digest").distinct()
-    grouped = with_components(rows, nodes.select("digest", "node"), anchored.toDF("a", "b").union(forests), "doc_id")
+    grouped = with_components(
+        rows.withColumn("digest", F.expr(f"if({_CAN_LINK}, digest, NULL)")),
+        nodes.selectExpr("digest", "node", "node AS first_id"),
+        anchored.toDF("a", "b").union(forests),
+        "doc_id",
+    )
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+@releases_scratch
 def drop_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     """The first document of each group that ``find_near_duplicates`` finds, with its columns unchanged.
 
     Of rows that share an id, the one with the least text stays. Rows with a null id all stay.
     """
-    dropped = materialize(find_near_duplicates(documents, **settings).where("NOT kept").select("doc_id"))
+    dropped = find_near_duplicates(documents, **settings).where("NOT kept").select("doc_id")
     firsts = (
         documents.where("doc_id IS NOT NULL")
         .select("doc_id", F.struct("*").alias("row"))
@@ -108,8 +126,7 @@ def _sign(texts: DataFrame, width: int, sketcher: Sketcher) -> DataFrame:
                 )
 
     schema = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, sketch array<bigint>"
-    linkable = F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL)")
-    return texts.mapInArrow(sign, schema).withColumn("digest", linkable)
+    return texts.mapInArrow(sign, schema)
 
 
 def _full_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -124,30 +141,15 @@ def _full_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(list_shingles, "node bigint, shingles array<bigint>")
 
 
-def _shared_bucket_entries(nodes: DataFrame) -> DataFrame:
-    entries = nodes.selectExpr("node", "explode(keys) AS bucket", f"1 + n_shingles div {_SHINGLES_PER_WEIGHT} AS weight")
-    shared = entries.groupBy("bucket").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
-    return join_back(entries, shared, ["bucket"])
-
-
-def _anchors(entries: DataFrame) -> DataFrame:
-    """Near copies meet their original more often than they meet each other, so it has the most meetings of all."""
-    ranked = entries.join(entries.groupBy("node").agg(F.sum("others").alias("meetings")), "node")
-    hubs = ranked.groupBy("bucket").agg(F.expr("max(struct(meetings, node)) AS hub"))
-    return join_back(entries, hubs, ["bucket"]).groupBy("node").agg(F.expr("max(hub).node AS anchor"))
-
-
 def _confirm_anchors(
     anchors: DataFrame, nodes: DataFrame, sets: DataFrame, sketcher: Sketcher, min_percent: int
 ) -> DataFrame:
-    def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-        return join_back(pairs.join(values.toDF("node", "own"), "node"), values.toDF("anchor", "other"), ["anchor"])
-
     distance = "aggregate(zip_with(own, other, (x, y) -> bit_count(x ^ y)), 0, (total, bits) -> total + bits)"
-    screened = with_both(anchors.where("node != anchor"), nodes.select("node", "sketch"))
+    screened = with_both_values(anchors.where("node != anchor"), nodes.select("node", "sketch"))
     close = screened.where(f"{distance} <= {sketcher.max_distance}").select("node", "anchor")
     shared, sizes = F.expr("bigint(size(array_intersect(own, other)))"), F.expr("bigint(size(own)) + size(other)")
-    return with_both(close, sets).where(_is_link(shared, sizes, min_percent)).select("node", "anchor").distinct()
+    confirmed = with_both_values(close, sets).where(_is_link(shared, sizes, min_percent))
+    return confirmed.select("node", "anchor").distinct()
 
 
 def _screen_tile(max_distance: int, tile: pa.RecordBatch) -> pa.RecordBatch | None:

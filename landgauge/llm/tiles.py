@@ -1,7 +1,8 @@
 """Compares the members of hash buckets of any size, in tasks of bounded size and without listing pairs.
 
-A bucket is dealt into blocks, and a *tile* is one block against another or against itself. Most buckets are a single
-tile of a few rows, while a crowded one spreads over the cluster. Nothing is capped.
+Trying each member against one central *anchor* first settles most of a crowd of near copies in linear time. For the
+rest, a bucket is dealt into blocks, and a *tile* is one block against another or against itself. Most buckets are a
+single tile of a few rows, while a crowded one spreads over the cluster. Nothing is capped.
 """
 
 from __future__ import annotations
@@ -18,6 +19,27 @@ from landgauge.execution import join_back
 TILE_KEYS = ("row_block", "column_block")
 
 
+def in_shared_buckets(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """The entries that aren't alone in their bucket, with the number of ``others`` in it."""
+    shared = entries.groupBy(*bucket).agg(F.expr("count(*) - 1 AS others")).where("others > 0")
+    return join_back(entries, shared, bucket)
+
+
+def choose_anchors(shared: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Each ``node`` of ``in_shared_buckets`` with its ``anchor``, the most central node in any of its buckets.
+
+    Near copies meet their original more often than they meet each other, so the most meetings mark the centre.
+    """
+    ranked = shared.join(shared.groupBy("node").agg(F.sum("others").alias("meetings")), "node")
+    hubs = ranked.groupBy(*bucket).agg(F.expr("max(struct(meetings, node)) AS hub"))
+    return join_back(shared, hubs, bucket).groupBy("node").agg(F.expr("max(hub).node AS anchor"))
+
+
+def with_both_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Adds to each ``node`` and ``anchor`` their values from a table of two columns, as ``own`` and ``other``."""
+    return join_back(pairs.join(values.toDF("node", "own"), "node"), values.toDF("anchor", "other"), ["anchor"])
+
+
 def deal_into_tiles(members: DataFrame, bucket: Sequence[str], payloads: DataFrame, block_size: int) -> DataFrame:
     """Puts members into tiles so that any two of a bucket that are on different sides share exactly one.
 

@@ -21,7 +21,8 @@ def all_cosines(rows):
         for vec_id, vector, label in rows
         if label is not None and vector and None not in vector and np.isfinite(vector).all() and any(vector)
     }
-    links = [(a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0] and units[a][1] @ units[b][1] >= 0.98]
+    comparable = ((a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0])
+    links = [(a, b) for a, b in comparable if units[a][1] @ units[b][1] >= 0.98]
     least, degrees = least_connected([row[0] for row in rows], links), Counter(end for link in links for end in link)
     return Counter((vec_id, degrees[vec_id], first, vec_id == first) for vec_id, first in least.items())
 
@@ -33,6 +34,7 @@ def test_links_and_groups_are_those_of_all_pairs(spark):
     vectors = [
         *((centre + rng.normal(0, 0.13, 16), number % 7 // 6) for number in range(150)),
         *[(copy, 0)] * 100,
+        *((copy + rng.normal(0, rng.uniform(0.01, 0.16), 16), 0) for _ in range(150)),
         *((copy * scale, 0) for scale in (1e-200, 1e200, -1)),
         *((copy, label) for label in (None, None, 1)),
         *(([math.cos(angle), math.sin(angle)], 2) for angle in np.cumsum([0, *[limit - 1e-9] * 8, limit + 1e-9])),
@@ -56,7 +58,7 @@ def test_the_query_reads_single_precision_and_an_id_may_have_two_vectors(spark,
 
     rows = sorted(bag(near_duplicate_vectors(spark, data_dir)).elements())
 
-    assert [(row[0], row[2], row[3]) for row in rows] == [(1, 1, True), *[(2, 1, False)] * 2, (3, 1, False), (4, 4, True)]
+    assert rows == [(1, 1, 1, True), (2, 1, 1, False), (2, 1, 2, True), (3, 1, 2, False), (4, 0, 4, True)]
     assert find_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
 

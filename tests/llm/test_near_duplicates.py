@@ -22,7 +22,8 @@ def all_pairs(rows):
         words = words_of(text, lower=True)
         sets[doc_id] = {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    least = least_connected(sets, ((a, b) for a, b, both in shared if both and 100 * both >= 85 * len(sets[a] | sets[b])))
+    links = [(a, b) for a, b, both in shared if both and 100 * both >= 85 * len(sets[a] | sets[b])]
+    least = least_connected(sets, links)
     return Counter((doc_id, len(sets[doc_id]), least[doc_id], doc_id == least[doc_id]) for doc_id in sets)
 
 
@@ -56,8 +57,8 @@ def test_groups_are_those_of_all_pairs_with_chains_borderline_cases_and_a_crowde
 
     wanted = all_pairs(rows)
     assert bag(result) == wanted
-    kept = {text: kept for (_, text), (*_, kept) in zip(rows, wanted, strict=True)}
-    assert [sum(kept[text] for text in texts[first:last]) for first, last in ((21, 23), (23, 25), (25, 37))] == [1, 2, 1]
+    kept = Counter((text or "")[:2] for (_, text), row in zip(rows, wanted, strict=True) if row[-1])
+    assert (kept["at"], kept["un"], kept["ch"]) == (1, 2, 1)
 
 
 def test_the_sample_has_the_groups_of_all_pairs(spark, small_sample_dir):
@@ -108,4 +109,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
 
     found = connected_components(spark.createDataFrame([*links, (None, 1), (5000, 5000)], "a bigint, b bigint"))
 
-    assert dict(found.collect()) == least_connected({end for link in links for end in link}, links)
+    roots = dict(found.collect())
+    least = {root: node for node, root in sorted(roots.items(), reverse=True)}
+    wanted = least_connected({end for link in links for end in link}, links)
+    assert {node: least[root] for node, root in roots.items()} == wanted
