@@ -65,7 +65,7 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone():
 
 def test_telltale_words_are_learnt_although_their_letters_are_the_usual_ones():
     rng, labels = random.Random(4), np.arange(260) % 2
-    texts = [f"{prose(rng, 60)} {'kalo mitu' if good else 'akol imut'} {prose(rng, 60)}" for good in labels]
+    texts = [f"{prose(rng, 60)} {'okal umit' if good else 'akol imut'} {prose(rng, 60)}" for good in labels]
 
     model = attention.fit_attention(list(map(bags_of, texts[:200])), labels[:200], 100)
 
