@@ -94,13 +94,19 @@ def map_groups(
 
 
 def _sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    unfinished = None
+    """Only a group that spans batches is copied; all others are views."""
+    parts: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        differs = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
-        starts = [0, *(np.flatnonzero(np.any(differs, axis=0)) + 1).tolist()]
-        for start, stop in pairwise(starts):
-            yield rows.slice(start, stop - start)
-        unfinished = rows.slice(starts[-1])
-    if unfinished is not None:
-        yield unfinished
+        differs = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+        goes_on = parts and all(parts[0][key][0] == batch[key][0] for key in keys)
+        for start, stop in pairwise([0, *(np.flatnonzero(np.any(differs, axis=0)) + 1).tolist(), len(batch)]):
+            if parts and (start or not goes_on):
+                yield _joined(parts)
+                parts = []
+            parts.append(batch.slice(start, stop - start))
+    if parts:
+        yield _joined(parts)
+
+
+def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return parts[0] if len(parts) == 1 else pa.concat_batches(parts)

@@ -87,8 +87,10 @@ class Sketcher:
 
 def sketch_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The population count of the XOR of each sketch on the left with each on the right."""
-    differing = left.view(np.uint64)[:, None] ^ right.view(np.uint64)
-    return np.bitwise_count(differing).sum(axis=2, dtype=np.int32)
+    distances = np.zeros((len(left), len(right)), np.uint16)
+    for ours, theirs in zip(left.view(np.uint64).T, np.ascontiguousarray(right.view(np.uint64).T), strict=True):
+        distances += np.bitwise_count(ours[:, None] ^ theirs)
+    return distances
 
 
 def tables_needed(collision: float, miss: float) -> int:

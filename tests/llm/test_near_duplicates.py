@@ -38,7 +38,8 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
-def test_groups_are_those_of_all_pairs_with_chains_borderline_cases_and_a_crowded_bucket(spark):
+def test_groups_are_those_of_all_pairs_with_chains_borderline_cases_and_a_crowded_bucket(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
     rng = random.Random(7)
     base, long = prose(rng, 130), prose(rng, 20_000)
     texts = [
