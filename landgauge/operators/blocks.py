@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.functions.expressions import double, floor_div
+from landgauge.functions.expressions import double, floor_div, once
 from landgauge.functions.grid import Grid
 from landgauge.operators.coverage import MIN_WEIGHT
 from landgauge.operators.outline import outline_pieces, sweep_columns
@@ -134,15 +134,23 @@ def _share_south(row: str) -> str:
 def _covered_stretches(crossings: DataFrame, group: Sequence[str]) -> DataFrame:
     """The ``bits`` of a bitmap that a zone covers, in stretches in which ``each`` pixel has the same weight.
 
-    Down a column, a side changes the weight only in the rows that it runs through and the one after. Where it runs
-    through no set bit, that is a single change. A running sum then gives every pixel's own weight.
+    Down a column, a side changes the weight only at the set bits that it runs through, and once south of itself. A
+    running sum of those changes then gives every set pixel its own weight.
     """
+
+    def share(row: str) -> str:
+        return f"if({row} >= low OR shiftright(bitmap, int({row})) & 1 = 1, {_share_south(row)}, 0D)"
+
     first_row = f"if({_bits_from('floor(high)')} = {_bits_from('ceil(low)')}, ceil(low), floor(high))"
-    change = f"width * ({_share_south('row')} - if(nth = 0, 0D, {_share_south('(row - 1)')}))"
-    column = f"PARTITION BY {', '.join(group)}, px, cy ORDER BY row"
+    change = f"width * ({share('row')} - if(nth = 0, 0D, {share('(row - 1)')}))"
+    # Spark sorts fastest by the first key, so a hash that already tells the columns apart goes first.
+    key = f"{', '.join(group)}, px, cy"
+    column = f"PARTITION BY column_hash, {key} ORDER BY row"
     return (
         crossings.selectExpr("*", f"posexplode(sequence({first_row}, ceil(low))) AS (nth, row)")
-        .selectExpr(*group, "px", "cy", "bitmap", "first_m2", "m2_per_row", "row", f"{change} AS change")
+        .selectExpr(*group, "px", "cy", "bitmap", "first_m2", "m2_per_row", "row", f"{once(change)} AS change")
+        .where(f"change != 0D AND {_bits_from('row')} != 0")
+        .selectExpr("*", f"hash({key}) AS column_hash")
         .selectExpr(
             "*",
             f"sum(change) OVER ({column} ROWS UNBOUNDED PRECEDING) AS each",

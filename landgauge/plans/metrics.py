@@ -134,9 +134,14 @@ def after_check(spark: SparkSession, strict: bool, check: Callable[[], Any], *wo
 
 def report_failed_locations(study: Study, images: DataFrame, output: OutputFolder, job: str, strict: bool) -> DataFrame:
     """Writes and returns the locations whose box meets none of the images, and writes the ``unusable_images``."""
-    output.publish("unusable_images", study.archive.unusable_images())
-    unserved = study.locations_without(images).selectExpr("*", "'no_imagery' AS reason")
-    failed = output.publish(f"{job}_failed_locations", unserved)
+
+    def write_unserved() -> DataFrame:
+        unserved = study.locations_without(images).selectExpr("*", "'no_imagery' AS reason")
+        return output.publish(f"{job}_failed_locations", unserved)
+
+    failed, _ = concurrently(
+        output.spark, write_unserved, lambda: output.publish("unusable_images", study.archive.unusable_images())
+    )
     if strict:
         require_none(failed, "locations that no image meets", NoImageryError)
     return failed.select("location_id")

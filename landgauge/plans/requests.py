@@ -100,8 +100,11 @@ class RequestBatch:
     def _temperatures(self, zones: DataFrame, needs: DataFrame) -> DataFrame:
         """Reads a season's scenes only around the requests that ask for that season."""
         asking = zones.where(f"metric = '{TEMPERATURE.name}'").selectExpr("*", f"{requested_season()} AS season_no")
-        coverage = compact_coverage(asking, self.archive.thermal_grid, ["zone_key", "season_no"])
-        composites = Imagery(self.archive, needs).composites(SEASONS)
+        coverage, composites = concurrently(
+            self.archive.spark,
+            lambda: compact_coverage(asking, self.archive.thermal_grid, ["zone_key", "season_no"]),
+            lambda: Imagery(self.archive, needs).composites(SEASONS),
+        )
         return zonal_mean(join_coverage(coverage, composites, on=["season_no"]), "temperature_c")
 
     def _tree_areas(self, zones: DataFrame, valid: DataFrame) -> DataFrame:
