@@ -12,9 +12,9 @@ from tests.support.world import World
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, since no result may depend on the time zone."""
+    """A session far from UTC, since no result may depend on the time zone. A failed task runs once more."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
