@@ -2,8 +2,9 @@
 
 The criterion and the move are those of Martin, Liermann and Ney, *Algorithms for bigram and trigram word clustering*,
 1998. As in Uszkoreit and Brants, *Distributed word clustering for large scale class-based language modeling*, ACL
-2008, each task exchanges its own units against its own copy of the class counts, only a part of all units moves at a
-time, and the counts are made exact again in between. Only the moves and the class counts leave the executors.
+2008, each stripe exchanges its own units against its own copy of the class counts, only a part of all units moves at a
+time, and the counts are made exact again in between. Only the moves and the class counts leave the executors, and the
+classes don't depend on how the stripes are dealt to tasks.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from landgauge.llm.bigrams import Adjacency, adjacency, stripes
 # This unit stands at the borders of documents, and is alone in the class of the same number.
 BORDER = 0
 
-# The stripes take turns in so many groups.
-_TURNS = 2
+# The stripes take turns in so many groups, and in at most so many where their moves get in each other's way.
+_TURNS, _MAX_TURNS = 2, 16
 
 
 class Exchange:
@@ -67,15 +68,25 @@ class Exchange:
 
 
 def cluster_units(counts: DataFrame, units: int, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the exact counts of class bigrams, for the best assignment that the sweeps meet."""
+    """The class of each unit and the exact counts of class bigrams. No turn lowers the likelihood.
+
+    Moves that each help may harm together, as when two frequent words make for the same class. Such a turn is
+    discarded, and the two halves of its stripes take one each.
+    """
     class_of = np.append(BORDER, 1 + np.arange(units - 1) % (classes - 1)).astype(np.int32)
-    best = class_of, (pairs := class_pairs(counts, class_of, classes))
-    for step in range(sweeps * _TURNS):
-        class_of = _exchange(counts.where(f"stripe % {_TURNS} = {step % _TURNS}"), class_of, pairs)
-        pairs = class_pairs(counts, class_of, classes)
-        if log_likelihood(pairs) > log_likelihood(best[1]):
-            best = class_of, pairs
-    return best
+    pairs = class_pairs(counts, class_of, classes)
+    waiting = [(_TURNS, group) for group in range(_TURNS)] * sweeps
+    while waiting:
+        groups, group = waiting.pop(0)
+        proposed = _exchange(counts.where(f"stripe % {groups} = {group}"), class_of, pairs)
+        if np.array_equal(proposed, class_of):
+            continue
+        proposed_pairs = class_pairs(counts, proposed, classes)
+        if log_likelihood(proposed_pairs) > log_likelihood(pairs):
+            class_of, pairs = proposed, proposed_pairs
+        elif groups < _MAX_TURNS:
+            waiting[:0] = (2 * groups, group), (2 * groups, group + groups)
+    return class_of, pairs
 
 
 def class_pairs(counts: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
@@ -102,11 +113,11 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 def _exchange(counts: DataFrame, class_of: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exchange = Exchange(class_of, pairs)
         for stripe in stripes(batches):
+            exchange = Exchange(class_of, pairs)
             exchange.sweep(adjacency(stripe, "following"), adjacency(stripe, "preceding"))
-        moved = np.flatnonzero(exchange.class_of != class_of)
-        yield pa.record_batch({"unit": moved, "target": exchange.class_of[moved]})
+            moved = np.flatnonzero(exchange.class_of != class_of)
+            yield pa.record_batch({"unit": moved, "target": exchange.class_of[moved]})
 
     moves = counts.mapInArrow(sweep, "unit bigint, target int").toArrow()
     updated = class_of.copy()

@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from landgauge.llm.bigrams import Adjacency
+from landgauge.llm.bigrams import Adjacency, partial_counts, total_counts
 from landgauge.llm.class_model import fit_class_model, score_documents
-from landgauge.llm.exchange import BORDER, Exchange, log_likelihood
+from landgauge.llm.exchange import BORDER, Exchange, cluster_units, log_likelihood
 from landgauge.llm.queries import language_model_scores
 from landgauge.llm.tables import read_table
 from landgauge.llm.words import split_words
@@ -62,6 +62,18 @@ def test_clustering_recovers_the_parts_of_speech(spark):
     assert right.base_score == pytest.approx(shuffled.base_score) and right.perplexity < shuffled.perplexity / 50
 
 
+def test_the_classes_are_the_same_with_few_and_with_many_tasks(spark):
+    rng = np.random.default_rng(4)
+    # Five made-up parts of speech follow each other in a circle.
+    sequence = np.concatenate([[BORDER], 1 + np.arange(3000) % 5 + 5 * rng.integers(0, 8, 3000), [BORDER]])
+    counts = total_counts(spark.createDataFrame(pa.Table.from_batches(partial_counts([sequence]))))
+
+    (few, pairs), (many, _) = (cluster_units(counts.repartition(tasks), 41, 8, sweeps=1) for tasks in (1, 4))
+
+    assert np.array_equal(few, many)
+    assert np.array_equal(pairs.ravel(), np.bincount(few[sequence[:-1]] * 8 + few[sequence[1:]], minlength=64))
+
+
 def test_scores_are_those_of_plain_counting_for_frequent_rare_and_unknown_words(spark, monkeypatch):
     monkeypatch.setattr("landgauge.llm.bigrams._MAX_PENDING_KEYS", 20)
     rng = random.Random(3)
