@@ -29,8 +29,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row of each group of near duplicates, that with the least id, and all rows without an id."""
-    return drop_near_duplicates(docs, min_percent=85, width=5)
+    """Keeps the least id of each group whose five-word shingles are at least 80% alike, and all rows without an id."""
+    return drop_near_duplicates(docs, min_percent=80, width=5)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
