@@ -45,7 +45,7 @@ _TILE = ("bucket", *TILE_KEYS)
 
 @releases_scratch
 def find_near_duplicates(
-    documents: DataFrame, *, min_percent: int = 85, width: int = 5, band_rows: int = 8, block_size: int = 384
+    documents: DataFrame, *, min_percent: int = 80, width: int = 5, band_rows: int = 8, block_size: int = 384
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id connected with it) and ``kept``.
 

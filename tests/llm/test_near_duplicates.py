@@ -16,13 +16,13 @@ from landgauge.llm.tiles import deal_into_tiles
 from tests.llm.support import ODD_TEXTS, bag, documents, least_connected, prose, words_of
 
 
-def all_pairs(rows):
+def all_pairs(rows, min_percent):
     sets = {}
     for doc_id, text in rows:
         words = words_of(text, lower=True)
         sets[doc_id] = {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = [(a, b) for a, b, both in shared if both and 100 * both >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b, both in shared if both and 100 * both >= min_percent * len(sets[a] | sets[b])]
     least = least_connected(sets, links)
     return Counter((doc_id, len(sets[doc_id]), least[doc_id], doc_id == least[doc_id]) for doc_id in sets)
 
@@ -38,7 +38,8 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
-def test_groups_are_those_of_all_pairs_with_chains_borderline_cases_and_a_crowded_bucket(spark, setting):
+@pytest.mark.parametrize(("min_percent", "at", "under"), [(85, (21, 24), (88, 103)), (80, (20, 24), (83, 103))])
+def test_groups_are_those_of_all_pairs_with_chains_borderline_cases_and_a_crowd(spark, setting, min_percent, at, under):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
     rng = random.Random(7)
     base, long = prose(rng, 130), prose(rng, 20_000)
@@ -46,17 +47,19 @@ def test_groups_are_those_of_all_pairs_with_chains_borderline_cases_and_a_crowde
         *ODD_TEXTS,
         *ODD_TEXTS,
         *("ONE", "one two", "One\n\tTWO ", "É", "é"),
-        *(numbered("at", 0, 21), numbered("at", 0, 24), numbered("under", 0, 88), numbered("under", 0, 103)),
+        *(numbered("at", 0, words) for words in at),
+        *(numbered("under", 0, words) for words in under),
         *(numbered("chain", 7 * step, 7 * step + 100) for step in range(12)),
         *(long, edited(rng, long, 250), edited(rng, long, 500)),
         *(edited(rng, base, rng.randint(1, 3)) for _ in range(120)),
         *[prose(rng, 40)] * 100,
     ]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))
+    table = documents(spark, rows + rows[::9], "node", "digest", "kept")
 
-    result = find_near_duplicates(documents(spark, rows + rows[::9], "node", "digest", "kept"), block_size=16)
+    result = find_near_duplicates(table, min_percent=min_percent, block_size=16)
 
-    wanted = all_pairs(rows)
+    wanted = all_pairs(rows, min_percent)
     assert bag(result) == wanted
     kept = Counter((text or "")[:2] for (_, text), row in zip(rows, wanted, strict=True) if row[-1])
     assert (kept["at"], kept["un"], kept["ch"]) == (1, 2, 1)
@@ -64,7 +67,7 @@ def test_groups_are_those_of_all_pairs_with_chains_borderline_cases_and_a_crowde
 
 def test_the_sample_has_the_groups_of_all_pairs(spark, small_sample_dir):
     rows = read_table(spark, small_sample_dir, "documents").select("doc_id", "text").collect()
-    assert bag(near_duplicate_documents(spark, small_sample_dir)) == all_pairs(rows)
+    assert bag(near_duplicate_documents(spark, small_sample_dir)) == all_pairs(rows, 85)
 
 
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):

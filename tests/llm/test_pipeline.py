@@ -11,7 +11,9 @@ from tests.llm.support import ODD_TEXTS, junk, prose, save_table
 def test_each_stage_removes_its_own_kind_and_clean_documents_reach_the_end(spark, tmp_path, monkeypatch):
     rng = random.Random(1)
     clean = [prose(rng, 150) for _ in range(59)] + [prose(rng, 3000)]
-    spoilt = [*(junk(rng, 150) for _ in range(30)), prose(rng, 49), clean[0], f"{clean[1]} ka", *ODD_TEXTS]
+    # This copy shares 146 of its 176 shingles with the original, which is 83%.
+    near_copy = f"{clean[1]} {prose(random.Random(2), 30)}"
+    spoilt = [*(junk(rng, 150) for _ in range(30)), prose(rng, 49), clean[0], near_copy, *ODD_TEXTS]
     texts, ids = [*clean, *spoilt, clean[2]], [*range(len(clean) + len(spoilt)), 2]
     labelled = [*range(40), *range(60, 80)]
     save_table(tmp_path, "labels", doc_id=labelled, quality=[int(doc_id < 60) for doc_id in labelled])
