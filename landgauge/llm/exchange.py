@@ -73,6 +73,8 @@ def cluster_units(counts: DataFrame, units: int, classes: int, sweeps: int) -> t
     Moves that each help may harm together, as when two frequent words make for the same class. Such a turn is
     discarded, and the two halves of its stripes take one each.
     """
+    # Turns are many and short, so each is one wave of tasks. A task streams through its stripes.
+    counts = counts.coalesce(counts.sparkSession.sparkContext.defaultParallelism)
     class_of = np.append(BORDER, 1 + np.arange(units - 1) % (classes - 1)).astype(np.int32)
     pairs = class_pairs(counts, class_of, classes)
     waiting = [(_TURNS, group) for group in range(_TURNS)] * sweeps
