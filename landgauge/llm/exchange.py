@@ -92,7 +92,10 @@ def cluster_units(counts: DataFrame, units: int, classes: int, sweeps: int) -> t
 
 
 def class_pairs(counts: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
-    """How often each class follows each other one."""
+    """How often each class follows each other one.
+
+    A unit lies in one stripe, so all tasks together return at most a cell per unit and class, which needs no shuffle.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(classes * classes)
@@ -101,10 +104,9 @@ def class_pairs(counts: DataFrame, class_of: np.ndarray, classes: int) -> np.nda
             totals += np.bincount(class_of[firsts] * classes + class_of[seconds], times, len(totals))
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0].astype(np.int64)})
 
-    per_task = counts.drop("preceding").mapInArrow(count, "cell bigint, count bigint")
-    cells = per_task.groupBy("cell").sum("count").toArrow()
+    cells = counts.drop("preceding").mapInArrow(count, "cell bigint, count bigint").toArrow()
     pairs = np.zeros(classes * classes, np.int64)
-    pairs[cells[0].to_numpy()] = cells[1].to_numpy()
+    np.add.at(pairs, cells["cell"].to_numpy(), cells["count"].to_numpy())
     return pairs.reshape(classes, classes)
 
 
