@@ -15,6 +15,12 @@ from landgauge.sources.folders import runs_locally, scratch_folder
 # Rows of a dozen numbers: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 400_000
 
+# A pixel takes about two bytes in Parquet and a hundred in a hash table, so this much of the files fills a task.
+INPUT_BYTES_PER_TASK = 4 * 2**20
+
+# For a source whose size it doesn't know, Spark reports more than this.
+_UNKNOWN_BYTES = 2**55
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Computes the rows once, as Parquet in the shared checkpoint folder, and reads them from there.
@@ -32,6 +38,13 @@ def size_in_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
+def input_bytes(df: DataFrame) -> int:
+    """About the size of the files that the rows are computed from. A table that is read twice counts once."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = {int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size())}
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to keep all cores busy, including those that a growing cluster has yet to get."""
     cores = spark.sparkContext.defaultParallelism
@@ -47,6 +60,16 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
+def tasks_for(*tables: DataFrame, growth: int = 1) -> int:
+    """At least ``task_count``, and so many that a task's share stays bounded where a row becomes ``growth`` rows."""
+    return max(task_count(tables[0].sparkSession), growth * sum(map(input_bytes, tables)) // INPUT_BYTES_PER_TASK)
+
+
+def spread_by_size(df: DataFrame, *keys: str) -> DataFrame:
+    """Like ``spread``, but a larger input gets more tasks instead of larger ones."""
+    return df.repartition(tasks_for(df), *keys)
+
+
 def never_broadcast(df: DataFrame) -> DataFrame:
     """Marks a join side for a sort-merge join, where Catalyst would take it to be much smaller than it is.
 

@@ -59,6 +59,11 @@ def square_of_pixel(size: int) -> list[str]:
     return [floor_div("px", size), floor_div("py", size)]
 
 
+def square_id(size: int, x: str = "px", y: str = "py") -> str:
+    """One number for that square."""
+    return f"(shiftleft(bigint({floor_div(x, size)}), 32) ^ {floor_div(y, size)})"
+
+
 def area_columns(size: int) -> list[str]:
-    """The same as ``area_x`` and ``area_y``, by which stored rasters are partitioned."""
+    """The square as ``area_x`` and ``area_y``, by which stored rasters are partitioned."""
     return [f"{index} AS area_{axis}" for index, axis in zip(square_of_pixel(size), "xy", strict=True)]

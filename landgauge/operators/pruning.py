@@ -21,6 +21,9 @@ MAX_CATALOG_BOXES, MAX_SCAN_BOXES = 1024, 8
 # Up to this many ids are named one by one in a scan. More are named as a few ranges, with the widest gaps left out.
 MAX_LISTED_IDS, MAX_ID_RANGES = 20_000, 24
 
+# A sieve has at most this many words of 64 bits, which tell some millions of ids from most others.
+_SIEVE_WORDS = 2**18
+
 # Resampling carries a pixel a little beyond its image's footprint; this many degrees are far more.
 _MARGIN = 0.01
 
@@ -85,6 +88,14 @@ def has_id_among(rows: DataFrame, column: str) -> str:
     return " OR ".join(f"({column} >= {first} AND {column} <= {last})" for first, last in ranges)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the rows whose id is wanted. Only a bitmap of bounded size is broadcast, however many the ids are."""
+    hashed = f"hash(bigint({column}))"
+    word, bit = f"(shiftright({hashed}, 6) & {_SIEVE_WORDS - 1})", f"shiftleft(1L, {hashed} & 63)"
+    words = wanted.groupBy(F.expr(f"{word} AS sieve_word")).agg(F.expr(f"bit_or({bit}) AS sieve_bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = sieve_word AND (sieve_bits & {bit}) != 0"), "left_semi")
+
+
 def _coarsened(boxes: Sequence[Box], limit: int) -> list[Box]:
     size = 1
     while len(boxes) > limit:

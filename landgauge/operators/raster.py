@@ -10,10 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import spread
+from landgauge.execution import input_bytes, spread, spread_by_size, tasks_for
 from landgauge.functions.crs import KNOWN_CRS, LON_LAT, convert_x
 from landgauge.functions.expressions import count_up, double, floor_div, lookup
-from landgauge.functions.grid import Grid
+from landgauge.functions.grid import Grid, square_id
+from landgauge.operators.pruning import sieve
 from landgauge.operators.rectangles import BOUNDS, join_points, join_rectangles
 from landgauge.operators.runs import RUN_END
 
@@ -22,6 +23,13 @@ MIN_BOX_SHARE = double(1e-6)
 _RUN = 8
 _FINEST_WINDOW = 64
 
+# Work on one image is dealt out by sheets of its own grid, and work across images by plots of their common grid.
+SHEET, SHEET_SIZE = "sheet", 128
+PLOT, PLOT_SIZE = "plot", 16
+
+# The files of a catalog of some tens of thousands of images.
+MAX_BROADCAST_CATALOG_BYTES = 2**20
+
 # Whether the centre of a stored pixel lies within the ``footprint_in_pixels`` of its image.
 IN_FOOTPRINT = "px >= least_px AND px <= greatest_px AND py >= least_py AND py <= greatest_py"
 
@@ -36,13 +44,32 @@ def footprint_in_pixels() -> list[str]:
     ]
 
 
+def join_images(pixels: DataFrame, images: DataFrame) -> DataFrame:
+    """Adds to pixels their ``SHEET`` and the columns of their image. Pixels of other images are dropped.
+
+    A small catalog is broadcast. A larger one is copied to the sheets that have pixels and meets them there, so that
+    no task gets the whole of a large image.
+    """
+    pixels, key = pixels.selectExpr("*", f"{square_id(SHEET_SIZE)} AS {SHEET}"), ["image_id", SHEET]
+    if 0 < input_bytes(images) <= MAX_BROADCAST_CATALOG_BYTES:
+        return pixels.join(F.broadcast(images), "image_id")
+    tasks = tasks_for(pixels, images)
+    sheets = pixels.select(key).distinct().join(images, "image_id").repartition(tasks, *key)
+    return sieve(pixels, images, "image_id").repartition(tasks, *key).join(sheets.hint("shuffle_hash"), key)
+
+
+def by_plot(pixels: DataFrame, x: str = "px", y: str = "py") -> DataFrame:
+    """Adds the ``PLOT`` and shuffles by it into tasks of bounded size. Groups within a plot need no further shuffle."""
+    return spread_by_size(pixels.withColumn(PLOT, F.expr(square_id(PLOT_SIZE, x, y))), PLOT)
+
+
 def align(pixels: DataFrame, images: DataFrame, target: Grid, keep: Sequence[str] = ()) -> DataFrame:
     """Resamples catalogued images to the target grid: a pixel there takes the stored pixel that holds its centre.
 
-    The stored indices become ``source_px`` and ``source_py``, and the ``keep`` columns of the images are
+    The stored indices become ``source_px`` and ``source_py``, and the ``SHEET`` and the images' ``keep`` columns are
     added. Pixels of other images are dropped, and so are those outside their image's footprint, which is what makes
     it safe to select images by footprint. Each stored pixel works out the centres that it holds, so no pixel has to be
-    looked up and nothing is shuffled.
+    looked up.
     """
 
     def first_column(px: str) -> str:
@@ -63,9 +90,9 @@ def align(pixels: DataFrame, images: DataFrame, target: Grid, keep: Sequence[str
         "cell_size",
         *footprint_in_pixels(),
     )
-    carried = [*(name for name in pixels.columns if name not in ("px", "py")), *keep]
+    carried = [*(name for name in pixels.columns if name not in ("px", "py")), *keep, SHEET]
     return (
-        pixels.join(placed, "image_id")
+        join_images(pixels, placed)
         .where(IN_FOOTPRINT)
         .selectExpr("*", "y0 - py * cell_size AS y_top", "y0 - (py + 1D) * cell_size AS y_bottom")
         .selectExpr(
@@ -111,6 +138,11 @@ def max_per_pixel(pixels: DataFrame, bands: Sequence[str], by: Sequence[str] = (
     return aggregate_per_pixel(pixels, by, **{band: ("max", band) for band in bands})
 
 
+def once_per_image(pixels: DataFrame, bands: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Merges the copies of an image's pixel, which all lie in one ``SHEET``, and keeps these columns of the image."""
+    return max_per_pixel(pixels, bands, by=["image_id", SHEET, *keep]).drop(SHEET)
+
+
 def clip_to_boxes(pixels: DataFrame, boxes: DataFrame, grid: Grid) -> DataFrame:
     """One row per pixel and box that it is in, with the box's columns other than its bounds."""
     return (

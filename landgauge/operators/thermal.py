@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landgauge.functions.bands import celsius, is_clear
 from landgauge.functions.grid import Grid
-from landgauge.operators.raster import aggregate_per_pixel, align, max_per_pixel
+from landgauge.operators.raster import aggregate_per_pixel, align, max_per_pixel, once_per_image
 
 
 def distinct_scene_pixels(pixels: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def clear_observations(pixels: DataFrame, scenes: DataFrame, grid: Grid, keep: S
     The band stays the integer ``st_b10``: it is narrower to shuffle than degrees and adds up exactly, so
     composites don't depend on the order of rows.
     """
-    return max_per_pixel(align(pixels.where(is_clear()), scenes, grid, keep), ["st_b10"], by=["image_id", *keep])
+    return once_per_image(align(pixels.where(is_clear()), scenes, grid, keep), ["st_b10"], keep)
 
 
 def all_observations(pixels: DataFrame, scenes: DataFrame, grid: Grid, keep: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from landgauge.functions.seasons import SECONDS_PER_DAY, Season
 from landgauge.operators.built import CURRENT_EPOCH, band_name, stack_epochs
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.clustering import with_clusters
-from landgauge.operators.raster import apportion, with_cells
+from landgauge.operators.raster import PLOT, apportion, by_plot, with_cells
 from landgauge.operators.regression import fit_model, fit_per_group
 from landgauge.plans.imagery import HOT_SEASON, Imagery
 from landgauge.plans.study import Study
@@ -74,6 +74,7 @@ def annual_temperature_cycle(
     observations = (
         Imagery.open(spark, data_dir)
         .dated_observations("acquired_on", t=years)
+        .transform(by_plot)
         .selectExpr("*", "cos(2D * pi() * t) AS cosine", "sin(2D * pi() * t) AS sine", f"{celsius()} AS celsius")
     )
     # Sets of months and years as bit masks. Years would share a bit only if they were 64 apart.
@@ -82,7 +83,7 @@ def annual_temperature_cycle(
         "bit_count(bit_or(shiftleft(1L, year(acquired_on)))) AS years",
     ]
     return (
-        fit_per_group(observations, ["t", "cosine", "sine"], "celsius", ["px", "py"], also=seen)
+        fit_per_group(observations, ["t", "cosine", "sine"], "celsius", [PLOT, "px", "py"], also=seen)
         .where((F.col("months") >= min_months) & (F.col("years") >= min_years))
         .selectExpr(
             "px",
