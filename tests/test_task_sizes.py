@@ -14,6 +14,7 @@ from tests.support.compare import assert_matches_sql
 # Each job, with the keys of a shuffle of pixels that it must not leave to adaptive execution.
 PIXEL_KEYS = {
     "annual_temperature_cycle": {"py"},
+    "approx_temperature_quantiles": {"py"},
 }
 
 
