@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landgauge.execution import tasks_for
 from landgauge.functions.crs import EQUAL_AREA, LON_LAT
 from landgauge.functions.expressions import count_up, double, literal, once
 from landgauge.functions.geometry import reproject
-from landgauge.functions.grid import Grid
+from landgauge.functions.grid import Grid, square_id
 from landgauge.functions.projections import (
     MOLLWEIDE,
     Stages,
@@ -23,10 +24,24 @@ from landgauge.functions.projections import (
     unproject_stages,
 )
 from landgauge.operators.coverage import swept_coverage
+from landgauge.operators.pruning import sieve
 from landgauge.operators.runs import Runs
 
-# A pixel's image on another plane is a parallelogram to far better than this share of its size.
-_BULGE = double(1.02)
+# Over a patch of this many pixels across, a change of projection is all but linear.
+_PATCH_SIZE = 16
+
+# The points of a patch that are projected exactly, as shares of its width and height.
+_ANCHORS = {
+    "centre": (0.5, 0.5),
+    "west": (0.0, 0.5),
+    "east": (1.0, 0.5),
+    "north": (0.5, 0.0),
+    "south": (0.5, 1.0),
+    "corner": (1.0, 1.0),
+}
+
+# The linear map is trusted up to this multiple of the bend between the anchors, plus rounding noise in pixels.
+_BEND_FACTOR, _NOISE = double(4), double(1e-6)
 
 # Transverse Mercator has no meaning for land this many degrees from its meridian.
 _MAX_OFF_MERIDIAN = 60
@@ -47,22 +62,45 @@ class Plane(NamedTuple):
         return cls(family_of(grid.crs), *map(literal, (grid.crs, grid.x0, grid.y0, grid.cell_size)))
 
 
-def warp(pixels: DataFrame, source: Plane, target: Plane) -> DataFrame:
-    """Resamples pixels to another grid: a pixel there takes the one that holds its centre. Nothing is shuffled.
+def warp(
+    pixels: DataFrame, source: Plane, target: Plane, images: DataFrame | None = None, where: str = "true"
+) -> DataFrame:
+    """Resamples pixels to another grid: a pixel there takes the one that holds its centre.
 
-    Each pixel lists the few centres near its own image on the target plane, and keeps those that project back into it.
+    The planes, and the condition ``where`` on the stored pixels, may use the columns of ``images``. If these are
+    given, pixels of other images are dropped.
+
+    Each pixel lists the few centres near its own image on the target plane. The linear map of its patch tells for
+    nearly all of them whether the pixel holds them. Those too close to its border to tell are projected back exactly.
     """
-    placed = pixels.withColumnsRenamed({"px": "source_px", "py": "source_py"})
-    for name, right, down in (("centre", 0.5, 0.5), ("east", 1.0, 0.5), ("south", 0.5, 1.0)):
-        point = f"(source_px + {double(right)})", f"(source_py + {double(down)})"
-        placed = with_stages(placed, _transfer(*point, source, target, name))
+    key = ["patch"] if images is None else ["image_id", "patch"]
+    placed, tasks = pixels.selectExpr("*", f"{square_id(_PATCH_SIZE)} AS patch"), tasks_for(pixels)
+    patches = placed.groupBy(key).agg(
+        *(F.expr(f"min({index}) AS first_{index}") for index in ("px", "py")),
+        *(F.expr(f"max({index}) - min({index}) + 1D AS span_{index}") for index in ("px", "py")),
+    )
+    if images is not None:
+        placed, patches = sieve(placed, images, "image_id"), patches.join(images, "image_id")
+    placed = (
+        placed.repartition(tasks, *key)
+        .join(_with_linear_maps(patches.repartition(tasks, *key), source, target).hint("shuffle_hash"), key)
+        .where(where)
+        .withColumnsRenamed({"px": "source_px", "py": "source_py"})
+        .selectExpr("*", *(f"source_{i} - first_{i} + 0.5D - span_{i} * 0.5D AS off_{i}" for i in ("px", "py")))
+        .selectExpr("*", *(f"centre_{a} + {a}_per_px * off_px + {a}_per_py * off_py AS own_{a}" for a in "uv"))
+    )
     for axis, index in (("u", "px"), ("v", "py")):
-        reach = f"{_BULGE} * (abs(east_{axis} - centre_{axis}) + abs(south_{axis} - centre_{axis}))"
-        first, last = f"ceil(centre_{axis} - {reach} - 0.5D)", f"floor(centre_{axis} + {reach} - 0.5D)"
-        numbered = placed.withColumn("nth", F.expr(count_up(f"({last} - {first} + 1)")))
-        placed = numbered.withColumn(index, F.expr(f"{first} + nth"))
-    back = with_stages(placed, _transfer("(px + 0.5D)", "(py + 0.5D)", target, source, "back"))
-    holds_centre = once("floor(back_u) = source_px AND floor(back_v) = source_py")
+        first, last = f"ceil(own_{axis} - reach_{axis} - 0.5D)", f"floor(own_{axis} + reach_{axis} - 0.5D)"
+        counted = placed.withColumns({index: F.expr(first), "centres": F.expr(f"{last} - {first} + 1")})
+        placed = counted.withColumn("nth", F.expr(count_up("centres"))).withColumn(index, F.expr(f"{index} + nth"))
+    u, v = "(px + 0.5D - own_u)", "(py + 0.5D - own_v)"
+    outward = f"greatest(abs({u} * v_per_py - {v} * u_per_py), abs({v} * u_per_px - {u} * v_per_px)) * shrink - 0.5D"
+    # Formulas pass a null on without working, so only the centres in doubt cost a projection.
+    doubts = placed.withColumn("outward", F.expr(outward)).withColumns(
+        {f"doubted_{index}": F.expr(f"if(abs(outward) <= doubt, {index} + 0.5D, NULL)") for index in ("px", "py")}
+    )
+    back = with_stages(doubts, _transfer("doubted_px", "doubted_py", target, source, "back"))
+    holds_centre = once("if(doubted_px IS NULL, outward < 0D, floor(back_u) = source_px AND floor(back_v) = source_py)")
     return back.selectExpr(*pixels.columns, f"{holds_centre} AS hit").where("hit").drop("hit")
 
 
@@ -86,6 +124,38 @@ def with_stages(rows: DataFrame, stages: Stages) -> DataFrame:
     return rows
 
 
+def _with_linear_maps(patches: DataFrame, source: Plane, target: Plane) -> DataFrame:
+    """Adds where each patch's centre lies on the target plane, and how far one stored pixel moves a point there.
+
+    A pixel's image lies within ``reach`` of its centre. Mapped back, a point is off by less than ``doubt`` pixels.
+    """
+    anchors = ", ".join(f"struct('{name}', {double(x)}, {double(y)})" for name, (x, y) in _ANCHORS.items())
+    points = patches.selectExpr("*", f"inline(array({anchors})) AS (anchor, across, down)")
+    stages = _transfer("(first_px + across * span_px)", "(first_py + down * span_py)", source, target, "anchor")
+    projected = (f"max(if(anchor = '{name}', anchor_{a}, NULL)) AS {name}_{a}" for name in _ANCHORS for a in "uv")
+
+    def slack(a: str) -> str:
+        along = f"abs(east_{a} + west_{a} - 2D * centre_{a}) + abs(south_{a} + north_{a} - 2D * centre_{a})"
+        return f"{_BEND_FACTOR} * (0.5D * ({along}) + abs(corner_{a} - east_{a} - south_{a} + centre_{a})) + {_NOISE}"
+
+    linear_map = [
+        {
+            **{f"{a}_per_px": f"(east_{a} - west_{a}) / span_px" for a in "uv"},
+            **{f"{a}_per_py": f"(south_{a} - north_{a}) / span_py" for a in "uv"},
+            **{f"slack_{a}": slack(a) for a in "uv"},
+        },
+        {
+            **{f"size_{a}": f"abs({a}_per_px) + abs({a}_per_py)" for a in "uv"},
+            "shrink": "try_divide(1D, abs(u_per_px * v_per_py - u_per_py * v_per_px))",
+        },
+        {
+            **{f"reach_{a}": f"0.5D * size_{a} + slack_{a}" for a in "uv"},
+            "doubt": "(slack_u * size_v + slack_v * size_u) * shrink",
+        },
+    ]
+    return with_stages(with_stages(points, stages).groupBy(patches.columns).agg(*map(F.expr, projected)), linear_map)
+
+
 def _transfer(u: str, v: str, source: Plane, target: Plane, name: str) -> Stages:
     """Leads from pixel coordinates on one plane to ``<name>_u`` and ``<name>_v`` on the other."""
     x, y = f"({source.x0} + {u} * {source.cell_size})", f"({source.y0} - {v} * {source.cell_size})"

@@ -109,7 +109,7 @@ def _observations(archive: Archive, scenes: DataFrame) -> DataFrame:
             aligned = align(pixels, own, grid)
         else:
             placed = own.selectExpr("image_id", "crs", "x0", "y0", "cell_size", *footprint_in_pixels())
-            aligned = warp(pixels.join(placed, "image_id").where(IN_FOOTPRINT), Plane(family), Plane.of(grid))
+            aligned = warp(pixels, Plane(family), Plane.of(grid), placed, where=IN_FOOTPRINT)
         parts.append(aligned.select("image_id", "px", "py", "st_b10"))
     return max_per_pixel(reduce(DataFrame.union, parts), ["st_b10"], by=["image_id"])
 

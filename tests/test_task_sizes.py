@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from landgauge.crosscheck import has_crosscheck
+from landgauge.functions.grid import Grid
 from landgauge.jobs import all_jobs
 from landgauge.operators.pruning import sieve
+from landgauge.operators.warp import Plane, _transfer, warp, with_stages
 from landgauge.plans.imagery import Imagery
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, rows_of
 
 # Each job, with the keys of a shuffle of pixels that it must not leave to adaptive execution.
 PIXEL_KEYS = {
@@ -73,3 +75,20 @@ def test_a_sieve_keeps_all_wanted_ids_and_few_others(spark):
     passed = sieve(rows, rows.where("id % 4 = 0"), "id")
     wanted, others = passed.selectExpr("count_if(id % 4 = 0)", "count_if(id % 4 != 0)").first()
     assert wanted == 50_000 and others < 1500
+
+
+@pytest.mark.parametrize(("crs", "top"), [("EPSG:32613", -92_000), ("EPSG:32613", -240_000), ("ESRI:54009", -200_000)])
+def test_warping_by_patches_equals_projecting_every_centre(spark, crs, top):
+    source, target = Plane.of(Grid("from", "EPSG:6933", 0.0, 0.0, 30.0)), Plane.of(Grid("to", crs, 15.0, 15.0, 30.0))
+    stored = spark.range(10_000).where("id % 7 > 0")
+    pixels = stored.selectExpr("id % 3 AS image_id", "id % 100 - 332000 AS px", f"id div 100 + {top} AS py", "id")
+
+    found = rows_of(warp(pixels, source, target, spark.range(2).toDF("image_id")), "px", "py", "id")
+
+    columns, rows, _ = zip(*found, strict=True)
+    across, down = (f"explode(sequence({min(axis) - 9}L, {max(axis) + 9}L))" for axis in (columns, rows))
+    centres = spark.range(1).selectExpr(f"{across} AS x").selectExpr("x", f"{down} AS y")
+    back = with_stages(centres, _transfer("(x + 0.5D)", "(y + 0.5D)", target, source, "back"))
+    ids = {(px, py): number for image_id, px, py, number in pixels.collect() if image_id < 2}
+    holders = back.selectExpr("x", "y", "floor(back_u)", "floor(back_v)").collect()
+    assert sorted(found) == sorted((x, y, ids[px, py]) for x, y, px, py in holders if (px, py) in ids)
