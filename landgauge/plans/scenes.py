@@ -118,7 +118,7 @@ def mission_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = imagery.observations(imagery.seasonal_scenes(SEASONS, MISSIONS), ["season_no", "mission"])
     composites = {f"c{number}": ("avg", f"if(mission = {number}, st_b10, NULL)") for number in MISSIONS}
     agreement = (
-        raster.aggregate_per_pixel(observations, ["season_no"], **composites)
+        raster.aggregate_per_pixel(raster.by_plot(observations), [raster.PLOT, "season_no"], **composites)
         .dropna()
         .withColumns({name: F.expr(celsius(name)) for name in composites})
         .groupBy("season_no")

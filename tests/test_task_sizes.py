@@ -17,6 +17,7 @@ from tests.support.compare import assert_matches_sql, rows_of
 PIXEL_KEYS = {
     "annual_temperature_cycle": {"py"},
     "approx_temperature_quantiles": {"py"},
+    "mission_agreement": {"py"},
 }
 
 
