@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landgauge.functions.bands import celsius, is_clear
 from landgauge.functions.grid import Grid
-from landgauge.operators.raster import aggregate_per_pixel, align, max_per_pixel, once_per_image
+from landgauge.operators.raster import PLOT, aggregate_per_pixel, align, by_plot, max_per_pixel, once_per_image
 
 
 def distinct_scene_pixels(pixels: DataFrame) -> DataFrame:
@@ -33,11 +33,12 @@ def clear_observations(pixels: DataFrame, scenes: DataFrame, grid: Grid, keep: S
 
 def all_observations(pixels: DataFrame, scenes: DataFrame, grid: Grid, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``clear_observations``, but a pixel that is stored and not clear keeps its row, with a null band."""
-    return max_per_pixel(align(mask_clouds(pixels), scenes, grid, keep), ["st_b10"], by=["image_id", *keep])
+    return once_per_image(align(mask_clouds(pixels), scenes, grid, keep), ["st_b10"], keep)
 
 
 def temporal_mean(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The composite: ``clear_count`` and mean ``temperature_c`` per pixel, for each period named ``by``."""
-    pixels = aggregate_per_pixel(observations, by, clear_count=("count", "st_b10"), total=("sum", "st_b10"))
+    totals = {"clear_count": ("count", "st_b10"), "total": ("sum", "st_b10")}
+    pixels = aggregate_per_pixel(by_plot(observations), [PLOT, *by], **totals)
     mean = celsius("try_divide(total, clear_count)")
     return pixels.selectExpr(*by, "px", "py", "clear_count", f"{mean} AS temperature_c")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landgauge.execution import spread
+from landgauge.execution import spread_by_size
 from landgauge.functions.expressions import floor_div
 
 TILE_SIZE = 256
@@ -47,7 +47,7 @@ def map_tiles(
     )
     key = [*by, "tile_x", "tile_y"]
     carried = ", ".join(f"{name} {data_type}" for name, data_type in pixels.dtypes)
-    return spread(copies, *key).groupBy(*key).applyInArrow(run, f"{carried}, at_home boolean, {added}")
+    return spread_by_size(copies, *key).groupBy(*key).applyInArrow(run, f"{carried}, at_home boolean, {added}")
 
 
 def neighbour_rows(tile: pa.Table, offsets: Sequence[tuple[int, int]]) -> np.ndarray:

@@ -18,6 +18,7 @@ PIXEL_KEYS = {
     "annual_temperature_cycle": {"py"},
     "approx_temperature_quantiles": {"py"},
     "mission_agreement": {"py"},
+    "fill_composite_gaps": {"py"},
 }
 
 
