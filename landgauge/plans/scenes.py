@@ -79,7 +79,8 @@ def median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     pixels = (
         Imagery.open(spark, data_dir)
         .dated_observations("acquired_on")
-        .groupBy(F.expr("year(acquired_on) AS acquired_year"), "px", "py")
+        .transform(raster.by_plot)
+        .groupBy(raster.PLOT, F.expr("year(acquired_on) AS acquired_year"), "px", "py")
         .agg(
             F.expr("count(*) AS clear_count"),
             F.expr("sort_array(collect_list(st_b10)) AS ranked"),

@@ -19,6 +19,7 @@ PIXEL_KEYS = {
     "approx_temperature_quantiles": {"py"},
     "mission_agreement": {"py"},
     "fill_composite_gaps": {"py"},
+    "median_composite": {"py"},
 }
 
 
