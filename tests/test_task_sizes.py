@@ -20,6 +20,7 @@ PIXEL_KEYS = {
     "mission_agreement": {"py"},
     "fill_composite_gaps": {"py"},
     "median_composite": {"py"},
+    "approx_observed_pixels": {"py"},
 }
 
 
