@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import input_bytes, spread, spread_by_size, tasks_for
+from landgauge.execution import input_bytes, materialize, never_broadcast, spread, spread_by_size, tasks_for
 from landgauge.functions.crs import KNOWN_CRS, LON_LAT, convert_x
 from landgauge.functions.expressions import count_up, double, floor_div, lookup
-from landgauge.functions.grid import Grid, square_id
+from landgauge.functions.grid import Grid, square_id, square_of_pixel
 from landgauge.operators.pruning import sieve
 from landgauge.operators.rectangles import BOUNDS, join_points, join_rectangles
 from landgauge.operators.runs import RUN_END
@@ -27,6 +27,9 @@ _FINEST_WINDOW = 64
 SHEET, SHEET_SIZE = "sheet", 128
 PLOT, PLOT_SIZE = "plot", 16
 
+# The boxes of a town and its parts overlap, so a pixel lies in about this many.
+_BOXES_PER_PIXEL = 4
+
 # The files of a catalog of some tens of thousands of images.
 MAX_BROADCAST_CATALOG_BYTES = 2**20
 
@@ -143,12 +146,28 @@ def once_per_image(pixels: DataFrame, bands: Sequence[str], keep: Sequence[str]
     return max_per_pixel(pixels, bands, by=["image_id", SHEET, *keep]).drop(SHEET)
 
 
-def clip_to_boxes(pixels: DataFrame, boxes: DataFrame, grid: Grid) -> DataFrame:
-    """One row per pixel and box that it is in, with the box's columns other than its bounds."""
+def clip_to_boxes(pixels: DataFrame, boxes: DataFrame, grid: Grid, pairs: DataFrame | None = None) -> DataFrame:
+    """One row per pixel and box that it is in, with the box's columns other than its bounds, laid out ``by_plot``.
+
+    With ``pairs`` of an ``image_id`` and columns of the boxes, a box takes only the pixels of its own images.
+    Boxes are looked up for the plots that have pixels, so a pixel is shuffled once, whatever sizes they come in.
+    """
+    pixels = materialize(pixels).selectExpr("*", f"{square_id(PLOT_SIZE)} AS {PLOT}")
+    windows = _windows(boxes, grid).withColumns({name: F.expr(floor_div(name, PLOT_SIZE)) for name in BOUNDS})
+    place = [PLOT, *(f"{index} AS plot_{axis}" for index, axis in zip(square_of_pixel(PLOT_SIZE), "xy", strict=True))]
+    plots = pixels.selectExpr(*place, *([] if pairs is None else ["image_id"])).distinct()
+    met = join_points(windows, plots, "plot_x", "plot_y", finest=_FINEST_WINDOW / PLOT_SIZE)
+    wanted = f"{_share_in_range('px', 'u')} * {_share_in_range('py', 'v')} > {MIN_BOX_SHARE}"
+    if pairs is not None:
+        met = met.join(pairs, pairs.columns, "left_semi").withColumnRenamed("image_id", "paired_id")
+        # Catalyst would take a plain equality for a key, and shuffle the images of a plot apart.
+        wanted += " AND (image_id ^ paired_id) = 0"
+    tasks = tasks_for(pixels, boxes, growth=_BOXES_PER_PIXEL)
     return (
-        join_points(_windows(boxes, grid), pixels, "px", "py", finest=_FINEST_WINDOW)
-        .where(f"{_share_in_range('px', 'u')} * {_share_in_range('py', 'v')} > {MIN_BOX_SHARE}")
-        .drop(*BOUNDS, "u_min", "u_max", "v_min", "v_max")
+        pixels.repartition(tasks, PLOT)
+        .join(never_broadcast(met.repartition(tasks, PLOT)), PLOT)
+        .where(wanted)
+        .drop(*BOUNDS, "plot_x", "plot_y", "paired_id", "u_min", "u_max", "v_min", "v_max")
     )
 
 

@@ -66,9 +66,11 @@ class Imagery:
         """The temperature rasters of several seasons, told apart by ``season_no``."""
         return temporal_mean(self.observations(self.seasonal_scenes(seasons), ["season_no"]), ["season_no"])
 
-    def heights(self, min_height: float | None = None, grid: Grid | None = None) -> DataFrame:
-        """The heights of the tiles, aligned to the canopy grid or another, before they are merged."""
-        pixels, tiles = self._select("canopy_pixels", self.tiles())
+    def heights(
+        self, min_height: float | None = None, grid: Grid | None = None, tiles: DataFrame | None = None
+    ) -> DataFrame:
+        """The heights of all tiles or the given ones, aligned to the canopy grid or another, before they are merged."""
+        pixels, tiles = self._select("canopy_pixels", self.tiles() if tiles is None else tiles)
         return aligned_heights(pixels, tiles, grid or self.archive.canopy_grid, min_height)
 
     def mosaic(self, min_height: float | None = None) -> DataFrame:

@@ -24,11 +24,13 @@ from landgauge.operators.catalog import acquired_between, with_footprints
 from landgauge.operators.checks import require_none
 from landgauge.operators.coverage import compact_coverage, join_coverage
 from landgauge.operators.raster import (
+    PLOT,
+    aggregate_per_pixel,
     box_cells,
     box_extents,
     clip_to_boxes,
     covered_cells,
-    max_per_pixel,
+    once_per_image,
     unmask,
     with_cells,
 )
@@ -158,18 +160,16 @@ def first_grid_mosaic(
     firsts = met.groupBy("location_id", *BOUNDS).agg(F.expr("min_by(grid_id, (image_ord, image_id)) AS grid_id"))
     boxes = output.publish("first_grid_mosaic_grids", archive.with_grids(firsts)).select(firsts.columns)
 
-    def heights_on(grid: Grid) -> DataFrame:
+    def mosaic_on(grid: Grid) -> DataFrame:
         own = boxes.where(one_of("grid_id", [grid.grid_id]))
-        heights = max_per_pixel(Imagery(archive, own).heights(grid=grid), ["height_m"], by=["image_id"])
-        return clip_to_boxes(heights, own, grid)
+        pairs = met.join(own, "location_id", "left_semi").select("location_id", "image_id")
+        heights = Imagery(archive).heights(grid=grid, tiles=materialize(tiles.join(pairs, "image_id", "left_semi")))
+        clipped = clip_to_boxes(once_per_image(heights, ["height_m"]), own, grid, pairs)
+        layer = [PLOT, "location_id", "grid_id"]
+        return aggregate_per_pixel(clipped, layer, height_m=("max", "height_m"), tile_count=("count", "height_m"))
 
     grids = [archive.grid(row.grid_id) for row in boxes.select("grid_id").distinct().collect()] or [archive.canopy_grid]
-    mosaic = (
-        reduce(DataFrame.union, concurrently(spark, *(partial(heights_on, grid) for grid in grids)))
-        .join(met, ["location_id", "image_id"], "left_semi")
-        .groupBy("location_id", "grid_id", "px", "py")
-        .agg(F.expr("max(height_m) AS height_m"), F.expr("count(*) AS tile_count"))
-    )
+    mosaic = reduce(DataFrame.union, concurrently(spark, *(partial(mosaic_on, grid) for grid in grids))).drop(PLOT)
     return output.publish("first_grid_mosaic", with_units(mosaic, height_m="m"), partition_by=["grid_id"])
 
 

@@ -21,6 +21,7 @@ PIXEL_KEYS = {
     "fill_composite_gaps": {"py"},
     "median_composite": {"py"},
     "approx_observed_pixels": {"py"},
+    "first_grid_mosaic": {"py"},
 }
 
 
