@@ -70,6 +70,11 @@ def spread_by_size(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks_for(df), *keys)
 
 
+def in_ranges(df: DataFrame, source: DataFrame, *order: str) -> DataFrame:
+    """Deals rows of ``source`` into ranges that a task can sort in memory and write as a file. Few rows make one."""
+    return df.repartitionByRange(2 * input_bytes(source) // INPUT_BYTES_PER_TASK + 1, *order)
+
+
 def never_broadcast(df: DataFrame) -> DataFrame:
     """Marks a join side for a sort-merge join, where Catalyst would take it to be much smaller than it is.
 

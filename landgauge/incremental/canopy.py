@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize, never_broadcast
+from landgauge.execution import in_ranges, materialize, never_broadcast
 from landgauge.functions.expressions import double
 from landgauge.functions.grid import Grid, area_columns, square_of_pixel
 from landgauge.incremental.journal import follow
@@ -47,7 +47,7 @@ class CanopyLedger:
         stored = nearby.selectExpr(*self.mosaic.keys, "height_m AS previous_m")
         compared = arriving.join(never_broadcast(stored), list(self.mosaic.keys), "left")
         raised = compared.where("previous_m IS NULL OR height_m > previous_m")
-        self.mosaic.append(raised.hint("rebalance", *self.mosaic.partition_by))
+        self.mosaic.append(in_ranges(raised, arriving, *self.mosaic.partition_by, "py"))
         follow(self.mosaic, self.trees, self._revised_totals)
         self.mosaic.compact()
         self.trees.compact()

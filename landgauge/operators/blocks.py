@@ -16,7 +16,7 @@ from landgauge.functions.expressions import double, floor_div, once
 from landgauge.functions.grid import Grid
 from landgauge.operators.coverage import MIN_WEIGHT
 from landgauge.operators.outline import outline_pieces, sweep_columns
-from landgauge.operators.runs import RUN_END, Runs, join_cells
+from landgauge.operators.runs import RUN_END, Runs, join_cells, meeting_place
 
 # Blocks are as many pixels across as a bigint has bits.
 BLOCK_SIZE = 64
@@ -55,13 +55,15 @@ def block_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str] = ("zone_ke
 
 def weigh_pixels(blocks: DataFrame, pixels: DataFrame) -> DataFrame:
     """One row, with its ``weight``, per pixel of a raster and zone of a ``block_coverage`` that covers it."""
+    crossings = _sides_over_columns(blocks, pixels.selectExpr("*", f"{floor_div('py', BLOCK_SIZE)} AS cy"))
+    place = meeting_place(crossings)
     return (
-        _sides_over_columns(blocks, pixels.selectExpr("*", f"{floor_div('py', BLOCK_SIZE)} AS cy"))
-        .selectExpr("*", f"double(py & {_LAST}) AS row")
+        crossings.selectExpr("*", f"double(py & {_LAST}) AS row")
         .where("high < row + 1D")
-        .groupBy(*_zone_columns(blocks), *pixels.columns)
+        .groupBy(*place, *_zone_columns(blocks), *pixels.columns)
         .agg(F.expr(f"least(sum(width * {_share_south('row')}), 1D) AS weight"))
         .where(f"weight > {MIN_WEIGHT}")
+        .drop(*place)
     )
 
 
@@ -112,8 +114,9 @@ def _sides_over_columns(blocks: DataFrame, raster: DataFrame, at_centre: bool =
         x_from, x_to = f"greatest(side_west, {column})", f"least(side_east, {column} + 1D)"
         crosses, width = f"side_west < {column} + 1D AND side_east > {column}", f"({x_to} - {x_from})"
     ends = ", ".join(f"side_y + side_slope * ({x} - side_west)" for x in (x_from, x_to))
+    in_blocks = raster.selectExpr("*", f"{floor_div('px', BLOCK_SIZE)} AS cx")
     return (
-        join_cells(blocks, raster.selectExpr("*", f"{floor_div('px', BLOCK_SIZE)} AS cx"), "cx", "cy", 1)
+        join_cells(blocks, in_blocks, "cx", "cy", 1, in_place=not at_centre)
         .where(crosses)
         .selectExpr("*", f"side_sign * {width} AS width", f"least({ends}) AS high", f"greatest({ends}) AS low")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError
+from landgauge.execution import broadcast_if_small
 from landgauge.functions.expressions import lookup, one_of
 from landgauge.functions.seasons import Season, during, season_of, utc_date
 from landgauge.operators.rectangles import BOUNDS, join_rectangles
@@ -60,6 +61,12 @@ def is_late() -> str:
     return f"({DELAY_MICROS} > {REVISIT_DAYS * 24 * MICROS_PER_HOUR})"
 
 
+def stray_pixels(pixels: DataFrame, images: DataFrame) -> DataFrame:
+    """The pixels that belong to none of the images. Their few ids are found first, so the others aren't shuffled."""
+    ids = pixels.select("image_id").distinct().join(images, "image_id", "left_anti").toDF("stray_id")
+    return pixels.join(broadcast_if_small(ids), F.expr("image_id <=> stray_id"), "left_semi")
+
+
 def with_footprints(images: DataFrame) -> DataFrame:
     """Adds to catalogued images the bounds of their footprints in degrees."""
     bounds = f"inline(array(struct({', '.join(envelope_in_degrees())})))"

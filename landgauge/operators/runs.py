@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import never_broadcast
+from landgauge.execution import never_broadcast, tasks_for
 from landgauge.functions.crs import LON_LAT
 from landgauge.functions.expressions import floor_div
 from landgauge.functions.grid import Grid
@@ -21,6 +21,9 @@ from landgauge.operators.rectangles import Box
 
 RUN_END = "run_end"
 
+# Zones come in a few layers, so about this many rows come of joining a cell.
+_ZONES_PER_CELL = 4
+
 # A cell meets all runs of its column in its stripe, so at most 16 of a zone for the one that holds it.
 MAX_LISTED_CELLS, STRIPE_CELLS = 256, 4096
 
@@ -40,13 +43,23 @@ class Runs(NamedTuple):
 
 
 def join_cells(
-    coverage: DataFrame, raster: DataFrame, x: str, y: str, square: int, on: Sequence[str] = (), how: str = "inner"
+    coverage: DataFrame,
+    raster: DataFrame,
+    x: str,
+    y: str,
+    square: int,
+    on: Sequence[str] = (),
+    how: str = "inner",
+    in_place: bool = False,
 ) -> DataFrame:
     """Joins the rows of a coverage with those of a raster in the same cell ``(x, y)``, or in one of a run's cells.
 
     Single cells are shuffled in squares of that many cells across, and matched within those by a test that Catalyst
     doesn't take for a key. So neighbours stay together and are summed before the next shuffle. Only where there are
     runs does a raster's row travel a second time, to its stripe.
+
+    ``in_place`` is for work that goes on where the join ends. Tasks are then sized by the input and never split, and
+    the rows keep their ``meeting_place``, within which they can be grouped without another shuffle.
     """
     key, place = ["square", *on], f"shiftleft({floor_div(x, square)}, 32) ^ {floor_div(y, square)}"
     same_cell = f"(({x} ^ raster_{x}) | ({y} ^ raster_{y})) = 0"
@@ -58,9 +71,16 @@ def join_cells(
         same_cell = f"({x} ^ raster_{x}) = 0 AND raster_{y} >= {y} AND raster_{y} <= coalesce({RUN_END}, {y})"
     renamed = {name: f"raster_{name}" for name in (*key, x, y)}
     same_key = " AND ".join(f"{name} = raster_{name}" for name in key)
-    joined = never_broadcast(coverage.selectExpr("*", f"{place} AS square")).join(
-        raster.selectExpr("*", f"{place} AS square").withColumnsRenamed(renamed),
-        F.expr(f"{same_key} AND {same_cell}"),
-        how,
-    )
-    return joined.withColumn(y, F.coalesce(f"raster_{y}", y)).drop("square", "in_run", RUN_END, *renamed.values())
+    coverage, raster = (side.selectExpr("*", f"{place} AS square") for side in (coverage, raster))
+    if in_place:
+        tasks = tasks_for(coverage, raster, growth=_ZONES_PER_CELL)
+        coverage, raster = (side.repartition(tasks, *key) for side in (coverage, raster))
+    matches = F.expr(f"{same_key} AND {same_cell}")
+    joined = never_broadcast(coverage).join(raster.withColumnsRenamed(renamed), matches, how)
+    joined = joined.withColumn(y, F.coalesce(f"raster_{y}", y)).drop(RUN_END, *renamed.values())
+    return joined if in_place else joined.drop(*meeting_place(joined))
+
+
+def meeting_place(joined: DataFrame) -> list[str]:
+    """The columns by which ``join_cells`` has shuffled. All rows of one zone and cell agree in them."""
+    return [name for name in ("square", "in_run") if name in joined.columns]

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from landgauge.execution import materialize, never_broadcast
+from landgauge.operators.catalog import stray_pixels
 from landgauge.sources.archive import Archive
 from landgauge.sources.schemas import SCHEMAS
 from landgauge.sources.store import OutputFolder
@@ -26,7 +27,7 @@ def with_quarantine(
         catalogued = materialize(archive.catalogued().select("image_id"))
         waiting = held.read()
         strays = materialize(
-            batch.join(catalogued, "image_id", "left_anti")
+            stray_pixels(batch, catalogued)
             .distinct()
             .join(never_broadcast(waiting), ["image_id", "px", "py"], "left_anti")
             .join(archive.unusable_images().select("image_id", "reason"), "image_id", "left")

@@ -22,6 +22,7 @@ PIXEL_KEYS = {
     "median_composite": {"py"},
     "approx_observed_pixels": {"py"},
     "first_grid_mosaic": {"py"},
+    "stream_tree_coverage": {"zone_id", "py"},
 }
 
 
