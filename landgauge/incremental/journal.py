@@ -23,3 +23,9 @@ def follow(facts: StoredTable, totals: StoredTable, revise: Callable[[Commit, Se
     for position, commit in enumerate(commits):
         if commit.number > applied and commit.kind == "delta":
             totals.append(revise(commit, commits[:position]), f"{_LABEL}{commit.number}")
+
+
+def revision_for(commit: Commit, totals: StoredTable) -> Commit | None:
+    """What ``follow`` wrote to the totals for a commit of the facts; None if that is yet to come or has been folded."""
+    label = f"{_LABEL}{commit.number}"
+    return next((own for own in totals.commits() if own.kind == "delta" and own.label == label), None)

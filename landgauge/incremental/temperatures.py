@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import materialize, never_broadcast
+from landgauge.execution import in_ranges, materialize, never_broadcast
 from landgauge.functions.bands import celsius
 from landgauge.functions.grid import Grid, area_columns, square_of_pixel
 from landgauge.functions.seasons import season_year
-from landgauge.incremental.journal import follow
+from landgauge.incremental.journal import follow, revision_for
 from landgauge.operators.coverage import compact_coverage, join_coverage
 from landgauge.operators.pruning import zones_near
 from landgauge.sources.store import Commit, OutputFolder, StoredTable
@@ -80,13 +80,12 @@ class TemperatureLedger:
         )
         known = self.observations.read_near(arriving, self.vicinity)
         fresh = arriving.join(never_broadcast(known), ["image_id", "px", "py"], "left_anti")
-        self.observations.append(fresh.hint("rebalance", *self.observations.partition_by))
+        self.observations.append(in_ranges(fresh, arriving, *self.observations.partition_by, "image_id", "py"))
         follow(self.observations, self.temperatures, partial(self._revised_totals, self.temperatures, "true"))
 
     def catch_up_timely(self) -> None:
         """Brings ``timely_temperatures`` up to date: the same totals, without what was merged as late."""
-        revise = partial(self._revised_totals, self.timely_temperatures, "is_late IS NOT TRUE")
-        follow(self.observations, self.timely_temperatures, revise)
+        follow(self.observations, self.timely_temperatures, self._revised_timely_totals)
 
     def coverage_near(self, pixels: DataFrame) -> DataFrame:
         """The coverage, by ``zone_id``, of the zones around some stored pixels."""
@@ -97,6 +96,13 @@ class TemperatureLedger:
         self.observations.compact()
         self.temperatures.compact()
 
+    def _revised_timely_totals(self, commit: Commit, earlier: Sequence[Commit]) -> DataFrame:
+        """Until something late is merged, both tables get the same rows, so these are worked out only once."""
+        revision = revision_for(commit, self.temperatures)
+        if revision and self.observations.read([*earlier, commit]).where("is_late").isEmpty():
+            return self.temperatures.read([revision])
+        return self._revised_totals(self.timely_temperatures, "is_late IS NOT TRUE", commit, earlier)
+
     def _revised_totals(
         self, totals: StoredTable, counted: str, commit: Commit, earlier: Sequence[Commit]
     ) -> DataFrame:

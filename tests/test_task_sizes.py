@@ -12,6 +12,7 @@ from landgauge.operators.pruning import sieve
 from landgauge.operators.warp import Plane, _transfer, warp, with_stages
 from landgauge.plans.imagery import Imagery
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.world import rectangle
 
 # Each job, with the keys of a shuffle of pixels that it must not leave to adaptive execution.
 PIXEL_KEYS = {
@@ -98,3 +99,14 @@ def test_warping_by_patches_equals_projecting_every_centre(spark, crs, top):
     ids = {(px, py): number for image_id, px, py, number in pixels.collect() if image_id < 2}
     holders = back.selectExpr("x", "y", "floor(back_u)", "floor(back_v)").collect()
     assert sorted(found) == sorted((x, y, ids[px, py]) for x, y, px, py in holders if (px, py) in ids)
+
+
+def test_timely_scenes_are_weighed_once_for_both_tables(spark, world, written_plans):
+    world.zone("field", rectangle(0, -30, 30, 0))
+    world.scene(1, "2024-07-01", {(0, 0): 44000})
+    world.scene(2, "2024-07-02", {(0, 0): 46000}, delay_days=40)
+
+    revisions = all_jobs()["merge_late_scenes"](spark, world.save())
+
+    assert assert_matches_sql(revisions, "merge_late_scenes", world.path) == 1
+    assert sum("shift#" in plan for plan in written_plans) == 2
