@@ -13,7 +13,7 @@ from landgauge.functions.bands import has_height
 from landgauge.functions.expressions import double, floor_div
 from landgauge.functions.grid import Grid
 from landgauge.operators.blocks import BLOCK_SIZE
-from landgauge.operators.raster import align, max_per_pixel, with_cells
+from landgauge.operators.raster import PLOT, align, by_plot, max_per_pixel, with_cells
 
 # The height in metres from which vegetation counts as a tree, where a job isn't told otherwise.
 TREE_HEIGHT_M = 3
@@ -30,7 +30,7 @@ def aligned_heights(pixels: DataFrame, tiles: DataFrame, grid: Grid, min_height:
 
 def max_mosaic(heights: DataFrame) -> DataFrame:
     """The greatest ``height_m`` per pixel."""
-    return max_per_pixel(heights, ["height_m"])
+    return max_per_pixel(by_plot(heights), ["height_m"], by=[PLOT]).drop(PLOT)
 
 
 def height_bitmaps(heights: DataFrame, thresholds: Sequence[float]) -> DataFrame:

@@ -24,6 +24,7 @@ PIXEL_KEYS = {
     "approx_observed_pixels": {"py"},
     "first_grid_mosaic": {"py"},
     "stream_tree_coverage": {"zone_id", "py"},
+    "approx_tree_heights": {"py"},
 }
 
 
