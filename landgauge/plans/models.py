@@ -192,7 +192,8 @@ def _land_cover_per_part(imagery: Imagery, season: Season, fine: Grid, factor: i
         with_cells(amounts, factor)
         .selectExpr("*", f"pmod(py, {factor}) * {factor} + pmod(px, {factor}) AS part")
         .unionByName(composite, allowMissingColumns=True)
-        .groupBy("cell_x", "cell_y")
+        .transform(by_plot, "cell_x", "cell_y")
+        .groupBy(PLOT, "cell_x", "cell_y")
         .agg(
             F.expr("max(temperature_c) AS coarse_c"),
             F.expr(f"sum(wooded) / {factor**2} AS coarse_trees"),

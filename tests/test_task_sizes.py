@@ -25,6 +25,7 @@ PIXEL_KEYS = {
     "first_grid_mosaic": {"py"},
     "stream_tree_coverage": {"zone_id", "py"},
     "approx_tree_heights": {"py"},
+    "temperature_downscaling": {"cell_y"},
 }
 
 
