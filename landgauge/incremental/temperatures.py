@@ -14,7 +14,7 @@ from landgauge.functions.bands import celsius
 from landgauge.functions.grid import Grid, area_columns, square_of_pixel
 from landgauge.functions.seasons import season_year
 from landgauge.incremental.journal import follow, revision_for
-from landgauge.operators.coverage import compact_coverage, join_coverage
+from landgauge.operators.coverage import compact_coverage, join_series
 from landgauge.operators.pruning import zones_near
 from landgauge.sources.store import Commit, OutputFolder, StoredTable
 
@@ -110,18 +110,16 @@ class TemperatureLedger:
         fresh = self.observations.read([commit]).where(counted)
         nearby = self.observations.read_near(fresh, self.vicinity, earlier).where(counted)
         old = nearby.join(never_broadcast(fresh), pixel, "left_semi")
-        pixels = (
-            fresh.selectExpr(*pixel, "st_b10", "int(NULL) AS old_value")
-            .union(old.selectExpr(*pixel, "st_b10", "st_b10"))
-            .groupBy(pixel)
-            .agg(
-                F.expr("count(old_value) = 0 AS is_new"),
-                F.expr("count_if(old_value IS NULL) AS added"),
-                F.expr("avg(st_b10) - coalesce(avg(old_value), 0D) AS shift"),
-            )
+        observations = fresh.selectExpr(*pixel, "st_b10", "int(NULL) AS old_value").union(
+            old.selectExpr(*pixel, "st_b10", "st_b10")
         )
+        per_pixel = [
+            "count(old_value) = 0 AS is_new",
+            "count_if(old_value IS NULL) AS added",
+            "avg(st_b10) - coalesce(avg(old_value), 0D) AS shift",
+        ]
         changes = (
-            join_coverage(self.coverage_near(fresh), pixels)
+            join_series(self.coverage_near(fresh), observations, self.period, per_pixel)
             .groupBy(self.key)
             .agg(
                 F.expr("count_if(is_new) AS more_pixel_count"),

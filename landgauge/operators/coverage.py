@@ -8,11 +8,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landgauge.functions.expressions import double
 from landgauge.functions.grid import Grid
 from landgauge.operators.outline import outline_pieces, sweep_columns
-from landgauge.operators.runs import RUN_END, Runs, join_cells
+from landgauge.operators.runs import RUN_END, Runs, join_cells, meeting_place
 
 # A zone covers a pixel if it holds more than this share of it; less is rounding noise along a border.
 MIN_WEIGHT = double(1e-9)
@@ -41,6 +42,20 @@ def join_coverage(coverage: DataFrame, pixels: DataFrame, on: Sequence[str] = ()
     return join_cells(coverage, pixels, "px", "py", 2, on, how)
 
 
+def join_series(coverage: DataFrame, observations: DataFrame, period: str, aggregates: Sequence[str]) -> DataFrame:
+    """Like ``join_coverage``, for the ``aggregates`` of observations per period and pixel. One shuffle serves both.
+
+    Sums per zone and period are nearly as many as the pixels unless much of a zone meets in one task, so the squares
+    are larger here.
+    """
+
+    def per_pixel(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*meeting_place(rows), period, "px", "py").agg(*map(F.expr, aggregates))
+
+    joined = join_cells(coverage, observations, "px", "py", 4, in_place=True, merge=per_pixel)
+    return joined.drop(*meeting_place(joined))
+
+
 def swept_coverage(zones: DataFrame, grid: Grid, keep: Sequence[str], runs: Runs | None) -> DataFrame:
     """The coverage with these runs, or with every pixel listed if there are none."""
     area_north_of_piece = "(x2 - x1) * (y1 + y2) * 0.5D"

@@ -7,7 +7,7 @@ continent without imagery costs little.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,7 @@ def join_cells(
     on: Sequence[str] = (),
     how: str = "inner",
     in_place: bool = False,
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Joins the rows of a coverage with those of a raster in the same cell ``(x, y)``, or in one of a run's cells.
 
@@ -59,7 +60,8 @@ def join_cells(
     runs does a raster's row travel a second time, to its stripe.
 
     ``in_place`` is for work that goes on where the join ends. Tasks are then sized by the input and never split, and
-    the rows keep their ``meeting_place``, within which they can be grouped without another shuffle.
+    the rows keep their ``meeting_place``, within which they can be grouped without another shuffle. ``merge`` may
+    group the raster's rows in the same way before they are joined.
     """
     key, place = ["square", *on], f"shiftleft({floor_div(x, square)}, 32) ^ {floor_div(y, square)}"
     same_cell = f"(({x} ^ raster_{x}) | ({y} ^ raster_{y})) = 0"
@@ -76,7 +78,7 @@ def join_cells(
         tasks = tasks_for(coverage, raster, growth=_ZONES_PER_CELL)
         coverage, raster = (side.repartition(tasks, *key) for side in (coverage, raster))
     matches = F.expr(f"{same_key} AND {same_cell}")
-    joined = never_broadcast(coverage).join(raster.withColumnsRenamed(renamed), matches, how)
+    joined = never_broadcast(coverage).join(merge(raster).withColumnsRenamed(renamed), matches, how)
     joined = joined.withColumn(y, F.coalesce(f"raster_{y}", y)).drop(RUN_END, *renamed.values())
     return joined if in_place else joined.drop(*meeting_place(joined))
 

@@ -26,6 +26,7 @@ PIXEL_KEYS = {
     "stream_tree_coverage": {"zone_id", "py"},
     "approx_tree_heights": {"py"},
     "temperature_downscaling": {"cell_y"},
+    "stream_heat_spells": {"acquired_on", "py"},
 }
 
 
