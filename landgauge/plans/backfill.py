@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError
-from landgauge.execution import concurrently, join_back
+from landgauge.execution import concurrently, join_back, materialize
 from landgauge.functions.bands import EPOCHS
 from landgauge.functions.seasons import SEASONS, Season, season_label
 from landgauge.metrics import COLUMN_OF_METRIC, TEMPERATURE, TREE_COVERAGE, URBANIZATION_YEAR, URBANIZED_AREA
@@ -77,7 +77,7 @@ def backfill_metrics(
     """Computes the slices that the store lacks, and returns its whole content.
 
     A stopped run is resumed by running again. ``redo`` names finished slices to replace, like
-    ``temperature/2024-winter``. Slices share a pass over their raster and a commit; for temperature, those of one year.
+    ``temperature/2024-winter``. A metric's slices share one pass over its raster; temperatures are committed by year.
     """
     if unknown := set(redo) - {f"{metric}/{name}" for metric, names in SLICES.items() for name in names}:
         raise ParameterError(f"There are no slices {sorted(unknown)}.")
@@ -92,16 +92,17 @@ def backfill_metrics(
         study = Study.open(spark, data_dir)
 
         def fill(metric: str) -> None:
-            for names in _passes(metric, pending[metric]):
-                store.write(metric, _slice_rows(study, metric, names))
+            rows = materialize(_slice_rows(study, metric, pending[metric]))
+            for names in _commits(metric, pending[metric]):
+                store.write(metric, rows.where(F.col("slice_name").isin(names)))
 
         quarantine = partial(output.publish, "invalid_zones", invalid_zones(study.inspected))
         concurrently(spark, quarantine, *(partial(fill, metric) for metric in pending))
     return reduce(DataFrame.union, map(store.read, SLICES))
 
 
-def _passes(metric: str, names: list[str]) -> list[list[str]]:
-    """Each year of seasons reads only its own scenes, so committing them apart costs little and a stop loses little."""
+def _commits(metric: str, names: list[str]) -> list[list[str]]:
+    """The slices that are finished together: each year of seasons, and all slices of any other metric."""
     if metric != TEMPERATURE.name:
         return [names]
     return [list(seasons) for _, seasons in groupby(names, lambda name: Season.from_label(name).year)]

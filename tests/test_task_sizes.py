@@ -113,3 +113,8 @@ def test_timely_scenes_are_weighed_once_for_both_tables(spark, world, written_pl
 
     assert assert_matches_sql(revisions, "merge_late_scenes", world.path) == 1
     assert sum("shift#" in plan for plan in written_plans) == 2
+
+
+def test_a_backfill_measures_all_seasons_in_one_pass(spark, town_dir, written_plans):
+    assert_matches_sql(all_jobs()["backfill_metrics"](spark, town_dir), "backfill_metrics", town_dir)
+    assert sum("st_b10" in plan for plan in written_plans) == 1
