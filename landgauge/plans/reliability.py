@@ -14,7 +14,7 @@ from landgauge.functions.expressions import double
 from landgauge.operators.built import CURRENT_EPOCH, band_name
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.coverage import MIN_WEIGHT, pixel_coverage
-from landgauge.operators.raster import max_per_pixel
+from landgauge.operators.raster import once_per_image
 from landgauge.operators.zonal import attach, zonal_sum
 from landgauge.plans.imagery import Imagery
 from landgauge.plans.study import Study
@@ -102,7 +102,7 @@ def tile_agreement(spark: SparkSession, data_dir: str, *, min_tree_height: float
     compare a tile with the mean of the others, and ``lone_tree_pixels`` are trees in this tile only.
     """
     imagery = Imagery.open(spark, data_dir)
-    heights = materialize(max_per_pixel(imagery.heights(), ["height_m"], by=["image_id"]))
+    heights = materialize(once_per_image(imagery.heights(), ["height_m"]))
     is_tree = f"height_m >= {double(min_tree_height)}"
     overlaps = (
         heights.groupBy("px", "py")

@@ -13,7 +13,7 @@ from landgauge.operators.blocks import block_coverage, weigh_pixels
 from landgauge.operators.canopy import TREE_HEIGHT_M
 from landgauge.operators.components import label_patches
 from landgauge.operators.ordering import with_running_total
-from landgauge.operators.raster import aggregate_per_pixel, max_per_pixel
+from landgauge.operators.raster import PLOT, aggregate_per_pixel, by_plot, max_per_pixel
 from landgauge.operators.zonal import attach, zonal_sum
 from landgauge.plans.imagery import Imagery
 from landgauge.plans.study import Study
@@ -30,9 +30,10 @@ def max_mosaic(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     """Merges all canopy tiles into one raster by the pixelwise maximum, and writes it with its grid."""
     imagery = Imagery.open(spark, data_dir)
     grid = imagery.archive.canopy_grid
-    per_tile = max_per_pixel(imagery.heights(), ["height_m"], by=["image_id"])
-    mosaic = aggregate_per_pixel(per_tile, (), height_m=("max", "height_m"), tile_count=("count", "height_m"))
-    return OutputFolder(spark, output_dir).publish("mosaic", with_grid(with_units(mosaic, height_m="m"), grid))
+    per_tile = max_per_pixel(by_plot(imagery.heights()), ["height_m"], by=[PLOT, "image_id"])
+    mosaic = aggregate_per_pixel(per_tile, [PLOT], height_m=("max", "height_m"), tile_count=("count", "height_m"))
+    described = with_grid(with_units(mosaic.drop(PLOT), height_m="m"), grid)
+    return OutputFolder(spark, output_dir).publish("mosaic", described)
 
 
 @releases_scratch

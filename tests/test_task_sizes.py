@@ -27,6 +27,7 @@ PIXEL_KEYS = {
     "approx_tree_heights": {"py"},
     "temperature_downscaling": {"cell_y"},
     "stream_heat_spells": {"acquired_on", "py"},
+    "max_mosaic": {"py"},
 }
 
 
