@@ -28,6 +28,7 @@ PIXEL_KEYS = {
     "temperature_downscaling": {"cell_y"},
     "stream_heat_spells": {"acquired_on", "py"},
     "max_mosaic": {"py"},
+    "tree_area_raster": {"py"},
 }
 
 
