@@ -13,7 +13,7 @@ from landgauge.functions.bands import EPOCHS
 from landgauge.functions.expressions import double
 from landgauge.operators.built import CURRENT_EPOCH, band_name
 from landgauge.operators.canopy import TREE_HEIGHT_M
-from landgauge.operators.coverage import MIN_WEIGHT, pixel_coverage
+from landgauge.operators.coverage import MIN_WEIGHT, compact_coverage, join_series, pixel_coverage
 from landgauge.operators.raster import once_per_image
 from landgauge.operators.zonal import attach, zonal_sum
 from landgauge.plans.imagery import Imagery
@@ -74,8 +74,9 @@ def observation_gaps(spark: SparkSession, data_dir: str, *, min_share: float = 0
     """How regularly each zone is seen: the days on which most of it was clear, and the longest wait between two."""
     study = Study.open(spark, data_dir)
     day = ["zone_key", "area_m2", "acquired_on"]
-    seen = study.imagery.dated_observations("acquired_on").select("acquired_on", "px", "py").distinct()
-    weighted = study.weigh_thermal(seen, keep=["zone_key", "area_m2"])
+    coverage = compact_coverage(study.zones, study.archive.thermal_grid, ["zone_key", "area_m2"])
+    observations = study.imagery.dated_observations("acquired_on")
+    weighted = join_series(coverage, observations, "acquired_on", ["count(*) AS scene_count"])
     previous = "lag(acquired_on) OVER (PARTITION BY zone_key ORDER BY acquired_on)"
     history = (
         zonal_sum(weighted, study.archive.thermal_grid.pixel_area(), "clear_m2", by=day)

@@ -29,6 +29,7 @@ PIXEL_KEYS = {
     "stream_heat_spells": {"acquired_on", "py"},
     "max_mosaic": {"py"},
     "tree_area_raster": {"py"},
+    "observation_gaps": {"py"},
 }
 
 
