@@ -148,10 +148,12 @@ def _covered_stretches(crossings: DataFrame, group: Sequence[str]) -> DataFrame:
     change = f"width * ({share('row')} - if(nth = 0, 0D, {share('(row - 1)')}))"
     # Spark sorts fastest by the first key, so a hash that already tells the columns apart goes first.
     key = f"{', '.join(group)}, px, cy"
-    column = f"PARTITION BY column_hash, {key} ORDER BY row"
+    place = meeting_place(crossings)
+    column = f"PARTITION BY column_hash, {key}, {', '.join(place)} ORDER BY row"
+    carried = [*place, *group, "px", "cy", "bitmap", "first_m2", "m2_per_row"]
     return (
         crossings.selectExpr("*", f"posexplode(sequence({first_row}, ceil(low))) AS (nth, row)")
-        .selectExpr(*group, "px", "cy", "bitmap", "first_m2", "m2_per_row", "row", f"{once(change)} AS change")
+        .selectExpr(*carried, "row", f"{once(change)} AS change")
         .where(f"change != 0D AND {_bits_from('row')} != 0")
         .selectExpr("*", f"hash({key}) AS column_hash")
         .selectExpr(

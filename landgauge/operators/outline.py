@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landgauge.execution import spread
+from landgauge.execution import spread_by_size
 from landgauge.functions.crs import convert_x, convert_y
 from landgauge.functions.expressions import clamp, double, floor_div
 from landgauge.functions.grid import Grid
@@ -55,7 +55,7 @@ def sweep_columns(pieces: DataFrame, keep: Sequence[str], deduction: str, runs:
     The pieces are shuffled by zone and column, which spreads even a single huge zone over the cluster.
     """
     column = f"PARTITION BY {', '.join(keep)}, cx ORDER BY cy"
-    swept = spread(pieces, *keep, "cx").selectExpr(
+    swept = spread_by_size(pieces, *keep, "cx").selectExpr(
         "*",
         f"sum(x2 - x1) OVER ({column} RANGE UNBOUNDED PRECEDING) AS width",
         f"sum({deduction}) OVER ({column} RANGE CURRENT ROW) AS deducted",

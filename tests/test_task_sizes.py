@@ -30,6 +30,7 @@ PIXEL_KEYS = {
     "max_mosaic": {"py"},
     "tree_area_raster": {"py"},
     "observation_gaps": {"py"},
+    "projected_zone_metrics": {"px", "cy"},
 }
 
 
