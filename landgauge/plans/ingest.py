@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from landgauge.execution import concurrently, materialize, never_broadcast
 from landgauge.functions.bands import EPOCHS, has_built_data, has_height, has_thermal_data
 from landgauge.functions.expressions import one_of
-from landgauge.operators.catalog import SCENE_COLLECTIONS, TILE_COLLECTION
-from landgauge.operators.raster import max_per_pixel
+from landgauge.operators.catalog import SCENE_COLLECTIONS, TILE_COLLECTION, stray_pixels
+from landgauge.operators.raster import join_images, max_per_pixel, once_per_image
 from landgauge.sources.archive import Archive
 from landgauge.sources.folders import releases_scratch
 from landgauge.sources.raster_store import StoredRaster, with_image_dates
 from landgauge.sources.store import OutputFolder
 
+# What a stored pixel keeps of its image.
+_IMAGE_COLUMNS = ("grid_id", "acquired_on", "acquired_year")
+
 
 class Delivery(NamedTuple):
     """A raw pixel table: the column that names its images or epochs, and which of its pixels are wanted."""
@@ -55,9 +58,8 @@ def _ingest(archive: Archive, images: DataFrame, store: OutputFolder, delivery:
     files = materialize(archive.files(delivery.table).drop("path"))
     raw, stored = archive.table(delivery.table), StoredRaster(store, delivery.table)
     identity = [delivery.key, "px", "py"]
-    distinct = max_per_pixel(raw.where(delivery.usable), raw.drop(*identity).columns, by=[delivery.key])
-    clean = _with_reason(distinct, images, delivery).where("reason IS NULL")
-    rejected = _with_reason(raw, images, delivery).where("reason IS NOT NULL").select(*raw.columns, "reason")
+    clean, strays = _sort_out(raw, images, delivery)
+    rejected = _with_reason(strays, images, delivery).select(*raw.columns, "reason")
     newly_rejected = rejected.distinct().join(never_broadcast(stored.rejected.read()), identity, "left_anti")
     concurrently(archive.spark, lambda: stored.add(clean, delivery.key), lambda: stored.rejected.append(newly_rejected))
     stored.loaded_files.replace(files)
@@ -72,6 +74,16 @@ def _ingest(archive: Archive, images: DataFrame, store: OutputFolder, delivery:
     )
 
 
+def _sort_out(raw: DataFrame, images: DataFrame, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+    """The distinct usable pixels of the accepted images or epochs, and all rows of the others."""
+    usable, bands = raw.where(delivery.usable), raw.drop(delivery.key, "px", "py").columns
+    if not delivery.collections:
+        is_epoch = one_of(delivery.key, EPOCHS)
+        return max_per_pixel(usable.where(is_epoch), bands, by=[delivery.key]), raw.where(f"NOT {is_epoch}")
+    accepted = images.where(f"{_image_fault(delivery)} IS NULL").select("image_id", *_IMAGE_COLUMNS)
+    return once_per_image(join_images(usable, accepted), bands, _IMAGE_COLUMNS), stray_pixels(raw, accepted)
+
+
 def _count_pixels(raw: DataFrame, delivery: Delivery) -> DataFrame:
     """Per image or epoch, its rows and its distinct ``pixels`` and ``usable_pixels``, counted in bitmaps."""
     bit = "shiftleft(1L, int(px & 63))"
@@ -95,11 +107,13 @@ def _with_reason(rows: DataFrame, images: DataFrame, delivery: Delivery) -> Data
     """Adds why a row's image or epoch is rejected, null if it isn't, and for an image its grid and date."""
     if not delivery.collections:
         return rows.selectExpr("*", f"if({one_of('epoch_year', EPOCHS)}, NULL, 'unsupported_epoch') AS reason")
-    reason = f"""CASE
+    reason = f"{_image_fault(delivery)} AS reason"
+    return rows.join(images, "image_id", "left").selectExpr(*rows.columns, *_IMAGE_COLUMNS, reason)
+
+
+def _image_fault(delivery: Delivery) -> str:
+    return f"""CASE
         WHEN collection_name IS NULL THEN 'unknown_image'
         WHEN grid_fault IS NOT NULL THEN grid_fault
         WHEN NOT {one_of("collection_name", delivery.collections)} THEN 'wrong_collection'
     END"""
-    return rows.join(images, "image_id", "left").selectExpr(
-        *rows.columns, "grid_id", "acquired_on", "acquired_year", f"{reason} AS reason"
-    )

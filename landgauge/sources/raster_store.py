@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from landgauge.execution import never_broadcast
+from landgauge.execution import in_ranges, never_broadcast
 from landgauge.functions.grid import area_columns
 from landgauge.functions.seasons import utc_date
 from landgauge.sources.schemas import SCHEMAS
@@ -62,7 +62,7 @@ class StoredRaster:
         known = self.table.read_near(placed, [key])
         new = placed.join(never_broadcast(known), [key, "px", "py"], "left_anti").select(known.columns)
         order = [*self.table.partition_by, key, "py", "px"]
-        self.table.append(new.repartitionByRange(*order).sortWithinPartitions(*order))
+        self.table.append(in_ranges(new, pixels, *order).sortWithinPartitions(*order))
 
     def around(self, images: DataFrame) -> DataFrame:
         """The pixels in the partitions that the footprints of catalogued images reach."""

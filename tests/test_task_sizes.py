@@ -31,6 +31,7 @@ PIXEL_KEYS = {
     "tree_area_raster": {"py"},
     "observation_gaps": {"py"},
     "projected_zone_metrics": {"px", "cy"},
+    "ingest_rasters": {"image_id", "run"},
 }
 
 
