@@ -8,7 +8,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from landgauge.sources.folders import runs_locally, scratch_folder
 
@@ -18,6 +18,9 @@ MAX_BROADCAST_ROWS = 400_000
 # A pixel takes about two bytes in Parquet and a hundred in a hash table, so this much of the files fills a task.
 INPUT_BYTES_PER_TASK = 4 * 2**20
 
+# A pixel that only waits to be shuffled takes about half that memory.
+SCAN_BYTES_PER_TASK = 8 * 2**20
+
 # For a source whose size it doesn't know, Spark reports more than this.
 _UNKNOWN_BYTES = 2**55
 
@@ -33,6 +36,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def scan_in_small_tasks(spark: SparkSession, load: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """The pixels that ``load`` opens, read in tasks of about ``SCAN_BYTES_PER_TASK`` at most, or of one row group.
+
+    A task that shuffles into more than 200 partitions holds all its rows in memory, and Spark's usual share of the
+    files has some sixty million. Files are cut by the settings of the session that opened them, so a large table is
+    opened by a copy of the session, and the caller's settings stay as they are.
+    """
+    table, settings = load(spark.read), spark._jsparkSession.sessionState().conf()
+    share, open_cost = settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()
+    if min(share, size_in_bytes(table)) <= SCAN_BYTES_PER_TASK:
+        return table
+    session, reader = spark._jsparkSession.cloneSession(), spark.read
+    session.conf().set("spark.sql.files.maxPartitionBytes", str(SCAN_BYTES_PER_TASK))
+    session.conf().set("spark.sql.files.openCostInBytes", str(open_cost * SCAN_BYTES_PER_TASK // share))
+    reader._jreader = session.read()
+    # A union belongs to the session of its first part.
+    return table.limit(0).union(load(reader))
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """About the size of the files of a table that has just been opened. Spark has listed them, so this is free."""
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from landgauge.errors import DataQualityError
+from landgauge.execution import scan_in_small_tasks
 from landgauge.functions.crs import KNOWN_CRS
 from landgauge.functions.expressions import literal, one_of
 from landgauge.functions.grid import Grid
@@ -22,6 +23,7 @@ THERMAL_GRID = "ea30"
 CANOPY_GRID = "wm1"
 BUILT_GRID = "ea100"
 
+PIXEL_TABLES = ("scene_pixels", "canopy_pixels", "built_pixels")
 RASTER_STORE = "raster_store"
 MAX_CONSTANT_GRIDS = 256
 
@@ -39,7 +41,7 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         """A whole table, with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self._read(name, f"{self.path}/{name}.parquet")
 
     def files(self, name: str) -> DataFrame:
         """The ``path`` of each file of a table, and the ``FILE_KEY`` that tells whether it has been seen before."""
@@ -61,7 +63,7 @@ class Archive:
         if exists(self.spark, f"{self.path}/{name}.parquet"):
             newer = self.files(name).join(stored.loaded_files.read(), list(FILE_KEY), "left_anti")
             if paths := [without_globs(row.path) for row in newer.select("path").collect()]:
-                parts.append(self.spark.read.schema(SCHEMAS[name]).parquet(*paths))
+                parts.append(self._read(name, *paths))
         return reduce(DataFrame.union, (part.select(StructType.fromDDL(SCHEMAS[name]).names) for part in parts))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -135,5 +137,11 @@ class Archive:
         rows = self._supported_grids().limit(MAX_CONSTANT_GRIDS + 1).collect()
         return {row.grid_id: Grid(**row.asDict()) for row in rows}
 
+    def _read(self, name: str, *paths: str) -> DataFrame:
+        def load(reader: DataFrameReader) -> DataFrame:
+            return reader.schema(SCHEMAS[name]).parquet(*paths)
+
+        return scan_in_small_tasks(self.spark, load) if name in PIXEL_TABLES else load(self.spark.read)
+
     def _supported_grids(self) -> DataFrame:
         return self.table("grids").where(self._has_supported_crs)

@@ -52,8 +52,8 @@ class StoredRaster:
         layout = _LAYOUTS[name]
         self.area_pixels = layout.area_pixels
         schema = ", ".join([SCHEMAS[name], *layout.added_columns, "area_x bigint, area_y bigint"])
-        self.table = store.table(name, schema, partition_by=[*layout.partitions, "area_x", "area_y"])
-        self.rejected = store.table(f"rejected_{name}", f"{SCHEMAS[name]}, reason string")
+        self.table = store.table(name, schema, partition_by=[*layout.partitions, "area_x", "area_y"], holds_pixels=True)
+        self.rejected = store.table(f"rejected_{name}", f"{SCHEMAS[name]}, reason string", holds_pixels=True)
         self.loaded_files = store.table(f"loaded_{name}", "name string, length bigint, modified_at timestamp_ltz")
 
     def add(self, pixels: DataFrame, key: str) -> None:

@@ -20,11 +20,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landgauge.execution import MAX_BROADCAST_ROWS, materialize, size_in_bytes
+from landgauge.execution import MAX_BROADCAST_ROWS, materialize, scan_in_small_tasks, size_in_bytes
 from landgauge.functions.expressions import one_of
 from landgauge.sources.folders import exists, list_names, list_partitions, scratch_folder, without_globs
 
@@ -58,6 +58,7 @@ class StoredTable:
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    holds_pixels: bool = False
     _partition_lists: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
 
     def commits(self) -> list[Commit]:
@@ -159,9 +160,12 @@ class StoredTable:
             if self.schema is None:
                 raise FileNotFoundError(f"No finished commit in {self.path}.")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.file_format).option("basePath", self.path)
         folders = [without_globs(f"{commit.path}/{name}") for commit in commits for name in commit.partitions]
-        return (reader if self.schema is None else reader.schema(self.schema)).load(folders)
+
+        def load(reader: DataFrameReader) -> DataFrame:
+            return reader.load(folders, self.file_format, self.schema, basePath=self.path)
+
+        return scan_in_small_tasks(self.spark, load) if self.holds_pixels else load(self.spark.read)
 
     def _narrow(self, stored: DataFrame, rows: DataFrame, near: Sequence[str]) -> DataFrame:
         vicinity = f"xxhash64({', '.join(['0', *near])}) AS vicinity"

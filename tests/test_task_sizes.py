@@ -2,15 +2,18 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from landgauge.crosscheck import has_crosscheck
+from landgauge.execution import input_bytes
 from landgauge.functions.grid import Grid
 from landgauge.jobs import all_jobs
 from landgauge.operators.pruning import sieve
 from landgauge.operators.warp import Plane, _transfer, warp, with_stages
 from landgauge.plans.imagery import Imagery
+from landgauge.sources.archive import Archive
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.world import rectangle
 
@@ -34,6 +37,8 @@ PIXEL_KEYS = {
     "ingest_rasters": {"image_id", "run"},
 }
 
+SCAN_BYTES = 2000
+
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
@@ -51,6 +56,11 @@ def large_input(monkeypatch, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def large_files(monkeypatch):
+    monkeypatch.setattr("landgauge.execution.SCAN_BYTES_PER_TASK", SCAN_BYTES)
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """The plans of all that is written during a test."""
@@ -85,6 +95,33 @@ def test_one_large_scene_is_shared_among_tasks(spark, world, large_input):
     assert sum(shares) == 900 and max(shares) < 450
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, world, large_input, large_files):
+    world.scene(1, "2024-07-01", {(px, py): 40000 + 100 * py + px for px in range(100) for py in range(40)})
+    archive, settings = Archive(spark, world.save()), spark.conf.getAll
+    (file,) = (world.path / "scene_pixels.parquet").iterdir()
+    pq.write_table(pq.read_table(file), file, row_group_size=100)
+
+    pixels = archive.usable_pixels("scene_pixels")
+    shares = [size for _, size in pixels.selectExpr("spark_partition_id() AS id").groupBy("id").count().collect()]
+    (month,) = all_jobs()["approx_temperature_quantiles"](spark, archive.path).collect()
+
+    assert sum(shares) == month.clear_count == 4000 and max(shares) <= 300
+    assert (month.p50_c - 149 + 273.15) / 0.00341802 == pytest.approx(42000, abs=20)
+    assert spark.conf.getAll == settings and pixels._jdf.sparkSession().equals(spark._jsparkSession)
+
+
+def test_a_large_raster_store_is_read_by_many_tasks(spark, world, large_files):
+    world.scene(1, "2024-07-01", {(px, py): 40000 + 100 * py + px for px in range(100) for py in range(40)})
+    account = all_jobs()["ingest_rasters"](spark, world.save(), output_dir=f"{world.path}/raster_store")
+    archive = Archive(spark, world.path)
+
+    pixels = archive.usable_pixels("scene_pixels", archive.catalogued())
+
+    assert assert_matches_sql(account, "ingest_rasters", world.path) == 1
+    assert all("/raster_store/" in file for file in pixels.inputFiles())
+    assert pixels.count() == 4000 and pixels.rdd.getNumPartitions() >= input_bytes(pixels) // SCAN_BYTES > 4
+
+
 def test_a_sieve_keeps_all_wanted_ids_and_few_others(spark):
     rows = spark.range(-(10**5), 10**5)
     passed = sieve(rows, rows.where("id % 4 = 0"), "id")
