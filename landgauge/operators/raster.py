@@ -51,13 +51,13 @@ def join_images(pixels: DataFrame, images: DataFrame) -> DataFrame:
     """Adds to pixels their ``SHEET`` and the columns of their image. Pixels of other images are dropped.
 
     A small catalog is broadcast. A larger one is copied to the sheets that have pixels and meets them there, so that
-    no task gets the whole of a large image.
+    no task gets the whole of a large image, or of the catalog, which is many times larger in memory than in its files.
     """
     pixels, key = pixels.selectExpr("*", f"{square_id(SHEET_SIZE)} AS {SHEET}"), ["image_id", SHEET]
     if 0 < input_bytes(images) <= MAX_BROADCAST_CATALOG_BYTES:
         return pixels.join(F.broadcast(images), "image_id")
-    tasks = tasks_for(pixels, images)
-    sheets = pixels.select(key).distinct().join(images, "image_id").repartition(tasks, *key)
+    tasks, catalog = tasks_for(pixels, images), never_broadcast(spread_by_size(images, "image_id"))
+    sheets = pixels.select(key).distinct().join(catalog, "image_id").repartition(tasks, *key)
     return sieve(pixels, images, "image_id").repartition(tasks, *key).join(sheets.hint("shuffle_hash"), key)
 
 

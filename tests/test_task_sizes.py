@@ -122,6 +122,19 @@ def test_a_large_raster_store_is_read_by_many_tasks(spark, world, large_files):
     assert pixels.count() == 4000 and pixels.rdd.getNumPartitions() >= input_bytes(pixels) // SCAN_BYTES > 4
 
 
+def test_no_task_holds_all_of_a_large_catalog(spark, world, monkeypatch):
+    monkeypatch.setattr("landgauge.operators.raster.MAX_BROADCAST_CATALOG_BYTES", 0)
+    world.scene(1, "2024-07-01", {(0, 0): 44000, (500, 0): 44000})
+    world.scene(2, "2024-08-01", {(0, 0): 45000})
+    world.add("scene_pixels", (1, 0, 0, 44000, 0), (3, 9, 9, 45000, 0))
+
+    result = all_jobs()["approx_observed_pixels"](spark, world.save())
+
+    assert sorted(result.collect()) == [("2024", 3, 2), ("2024-07", 2, 2), ("2024-08", 1, 1), ("all", 3, 2)]
+    assert "isFinalPlan=true" in plan_of(result)
+    assert not re.search(r"BroadcastHashJoin \[image_id#", plan_of(result))
+
+
 def test_a_sieve_keeps_all_wanted_ids_and_few_others(spark):
     rows = spark.range(-(10**5), 10**5)
     passed = sieve(rows, rows.where("id % 4 = 0"), "id")
