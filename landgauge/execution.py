@@ -36,6 +36,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_pixels(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the rows are read back as by ``scan_in_small_tasks``."""
+    path = f"{scratch_folder(df.sparkSession)}/rows"
+    df.write.parquet(path)
+    return scan_in_small_tasks(df.sparkSession, lambda reader: reader.schema(df.schema).parquet(path))
+
+
 def scan_in_small_tasks(spark: SparkSession, load: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
     """The pixels that ``load`` opens, read in tasks of about ``SCAN_BYTES_PER_TASK`` at most, or of one row group.
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import input_bytes, materialize, never_broadcast, spread, spread_by_size, tasks_for
+from landgauge.execution import input_bytes, materialize_pixels, never_broadcast, spread, spread_by_size, tasks_for
 from landgauge.functions.crs import KNOWN_CRS, LON_LAT, convert_x
 from landgauge.functions.expressions import count_up, double, floor_div, lookup
 from landgauge.functions.grid import Grid, square_id, square_of_pixel
@@ -27,6 +27,9 @@ _FINEST_WINDOW = 64
 SHEET, SHEET_SIZE = "sheet", 128
 PLOT, PLOT_SIZE = "plot", 16
 
+# With so many plots across, those of a sheet fit in a bitmap of 64 bits.
+_PLOTS_ACROSS = SHEET_SIZE // PLOT_SIZE
+
 # The boxes of a town and its parts overlap, so a pixel lies in about this many.
 _BOXES_PER_PIXEL = 4
 
@@ -152,11 +155,8 @@ def clip_to_boxes(pixels: DataFrame, boxes: DataFrame, grid: Grid, pairs: DataFr
     With ``pairs`` of an ``image_id`` and columns of the boxes, a box takes only the pixels of its own images.
     Boxes are looked up for the plots that have pixels, so a pixel is shuffled once, whatever sizes they come in.
     """
-    pixels = materialize(pixels).selectExpr("*", f"{square_id(PLOT_SIZE)} AS {PLOT}")
-    windows = _windows(boxes, grid).withColumns({name: F.expr(floor_div(name, PLOT_SIZE)) for name in BOUNDS})
-    place = [PLOT, *(f"{index} AS plot_{axis}" for index, axis in zip(square_of_pixel(PLOT_SIZE), "xy", strict=True))]
-    plots = pixels.selectExpr(*place, *([] if pairs is None else ["image_id"])).distinct()
-    met = join_points(windows, plots, "plot_x", "plot_y", finest=_FINEST_WINDOW / PLOT_SIZE)
+    pixels = materialize_pixels(pixels).selectExpr("*", f"{square_id(PLOT_SIZE)} AS {PLOT}")
+    met = _join_plots(_windows(boxes, grid), pixels, [] if pairs is None else ["image_id"])
     wanted = f"{_share_in_range('px', 'u')} * {_share_in_range('py', 'v')} > {MIN_BOX_SHARE}"
     if pairs is not None:
         met = met.join(pairs, pairs.columns, "left_semi").withColumnRenamed("image_id", "paired_id")
@@ -167,7 +167,7 @@ def clip_to_boxes(pixels: DataFrame, boxes: DataFrame, grid: Grid, pairs: DataFr
         pixels.repartition(tasks, PLOT)
         .join(never_broadcast(met.repartition(tasks, PLOT)), PLOT)
         .where(wanted)
-        .drop(*BOUNDS, "plot_x", "plot_y", "paired_id", "u_min", "u_max", "v_min", "v_max")
+        .drop("paired_id", "u_min", "u_max", "v_min", "v_max")
     )
 
 
@@ -318,6 +318,34 @@ def _windows(boxes: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def _join_plots(windows: DataFrame, pixels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The windows without their bounds, once for each ``PLOT`` in them that has pixels and value of ``by`` there.
+
+    They are looked up for whole sheets, which carry their plots as bitmaps. So the lookup stays small, also under a box
+    around everything, and the many pairs are listed only in tasks that are sized by the input.
+    """
+
+    def bit(x: str, y: str) -> str:
+        return f"shiftleft(1L, int(pmod({y}, {_PLOTS_ACROSS}) * {_PLOTS_ACROSS} + pmod({x}, {_PLOTS_ACROSS})))"
+
+    def plots(name: str, axis: str) -> str:
+        first, last = (floor_div(f"floor({axis}_{end})", PLOT_SIZE) for end in ("min", "max"))
+        start = f"sheet_{name} * {_PLOTS_ACROSS}"
+        return f"explode(sequence(greatest({first}, {start}), least({last}, {start} + {_PLOTS_ACROSS - 1})))"
+
+    place = (F.expr(f"{index} AS sheet_{name}") for index, name in zip(square_of_pixel(SHEET_SIZE), "xy", strict=True))
+    sheets = pixels.groupBy(*by, *place).agg(F.expr(f"bit_or({bit(*square_of_pixel(PLOT_SIZE))}) AS filled"))
+    in_sheets = windows.withColumns({name: F.expr(floor_div(name, SHEET_SIZE)) for name in BOUNDS})
+    # By the sheet alone, Catalyst could take this shuffle for that of the grouping and leave it out.
+    return (
+        spread_by_size(join_points(in_sheets, sheets, "sheet_x", "sheet_y", finest=1), "sheet_x", "sheet_y", "u_min")
+        .selectExpr("*", f"{plots('x', 'u')} AS plot_x")
+        .selectExpr("*", f"{plots('y', 'v')} AS plot_y")
+        .where(f"(filled & {bit('plot_x', 'plot_y')}) != 0")
+        .selectExpr(f"{square_id(1, 'plot_x', 'plot_y')} AS {PLOT}", *by, *windows.drop(*BOUNDS).columns)
+    )
+
+
 def _share_in_range(index: str, axis: str) -> str:
     return f"greatest(least({axis}_max, {index} + 1D) - greatest({axis}_min, double({index})), 0D)"
 

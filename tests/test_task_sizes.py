@@ -11,6 +11,8 @@ from landgauge.execution import input_bytes
 from landgauge.functions.grid import Grid
 from landgauge.jobs import all_jobs
 from landgauge.operators.pruning import sieve
+from landgauge.operators.raster import clip_to_boxes
+from landgauge.operators.rectangles import BOUNDS, join_points
 from landgauge.operators.warp import Plane, _transfer, warp, with_stages
 from landgauge.plans.imagery import Imagery
 from landgauge.sources.archive import Archive
@@ -135,6 +137,30 @@ def test_no_task_holds_all_of_a_large_catalog(spark, world, monkeypatch):
     assert not re.search(r"BroadcastHashJoin \[image_id#", plan_of(result))
 
 
+def test_boxes_are_looked_up_once_for_each_sheet(spark, large_files, monkeypatch):
+    looked_up = []
+
+    def counting_join(windows, points, *arguments, **keywords):
+        looked_up.append(points.count())
+        return join_points(windows, points, *arguments, **keywords)
+
+    monkeypatch.setattr("landgauge.operators.raster.join_points", counting_join)
+    pixels = [(px, py) for px in range(-128, 128, 3) for py in range(-128, 128, 3) if (px // 16 + 2 * (py // 16)) % 5]
+    spans = [(-9000, 9000, -9000, 9000), (-17, 17, -2, 2), (-128, -112, 112, 128), (1, 2, -128, 128), (128, 300, 0, 9)]
+    bounds = [(n, left / 512, -low / 512, right / 512, -top / 512) for n, (left, right, top, low) in enumerate(spans)]
+    boxes, grid = spark.createDataFrame(bounds, ["location_id", *BOUNDS]), Grid("fine", "EPSG:4326", 0.0, 0.0, 1 / 512)
+
+    clipped = clip_to_boxes(spark.createDataFrame(pixels, ["px", "py"]), boxes, grid)
+
+    assert sorted(rows_of(clipped, "location_id", "px", "py")) == [
+        (n, px, py)
+        for n, (left, right, top, low) in enumerate(spans)
+        for px, py in pixels
+        if left <= px < right and top <= py < low
+    ]
+    assert looked_up == [4]
+
+
 def test_a_sieve_keeps_all_wanted_ids_and_few_others(spark):
     rows = spark.range(-(10**5), 10**5)
     passed = sieve(rows, rows.where("id % 4 = 0"), "id")
