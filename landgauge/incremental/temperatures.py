Bound what a task of merge_late_scenes holds of the stored observations

Symptom: merge_late_scenes spills on large inputs, because some tasks hold a share of the observations that grows with the data.
Evidence: 8.2 million stored observations were read in 6 tasks, which buffer their rows once a shuffle has over 200 partitions; 3.2 million were sorted twice more for the late scenes (69 MB a task), and the report joined up to 576,000 rows in a task (106 MB).
Fix: The ledger reads its observations in small tasks, looks for copies only among those of the same image, and drops untouched pixels where it groups them instead of by a sorted join; the report's join is sized by the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2117 -> 1999 s, shuffle 10.05 -> 9.86 GB, spill 0.22 -> 0.00 GB, read 4.37 -> 4.35 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 940 -> 226 MB; at 6 GB of input CPU 8548 -> 8083 s, shuffle 61.37 -> 59.98 GB, spill 19.57 -> 9.26 GB, read 25.80 -> 25.70 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1208 -> 1074 MB; with hot keys, at 1 GB of input CPU 2111 -> 1952 s, shuffle 10.05 -> 9.86 GB, spill 0.33 -> 0.00 GB, read 4.37 -> 4.35 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 772 -> 226 MB.

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landgauge.execution import in_ranges, materialize, never_broadcast
+from landgauge.execution import in_ranges, materialize_pixels, never_broadcast
 from landgauge.functions.bands import celsius
 from landgauge.functions.grid import Grid, area_columns, square_of_pixel
 from landgauge.functions.seasons import season_year
@@ -55,6 +55,7 @@ class TemperatureLedger:
             f"image_id bigint, {declared}, px bigint, py bigint, st_b10 int, is_late boolean, "
             "year int, area_x bigint, area_y bigint",
             partition_by=["year", "area_x", "area_y"],
+            holds_pixels=True,
         )
         totals = ", ".join(f"{name} {data_type}" for name, data_type in _TOTALS.items())
         schema = f"zone_id string, {declared}, {totals}, temperature_c double"
@@ -73,12 +74,12 @@ class TemperatureLedger:
 
     def merge(self, observations: DataFrame, is_late: bool = False) -> None:
         """Takes in distinct clear observations; those that are already known are ignored."""
-        arriving = materialize(
+        arriving = materialize_pixels(
             observations.selectExpr("image_id", self.period, "px", "py", "st_b10", f"{is_late} AS is_late").selectExpr(
                 "*", f"{self.year} AS year", *area_columns(_AREA_PIXELS)
             )
         )
-        known = self.observations.read_near(arriving, self.vicinity)
+        known = self.observations.read_near(arriving, ["image_id", *self.vicinity])
         fresh = arriving.join(never_broadcast(known), ["image_id", "px", "py"], "left_anti")
         self.observations.append(in_ranges(fresh, arriving, *self.observations.partition_by, "image_id", "py"))
         follow(self.observations, self.temperatures, partial(self._revised_totals, self.temperatures, "true"))
@@ -109,17 +110,18 @@ class TemperatureLedger:
         pixel = [self.period, "px", "py"]
         fresh = self.observations.read([commit]).where(counted)
         nearby = self.observations.read_near(fresh, self.vicinity, earlier).where(counted)
-        old = nearby.join(never_broadcast(fresh), pixel, "left_semi")
         observations = fresh.selectExpr(*pixel, "st_b10", "int(NULL) AS old_value").union(
-            old.selectExpr(*pixel, "st_b10", "st_b10")
+            nearby.selectExpr(*pixel, "st_b10", "st_b10")
         )
         per_pixel = [
             "count(old_value) = 0 AS is_new",
             "count_if(old_value IS NULL) AS added",
             "avg(st_b10) - coalesce(avg(old_value), 0D) AS shift",
         ]
+        # Old and fresh observations of a pixel meet in its group, so pixels with only old ones are dropped there.
         changes = (
             join_series(self.coverage_near(fresh), observations, self.period, per_pixel)
+            .where("added > 0")
             .groupBy(self.key)
             .agg(
                 F.expr("count_if(is_new) AS more_pixel_count"),

@@ -34,12 +34,14 @@ def compact_coverage(
     return swept_coverage(zones, grid, keep, Runs.plan(zones, grid, "px", "py", max_listed))
 
 
-def join_coverage(coverage: DataFrame, pixels: DataFrame, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def join_coverage(
+    coverage: DataFrame, pixels: DataFrame, on: Sequence[str] = (), how: str = "inner", in_place: bool = False
+) -> DataFrame:
     """Joins a coverage with a raster on its grid, and on further columns that both have.
 
-    An outer join needs every covered pixel listed, and so a ``pixel_coverage``.
+    An outer join needs every covered pixel listed, and so a ``pixel_coverage``. For ``in_place``, see ``join_cells``.
     """
-    return join_cells(coverage, pixels, "px", "py", 2, on, how)
+    return join_cells(coverage, pixels, "px", "py", 2, on, how, in_place)
 
 
 def join_series(coverage: DataFrame, observations: DataFrame, period: str, aggregates: Sequence[str]) -> DataFrame:

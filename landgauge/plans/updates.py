@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landgauge.errors import ParameterError, require_positive
-from landgauge.execution import concurrently, materialize
+from landgauge.execution import concurrently, materialize, materialize_pixels
 from landgauge.functions.bands import EPOCH_STEP, EPOCHS
 from landgauge.functions.seasons import SEASONS, season_columns, utc_date
 from landgauge.incremental.directory import Directory
@@ -76,13 +76,13 @@ def merge_late_scenes(spark: SparkSession, data_dir: str, *, output_dir: str | N
     _, late = concurrently(
         spark,
         lambda: ledger.merge(study.imagery.observations(scenes.where(f"NOT {is_late()}"), ["season_no"])),
-        lambda: materialize(study.imagery.observations(scenes.where(is_late()), ["season_no"])),
+        lambda: materialize_pixels(study.imagery.observations(scenes.where(is_late()), ["season_no"])),
     )
     ledger.catch_up_timely()
     ledger.merge(late, is_late=True)
     before = ledger.timely_temperatures.read()
     return (
-        join_coverage(ledger.coverage_near(late), late)
+        join_coverage(ledger.coverage_near(late), late, in_place=True)
         .groupBy(ledger.key)
         .agg(F.expr("count(DISTINCT image_id) AS late_scenes"))
         .join(before.selectExpr(*ledger.key, "temperature_c AS before_c"), ledger.key, "left")

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrameWriter
 from landgauge.crosscheck import has_crosscheck
 from landgauge.execution import input_bytes
 from landgauge.functions.grid import Grid
+from landgauge.incremental.temperatures import TemperatureLedger
 from landgauge.jobs import all_jobs
 from landgauge.operators.pruning import sieve
 from landgauge.operators.raster import clip_to_boxes
 from landgauge.operators.rectangles import BOUNDS, join_points
 from landgauge.operators.warp import Plane, _transfer, warp, with_stages
 from landgauge.plans.imagery import Imagery
+from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
+from landgauge.sources.store import OutputFolder, StoredTable
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.world import rectangle
 
@@ -37,6 +40,7 @@ PIXEL_KEYS = {
     "observation_gaps": {"py"},
     "projected_zone_metrics": {"px", "cy"},
     "ingest_rasters": {"image_id", "run"},
+    "merge_late_scenes": {"square"},
 }
 
 SCAN_BYTES = 2000
@@ -196,6 +200,46 @@ def test_timely_scenes_are_weighed_once_for_both_tables(spark, world, written_pl
     assert sum("shift#" in plan for plan in written_plans) == 2
 
 
+def test_a_ledger_reads_its_observations_in_small_tasks(spark, world, output_dir, large_files):
+    world.zone("field", rectangle(0, -30, 30, 0))
+    study = Study.open(spark, world.save())
+    ledger = TemperatureLedger.by_season(OutputFolder(spark, output_dir), study.zones, study.archive.thermal_grid)
+    seen = spark.range(8000).selectExpr("1L", "8098", "id % 100", "id div 100", "int(40000 + id)")
+
+    ledger.merge(seen.toDF("image_id", "season_no", "px", "py", "st_b10"))
+
+    stored = ledger.observations.read()
+    assert stored.count() == 8000 and stored.rdd.getNumPartitions() >= input_bytes(stored) // SCAN_BYTES > 4
+    assert rows_of(ledger.temperatures.read(), "clear_count", "weighted_sum") == [(1, 40000)]
+
+
+def test_late_scenes_are_not_sorted_together_with_the_stored_ones(
+    spark, world, large_stores, written_plans, monkeypatch
+):
+    read_near, found = StoredTable.read_near, []
+
+    def counting_read(table, *arguments):
+        rows = read_near(table, *arguments)
+        found.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read_near", counting_read)
+    world.zone("revised", rectangle(0, -30, 60, 0))
+    world.zone("neighbour", rectangle(60, -30, 90, 0))
+    world.zone("no outline", None)
+    world.scene(1, "2024-07-01", {(0, 0): 44000, (1, 0): 45000, (2, 0): 46000})
+    world.scene(2, "2024-07-02", {(0, 0): 48000, (1, 0): None, (2, 0): (50000, None)}, delay_days=40)
+    world.scene(3, None, {(2, 0): 50000}, delay_days=40)
+    world.add("scene_pixels", (1, 0, 0, 44000, 0), (2, 0, 0, 48000, 0))
+
+    revisions = all_jobs()["merge_late_scenes"](spark, world.save())
+
+    assert assert_matches_sql(revisions, "merge_late_scenes", world.path) == 1
+    # Each merge looks for copies and then for neighbours. Only the late scene has neighbours, and it has no copies.
+    assert found == [0, 0, 0, 3]
+    assert not [plan for plan in written_plans if re.search(r"SortMergeJoin .*LeftSemi", plan)]
+
+
 def test_a_backfill_measures_all_seasons_in_one_pass(spark, town_dir, written_plans):
     assert_matches_sql(all_jobs()["backfill_metrics"](spark, town_dir), "backfill_metrics", town_dir)
     assert sum("st_b10" in plan for plan in written_plans) == 1
