Hold fewer rows in each task of stream_heat_spells

Symptom: stream_heat_spells spills on large inputs, where its tasks buffer millions of observations and sort a growing share of all zone days twice.
Evidence: The spell stage took 398,000 rows and 153 MB in a task, sized by the session and not by the data; grouping pixels by day took 193 MB, and a task that reads observations for a shuffle had 1.7 million rows.
Fix: Days are sorted once, in tasks sized by the input, and unchanged zones are dropped from the spells afterwards; a pixel's group shares its counts and sums, and the ledger's wide rows are read in tasks of half the size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2146 -> 2185 s, shuffle 7.87 -> 7.87 GB, spill 0.83 -> 0.00 GB, read 3.59 -> 3.60 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 973 -> 243 MB; at 6 GB of input CPU 9205 -> 8874 s, shuffle 48.78 -> 48.87 GB, spill 13.79 -> 0.00 GB, read 21.76 -> 21.78 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 2215 -> 514 MB; with hot keys, at 1 GB of input CPU 2140 -> 2088 s, shuffle 7.87 -> 7.87 GB, spill 0.82 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 1007 -> 243 MB.

@@ -36,27 +36,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_pixels(df: DataFrame) -> DataFrame:
+def materialize_pixels(df: DataFrame, growth: int = 1) -> DataFrame:
     """Like ``materialize``, but the rows are read back as by ``scan_in_small_tasks``."""
     path = f"{scratch_folder(df.sparkSession)}/rows"
     df.write.parquet(path)
-    return scan_in_small_tasks(df.sparkSession, lambda reader: reader.schema(df.schema).parquet(path))
+    return scan_in_small_tasks(df.sparkSession, lambda reader: reader.schema(df.schema).parquet(path), growth)
 
 
-def scan_in_small_tasks(spark: SparkSession, load: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+def scan_in_small_tasks(
+    spark: SparkSession, load: Callable[[DataFrameReader], DataFrame], growth: int = 1
+) -> DataFrame:
     """The pixels that ``load`` opens, read in tasks of about ``SCAN_BYTES_PER_TASK`` at most, or of one row group.
 
     A task that shuffles into more than 200 partitions holds all its rows in memory, and Spark's usual share of the
     files has some sixty million. Files are cut by the settings of the session that opened them, so a large table is
-    opened by a copy of the session, and the caller's settings stay as they are.
+    opened by a copy of the session, and the caller's settings stay as they are. Rows that take ``growth`` times the
+    memory of a delivered pixel are read in tasks that much smaller.
     """
     table, settings = load(spark.read), spark._jsparkSession.sessionState().conf()
+    task_bytes = SCAN_BYTES_PER_TASK // growth
     share, open_cost = settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()
-    if min(share, size_in_bytes(table)) <= SCAN_BYTES_PER_TASK:
+    if min(share, size_in_bytes(table)) <= task_bytes:
         return table
     session, reader = spark._jsparkSession.cloneSession(), spark.read
-    session.conf().set("spark.sql.files.maxPartitionBytes", str(SCAN_BYTES_PER_TASK))
-    session.conf().set("spark.sql.files.openCostInBytes", str(open_cost * SCAN_BYTES_PER_TASK // share))
+    session.conf().set("spark.sql.files.maxPartitionBytes", str(task_bytes))
+    session.conf().set("spark.sql.files.openCostInBytes", str(open_cost * task_bytes // share))
     reader._jreader = session.read()
     # A union belongs to the session of its first part.
     return table.limit(0).union(load(reader))

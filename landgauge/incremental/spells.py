@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landgauge.execution import spread_by_size
 from landgauge.functions.expressions import double
 from landgauge.incremental.journal import follow
 from landgauge.sources.store import Commit, OutputFolder, StoredTable
@@ -57,10 +58,12 @@ class SpellTable:
 
     def _corrections(self, commit: Commit, earlier: Sequence[Commit]) -> DataFrame:
         changed = self.days.read([commit]).select("zone_id").distinct()
-        days = self.days.read_near(changed, ["zone_id"], [*earlier, commit]).join(changed, "zone_id", "left_semi")
+        days = self.days.read_near(changed, ["zone_id"], [*earlier, commit])
         known = self.table.read_near(changed, ["zone_id"]).join(changed, "zone_id", "left_semi")
         details = "struct(last_day, day_count, peak_c)"
-        now = find_spells(days, self.threshold_c, self.min_days).selectExpr(*_KEY, f"{details} AS now")
+        # Other zones are dropped from the few spells. Dropping them from the many days would take a second sort.
+        spells = find_spells(spread_by_size(days, "zone_id"), self.threshold_c, self.min_days)
+        now = spells.join(changed, "zone_id", "left_semi").selectExpr(*_KEY, f"{details} AS now")
         before = known.where("NOT withdrawn").selectExpr(*_KEY, f"{details} AS before")
         different = now.join(before, _KEY, "full").where("now IS DISTINCT FROM before")
         return different.selectExpr(*_KEY, "now.*", "now IS NULL AS withdrawn")

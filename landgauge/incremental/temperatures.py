@@ -22,6 +22,9 @@ from landgauge.sources.store import Commit, OutputFolder, StoredTable
 _AREA_PIXELS = 2**13
 _TOTALS = {"pixel_count": "bigint", "clear_count": "bigint", "weight": "double", "weighted_sum": "double"}
 
+# An observation travels with its period and place, and so takes about twice the memory of a delivered pixel.
+_GROWTH = 2
+
 
 class _Period(NamedTuple):
     """The column that tells periods apart, and the expression over it for the ``year`` to store them under."""
@@ -56,6 +59,7 @@ class TemperatureLedger:
             "year int, area_x bigint, area_y bigint",
             partition_by=["year", "area_x", "area_y"],
             holds_pixels=True,
+            pixel_growth=_GROWTH,
         )
         totals = ", ".join(f"{name} {data_type}" for name, data_type in _TOTALS.items())
         schema = f"zone_id string, {declared}, {totals}, temperature_c double"
@@ -74,11 +78,9 @@ class TemperatureLedger:
 
     def merge(self, observations: DataFrame, is_late: bool = False) -> None:
         """Takes in distinct clear observations; those that are already known are ignored."""
-        arriving = materialize_pixels(
-            observations.selectExpr("image_id", self.period, "px", "py", "st_b10", f"{is_late} AS is_late").selectExpr(
-                "*", f"{self.year} AS year", *area_columns(_AREA_PIXELS)
-            )
-        )
+        marked = observations.selectExpr("image_id", self.period, "px", "py", "st_b10", f"{is_late} AS is_late")
+        placed = marked.selectExpr("*", f"{self.year} AS year", *area_columns(_AREA_PIXELS))
+        arriving = materialize_pixels(placed, _GROWTH)
         known = self.observations.read_near(arriving, ["image_id", *self.vicinity])
         fresh = arriving.join(never_broadcast(known), ["image_id", "px", "py"], "left_anti")
         self.observations.append(in_ranges(fresh, arriving, *self.observations.partition_by, "image_id", "py"))
@@ -113,10 +115,11 @@ class TemperatureLedger:
         observations = fresh.selectExpr(*pixel, "st_b10", "int(NULL) AS old_value").union(
             nearby.selectExpr(*pixel, "st_b10", "st_b10")
         )
+        # By the day there is a group for nearly every observation. These share two counts and two sums in each.
         per_pixel = [
             "count(old_value) = 0 AS is_new",
-            "count_if(old_value IS NULL) AS added",
-            "avg(st_b10) - coalesce(avg(old_value), 0D) AS shift",
+            "count(*) - count(old_value) AS added",
+            "sum(st_b10) / count(*) - coalesce(try_divide(sum(old_value), count(old_value)), 0D) AS shift",
         ]
         # Old and fresh observations of a pixel meet in its group, so pixels with only old ones are dropped there.
         changes = (

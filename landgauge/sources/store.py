@@ -59,6 +59,7 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     holds_pixels: bool = False
+    pixel_growth: int = 1
     _partition_lists: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
 
     def commits(self) -> list[Commit]:
@@ -165,7 +166,7 @@ class StoredTable:
         def load(reader: DataFrameReader) -> DataFrame:
             return reader.load(folders, self.file_format, self.schema, basePath=self.path)
 
-        return scan_in_small_tasks(self.spark, load) if self.holds_pixels else load(self.spark.read)
+        return scan_in_small_tasks(self.spark, load, self.pixel_growth) if self.holds_pixels else load(self.spark.read)
 
     def _narrow(self, stored: DataFrame, rows: DataFrame, near: Sequence[str]) -> DataFrame:
         vicinity = f"xxhash64({', '.join(['0', *near])}) AS vicinity"

@@ -1,6 +1,7 @@
 """Pixels are dealt into more tasks as the input grows, and cross no shuffle that they don't need."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from landgauge.crosscheck import has_crosscheck
 from landgauge.execution import input_bytes
 from landgauge.functions.grid import Grid
+from landgauge.incremental.spells import SpellTable
 from landgauge.incremental.temperatures import TemperatureLedger
 from landgauge.jobs import all_jobs
 from landgauge.operators.pruning import sieve
@@ -209,7 +211,7 @@ def test_a_ledger_reads_its_observations_in_small_tasks(spark, world, output_dir
     ledger.merge(seen.toDF("image_id", "season_no", "px", "py", "st_b10"))
 
     stored = ledger.observations.read()
-    assert stored.count() == 8000 and stored.rdd.getNumPartitions() >= input_bytes(stored) // SCAN_BYTES > 4
+    assert stored.count() == 8000 and stored.rdd.getNumPartitions() >= 2 * input_bytes(stored) // SCAN_BYTES > 8
     assert rows_of(ledger.temperatures.read(), "clear_count", "weighted_sum") == [(1, 40000)]
 
 
@@ -240,6 +242,25 @@ def test_late_scenes_are_not_sorted_together_with_the_stored_ones(
     assert not [plan for plan in written_plans if re.search(r"SortMergeJoin .*LeftSemi", plan)]
 
 
+def test_days_are_sorted_once_and_in_tasks_sized_by_the_input(spark, output_dir, large_input, written_plans):
+    output, schema = OutputFolder(spark, output_dir), "zone_id string, acquired_on date, temperature_c double"
+    days = output.table("days", schema, keys=["zone_id", "acquired_on"])
+    spells = SpellTable(output, days, 35.0, 2)
+
+    def spells_after(*rows):
+        days.append(spark.createDataFrame([(zone, date(2024, 7, day), value) for zone, day, value in rows], schema))
+        spells.catch_up()
+        return rows_of(spells.read(), "zone_id", "day_count")
+
+    hot = [(zone, day, 40.0) for zone in ("kept", "split", None) for day in (1, 3, 5)]
+    assert spells_after(*hot, ("kept", 2, None)) == [("kept", 3), ("split", 3)]
+    (plan,) = (plan for plan in written_plans if "cool_days" in plan)
+    below_window = plan.partition("Window [")[2].partition("FileScan")[0]
+    assert below_window.count("Sort [") == 1 and shuffles([below_window], "REPARTITION_BY_NUM")
+    assert spells_after(("split", 4, 20.0), (None, 6, 40.0)) == [("kept", 3), ("split", 2)]
+    assert spells_after() == [("kept", 3), ("split", 2)]
+
+
 def test_a_backfill_measures_all_seasons_in_one_pass(spark, town_dir, written_plans):
     assert_matches_sql(all_jobs()["backfill_metrics"](spark, town_dir), "backfill_metrics", town_dir)
     assert sum("st_b10" in plan for plan in written_plans) == 1
