@@ -27,6 +27,10 @@ _FINEST_WINDOW = 64
 SHEET, SHEET_SIZE = "sheet", 128
 PLOT, PLOT_SIZE = "plot", 16
 
+# An image's list of the sheets in its footprint. So many take some megabytes, as catalog rows or in one list.
+SHEETS = "sheets"
+MAX_SHEETS_PER_TASK, MAX_SHEETS_PER_IMAGE = 2**15, 2**20
+
 # With so many plots across, those of a sheet fit in a bitmap of 64 bits.
 _PLOTS_ACROSS = SHEET_SIZE // PLOT_SIZE
 
@@ -50,17 +54,40 @@ def footprint_in_pixels() -> list[str]:
     ]
 
 
+def with_sheets(images: DataFrame, pixels: DataFrame) -> DataFrame:
+    """Adds to a large catalog the ``SHEETS`` of each footprint, so that ``align`` needn't scan the pixels for them.
+
+    Footprints that are far larger than the pixels stored in them have too many sheets. Such a catalog stays as it is.
+    """
+    if _is_small_catalog(images):
+        return images
+    placed = images.selectExpr("*", *footprint_in_pixels())
+    across, down = ([floor_div(f"{end}_{axis}", SHEET_SIZE) for end in ("least", "greatest")] for axis in ("px", "py"))
+    count = " * ".join(f"(abs(double({last}) - {first}) + 1D)" for first, last in (across, down))
+    total, most = placed.selectExpr(f"sum({count})", f"max({count})").first()
+    if total is None or total > MAX_SHEETS_PER_TASK * tasks_for(pixels, images) or most > MAX_SHEETS_PER_IMAGE:
+        return images
+    column = f"transform(sequence({', '.join(down)}), y -> {square_id(1, 'x', 'y')})"
+    sheets = f"flatten(transform(sequence({', '.join(across)}), x -> {column}))"
+    return placed.selectExpr(*images.columns, f"{sheets} AS {SHEETS}")
+
+
 def join_images(pixels: DataFrame, images: DataFrame) -> DataFrame:
     """Adds to pixels their ``SHEET`` and the columns of their image. Pixels of other images are dropped.
 
     A small catalog is broadcast. A larger one is copied to the sheets that have pixels and meets them there, so that
     no task gets the whole of a large image, or of the catalog, which is many times larger in memory than in its files.
+    If it lists its ``SHEETS``, it is copied to those instead, and pixels in other sheets are dropped.
     """
     pixels, key = pixels.selectExpr("*", f"{square_id(SHEET_SIZE)} AS {SHEET}"), ["image_id", SHEET]
-    if 0 < input_bytes(images) <= MAX_BROADCAST_CATALOG_BYTES:
+    if _is_small_catalog(images):
         return pixels.join(F.broadcast(images), "image_id")
-    tasks, catalog = tasks_for(pixels, images), never_broadcast(spread_by_size(images, "image_id"))
-    sheets = pixels.select(key).distinct().join(catalog, "image_id").repartition(tasks, *key)
+    tasks, catalog = tasks_for(pixels, images), spread_by_size(images, "image_id")
+    if SHEETS in images.columns:
+        sheets = catalog.withColumn(SHEET, F.explode(SHEETS)).drop(SHEETS)
+    else:
+        sheets = pixels.select(key).distinct().join(never_broadcast(catalog), "image_id")
+    sheets = sheets.repartition(tasks, *key)
     return sieve(pixels, images, "image_id").repartition(tasks, *key).join(sheets.hint("shuffle_hash"), key)
 
 
@@ -95,6 +122,7 @@ def align(pixels: DataFrame, images: DataFrame, target: Grid, keep: Sequence[str
         "y0",
         "cell_size",
         *footprint_in_pixels(),
+        *([SHEETS] if SHEETS in images.columns else []),
     )
     carried = [*(name for name in pixels.columns if name not in ("px", "py")), *keep, SHEET]
     return (
@@ -300,6 +328,10 @@ def downsample_mean(pixels: DataFrame, band: str, grid: Grid, target: Grid) -> D
     )
 
 
+def _is_small_catalog(images: DataFrame) -> bool:
+    return 0 < input_bytes(images) <= MAX_BROADCAST_CATALOG_BYTES
+
+
 def _in_pixels(boxes: DataFrame, grid: Grid) -> DataFrame:
     """Replaces bounds in degrees with continuous pixel coordinates."""
     return boxes.selectExpr(

@@ -14,6 +14,7 @@ from landgauge.operators.built import stack_epochs, usable_built
 from landgauge.operators.canopy import aligned_heights, max_mosaic
 from landgauge.operators.catalog import MAIN_MISSION, MISSIONS
 from landgauge.operators.pruning import has_id_among, near_places, pixels_near
+from landgauge.operators.raster import with_sheets
 from landgauge.operators.thermal import clear_observations, temporal_mean
 from landgauge.sources.archive import Archive
 
@@ -22,11 +23,15 @@ HOT_SEASON = Season(2024, "summer")
 
 
 class Imagery:
-    """The rasters of an archive. Given ``places``, boxes in degrees, pixels outside all of them may stay unread."""
+    """The rasters of an archive. Given ``places``, boxes in degrees, pixels outside all of them may stay unread.
 
-    def __init__(self, archive: Archive, places: DataFrame | None = None):
+    With ``by_footprints``, a large catalog meets the pixels by its footprints, which saves a scan of the pixels.
+    """
+
+    def __init__(self, archive: Archive, places: DataFrame | None = None, by_footprints: bool = False):
         self.archive = archive
         self.places = places
+        self.by_footprints = by_footprints
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Imagery:
@@ -90,7 +95,8 @@ class Imagery:
         """The images near the places, and a scan of the pixel table that skips what it can of all others."""
         if self.places is not None:
             images = near_places(catalog.with_footprints(images), self.places).select(images.columns)
-        return self.archive.usable_pixels(table, images).where(has_id_among(images, "image_id")), images
+        pixels = self.archive.usable_pixels(table, images).where(has_id_among(images, "image_id"))
+        return pixels, with_sheets(images, pixels) if self.by_footprints else images
 
     def _built_pixels(self) -> DataFrame:
         pixels = self.archive.usable_pixels("built_pixels")

@@ -51,7 +51,7 @@ def projected_zone_metrics(
 def measure_projected_zones(zones: DataFrame, archive: Archive, output_dir: str | None = None) -> DataFrame:
     """Each valid zone with its declared ``crs``, its ground area and the metrics at their usual parameters."""
     declared = spread(zones.selectExpr(*_ZONE, "crs", "polygons", "crs AS declared_crs"), "zone_id")
-    study = Study(archive, materialize(from_native(declared)))
+    study = Study(archive, materialize(from_native(declared)), by_footprints=True)
     table = study.indicators().selectExpr(*_ZONE, "declared_crs AS crs", "area_m2", *COLUMN_OF_METRIC.values())
     return _publish(study, OutputFolder(archive.spark, output_dir), "projected_zone_metrics", table)
 

@@ -29,15 +29,15 @@ class Study:
     """Validates the zones once, and offers the per-zone values that jobs combine.
 
     ``inspected`` has all zones, ``zones`` the valid ones and ``boxes`` the bounds of these per ``location_id``.
-    Values are keyed by ``zone_key``; ``attach`` adds them to the zones.
+    Values are keyed by ``zone_key``; ``attach`` adds them to the zones. For ``by_footprints``, see ``Imagery``.
     """
 
-    def __init__(self, archive: Archive, zones: DataFrame):
+    def __init__(self, archive: Archive, zones: DataFrame, by_footprints: bool = False):
         self.archive = archive
         self.inspected = prepare_zones(spread(zones, "zone_id"))
         self.zones = valid_zones(self.inspected)
         self.boxes = bounding_boxes(self.zones).drop("zone_count")
-        self.imagery = Imagery(archive, self.boxes)
+        self.imagery = Imagery(archive, self.boxes, by_footprints)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Study:

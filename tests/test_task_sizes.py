@@ -22,7 +22,7 @@ from landgauge.plans.study import Study
 from landgauge.sources.archive import Archive
 from landgauge.sources.store import OutputFolder, StoredTable
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.world import rectangle
+from tests.support.world import rectangle, utc
 
 # Each job, with the keys of a shuffle of pixels that it must not leave to adaptive execution.
 PIXEL_KEYS = {
@@ -143,6 +143,30 @@ def test_no_task_holds_all_of_a_large_catalog(spark, world, monkeypatch):
     assert not re.search(r"BroadcastHashJoin \[image_id#", plan_of(result))
 
 
+def test_projected_zones_scan_each_pixel_table_once(spark, town_dir, large_input, written_plans, setting):
+    setting("spark.sql.maxMetadataStringLength", "100000")
+    all_jobs()["projected_zone_metrics"](spark, town_dir)
+    scanned = re.findall(r"FileScan .*/(\w+_pixels)\.parquet", "\n".join(written_plans))
+    assert sorted(scanned) == ["built_pixels", "canopy_pixels", "scene_pixels"]
+
+
+@pytest.mark.parametrize(("east", "scans"), [(9000.0, 1), (-9000.0, 1), (None, 1), (1e12, 2), (float("inf"), 2)])
+def test_meeting_by_footprints_keeps_the_same_pixels(spark, world, monkeypatch, east, scans):
+    monkeypatch.setattr("landgauge.operators.raster.MAX_BROADCAST_CATALOG_BYTES", 0)
+    world.scene(1, "2024-07-01", {(px, py): 44000 + px for px in (-129, -128, -1, 0, 127, 128) for py in (-129, 128)})
+    world.scene(2, "2024-07-02", {(0, 0): 45000, (1, 0): None}, grid="ea30s")
+    # The north and south edges of this footprint run through pixel centres just beyond one sheet.
+    world.add("images", (3, "thermal_9", 3, utc("2024-07-03"), utc("2024-07-04"), "ea30", 0.0, -3855.0, east, 15.0))
+    world.add("scene_pixels", *((3, 0, py, 46000, 0) for py in (-2, -1, 128, 129)))
+    world.add("scene_pixels", (2, 0, 0, 45000, 0), (2, 900, 0, 47000, 0), (2, None, 0, 47000, 0), (4, 0, 0, 47000, 0))
+    archive = Archive(spark, world.save())
+
+    observations = Imagery(archive, by_footprints=True).dated_observations()
+
+    assert len(re.findall(r"FileScan parquet \[image_id#\w+,px#", plan_of(observations))) == scans
+    assert rows_of(observations) == rows_of(Imagery(archive).dated_observations()) != []
+
+
 def test_boxes_are_looked_up_once_for_each_sheet(spark, large_files, monkeypatch):
     looked_up = []
 
